@@ -6,7 +6,7 @@ and scoring therefore share one layout, and no later row can influence a model.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.dates import month_period
-from storecast.functions.numeric import double, total
+from storecast.functions.numeric import total
 from storecast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, all_days
-from storecast.operators.frames import labelled_copies, stack, summarize_columns
+from storecast.operators.frames import labelled_copies, literal_table, stack
 from storecast.operators.subtotals import subtotal_with_stores
 from storecast.runtime import run_together
 
@@ -28,6 +28,8 @@ MISSING_CATEGORY = "nan"
 # Every row carries every indicator. More than this means that free text got into a coded column.
 MAX_INDICATORS = 10_000
 
+_ALL_FEATURES = frozenset((*NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
+
 
 def _category(feature: str) -> Column:
     return F.coalesce(feature, F.lit(MISSING_CATEGORY))
@@ -38,29 +40,46 @@ def _each_category() -> Column:
     return labelled_copies(categories, "feature", "category")
 
 
-def _moments(name: str) -> list[Column]:
-    value = F.col(name).cast("double")
-    low, high = F.min(value), F.max(value)
-    # Merging partial sums leaves a trace of spread in a constant column, which scaling would blow up.
+def _moments(features: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per ``feature``, with the fields of ``Moments``. An empty table gives no rows.
+
+    The columns are turned into rows first. A hundred aggregates side by side would generate a
+    method too large for the JVM to compile, and run several times slower.
+    """
+    numbers = ", ".join(f"double({name})" for name in columns)
+    low, high = F.min("value"), F.max("value")
+    # Merging partial sums leaves a trace of spread in a constant column; scaling would blow it up.
     constant = low == high
-    return [
-        F.count(value).alias("value_count"),
-        F.when(constant, low).otherwise(F.avg(value)).alias("mean_value"),
-        F.when(constant, 0.0).otherwise(F.stddev_pop(value)).alias("std_value"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-    ]
+    return (
+        features.selectExpr(f"posexplode(array({numbers})) AS (feature, value)")
+        .groupBy("feature")
+        .agg(
+            F.count("value").alias("value_count"),
+            F.when(constant, low).otherwise(F.avg("value")).alias("mean_value"),
+            F.when(constant, 0.0).otherwise(F.stddev_pop("value")).alias("std_value"),
+            low.alias("min_value"),
+            high.alias("max_value"),
+        )
+        .withColumn("feature", F.get(F.lit(list(columns)), F.col("feature")))
+    )
 
 
 def scaler_statistics(features: DataFrame) -> DataFrame:
     """Count, mean and population deviation of each numeric input, per ``dataset``."""
     columns = {"history": (LABEL, *NUMERIC_FEATURES), "horizon": NUMERIC_FEATURES}
-    summaries = {
-        dataset: summarize_columns(features.where(F.col("dataset") == dataset), names, _moments)
+    expected = literal_table(
+        features.sparkSession,
+        [(dataset, name) for dataset, names in columns.items() for name in names],
+        "dataset string, feature string",
+    )
+    found = {
+        dataset: _moments(features.where(F.col("dataset") == dataset), names)
         for dataset, names in columns.items()
     }
-    return stack(summaries, "dataset").select(
-        "dataset", F.col("column_name").alias("feature"), "value_count", "mean_value", "std_value"
+    return (
+        expected.join(stack(found, "dataset"), expected.columns, "left")
+        .fillna({"value_count": 0})
+        .drop("min_value", "max_value")
     )
 
 
@@ -103,16 +122,29 @@ def indicator_layout(history: DataFrame, horizon: DataFrame, stores: DataFrame)
 class Moments:
     """What the training rows say about a numeric column. Without values, only the count is set."""
 
-    value_count: int
-    mean_value: float | None
-    std_value: float | None
-    min_value: float | None
-    max_value: float | None
+    value_count: int = 0
+    mean_value: float | None = None
+    std_value: float | None = None
+    min_value: float | None = None
+    max_value: float | None = None
+
+    def score_sql(self, value: str) -> str:
+        """SQL for a value minus the mean, over the deviation unless that is 0."""
+        if not self.value_count:
+            return "double(NULL)"
+        return f"({value} - double('{self.mean_value}')) / double('{self.std_value or 1.0}')"
+
+    def filled_score_sql(self, value: str) -> str:
+        """The same with null taken as the maximum. Without training values, it is always 0."""
+        if not self.value_count:
+            return "0D"
+        return self.score_sql(f"coalesce({value}, double('{self.max_value}'))")
 
 
 def _fit_numbers(features: DataFrame) -> dict[str, Moments]:
-    summary = summarize_columns(features, (LABEL, *NUMERIC_FEATURES), _moments)
-    return {name: Moments(*moments) for name, *moments in summary.collect()}
+    columns = (LABEL, *NUMERIC_FEATURES)
+    found = {name: Moments(*moments) for name, *moments in _moments(features, columns).collect()}
+    return {name: found.get(name, Moments()) for name in columns}
 
 
 def _fit_categories(features: DataFrame) -> dict[str, list[str]]:
@@ -154,35 +186,39 @@ class Encoding:
         """A column name for each indicator, in layout order."""
         return [f"{feature}_{category}".replace(",", "_") for feature, category in self.levels]
 
-    def indicators(self) -> list[Column]:
+    @property
+    def inputs(self) -> list[tuple[str, str]]:
+        """The feature and category of each model input. Numbers come first and have no category."""
+        return [*((name, "") for name in NUMERIC_FEATURES), *self.levels]
+
+    def indicators(self, used: Collection[str] = _ALL_FEATURES) -> list[Column]:
         """A 0 or 1 per level. A category that training never saw sets none."""
-        values = {feature: _category(feature) for feature in self.categories}
-        return [(values[feature] == category).cast("int") for feature, category in self.levels]
-
-    def standard_score(self, name: str) -> Column:
-        """The column minus its mean, over its deviation unless that is 0. Nulls stay."""
-        moments = self.numbers[name]
-        return (F.col(name) - double(moments.mean_value)) / (moments.std_value or 1.0)
-
-    def filled_score(self, name: str) -> Column:
-        """The standard score, with nulls taken as the training maximum, or as 0 without one."""
-        moments = self.numbers[name]
-        fill = 0.0
-        if moments.value_count:
-            fill = (moments.max_value - moments.mean_value) / (moments.std_value or 1.0)
-        return F.coalesce(self.standard_score(name), F.lit(fill))
+        values = {feature: _category(feature) for feature in self.categories if feature in used}
+        return [
+            (values[feature] == category).cast("int") if feature in values else F.lit(0)
+            for feature, category in self.levels
+        ]
+
+    def model_inputs(self, used: Collection[str] = _ALL_FEATURES) -> Column:
+        """An array of all ``inputs``, filled and scaled.
+
+        Features that are not ``used`` are 0, so that their columns need not be read.
+        """
+        numbers = (
+            F.expr(self.numbers[name].filled_score_sql(name) if name in used else "0D")
+            for name in NUMERIC_FEATURES
+        )
+        return F.array(*numbers, *self.indicators(used))
 
     def matrix(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, a ``z_`` column per number and the ``indicators`` as one array.
 
-        If the label is among the kept columns, it gets a standard score too.
+        Nulls stay. If the label is among the kept columns, it gets a standard score too.
         """
         scaled = (LABEL, *NUMERIC_FEATURES) if LABEL in keep else NUMERIC_FEATURES
-        return features.select(
-            *keep,
-            *(self.standard_score(name).alias(f"z_{name}") for name in scaled),
-            F.array(*self.indicators()).cast("array<int>").alias("indicators"),
-        )
+        scores = (F.expr(f"{self.numbers[name].score_sql(name)} AS z_{name}") for name in scaled)
+        indicators = F.array(*self.indicators()).cast("array<int>")
+        return features.select(*keep, *scores, indicators.alias("indicators"))
 
     def describe(self) -> dict[str, Any]:
         """The encoding as plain data for JSON."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import zip_longest
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,12 @@ from pyspark.sql import functions as F
 from storecast.functions.numeric import double
 from storecast.models import registry
 from storecast.models.encoding import LABEL, Encoding
-from storecast.operators.features import NUMERIC_FEATURES, build_features
+from storecast.operators.features import (
+    NUMERIC_FEATURES,
+    attach_features,
+    build_features,
+    date_features,
+)
 from storecast.operators.frames import literal_table
 from storecast.runtime import run_together, use_all_cores
 from storecast.schemas import STORE_DAY
@@ -25,6 +31,7 @@ from storecast.schemas import STORE_DAY
 BAND_DEVIATIONS = 1.9
 
 _CALENDAR_SCHEMA = "holiday_type string, holiday_date date"
+_MLLIB_COLUMNS = ("features", "prediction", "leaves")
 
 
 @dataclass(frozen=True)
@@ -42,23 +49,51 @@ DEFAULT_SETTINGS = ForestSettings()
 def training_features(history: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     """The feature rows that a forest can learn from: those of known stores that have sales."""
     labelled = history.where(F.col(LABEL).isNotNull())
-    return build_features(use_all_cores(labelled, *STORE_DAY), stores, calendar)
+    spread = use_all_cores(labelled, *STORE_DAY)
+    return attach_features(spread, stores, date_features(history, calendar))
 
 
-def _input_vector(encoding: Encoding) -> Column:
-    numbers = [encoding.filled_score(name) for name in NUMERIC_FEATURES]
-    inputs = [*numbers, *encoding.indicators()]
+def _training_vector(encoding: Encoding) -> Column:
+    size = len(encoding.inputs)
+    attributes = {"num_attrs": size}
     # MLlib looks for the thresholds of numeric inputs in a sample, which would miss rare
     # categories. Declared as binary, every indicator can be split on. That takes two rows.
-    binary = range(len(numbers), len(inputs)) if encoding.numbers[LABEL].value_count > 1 else ()
-    attributes = {"num_attrs": len(inputs)}
-    if binary:
-        attributes["attrs"] = {"binary": [{"idx": index} for index in binary]}
-    return array_to_vector(F.array(*inputs)).alias("features", metadata={"ml_attr": attributes})
+    if encoding.numbers[LABEL].value_count > 1:
+        attributes["attrs"] = {"binary": [{"idx": i} for i in range(len(NUMERIC_FEATURES), size)]}
+    vector = array_to_vector(encoding.model_inputs())
+    return vector.alias("features", metadata={"ml_attr": attributes})
 
 
-def _mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value) / F.size(values)
+def _votes(leaves: pa.ListArray, leaf_values: np.ndarray) -> np.ndarray:
+    """Each tree's prediction for each row, from the number of the leaf that the row reached."""
+    trees = len(leaf_values)
+    reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, trees)
+    return leaf_values[np.arange(trees), reached]
+
+
+def _vote_columns(leaves: Column, leaf_values: np.ndarray) -> dict[str, Column]:
+    """The trees' predictions, their mean and their population deviation.
+
+    Spark interprets lambdas over arrays element by element, which takes ten times as long as
+    these Arrow batches. The list has a function of its own so that it is only built if kept.
+    """
+
+    @F.arrow_udf("array<double>")
+    def listed(reached: pa.Array) -> pa.Array:
+        votes = _votes(reached, leaf_values)
+        return pa.ListArray.from_arrays(np.arange(0, votes.size + 1, votes.shape[1]), votes.ravel())
+
+    @F.arrow_udf("mean double, deviation double")
+    def summarized(reached: pa.Array) -> pa.Array:
+        votes = _votes(reached, leaf_values)
+        return pa.StructArray.from_arrays([votes.mean(1), votes.std(1)], ["mean", "deviation"])
+
+    summary = summarized(leaves)
+    return {
+        "tree_predictions": listed(leaves),
+        "predicted_sales": summary["mean"],
+        "tree_std": summary["deviation"],
+    }
 
 
 @dataclass(frozen=True)
@@ -86,13 +121,14 @@ class SalesForest:
             return cls(encoding, calendar, None)
         regressor = RandomForestRegressor(
             labelCol=LABEL,
+            leafCol="leaves",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             featureSubsetStrategy="all",
             seed=settings.seed,
         )
-        trees = regressor.fit(features.select(LABEL, _input_vector(encoding)))
-        return cls(encoding, calendar, trees.setPredictionCol("").setLeafCol("leaves"))
+        trees = regressor.fit(features.select(LABEL, _training_vector(encoding)))
+        return cls(encoding, calendar, trees)
 
     @property
     def training_rows(self) -> int:
@@ -104,39 +140,44 @@ class SalesForest:
         """The mean training sales: the prediction that any model has to beat."""
         return double(self.encoding.numbers[LABEL].mean_value)
 
-    @cached_property
-    def _leaf_values(self) -> list[list[float]]:
-        """Each tree's predictions from left to right, which is how MLlib numbers the leaves."""
-        sales = self.encoding.numbers[LABEL]
+    def _leaf_values(self) -> np.ndarray:
+        """A row per tree, with its predictions from left to right as MLlib numbers the leaves."""
         listings = re.split(r"^\s*Tree \d+ .*$", self.trees.toDebugString, flags=re.MULTILINE)[1:]
-        leaves = (np.array(re.findall(r"Predict: (\S+)", tree), float) for tree in listings)
+        leaves = (re.findall(r"Predict: (\S+)", tree) for tree in listings)
+        values = np.array(list(zip_longest(*leaves, fillvalue="nan")), float).T
         # A bootstrap sample of a handful of rows can be empty, and its tree then predicts 0.
-        return [values.clip(sales.min_value, sales.max_value).tolist() for values in leaves]
+        sales = self.encoding.numbers[LABEL]
+        return values.clip(sales.min_value, sales.max_value)
+
+    def _apply_trees(self, features: DataFrame) -> DataFrame:
+        """Add MLlib's ``prediction`` and ``leaves``, reading only the features that trees use."""
+        inputs = self.encoding.inputs
+        used = {inputs[index][0] for index in self.trees.featureImportances.toArray().nonzero()[0]}
+        vector = array_to_vector(self.encoding.model_inputs(used))
+        return self.trees.transform(features.withColumn("features", vector))
 
     def predict(self, features: DataFrame) -> DataFrame:
+        """Add ``predicted_sales``: the mean of the trees, within the range of training sales."""
+        if self.trees is None:
+            return features.limit(0).withColumn("predicted_sales", double(None))
+        sales = self.encoding.numbers[LABEL]
+        predicted = F.least(F.greatest("prediction", F.lit(sales.min_value)), F.lit(sales.max_value))
+        scored = self._apply_trees(features).withColumn("predicted_sales", predicted)
+        return scored.drop(*_MLLIB_COLUMNS)
+
+    def predict_with_bounds(self, features: DataFrame) -> DataFrame:
         """Add ``tree_predictions``, their mean ``predicted_sales``, ``tree_std`` and the bounds.
 
-        One pass finds each row's leaf in every tree; the columns that a caller drops cost nothing.
+        One pass finds each row's leaf in every tree, so the plan does not grow with the forest.
         """
         if self.trees is None:
-            no_trees = F.lit(None).cast("array<double>")
-            per_tree = features.where(F.lit(False)).withColumn("tree_predictions", no_trees)
+            nothing = {"tree_predictions": F.array(double(None)), "tree_std": double(None)}
+            voted = self.predict(features).withColumns(nothing)
         else:
-            values = F.from_json(F.lit(str(self._leaf_values)), "array<array<double>>")
-            looked_up = F.transform(
-                vector_to_array(F.col("leaves")), lambda leaf, tree: values[tree][leaf.cast("int")]
-            )
-            reached = self.trees.transform(features.select("*", _input_vector(self.encoding)))
-            per_tree = reached.select(*features.columns, looked_up.alias("tree_predictions"))
-
-        predictions, predicted = F.col("tree_predictions"), F.col("predicted_sales")
-        squares = F.transform(predictions, lambda value: (value - predicted) * (value - predicted))
-        reach = BAND_DEVIATIONS * F.col("tree_std")
-        return (
-            per_tree.withColumn("predicted_sales", _mean(predictions))
-            .withColumn("tree_std", F.sqrt(_mean(squares)))
-            .withColumns({"lower_bound": predicted - reach, "upper_bound": predicted + reach})
-        )
+            votes = _vote_columns(vector_to_array(F.col("leaves"), "float32"), self._leaf_values())
+            voted = self._apply_trees(features).withColumns(votes).drop(*_MLLIB_COLUMNS)
+        predicted, reach = F.col("predicted_sales"), BAND_DEVIATIONS * F.col("tree_std")
+        return voted.withColumns({"lower_bound": predicted - reach, "upper_bound": predicted + reach})
 
     def forecast(self, horizon: DataFrame, stores: DataFrame) -> DataFrame:
         """Build the features of raw days and predict them. Rows of unknown stores drop."""
@@ -144,7 +185,7 @@ class SalesForest:
 
     def importances(self) -> DataFrame:
         """Each input's share of the error that the trees' splits remove, ranked largest first."""
-        inputs = [*((name, "") for name in NUMERIC_FEATURES), *self.encoding.levels]
+        inputs = self.encoding.inputs
         shares = np.zeros(len(inputs)) if self.trees is None else self.trees.featureImportances
         rows = [(*name, float(shares[index])) for index, name in enumerate(inputs)]
         rows.sort(key=lambda row: (-row[2], row[0], row[1]))

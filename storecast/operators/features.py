@@ -11,7 +11,7 @@ from storecast.functions.labels import holiday_name
 from storecast.operators.frames import stack
 from storecast.operators.holidays import holiday_dates, holiday_distances
 from storecast.operators.joins import join_stores
-from storecast.runtime import checkpoint, run_together
+from storecast.runtime import checkpoint
 
 # The model inputs, in the order of the feature matrix. Customers are no input, because they are
 # not known ahead.
@@ -47,6 +47,11 @@ CATEGORICAL_FEATURES = (
     "month_period",
 )
 
+_DERIVED_COLUMNS = (
+    *("sale_year", "sale_month", "sale_day", "week_of_year", "is_weekend", "month_period"),
+    *("days_to_a", "days_to_b", "days_to_c", "days_after_a", "days_after_b", "days_after_c"),
+)
+
 
 def with_calendar_columns(days: DataFrame) -> DataFrame:
     """Add every calendar part, the weekend flag and the holiday's name, for exploration."""
@@ -74,24 +79,24 @@ def shared_calendar(history: DataFrame, horizon: DataFrame, stores: DataFrame) -
     return holiday_dates(all_days(history, horizon), stores)
 
 
+def date_features(days: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The inputs that depend on the date alone, computed and stored once per distinct date."""
+    parts = {**date_parts("sale_date"), "month_period": month_period("sale_date")}
+    return checkpoint(holiday_distances(days, calendar).withColumns(parts))
+
+
+def attach_features(days: DataFrame, stores: DataFrame, dates: DataFrame) -> DataFrame:
+    """Join daily rows to their stores and their ``date_features``. Unknown stores drop."""
+    merged = join_stores(days, stores)
+    # There is one row per calendar date, which bounds the broadcast.
+    dated = merged.join(F.broadcast(dates), "sale_date")
+    flagged = dated.withColumn("is_weekend", weekend_flag("day_of_week"))
+    return flagged.select(*merged.columns, *_DERIVED_COLUMNS)
+
+
 def build_features(days: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add all model inputs, unfilled and unscaled, to the daily rows of known stores."""
-    merged, distances = run_together(
-        days.sparkSession,
-        lambda: join_stores(days, stores),
-        lambda: checkpoint(holiday_distances(days, calendar)),
-    )
-    dated = merged.withColumns(
-        {
-            **date_parts("sale_date"),
-            "is_weekend": weekend_flag("day_of_week"),
-            "month_period": month_period("sale_date"),
-        }
-    )
-    # Distances have one row per calendar date, which bounds the broadcast.
-    return dated.join(F.broadcast(distances), "sale_date").select(
-        *dated.columns, *distances.drop("sale_date").columns
-    )
+    return attach_features(days, stores, date_features(days, calendar))
 
 
 def feature_table(history: DataFrame, horizon: DataFrame, stores: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from storecast.plans.preparation import MERGED_SCHEMAS, prepare_tables, read_mer
 from storecast.plans.reporting import HEADLINE, write_reports
 from storecast.runtime import run_together
 from storecast.sources import files
-from storecast.sources.tables import read_table
+from storecast.sources.tables import read_checked
 
 log = logging.getLogger(__name__)
 
@@ -59,9 +59,9 @@ def run_all(
     forecast reads the raw inputs, so it runs beside the other two stages.
     """
     tables = (
-        read_table(spark, history_path, schemas.HISTORY),
-        read_table(spark, horizon_path, schemas.HORIZON),
-        read_table(spark, stores_path, schemas.STORES),
+        read_checked(spark, history_path, schemas.HISTORY),
+        read_checked(spark, horizon_path, schemas.HORIZON),
+        read_checked(spark, stores_path, schemas.STORES),
     )
     inputs = [files.fingerprint(spark, path) for path in (history_path, horizon_path, stores_path)]
     prepared, reported, forest = (f"{output_dir}/{part}" for part in ("prepared", "reports", "forest"))
@@ -69,19 +69,16 @@ def run_all(
     def stage(name: str, work: Callable[[], object]) -> None:
         _run_stage(spark, output_dir, inputs, name, work)
 
-    def merged() -> dict[str, DataFrame]:
-        return {name: read_merged(spark, prepared, name) for name in MERGED_SCHEMAS}
-
     def prepare_and_report() -> None:
         stage("preparation", lambda: prepare_tables(*tables, prepared))
-        stage("reports", lambda: write_reports(*merged().values(), reported))
+        stage("reports", lambda: write_reports(*read_merged(spark, prepared), reported))
 
     def forecast() -> None:
         stage("forecast", lambda: run_forest_forecast(*tables, forest))
 
     run_together(spark, prepare_and_report, forecast)
 
-    results = {name: _describe(table) for name, table in merged().items()}
+    results = dict(zip(MERGED_SCHEMAS, map(_describe, read_merged(spark, prepared)), strict=True))
     headline = spark.read.parquet(f"{reported}/{HEADLINE}")
     results["reports"] = headline.agg(F.count("*").alias("row_count"))
     results["forecast"] = _describe(spark.read.parquet(f"{forest}/{FORECAST}"))

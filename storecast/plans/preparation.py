@@ -45,9 +45,12 @@ _INPUTS: dict[str, tuple[StructType, Callable[[DataFrame], Cleaning]]] = {
 }
 
 
-def read_merged(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """A published table, ``merged_history`` or ``merged_horizon``, exactly as it was written."""
-    return read_csv(spark, f"{output_dir}/{name}", MERGED_SCHEMAS[name], missing=())
+def read_merged(spark: SparkSession, output_dir: str) -> list[DataFrame]:
+    """The published merged history and merged horizon, exactly as they were written."""
+    return [
+        read_csv(spark, f"{output_dir}/{name}", schema, missing=())
+        for name, schema in MERGED_SCHEMAS.items()
+    ]
 
 
 def _learn_cleaning(name: str, table: DataFrame, output_dir: str) -> Cleaning:

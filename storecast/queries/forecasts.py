@@ -8,6 +8,7 @@ from storecast.models import evaluation, per_store
 from storecast.models.forest import SalesForest
 from storecast.models.sequence import SequenceModel
 from storecast.operators import finance
+from storecast.operators.features import build_features
 from storecast.operators.series import store_series
 from storecast.plans import forecasting
 from storecast.runtime import checkpoint, job_folder
@@ -30,12 +31,13 @@ def forest_forecast_run(
 def fitted_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's fit of every training row, with a band of disagreement among its trees."""
     forest, training = _train_forest(spark, data_dir)
-    return forest.predict(training).select(*forecasting.FITTED_COLUMNS)
+    return forest.predict_with_bounds(training).select(*forecasting.FITTED_COLUMNS)
 
 
 def forest_fit_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's errors on the rows it was trained on."""
-    return evaluation.fit_metrics(fitted_intervals(spark, data_dir))
+    forest, training = _train_forest(spark, data_dir)
+    return evaluation.fit_metrics(forest.predict(training))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def forecast_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-week forecasts with each tree's prediction, and bounds from the trees' spread."""
     history, horizon, stores = read_inputs(spark, data_dir)
     forest, _ = forecasting.train_forest(history, horizon, stores)
-    return forest.forecast(horizon, stores).select(
+    return forest.predict_with_bounds(build_features(horizon, stores, forest.calendar)).select(
         "row_id", *STORE_DAY, "tree_predictions", "predicted_sales", "lower_bound", "upper_bound"
     )
 

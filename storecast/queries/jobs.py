@@ -9,21 +9,14 @@ from storecast.plans import full_run, preparation, reporting
 from storecast.queries import loading
 from storecast.queries import shared_sql as sql
 from storecast.runtime import job_folder
-from storecast.sources.tables import (
-    read_csv_lines,
-    read_history,
-    read_horizon,
-    read_inputs,
-    read_stores,
-    table_path,
-)
+from storecast.sources.tables import INPUT_NAMES, read_checked_tables, read_table, table_path
 
 
 def clean_merge_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Clean the history and the stores, merge them and publish the table that all reports read."""
-    history, stores = read_history(spark, data_dir), read_stores(spark, data_dir)
+    history, stores = read_checked_tables(spark, data_dir, "store_history", "stores")
     return preparation.prepare_history(history, stores, job_folder(spark, output_dir, "prepared"))
 
 
@@ -35,7 +28,7 @@ def clean_merge_horizon(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Fill the days to forecast, merge them with the cleaned stores and publish the result."""
-    horizon, stores = read_horizon(spark, data_dir), read_stores(spark, data_dir)
+    horizon, stores = read_checked_tables(spark, data_dir, "store_horizon", "stores")
     return preparation.prepare_horizon(horizon, stores, job_folder(spark, output_dir, "prepared"))
 
 
@@ -47,7 +40,7 @@ def clean_merge_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The whole preparation job on the three raw CSV inputs; returns both merged tables in one."""
-    lines = (read_csv_lines(spark, data_dir, name) for name in loading.CSV_INPUTS)
+    lines = (read_table(spark, data_dir, name) for name in loading.CSV_INPUTS)
     history, horizon = preparation.prepare_files(*lines, job_folder(spark, output_dir, "prepared"))
     columns = preparation.MERGED_SCHEMAS[preparation.MERGED_HISTORY].names
     both = stack({"history": history, "horizon": horizon}, "dataset")
@@ -71,8 +64,8 @@ def sales_report_run(spark: SparkSession, data_dir: str, output_dir: str | None
     """Prepare the merged tables, write every report from them and return the headline means."""
     folder = job_folder(spark, output_dir, "reporting")
     prepared = f"{folder}/prepared"
-    preparation.prepare_tables(*read_inputs(spark, data_dir), prepared)
-    merged = (preparation.read_merged(spark, prepared, name) for name in preparation.MERGED_SCHEMAS)
+    preparation.prepare_tables(*read_checked_tables(spark, data_dir, *INPUT_NAMES), prepared)
+    merged = preparation.read_merged(spark, prepared)
     return reporting.write_reports(*merged, f"{folder}/reports")[reporting.HEADLINE]
 
 
@@ -94,7 +87,7 @@ def full_run_with_restart(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Preparation, reports and forecast as one job. Given the same ``output_dir``, it resumes."""
-    paths = (table_path(data_dir, name) for name in ("store_history", "store_horizon", "stores"))
+    paths = (table_path(data_dir, name) for name in INPUT_NAMES)
     return full_run.run_all(spark, *paths, job_folder(spark, output_dir, "full-run"))
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from storecast import schemas
 from storecast.operators.frames import stack
@@ -14,7 +13,7 @@ from storecast.queries import shared_sql as sql
 from storecast.runtime import job_folder, run_together, use_all_cores
 from storecast.sources.csv_files import read_csv, write_csv
 from storecast.sources.csv_lines import Load, load_lines
-from storecast.sources.tables import read_csv_lines, read_history, read_stores
+from storecast.sources.tables import read_history, read_stores, read_table
 
 CSV_INPUTS = {
     "history_csv": schemas.HISTORY,
@@ -58,7 +57,7 @@ SELECT line_id, {", ".join(typed)} FROM present t WHERE {" AND ".join(checks)}""
 
 def _load(spark: SparkSession, data_dir: str, name: str, output_dir: str | None) -> Load:
     path = f"{job_folder(spark, output_dir, 'load')}/{name}"
-    return load_lines(read_csv_lines(spark, data_dir, name), CSV_INPUTS[name], path)
+    return load_lines(read_table(spark, data_dir, name), CSV_INPUTS[name], path)
 
 
 def load_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

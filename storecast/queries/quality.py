@@ -15,7 +15,7 @@ from storecast.operators import cleaning, joins, outliers, profiling
 from storecast.operators.frames import stack
 from storecast.queries import shared_sql as sql
 from storecast.runtime import run_together
-from storecast.sources.tables import read_history, read_inputs, read_stores
+from storecast.sources.tables import INPUT_NAMES, read_history, read_inputs, read_stores
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,7 @@ CLIPPED_COLUMNS = {
 
 
 def _named_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    names = ("store_history", "store_horizon", "stores")
-    return dict(zip(names, read_inputs(spark, data_dir), strict=True))
+    return dict(zip(INPUT_NAMES, read_inputs(spark, data_dir), strict=True))
 
 
 def _for_each_table(

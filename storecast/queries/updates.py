@@ -14,13 +14,7 @@ from storecast.plans import forecasting
 from storecast.plans.restatement import MonthlyTotals, RestatedHistory
 from storecast.queries import shared_sql as sql
 from storecast.runtime import job_folder
-from storecast.sources.tables import (
-    read_day_reports,
-    read_history,
-    read_inputs,
-    read_stores,
-    table_path,
-)
+from storecast.sources.tables import read_history, read_inputs, read_stores, read_table, table_path
 from storecast.streaming.history_feed import LatestWindows, WeeklySalesByStoreType
 from storecast.streaming.job import file_stream
 from storecast.streaming.report_feed import CleanedReports, DailyTotals, GrowthRates
@@ -40,7 +34,7 @@ def upsert_day_reports(
 ) -> DataFrame:
     """Merge late and restated reports into a stored copy of the history, and return its rows."""
     table = RestatedHistory(read_history(spark, data_dir), job_folder(spark, output_dir, "history"))
-    table.apply(read_day_reports(spark, data_dir))
+    table.apply(read_table(spark, data_dir, "day_reports"))
     return table.read()
 
 
@@ -55,7 +49,7 @@ def incremental_monthly_totals(
 ) -> DataFrame:
     """Each store's stored monthly totals, refreshed only where reports touch them."""
     totals = MonthlyTotals(read_history(spark, data_dir), job_folder(spark, output_dir, "monthly"))
-    totals.apply(read_day_reports(spark, data_dir))
+    totals.apply(read_table(spark, data_dir, "day_reports"))
     return totals.read()
 
 

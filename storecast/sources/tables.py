@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from storecast import schemas
 from storecast.operators.frames import nan_to_null
+from storecast.runtime import run_together
+
+TABLE_SCHEMAS = {
+    "store_history": schemas.HISTORY,
+    "store_horizon": schemas.HORIZON,
+    "stores": schemas.STORES,
+    "day_reports": schemas.DAY_REPORTS,
+    "history_csv": schemas.CSV_LINES,
+    "horizon_csv": schemas.CSV_LINES,
+    "stores_csv": schemas.CSV_LINES,
+}
+INPUT_NAMES = ("store_history", "store_horizon", "stores")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,51 +28,51 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read the declared columns of a table, after checking its files against them.
-
-    NaN becomes null on entry, so that later steps know only one kind of missing value.
-    """
+def read_checked(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read the declared columns at a path, or raise ``SchemaMismatchError`` if its files differ."""
     table = spark.read.parquet(path)
     schemas.check_schema(table, schema, path)
-    return nan_to_null(table if table.columns == schema.names else table.select(schema.names))
+    return nan_to_null(table.select(schema.names))
 
 
-def write_table(table: DataFrame, path: str) -> DataFrame:
-    """Write a table, replacing an earlier one, and return the stored rows."""
-    table.write.mode("overwrite").parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+def read_checked_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """A data folder's tables, checked up front, as a job needs them before it writes anything."""
+    reads = (
+        partial(read_checked, spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
+        for name in names
+    )
+    return run_together(spark, *reads)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A data folder's table, in its declared schema. No file is opened until an action runs.
+
+    NaN becomes null on entry, so that later steps know only one kind of missing value.
+    """
+    return nan_to_null(spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked trading days of a data folder."""
-    return read_table(spark, table_path(data_dir, "store_history"), schemas.HISTORY)
+    return read_table(spark, data_dir, "store_history")
 
 
 def read_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days to forecast of a data folder."""
-    return read_table(spark, table_path(data_dir, "store_horizon"), schemas.HORIZON)
+    return read_table(spark, data_dir, "store_horizon")
 
 
 def read_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store list of a data folder."""
-    return read_table(spark, table_path(data_dir, "stores"), schemas.STORES)
+    return read_table(spark, data_dir, "stores")
 
 
-def read_day_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The late and restated daily reports of a data folder."""
-    return read_table(spark, table_path(data_dir, "day_reports"), schemas.DAY_REPORTS)
-
-
-def read_csv_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A data folder's table of unparsed CSV lines."""
-    return read_table(spark, table_path(data_dir, name), schemas.CSV_LINES)
+def read_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """History, horizon and stores of a data folder."""
+    return [read_table(spark, data_dir, name) for name in INPUT_NAMES]
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """History, horizon and stores of a data folder."""
-    return (
-        read_history(spark, data_dir),
-        read_horizon(spark, data_dir),
-        read_stores(spark, data_dir),
-    )
+def write_table(table: DataFrame, path: str) -> DataFrame:
+    """Write a table, replacing an earlier one, and return the stored rows."""
+    table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -28,6 +28,8 @@ def _in_order(table: pa.Table) -> pa.Table:
             floats[name] = pc.round(column, 5)
         elif not pa.types.is_list(column.type):
             exact[name] = column
+        elif pa.types.is_integer(column.type.value_type):
+            exact[name] = pc.binary_join(column.cast(pa.list_(pa.string())), ",")
     keys = pa.table(exact | floats)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
