@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_HOT_KEYS = 1000
+MAX_HOT_PARTNER_BYTES = 16 * 1024**2
 
 _BYTES_PER_FIELD = 8
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
@@ -24,15 +25,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** _UNITS.index(unit)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def measured_size(table: DataFrame) -> int:
+    """The bytes that a table takes in memory.
 
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The rows are measured unpacked. Compressed file sizes, which Spark would go by, can understate
-    repetitive text a thousandfold.
+    Compressed file sizes, which Spark would go by, can understate repetitive text a thousandfold.
     """
     width = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1)).cast("bigint")
     for name, kind in table.dtypes:
@@ -40,8 +36,7 @@ def fits_broadcast(table: DataFrame) -> bool:
             width += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
             width += F.coalesce(F.array_size(name), F.lit(0)) * _BYTES_PER_FIELD
-    size = table.agg(F.sum(width)).first()[0] or 0
-    return size <= _broadcast_limit(table.sparkSession)
+    return table.agg(F.sum(width)).first()[0] or 0
 
 
 def hot_keys(table: DataFrame, key: Column) -> list:
@@ -49,39 +44,45 @@ def hot_keys(table: DataFrame, key: Column) -> list:
 
     One scan with a fixed-size sketch finds them, so there are never more than ``MAX_HOT_KEYS``.
     """
-    slots = min(max(_shuffle_partitions(table.sparkSession), 16), MAX_HOT_KEYS)
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = min(2 * partitions, MAX_HOT_KEYS)
     frequent = table.select(key.alias("key")).freqItems(["key"], support=1 / slots).first()[0]
     return [value for value in frequent if value is not None]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A shuffle join that deals the rows of each hot key out over all partitions.
+def _split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join that leaves the rows of hot keys where they are, and sends them their partners.
 
-    Only the lookup rows of hot keys are copied. A row's salt is the input partition it lies in.
-    That spreads even identical rows, and a task that is run again sends each row the same way.
+    Should even those partners be too many to broadcast, the key is hot on both sides. Then it is
+    left to adaptive execution, which splits both sides of an oversized partition.
     """
-    key = F.xxhash64(*keys)
+    # Equal keys must hash equally on both sides, also if one side holds them in a narrower type.
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
     is_hot = key.isin(hot_keys(rows, key))
-    salts = F.when(is_hot, _shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    partners = lookup.where(is_hot)
+    if measured_size(partners) > MAX_HOT_PARTNER_BYTES:
+        return rows.join(lookup.hint("merge"), keys, how)
+    ordinary = rows.where(~is_hot).join(lookup.hint("merge"), keys, how)
+    return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(partners), keys, how))
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to a smaller ``lookup``: broadcast if it fits, salted beyond that.
+    """Join many ``rows`` to a smaller ``lookup``.
+
+    The lookup is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    Beyond that, both sides are shuffled, except for the rows of hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing. The
     columns of ``rows`` keep their order and come first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
-    if fits_broadcast(lookup):
+    if measured_size(lookup) <= _broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = salted_join(rows, lookup, keys, how)
+        joined = _split_join(rows, lookup, list(keys), how)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*rows.columns, *added)
 

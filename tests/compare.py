@@ -11,13 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    database = duckdb.connect()
-    for path in Path(data_dir).glob("*.parquet"):
-        files = path / "*.parquet" if path.is_dir() else path
-        database.read_parquet(str(files)).create_view(path.stem)
-    return database
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Evaluate a statement in an in-process DuckDB that sees each table of a data folder."""
+    with duckdb.connect() as database:
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
+        return pa.table(database.sql(statement))
 
 
 def _in_order(table: pa.Table) -> pa.Table:
@@ -49,13 +49,15 @@ def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
         assert actual.equals(expected), f"{name} differs"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Names, types and rows must agree, in any row order."""
-    with connect(data_dir) as database:
-        expected = pa.table(database.sql(statement))
-    actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in expected.column_names:
         _assert_same_column(name, actual[name], expected[name])
+
+
+def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+    """The result must be what the statement gives on the same data folder."""
+    assert_same_rows(result.toArrow(), run_sql(statement, data_dir))
