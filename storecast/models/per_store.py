@@ -21,33 +21,41 @@ from storecast.operators.series_tasks import per_series
 _EFFECT_PENALTY = 1.0
 _LEVEL_PENALTY = 1e-9
 
+# The bit of each term. Weekdays and months have a run of bits each.
+_CLOSED, _OPEN, _PROMO, _SCHOOL_HOLIDAY, _STATE_HOLIDAY, _MONDAY = range(6)
+_JANUARY = _MONDAY + 7
+_TERMS = _JANUARY + 12
 
-def _terms() -> list[Column]:
-    """Closed, open, and the effects on open days. A store is open unless it said otherwise."""
-    is_closed = F.col("is_open").eqNullSafe(0)
-    effects = [
-        F.col("promo") > 0,
-        F.col("school_holiday") > 0,
-        F.col("state_holiday").isin(*HOLIDAY_CODES),
-        *(F.weekday("sale_date") == weekday for weekday in range(7)),
-        *(F.month("sale_date") == month for month in range(1, 13)),
+
+def _terms_of_open_day() -> list[Column]:
+    """The bits that an open day sets; null where a term does not apply."""
+    return [
+        F.lit(_OPEN),
+        F.when(F.col("promo") > 0, _PROMO),
+        F.when(F.col("school_holiday") > 0, _SCHOOL_HOLIDAY),
+        F.when(F.col("state_holiday").isin(*HOLIDAY_CODES), _STATE_HOLIDAY),
+        F.weekday("sale_date") + _MONDAY,
+        F.month("sale_date") + (_JANUARY - 1),
     ]
-    return [is_closed, ~is_closed, *(~is_closed & effect for effect in effects)]
 
 
-def _ridge(cells: np.ndarray, term_count: int) -> np.ndarray:
+def _sum_over_terms(per_term: Column) -> Column:
+    """Add up an array's entries for a day's terms. A store is open unless it said otherwise."""
+    when_open = sum(F.coalesce(F.get(per_term, bit), F.lit(0)) for bit in _terms_of_open_day())
+    return F.when(F.col("is_open") == 0, F.get(per_term, _CLOSED)).otherwise(when_open)
+
+
+def _ridge(cells: np.ndarray) -> np.ndarray:
     """The weights of the terms, from flattened triples of pattern, row count and total sales."""
     patterns, counts, totals = cells.reshape(-1, 3).T
-    design = (patterns.astype(np.int64)[:, np.newaxis] >> np.arange(term_count) & 1).astype(float)
-    penalty = np.diag([_LEVEL_PENALTY] * 2 + [_EFFECT_PENALTY] * (term_count - 2))
-    return np.linalg.solve((design.T * counts) @ design + penalty, design.T @ totals)
+    design = (patterns.astype(np.int64)[:, np.newaxis] >> np.arange(_TERMS) & 1).astype(float)
+    penalties = np.where(np.arange(_TERMS) <= _OPEN, _LEVEL_PENALTY, _EFFECT_PENALTY)
+    return np.linalg.solve((design.T * counts) @ design + np.diag(penalties), design.T @ totals)
 
 
 def fit_store_models(history: DataFrame) -> DataFrame:
     """One row per store that has sales: its ``weights``, its row count and its range of sales."""
-    terms = _terms()
-    term_count = len(terms)
-    pattern = sum(F.when(term, 1 << bit).otherwise(0) for bit, term in enumerate(terms))
+    pattern = _sum_over_terms(F.lit([1 << bit for bit in range(_TERMS)]))
     sales = F.col("sales").cast("double")
     return (
         history.where(F.col("sales").isNotNull())
@@ -65,7 +73,7 @@ def fit_store_models(history: DataFrame) -> DataFrame:
             F.max("highest").alias("highest"),
             F.flatten(F.collect_list(F.array("pattern", "rows", "total"))).alias("values"),
         )
-        .withColumn("weights", per_series(lambda cells: _ridge(cells, term_count), "array<double>"))
+        .withColumn("weights", per_series(_ridge, "array<double>"))
         .drop("values")
     )
 
@@ -73,7 +81,7 @@ def fit_store_models(history: DataFrame) -> DataFrame:
 def forecast_with_store_models(horizon: DataFrame, models: DataFrame) -> DataFrame:
     """Predict each day with its store's model, within that store's range; null without a model."""
     weights = F.col("weights")
-    linear = sum(F.when(term, weights[bit]).otherwise(0.0) for bit, term in enumerate(_terms()))
+    linear = F.when(weights.isNotNull(), _sum_over_terms(weights))
     return (
         join_lookup(horizon, models, ["store_id"], "left")
         .withColumn("linear", linear)

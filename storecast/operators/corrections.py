@@ -42,6 +42,24 @@ def monthly_totals(days: DataFrame) -> DataFrame:
     )
 
 
+def restated_monthly_totals(days: DataFrame) -> DataFrame:
+    """``monthly_totals`` of booked rows mixed with the winning reports that replace them.
+
+    A winner is known by its ``report_id``, and stands alone for its store and date.
+    """
+    is_winner = F.col("report_id").isNotNull()
+    was_reported, reported_sales = F.bool_or(is_winner), F.max(F.when(is_winner, F.col("sales")))
+    return (
+        days.groupBy(*STORE_DAY)
+        .agg(
+            F.when(was_reported, 1).otherwise(F.count("*")).alias("rows"),
+            F.when(was_reported, reported_sales).otherwise(F.sum("sales")).alias("sales"),
+        )
+        .groupBy("store_id", month_start("sale_date").alias("month_start"))
+        .agg(F.sum("rows").alias("row_count"), total("sales").alias("total_sales"))
+    )
+
+
 def daily_totals(winners: DataFrame) -> DataFrame:
     """Reporting stores, total sales and total customers per date, from one row per store-day."""
     return winners.groupBy("sale_date").agg(

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from storecast.functions.dates import month_start, week_end, year_end
 from storecast.functions.numeric import total
-from storecast.operators.frames import labelled_copies
 from storecast.operators.subtotals import with_counts
 
 MONTHS_PER_YEAR = 12
@@ -52,10 +51,13 @@ def resample_sales(days: DataFrame) -> DataFrame:
         "month": F.last_day("sale_date"),
         "year": year_end("sale_date"),
     }
+    per_grain = daily.withColumn("grain", F.explode(F.lit(list(period_ends))))
+    period_end = F.coalesce(
+        *(F.when(F.col("grain") == grain, end) for grain, end in period_ends.items())
+    )
     return (
-        _zero_filled(daily, (), "sale_date", F.datediff, F.date_add)
-        .select("*", labelled_copies(period_ends, "grain", "period_end"))
-        .groupBy("grain", "period_end")
+        _zero_filled(per_grain, ["grain"], "sale_date", F.datediff, F.date_add)
+        .groupBy("grain", period_end.alias("period_end"))
         .agg(*sums)
         .withColumnRenamed("sales", "total_sales")
     )

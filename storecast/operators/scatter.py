@@ -37,11 +37,12 @@ def _nth_smallest_ticket(n: Column, copies: Column, seed: int) -> Column:
     exponentials themselves (Renyi, 1953), so the first few come without drawing all the others.
     """
 
-    def add_gap(ticket: Column, place: Column) -> Column:
+    def gap(place: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_POINT, place), 11)
-        return ticket - F.log((bits + 1) / 2.0**53) / (copies - place + 1)
+        return -F.log((bits + 1) / 2.0**53) / (copies - place + 1)
 
-    return F.aggregate(F.sequence(F.lit(1), n), F.lit(0.0), add_gap)
+    later = F.aggregate(F.sequence(F.lit(2), n), F.lit(0.0), lambda gaps, place: gaps + gap(place))
+    return gap(F.lit(1)) + F.when(n > 1, later).otherwise(0.0)
 
 
 def monthly_sample(history: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
@@ -49,21 +50,25 @@ def monthly_sample(history: DataFrame, size: int = 200, seed: int = 42) -> DataF
 
     Each row gets a ticket and the smallest tickets win. Tickets come from the rows' values, so
     the sample does not depend on how the table is stored, yet each copy of a repeated row is a
-    candidate of its own. Every partition passes on only its ``size`` best rows per month.
+    candidate of its own.
     """
     eligible = points(history).withColumn("month_start", month_start("sale_date"))
     months = eligible.groupBy("month_start").agg(F.count("*").alias("month_rows"))
 
     copies = F.col("count")
+    # About 2 * size + 100 tickets per month pass this test, and only they are sorted. The chance
+    # that fewer than size do is below 1e-35.
+    can_win = -F.expm1(-F.col("ticket")) * F.col("month_rows") <= 2 * size + 100
     by_ticket = Window.partitionBy("month_start").orderBy("ticket", *_POINT)
-    drawn = (
+    return (
         eligible.groupBy("month_start", *_POINT)
         .count()
         .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
         .withColumn("ticket", _nth_smallest_ticket(F.col("copy_no"), copies, seed))
+        # One row per calendar month, which bounds the broadcast.
+        .join(F.broadcast(months), "month_start")
+        .where(can_win)
         .withColumn("sample_no", F.row_number().over(by_ticket))
         .where(F.col("sample_no") <= size)
+        .select("month_start", "sample_no", "month_rows", *_POINT)
     )
-    # One row per calendar month, which bounds the broadcast.
-    counted = drawn.join(F.broadcast(months), "month_start")
-    return counted.select("month_start", "sample_no", "month_rows", *_POINT)

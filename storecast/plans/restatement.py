@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 
 from storecast import schemas
 from storecast.functions.dates import month_number, month_start
-from storecast.operators.corrections import apply_reports, monthly_totals, winning_reports
+from storecast.operators.corrections import (
+    apply_reports,
+    monthly_totals,
+    restated_monthly_totals,
+    winning_reports,
+)
 from storecast.operators.joins import join_lookup
 from storecast.runtime import cached
 from storecast.sources.stored_tables import MergedTable
@@ -83,12 +88,14 @@ class MonthlyTotals:
         winners = self._ledger.apply(reports)
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
-            def within_touched(days: DataFrame) -> DataFrame:
-                dated = days.withColumn("month_start", month_start("sale_date"))
-                return join_lookup(dated, touched, _STORE_MONTH, "left_semi")
-
-            days = apply_reports(within_touched(self._history), within_touched(winners))
-            fresh = monthly_totals(days).withColumn("refreshed", F.lit(True))
+            first, last = touched.agg(F.min("month_start"), F.last_day(F.max("month_start"))).first()
+            days = (
+                self._history.where(F.col("sale_date").between(first, last))
+                .unionByName(winners, allowMissingColumns=True)
+                .withColumn("month_start", month_start("sale_date"))
+            )
+            concerned = join_lookup(days, touched, _STORE_MONTH, "left_semi")
+            fresh = restated_monthly_totals(concerned).withColumn("refreshed", F.lit(True))
             return stored.join(touched, _STORE_MONTH, "left_anti").unionByName(fresh)
 
         store_months = reports.select("store_id", month_start("sale_date").alias("month_start"))

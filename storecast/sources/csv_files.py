@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from storecast.functions.dates import parse_date
 from storecast.operators.frames import nan_to_null
@@ -18,6 +18,9 @@ from storecast.operators.frames import nan_to_null
 # The texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
+# A file cannot be split for reading, so none is allowed to grow much beyond 100 MB.
+MAX_ROWS_PER_FILE = 1_000_000
+
 # RFC 4180 quoting, with nothing trimmed.
 _DIALECT = {
     "header": True,
@@ -29,39 +32,33 @@ _DIALECT = {
 }
 
 
-def null_if_missing(text: Column, missing: Sequence[str] = MISSING_TEXTS) -> Column:
-    """The text, unless it stands for a missing value."""
-    return F.when(~text.isin(*missing), text) if missing else text
-
-
 def write_csv(table: DataFrame, path: str) -> None:
-    """Write one headed file per partition, replacing an earlier output."""
-    nan_to_null(table).write.mode("overwrite").options(**_DIALECT).csv(path)
+    """Write a folder of headed files, replacing an earlier output."""
+    writer = nan_to_null(table).write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+    writer.mode("overwrite").csv(path)
+
 
+def _missing_to_null(table: DataFrame, missing: Sequence[str]) -> DataFrame:
+    texts = [name for name, kind in table.dtypes if kind == "string"]
+    present = {name: F.when(~table[name].isin(list(missing)), table[name]) for name in texts}
+    return table.withColumns(present)
 
-def _infer_types(texts: DataFrame) -> dict[str, str]:
-    """The narrowest of bigint, double, date and string that holds all values of each column."""
 
-    def narrowest(name: str) -> Column:
-        def all_parse(parsed: Column) -> Column:
-            return F.count(parsed) == F.count(texts[name])
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Give each column the narrowest of bigint, double, date and string that holds its values."""
 
+    def narrowest(text: Column) -> Column:
+        values = F.count(text)
         return (
-            F.when(F.count(texts[name]) == 0, "string")
-            .when(all_parse(texts[name].try_cast("bigint")), "bigint")
-            .when(all_parse(texts[name].try_cast("double")), "double")
-            .when(all_parse(parse_date(texts[name])), "date")
+            F.when(values == 0, "string")
+            .when(F.count(text.try_cast("bigint")) == values, "bigint")
+            .when(F.count(text.try_cast("double")) == values, "double")
+            .when(F.count(parse_date(text)) == values, "date")
             .otherwise("string")
         )
 
-    return dict(zip(texts.columns, texts.agg(*map(narrowest, texts.columns)).first(), strict=True))
-
-
-def _strict_cast(text: Column, name: str, kind: str) -> Column:
-    if kind == "string":
-        return text
-    fault = F.raise_error(F.concat(F.lit(f"Column {name} cannot be read as {kind}: "), text))
-    return F.when(text.isNotNull(), F.coalesce(text.try_cast(kind), fault))
+    kinds = texts.agg(*(narrowest(texts[name]).alias(name) for name in texts.columns)).first()
+    return texts.withColumns({name: texts[name].cast(kinds[name]) for name in texts.columns})
 
 
 def read_csv(
@@ -70,26 +67,16 @@ def read_csv(
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING_TEXTS,
 ) -> DataFrame:
-    """Read headed files. A line or value that does not fit fails the job rather than going missing.
+    """Read headed files, turning NaN and the ``missing`` texts into null.
 
-    Fields are matched to ``schema`` by position. Without one, the header names the columns and a
-    further pass infers their types. With ``missing=()``, all that ``write_csv`` wrote comes back
-    unchanged, empty text included. Values may hold line breaks, so each file is read by one task.
+    Without a ``schema``, the header names the columns and a further pass infers their types. With
+    one, fields are matched by position, a missing number or date must be an empty field, and a
+    line that does not fit fails the job. With ``missing=()``, all that ``write_csv`` wrote comes
+    back unchanged, empty text included. Values may hold line breaks, so one task reads each file.
     """
     # Spark reads quoted empty text as null too, unless null is given a spelling that no text has.
     reader = spark.read.options(
         **_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
     )
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(name, StringType()) for name in schema.names]))
-    fields = reader.csv(path)
-    texts = fields.select(
-        *(null_if_missing(fields[name], missing).alias(name) for name in fields.columns)
-    )
-    if schema is None:
-        types = _infer_types(texts)
-    else:
-        types = {field.name: field.dataType.simpleString() for field in schema}
-    return texts.select(
-        *(_strict_cast(texts[name], name, kind).alias(name) for name, kind in types.items())
-    )
+    table = _missing_to_null(reader.csv(path, schema), missing)
+    return nan_to_null(table if schema else _with_inferred_types(table))

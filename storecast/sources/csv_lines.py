@@ -17,15 +17,18 @@ from storecast.functions.dates import parse_date
 from storecast.operators.joins import join_lookup
 from storecast.runtime import use_all_cores
 from storecast.sources import files
-from storecast.sources.csv_files import null_if_missing
+from storecast.sources.csv_files import MISSING_TEXTS
 
 log = logging.getLogger(__name__)
 
 ACCEPTED, REJECTED, SKIPPED = OUTCOMES = ("accepted", "rejected", "skipped")
 
-# A field with its comma: wholly quoted with inner quotes doubled, or free of quotes. Matches must
-# follow each other directly, and possessive repeats keep even a huge line linear.
-_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",]*+),'
+# A field is wholly quoted, with inner quotes doubled, or free of quotes. Possessive repeats keep
+# even a huge line linear.
+_QUOTED_TEXT, _BARE_TEXT = r'[^"]*+(?:""[^"]*+)*+', r'[^",]*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
+_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_BEFORE_COMMA = rf'\G"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?+,'
 _INTEGER = r"\A-?[0-9]+(?:\.0)?\z"
 _DECIMAL = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
 
@@ -55,15 +58,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(text: Column, is_missing: Column, kind: DataType) -> Column:
     """The value that the text spells, or null if it spells none of that type."""
     if isinstance(kind, StringType):
-        return text
+        return F.when(~is_missing, F.replace(text, F.lit('""'), F.lit('"')))
     if isinstance(kind, DateType):
         return parse_date(text)
     if isinstance(kind, IntegralType):
@@ -74,51 +72,37 @@ def _typed(text: Column, kind: DataType) -> Column:
     raise TypeError(f"CSV fields cannot be read as {kind.simpleString()}")
 
 
-def _first_fault(schema: StructType) -> Column:
-    line, fields = F.col("line_text"), F.col("fields")
+def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Give each line its typed columns, an ``outcome`` and, if rejected, the first ``reason``.
+
+    The first line of a file is its header and is skipped. Nothing is trimmed or case-folded.
+    Only rejected lines keep their text.
+    """
+    line, fields, missing = F.col("line_text"), F.col("fields"), F.lit(list(MISSING_TEXTS))
     miscount = F.format_string(f"%d fields instead of {len(schema)}", F.size(fields))
     fault = (
         F.when(line.isNull() | (line == ""), "empty line")
-        .when(F.array_join(fields, ",") != line, "misplaced quote")
+        .when(~line.rlike(_WELL_QUOTED_LINE), "misplaced quote")
         .when(F.size(fields) != len(schema), miscount)
     )
-    for field in schema:
-        is_absent = F.col(field.name).isNull()
-        has_text = F.col(f"{field.name}_text").isNotNull()
-        fault = fault.when(is_absent & has_text, f"unreadable {field.name}")
+    values = {}
+    for position, field in enumerate(schema):
+        text = F.get(fields, position)
+        is_missing = F.array_contains(missing, text)
+        values[field.name] = _typed(text, is_missing, field.dataType)
+        fault = fault.when(F.isnull(field.name) & ~is_missing, f"unreadable {field.name}")
         if not field.nullable:
-            fault = fault.when(is_absent, f"missing {field.name}")
-    return fault
+            fault = fault.when(F.isnull(field.name), f"missing {field.name}")
 
-
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Give each line its typed columns, an ``outcome`` and, if rejected, a ``reason``.
-
-    The first line of a file is its header and is skipped. Nothing is trimmed or case-folded.
-    Only rejected lines keep their text.
-    """
-    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD))
-    texts = {
-        f"{name}_text": _unquoted(F.get("fields", position))
-        for position, name in enumerate(schema.names)
-    }
-    values = {field.name: _typed(F.col(f"{field.name}_text"), field.dataType) for field in schema}
-    is_header, is_faulty = F.col("line_no") == 1, F.col("reason").isNotNull()
+    texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA))
+    is_header, is_faulty = F.col("line_no") == 1, F.isnotnull("reason")
+    outcome = F.when(is_header, SKIPPED).when(is_faulty, REJECTED).otherwise(ACCEPTED)
     return (
-        lines.withColumn("fields", fields)
-        .withColumns(texts)
-        .withColumns({name: null_if_missing(F.col(name)) for name in texts})
+        lines.withColumn("fields", texts)
         .withColumns(values)
-        .withColumn("reason", F.when(~is_header, _first_fault(schema)))
-        .select(
-            "line_id",
-            *schema.names,
-            "file_name",
-            "line_no",
-            "reason",
-            F.when(is_faulty, F.col("line_text")).alias("line_text"),
-            F.when(is_header, SKIPPED).when(is_faulty, REJECTED).otherwise(ACCEPTED).alias("outcome"),
-        )
+        .withColumn("reason", F.when(~is_header, fault))
+        .withColumns({"line_text": F.when(is_faulty, line), "outcome": outcome})
+        .select("line_id", *schema.names, "file_name", "line_no", "reason", "line_text", "outcome")
     )
 
 

@@ -138,5 +138,5 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 
 def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "f.csv").write_text("n\n1\ntwo\n")
-    with pytest.raises(Exception, match="Column n cannot be read as int: two"):
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv(spark, str(tmp_path / "f.csv"), StructType.fromDDL("n int")).collect()
