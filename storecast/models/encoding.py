@@ -6,6 +6,7 @@ and scoring therefore share one layout, and no later row can influence a model.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
@@ -183,7 +184,7 @@ class Encoding:
 
     @property
     def indicator_names(self) -> list[str]:
-        """A column name for each indicator, in layout order."""
+        """The name of each indicator, in layout order."""
         return [f"{feature}_{category}".replace(",", "_") for feature, category in self.levels]
 
     @property
@@ -220,6 +221,22 @@ class Encoding:
         indicators = F.array(*self.indicators()).cast("array<int>")
         return features.select(*keep, *scores, indicators.alias("indicators"))
 
+    def one_hot(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and each indicator as a column of its own, for use outside Spark.
+
+        Names are reduced to plain identifiers. Where two would then clash, which for Spark they do
+        even if their case differs, the later one ends in its position.
+        """
+        columns, taken = [], set()
+        named = zip(self.indicator_names, self.indicators(), strict=True)
+        for position, (text, indicator) in enumerate(named, start=1):
+            name = re.sub(r"\W", "_", text, flags=re.ASCII)
+            while name.lower() in taken:
+                name += f"_{position}"
+            taken.add(name.lower())
+            columns.append(indicator.alias(name))
+        return features.select(*keep, *columns)
+
     def describe(self) -> dict[str, Any]:
         """The encoding as plain data for JSON."""
         return asdict(self) | {"indicator_names": self.indicator_names}

@@ -30,6 +30,10 @@ from storecast.schemas import STORE_DAY
 # the trees disagree and promises no coverage.
 BAND_DEVIATIONS = 1.9
 
+# The split statistics of deeper forests outgrow the CPU caches. Sorting similar rows next to each
+# other, so that they update the same nodes, then saves more than the sort costs.
+_SHALLOW_DEPTH = 5
+
 _CALENDAR_SCHEMA = "holiday_type string, holiday_date date"
 _MLLIB_COLUMNS = ("features", "prediction", "leaves")
 
@@ -115,7 +119,7 @@ class SalesForest:
         settings: ForestSettings = DEFAULT_SETTINGS,
         encoding: Encoding | None = None,
     ) -> SalesForest:
-        """Fit to ``training_features``. An ``encoding`` of the same rows can be passed to reuse it."""
+        """Fit to ``training_features``, reusing their ``encoding`` if it is already known."""
         encoding = encoding or Encoding.fit(features)
         if not encoding.numbers[LABEL].value_count:
             return cls(encoding, calendar, None)
@@ -127,6 +131,8 @@ class SalesForest:
             featureSubsetStrategy="all",
             seed=settings.seed,
         )
+        if settings.max_depth > _SHALLOW_DEPTH:
+            features = features.sortWithinPartitions("store_id", "is_open", "promo", "sale_date")
         trees = regressor.fit(features.select(LABEL, _training_vector(encoding)))
         return cls(encoding, calendar, trees)
 
@@ -161,7 +167,8 @@ class SalesForest:
         if self.trees is None:
             return features.limit(0).withColumn("predicted_sales", double(None))
         sales = self.encoding.numbers[LABEL]
-        predicted = F.least(F.greatest("prediction", F.lit(sales.min_value)), F.lit(sales.max_value))
+        lowest, highest = F.lit(sales.min_value), F.lit(sales.max_value)
+        predicted = F.least(F.greatest("prediction", lowest), highest)
         scored = self._apply_trees(features).withColumn("predicted_sales", predicted)
         return scored.drop(*_MLLIB_COLUMNS)
 
@@ -177,7 +184,8 @@ class SalesForest:
             votes = _vote_columns(vector_to_array(F.col("leaves"), "float32"), self._leaf_values())
             voted = self._apply_trees(features).withColumns(votes).drop(*_MLLIB_COLUMNS)
         predicted, reach = F.col("predicted_sales"), BAND_DEVIATIONS * F.col("tree_std")
-        return voted.withColumns({"lower_bound": predicted - reach, "upper_bound": predicted + reach})
+        bounds = {"lower_bound": predicted - reach, "upper_bound": predicted + reach}
+        return voted.withColumns(bounds)
 
     def forecast(self, horizon: DataFrame, stores: DataFrame) -> DataFrame:
         """Build the features of raw days and predict them. Rows of unknown stores drop."""

@@ -20,7 +20,10 @@ def latest_plan(horizon: DataFrame) -> DataFrame:
 
 
 def weekly_totals(forecast: DataFrame, history: DataFrame) -> DataFrame:
-    """Per store and week, the total of a one-row-per-day forecast and of the same days last year."""
+    """Per store and week, the forecast days' total and that of the same days last year.
+
+    ``forecast`` has one row per store and date.
+    """
     year_before = F.date_sub("sale_date", DAYS_TO_LAST_YEAR)
     # Literal bounds reach the scan, which then skips all but some six weeks of the history.
     first, last = forecast.agg(F.min(year_before), F.max(year_before)).first()

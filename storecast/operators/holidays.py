@@ -18,9 +18,14 @@ from storecast.schemas import STORE_DAY
 
 HOLIDAY_CODES = tuple(HOLIDAY_NAMES)
 PERIOD_COLUMNS = {"a": "public_period", "b": "easter_period", "c": "christmas_period"}
+PERIODS = ("before", "during", "after")
 REGULAR = "Regular"
 
 
+def _period_label(period: str, code: str) -> str:
+    return f"{period.title()} {HOLIDAY_NAMES[code]}"
+
+
 def _holiday_rows(days: DataFrame) -> DataFrame:
     return days.where(F.col("state_holiday").isin(*HOLIDAY_CODES)).withColumnsRenamed(
         {"state_holiday": "holiday_type", "sale_date": "holiday_date"}
@@ -76,7 +81,7 @@ def holiday_distances(days: DataFrame, calendar: DataFrame, by: Sequence[str] =
     holidays = calendar.withColumn("sale_date", F.col("holiday_date"))
     timeline = dates.unionByName(holidays, allowMissingColumns=True)
 
-    # On a holiday, the date's own row sorts before the holiday's going forward, after it going back.
+    # Nulls sort first going forward and last going back, so a day's own holiday is upcoming.
     per_type = Window.partitionBy(*by, "holiday_type").rowsBetween(Window.unboundedPreceding, 0)
     previous = F.max("holiday_date").over(per_type.orderBy("sale_date", "holiday_date"))
     upcoming = F.min("holiday_date").over(
@@ -100,40 +105,46 @@ def holiday_distances(days: DataFrame, calendar: DataFrame, by: Sequence[str] =
     )
 
 
-def _period_label(code: str) -> Column:
-    is_holiday, name = F.col(code), HOLIDAY_NAMES[code]
+def holiday_flags(history: DataFrame, *day_aggregates: Column) -> DataFrame:
+    """Per store-day and holiday code X, the flags ``before_X``, ``during_X`` and ``after_X``.
+
+    A day has a holiday if any of its rows has. Its neighbours are the store's adjacent recorded
+    dates, however far away. ``day_aggregates`` are computed per store-day along the way.
+    """
     by_date = Window.partitionBy("store_id").orderBy("sale_date")
-    return (
-        F.when(F.lag(is_holiday).over(by_date), f"After {name}")
-        .when(is_holiday, f"During {name}")
-        .when(F.lead(is_holiday).over(by_date), f"Before {name}")
-        .otherwise(REGULAR)
-    )
+    observed, flags = [], {}
+    for code in HOLIDAY_CODES:
+        observed.append(F.bool_or(F.col("state_holiday").eqNullSafe(code)).alias(code))
+        flags[f"before_{code}"] = F.lead(code, 1, False).over(by_date)
+        flags[f"during_{code}"] = F.col(code)
+        flags[f"after_{code}"] = F.lag(code, 1, False).over(by_date)
+    days = history.groupBy(*STORE_DAY).agg(*day_aggregates, *observed)
+    return days.withColumns(flags).drop(*HOLIDAY_CODES)
 
 
 def holiday_periods(history: DataFrame, *day_aggregates: Column) -> DataFrame:
-    """Label each store-day as before, during or after each holiday, or as ``Regular``.
+    """``holiday_flags`` as one label per holiday, such as ``Before Christmas`` or ``Regular``.
 
-    Neighbours are the store's adjacent recorded dates. After goes over During and During over
-    Before, so the second day of a two-day holiday is After. ``day_aggregates`` are computed per
-    store-day along the way.
+    After goes over During and During over Before, so the second day of a holiday is After.
     """
-    flags = (F.bool_or(F.col("state_holiday") == code).alias(code) for code in HOLIDAY_CODES)
+
+    def label(code: str) -> Column:
+        candidates = (
+            F.when(F.col(f"{period}_{code}"), _period_label(period, code))
+            for period in reversed(PERIODS)
+        )
+        return F.coalesce(*candidates, F.lit(REGULAR))
+
     return (
-        history.groupBy(*STORE_DAY)
-        .agg(*day_aggregates, *flags)
-        .withColumns({column: _period_label(code) for code, column in PERIOD_COLUMNS.items()})
-        .drop(*HOLIDAY_CODES)
+        holiday_flags(history, *day_aggregates)
+        .withColumns({column: label(code) for code, column in PERIOD_COLUMNS.items()})
+        .drop(*(f"{period}_{code}" for code in HOLIDAY_CODES for period in PERIODS))
     )
 
 
 def holiday_period_sales(history: DataFrame) -> DataFrame:
     """Mean sales before, during and after each holiday: nine rows, with or without data."""
-    labels = [
-        f"{period} {name}"
-        for name in HOLIDAY_NAMES.values()
-        for period in ("Before", "During", "After")
-    ]
+    labels = [_period_label(period, code) for code in HOLIDAY_CODES for period in PERIODS]
     ordered = literal_table(
         history.sparkSession,
         [(label, order) for order, label in enumerate(labels, start=1)],

@@ -51,7 +51,7 @@ def hot_keys(table: DataFrame, key: Column) -> list:
 
 
 def _split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that leaves the rows of hot keys where they are, and sends them their partners.
+    """A shuffle join that leaves the rows of hot keys in place and sends them their partners.
 
     Should even those partners be too many to broadcast, the key is hot on both sides. Then it is
     left to adaptive execution, which splits both sides of an oversized partition.

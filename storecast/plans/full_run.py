@@ -64,7 +64,8 @@ def run_all(
         read_checked(spark, stores_path, schemas.STORES),
     )
     inputs = [files.fingerprint(spark, path) for path in (history_path, horizon_path, stores_path)]
-    prepared, reported, forest = (f"{output_dir}/{part}" for part in ("prepared", "reports", "forest"))
+    prepared, reported = f"{output_dir}/prepared", f"{output_dir}/reports"
+    forest = f"{output_dir}/forest"
 
     def stage(name: str, work: Callable[[], object]) -> None:
         _run_stage(spark, output_dir, inputs, name, work)

@@ -142,6 +142,7 @@ def prepare_files(
             write_table(cleaning.outlier_report(rows), f"{output_dir}/quality/{name}/outliers")
         return cleaning.apply(rows)
 
-    history, horizon, stores = run_together(spark, *(partial(load_and_clean, name) for name in lines))
+    steps = (partial(load_and_clean, name) for name in lines)
+    history, horizon, stores = run_together(spark, *steps)
     stores = stores.withColumnRenamed("line_id", "store_line_id")
     return _publish_both(history, horizon, stores, output_dir)

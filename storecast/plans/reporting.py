@@ -66,7 +66,9 @@ def write_reports(
         habits = checkpoint(store_analysis.opening_habits(history, "store_type"))
         sources = [(history, _FROM_ROWS), (habits, _FROM_HABITS), (cube, _FROM_CUBE)]
         builders = {
-            name: partial(report, source) for source, group in sources for name, report in group.items()
+            name: partial(report, source)
+            for source, group in sources
+            for name, report in group.items()
         }
         builders["promo_share"] = partial(reports.promo_share, cube, merged_horizon)
 

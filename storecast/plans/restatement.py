@@ -62,7 +62,7 @@ class ReportLedger:
 
     def apply(self, reports: DataFrame) -> DataFrame:
         """Merge reports in, and return all winners of the months that they concern."""
-        months = self._table.merge(reports, lambda held, new: winning_reports(held.unionByName(new)))
+        months = self._table.merge(reports, lambda old, new: winning_reports(old.unionByName(new)))
         return self._table.read(months)
 
 
@@ -88,9 +88,9 @@ class MonthlyTotals:
         winners = self._ledger.apply(reports)
 
         def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
-            first, last = touched.agg(F.min("month_start"), F.last_day(F.max("month_start"))).first()
+            first, last = touched.agg(F.min("month_start"), F.max("month_start")).first()
             days = (
-                self._history.where(F.col("sale_date").between(first, last))
+                self._history.where(F.col("sale_date").between(first, F.last_day(F.lit(last))))
                 .unionByName(winners, allowMissingColumns=True)
                 .withColumn("month_start", month_start("sale_date"))
             )

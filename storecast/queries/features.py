@@ -72,7 +72,7 @@ def indicator_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.indicator_layout(*read_inputs(spark, data_dir))
 
 
-_CATEGORIES_SQL = f"[{', '.join(f"coalesce({name}, 'nan')" for name in features.CATEGORICAL_FEATURES)}]"
+_CATEGORIES_SQL = f"[coalesce(c, 'nan') FOR c IN [{', '.join(features.CATEGORICAL_FEATURES)}]]"
 
 INDICATOR_LAYOUT_SQL = f"""
 WITH counted AS (
@@ -101,7 +101,8 @@ def _matrix_sql(dataset: str, keys: tuple[str, ...], numbers: tuple[str, ...]) -
     """A dataset's rows, scaled and encoded with what the history's rows give."""
     scores = ", ".join(
         f"""(f.{name} - (SELECT avg({name}) FROM history))
-            / (SELECT if(min({name}) = max({name}), 1, stddev_pop({name})) FROM history) AS z_{name}"""
+            / (SELECT if(min({name}) = max({name}), 1, stddev_pop({name})) FROM history)
+            AS z_{name}"""
         for name in numbers
     )
     return f"""
@@ -112,12 +113,13 @@ laid_out AS (
            (SELECT coalesce(list([feature, category] ORDER BY indicator_position), [])
             FROM ({INDICATOR_LAYOUT_SQL}) WHERE history_rows > 0) AS levels
     FROM features WHERE dataset = '{dataset}')
-SELECT {", ".join(keys)}, {scores}, [(own[level[1]] = level[2])::INT FOR level IN levels] AS indicators
+SELECT {", ".join(keys)}, {scores},
+       [(own[level[1]] = level[2])::INT FOR level IN levels] AS indicators
 FROM laid_out f"""
 
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The history, standardized and one-hot encoded. What was fitted is kept as ``encoding.json``."""
+    """The history, standardized and one-hot encoded. The fit is kept as ``encoding.json``."""
     fitted, history, _ = _encode(spark, data_dir)
     path = f"{job_folder(spark, output_dir, 'encoding')}/encoding.json"
     files.write_json(spark, path, fitted.describe())
@@ -138,6 +140,12 @@ def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORING_MATRIX_SQL = _matrix_sql("horizon", _SCORING_KEYS, features.NUMERIC_FEATURES)
 
 
+def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The horizon's categories as named 0/1 columns: all those of the history, in its order."""
+    fitted, _, horizon = _encode(spark, data_dir)
+    return fitted.one_hot(horizon, _SCORING_KEYS)
+
+
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales scaled to the range -1 to 1, as the sequence models see them, and converted back."""
     sales = read_history(spark, data_dir).select(*STORE_DAY, "sales")

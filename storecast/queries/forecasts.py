@@ -111,7 +111,9 @@ def sequence_forecast_run(
     return forecasting.run_sequence_forecast(read_history(spark, data_dir), folder)
 
 
-def lstm_network_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def lstm_network_fit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The same job with a network of two 50-unit LSTM layers, trained for two epochs."""
     folder = job_folder(spark, output_dir, "lstm")
     return forecasting.run_sequence_forecast(read_history(spark, data_dir), folder, family="lstm")

@@ -37,7 +37,8 @@ def holiday_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     History and horizon are each measured against their own holidays.
     """
     days = _both_tables(spark, data_dir)
-    return holidays.holiday_distances(days, holidays.holiday_dates(days, by=["dataset"]), ["dataset"])
+    calendars = holidays.holiday_dates(days, by=["dataset"])
+    return holidays.holiday_distances(days, calendars, by=["dataset"])
 
 
 def distances_sql(days: str) -> str:
@@ -63,6 +64,22 @@ HOLIDAY_DISTANCES_SQL = sql.union_all(
 )
 
 
+def holiday_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store-day lies before, on or after each holiday; a day can be all three."""
+    return holidays.holiday_flags(read_history(spark, data_dir))
+
+
+_CODES_BY_DATE_SQL = """
+FROM (SELECT store_id, sale_date, list(state_holiday) AS codes FROM store_history GROUP BY ALL)
+WINDOW by_date AS (PARTITION BY store_id ORDER BY sale_date)"""
+_FLAGS_SQL = ", ".join(
+    f"list_contains(lag(codes, {offset}, []) OVER by_date, '{code}') AS {period}_{code}"
+    for code in HOLIDAY_NAMES
+    for period, offset in (("before", -1), ("during", 0), ("after", 1))
+)
+HOLIDAY_FLAGS_SQL = f"SELECT store_id, sale_date, {_FLAGS_SQL} {_CODES_BY_DATE_SQL}"
+
+
 def holiday_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store-day labelled as before, during or after a public, Easter or Christmas holiday."""
     return holidays.holiday_periods(read_history(spark, data_dir))
@@ -75,10 +92,7 @@ _PERIOD_LABELS_SQL = ", ".join(
              ELSE 'Regular' END AS {holidays.PERIOD_COLUMNS[code]}"""
     for code, name in HOLIDAY_NAMES.items()
 )
-HOLIDAY_PERIODS_SQL = f"""
-SELECT store_id, sale_date, {_PERIOD_LABELS_SQL}
-FROM (SELECT store_id, sale_date, list(state_holiday) AS codes FROM store_history GROUP BY ALL)
-WINDOW by_date AS (PARTITION BY store_id ORDER BY sale_date)"""
+HOLIDAY_PERIODS_SQL = f"SELECT store_id, sale_date, {_PERIOD_LABELS_SQL} {_CODES_BY_DATE_SQL}"
 
 
 def holiday_period_sales(spark: SparkSession, data_dir: str) -> DataFrame:

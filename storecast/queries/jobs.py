@@ -60,7 +60,9 @@ SELECT dataset, d.line_id, s.line_id AS store_line_id, d.* EXCLUDE (dataset, lin
 FROM days d JOIN clean_stores s ON s.store_id = d.store_id"""
 
 
-def sales_report_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def sales_report_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Prepare the merged tables, write every report from them and return the headline means."""
     folder = job_folder(spark, output_dir, "reporting")
     prepared = f"{folder}/prepared"

@@ -60,7 +60,9 @@ def _load(spark: SparkSession, data_dir: str, name: str, output_dir: str | None)
     return load_lines(read_table(spark, data_dir, name), CSV_INPUTS[name], path)
 
 
-def load_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_history_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the raw daily-sales files into a typed table, setting unreadable lines aside."""
     return _load(spark, data_dir, "history_csv", output_dir).rows
 
@@ -68,7 +70,9 @@ def load_history_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 LOAD_HISTORY_CSV_SQL = _accepted_lines_sql("history_csv")
 
 
-def load_horizon_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_horizon_csv(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the raw files of days to forecast into a typed table, setting unreadable lines aside."""
     return _load(spark, data_dir, "horizon_csv", output_dir).rows
 
@@ -87,7 +91,8 @@ LOAD_STORES_CSV_SQL = _accepted_lines_sql("stores_csv")
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all three raw inputs and list every rejected line with its file, number and reason."""
     folder = job_folder(spark, output_dir, "load")
-    loads = run_together(spark, *(partial(_load, spark, data_dir, name, folder) for name in CSV_INPUTS))
+    steps = (partial(_load, spark, data_dir, name, folder) for name in CSV_INPUTS)
+    loads = run_together(spark, *steps)
     rejected = {name: load.quarantine for name, load in zip(CSV_INPUTS, loads, strict=True)}
     return stack(rejected, "table_name")
 

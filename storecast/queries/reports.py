@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from storecast.functions.dates import month_start
 from storecast.operators import reports, scatter
@@ -11,7 +11,7 @@ from storecast.queries import shared_sql as sql
 from storecast.sources.tables import read_history, read_horizon, read_stores
 
 
-def _store_subtotals(spark: SparkSession, data_dir: str, *keys) -> DataFrame:
+def _store_subtotals(spark: SparkSession, data_dir: str, *keys: Column | str) -> DataFrame:
     return subtotal_with_stores(read_history(spark, data_dir), read_stores(spark, data_dir), *keys)
 
 
@@ -21,7 +21,8 @@ def _store_months(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged history rows per state holiday, school holiday flag and assortment, largest first."""
-    return reports.value_counts(_store_subtotals(spark, data_dir, "state_holiday", "school_holiday"))
+    subtotals = _store_subtotals(spark, data_dir, "state_holiday", "school_holiday")
+    return reports.value_counts(subtotals)
 
 
 VALUE_COUNTS_SQL = f"""

@@ -17,7 +17,8 @@ def resample_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESAMPLE_SALES_SQL = f"""
 WITH calendar AS (
-    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE AS sale_date
+    SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE
+               AS sale_date
     FROM store_history),
 periods AS (
     SELECT sale_date, unnest(['day', 'week', 'month', 'year']) AS grain,

@@ -98,7 +98,8 @@ def stream_clean_merge(
 
 
 STREAM_CLEAN_MERGE_SQL = f"""
-WITH reports AS (SELECT DISTINCT *, sales AS sent_sales, customers AS sent_customers FROM day_reports)
+WITH reports AS (
+    SELECT DISTINCT *, sales AS sent_sales, customers AS sent_customers FROM day_reports)
 SELECT report_id, store_id, sale_date, sales, customers,
        sales IS DISTINCT FROM sent_sales OR customers IS DISTINCT FROM sent_customers
            AS was_clipped,
@@ -124,7 +125,7 @@ FROM store_history JOIN stores USING (store_id) WHERE store_type IS NOT NULL GRO
 def stream_latest_windows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Each store's latest 60 daily sales from arriving history files, ready for a sequence model."""
+    """Each store's latest 60 daily sales from arriving history files, for the sequence models."""
     job = LatestWindows(spark, job_folder(spark, output_dir, "windows"))
     return job.catch_up(_history_feed(spark, data_dir))
 

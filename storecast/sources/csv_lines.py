@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Stri
 
 from storecast.functions.dates import parse_date
 from storecast.operators.joins import join_lookup
-from storecast.runtime import use_all_cores
+from storecast.runtime import checkpoint, use_all_cores
 from storecast.sources import files
 from storecast.sources.csv_files import MISSING_TEXTS
 
@@ -40,12 +40,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     number is the count of its file's earlier splits plus its place in its own.
     """
     split = ("file_name", "split_start")
-    lines = spark.read.text(path).select(
+    scanned = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
+    # Ids depend on how a scan is split, so they are fixed before anything refers to them.
+    lines = checkpoint(scanned)
     size = F.col("split_lines")
     earlier = F.sum(size).over(Window.partitionBy("file_name").orderBy("split_start")) - size
     offsets = (

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storecast.operators.frames import literal_table
-from storecast.operators.joins import join_lookup
 from storecast.sources import files
 
 
@@ -80,8 +79,8 @@ class MergedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        placed = rows.select(*self.schema.names, self.partition_of.cast("bigint").alias(self.partition))
-        return placed.hint("rebalance", self.partition)
+        partition = self.partition_of.cast("bigint").alias(self.partition)
+        return rows.select(*self.schema.names, partition).hint("rebalance", self.partition)
 
     def _publish_staged(self) -> None:
         staged = self._marker("staged")
@@ -132,7 +131,7 @@ class AppendedTable:
         lowest, highest = batch.agg(F.min(self.key), F.max(self.key)).first()
         earlier = (F.col("batch") < batch_id) & F.col(self.key).between(lowest, highest)
         seen = self._batches().where(earlier).select(self.key)
-        return join_lookup(rows, seen, [self.key], "left_anti")
+        return rows.join(seen, self.key, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows."""

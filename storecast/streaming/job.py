@@ -40,7 +40,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch. After a stop, Spark repeats the latest one, which must do no harm."""
+        """Merge one micro-batch. Repeating the latest one, as Spark does after a stop, is safe."""
 
     @abstractmethod
     def read(self) -> DataFrame:

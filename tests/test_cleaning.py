@@ -16,7 +16,7 @@ def spiked(spark):
 
 
 def test_missing_share_is_given_to_one_decimal_with_halves_to_even(spark, spiked):
-    ties = spark.range(2000).select(*(F.when(F.col("id") >= n, 1).alias(f"c{n}") for n in (1, 3, 5)))
+    ties = spark.range(2000).withColumns({f"c{n}": F.when(F.col("id") >= n, 1) for n in (1, 3, 5)})
     summary = profiling.missing_summary({"spiked": spiked, "ties": ties})
     shares = {row.column_name: (row.missing_percent, row.worst_rank) for row in summary.collect()}
     assert shares == {"x": (14.3, 1), "c5": (0.2, 1), "c3": (0.2, 2), "c1": (0.0, 3)}
@@ -24,7 +24,8 @@ def test_missing_share_is_given_to_one_decimal_with_halves_to_even(spark, spiked
 
 def test_fills_are_the_maximum_and_the_smallest_most_frequent_text(spark):
     rows = [(1.0, "b"), (float("nan"), "a"), (4.0, "b"), (None, "a"), (2.0, None)]
-    table = literal_table(spark, [(*row, None, None) for row in rows], "x double, t string, y int, u string")
+    rows = [(*row, None, None) for row in rows]
+    table = literal_table(spark, rows, "x double, t string, no_number int, no_text string")
     fills = cleaning.fill_values(table)
     assert fills == {"x": 4.0, "t": "a"}
     filled = cleaning.fill_missing(table, fills).collect()
@@ -56,7 +57,7 @@ def test_clipping_a_neighbour_of_a_quartile_moves_that_quartile(spark):
 
 
 @pytest.mark.parametrize("large_stores", [[], [1], [1, 2, 3]])
-def test_store_fences_do_not_depend_on_which_stores_count_as_large(spark, monkeypatch, large_stores):
+def test_fences_are_the_same_whichever_stores_count_as_large(spark, monkeypatch, large_stores):
     monkeypatch.setattr(outliers, "hot_keys", lambda *_: large_stores)
     history = history_of(spark, {1: [1, 2, 3, 4, 5, 100, None], 2: [7] * 5, 3: [0, 50, 51, 52, 53]})
     found = outliers.store_outlier_days(history).drop("sale_date").collect()

@@ -106,7 +106,7 @@ def test_line_numbers_hold_across_splits_and_compressed_files(spark, set_option,
 @pytest.fixture(scope="module")
 def awkward_texts():
     chance = random.Random(3)
-    pieces = [*'",\n\r \t\\#\'a;', "\r\n", '""', "é", "\U0001f600", "\ufeff", "\x00", "\x1a", "\x85"]
+    pieces = [*'",\n\r \t\\#\'a;', "\r\n", '""', *"é\U0001f600\ufeff\x00\x1a\x85"]
     made = ["".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in range(3000)]
     return [None, *MISSING_TEXTS, "0", "x" * 100_000, *pieces, *made]
 

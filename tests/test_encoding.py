@@ -12,11 +12,12 @@ from storecast.queries import features
 
 def feature_rows(spark, rows):
     """Rows of store, distance and holiday code; all other inputs are missing."""
-    table = literal_table(spark, rows, "store_id int, competition_distance double, state_holiday string")
+    given = "store_id int, competition_distance double, state_holiday string"
+    table = literal_table(spark, rows, given)
     kinds = dict.fromkeys(("sales", *NUMERIC_FEATURES), "int")
     kinds |= dict.fromkeys(CATEGORICAL_FEATURES, "string")
-    absent = {name: F.lit(None).cast(kind) for name, kind in kinds.items() if name not in table.columns}
-    return table.withColumns(absent)
+    absent = [name for name in kinds if name not in table.columns]
+    return table.withColumns({name: F.lit(None).cast(kinds[name]) for name in absent})
 
 
 @pytest.fixture(scope="module")
@@ -63,11 +64,20 @@ def test_the_kept_encoding_reproduces_the_scoring_matrix(spark, untidy_dir, tmp_
 
     horizon = features.feature_table(spark, untidy_dir).where("dataset = 'horizon'")
     rebuilt = sorted(kept.matrix(horizon, ["row_id"]).collect())
-    scoring = sorted(features.scoring_matrix(spark, untidy_dir).drop("store_id", "sale_date").collect())
-    for ours, theirs in zip(rebuilt, scoring, strict=True):
+    scoring = features.scoring_matrix(spark, untidy_dir).drop("store_id", "sale_date")
+    for ours, theirs in zip(rebuilt, sorted(scoring.collect()), strict=True):
         assert ours[:-1] == pytest.approx(theirs[:-1]) and ours.indicators == theirs.indicators
 
 
+def test_named_indicators_are_those_of_the_scoring_matrix_under_safe_names(spark, untidy_dir):
+    named = features.one_hot(spark, untidy_dir)
+    assert {"state_holiday_c", "promo_interval_Jan_Apr_Jul_Oct"} < set(named.columns)
+    assert all(name.isidentifier() for name in named.columns)
+    assert len({name.lower() for name in named.columns}) == len(named.columns)
+    matrix = features.scoring_matrix(spark, untidy_dir).select("row_id", "indicators")
+    assert {row.row_id: list(row[3:]) for row in named.collect()} == dict(matrix.collect())
+
+
 def test_differing_layouts_are_reported(training):
     check_same_layout(training, training.drop("sales"))
     with pytest.raises(ValueError, match="promo2"):

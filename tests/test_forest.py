@@ -127,7 +127,7 @@ def test_held_out_figures_do_not_reach_the_model(inputs, usable):
     honest, other = (
         evaluation.holdout_forecast(table, stores, SMALL).collect() for table in (history, inflated)
     )
-    assert sorted(row.predicted_sales for row in honest) == sorted(row.predicted_sales for row in other)
+    assert sorted(row[-2:] for row in honest) == sorted(row[-2:] for row in other)
 
     training, test = split(usable)
     assert sorted(row.sales for row in honest) == sorted(test)
@@ -149,7 +149,8 @@ def test_each_fold_learns_only_from_earlier_days(inputs, usable):
 
 
 def test_folds_without_rows_keep_their_counts_and_have_no_errors(spark, inputs):
-    folds = evaluation.rolling_backtest(history_of(spark, {1: range(50)}), inputs[2], settings=SMALL)
+    history = history_of(spark, {1: range(50)})
+    folds = evaluation.rolling_backtest(history, inputs[2], settings=SMALL)
     counts = [(row.training_rows, row.test_rows, row[-3:].count(None)) for row in folds.collect()]
     assert counts == [(8, 42, 0), (0, 8, 3), (0, 0, 3)]
 
@@ -197,7 +198,8 @@ def test_a_model_with_nothing_to_learn_from_has_no_errors(spark, inputs):
 
 def test_weekly_totals_count_each_day_once(untidy, known, inputs, trained):
     history, horizon, stores = inputs
-    predicted = dict(trained[0].forecast(horizon, stores).select("row_id", "predicted_sales").collect())
+    forest, _ = trained
+    predicted = dict(forest.forecast(horizon, stores).select("row_id", "predicted_sales").collect())
     booked = defaultdict(list)
     for row in untidy["store_history"]:
         if row["sales"] is not None:
@@ -208,7 +210,7 @@ def test_weekly_totals_count_each_day_once(untidy, known, inputs, trained):
         if store in known:
             weeks[store, day + timedelta(days=6 - day.weekday())].append((store, day))
 
-    forecast = trained[0].forecast(finance.latest_plan(horizon), stores)
+    forecast = forest.forecast(finance.latest_plan(horizon), stores)
     totals = {row[:2]: row[2:] for row in finance.weekly_totals(forecast, history).collect()}
     assert totals.keys() == weeks.keys()
     for week, members in weeks.items():

@@ -28,7 +28,7 @@ def test_empty_tables_fail_no_query(spark, empty_dir, name):
     assert len(all_queries()[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
-def test_published_tables_read_back_unchanged_and_a_rerun_replaces_them(spark, untidy_dir, tmp_path):
+def test_merged_tables_read_back_unchanged_and_a_rerun_replaces_them(spark, untidy_dir, tmp_path):
     history, horizon, stores = read_inputs(spark, untidy_dir)
     preparation.prepare_tables(history.union(history), horizon, stores, str(tmp_path))
     returned = preparation.prepare_tables(history, horizon, stores, str(tmp_path))
@@ -52,7 +52,7 @@ def test_nothing_is_written_if_an_input_has_the_wrong_layout(spark, untidy_dir,
     assert not list(tmp_path.iterdir())
 
 
-def test_every_written_report_matches_its_statement_on_the_cleaned_tables(spark, untidy_dir, tmp_path):
+def test_written_reports_match_their_statements_on_cleaned_tables(spark, untidy_dir, tmp_path):
     jobs.sales_report_run(spark, untidy_dir, str(tmp_path))
     cleaned = tmp_path / "cleaned"
     cleaned.mkdir()

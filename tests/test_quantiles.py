@@ -29,7 +29,8 @@ def test_quantiles_equal_those_of_a_full_sort_after_few_passes(spark, monkeypatc
     passes, tally = [], quantiles._tally
     monkeypatch.setattr(quantiles, "_tally", lambda *args: passes.append(1) or tally(*args))
     rows = [(group, value) for group, values in enumerate(distributions) for value in values]
-    found = quantiles.group_quantiles(literal_table(spark, rows, "group int, value double"), FRACTIONS)
+    table = literal_table(spark, rows, "group int, value double")
+    found = quantiles.group_quantiles(table, FRACTIONS)
 
     assert 2 < len(passes) <= 5
     for group, values in enumerate(distributions):

@@ -76,8 +76,8 @@ def test_a_store_that_never_opens_on_weekdays_is_only_in_the_weekend_comparison(
 def test_a_constant_figure_gives_no_slope_or_no_correlation(spark):
     rows = [(1, 7, 10), (1, 7, 30), (2, 1, 5), (2, 3, 5), (3, 1, 12), (3, 3, 32)]
     table = literal_table(spark, rows, "store_id bigint, customers bigint, sales bigint")
-    fits = sorted(store_analysis.customers_sales_fit(table.withColumn("is_open", F.lit(1))).collect())
-    assert fits == [(1, 2, None, None, None), (2, 2, 0, 5, None), (3, 2, 10, 2, 1)]
+    fits = store_analysis.customers_sales_fit(table.withColumn("is_open", F.lit(1))).collect()
+    assert sorted(fits) == [(1, 2, None, None, None), (2, 2, 0, 5, None), (3, 2, 10, 2, 1)]
 
 
 def test_the_sample_draws_real_rows_and_ignores_how_they_are_stored(spark, untidy_dir):

@@ -11,6 +11,7 @@ from storecast.plans.forecasting import run_sequence_forecast
 from storecast.queries import forecasts
 from storecast.runtime import checkpoint
 from storecast.sources.tables import read_history, read_horizon
+from tests.compare import assert_same_rows
 from tests.samples import FIRST_DAY, history_of
 
 WINDOW = 14
@@ -23,8 +24,8 @@ def sales():
     week = np.array([9, 7, 7, 8, 9, 5, 0])
     lengths = dict.fromkeys(range(1, 10), 400) | {10: WINDOW, 11: WINDOW - 1, 12: WINDOW + 1}
     return {
-        store: np.resize(np.roll(week, store), size) * (400 + 40 * store + random.integers(0, 60, size))
-        for store, size in lengths.items()
+        store: np.resize(np.roll(week, store), n) * (400 + 40 * store + random.integers(0, 60, n))
+        for store, n in lengths.items()
     }
 
 
@@ -40,7 +41,9 @@ def linear(packed):
 
 def least_squares(series):
     """The constant and the weight per lag, from the fully written-out examples."""
-    examples = [values[at - WINDOW : at + 1] for values in series for at in range(WINDOW, len(values))]
+    examples = [
+        values[at - WINDOW : at + 1] for values in series for at in range(WINDOW, len(values))
+    ]
     inputs = [[1, *example[-2::-1]] for example in examples]
     return np.linalg.lstsq(inputs, [example[-1] for example in examples])[0], len(examples)
 
@@ -49,7 +52,8 @@ def test_coefficients_are_the_least_squares_solution(spark, sales, linear):
     highest = max(values.max() for values in sales.values())
     weights, count = least_squares([2 * values / highest - 1 for values in sales.values()])
     rows = linear.coefficients(spark).collect()
-    assert [(row.lag_no, row.example_count) for row in rows] == [(k, count) for k in range(WINDOW + 1)]
+    assert [row.lag_no for row in rows] == list(range(WINDOW + 1))
+    assert {row.example_count for row in rows} == {count}
     assert [row.coefficient for row in rows] == pytest.approx(weights, abs=1e-9)
 
 
@@ -165,7 +169,7 @@ def test_no_store_influences_the_model_of_another(spark, untidy_dir):
     history = read_history(spark, untidy_dir)
     horizon = read_horizon(spark, untidy_dir).where("store_id = 2")
     together, alone = (
-        sorted(per_store.forecast_with_store_models(horizon, per_store.fit_store_models(rows)).collect())
+        per_store.forecast_with_store_models(horizon, per_store.fit_store_models(rows)).toArrow()
         for rows in (history, history.where("store_id = 2"))
     )
-    assert [row[-1] for row in together] == pytest.approx([row[-1] for row in alone])
+    assert_same_rows(together, alone)

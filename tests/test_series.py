@@ -52,7 +52,8 @@ def degenerate():
 
 def test_partial_autocorrelation_solves_the_yule_walker_equations(spark, sales, degenerate):
     rows = diagnostics.partial_autocorrelation(history_of(spark, sales | degenerate)).collect()
-    assert sorted(row[:2] for row in rows) == [(s, k) for s in (1, 2, 3, 4, 15) for k in range(1, 51)]
+    expected = [(store, lag) for store in (1, 2, 3, 4, 15) for lag in range(1, 51)]
+    assert sorted(row[:2] for row in rows) == expected
     for store, lag, pacf in rows:
         x = np.diff((sales | degenerate)[store]).astype(float)
         x -= x.mean()

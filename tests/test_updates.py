@@ -46,7 +46,7 @@ def test_only_the_reported_month_is_rewritten(spark, untidy, untidy_dir, tmp_pat
     assert {path.parent.name for path in changed} == {f"month={LAST_DAY:%Y%m}"}
 
 
-def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, untidy_dir, tmp_path, monkeypatch):
+def test_a_stop_while_swapping_partitions_loses_nothing(spark, untidy_dir, tmp_path, monkeypatch):
     table = RestatedHistory(read_history(spark, untidy_dir), str(tmp_path))
 
     def lose_a_partition_and_stop(*_):
@@ -61,7 +61,7 @@ def test_a_stop_while_partitions_are_swapped_loses_nothing(spark, untidy_dir, tm
 
 
 def run_with_a_stop(spark, open_job, records, schema, folder):
-    """Feed three files, one per batch. The job dies after storing the second, before Spark knows."""
+    """Feed three files, one per batch. The job dies between storing and committing one."""
     inbox = folder / "inbox"
     inbox.mkdir()
 
@@ -89,12 +89,17 @@ def run_with_a_stop(spark, open_job, records, schema, folder):
 
 
 @pytest.mark.parametrize("name", ["daily", "growth", "cleaned", "weekly", "windows"])
-def test_a_stream_resumes_without_losing_or_doubling_rows(spark, untidy, untidy_dir, tmp_path, name):
+def test_streams_resume_without_lost_or_doubled_rows(spark, untidy, untidy_dir, tmp_path, name):
     history, _, stores = read_inputs(spark, untidy_dir)
     job, arguments, feed, statement = {
         "daily": (DailyTotals, [spark], "day_reports", updates.STREAM_DAILY_TOTALS_SQL),
         "growth": (GrowthRates, [spark], "day_reports", updates.STREAM_GROWTH_RATE_SQL),
-        "cleaned": (CleanedReports, [history, stores], "day_reports", updates.STREAM_CLEAN_MERGE_SQL),
+        "cleaned": (
+            CleanedReports,
+            [history, stores],
+            "day_reports",
+            updates.STREAM_CLEAN_MERGE_SQL,
+        ),
         "weekly": (
             WeeklySalesByStoreType,
             [stores],
