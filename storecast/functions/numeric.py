@@ -30,11 +30,6 @@ def floor_to_multiple(value: Column, step: int) -> Column:
     return (value - F.pmod(value, F.lit(step))).cast("bigint")
 
 
-def hash_bucket(key: Column | str, buckets: int) -> Column:
-    """A stable bucket number from 0 to ``buckets - 1``."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
-
-
 def relative_change(value: Column, base: Column) -> Column:
     """``value / base - 1``; null, never infinite, where the base is zero."""
     return F.try_divide(value, base) - 1

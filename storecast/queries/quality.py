@@ -14,7 +14,8 @@ from storecast.functions.numeric import double
 from storecast.operators import cleaning, joins, outliers, profiling
 from storecast.operators.frames import stack
 from storecast.queries import shared_sql as sql
-from storecast.runtime import run_together
+from storecast.runtime import job_folder, run_together
+from storecast.sources import files
 from storecast.sources.tables import INPUT_NAMES, read_history, read_inputs, read_stores
 
 log = logging.getLogger(__name__)
@@ -187,11 +188,17 @@ def approx_monthly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.approx_monthly_outliers(read_history(spark, data_dir))
 
 
-def impute_history_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history with gaps filled by column means and most frequent texts, which are logged."""
+def impute_history_mean(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The history with its gaps filled by column means and most frequent texts.
+
+    The fill values are logged and kept as ``fill_values.json``.
+    """
     history = cleaning.numbers_as_doubles(read_history(spark, data_dir))
     fills = cleaning.fill_values(history, strategy="mean")
     log.info("Filling the history with %s", fills)
+    files.write_json(spark, f"{job_folder(spark, output_dir, 'filling')}/fill_values.json", fills)
     return cleaning.fill_missing(history, fills)
 
 

@@ -6,6 +6,7 @@ Nothing here deletes. Outputs are only ever replaced by Spark's own writers.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from contextlib import closing
 from typing import Any
 
@@ -78,3 +79,12 @@ def read_marker(spark: SparkSession, path: str) -> Any:
         if error.java_exception.getClass().getSimpleName() == "ChecksumException":
             return None
         raise
+
+
+def remembered(spark: SparkSession, path: str, decide: Callable[[], Any]) -> Any:
+    """A JSON value that is decided by a job's first run and then holds for all later ones."""
+    value = read_marker(spark, path)
+    if value is None:
+        value = decide()
+        write_json(spark, path, value)
+    return value

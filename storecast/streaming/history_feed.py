@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storecast.functions.dates import week_end
-from storecast.functions.numeric import hash_bucket, total
+from storecast.functions.numeric import total
 from storecast.operators.series import WINDOW_LENGTH
 from storecast.operators.subtotals import with_counts
 from storecast.schemas import STORE_DAY
 from storecast.sources.stored_tables import MergedTable
-from storecast.streaming.job import STORE_BUCKETS, StreamJob
+from storecast.streaming.job import DEFAULT_BUCKETS, StreamJob, table_by_store
 
 
 class WeeklySalesByStoreType(StreamJob):
@@ -64,11 +64,9 @@ class LatestWindows(StreamJob):
         "is_ready boolean, days array<struct<sale_date: date, sales: double, sales_count: bigint>>"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, length: int = WINDOW_LENGTH) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(folder)
-        self._length = length
-        schema, bucket = StructType.fromDDL(self._SCHEMA), hash_bucket("store_id", STORE_BUCKETS)
-        self._windows = MergedTable(spark, f"{folder}/windows", schema, "bucket", bucket)
+        self._windows = table_by_store(spark, f"{folder}/windows", self._SCHEMA, buckets)
 
     def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
         held = stored.select("store_id", F.inline("days"))
@@ -79,7 +77,7 @@ class LatestWindows(StreamJob):
             .groupBy(*STORE_DAY)
             .agg(F.sum("sales").alias("sales"), F.sum("sales_count").alias("sales_count"))
             .withColumn("age", age)
-            .where(F.col("age") <= self._length)
+            .where(F.col("age") <= WINDOW_LENGTH)
             .groupBy("store_id")
             .agg(F.sort_array(F.collect_list(day)).alias("days"))
             .withColumns(
@@ -87,7 +85,7 @@ class LatestWindows(StreamJob):
                     "first_date": F.array_min("days.sale_date"),
                     "last_date": F.array_max("days.sale_date"),
                     "past_values": F.transform("days", lambda day: day.sales / day.sales_count),
-                    "is_ready": F.size("days") == self._length,
+                    "is_ready": F.size("days") == WINDOW_LENGTH,
                 }
             )
         )

@@ -10,13 +10,14 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from storecast.sources import files
+from storecast.sources.stored_tables import MergedTable
 
-# Tables that keep a store's rows together are split into this many partitions.
-STORE_BUCKETS = 16
+DEFAULT_BUCKETS = 16
 
 
 def file_stream(
@@ -32,6 +33,16 @@ def file_stream(
     return reader.parquet(path)
 
 
+def table_by_store(spark: SparkSession, folder: str, ddl: str, buckets: int) -> MergedTable:
+    """A table that keeps each store's rows in one of ``buckets`` partitions.
+
+    The more buckets, the less a batch of few stores rewrites. The first run's number stays.
+    """
+    fixed = files.remembered(spark, f"{folder}/buckets.json", lambda: buckets)
+    bucket = F.pmod(F.xxhash64("store_id"), F.lit(fixed))
+    return MergedTable(spark, folder, StructType.fromDDL(ddl), "bucket", bucket)
+
+
 class StreamJob(ABC):
     """A job that owns ``folder``. Started again on the same folder, it resumes where it stopped."""
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storecast.functions.dates import month_number
-from storecast.functions.numeric import hash_bucket
 from storecast.operators.corrections import daily_totals, winning_reports
 from storecast.operators.joins import join_stores
 from storecast.operators.outliers import Fences, exact_fences, winsorize
@@ -19,7 +18,7 @@ from storecast.plans.restatement import ReportLedger
 from storecast.schemas import MEASURES, STORE_DAY
 from storecast.sources import files
 from storecast.sources.stored_tables import AppendedTable, MergedTable
-from storecast.streaming.job import STORE_BUCKETS, StreamJob
+from storecast.streaming.job import DEFAULT_BUCKETS, StreamJob, table_by_store
 
 
 class DailyTotals(StreamJob):
@@ -57,10 +56,9 @@ class GrowthRates(StreamJob):
     )
     _REPORT = (*STORE_DAY, "sales", "report_id", "received_at")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
         super().__init__(folder)
-        schema, bucket = StructType.fromDDL(self._SCHEMA), hash_bucket("store_id", STORE_BUCKETS)
-        self._days = MergedTable(spark, f"{folder}/growth", schema, "bucket", bucket)
+        self._days = table_by_store(spark, f"{folder}/growth", self._SCHEMA, buckets)
 
     def _combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
         reports = stored.select(*self._REPORT).unionByName(batch.select(*self._REPORT))
@@ -76,12 +74,12 @@ class GrowthRates(StreamJob):
 
 def _fixed_fences(history: DataFrame, path: str) -> Mapping[str, Fences]:
     """The history's fences, computed once and then kept, so that a restart clips the same way."""
-    spark = history.sparkSession
-    if (saved := files.read_marker(spark, path)) is not None:
-        return {name: Fences(**quartiles) for name, quartiles in saved.items()}
-    fences = exact_fences(history, MEASURES)
-    files.write_json(spark, path, {name: asdict(pair) for name, pair in fences.items()})
-    return fences
+
+    def quartiles() -> dict[str, dict]:
+        return {name: asdict(pair) for name, pair in exact_fences(history, MEASURES).items()}
+
+    saved = files.remembered(history.sparkSession, path, quartiles)
+    return {name: Fences(**pair) for name, pair in saved.items()}
 
 
 class CleanedReports(StreamJob):

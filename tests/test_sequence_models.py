@@ -102,7 +102,8 @@ def test_backpropagation_agrees_with_finite_differences():
     _, gradient = lstm_layers.loss_gradient(weights, windows, targets)
 
     first, second, output = lstm_layers.layers(np.arange(weights.size))
-    for block in (*first, *second, output[:-1], output[-1:]):
+    parts = [*np.hsplit(first, [1, -1]), *np.hsplit(second, [lstm_layers.UNITS, -1])]
+    for block in (*parts, output[:-1], output[-1:]):
         for position in random.choice(block.ravel(), 12):
             nudge = np.zeros_like(weights)
             nudge[position] = 1e-5
