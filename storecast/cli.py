@@ -16,7 +16,8 @@ from storecast.models.sequence import FAMILIES
 from storecast.operators.series import WINDOW_LENGTH
 from storecast.plans import forecasting, full_run, preparation, reporting
 from storecast.queries.catalog import all_queries
-from storecast.session import build_session
+from storecast.session import build_session, size_tasks
+from storecast.sources import files
 from storecast.sources.csv_lines import load_lines, read_lines
 from storecast.sources.tables import read_checked, write_table
 
@@ -139,6 +140,16 @@ def _start_logging(log_file: str | None) -> None:
     logging.getLogger("storecast").setLevel(logging.INFO)
 
 
+def _input_bytes(spark: SparkSession, options: Namespace) -> int:
+    size = 0
+    for name in sorted((_PATH_HELP.keys() - {"output"}) & vars(options).keys()):
+        path = getattr(options, name)
+        if not files.exists(spark, path):
+            raise SystemExit(f"--{name} names no file or folder: {path}")
+        size += files.fingerprint(spark, path)["bytes"]
+    return size
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
     options = _parser().parse_args(arguments)
@@ -147,4 +158,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:30}{query.__doc__.splitlines()[0]}")
         return
     _start_logging(options.log_file)
-    options.run(build_session(), options)
+    spark = build_session()
+    size_tasks(spark, _input_bytes(spark, options))
+    try:
+        options.run(spark, options)
+    except schemas.SchemaMismatchError as error:
+        raise SystemExit(error) from error

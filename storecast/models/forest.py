@@ -211,14 +211,14 @@ class SalesForest:
         if self.trees is not None:
             writes.append(lambda: self.trees.write().session(spark).save(f"{path}/trees"))
         run_together(spark, *writes)
-        description = {"family": "forest", "encoding": self.encoding.describe()}
-        registry.write_description(spark, path, description)
+        registry.write_description(spark, path, "forest", {"encoding": self.encoding.describe()})
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalesForest:
         """Load a saved forest. It scores without the history."""
-        encoding = Encoding.from_description(registry.read_description(spark, path)["encoding"])
+        saved = registry.read_description(spark, path, "forest")
+        encoding = Encoding.from_description(saved["encoding"])
         calendar = spark.read.schema(_CALENDAR_SCHEMA).parquet(f"{path}/holidays")
         if not encoding.numbers[LABEL].value_count:
             return cls(encoding, calendar, None)

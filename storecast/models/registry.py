@@ -21,14 +21,17 @@ def new_model_path(spark: SparkSession, models_dir: str) -> str:
     return path
 
 
-def write_description(spark: SparkSession, path: str, description: dict[str, Any]) -> None:
+def write_description(spark: SparkSession, path: str, kind: str, details: dict[str, Any]) -> None:
     """Complete a saved model. Write this last: a folder without it counts as half-written."""
-    files.write_json(spark, f"{path}/{_DESCRIPTION}", description)
+    files.write_json(spark, f"{path}/{_DESCRIPTION}", {"kind": kind, **details})
 
 
-def read_description(spark: SparkSession, path: str) -> dict[str, Any]:
-    """The description of a saved model."""
-    return files.read_json(spark, f"{path}/{_DESCRIPTION}")
+def read_description(spark: SparkSession, path: str, kind: str) -> dict[str, Any]:
+    """The description of a saved model, which must be of the given ``kind``."""
+    description = files.read_json(spark, f"{path}/{_DESCRIPTION}")
+    if description["kind"] != kind:
+        raise ValueError(f"{path} holds a {description['kind']} model, not a {kind} model")
+    return description
 
 
 def latest_model_path(spark: SparkSession, models_dir: str) -> str | None:

@@ -142,19 +142,18 @@ def store_outlier_days(history: DataFrame) -> DataFrame:
     sales = F.col("sales")
     days = history.where((F.col("is_open") == 1) & sales.isNotNull())
     days = days.select("store_id", "sale_date", "sales")
-    is_large = F.col("store_id").isin(hot_keys(days, F.col("store_id")))
+    large_stores = hot_keys(days, F.col("store_id"))
+    is_large = F.col("store_id").isin(large_stores)
 
     own = F.percentile(sales, list(_OUTER_QUARTILES)).over(Window.partitionBy("store_id"))
     ordinary = days.where(~is_large).withColumn("quartiles", own)
 
     large = days.where(is_large)
     values = large.select(F.col("store_id").alias("group"), sales.alias("value"))
+    found = group_quantiles(values, len(large_stores), _OUTER_QUARTILES)
     per_large_store = literal_table(
         history.sparkSession,
-        [
-            (store, [quartile.value for quartile in quartiles])
-            for store, quartiles in group_quantiles(values, _OUTER_QUARTILES).items()
-        ],
+        [(store, [q1.value, q3.value]) for store, (q1, q3) in found.items()],
         "store_id bigint, quartiles array<double>",
     )
 

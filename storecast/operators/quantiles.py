@@ -2,8 +2,9 @@
 
 Spark's ``percentile`` keeps every distinct value in one task's memory. Here each pass counts the
 values into ordered cells, which are combined before the shuffle. The counts tell which cell holds
-a wanted rank, and the next pass splits only that cell. Sales figures take two passes and no
-input takes more than five; only the cells are collected.
+a wanted rank, and the next pass splits only that cell. Whole numbers of ordinary size take
+one pass and no input takes more than five. Only the cells are collected, and their number is
+bounded by the range of a double, not by the number of rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +23,12 @@ from storecast.operators.frames import literal_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# The first pass knows no range, so its cells are logarithmic; later cells are of equal width.
+# The first pass knows no range, so its cells are logarithmic. From where those grow wider than 1,
+# it spends a fixed budget, shared by the groups, on a cell per whole number.
 _CELLS_PER_DOUBLING = 64
+_WHOLE_NUMBER_CELLS = 2**16
+
+# Later passes cut a cell into this many of equal width.
 _CELLS_PER_SPLIT = 4096
 
 # Approximate quantiles are off by at most one rank in this many.
@@ -45,21 +51,20 @@ class Quantile:
         return self.below + (self.above - self.below) * self.weight
 
 
-@dataclass(frozen=True)
-class _Cell:
-    """A run of a group's sorted values: ``count`` of them, from rank ``first_rank`` on."""
+class _Cell(NamedTuple):
+    """A run of a group's sorted values: ``size`` of them, from rank ``first_rank`` on."""
 
     group: int
     low: float
     high: float
     first_rank: int
-    count: int
+    size: int
 
     def value_at(self, rank: int) -> float | None:
         """The value of a rank in this cell, or None if the cell has to be split to tell."""
         if self.low == self.high or rank == self.first_rank:
             return self.low
-        return self.high if rank == self.first_rank + self.count - 1 else None
+        return self.high if rank == self.first_rank + self.size - 1 else None
 
 
 _Tally = tuple[float, float, int]
@@ -70,8 +75,9 @@ def _tally(values: DataFrame, owner: str, *cell: Column) -> dict[int, list[_Tall
     cells = values.groupBy(owner, *cell).agg(
         F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("count")
     )
+    columns = cells.select(owner, "low", "high", "count").toArrow().columns
     tallies = defaultdict(list)
-    for key, low, high, count in cells.select(owner, "low", "high", "count").collect():
+    for key, low, high, count in zip(*(each.to_numpy().tolist() for each in columns), strict=True):
         tallies[key].append((low, high, count))
     return tallies
 
@@ -88,9 +94,11 @@ def _cell_holding(cells: Sequence[_Cell], rank: int) -> _Cell:
     return cells[bisect_right(cells, rank, key=lambda cell: cell.first_rank) - 1]
 
 
-def _first_cells(values: DataFrame) -> dict[int, list[_Cell]]:
-    magnitude = F.rint(F.log2(F.abs("value")) * _CELLS_PER_DOUBLING)
-    tallies = _tally(values, "group", F.signum("value"), magnitude)
+def _first_cells(values: DataFrame, groups: int) -> dict[int, list[_Cell]]:
+    size = F.abs("value")
+    is_ordinary = size.between(_CELLS_PER_DOUBLING, _WHOLE_NUMBER_CELLS // max(groups, 1))
+    cell = F.when(is_ordinary | (size == 0), size).otherwise(F.log2(size) * _CELLS_PER_DOUBLING)
+    tallies = _tally(values, "group", F.signum("value"), is_ordinary, F.rint(cell))
     return {group: _ranked(group, cells) for group, cells in tallies.items()}
 
 
@@ -125,9 +133,9 @@ def _narrow(
 
 
 def group_quantiles(
-    values: DataFrame, fractions: Sequence[float] = QUARTILES
+    values: DataFrame, groups: int, fractions: Sequence[float] = QUARTILES
 ) -> dict[int, list[Quantile]]:
-    """Exact quantiles of ``value`` for each of a few, arbitrarily large, integer ``group``s.
+    """Exact quantiles of ``value`` per integer ``group``, for a few ``groups`` of any size.
 
     Fraction ``p`` lies at zero-based position ``p * (n - 1)`` among a group's ``n`` sorted values.
     Null and NaN are skipped, and groups without values are left out.
@@ -137,8 +145,8 @@ def group_quantiles(
     values = values.where(value.isNotNull() & ~F.isnan(value))
 
     positions, wanted = {}, {}
-    for group, cells in _first_cells(values).items():
-        last_rank = cells[-1].first_rank + cells[-1].count - 1
+    for group, cells in _first_cells(values, groups).items():
+        last_rank = cells[-1].first_rank + cells[-1].size - 1
         positions[group] = [fraction * last_rank for fraction in fractions]
         for position in positions[group]:
             for rank in (math.floor(position), math.ceil(position)):
@@ -159,7 +167,8 @@ def column_quantiles(
 ) -> dict[str, list[Quantile]]:
     """Exact quantiles of several columns, in shared passes. A column without values has none."""
     numbers = F.array(*(F.col(name).cast("double") for name in columns))
-    found = group_quantiles(table.select(F.posexplode(numbers).alias("group", "value")), fractions)
+    values = table.select(F.posexplode(numbers).alias("group", "value"))
+    found = group_quantiles(values, len(columns), fractions)
     return {name: found.get(position, []) for position, name in enumerate(columns)}
 
 

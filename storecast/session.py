@@ -21,8 +21,29 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Daily rows take some five bytes in Parquet, twenty in a shuffle and hundreds as model inputs.
+# A task should therefore start from far less than Spark's usual 128 MB.
+INPUT_BYTES_PER_TASK = 16 * 1024**2
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and shared folder come from ``spark-submit``."""
     builder = SparkSession.builder.appName("storecast")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def size_tasks(spark: SparkSession, input_bytes: int) -> None:
+    """Fit split size and shuffle width to the input, except where the user has chosen them.
+
+    The width is meant for shuffles of all daily rows; adaptive execution narrows smaller ones.
+    """
+    context = spark.sparkContext
+    wanted = min(input_bytes // INPUT_BYTES_PER_TASK, MAX_SHUFFLE_PARTITIONS)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": INPUT_BYTES_PER_TASK,
+        "spark.sql.shuffle.partitions": max(wanted, context.defaultParallelism),
+    }
+    for setting, value in sizes.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)

@@ -33,7 +33,8 @@ class MergedTable:
 
     Spark replaces a partition by removing it and then moving the new one in, and a stop between
     the two would lose it. So the new partitions are first written to ``<folder>/staged``. A change
-    that was staged but not marked as published is published again before the table is used.
+    that was staged but not marked as published is published again by the next merge. Until then,
+    ``read`` takes its partitions from where they are staged.
     """
 
     spark: SparkSession
@@ -50,8 +51,11 @@ class MergedTable:
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
-        self._publish_staged()
-        rows = _read_folder(self.spark, f"{self.folder}/rows", self.schema, self.partition)
+        rows = self._read("rows")
+        if self._unpublished() is not None:
+            staged = self._read("staged")
+            replaced = staged.select(self.partition).distinct()
+            rows = rows.join(F.broadcast(replaced), self.partition, "left_anti").unionByName(staged)
         if partitions is not None:
             rows = rows.where(F.col(self.partition).isin(list(partitions)))
         return rows.select(self.schema.names)
@@ -82,12 +86,18 @@ class MergedTable:
         partition = self.partition_of.cast("bigint").alias(self.partition)
         return rows.select(*self.schema.names, partition).hint("rebalance", self.partition)
 
-    def _publish_staged(self) -> None:
+    def _read(self, name: str) -> DataFrame:
+        return _read_folder(self.spark, f"{self.folder}/{name}", self.schema, self.partition)
+
+    def _unpublished(self) -> object:
+        """The label of the change that is staged but not yet published, if there is one."""
         staged = self._marker("staged")
-        if staged is not None and staged != self._marker("published"):
-            rows = _read_folder(self.spark, f"{self.folder}/staged", self.schema, self.partition)
-            self._overwrite(rows, "dynamic")
-            self._mark("published", staged)
+        return None if staged == self._marker("published") else staged
+
+    def _publish_staged(self) -> None:
+        if (label := self._unpublished()) is not None:
+            self._overwrite(self._read("staged"), "dynamic")
+            self._mark("published", label)
 
     def _overwrite(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)

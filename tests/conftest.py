@@ -14,7 +14,8 @@ from tests import samples
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     return build_session(
         {
-            "spark.master": "local[*]",
+            # A task may fail once and be run again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",

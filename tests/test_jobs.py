@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from storecast import cli, runtime, schemas
+from storecast import cli, runtime, schemas, session
 from storecast.plans import full_run, preparation
 from storecast.queries import jobs
 from storecast.queries.catalog import all_queries, sql_statement
@@ -148,6 +148,27 @@ def test_any_query_can_be_listed_and_stored(spark, untidy_dir, tmp_path, capsys)
     assert spark.read.parquet(f"{tmp_path}/sales_by_weekday").count() == 7
 
 
+def test_wrong_inputs_end_the_command_with_a_plain_message(spark, untidy_dir, tmp_path):
+    def run(history):
+        cli.main(["sequence", "--history", history, "--output", str(tmp_path)])
+
+    with pytest.raises(SystemExit, match="--history names no file"):
+        run(f"{untidy_dir}/nothing")
+    with pytest.raises(SystemExit, match="sale_date is missing"):
+        run(f"{untidy_dir}/stores.parquet")
+
+
+def test_shuffles_widen_with_the_input_unless_the_user_chose_a_width(spark, set_option):
+    setting = "spark.sql.shuffle.partitions"
+    set_option(setting, "5")
+    session.size_tasks(spark, 2**40)
+    assert spark.conf.get(setting) == "5"
+    for input_bytes, width in ((2**40, 65536), (1000, spark.sparkContext.defaultParallelism)):
+        spark.conf.unset(setting)
+        session.size_tasks(spark, input_bytes)
+        assert spark.conf.get(setting) == str(width)
+
+
 def test_work_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     shared = spark.conf.get(runtime.SHARED_FOLDER_SETTING)
     assert runtime.job_folder(spark, None, "job").startswith(shared)

@@ -15,6 +15,8 @@ def distributions():
         np.array([1.0, 2.0]),
         np.full(500, -7.5),
         random.normal(0, 1, 20_001),
+        random.uniform(63, 65, 2000),
+        random.uniform(-9000, 9000, 50_000),
         random.integers(0, 5, 1000).astype(float),
         np.append(np.zeros(3000), random.lognormal(8, 1, 6000).round()),
         np.array([-0.0, 0.0, 5e-324, -5e-324, 1e308, -1e308]),
@@ -25,12 +27,24 @@ def distributions():
     ]
 
 
-def test_quantiles_equal_those_of_a_full_sort_after_few_passes(spark, monkeypatch, distributions):
-    passes, tally = [], quantiles._tally
-    monkeypatch.setattr(quantiles, "_tally", lambda *args: passes.append(1) or tally(*args))
+@pytest.fixture
+def passes(monkeypatch):
+    """Gets an entry for every pass over the values."""
+    made, tally = [], quantiles._tally
+    monkeypatch.setattr(quantiles, "_tally", lambda *args: made.append(1) or tally(*args))
+    return made
+
+
+def test_sales_figures_take_a_single_pass(spark, passes):
+    found = quantiles.column_quantiles(spark.range(-1000, 20_000), ["id"])["id"]
+    assert [quartile.value for quartile in found] == [4249.75, 9499.5, 14749.25]
+    assert len(passes) == 1
+
+
+def test_quantiles_equal_those_of_a_full_sort_after_few_passes(spark, passes, distributions):
     rows = [(group, value) for group, values in enumerate(distributions) for value in values]
     table = literal_table(spark, rows, "group int, value double")
-    found = quantiles.group_quantiles(table, FRACTIONS)
+    found = quantiles.group_quantiles(table, len(distributions), FRACTIONS)
 
     assert 2 < len(passes) <= 5
     for group, values in enumerate(distributions):

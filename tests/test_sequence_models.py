@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storecast.models import lstm, lstm_layers, per_store
+from storecast.models.forest import SalesForest
 from storecast.models.sequence import SequenceModel
 from storecast.operators.series import series_before, store_series
 from storecast.plans.forecasting import run_sequence_forecast
@@ -92,6 +93,8 @@ def test_the_job_saves_a_model_that_reproduces_its_predictions(spark, sales, pac
     (saved,) = (tmp_path / "models").glob("model-*")
     again = SequenceModel.load(spark, str(saved)).predict(packed).collect()
     assert sorted(again) == sorted(row[:4] for row in rows)
+    with pytest.raises(ValueError, match="not a forest model"):
+        SalesForest.load(spark, str(saved))
 
 
 def test_backpropagation_agrees_with_finite_differences():

@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from storecast import schemas
 from storecast.operators import diagnostics, series
 from storecast.operators.scaling import MinMaxScale
+from storecast.operators.series_tasks import sum_over_tasks
 from tests.samples import frame, history_of, series_records
 
 
@@ -19,6 +21,17 @@ def test_windows_skip_missing_days_and_stay_within_a_store(spark):
     assert examples == [([-1, -0.5], 0), ([-0.5, 0], 0.5), ([0, 0.5], 1)]
 
 
+def test_a_task_that_fails_and_runs_again_is_counted_once(spark):
+    def total_sales(batches):
+        total = sum(values.sum() for batch in batches for values in batch.values())
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+        return np.array([total])
+
+    packed = series.store_series(history_of(spark, {1: [1, 2], 2: [30], 3: [400]}))
+    assert sum_over_tasks(packed.repartition(2), total_sales).tolist() == [433]
+
+
 def test_a_constant_scales_to_minus_one_and_back():
     scale = MinMaxScale(7.0, 7.0)
     assert (scale.apply(7.0), scale.invert(-1.0)) == (-1, 7)

@@ -56,9 +56,12 @@ def test_a_stop_while_swapping_partitions_loses_nothing(spark, untidy_dir, tmp_p
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(MergedTable, "_overwrite", lose_a_partition_and_stop)
         updates.upsert_day_reports(spark, untidy_dir, str(tmp_path))
-    updates.upsert_day_reports(spark, untidy_dir, str(tmp_path))
     assert_matches_sql(table.read(), updates.UPSERT_DAY_REPORTS_SQL, untidy_dir)
 
+    rerun = updates.upsert_day_reports(spark, untidy_dir, str(tmp_path))
+    as_plain_parquet = spark.read.parquet(f"{tmp_path}/rows").select(rerun.columns)
+    assert_matches_sql(as_plain_parquet, updates.UPSERT_DAY_REPORTS_SQL, untidy_dir)
+
 
 def run_with_a_stop(spark, open_job, records, schema, folder):
     """Feed three files, one per batch. The job dies between storing and committing one."""
@@ -114,6 +117,22 @@ def test_streams_resume_without_lost_or_doubled_rows(spark, untidy, untidy_dir,
     assert_matches_sql(result, statement, untidy_dir)
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, untidy, untidy_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = GrowthRates(spark, str(tmp_path / "job"), buckets=3)
+    running = job.start(file_stream(spark, str(inbox), schemas.DAY_REPORTS), every="1 second")
+    try:
+        for part in (0, 1):
+            reports = arrow_table(untidy["day_reports"][part::2], schemas.DAY_REPORTS)
+            pq.write_table(reports, tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"part-{part}.parquet")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(job.read(), updates.STREAM_GROWTH_RATE_SQL, untidy_dir)
+
+
 def test_streamed_forecasts_equal_those_of_one_batch(spark, untidy, untidy_dir, tmp_path):
     history, horizon, stores = read_inputs(spark, untidy_dir)
     forest, _ = train_forest(history, horizon, stores, ForestSettings(trees=5, max_depth=6))
