@@ -81,7 +81,9 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 def _sequence(spark: SparkSession, options: Namespace) -> None:
     """Train and save a sequence model, and predict each day from the days before it."""
     (history,) = _read(spark, options, "history")
-    forecasting.run_sequence_forecast(history, options.output, options.family, options.window)
+    forecasting.run_sequence_forecast(
+        history, options.output, options.family, options.window, options.days_ahead
+    )
 
 
 def _run_all(spark: SparkSession, options: Namespace) -> None:
@@ -123,6 +125,7 @@ def _parser() -> ArgumentParser:
     sequence = command("sequence", _sequence, "history", "output")
     sequence.add_argument("--family", choices=FAMILIES, default="linear")
     sequence.add_argument("--window", type=int, default=WINDOW_LENGTH)
+    sequence.add_argument("--days-ahead", type=int, default=0, help="also forecast this many days")
     for reads_inputs in (prepare, forecast, score, sequence):
         reads_inputs.add_argument("--csv", action="store_true", help="inputs are CSV, not Parquet")
     command("run-all", _run_all, *_INPUT_SCHEMAS, "output")

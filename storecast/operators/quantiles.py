@@ -2,9 +2,9 @@
 
 Spark's ``percentile`` keeps every distinct value in one task's memory. Here each pass counts the
 values into ordered cells, which are combined before the shuffle. The counts tell which cell holds
-a wanted rank, and the next pass splits only that cell. Whole numbers of ordinary size take
-one pass and no input takes more than five. Only the cells are collected, and their number is
-bounded by the range of a double, not by the number of rows.
+a wanted rank, and the next pass splits only that cell. Whole numbers of ordinary size take one
+pass and no input takes more than five. Only the cells are collected, and their number is bounded
+by the range of a double, not by the number of rows.
 """
 
 from __future__ import annotations

@@ -16,13 +16,16 @@ from pyspark.sql.types import StructType
 from storecast.operators.frames import literal_table
 from storecast.sources import files
 
+# Names a change: the id of a micro-batch, or any unique text.
+Label = int | str
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return literal_table(spark, [], schema.toNullable().toDDL())
+
 
 def _read_folder(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    """A partitioned folder with its integer partition column; empty if nothing is stored yet."""
-    ddl = f"{schema.toNullable().toDDL()}, {partition} bigint"
-    if not files.exists(spark, path):
-        return literal_table(spark, [], ddl)
-    return spark.read.schema(ddl).parquet(path)
+    return spark.read.schema(f"{schema.toDDL()}, {partition} bigint").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,8 @@ class MergedTable:
     Spark replaces a partition by removing it and then moving the new one in, and a stop between
     the two would lose it. So the new partitions are first written to ``<folder>/staged``. A change
     that was staged but not marked as published is published again by the next merge. Until then,
-    ``read`` takes its partitions from where they are staged.
+    ``read`` takes its partitions from where they are staged. The first rows have nothing to lose
+    and are written directly; the table counts as empty until they are marked as published.
     """
 
     spark: SparkSession
@@ -45,17 +49,18 @@ class MergedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows, unless an earlier run already stored them completely."""
-        if self._marker("created") is None:
-            self._overwrite(self._clustered(rows), "static")
-            self._mark("created", True)
+        if self._is_new():
+            self._commit(rows, "created")
 
     def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of the given ones."""
+        if self._is_new():
+            return _no_rows(self.spark, self.schema)
         rows = self._read("rows")
         if self._unpublished() is not None:
             staged = self._read("staged")
-            replaced = staged.select(self.partition).distinct()
-            rows = rows.join(F.broadcast(replaced), self.partition, "left_anti").unionByName(staged)
+            replaced = F.col(self.partition).isin(self._partitions_of(staged))
+            rows = rows.where(~replaced).unionByName(staged)
         if partitions is not None:
             rows = rows.where(F.col(self.partition).isin(list(partitions)))
         return rows.select(self.schema.names)
@@ -64,7 +69,7 @@ class MergedTable:
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        change_id: int | None = None,
+        change_id: Label | None = None,
     ) -> list[int]:
         """Replace the partitions that ``changes`` fall in by ``combine(their rows, changes)``.
 
@@ -72,41 +77,49 @@ class MergedTable:
         ignored. Returns the touched partitions.
         """
         self._publish_staged()
-        touched = sorted(row[0] for row in changes.select(self.partition_of).distinct().collect())
+        touched = self._partitions_of(changes)
         label = uuid.uuid4().hex if change_id is None else change_id
         if touched and self._marker("published") != label:
-            rows = combine(self.read(touched), changes)
-            self._clustered(rows).write.mode("overwrite").parquet(f"{self.folder}/staged")
-            self._mark("staged", label)
-            self._publish_staged()
+            self._commit(combine(self.read(touched), changes), label)
         return touched
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        partition = self.partition_of.cast("bigint").alias(self.partition)
-        return rows.select(*self.schema.names, partition).hint("rebalance", self.partition)
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        return sorted(row[0] for row in rows.select(self.partition_of).distinct().collect())
 
-    def _read(self, name: str) -> DataFrame:
-        return _read_folder(self.spark, f"{self.folder}/{name}", self.schema, self.partition)
-
-    def _unpublished(self) -> object:
-        """The label of the change that is staged but not yet published, if there is one."""
-        staged = self._marker("staged")
-        return None if staged == self._marker("published") else staged
+    def _commit(self, rows: DataFrame, label: Label) -> None:
+        partition = self.partition_of.cast("bigint").alias(self.partition)
+        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
+        clustered = rows.select(*self.schema.names, partition).hint("rebalance", self.partition)
+        if self._is_new():
+            self._publish(clustered, "static", label)
+        else:
+            clustered.write.mode("overwrite").parquet(f"{self.folder}/staged")
+            self._mark("staged", label)
+            self._publish_staged()
 
     def _publish_staged(self) -> None:
         if (label := self._unpublished()) is not None:
-            self._overwrite(self._read("staged"), "dynamic")
-            self._mark("published", label)
+            self._publish(self._read("staged"), "dynamic", label)
 
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
+    def _publish(self, rows: DataFrame, mode: str, label: Label) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy(self.partition).parquet(f"{self.folder}/rows")
+        self._mark("published", label)
+
+    def _read(self, name: str) -> DataFrame:
+        return _read_folder(self.spark, f"{self.folder}/{name}", self.schema, self.partition)
 
-    def _marker(self, name: str) -> object:
+    def _is_new(self) -> bool:
+        return self._marker("published") is None and self._marker("staged") is None
+
+    def _unpublished(self) -> Label | None:
+        staged = self._marker("staged")
+        return None if staged == self._marker("published") else staged
+
+    def _marker(self, name: str) -> Label | None:
         return files.read_marker(self.spark, f"{self.folder}/{name}.json")
 
-    def _mark(self, name: str, label: object) -> None:
+    def _mark(self, name: str, label: Label) -> None:
         files.write_json(self.spark, f"{self.folder}/{name}.json", label)
 
 
@@ -122,12 +135,14 @@ class AppendedTable:
     schema: StructType
     key: str
 
-    def _batches(self) -> DataFrame:
-        return _read_folder(self.spark, f"{self.folder}/rows", self.schema, "batch")
-
-    def read(self) -> DataFrame:
-        """The stored rows."""
-        return self._batches().select(self.schema.names)
+    def read(self, before_batch: int | None = None) -> DataFrame:
+        """The stored rows, of all batches or of those before the given one."""
+        if not files.exists(self.spark, f"{self.folder}/rows"):
+            return _no_rows(self.spark, self.schema)
+        rows = _read_folder(self.spark, f"{self.folder}/rows", self.schema, "batch")
+        if before_batch is not None:
+            rows = rows.where(F.col("batch") < before_batch)
+        return rows.select(self.schema.names)
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row for each key of the batch that no earlier batch stored.
@@ -139,8 +154,7 @@ class AppendedTable:
         if batch_id == 0:
             return rows
         lowest, highest = batch.agg(F.min(self.key), F.max(self.key)).first()
-        earlier = (F.col("batch") < batch_id) & F.col(self.key).between(lowest, highest)
-        seen = self._batches().where(earlier).select(self.key)
+        seen = self.read(before_batch=batch_id).where(F.col(self.key).between(lowest, highest))
         return rows.join(seen, self.key, "left_anti")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

@@ -141,6 +141,16 @@ def test_scoring_with_the_saved_forest_repeats_the_forecast(spark, csv_arguments
     assert first and sorted(spark.read.parquet(f"{output}/forecast").collect()) == first
 
 
+@pytest.mark.parametrize("family", ["linear", "lstm"])
+def test_either_sequence_model_forecasts_the_days_ahead(spark, untidy_dir, tmp_path, family):
+    options = f"--family {family} --window 7 --days-ahead 5 --output {tmp_path}"
+    cli.main(["sequence", "--history", f"{untidy_dir}/store_history.parquet", *options.split()])
+    forecast = spark.read.parquet(f"{tmp_path}/forecast").dropna()
+    assert [row["count"] for row in forecast.groupBy("store_id").count().collect()] == [5] * 7
+    metrics = json.loads((tmp_path / "training_metrics.json").read_text())
+    assert metrics["mse"] < metrics["baseline_mse"]
+
+
 def test_any_query_can_be_listed_and_stored(spark, untidy_dir, tmp_path, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

@@ -1,6 +1,8 @@
 """Stored tables must end up the same however their input is batched, ordered or interrupted."""
 
+import itertools
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +13,9 @@ from storecast.models.forest import ForestSettings
 from storecast.plans.forecasting import score_saved_forest, train_forest
 from storecast.plans.restatement import MonthlyTotals, RestatedHistory
 from storecast.queries import updates
+from storecast.sources import files
 from storecast.sources.stored_tables import MergedTable
-from storecast.sources.tables import TABLE_SCHEMAS, read_history, read_inputs
+from storecast.sources.tables import TABLE_SCHEMAS, read_history, read_inputs, read_stores
 from storecast.streaming.history_feed import LatestWindows, WeeklySalesByStoreType
 from storecast.streaming.job import file_stream
 from storecast.streaming.report_feed import CleanedReports, DailyTotals, GrowthRates
@@ -54,7 +57,7 @@ def test_a_stop_while_swapping_partitions_loses_nothing(spark, untidy_dir, tmp_p
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(MergedTable, "_overwrite", lose_a_partition_and_stop)
+        patch.setattr(MergedTable, "_publish", lose_a_partition_and_stop)
         updates.upsert_day_reports(spark, untidy_dir, str(tmp_path))
     assert_matches_sql(table.read(), updates.UPSERT_DAY_REPORTS_SQL, untidy_dir)
 
@@ -63,6 +66,33 @@ def test_a_stop_while_swapping_partitions_loses_nothing(spark, untidy_dir, tmp_p
     assert_matches_sql(as_plain_parquet, updates.UPSERT_DAY_REPORTS_SQL, untidy_dir)
 
 
+@pytest.mark.parametrize("stop_at", range(5))
+def test_sums_come_through_a_stop_while_any_marker_is_written(
+    spark, untidy, untidy_dir, tmp_path, monkeypatch, stop_at
+):
+    """Three batches write five markers. One is left half-written, and its batch is repeated."""
+    job = WeeklySalesByStoreType(read_stores(spark, untidy_dir), str(tmp_path))
+    writes, write_json = itertools.count(), files.write_json
+
+    def write_or_stop(session, path, document):
+        if next(writes) == stop_at:
+            Path(path).write_text("")
+            raise RuntimeError("stopped")
+        write_json(session, path, document)
+
+    monkeypatch.setattr(files, "write_json", write_or_stop)
+    stops = 0
+    for batch_id in range(3):
+        batch = frame(spark, untidy["store_history"][batch_id::3], schemas.HISTORY)
+        try:
+            job.apply(batch, batch_id)
+        except RuntimeError:
+            stops += 1
+            job.apply(batch, batch_id)
+    assert stops == 1
+    assert_matches_sql(job.read(), updates.STREAM_WEEKLY_BY_STORE_TYPE_SQL, untidy_dir)
+
+
 def run_with_a_stop(spark, open_job, records, schema, folder):
     """Feed three files, one per batch. The job dies between storing and committing one."""
     inbox = folder / "inbox"
