@@ -30,19 +30,15 @@ def density(history: DataFrame, customers_step: int = 100, sales_step: int = 100
     )
 
 
-def _nth_smallest_ticket(n: Column, copies: Column, seed: int) -> Column:
-    """The ``n``-th smallest of the random tickets that the copies of one point hold.
+def _ticket_gap(place: Column, copies: Column, seed: int) -> Column:
+    """How far a point's ticket at ``place``, counted from its smallest, lies above the one before.
 
-    Tickets are exponentially distributed. The gaps between sorted exponentials are independent
-    exponentials themselves (Renyi, 1953), so the first few come without drawing all the others.
+    Each copy of a point holds an exponentially distributed ticket. The gaps between sorted
+    exponentials are independent exponentials themselves (Renyi, 1953), so the few smallest tickets
+    of any number of copies come without drawing the others.
     """
-
-    def gap(place: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_POINT, place), 11)
-        return -F.log((bits + 1) / 2.0**53) / (copies - place + 1)
-
-    later = F.aggregate(F.sequence(F.lit(2), n), F.lit(0.0), lambda gaps, place: gaps + gap(place))
-    return gap(F.lit(1)) + F.when(n > 1, later).otherwise(0.0)
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_POINT, place.cast("int")), 11)
+    return -F.log((bits + 1) / 2.0**53) / (copies - place + 1)
 
 
 def monthly_sample(history: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
@@ -55,19 +51,25 @@ def monthly_sample(history: DataFrame, size: int = 200, seed: int = 42) -> DataF
     eligible = points(history).withColumn("month_start", month_start("sale_date"))
     months = eligible.groupBy("month_start").agg(F.count("*").alias("month_rows"))
 
-    copies = F.col("count")
-    # About 2 * size + 100 tickets per month pass this test, and only they are sorted. The chance
-    # that fewer than size do is below 1e-35.
-    can_win = -F.expm1(-F.col("ticket")) * F.col("month_rows") <= 2 * size + 100
+    copies, first = F.col("count"), F.lit(1)
+    # About 2 * size + 100 tickets per month are this small, and only points that hold one go on.
+    # The chance that there are fewer than size of them is below 1e-35.
+    best_share = -F.expm1(-_ticket_gap(first, copies, seed))
+    can_win = best_share * F.col("month_rows") <= 2 * size + 100
+    ticket = F.aggregate(
+        F.sequence(first, "copy_no"),
+        F.lit(0.0),
+        lambda lower, place: lower + _ticket_gap(place, copies, seed),
+    )
     by_ticket = Window.partitionBy("month_start").orderBy("ticket", *_POINT)
     return (
         eligible.groupBy("month_start", *_POINT)
         .count()
-        .withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)))))
-        .withColumn("ticket", _nth_smallest_ticket(F.col("copy_no"), copies, seed))
         # One row per calendar month, which bounds the broadcast.
         .join(F.broadcast(months), "month_start")
         .where(can_win)
+        .withColumn("copy_no", F.explode(F.sequence(first, F.least(copies, F.lit(size)))))
+        .withColumn("ticket", ticket)
         .withColumn("sample_no", F.row_number().over(by_ticket))
         .where(F.col("sample_no") <= size)
         .select("month_start", "sample_no", "month_rows", *_POINT)

@@ -41,14 +41,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Size, file count and modification time of a table: enough to notice that it changed."""
+    """Size, file count and time of writing of a table: enough to notice that it changed.
+
+    Object stores keep no time for a folder, so a folder's time is that of its ``_SUCCESS`` file.
+    """
     system, location = _locate(spark, path)
     content = system.getContentSummary(location)
+    dated = location if system.isFile(location) else location.suffix("/_SUCCESS")
     return {
         "path": system.makeQualified(location).toString(),
         "bytes": content.getLength(),
         "files": content.getFileCount(),
-        "modified": system.getFileStatus(location).getModificationTime(),
+        "written": system.exists(dated) and system.getFileStatus(dated).getModificationTime(),
     }
 
 

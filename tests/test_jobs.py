@@ -9,6 +9,7 @@ from storecast import cli, runtime, schemas, session
 from storecast.plans import full_run, preparation
 from storecast.queries import jobs
 from storecast.queries.catalog import all_queries, sql_statement
+from storecast.sources import files
 from storecast.sources.tables import read_inputs
 from tests import samples
 from tests.compare import assert_same_rows, run_sql
@@ -104,6 +105,16 @@ def test_a_stopped_run_keeps_finished_stages_and_redoes_the_rest(
     assert run() == {"preparation", "reports", "forecast"}
 
 
+def test_rewriting_a_table_at_the_same_size_changes_its_fingerprint(spark, tmp_path):
+    def write_and_describe():
+        spark.range(10).write.mode("overwrite").parquet(f"{tmp_path}/table")
+        return files.fingerprint(spark, f"{tmp_path}/table/")
+
+    first = write_and_describe()
+    assert first == files.fingerprint(spark, f"{tmp_path}/table")
+    assert first != write_and_describe()
+
+
 @pytest.fixture
 def csv_arguments(untidy, tmp_path):
     """The made-up CSV exports as real files, and the options that name them."""

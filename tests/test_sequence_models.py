@@ -1,7 +1,11 @@
+import subprocess
+import sys
 from datetime import timedelta
+from functools import partial
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from storecast.models import lstm, lstm_layers, per_store
@@ -97,6 +101,16 @@ def test_the_job_saves_a_model_that_reproduces_its_predictions(spark, sales, pac
         SalesForest.load(spark, str(saved))
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    network = lstm.LstmNetwork(lstm_layers.initial_weights(seed=1))
+    task = partial(network.predict, np.ones((1, 5)))
+    script = "import pickle, sys; print(pickle.load(sys.stdin.buffer)()[0])"
+    printed = subprocess.check_output(
+        [sys.executable, "-I", "-c", script], input=cloudpickle.dumps(task), cwd=tmp_path
+    )
+    assert float(printed) == pytest.approx(task()[0])
+
+
 def test_backpropagation_agrees_with_finite_differences():
     random = np.random.default_rng(0)
     weights = lstm_layers.initial_weights(seed=1)
