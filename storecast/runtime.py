@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_ENOUGH_SPLITS = 8
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _folder_lock = threading.Lock()
 
@@ -66,12 +67,15 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores by ``keys``, ahead of work that is costly per row.
+    """Spread a scan of very few splits by ``keys``, ahead of work that is costly per row.
 
-    Only small inputs have so few splits. Larger ones pass through without a shuffle.
+    Such an input is small enough that even a hot key cannot overload a task. Larger ones pass
+    through without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
+    if scan.rdd.getNumPartitions() >= min(cores, _ENOUGH_SPLITS):
+        return scan
+    return scan.repartition(cores, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
