@@ -20,9 +20,11 @@ from storecast.llm import arrays, training
 from storecast.llm.frames import settle
 from storecast.llm.training import TrainingSettings, Weights, sigmoid
 
-NGRAM_LENGTHS = range(3, 7)
+NGRAM_LENGTHS = range(4, 8)
 HASH_BITS = 22
 LEARNING_RATE = 0.05
+# More n-grams than this per document of the rarer class would be chosen by chance.
+FEATURES_PER_EXAMPLE = 8
 
 
 def ngram_counts(
@@ -142,7 +144,7 @@ def train_toxicity(
     label: str = "toxic",
     settings: TrainingSettings = TrainingSettings(),
     max_features: int = 2048,
-    penalty: float = 10.0,
+    penalty: float = 3.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` (``doc_id`` and a 0/1 column) covers.
 
@@ -151,7 +153,8 @@ def train_toxicity(
     the lower bucket. Without any labels, every text scores just under 0.5.
     """
     sample = training.labelled_sample(docs, labels, label, settings)
-    model = _telling_ngrams(sample, max_features)
+    rarer = min(sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first())
+    model = _telling_ngrams(sample, min(max_features, FEATURES_PER_EXAMPLE * rarer))
     table = _feature_table(sample, model)
     targets = table["label"].to_numpy().astype(float)
     sizes = pc.list_value_length(table["columns"]).to_numpy()
