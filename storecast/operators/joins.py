@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_HOT_KEYS = 1000
 MAX_HOT_PARTNER_BYTES = 16 * 1024**2
 
 _BYTES_PER_FIELD = 8
@@ -19,7 +18,8 @@ _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which the session broadcasts a table; negative if it never does."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = _BYTE_SIZE.fullmatch(setting.strip().lower()).groups()
     return int(number) * 1024 ** _UNITS.index(unit)
@@ -36,18 +36,21 @@ def measured_size(table: DataFrame) -> int:
             width += F.coalesce(F.octet_length(name), F.lit(0))
         elif kind.startswith("array"):
             width += F.coalesce(F.array_size(name), F.lit(0)) * _BYTES_PER_FIELD
+        if kind == "array<string>":
+            width += F.octet_length(F.concat_ws("", name))
     return table.agg(F.sum(width)).first()[0] or 0
 
 
 def hot_keys(table: DataFrame, key: Column) -> list:
-    """The keys that would overfill a shuffle partition on their own, and perhaps a few more.
+    """The keys that would fill over half of an average shuffle partition on their own.
 
-    One scan with a fixed-size sketch finds them, so there are never more than ``MAX_HOT_KEYS``.
+    They are counted exactly, in one scan, and cannot number twice the partitions.
     """
     partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slots = min(2 * partitions, MAX_HOT_KEYS)
-    frequent = table.select(key.alias("key")).freqItems(["key"], support=1 / slots).first()[0]
-    return [value for value in frequent if value is not None]
+    counts = table.groupBy(key.alias("key")).count()
+    all_rows = counts.agg(F.sum("count")).scalar()
+    frequent = counts.where(F.col("count") > all_rows / (2 * partitions)).collect()
+    return [row.key for row in frequent if row.key is not None]
 
 
 def _split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -75,11 +78,12 @@ def join_lookup(
     Beyond that, both sides are shuffled, except for the rows of hot keys.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing. The
-    columns of ``rows`` keep their order and come first.
+    columns of ``rows`` keep their order and come first. The lookup is read more than once, so
+    checkpoint one that is costly to compute.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
-    if measured_size(lookup) <= _broadcast_limit(rows.sparkSession):
+    if measured_size(lookup) <= broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         joined = _split_join(rows, lookup, list(keys), how)

@@ -10,14 +10,10 @@ from pyspark.sql import functions as F
 
 from storecast.functions.dates import month_start
 from storecast.functions.numeric import clip, double
-from storecast.operators.frames import literal_table, nan_to_null, summarize_columns
-from storecast.operators.joins import hot_keys
-from storecast.operators.quantiles import (
-    Quantile,
-    approx_quartiles,
-    column_quantiles,
-    group_quantiles,
-)
+from storecast.operators.frames import nan_to_null, summarize_columns
+from storecast.operators.joins import join_lookup
+from storecast.operators.quantiles import Quantile, approx_quartiles, column_quantiles
+from storecast.runtime import checkpoint
 
 # A value is an outlier beyond this many interquartile ranges outside the quartiles.
 FENCE_REACH = 1.5
@@ -133,40 +129,40 @@ def boxes_around(table: DataFrame, raw_quartiles: Mapping[str, Sequence[Quantile
     return nan_to_null(table).agg(F.array(*boxes).alias("boxes")).select(F.inline("boxes"))
 
 
-def store_outlier_days(history: DataFrame) -> DataFrame:
-    """Open days whose sales lie beyond the exact fences of their own store.
+def _store_fences(days: DataFrame) -> DataFrame:
+    """Each store's exact fences, from running counts over its distinct sales figures.
 
-    An ordinary store is sorted out within one partition. The few stores too large for that are
-    never shuffled: their quartiles come from counting passes and are sent to their rows.
+    A store has no more of those than the range of its sales allows, however many rows it has.
     """
-    sales = F.col("sales")
+    store = Window.partitionBy("store_id").orderBy("sales")
+    whole_store = store.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranks = {
+        "reached": F.sum("count").over(store),
+        "last_rank": F.sum("count").over(whole_store) - 1,
+    }
+
+    def quartile(fraction: float) -> Column:
+        position = F.col("last_rank") * fraction
+        below, above = (
+            F.min(F.when(F.col("reached") > rank, F.col("sales").cast("double")))
+            for rank in (F.floor(position), F.ceil(position))
+        )
+        return below + (above - below) * F.max(position % 1)
+
+    lower, upper = _fence_pair(*map(quartile, _OUTER_QUARTILES))
+    figures = days.groupBy("store_id", "sales").count().withColumns(ranks)
+    return figures.groupBy("store_id").agg(lower.alias("lower_fence"), upper.alias("upper_fence"))
+
+
+def store_outlier_days(history: DataFrame) -> DataFrame:
+    """Open days whose sales lie beyond the exact fences of their own store."""
+    sales, lower = F.col("sales"), F.col("lower_fence")
     days = history.where((F.col("is_open") == 1) & sales.isNotNull())
     days = days.select("store_id", "sale_date", "sales")
-    large_stores = hot_keys(days, F.col("store_id"))
-    is_large = F.col("store_id").isin(large_stores)
-
-    own = F.percentile(sales, list(_OUTER_QUARTILES)).over(Window.partitionBy("store_id"))
-    ordinary = days.where(~is_large).withColumn("quartiles", own)
-
-    large = days.where(is_large)
-    values = large.select(F.col("store_id").alias("group"), sales.alias("value"))
-    found = group_quantiles(values, len(large_stores), _OUTER_QUARTILES)
-    per_large_store = literal_table(
-        history.sparkSession,
-        [(store, [q1.value, q3.value]) for store, (q1, q3) in found.items()],
-        "store_id bigint, quartiles array<double>",
-    )
-
-    lower, upper = _fence_pair(F.col("quartiles")[0], F.col("quartiles")[1])
     return (
-        ordinary.unionByName(large.join(F.broadcast(per_large_store), "store_id"))
-        .where(~sales.between(lower, upper))
-        .select(
-            *days.columns,
-            lower.alias("lower_fence"),
-            upper.alias("upper_fence"),
-            F.when(sales < lower, "low").otherwise("high").alias("side"),
-        )
+        join_lookup(days, checkpoint(_store_fences(days)), ["store_id"])
+        .where(~sales.between(lower, F.col("upper_fence")))
+        .withColumn("side", F.when(sales < lower, "low").otherwise("high"))
     )
 
 

@@ -38,12 +38,19 @@ def test_every_strategy_gives_what_a_plain_join_gives(
 def test_a_hot_key_is_spread_over_the_partitions(set_option, rows, lookup):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_option("spark.sql.adaptive.enabled", "false")
-    assert 1 in hot_keys(rows, F.col("k"))
+    assert hot_keys(rows, F.col("k")) == [1]
     joined = join_lookup(rows, lookup, ["k"])
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+def test_the_wider_the_shuffle_the_smaller_a_share_makes_a_key_hot(spark, set_option):
+    table, key = spark.range(200_000), F.greatest("id", F.lit(9))
+    assert hot_keys(table, key) == []
+    set_option("spark.sql.shuffle.partitions", "20000")
+    assert hot_keys(table, key) == [9]
+
+
 def test_the_size_check_counts_text_and_arrays_unpacked(spark):
     keys = spark.range(100)
     assert measured_size(keys) < 2000
