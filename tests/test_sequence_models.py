@@ -1,3 +1,4 @@
+import re
 import subprocess
 import sys
 from datetime import timedelta
@@ -138,17 +139,49 @@ def test_a_change_of_units_can_be_folded_into_the_network():
     assert network.for_inputs(3, 0.5).predict(windows) == pytest.approx(expected, abs=1e-5)
 
 
-def test_an_epoch_visits_every_window_once():
-    batch = {4: np.arange(30.0), 9: np.arange(100.0, 106.0), -3: np.arange(200.0, 220.0)}
-    settings = lstm.LstmSettings(batch_size=4)
-    seen = [
-        tuple(example)
-        for share in range(3)
-        for examples in lstm._mini_batches(batch, lstm._Step(1, share, 3, 0, 0, None), 5, settings)
-        for example in examples
-    ]
-    expected = [tuple(v[at : at + 6]) for v in batch.values() for at in range(v.size - 5)]
-    assert sorted(seen) == expected
+def test_an_epoch_visits_every_window_once_and_a_step_reads_only_its_share(sales, packed, capsys):
+    settings = lstm.LstmSettings(batch_size=50)
+    runs = lstm._stored_shares(packed.where(F.size("values") > WINDOW), WINDOW, 3, settings)
+    seen = []
+    for share in range(3):
+        own = {row.ticket: np.array(row["values"]) for row in runs[runs.share == share].collect()}
+        batches = list(lstm._mini_batches(own, lstm._Step(1, 190, None), WINDOW, settings))
+        assert len(batches) > 10 and max(map(len, batches)) <= 50
+        seen += map(tuple, np.concatenate(batches))
+    expected = [v[at : at + WINDOW + 1] for v in sales.values() for at in range(v.size - WINDOW)]
+    assert sorted(seen) == sorted(map(tuple, expected))
+    runs[runs.share == 1].explain()
+    assert re.search(r"PartitionFilters: \[[^]]*share", capsys.readouterr().out)
+
+
+def test_a_step_averages_the_shards_by_their_windows(packed):
+    settings = lstm.LstmSettings(epochs=1, shards=3)
+    series = packed.where("store_id < 3").withColumn("values", F.transform("values", F.tanh))
+    runs = lstm._stored_shares(series, WINDOW, 1, settings).collect()
+    start = lstm_layers.initial_weights(settings.seed)
+    step = lstm._Step(1, 0.0, np.stack([start, 0 * start, 0 * start]))
+    results = []
+    for shard in range(3):
+        own = {row.ticket: np.float32(row["values"]) for row in runs if row.ticket % 3 == shard}
+        results.append(lstm._train_shard(iter([own]), step, WINDOW, settings))
+    windows = np.array(results)[:, 0]
+    alone = np.array(results)[:, 3 : 3 + start.size] / windows[:, np.newaxis]
+    assert len(set(windows)) == 3 and windows.sum() == 2 * (400 - WINDOW)
+
+    together = lstm.train(series, WINDOW, int(windows.sum()), settings).weights
+    assert together == pytest.approx(np.average(alone, axis=0, weights=windows), abs=1e-5)
+    assert together != pytest.approx(alone.mean(axis=0), abs=1e-5)
+
+
+def test_the_network_does_not_depend_on_how_the_work_is_split(packed, set_option):
+    def weights(partitions):
+        set_option("spark.sql.shuffle.partitions", str(partitions))
+        set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        series = checkpoint(packed.repartition(partitions))
+        settings = lstm.LstmSettings(epochs=1, local_batches=4)
+        return SequenceModel.fit(series, "lstm", WINDOW, settings=settings).network.weights
+
+    assert weights(1) == pytest.approx(weights(13), abs=1e-7)
 
 
 def test_the_network_learns_the_week_and_survives_saving(spark, packed, tmp_path):
