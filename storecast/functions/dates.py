@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ANY_MONDAY = datetime.date(2001, 1, 1)
+
 # Supplied day numbers run from 1 (Monday) to 7; the trading weekend starts on Friday.
 FIRST_WEEKEND_DAY = 5
 

@@ -142,19 +142,28 @@ def holiday_periods(history: DataFrame, *day_aggregates: Column) -> DataFrame:
     )
 
 
-def holiday_period_sales(history: DataFrame) -> DataFrame:
-    """Mean sales before, during and after each holiday: nine rows, with or without data."""
+def day_subtotals() -> list[Column]:
+    """The aggregates per store-day from which ``period_sales`` takes its means."""
+    return [
+        F.count("*").alias("row_count"),
+        F.sum(F.col("sales").cast("double")).alias("sales"),
+        F.count("sales").alias("sales_count"),
+    ]
+
+
+def period_sales(store_days: DataFrame) -> DataFrame:
+    """``holiday_period_sales`` from ``holiday_periods`` with their ``day_subtotals``."""
     labels = [_period_label(period, code) for code in HOLIDAY_CODES for period in PERIODS]
     ordered = literal_table(
-        history.sparkSession,
+        store_days.sparkSession,
         [(label, order) for order, label in enumerate(labels, start=1)],
         "period_label string, period_order int",
     )
-    labelled = holiday_periods(
-        history,
-        F.count("*").alias("row_count"),
-        F.sum(F.col("sales").cast("double")).alias("sales"),
-        F.count("sales").alias("sales_count"),
-    ).withColumn("period_label", F.explode(F.array(*PERIOD_COLUMNS.values())))
+    labelled = store_days.withColumn("period_label", F.explode(F.array(*PERIOD_COLUMNS.values())))
     means = grouped_mean(labelled, "sales", period_label=F.nullif("period_label", F.lit(REGULAR)))
     return ordered.join(means, "period_label", "left").fillna({"row_count": 0})
+
+
+def holiday_period_sales(history: DataFrame) -> DataFrame:
+    """Mean sales before, during and after each holiday: nine rows, with or without data."""
+    return period_sales(holiday_periods(history, *day_subtotals()))

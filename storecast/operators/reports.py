@@ -200,16 +200,13 @@ def headline_means(days: DataFrame) -> DataFrame:
     )
 
 
-def report_cube(merged: DataFrame) -> DataFrame:
-    """Subtotals of the merged history that give every report of this module its exact result.
+def cube_keys() -> dict[str, Column]:
+    """The keys of subtotals of the merged history that give every report here its exact result.
 
     The cube grows with the calendar and the codes in use, not with the number of stores. Each
     competitor distance is replaced by the upper edge of its band in ``DISTANCE_EDGES``.
     """
+    flags = ("is_open", "promo", "state_holiday", "school_holiday")
+    keys = {name: F.col(name) for name in ("sale_date", *flags, "store_type", "assortment")}
     band = right_closed_bin(F.col("competition_distance"), DISTANCE_EDGES)
-    return subtotal(
-        merged,
-        *("sale_date", "is_open", "promo", "state_holiday", "school_holiday"),
-        *("store_type", "assortment"),
-        F.get(F.lit(list(DISTANCE_EDGES)), band + 1).alias("competition_distance"),
-    )
+    return keys | {"competition_distance": F.get(F.lit(list(DISTANCE_EDGES)), band + 1)}

@@ -17,59 +17,48 @@ def points(history: DataFrame) -> DataFrame:
     return history.where(complete).select(*_POINT)
 
 
+def grid_cell(customers_step: int = 100, sales_step: int = 1000) -> dict[str, Column]:
+    """A row's year and its cell in a customers-by-sales grid."""
+    return {
+        "sale_year": F.year("sale_date"),
+        "customers_from": floor_to_multiple(F.col("customers"), customers_step),
+        "sales_from": floor_to_multiple(F.col("sales"), sales_step),
+    }
+
+
 def density(history: DataFrame, customers_step: int = 100, sales_step: int = 1000) -> DataFrame:
     """The number of points per year in each cell of a customers-by-sales grid."""
-    return (
-        points(history)
-        .groupBy(
-            F.year("sale_date").alias("sale_year"),
-            floor_to_multiple(F.col("customers"), customers_step).alias("customers_from"),
-            floor_to_multiple(F.col("sales"), sales_step).alias("sales_from"),
-        )
-        .agg(F.count("*").alias("row_count"))
-    )
+    cell = grid_cell(customers_step, sales_step)
+    return points(history).withColumns(cell).groupBy(*cell).agg(F.count("*").alias("row_count"))
 
 
-def _ticket_gap(place: Column, copies: Column, seed: int) -> Column:
-    """How far a point's ticket at ``place``, counted from its smallest, lies above the one before.
-
-    Each copy of a point holds an exponentially distributed ticket. The gaps between sorted
-    exponentials are independent exponentials themselves (Renyi, 1953), so the few smallest tickets
-    of any number of copies come without drawing the others.
-    """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_POINT, place.cast("int")), 11)
-    return -F.log((bits + 1) / 2.0**53) / (copies - place + 1)
+def place_in_file() -> Column:
+    """The file name and row number of a row that comes straight from Parquet."""
+    return F.struct("_metadata.file_name", "_metadata.row_index")
 
 
-def monthly_sample(history: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
+def monthly_sample(
+    history: DataFrame, identity: Column, size: int = 200, seed: int = 42
+) -> DataFrame:
     """A uniform sample without replacement of ``size`` points from every month.
 
-    Each row gets a ticket and the smallest tickets win. Tickets come from the rows' values, so
-    the sample does not depend on how the table is stored, yet each copy of a repeated row is a
-    candidate of its own.
+    Each row gets a ticket and the smallest tickets win. A ticket is a hash of the row's values and
+    its ``identity``, which tells copies apart: a key, or ``place_in_file``. The sample thus does
+    not depend on how the scan is split, and only likely winners are shuffled.
     """
-    eligible = points(history).withColumn("month_start", month_start("sale_date"))
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_POINT, identity), 11)
+    eligible = history.withColumn("ticket", bits / 2.0**53).dropna(subset=["customers", "sales"])
+    eligible = eligible.select(month_start("sale_date").alias("month_start"), *_POINT, "ticket")
     months = eligible.groupBy("month_start").agg(F.count("*").alias("month_rows"))
 
-    copies, first = F.col("count"), F.lit(1)
-    # About 2 * size + 100 tickets per month are this small, and only points that hold one go on.
-    # The chance that there are fewer than size of them is below 1e-35.
-    best_share = -F.expm1(-_ticket_gap(first, copies, seed))
-    can_win = best_share * F.col("month_rows") <= 2 * size + 100
-    ticket = F.aggregate(
-        F.sequence(first, "copy_no"),
-        F.lit(0.0),
-        lambda lower, place: lower + _ticket_gap(place, copies, seed),
-    )
+    # About 2 * size + 100 tickets per month are this small. The chance that there are fewer than
+    # size of them is below 1e-35.
+    can_win = F.col("ticket") * F.col("month_rows") <= 2 * size + 100
     by_ticket = Window.partitionBy("month_start").orderBy("ticket", *_POINT)
     return (
-        eligible.groupBy("month_start", *_POINT)
-        .count()
         # One row per calendar month, which bounds the broadcast.
-        .join(F.broadcast(months), "month_start")
+        eligible.join(F.broadcast(months), "month_start")
         .where(can_win)
-        .withColumn("copy_no", F.explode(F.sequence(first, F.least(copies, F.lit(size)))))
-        .withColumn("ticket", ticket)
         .withColumn("sample_no", F.row_number().over(by_ticket))
         .where(F.col("sample_no") <= size)
         .select("month_start", "sample_no", "month_rows", *_POINT)

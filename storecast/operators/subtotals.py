@@ -6,9 +6,12 @@ the store list, and lets one scan of the history feed many reports.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storecast.runtime import checkpoint
 from storecast.schemas import MEASURES
 
 
@@ -24,18 +27,31 @@ def with_counts(days: DataFrame) -> DataFrame:
     return days.withColumns({"row_count": F.lit(1).cast("bigint"), **counts})
 
 
-def subtotal(days: DataFrame, *keys: Column | str) -> DataFrame:
-    """One row per key: ``row_count``, each measure's sum and its number of values."""
+def _sums(days: DataFrame) -> list[Column]:
     measures = _measures(days)
     counts = ["row_count", *(f"{name}_count" for name in measures)]
-    return (
-        with_counts(days)
-        .groupBy(*keys)
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            *(F.sum(F.col(name).cast("double")).alias(name) for name in measures),
-        )
-    )
+    return [
+        *(F.sum(name).alias(name) for name in counts),
+        *(F.sum(F.col(name).cast("double")).alias(name) for name in measures),
+    ]
+
+
+def subtotal(days: DataFrame, *keys: Column | str) -> DataFrame:
+    """One row per key: ``row_count``, each measure's sum and its number of values."""
+    return with_counts(days).groupBy(*keys).agg(*_sums(days))
+
+
+def subtotal_sets(days: DataFrame, *key_sets: Mapping[str, Column]) -> list[DataFrame]:
+    """A ``subtotal`` for each set of named keys, all computed and stored in one scan."""
+    names = [{f"{name}_{number}": name for name in keys} for number, keys in enumerate(key_sets)]
+    keys = {alias: own[name] for own, named in zip(key_sets, names) for alias, name in named.items()}
+    grouped = with_counts(days).withColumns(keys).groupingSets(list(map(list, names)), *keys)
+    is_set = [(F.grouping(min(named)) == 0) for named in names]
+    stored = checkpoint(grouped.agg(F.array(*is_set).alias("is_set"), *_sums(days)))
+    return [
+        stored.where(F.col("is_set")[number]).withColumnsRenamed(named).drop("is_set", *keys)
+        for number, named in enumerate(names)
+    ]
 
 
 def subtotal_with_stores(history: DataFrame, stores: DataFrame, *keys: Column | str) -> DataFrame:

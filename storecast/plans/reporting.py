@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from storecast.functions.dates import ANY_MONDAY
 from storecast.operators import holidays, periods, reports, scatter, series, store_analysis
-from storecast.runtime import cached, checkpoint, run_together
+from storecast.operators.subtotals import subtotal_sets
+from storecast.runtime import checkpoint, run_together
+from storecast.schemas import STORE_DAY
 from storecast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -34,23 +39,38 @@ _FROM_CUBE = {
     "promo_and_store_type": reports.promo_and_store_type,
 }
 
-# The reports that follow a store from day to day, or look at single rows.
-_FROM_ROWS = {
-    "growth_rate": series.growth_rate,
-    "holiday_period_sales": holidays.holiday_period_sales,
-    "customers_sales_density": scatter.density,
-}
 
-_FROM_HABITS = {
-    "weekday_coverage": store_analysis.weekday_coverage,
-    "weekend_sales_by_cohort": store_analysis.weekend_sales_by_cohort,
-}
+def _reports_by_store_day(history: DataFrame) -> dict[str, Callable[[], DataFrame]]:
+    """The reports that follow a store from day to day. They share their shuffles and their sort."""
+    days = holidays.holiday_periods(history, *holidays.day_subtotals())
+    days = days.withColumn("day_sales", F.try_divide("sales", "sales_count"))
+    days = checkpoint(series.with_growth(days, "day_sales"))
+    growth = (*STORE_DAY, "day_sales", "previous_date", "sales_change", "growth_rate")
+    return {
+        "growth_rate": lambda: days.where(F.col("day_sales").isNotNull()).select(*growth),
+        "holiday_period_sales": partial(holidays.period_sales, days),
+    }
+
 
-_USED_COLUMNS = (
-    *("store_id", "sale_date", "sales", "customers"),
-    *("is_open", "promo", "state_holiday", "school_holiday"),
-    *("store_type", "assortment", "competition_distance"),
-)
+def _reports_from_subtotals(
+    history: DataFrame, horizon: DataFrame
+) -> dict[str, Callable[[], DataFrame]]:
+    """All other reports, from three sets of subtotals that are combined before the shuffle."""
+    # Opening habits look only at a date's weekday, so all dates are moved into a single week.
+    weekday = F.date_add(F.lit(ANY_MONDAY), F.weekday("sale_date"))
+    store = {name: F.col(name) for name in ("store_id", "store_type", "is_open")}
+    cell = scatter.grid_cell()
+    cube, weekdays, cells = subtotal_sets(
+        history, reports.cube_keys(), store | {"sale_date": weekday}, cell
+    )
+    habits = store_analysis.opening_habits(weekdays, "store_type")
+    return {
+        **{name: partial(report, cube) for name, report in _FROM_CUBE.items()},
+        "promo_share": partial(reports.promo_share, cube, horizon),
+        "weekday_coverage": partial(store_analysis.weekday_coverage, habits),
+        "weekend_sales_by_cohort": partial(store_analysis.weekend_sales_by_cohort, habits),
+        "customers_sales_density": lambda: cells.select(*cell, "row_count").dropna(),
+    }
 
 
 def write_reports(
@@ -58,23 +78,21 @@ def write_reports(
 ) -> dict[str, DataFrame]:
     """Write each report to ``<output_dir>/<name>``, replacing an earlier one; return them by name.
 
-    The history is parsed once and scanned five times for all twenty-one reports.
+    The history is scanned twice for all twenty-one reports, and nothing is cached.
     """
     spark = merged_history.sparkSession
-    with cached(merged_history.select(*_USED_COLUMNS)) as history:
-        cube = checkpoint(reports.report_cube(history))
-        habits = checkpoint(store_analysis.opening_habits(history, "store_type"))
-        sources = [(history, _FROM_ROWS), (habits, _FROM_HABITS), (cube, _FROM_CUBE)]
-        builders = {
-            name: partial(report, source)
-            for source, group in sources
-            for name, report in group.items()
-        }
-        builders["promo_share"] = partial(reports.promo_share, cube, merged_horizon)
-
-        def write(name: str) -> DataFrame:
-            return write_table(builders[name](), f"{output_dir}/{name}")
-
-        stored = run_together(spark, *(partial(write, name) for name in builders))
+    stored: dict[str, DataFrame] = {}
+
+    def write(name: str, build: Callable[[], DataFrame]) -> None:
+        stored[name] = write_table(build(), f"{output_dir}/{name}")
+
+    def write_all(builders: dict[str, Callable[[], DataFrame]]) -> None:
+        run_together(spark, *(partial(write, *builder) for builder in builders.items()))
+
+    run_together(
+        spark,
+        lambda: write_all(_reports_from_subtotals(merged_history, merged_horizon)),
+        lambda: write_all(_reports_by_store_day(merged_history)),
+    )
     log.info("Wrote %d reports to %s", len(stored), output_dir)
-    return dict(zip(builders, stored, strict=True))
+    return stored

@@ -199,4 +199,4 @@ FROM ({CUSTOMERS_VS_SALES_SQL}) GROUP BY ALL"""
 
 def customers_sales_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of 200 points from every month, small enough to plot."""
-    return scatter.monthly_sample(read_history(spark, data_dir))
+    return scatter.monthly_sample(read_history(spark, data_dir), scatter.place_in_file())

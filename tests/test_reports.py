@@ -80,10 +80,11 @@ def test_a_constant_figure_gives_no_slope_or_no_correlation(spark):
     assert sorted(fits) == [(1, 2, None, None, None), (2, 2, 0, 5, None), (3, 2, 10, 2, 1)]
 
 
-def test_the_sample_draws_real_rows_and_ignores_how_they_are_stored(spark, untidy_dir):
+def test_the_sample_draws_real_rows_and_ignores_how_they_are_split(spark, untidy_dir):
     table = read_history(spark, untidy_dir)
-    sample = sorted(scatter.monthly_sample(table, size=150).collect())
-    assert sample == sorted(scatter.monthly_sample(table.repartition(5), size=150).collect())
+    place = scatter.place_in_file()
+    sample = sorted(scatter.monthly_sample(table, place, size=150).collect())
+    assert sample == sorted(scatter.monthly_sample(table.repartition(5), place, size=150).collect())
 
     eligible = Counter(scatter.points(table).collect())
     assert Counter(row[3:] for row in sample) <= eligible
@@ -101,12 +102,13 @@ def test_each_copy_of_a_repeated_row_has_the_same_chance(spark):
     months, size = 150, 60
     place = F.floor(F.col("id") / months)
     table = spark.range(months * 1200).select(
+        "id",
         F.lit(1).alias("store_id"),
         F.add_months(F.lit(MONDAY), (F.col("id") % months).cast("int")).alias("sale_date"),
         F.lit(1).alias("customers"),
         F.when(place < 400, 0).otherwise(place).alias("sales"),
     )
-    drawn = scatter.monthly_sample(table, size).groupBy("month_start")
+    drawn = scatter.monthly_sample(table, F.col("id"), size).groupBy("month_start")
     copies = np.array([row[1] for row in drawn.agg(F.count_if(F.col("sales") == 0)).collect()])
     assert copies.mean() == pytest.approx(size / 3, abs=1)
     assert copies.var() == pytest.approx(size * 2 / 9 * (1200 - size) / 1199, rel=0.35)
