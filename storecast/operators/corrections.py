@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storecast.functions.dates import month_start
 from storecast.functions.numeric import total
 from storecast.operators.joins import join_lookup
+from storecast.runtime import checkpoint
 from storecast.schemas import STORE_DAY
 
 
@@ -30,7 +31,7 @@ def apply_reports(rows: DataFrame, reports: DataFrame) -> DataFrame:
     """
     everything = rows.unionByName(reports, allowMissingColumns=True)
     is_report = F.col("report_id").isNotNull()
-    reported_days = reports.select(*STORE_DAY).distinct()
+    reported_days = checkpoint(reports.select(*STORE_DAY).distinct())
     untouched = join_lookup(everything.where(~is_report), reported_days, STORE_DAY, "left_anti")
     return untouched.unionByName(winning_reports(everything.where(is_report)))
 

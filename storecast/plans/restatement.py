@@ -1,12 +1,19 @@
 """Keeping stored tables current as late and restated daily reports come in.
 
-Every table is partitioned by month, and only the months that reports concern are rewritten.
+Every table is partitioned by date, and only the partitions that reports concern are rewritten.
 Reports can be applied in any batches, in any order and more than once, with the same result.
+
+A table that starts from the history remembers which one, by its ``origin``: any JSON value that
+changes with it, such as ``files.fingerprint``. Without one, the rows are scanned for a digest.
+Opened on another history, the table is rebuilt from it and keeps the reports applied so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,8 +26,8 @@ from storecast.operators.corrections import (
     winning_reports,
 )
 from storecast.operators.joins import join_lookup
-from storecast.runtime import cached
-from storecast.sources.stored_tables import MergedTable
+from storecast.runtime import checkpoint
+from storecast.sources.stored_tables import DEFAULT_PARTITION_DAYS, MergedTable, table_by_date
 
 _STORE_MONTH = ["store_id", "month_start"]
 _MONTHLY_TOTALS = (
@@ -28,22 +35,35 @@ _MONTHLY_TOTALS = (
 )
 
 
-def _day_table(spark: SparkSession, folder: str) -> MergedTable:
-    return MergedTable(spark, folder, schemas.DAY_REPORTS, "month", month_number("sale_date"))
+def _digest(history: DataFrame) -> str:
+    row_hash = F.xxhash64(F.to_json(F.struct("*")))
+    return str(history.agg(F.sum(row_hash.cast("decimal(28)"))).first()[0])
+
+
+def _in_months(months: Collection[int]) -> Column:
+    """Whether ``sale_date`` is in one of the months, as ranges that reach a Parquet scan."""
+    starts = (f"make_date({month // 100}, {month % 100}, 1)" for month in months)
+    return F.expr(" OR ".join(f"sale_date BETWEEN {day} AND last_day({day})" for day in starts))
 
 
 class RestatedHistory:
     """The booked history, with each reported store-day replaced by its winning report."""
 
-    def __init__(self, history: DataFrame, folder: str) -> None:
-        """Open the table in ``folder``. On first use, ``history`` is copied there."""
-        self._table = _day_table(history.sparkSession, folder)
-        booked = {
-            field.name: F.lit(None).cast(field.dataType)
-            for field in schemas.DAY_REPORTS
-            if field.name not in schemas.HISTORY.names
-        }
-        self._table.create(history.withColumns(booked))
+    def __init__(
+        self,
+        history: DataFrame,
+        folder: str,
+        origin: Any = None,
+        partition_days: int = DEFAULT_PARTITION_DAYS,
+    ) -> None:
+        self._table = table_by_date(history.sparkSession, folder, schemas.DAY_REPORTS, partition_days)
+        origin, stored_origin = origin or _digest(history), self._table.origin
+        if stored_origin is None:
+            no_reports = self._table.read()
+            self._table.rebuild(history.unionByName(no_reports, allowMissingColumns=True), origin)
+        elif stored_origin != origin:
+            winners = self._table.read().where(F.col("report_id").isNotNull())
+            self._table.rebuild(apply_reports(history, winners), origin)
 
     def apply(self, reports: DataFrame) -> None:
         """Merge reports into the stored table."""
@@ -57,20 +77,28 @@ class RestatedHistory:
 class ReportLedger:
     """The winning report of every store and date that has been reported so far."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = _day_table(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_days: int = DEFAULT_PARTITION_DAYS
+    ) -> None:
+        self._table = table_by_date(spark, folder, schemas.DAY_REPORTS, partition_days)
 
-    def apply(self, reports: DataFrame) -> DataFrame:
-        """Merge reports in, and return all winners of the months that they concern."""
-        months = self._table.merge(reports, lambda old, new: winning_reports(old.unionByName(new)))
-        return self._table.read(months)
+    def apply(self, reports: DataFrame) -> list[int]:
+        """Merge reports in, and return the partitions that they concern."""
+        return self._table.merge(reports, lambda old, new: winning_reports(old.unionByName(new)))
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The winners, of all partitions or of the given ones."""
+        return self._table.read(partitions)
+
+    def partitions_of(self, days: DataFrame) -> list[int]:
+        """The partitions that hold the dates of some rows."""
+        return self._table.partitions_of(days)
 
 
 class MonthlyTotals:
     """Each store's monthly sales totals, recomputed only where reports touch them."""
 
-    def __init__(self, history: DataFrame, folder: str) -> None:
-        """Open the totals in ``folder``. On first use, they are computed from ``history``."""
+    def __init__(self, history: DataFrame, folder: str, origin: Any = None) -> None:
         spark = history.sparkSession
         self._history = history.select(*schemas.STORE_DAY, "sales")
         self._ledger = ReportLedger(spark, f"{folder}/winning_reports")
@@ -81,26 +109,38 @@ class MonthlyTotals:
             "month",
             month_number("month_start"),
         )
-        self._totals.create(monthly_totals(history).withColumn("refreshed", F.lit(False)))
+        origin, stored_origin = origin or _digest(self._history), self._totals.origin
+        if stored_origin != origin:
+            totals = monthly_totals(history).withColumn("refreshed", F.lit(False))
+            if stored_origin is not None:
+                totals = self._refreshed(totals, self._store_months(self._ledger.read()))
+            self._totals.rebuild(totals, origin)
+
+    @staticmethod
+    def _store_months(reports: DataFrame) -> DataFrame:
+        months = reports.select("store_id", month_start("sale_date").alias("month_start"))
+        return checkpoint(months.distinct())
+
+    def _refreshed(self, totals: DataFrame, touched: DataFrame) -> DataFrame:
+        """The totals, with the touched store-months recomputed from booked rows and winners."""
+        months = self._totals.partitions_of(touched)
+        if not months:
+            return totals
+        dates = F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("sale_date")
+        partitions = self._ledger.partitions_of(touched.select("month_start").distinct().select(dates))
+        days = (
+            self._history.unionByName(self._ledger.read(partitions), allowMissingColumns=True)
+            .where(_in_months(months))
+            .withColumn("month_start", month_start("sale_date"))
+        )
+        concerned = join_lookup(days, touched, _STORE_MONTH, "left_semi")
+        fresh = restated_monthly_totals(concerned).withColumn("refreshed", F.lit(True))
+        return totals.join(touched, _STORE_MONTH, "left_anti").unionByName(fresh)
 
     def apply(self, reports: DataFrame) -> None:
-        """Refresh the store-months that the reports concern, from their booked rows and winners."""
-        winners = self._ledger.apply(reports)
-
-        def refresh(stored: DataFrame, touched: DataFrame) -> DataFrame:
-            first, last = touched.agg(F.min("month_start"), F.max("month_start")).first()
-            days = (
-                self._history.where(F.col("sale_date").between(first, F.last_day(F.lit(last))))
-                .unionByName(winners, allowMissingColumns=True)
-                .withColumn("month_start", month_start("sale_date"))
-            )
-            concerned = join_lookup(days, touched, _STORE_MONTH, "left_semi")
-            fresh = restated_monthly_totals(concerned).withColumn("refreshed", F.lit(True))
-            return stored.join(touched, _STORE_MONTH, "left_anti").unionByName(fresh)
-
-        store_months = reports.select("store_id", month_start("sale_date").alias("month_start"))
-        with cached(store_months.distinct()) as touched:
-            self._totals.merge(touched, refresh)
+        """Refresh the store-months that the reports concern."""
+        self._ledger.apply(reports)
+        self._totals.merge(self._store_months(reports), self._refreshed)
 
     def read(self) -> DataFrame:
         """The stored totals. ``refreshed`` tells whether any report concerned the store-month."""

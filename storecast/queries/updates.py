@@ -6,15 +6,19 @@ result. Run again with the same ``output_dir``, they take only the files that ar
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storecast import schemas
-from storecast.models import registry
+from storecast.models import evaluation, registry
 from storecast.plans import forecasting
 from storecast.plans.restatement import MonthlyTotals, RestatedHistory
 from storecast.queries import shared_sql as sql
 from storecast.runtime import job_folder
+from storecast.sources import files
 from storecast.sources.tables import read_history, read_inputs, read_stores, read_table, table_path
+from storecast.streaming.accuracy import ForecastAccuracy
 from storecast.streaming.history_feed import LatestWindows, WeeklySalesByStoreType
 from storecast.streaming.job import file_stream
 from storecast.streaming.report_feed import CleanedReports, DailyTotals, GrowthRates
@@ -29,11 +33,16 @@ def _history_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_stream(spark, table_path(data_dir, "store_history"), schemas.HISTORY)
 
 
+def _history_files(spark: SparkSession, data_dir: str) -> dict:
+    return files.fingerprint(spark, table_path(data_dir, "store_history"))
+
+
 def upsert_day_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge late and restated reports into a stored copy of the history, and return its rows."""
-    table = RestatedHistory(read_history(spark, data_dir), job_folder(spark, output_dir, "history"))
+    folder = job_folder(spark, output_dir, "history")
+    table = RestatedHistory(read_history(spark, data_dir), folder, _history_files(spark, data_dir))
     table.apply(read_table(spark, data_dir, "day_reports"))
     return table.read()
 
@@ -48,7 +57,8 @@ def incremental_monthly_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Each store's stored monthly totals, refreshed only where reports touch them."""
-    totals = MonthlyTotals(read_history(spark, data_dir), job_folder(spark, output_dir, "monthly"))
+    folder = job_folder(spark, output_dir, "monthly")
+    totals = MonthlyTotals(read_history(spark, data_dir), folder, _history_files(spark, data_dir))
     totals.apply(read_table(spark, data_dir, "day_reports"))
     return totals.read()
 
@@ -145,9 +155,19 @@ def stream_forecast_scoring(
     folder = job_folder(spark, output_dir, "scoring")
     models = f"{folder}/{forecasting.MODELS}"
     history, horizon, stores = read_inputs(spark, data_dir)
-    model_path = registry.latest_model_path(spark, models)
+    model_path = registry.model_in_service(spark, models)
     if model_path is None:
         forest, _ = forecasting.train_forest(history, horizon, stores)
         model_path = forest.save(models)
     arriving = file_stream(spark, table_path(data_dir, "store_horizon"), schemas.HORIZON)
     return ForecastScoring(model_path, stores, folder).catch_up(arriving)
+
+
+def stream_forecast_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The forecast of the last six weeks against arriving reports, with each date's errors."""
+    history, stores = read_history(spark, data_dir), read_stores(spark, data_dir)
+    forecast = partial(evaluation.holdout_forecast, history, stores)
+    job = ForecastAccuracy(spark, forecast, job_folder(spark, output_dir, "accuracy"))
+    return job.catch_up(_report_feed(spark, data_dir))

@@ -13,6 +13,7 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -41,19 +42,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Size, file count and time of writing of a table: enough to notice that it changed.
-
-    Object stores keep no time for a folder, so a folder's time is that of its ``_SUCCESS`` file.
-    """
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    dated = location if system.isFile(location) else location.suffix("/_SUCCESS")
-    return {
-        "path": system.makeQualified(location).toString(),
-        "bytes": content.getLength(),
-        "files": content.getFileCount(),
-        "written": system.exists(dated) and system.getFileStatus(dated).getModificationTime(),
-    }
+    """A table's size, and a digest of its files' names, sizes and times. No file is opened."""
+    listing = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    size, digest = listing.agg(F.sum("length"), digest).first()
+    return {"bytes": size or 0, "digest": digest}
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

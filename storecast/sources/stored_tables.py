@@ -1,44 +1,52 @@
-"""Plain Parquet tables that jobs keep up to date, and that come through a stop at any point.
+"""Parquet tables that jobs keep up to date, and that come through a stop at any point.
 
 Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storecast.functions.dates import ANY_MONDAY, month_number
 from storecast.operators.frames import literal_table
 from storecast.sources import files
 
 # Names a change: the id of a micro-batch, or any unique text.
 Label = int | str
 
+DEFAULT_PARTITION_DAYS = 7
+
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return literal_table(spark, [], schema.toNullable().toDDL())
 
 
-def _read_folder(spark: SparkSession, path: str, schema: StructType, partition: str) -> DataFrame:
-    return spark.read.schema(f"{schema.toDDL()}, {partition} bigint").parquet(path)
+@dataclass(frozen=True)
+class _Manifest:
+    """One version of a table: its latest change, its origin and each partition's live slot."""
+
+    version: int = 0
+    change: Label | None = None
+    origin: Any = None
+    slots: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table in ``<folder>/rows`` whose changes rewrite only the partitions that they touch.
+    """A table whose changes write the partitions that they touch once, and no others.
 
     ``partition_of`` computes a row's partition, an integer, and ``partition`` names it.
 
-    Spark replaces a partition by removing it and then moving the new one in, and a stop between
-    the two would lose it. So the new partitions are first written to ``<folder>/staged``. A change
-    that was staged but not marked as published is published again by the next merge. Until then,
-    ``read`` takes its partitions from where they are staged. The first rows have nothing to lose
-    and are written directly; the table counts as empty until they are marked as published.
+    A partition has two folders, ``rows/<partition>=<n>/slot=0`` and ``slot=1``, and a manifest
+    says which is live. A change goes to the idle ones and takes effect with the next manifest. The
+    manifest alternates between two files in the same way. A stop at any point therefore leaves the
+    last version whole, and no more than two versions of a partition are ever kept.
     """
 
     spark: SparkSession
@@ -47,23 +55,39 @@ class MergedTable:
     partition: str
     partition_of: Column
 
-    def create(self, rows: DataFrame) -> None:
-        """Store the first rows, unless an earlier run already stored them completely."""
-        if self._is_new():
-            self._commit(rows, "created")
-
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of the given ones."""
-        if self._is_new():
+    @property
+    def origin(self) -> Any:
+        """What ``rebuild`` was last told of the table's source; None for a new table."""
+        return self._manifest().origin
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The stored rows, of all partitions or of the given ones. They outlast one more change."""
+        paths = [
+            f"{self.folder}/rows/{self.partition}={number}/slot={slot}"
+            for number, slot in self._manifest().slots.items()
+            if partitions is None or int(number) in partitions
+        ]
+        if not paths:
             return _no_rows(self.spark, self.schema)
-        rows = self._read("rows")
-        if self._unpublished() is not None:
-            staged = self._read("staged")
-            replaced = F.col(self.partition).isin(self._partitions_of(staged))
-            rows = rows.where(~replaced).unionByName(staged)
-        if partitions is not None:
-            rows = rows.where(F.col(self.partition).isin(list(partitions)))
-        return rows.select(self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that some rows fall in."""
+        return sorted(row[0] for row in rows.select(self.partition_of).distinct().collect())
+
+    def rebuild(self, rows: DataFrame, origin: Any) -> None:
+        """Replace the whole table. ``origin`` is a JSON value that identifies its source."""
+        current = self._manifest()
+        slots = self._write_idle_slots(rows, current)
+        self._switch(current, slots=slots, origin=origin)
+
+    def replace(
+        self, partitions: Collection[int], rows: DataFrame, change_id: Label | None = None
+    ) -> None:
+        """Make ``rows`` the whole content of the given partitions."""
+        current = self._manifest()
+        kept = {name: slot for name, slot in current.slots.items() if int(name) not in partitions}
+        self._switch(current, slots=kept | self._write_idle_slots(rows, current), change=change_id)
 
     def merge(
         self,
@@ -76,51 +100,46 @@ class MergedTable:
         Give a ``change_id`` if combining twice would do harm: a repeat of the latest change is then
         ignored. Returns the touched partitions.
         """
-        self._publish_staged()
-        touched = self._partitions_of(changes)
-        label = uuid.uuid4().hex if change_id is None else change_id
-        if touched and self._marker("published") != label:
-            self._commit(combine(self.read(touched), changes), label)
+        touched = self.partitions_of(changes)
+        if touched and (change_id is None or change_id != self._manifest().change):
+            self.replace(touched, combine(self.read(touched), changes), change_id)
         return touched
 
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return sorted(row[0] for row in rows.select(self.partition_of).distinct().collect())
-
-    def _commit(self, rows: DataFrame, label: Label) -> None:
-        partition = self.partition_of.cast("bigint").alias(self.partition)
-        # Rebalancing gives each partition few files, yet splits a large one over many tasks.
-        clustered = rows.select(*self.schema.names, partition).hint("rebalance", self.partition)
-        if self._is_new():
-            self._publish(clustered, "static", label)
-        else:
-            clustered.write.mode("overwrite").parquet(f"{self.folder}/staged")
-            self._mark("staged", label)
-            self._publish_staged()
-
-    def _publish_staged(self) -> None:
-        if (label := self._unpublished()) is not None:
-            self._publish(self._read("staged"), "dynamic", label)
-
-    def _publish(self, rows: DataFrame, mode: str, label: Label) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.partitionBy(self.partition).parquet(f"{self.folder}/rows")
-        self._mark("published", label)
-
-    def _read(self, name: str) -> DataFrame:
-        return _read_folder(self.spark, f"{self.folder}/{name}", self.schema, self.partition)
-
-    def _is_new(self) -> bool:
-        return self._marker("published") is None and self._marker("staged") is None
-
-    def _unpublished(self) -> Label | None:
-        staged = self._marker("staged")
-        return None if staged == self._marker("published") else staged
-
-    def _marker(self, name: str) -> Label | None:
-        return files.read_marker(self.spark, f"{self.folder}/{name}.json")
-
-    def _mark(self, name: str, label: Label) -> None:
-        files.write_json(self.spark, f"{self.folder}/{name}.json", label)
+    def _write_idle_slots(self, rows: DataFrame, current: _Manifest) -> dict[str, int]:
+        """Write the rows beside the live ones, and return the slots that got any."""
+        partition, written = F.col(self.partition), Observation()
+        first_is_live = [int(name) for name, slot in current.slots.items() if slot == 0]
+        placed = (
+            rows.select(*self.schema.names, self.partition_of.cast("bigint").alias(self.partition))
+            # Rebalancing gives each partition few files, yet splits a large one over many tasks.
+            .hint("rebalance", self.partition)
+            .withColumn("slot", partition.isin(first_is_live).cast("int"))
+            .observe(written, F.collect_set(partition).alias("partitions"))
+        )
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self.partition, "slot").parquet(f"{self.folder}/rows")
+        return {str(number): int(number in first_is_live) for number in written.get["partitions"]}
+
+    def _manifest(self) -> _Manifest:
+        found = (files.read_marker(self.spark, f"{self.folder}/manifest-{n}.json") for n in (0, 1))
+        whole = [_Manifest(**document) for document in found if document]
+        return max(whole, key=lambda manifest: manifest.version, default=_Manifest())
+
+    def _switch(self, current: _Manifest, **changed: Any) -> None:
+        version = current.version + 1
+        document = asdict(current) | changed | {"version": version}
+        files.write_json(self.spark, f"{self.folder}/manifest-{version % 2}.json", document)
+
+
+def table_by_date(spark: SparkSession, folder: str, schema: StructType, days: int) -> MergedTable:
+    """A table with a partition for every ``days`` consecutive values of ``sale_date``.
+
+    Fewer days mean that less is rewritten, but in more files: take 1 once a day's rows fill a file.
+    The first run's number stays. A partition is named after its first date, as ``from=yyyyMMdd``.
+    """
+    fixed = files.remembered(spark, f"{folder}/days.json", lambda: days)
+    first = F.date_sub("sale_date", F.pmod(F.datediff("sale_date", F.lit(ANY_MONDAY)), F.lit(fixed)))
+    return MergedTable(spark, folder, schema, "from", month_number(first) * 100 + F.day(first))
 
 
 @dataclass(frozen=True)
@@ -139,7 +158,8 @@ class AppendedTable:
         """The stored rows, of all batches or of those before the given one."""
         if not files.exists(self.spark, f"{self.folder}/rows"):
             return _no_rows(self.spark, self.schema)
-        rows = _read_folder(self.spark, f"{self.folder}/rows", self.schema, "batch")
+        reader = self.spark.read.schema(f"{self.schema.toDDL()}, batch bigint")
+        rows = reader.parquet(f"{self.folder}/rows")
         if before_batch is not None:
             rows = rows.where(F.col("batch") < before_batch)
         return rows.select(self.schema.names)

@@ -43,6 +43,16 @@ def table_by_store(spark: SparkSession, folder: str, ddl: str, buckets: int) ->
     return MergedTable(spark, folder, StructType.fromDDL(ddl), "bucket", bucket)
 
 
+def table_by_year(spark: SparkSession, folder: str, ddl: str) -> MergedTable:
+    """A table for one row per ``sale_date``, so that a partition has at most 366."""
+    return MergedTable(spark, folder, StructType.fromDDL(ddl), "year", F.year("sale_date"))
+
+
+def replace_dates(table: MergedTable, fresh: DataFrame) -> None:
+    """Store rows in the place of those with the same ``sale_date``."""
+    table.merge(fresh, lambda old, new: old.join(new, "sale_date", "left_anti").unionByName(new))
+
+
 class StreamJob(ABC):
     """A job that owns ``folder``. Started again on the same folder, it resumes where it stopped."""
 

@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storecast.functions.dates import month_number
 from storecast.operators.corrections import daily_totals, winning_reports
 from storecast.operators.joins import join_stores
 from storecast.operators.outliers import Fences, exact_fences, winsorize
 from storecast.operators.series import with_growth
 from storecast.plans.restatement import ReportLedger
+from storecast.runtime import checkpoint
 from storecast.schemas import MEASURES, STORE_DAY
 from storecast.sources import files
-from storecast.sources.stored_tables import AppendedTable, MergedTable
-from storecast.streaming.job import DEFAULT_BUCKETS, StreamJob, table_by_store
+from storecast.sources.stored_tables import DEFAULT_PARTITION_DAYS, AppendedTable, table_by_date
+from storecast.streaming.job import (
+    DEFAULT_BUCKETS,
+    StreamJob,
+    replace_dates,
+    table_by_store,
+    table_by_year,
+)
 
 
 class DailyTotals(StreamJob):
@@ -26,29 +32,28 @@ class DailyTotals(StreamJob):
 
     _SCHEMA = "sale_date date, store_count bigint, total_sales bigint, total_customers bigint"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_days: int = DEFAULT_PARTITION_DAYS
+    ) -> None:
         super().__init__(folder)
-        self._ledger = ReportLedger(spark, f"{folder}/winning_reports")
-        self._totals = MergedTable(
-            spark, f"{folder}/totals", StructType.fromDDL(self._SCHEMA), "year", F.year("sale_date")
-        )
+        self._ledger = ReportLedger(spark, f"{folder}/winning_reports", partition_days)
+        self._totals = table_by_year(spark, f"{folder}/totals", self._SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        fresh = daily_totals(self._ledger.apply(batch))
-        months = batch.select(month_number("sale_date").alias("month")).distinct()
-
-        def replace_months(stored: DataFrame, _: DataFrame) -> DataFrame:
-            kept = stored.join(months, month_number("sale_date") == F.col("month"), "left_anti")
-            return kept.unionByName(fresh)
-
-        self._totals.merge(batch, replace_months)
+        winners = self._ledger.read(self._ledger.apply(batch))
+        replace_dates(self._totals, checkpoint(daily_totals(winners)))
 
     def read(self) -> DataFrame:
         return self._totals.read()
 
 
 class GrowthRates(StreamJob):
-    """Each store's growth over its previous reported day. A late day revises the one after it."""
+    """Each store's growth over its previous reported day. A late day revises the one after it.
+
+    The table is partitioned by date. A store's previous and next day can be any distance away, so
+    a second table lists, per store, the partitions in which it has sales. A batch reads only its
+    own partitions and these neighbours, and recomputes only the stores that it concerns.
+    """
 
     _SCHEMA = (
         "store_id bigint, sale_date date, sales bigint, previous_date date, growth_rate double, "
@@ -56,17 +61,56 @@ class GrowthRates(StreamJob):
     )
     _REPORT = (*STORE_DAY, "sales", "report_id", "received_at")
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, partition_days: int = DEFAULT_PARTITION_DAYS
+    ) -> None:
         super().__init__(folder)
-        self._days = table_by_store(spark, f"{folder}/growth", self._SCHEMA, buckets)
-
-    def _combine(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
-        reports = stored.select(*self._REPORT).unionByName(batch.select(*self._REPORT))
-        # A winner without sales stays in the table, or an older report could come late and win.
-        return with_growth(winning_reports(reports), "sales")
+        schema, listing = StructType.fromDDL(self._SCHEMA), "store_id bigint, parts array<bigint>"
+        self._days = table_by_date(spark, f"{folder}/growth", schema, partition_days)
+        self._listing = table_by_store(spark, f"{folder}/listing", listing, DEFAULT_BUCKETS)
+
+    def _stores_after(self, batch: DataFrame, winners: DataFrame) -> DataFrame:
+        """Per store of the batch, its ``changed`` partitions and all ``parts`` with sales now."""
+        parts = F.collect_set(self._days.partition_of.cast("bigint"))
+        changed = batch.groupBy("store_id").agg(parts.alias("changed"))
+        filled = winners.dropna(subset="sales").groupBy("store_id").agg(parts.alias("filled"))
+        listed = self._listing.read(self._listing.partitions_of(batch))
+        untouched = F.array_except(F.coalesce("parts", F.array()), "changed")
+        now = F.array_union(untouched, F.coalesce("filled", F.array()))
+        stores = changed.join(filled, "store_id", "left").join(listed, "store_id", "left")
+        return checkpoint(stores.select("store_id", "changed", now.alias("parts")))
+
+    @staticmethod
+    def _concerned(stores: DataFrame) -> DataFrame:
+        """Rows (store, ``part``): changed and next ones are ``revised``, previous ones only read."""
+        own = F.col("part")
+        before = F.array_max(F.filter("parts", lambda other: other < own))
+        after = F.array_min(F.filter("parts", lambda other: other > own))
+        around = F.posexplode(F.array(before, own, after)).alias("place", "part")
+        parts = stores.withColumn("part", F.explode("changed")).select("store_id", around).dropna()
+        return parts.groupBy("store_id", "part").agg((F.max("place") > 0).alias("revised"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.merge(batch, self._combine)
+        touched = self._days.partitions_of(batch)
+        reports = self._days.read(touched).unionByName(batch.select(*self._REPORT), True)
+        # A winner without sales stays in the table, or an older report could come late and win.
+        winners = checkpoint(winning_reports(reports))
+        stores = self._stores_after(batch, winners)
+        concerned = self._concerned(stores)
+        parts = dict(concerned.groupBy("part").agg(F.bool_or("revised")).collect())
+        rewritten = [part for part, is_revised in parts.items() if is_revised]
+
+        rows = winners.unionByName(self._days.read(parts.keys() - touched))
+        rows = rows.withColumn("part", self._days.partition_of)
+        revised = with_growth(rows.join(concerned, ["store_id", "part"]), "sales").where("revised")
+        others = rows.where(F.col("part").isin(rewritten)).join(
+            concerned.where("revised"), ["store_id", "part"], "left_anti"
+        )
+        self._days.replace(rewritten, revised.unionByName(others, allowMissingColumns=True))
+        # Last, because a repeated batch comes to the same result from the listing before it.
+        self._listing.merge(
+            stores, lambda old, new: old.join(new, "store_id", "left_anti").union(new[old.columns])
+        )
 
     def read(self) -> DataFrame:
         return self._days.read().where(F.col("sales").isNotNull()).drop("report_id", "received_at")

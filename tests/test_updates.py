@@ -1,27 +1,42 @@
 """Stored tables must end up the same however their input is batched, ordered or interrupted."""
 
 import itertools
-import shutil
+from collections import defaultdict
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from storecast import schemas
 from storecast.models.forest import ForestSettings
+from storecast.operators.frames import literal_table
 from storecast.plans.forecasting import score_saved_forest, train_forest
 from storecast.plans.restatement import MonthlyTotals, RestatedHistory
 from storecast.queries import updates
+from storecast.queries.catalog import sql_statement
 from storecast.sources import files
 from storecast.sources.stored_tables import MergedTable
 from storecast.sources.tables import TABLE_SCHEMAS, read_history, read_inputs, read_stores
+from storecast.streaming.accuracy import ForecastAccuracy
 from storecast.streaming.history_feed import LatestWindows, WeeklySalesByStoreType
 from storecast.streaming.job import file_stream
 from storecast.streaming.report_feed import CleanedReports, DailyTotals, GrowthRates
 from storecast.streaming.scoring import ForecastScoring
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import LAST_DAY, arrow_table, frame
+from tests.samples import (
+    LAST_DAY,
+    arrow_table,
+    days,
+    frame,
+    history_of,
+    series_records,
+    write_tables,
+)
+
+LAST_WEEK = "from=20220103"
 
 BATCH_TABLES = {
     "history": (RestatedHistory, updates.UPSERT_DAY_REPORTS_SQL),
@@ -39,39 +54,101 @@ def test_reports_can_come_in_any_order_and_twice(spark, untidy, untidy_dir, tmp_
     assert_matches_sql(table.read(), statement, untidy_dir)
 
 
+def stored_files(folder):
+    return set(folder.glob("**/rows/*/*/*.parquet"))
+
+
+def partitions_of(paths):
+    return {path.parent.parent.name for path in paths}
+
+
+@pytest.fixture
+def last_days_reports(untidy):
+    return [report for report in untidy["day_reports"] if report["sale_date"] == LAST_DAY]
+
+
 @pytest.mark.parametrize("kind", BATCH_TABLES)
-def test_only_the_reported_month_is_rewritten(spark, untidy, untidy_dir, tmp_path, kind):
+def test_only_the_reported_partitions_are_rewritten(
+    spark, last_days_reports, untidy_dir, tmp_path, kind
+):
     table = BATCH_TABLES[kind][0](read_history(spark, untidy_dir), str(tmp_path))
-    before = set(tmp_path.glob("**/rows/*/*.parquet"))
-    latest = [report for report in untidy["day_reports"] if report["sale_date"] == LAST_DAY]
-    table.apply(frame(spark, latest, schemas.DAY_REPORTS))
-    changed = before ^ set(tmp_path.glob("**/rows/*/*.parquet"))
-    assert {path.parent.name for path in changed} == {f"month={LAST_DAY:%Y%m}"}
+    before = stored_files(tmp_path)
+    table.apply(frame(spark, last_days_reports, schemas.DAY_REPORTS))
+    changed = partitions_of(before ^ stored_files(tmp_path))
+    assert LAST_WEEK in changed and changed <= {LAST_WEEK, f"month={LAST_DAY:%Y%m}"}
+
+
+@pytest.mark.parametrize(("job", "table"), [(DailyTotals, "winning_reports"), (GrowthRates, "growth")])
+def test_a_days_reports_write_their_week_once_and_leave_the_other_files(
+    spark, untidy, last_days_reports, tmp_path, job, table
+):
+    running, reports = job(spark, str(tmp_path)), untidy["day_reports"]
+    earlier = [report for report in reports if report["sale_date"] < LAST_DAY]
+    running.apply(frame(spark, earlier, schemas.DAY_REPORTS), 0)
+    before = stored_files(tmp_path / table)
+    running.apply(frame(spark, last_days_reports, schemas.DAY_REPORTS), 1)
+    written = set((tmp_path / table).glob("**/*.parquet")) ^ before
+    assert partitions_of(written) == {LAST_WEEK} and len(partitions_of(before)) > 8
+    week = {(r["store_id"], r["sale_date"]) for r in reports if (LAST_DAY - r["sale_date"]).days < 7}
+    assert sum(pq.read_metadata(path).num_rows for path in written) == len(week)
+
+
+def test_growth_is_revised_across_any_gap_between_partitions(spark, tmp_path):
+    job, numbers = GrowthRates(spark, str(tmp_path)), itertools.count()
+
+    def report(*figures):
+        records = [
+            {"store_id": store, "sale_date": date(2021, month, 1), "sales": sales}
+            | {"report_id": next(numbers), "received_at": datetime(2022, 1, 1)}
+            for store, month, sales in figures
+        ]
+        job.apply(frame(spark, records, schemas.DAY_REPORTS), 0)
+        return {(row.store_id, row.sale_date.month): row.growth_rate for row in job.read().collect()}
 
+    other = {(2, 3): None, (2, 9): 1}
+    first = report((1, 1, 100), (1, 9, 400), (2, 3, 10), (2, 9, 20))
+    assert first == other | {(1, 1): None, (1, 9): 3}
+    assert report((1, 5, 50)) == other | {(1, 1): None, (1, 5): -0.5, (1, 9): 7}
+    assert report((1, 5, None)) == first
+    assert report((1, 1, None), (1, 12, 100)) == other | {(1, 9): None, (1, 12): -0.75}
 
-def test_a_stop_while_swapping_partitions_loses_nothing(spark, untidy_dir, tmp_path, monkeypatch):
-    table = RestatedHistory(read_history(spark, untidy_dir), str(tmp_path))
 
-    def lose_a_partition_and_stop(*_):
-        shutil.rmtree(tmp_path / "rows" / f"month={LAST_DAY:%Y%m}")
-        raise RuntimeError("stopped")
+@pytest.mark.parametrize("query", [updates.upsert_day_reports, updates.incremental_monthly_totals])
+def test_a_rerun_on_a_changed_history_equals_a_full_recomputation(spark, untidy, tmp_path, query):
+    """The first run sees other sales, an extra month and half the reports; the second the rest."""
+    recent = [row for row in untidy["store_history"] if (LAST_DAY - row["sale_date"]).days < 90]
+    outdated = [row | {"sales": 7} for row in recent] + series_records([5])
+    data, output = write_tables(tmp_path / "data", {}), str(tmp_path / "output")
+    for part, history in enumerate((outdated, recent)):
+        tables = {"store_history": history, "day_reports": untidy["day_reports"][part::2]}
+        for name, rows in tables.items():
+            path = f"{data}/{name}.parquet/part-0.parquet"
+            pq.write_table(arrow_table(rows, TABLE_SCHEMAS[name]), path)
+        result = query(spark, data, output)
+    everything = write_tables(tmp_path / "everything", untidy | {"store_history": recent})
+    assert_matches_sql(result, sql_statement(query), everything)
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(MergedTable, "_publish", lose_a_partition_and_stop)
-        updates.upsert_day_reports(spark, untidy_dir, str(tmp_path))
-    assert_matches_sql(table.read(), updates.UPSERT_DAY_REPORTS_SQL, untidy_dir)
 
-    rerun = updates.upsert_day_reports(spark, untidy_dir, str(tmp_path))
-    as_plain_parquet = spark.read.parquet(f"{tmp_path}/rows").select(rerun.columns)
-    assert_matches_sql(as_plain_parquet, updates.UPSERT_DAY_REPORTS_SQL, untidy_dir)
+def test_a_derived_history_is_told_from_the_one_it_came_from(spark, tmp_path):
+    history = history_of(spark, {1: [10, 20]})
+    for factor in (1, 2, 2):
+        totals = MonthlyTotals(history.withColumn("sales", history.sales * factor), str(tmp_path))
+        assert totals.read().first().total_sales == 30 * factor
+    assert len(stored_files(tmp_path)) == 2
 
 
-@pytest.mark.parametrize("stop_at", range(5))
-def test_sums_come_through_a_stop_while_any_marker_is_written(
-    spark, untidy, untidy_dir, tmp_path, monkeypatch, stop_at
+@pytest.mark.parametrize("stop_at", range(3))
+@pytest.mark.parametrize("name", ["weekly", "growth"])
+def test_tables_come_through_a_stop_while_a_manifest_is_written(
+    spark, untidy, untidy_dir, tmp_path, monkeypatch, name, stop_at
 ):
-    """Three batches write five markers. One is left half-written, and its batch is repeated."""
-    job = WeeklySalesByStoreType(read_stores(spark, untidy_dir), str(tmp_path))
+    """One manifest is left half-written after its rows were stored, and the batch is repeated."""
+    if name == "weekly":
+        job = WeeklySalesByStoreType(read_stores(spark, untidy_dir), str(tmp_path))
+        feed, statement = "store_history", updates.STREAM_WEEKLY_BY_STORE_TYPE_SQL
+    else:
+        job = GrowthRates(spark, str(tmp_path))
+        feed, statement = "day_reports", updates.STREAM_GROWTH_RATE_SQL
     writes, write_json = itertools.count(), files.write_json
 
     def write_or_stop(session, path, document):
@@ -83,14 +160,32 @@ def test_sums_come_through_a_stop_while_any_marker_is_written(
     monkeypatch.setattr(files, "write_json", write_or_stop)
     stops = 0
     for batch_id in range(3):
-        batch = frame(spark, untidy["store_history"][batch_id::3], schemas.HISTORY)
+        batch = frame(spark, untidy[feed][batch_id::3], TABLE_SCHEMAS[feed])
         try:
             job.apply(batch, batch_id)
         except RuntimeError:
             stops += 1
             job.apply(batch, batch_id)
     assert stops == 1
-    assert_matches_sql(job.read(), updates.STREAM_WEEKLY_BY_STORE_TYPE_SQL, untidy_dir)
+    assert_matches_sql(job.read(), statement, untidy_dir)
+
+
+def test_a_stop_before_the_switch_leaves_the_last_version_whole(spark, tmp_path, monkeypatch):
+    table = RestatedHistory(history_of(spark, {1: [10, 20]}), str(tmp_path))
+
+    def restate(sales):
+        (day,) = series_records([sales])
+        sent = day | {"report_id": sales, "received_at": datetime(2022, 1, 1)}
+        table.apply(frame(spark, [sent], schemas.DAY_REPORTS))
+
+    restate(11)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(MergedTable, "_switch", lambda *_, **__: 1 / 0)
+        restate(12)
+    assert sorted(row.sales for row in table.read().collect()) == [11, 20]
+    restate(13)
+    assert sorted(row.sales for row in table.read().collect()) == [13, 20]
+    assert len(stored_files(tmp_path)) == 2
 
 
 def run_with_a_stop(spark, open_job, records, schema, folder):
@@ -150,7 +245,7 @@ def test_streams_resume_without_lost_or_doubled_rows(spark, untidy, untidy_dir,
 def test_a_running_stream_picks_up_files_as_they_arrive(spark, untidy, untidy_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = GrowthRates(spark, str(tmp_path / "job"), buckets=3)
+    job = GrowthRates(spark, str(tmp_path / "job"), partition_days=30)
     running = job.start(file_stream(spark, str(inbox), schemas.DAY_REPORTS), every="1 second")
     try:
         for part in (0, 1):
@@ -176,3 +271,34 @@ def test_streamed_forecasts_equal_those_of_one_batch(spark, untidy, untidy_dir,
         tmp_path,
     )
     assert_same_rows(streamed.toArrow(), score_saved_forest(model, horizon, stores).toArrow())
+
+
+def test_a_published_forecast_stays_and_its_errors_follow_the_winning_reports(
+    spark, untidy, tmp_path
+):
+    dates, levels = days(LAST_DAY - timedelta(days=29), 30), iter([(3000.0, 5000.0)])
+
+    def forecast():
+        rows = itertools.product((1, 2, 3), dates, next(levels))
+        return literal_table(spark, rows, "store_id bigint, sale_date date, predicted_sales double")
+
+    reports = untidy["day_reports"]
+    rows = run_with_a_stop(
+        spark,
+        lambda folder: ForecastAccuracy(spark, forecast, folder),
+        reports,
+        schemas.DAY_REPORTS,
+        tmp_path,
+    ).collect()
+
+    in_order = sorted(reports, key=lambda report: (report["received_at"], report["report_id"]))
+    winners = {(report["store_id"], report["sale_date"]): report["sales"] for report in in_order}
+    expected, errors = [], defaultdict(list)
+    for (store, day), sales in winners.items():
+        if store <= 3 and day in dates and sales is not None:
+            expected.append((store, day, sales, 4000))
+            errors[day].append(sales - 4000)
+    assert sorted(row[:4] for row in rows) == sorted(expected)
+    for row in rows:
+        own = np.array(errors[row.sale_date])
+        assert row[4:] == pytest.approx((np.abs(own).mean(), np.sqrt(np.square(own).mean())))
