@@ -6,6 +6,7 @@ and scoring therefore share one layout, and no later row can influence a model.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
@@ -16,7 +17,14 @@ from pyspark.sql import functions as F
 
 from storecast.functions.dates import month_period
 from storecast.functions.numeric import total
-from storecast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, all_days
+from storecast.operators.features import (
+    CATEGORICAL_FEATURES,
+    DAY_FEATURES,
+    NUMERIC_FEATURES,
+    STORE_FEATURES,
+    FeatureSet,
+    all_days,
+)
 from storecast.operators.frames import labelled_copies, literal_table, stack
 from storecast.operators.subtotals import subtotal_with_stores
 from storecast.runtime import run_together
@@ -26,9 +34,6 @@ LABEL = "sales"
 # The category of a missing value. It has an indicator of its own, after all others.
 MISSING_CATEGORY = "nan"
 
-# Every row carries every indicator. More than this means that free text got into a coded column.
-MAX_INDICATORS = 10_000
-
 _ALL_FEATURES = frozenset((*NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
 
 
@@ -36,47 +41,58 @@ def _category(feature: str) -> Column:
     return F.coalesce(feature, F.lit(MISSING_CATEGORY))
 
 
-def _each_category() -> Column:
-    categories = {feature: _category(feature) for feature in CATEGORICAL_FEATURES}
+def _each_category(features: Collection[str] = _ALL_FEATURES) -> Column:
+    categories = {name: _category(name) for name in CATEGORICAL_FEATURES if name in features}
     return labelled_copies(categories, "feature", "category")
 
 
-def _moments(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ``feature``, with the fields of ``Moments``. An empty table gives no rows.
+def _literal_array(values: Sequence, kind: str) -> Column:
+    """A constant array of any length, as a single expression."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
+
+
+def _moments(features: FeatureSet) -> DataFrame:
+    """The fields of ``Moments`` for the label and each numeric ``feature``, merged from subtotals.
 
-    The columns are turned into rows first. A hundred aggregates side by side would generate a
-    method too large for the JVM to compile, and run several times slower.
+    An empty table gives no rows.
     """
-    numbers = ", ".join(f"double({name})" for name in columns)
-    low, high = F.min("value"), F.max("value")
+
+    def parts_of(counts: DataFrame) -> DataFrame:
+        numbers = {n: F.col(n).cast("double") for n in NUMERIC_FEATURES if n in counts.columns}
+        values = counts.select("row_count", labelled_copies(numbers, "feature", "value"))
+        return values.selectExpr("feature", "row_count", "value", "0D", "value", "value")
+
+    sales = features.per_day.select(F.lit(LABEL).alias("feature"), f"{LABEL}.*")
+    parts = sales.union(parts_of(features.per_day)).union(parts_of(features.per_store))
+    count, mean, low, high = F.col("count"), F.col("mean"), F.min("low"), F.max("high")
+    parts = parts.where(mean.isNotNull())
+    centres = parts.groupBy("feature").agg((F.sum(count * mean) / F.sum(count)).alias("centre"))
+    variance = F.sum(count * (F.col("variance") + (mean - F.col("centre")) ** 2)) / F.sum(count)
     # Merging partial sums leaves a trace of spread in a constant column; scaling would blow it up.
     constant = low == high
+    # One row per feature, which bounds the broadcast.
     return (
-        features.selectExpr(f"posexplode(array({numbers})) AS (feature, value)")
+        parts.join(F.broadcast(centres), "feature")
         .groupBy("feature")
         .agg(
-            F.count("value").alias("value_count"),
-            F.when(constant, low).otherwise(F.avg("value")).alias("mean_value"),
-            F.when(constant, 0.0).otherwise(F.stddev_pop("value")).alias("std_value"),
+            F.sum(count).alias("value_count"),
+            F.when(constant, low).otherwise(F.max("centre")).alias("mean_value"),
+            F.when(constant, 0.0).otherwise(F.sqrt(variance)).alias("std_value"),
             low.alias("min_value"),
             high.alias("max_value"),
         )
-        .withColumn("feature", F.get(F.lit(list(columns)), F.col("feature")))
     )
 
 
-def scaler_statistics(features: DataFrame) -> DataFrame:
+def scaler_statistics(features: FeatureSet) -> DataFrame:
     """Count, mean and population deviation of each numeric input, per ``dataset``."""
     columns = {"history": (LABEL, *NUMERIC_FEATURES), "horizon": NUMERIC_FEATURES}
     expected = literal_table(
-        features.sparkSession,
+        features.rows.sparkSession,
         [(dataset, name) for dataset, names in columns.items() for name in names],
         "dataset string, feature string",
     )
-    found = {
-        dataset: _moments(features.where(F.col("dataset") == dataset), names)
-        for dataset, names in columns.items()
-    }
+    found = {dataset: _moments(features.only(dataset)) for dataset in columns}
     return (
         expected.join(stack(found, "dataset"), expected.columns, "left")
         .fillna({"value_count": 0})
@@ -136,22 +152,26 @@ class Moments:
         return f"({value} - double('{self.mean_value}')) / double('{self.std_value or 1.0}')"
 
     def filled_score_sql(self, value: str) -> str:
-        """The same with null taken as the maximum. Without training values, it is always 0."""
+        """The same with null taken as the maximum. Without training values, it is always 0.
+
+        The last digits of a sum depend on the order of its terms, and could tip a value that lies
+        right on a tree's threshold. So a model's inputs take mean and deviation in single precision.
+        """
         if not self.value_count:
             return "0D"
-        return self.score_sql(f"coalesce({value}, double('{self.max_value}'))")
+        mean, deviation = (f"float('{x}')" for x in (self.mean_value, self.std_value or 1.0))
+        return f"(coalesce({value}, double('{self.max_value}')) - {mean}) / {deviation}"
 
 
-def _fit_numbers(features: DataFrame) -> dict[str, Moments]:
-    columns = (LABEL, *NUMERIC_FEATURES)
-    found = {name: Moments(*moments) for name, *moments in _moments(features, columns).collect()}
-    return {name: found.get(name, Moments()) for name in columns}
+def _fit_numbers(features: FeatureSet) -> dict[str, Moments]:
+    found = {name: Moments(*moments) for name, *moments in _moments(features).collect()}
+    return {name: found.get(name, Moments()) for name in (LABEL, *NUMERIC_FEATURES)}
 
 
-def _fit_categories(features: DataFrame) -> dict[str, list[str]]:
-    found = features.select(_each_category()).distinct().take(MAX_INDICATORS + 1)
-    if len(found) > MAX_INDICATORS:
-        raise ValueError(f"The coded columns hold more than {MAX_INDICATORS} different texts")
+def _fit_categories(features: FeatureSet) -> dict[str, list[str]]:
+    of_stores = features.per_store.select(_each_category(STORE_FEATURES))
+    of_days = features.per_day.select(_each_category(DAY_FEATURES))
+    found = of_stores.union(of_days).distinct().collect()
     found.sort(key=lambda row: (row.category == MISSING_CATEGORY, row.category))
     return {
         feature: [row.category for row in found if row.feature == feature]
@@ -167,11 +187,11 @@ class Encoding:
     categories: Mapping[str, Sequence[str]]
 
     @classmethod
-    def fit(cls, features: DataFrame) -> Encoding:
-        """Learn from the feature rows of the history. Only statistics and levels are collected."""
+    def fit(cls, features: FeatureSet) -> Encoding:
+        """Learn from the subtotals of training rows. Only statistics and levels are collected."""
         return cls(
             *run_together(
-                features.sparkSession,
+                features.rows.sparkSession,
                 lambda: _fit_numbers(features),
                 lambda: _fit_categories(features),
             )
@@ -192,13 +212,19 @@ class Encoding:
         """The feature and category of each model input. Numbers come first and have no category."""
         return [*((name, "") for name in NUMERIC_FEATURES), *self.levels]
 
-    def indicators(self, used: Collection[str] = _ALL_FEATURES) -> list[Column]:
-        """A 0 or 1 per level. A category that training never saw sets none."""
-        values = {feature: _category(feature) for feature in self.categories if feature in used}
-        return [
-            (values[feature] == category).cast("int") if feature in values else F.lit(0)
-            for feature, category in self.levels
-        ]
+    def indicators(self, kind: str = "int", used: Collection[str] = _ALL_FEATURES) -> Column:
+        """An array with a 0 or 1 per level. A category that training never saw sets none.
+
+        A feature's indicators are cut from a strip of zeros around a single one, at a place that
+        its level number gives. The plan is therefore as small for 10,000 levels as for two.
+        """
+        parts = []
+        for feature, levels in self.categories.items():
+            size = len(levels)
+            number = F.array_position(_literal_array(levels, "string"), _category(feature))
+            start = size + 2 - number.cast("int") if feature in used else 1
+            parts.append(F.slice(_literal_array([0] * size + [1] + [0] * size, kind), start, size))
+        return F.concat(*parts)
 
     def model_inputs(self, used: Collection[str] = _ALL_FEATURES) -> Column:
         """An array of all ``inputs``, filled and scaled.
@@ -209,7 +235,7 @@ class Encoding:
             F.expr(self.numbers[name].filled_score_sql(name) if name in used else "0D")
             for name in NUMERIC_FEATURES
         )
-        return F.array(*numbers, *self.indicators(used))
+        return F.concat(F.array(*numbers), self.indicators("double", used))
 
     def matrix(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, a ``z_`` column per number and the ``indicators`` as one array.
@@ -218,8 +244,7 @@ class Encoding:
         """
         scaled = (LABEL, *NUMERIC_FEATURES) if LABEL in keep else NUMERIC_FEATURES
         scores = (F.expr(f"{self.numbers[name].score_sql(name)} AS z_{name}") for name in scaled)
-        indicators = F.array(*self.indicators()).cast("array<int>")
-        return features.select(*keep, *scores, indicators.alias("indicators"))
+        return features.select(*keep, *scores, self.indicators().alias("indicators"))
 
     def one_hot(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and each indicator as a column of its own, for use outside Spark.
@@ -228,14 +253,13 @@ class Encoding:
         even if their case differs, the later one ends in its position.
         """
         columns, taken = [], set()
-        named = zip(self.indicator_names, self.indicators(), strict=True)
-        for position, (text, indicator) in enumerate(named, start=1):
+        for position, text in enumerate(self.indicator_names, start=1):
             name = re.sub(r"\W", "_", text, flags=re.ASCII)
             while name.lower() in taken:
                 name += f"_{position}"
             taken.add(name.lower())
-            columns.append(indicator.alias(name))
-        return features.select(*keep, *columns)
+            columns.append(f"element_at(indicators, {position}) AS {name}")
+        return features.withColumn("indicators", self.indicators()).selectExpr(*keep, *columns)
 
     def describe(self) -> dict[str, Any]:
         """The encoding as plain data for JSON."""

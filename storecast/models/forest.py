@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,21 +18,25 @@ from storecast.models import registry
 from storecast.models.encoding import LABEL, Encoding
 from storecast.operators.features import (
     NUMERIC_FEATURES,
-    attach_features,
+    FeatureSet,
     build_features,
     date_features,
+    with_date_features,
 )
 from storecast.operators.frames import literal_table
-from storecast.runtime import run_together, use_all_cores
-from storecast.schemas import STORE_DAY
+from storecast.operators.holidays import holiday_dates
+from storecast.operators.joins import join_stores
+from storecast.runtime import checkpoint, run_together
+from storecast.schemas import HISTORY
 
 # A band reaches this many deviations of the trees' predictions to either side. It shows how far
 # the trees disagree and promises no coverage.
 BAND_DEVIATIONS = 1.9
 
-# The split statistics of deeper forests outgrow the CPU caches. Sorting similar rows next to each
-# other, so that they update the same nodes, then saves more than the sort costs.
-_SHALLOW_DEPTH = 5
+# Equal rows are dealt to the partitions in runs of this many, so that no row is a hot key.
+_COPIES_PER_RUN = 1000
+
+CALENDARS = ("saved", "horizon", "both")
 
 _CALENDAR_SCHEMA = "holiday_type string, holiday_date date"
 _MLLIB_COLUMNS = ("features", "prediction", "leaves")
@@ -40,21 +44,51 @@ _MLLIB_COLUMNS = ("features", "prediction", "leaves")
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Each tree sees a bootstrap sample and may split on any input."""
+    """The size of a forest. Each tree sees a bootstrap sample and may split on any input.
+
+    Training runs in ``partitions`` tasks, and in one more for every ``rows_per_partition``.
+    """
 
     trees: int = 50
     max_depth: int = 2
     seed: int = 42
+    partitions: int = 8
+    rows_per_partition: int = 2_000_000
 
 
 DEFAULT_SETTINGS = ForestSettings()
 
 
-def training_features(history: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The feature rows that a forest can learn from: those of known stores that have sales."""
-    labelled = history.where(F.col(LABEL).isNotNull())
-    spread = use_all_cores(labelled, *STORE_DAY)
-    return attach_features(spread, stores, date_features(history, calendar))
+def training_features(
+    history: DataFrame,
+    stores: DataFrame,
+    calendar: DataFrame,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """The feature rows that a forest can learn from: those of known stores that have sales.
+
+    The history is scanned once and the rows are stored, for every fit, fold and score to read.
+    MLlib draws its samples by a row's partition and place, so both follow from the rows' values
+    alone: the same rows give the same forest, whatever their files and whatever the cluster.
+    """
+    columns = [name for name in HISTORY.names if name != "customers"]
+    distinct = checkpoint(history.where(F.col(LABEL).isNotNull()).groupBy(columns).count())
+    merged, dates, rows = run_together(
+        history.sparkSession,
+        lambda: join_stores(distinct, stores),
+        lambda: date_features(distinct, calendar),
+        lambda: distinct.agg(F.sum("count")).first()[0] or 0,
+    )
+    count, done = F.col("count"), F.col("copies_before")
+    runs = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_RUN)))
+    laid_out = (
+        merged.withColumn("copies_before", runs)
+        .repartition(settings.partitions + rows // settings.rows_per_partition, *columns, done)
+        # Similar rows end up next to each other, where they update the same nodes' statistics.
+        .sortWithinPartitions("store_id", "is_open", "promo", "sale_date", *merged.columns, done)
+        .withColumn("copy", F.explode(F.sequence(done + 1, F.least(count, done + _COPIES_PER_RUN))))
+    )
+    return with_date_features(checkpoint(laid_out.drop("count", "copies_before", "copy")), dates)
 
 
 def _training_vector(encoding: Encoding) -> Column:
@@ -68,6 +102,13 @@ def _training_vector(encoding: Encoding) -> Column:
     return vector.alias("features", metadata={"ml_attr": attributes})
 
 
+def _leaf_predictions(node: JavaObject) -> list[float]:
+    """From left to right. MLlib's nodes are public on the JVM but have no Python class."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return [node.prediction()]
+    return _leaf_predictions(node.leftChild()) + _leaf_predictions(node.rightChild())
+
+
 def _votes(leaves: pa.ListArray, leaf_values: np.ndarray) -> np.ndarray:
     """Each tree's prediction for each row, from the number of the leaf that the row reached."""
     trees = len(leaf_values)
@@ -120,7 +161,7 @@ class SalesForest:
         encoding: Encoding | None = None,
     ) -> SalesForest:
         """Fit to ``training_features``, reusing their ``encoding`` if it is already known."""
-        encoding = encoding or Encoding.fit(features)
+        encoding = encoding or Encoding.fit(FeatureSet.of_rows(features))
         if not encoding.numbers[LABEL].value_count:
             return cls(encoding, calendar, None)
         regressor = RandomForestRegressor(
@@ -131,8 +172,6 @@ class SalesForest:
             featureSubsetStrategy="all",
             seed=settings.seed,
         )
-        if settings.max_depth > _SHALLOW_DEPTH:
-            features = features.sortWithinPartitions("store_id", "is_open", "promo", "sale_date")
         trees = regressor.fit(features.select(LABEL, _training_vector(encoding)))
         return cls(encoding, calendar, trees)
 
@@ -148,9 +187,8 @@ class SalesForest:
 
     def _leaf_values(self) -> np.ndarray:
         """A row per tree, with its predictions from left to right as MLlib numbers the leaves."""
-        listings = re.split(r"^\s*Tree \d+ .*$", self.trees.toDebugString, flags=re.MULTILINE)[1:]
-        leaves = (re.findall(r"Predict: (\S+)", tree) for tree in listings)
-        values = np.array(list(zip_longest(*leaves, fillvalue="nan")), float).T
+        leaves = (_leaf_predictions(tree._java_obj.rootNode()) for tree in self.trees.trees)
+        values = np.array(list(zip_longest(*leaves, fillvalue=np.nan))).T
         # A bootstrap sample of a handful of rows can be empty, and its tree then predicts 0.
         sales = self.encoding.numbers[LABEL]
         return values.clip(sales.min_value, sales.max_value)
@@ -187,9 +225,15 @@ class SalesForest:
         bounds = {"lower_bound": predicted - reach, "upper_bound": predicted + reach}
         return voted.withColumns(bounds)
 
-    def forecast(self, horizon: DataFrame, stores: DataFrame) -> DataFrame:
-        """Build the features of raw days and predict them. Rows of unknown stores drop."""
-        return self.predict(build_features(horizon, stores, self.calendar))
+    def forecast(self, horizon: DataFrame, stores: DataFrame, holidays: str = "saved") -> DataFrame:
+        """Build the features of raw days and predict them. Rows of unknown stores drop.
+
+        Holiday distances come from the ``saved`` calendar, from the holidays that the ``horizon``
+        itself marks, or from ``both``. Days beyond the saved calendar need one of the latter.
+        """
+        own = holiday_dates(horizon, stores)
+        calendars = dict(zip(CALENDARS, (self.calendar, own, self.calendar.unionByName(own))))
+        return self.predict(build_features(horizon, stores, calendars[holidays]))
 
     def importances(self) -> DataFrame:
         """Each input's share of the error that the trees' splits remove, ranked largest first."""

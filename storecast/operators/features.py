@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from storecast.functions.labels import holiday_name
 from storecast.operators.frames import stack
 from storecast.operators.holidays import holiday_dates, holiday_distances
 from storecast.operators.joins import join_stores
-from storecast.runtime import checkpoint
+from storecast.runtime import checkpoint, run_together
 
 # The model inputs, in the order of the feature matrix. Customers are no input, because they are
 # not known ahead.
@@ -46,7 +49,12 @@ CATEGORICAL_FEATURES = (
     "promo_interval",
     "month_period",
 )
+STORE_FEATURES = tuple(schemas.STORES.names)
+DAY_FEATURES = tuple(
+    name for name in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES) if name not in STORE_FEATURES
+)
 
+_DAY_FLAGS = ("day_of_week", "is_open", "promo", "state_holiday", "school_holiday")
 _DERIVED_COLUMNS = (
     *("sale_year", "sale_month", "sale_day", "week_of_year", "is_weekend", "month_period"),
     *("days_to_a", "days_to_b", "days_to_c", "days_after_a", "days_after_b", "days_after_c"),
@@ -74,32 +82,78 @@ def all_days(history: DataFrame, horizon: DataFrame) -> DataFrame:
     return days.select("dataset", "row_id", *schemas.HISTORY.names)
 
 
-def shared_calendar(history: DataFrame, horizon: DataFrame, stores: DataFrame) -> DataFrame:
-    """The holidays of known stores in both tables. Holidays are known ahead, so nothing leaks."""
-    return holiday_dates(all_days(history, horizon), stores)
-
-
 def date_features(days: DataFrame, calendar: DataFrame) -> DataFrame:
     """The inputs that depend on the date alone, computed and stored once per distinct date."""
     parts = {**date_parts("sale_date"), "month_period": month_period("sale_date")}
     return checkpoint(holiday_distances(days, calendar).withColumns(parts))
 
 
-def attach_features(days: DataFrame, stores: DataFrame, dates: DataFrame) -> DataFrame:
-    """Join daily rows to their stores and their ``date_features``. Unknown stores drop."""
-    merged = join_stores(days, stores)
+def with_date_features(days: DataFrame, dates: DataFrame) -> DataFrame:
+    """Add the ``date_features`` and the weekend flag. Rows keep their partitions and order."""
     # There is one row per calendar date, which bounds the broadcast.
-    dated = merged.join(F.broadcast(dates), "sale_date")
+    dated = days.join(F.broadcast(dates), "sale_date")
     flagged = dated.withColumn("is_weekend", weekend_flag("day_of_week"))
-    return flagged.select(*merged.columns, *_DERIVED_COLUMNS)
+    return flagged.select(*days.columns, *_DERIVED_COLUMNS)
 
 
 def build_features(days: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add all model inputs, unfilled and unscaled, to the daily rows of known stores."""
-    return attach_features(days, stores, date_features(days, calendar))
+    return with_date_features(join_stores(days, stores), date_features(days, calendar))
 
 
-def feature_table(history: DataFrame, horizon: DataFrame, stores: DataFrame) -> DataFrame:
-    """The model inputs of history and horizon in one layout, from one holiday calendar."""
-    calendar = shared_calendar(history, horizon, stores)
-    return build_features(all_days(history, horizon).drop("customers"), stores, calendar)
+def _count_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+
+
+def _count_days(rows: DataFrame, *keys: str) -> DataFrame:
+    sales = F.col("sales").cast("double")
+    summary = F.struct(
+        F.count(sales).alias("count"),
+        F.avg(sales).alias("mean"),
+        F.var_pop(sales).alias("variance"),
+        F.min(sales).alias("low"),
+        F.max(sales).alias("high"),
+    )
+    return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), summary.alias("sales"))
+
+
+@dataclass(frozen=True)
+class FeatureSet:
+    """Feature ``rows``, and two small tables that tell how every input is distributed in them.
+
+    An input depends either on the store alone, or on the date and the day's flags. ``per_store``
+    and ``per_day`` have these inputs with a ``row_count``; ``per_day`` also describes the sales.
+    """
+
+    rows: DataFrame
+    per_store: DataFrame
+    per_day: DataFrame
+
+    @classmethod
+    def of_rows(cls, features: DataFrame) -> FeatureSet:
+        """Count finished feature rows. Checkpoint them first: they are read twice."""
+        counts = _count_rows(features, *STORE_FEATURES), _count_days(features, *DAY_FEATURES)
+        stored = run_together(features.sparkSession, *(partial(checkpoint, c) for c in counts))
+        return cls(features, *stored)
+
+    @classmethod
+    def of_inputs(cls, history: DataFrame, horizon: DataFrame, stores: DataFrame) -> FeatureSet:
+        """The inputs of history and horizon in one layout, from one holiday calendar.
+
+        The daily rows are counted before anything is attached to them. The counts per day also
+        give the calendar and the dates, so the rows themselves take just one more scan.
+        """
+        days = all_days(history, horizon).drop("customers")
+        merged = join_stores(days, stores)
+        per_day = checkpoint(_count_days(merged, "dataset", "sale_date", *_DAY_FLAGS))
+        dates = date_features(per_day, holiday_dates(per_day))
+        per_store = _count_rows(days, "dataset", "store_id").join(stores, "store_id")
+        return cls(with_date_features(merged, dates), per_store, with_date_features(per_day, dates))
+
+    def only(self, dataset: str) -> FeatureSet:
+        """The ``history`` or ``horizon`` part of a set that has both."""
+        rows, per_store, per_day = (
+            table.where(F.col("dataset") == dataset)
+            for table in (self.rows, self.per_store, self.per_day)
+        )
+        return FeatureSet(rows, checkpoint(per_store), per_day)

@@ -19,14 +19,14 @@ def latest_plan(horizon: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") == 1).drop("place")
 
 
-def weekly_totals(forecast: DataFrame, history: DataFrame) -> DataFrame:
+def weekly_totals(forecast: DataFrame, horizon: DataFrame, history: DataFrame) -> DataFrame:
     """Per store and week, the forecast days' total and that of the same days last year.
 
-    ``forecast`` has one row per store and date.
+    ``forecast`` has one row per store and date of ``horizon``.
     """
     year_before = F.date_sub("sale_date", DAYS_TO_LAST_YEAR)
     # Literal bounds reach the scan, which then skips all but some six weeks of the history.
-    first, last = forecast.agg(F.min(year_before), F.max(year_before)).first()
+    first, last = horizon.agg(F.min(year_before), F.max(year_before)).first()
     last_year = (
         history.where(F.col("sale_date").between(first, last))
         .groupBy("store_id", F.date_add("sale_date", DAYS_TO_LAST_YEAR).alias("sale_date"))

@@ -37,9 +37,13 @@ SELECT store_id, sale_date, day_of_week, state_holiday, {_DATE_PARTS_SQL},
 FROM store_history"""
 
 
+def _feature_set(spark: SparkSession, data_dir: str) -> features.FeatureSet:
+    return features.FeatureSet.of_inputs(*read_inputs(spark, data_dir))
+
+
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscaled model inputs of history and horizon, in one layout."""
-    return features.feature_table(*read_inputs(spark, data_dir))
+    return _feature_set(spark, data_dir).rows
 
 
 FEATURE_TABLE_SQL = f"""
@@ -55,7 +59,7 @@ FROM days JOIN ({distances_sql("days")}) distances USING (sale_date)"""
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of every numeric model input, for history and horizon."""
-    return encoding.scaler_statistics(feature_table(spark, data_dir))
+    return encoding.scaler_statistics(_feature_set(spark, data_dir))
 
 
 SCALER_STATISTICS_SQL = f"WITH features AS MATERIALIZED ({FEATURE_TABLE_SQL}) " + sql.union_all(
@@ -92,9 +96,9 @@ FROM counted"""
 
 def _encode(spark: SparkSession, data_dir: str) -> tuple[encoding.Encoding, DataFrame, DataFrame]:
     """The history's encoding, the history's feature rows and the horizon's."""
-    table = feature_table(spark, data_dir)
-    history, horizon = (table.where(F.col("dataset") == name) for name in ("history", "horizon"))
-    return encoding.Encoding.fit(history), history, horizon
+    both = _feature_set(spark, data_dir)
+    history, horizon = both.only("history"), both.rows.where(F.col("dataset") == "horizon")
+    return encoding.Encoding.fit(history), history.rows, horizon
 
 
 def _matrix_sql(dataset: str, keys: tuple[str, ...], numbers: tuple[str, ...]) -> str:

@@ -9,11 +9,18 @@ from storecast.models.forest import SalesForest
 from storecast.models.sequence import SequenceModel
 from storecast.operators import finance
 from storecast.operators.features import build_features
-from storecast.operators.series import store_series
-from storecast.plans import forecasting
+from storecast.operators.holidays import HOLIDAY_CODES
+from storecast.operators.series import HORIZON_DAYS, store_series
+from storecast.plans import forecasting, refresh
 from storecast.runtime import checkpoint, job_folder
 from storecast.schemas import STORE_DAY
-from storecast.sources.tables import read_history, read_horizon, read_inputs, read_stores
+from storecast.sources.tables import (
+    read_history,
+    read_horizon,
+    read_inputs,
+    read_stores,
+    read_table,
+)
 
 
 def _train_forest(spark: SparkSession, data_dir: str) -> tuple[SalesForest, DataFrame]:
@@ -70,11 +77,35 @@ def saved_model_scoring(
     )
 
 
+def later_horizon_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A horizon scored, with its own holidays, by a forest that was saved before it was known."""
+    stores = read_stores(spark, data_dir)
+    forest, _ = forecasting.train_forest(read_history(spark, data_dir), None, stores)
+    path = forest.save(f"{job_folder(spark, output_dir, 'forest')}/{forecasting.MODELS}")
+
+    scored = SalesForest.load(spark, path).forecast(read_horizon(spark, data_dir), stores, "horizon")
+    distances = (f"days_{side}_{code}" for side in ("to", "after") for code in HOLIDAY_CODES)
+    return scored.select("row_id", *STORE_DAY, *distances, "predicted_sales")
+
+
+def model_refresh_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A twelve-week-old forest against one retrained on the corrected history; the better serves."""
+    folder = job_folder(spark, output_dir, "refresh")
+    inputs = [read_table(spark, data_dir, name) for name in ("store_history", "day_reports", "stores")]
+    current = refresh.earlier_forest(*inputs, age_in_days=2 * HORIZON_DAYS)
+    return refresh.refresh_model(current.save(f"{folder}/{forecasting.MODELS}"), *inputs, folder)
+
+
 def weekly_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finance view: each store's predicted sales per week, beside the year before."""
     history, horizon, stores = read_inputs(spark, data_dir)
     forest, _ = forecasting.train_forest(history, horizon, stores)
-    return finance.weekly_totals(forest.forecast(finance.latest_plan(horizon), stores), history)
+    forecast = forest.forecast(finance.latest_plan(horizon), stores)
+    return finance.weekly_totals(forecast, horizon, history)
 
 
 def forest_holdout_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from storecast.models import encoding
 from storecast.models.encoding import Encoding, check_same_layout
-from storecast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from storecast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureSet
 from storecast.operators.frames import literal_table
 from storecast.queries import features
+from tests import samples
 
 
 def feature_rows(spark, rows):
@@ -27,7 +27,7 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def fitted(training):
-    return Encoding.fit(training)
+    return Encoding.fit(FeatureSet.of_rows(training))
 
 
 def test_scores_use_the_population_deviation_and_a_constant_gives_zero(fitted, training):
@@ -50,10 +50,16 @@ def test_model_inputs_take_the_training_maximum_for_a_gap(spark, fitted):
     assert with_gaps == at_maximum and None not in with_gaps[0]
 
 
-def test_free_text_in_a_coded_column_is_refused(monkeypatch, training):
-    monkeypatch.setattr(encoding, "MAX_INDICATORS", 6)
-    with pytest.raises(ValueError, match="different texts"):
-        Encoding.fit(training)
+def test_every_one_of_very_many_categories_gets_its_indicator(spark, tmp_path):
+    count = 10_500
+    tables = {
+        "stores": [{"store_id": n, "store_type": f"type {n:05}"} for n in range(count)],
+        "store_history": [row for n in range(count) for row in samples.series_records([n], n)],
+    }
+    matrix = features.training_matrix(spark, samples.write_tables(tmp_path, tables))
+    for row in matrix.where(F.col("store_id").isin(0, 7777, count - 1)).collect():
+        ones = [place for place, value in enumerate(row.indicators) if value]
+        assert ones == [row.store_id, *range(count, count + 4)] and len(row.indicators) == count + 4
 
 
 def test_the_kept_encoding_reproduces_the_scoring_matrix(spark, untidy_dir, tmp_path):

@@ -1,19 +1,22 @@
 import re
 from collections import defaultdict
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storecast import schemas
 from storecast.models import evaluation, registry
-from storecast.models.forest import ForestSettings, SalesForest
+from storecast.models.forest import CALENDARS, ForestSettings, SalesForest
 from storecast.operators import finance
 from storecast.operators.features import build_features
+from storecast.plans import refresh
 from storecast.plans.forecasting import train_forest
 from storecast.sources.tables import read_inputs
-from tests.samples import LAST_DAY, history_of
+from tests.samples import LAST_DAY, frame, history_of, series_records, write_tables
 
 SMALL = ForestSettings(trees=8)
 
@@ -211,9 +214,59 @@ def test_weekly_totals_count_each_day_once(untidy, known, inputs, trained):
             weeks[store, day + timedelta(days=6 - day.weekday())].append((store, day))
 
     forecast = forest.forecast(finance.latest_plan(horizon), stores)
-    totals = {row[:2]: row[2:] for row in finance.weekly_totals(forecast, history).collect()}
+    rows = finance.weekly_totals(forecast, horizon, history).collect()
+    totals = {row[:2]: row[2:] for row in rows}
     assert totals.keys() == weeks.keys()
     for week, members in weeks.items():
         last_year = [sales for member in members for sales in booked[member]]
         total = pytest.approx(sum(predicted[latest[member]] for member in members))
         assert totals[week] == (len(members), total, sum(last_year) if last_year else None)
+
+
+def test_the_same_rows_give_the_same_forest_from_one_file_or_twelve(
+    spark, untidy, tmp_path, set_option
+):
+    def forecasts(parts, history):
+        folder = write_tables(tmp_path / str(parts), untidy | {"store_history": history}, parts)
+        history, horizon, stores = read_inputs(spark, folder)
+        forest, training = train_forest(history, horizon, stores, replace(SMALL, max_depth=4))
+        sizes = [row[1] for row in training.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) == SMALL.partitions and max(sizes) < 0.35 * sum(sizes)
+        return sorted(forest.forecast(horizon, stores).select("row_id", "predicted_sales").collect())
+
+    rows = untidy["store_history"] + series_records([4000]) * 20_000
+    first = forecasts(1, rows)
+    set_option("spark.sql.shuffle.partitions", "5")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert forecasts(12, rows[::-1]) == first
+
+
+def test_a_later_horizon_can_bring_its_own_holidays(spark, inputs, trained):
+    days = [(2, date(2022, 12, 20), "0"), (2, date(2022, 12, 25), "c"), (99, date(2022, 12, 21), "c")]
+    records = [dict(zip(("store_id", "sale_date", "state_holiday"), day)) for day in days]
+    horizon = frame(spark, records, schemas.HORIZON)
+
+    def around_christmas(holidays):
+        rows = trained[0].forecast(horizon, inputs[2], holidays).orderBy("sale_date")
+        return rows.select("days_to_c", "days_after_c").first()
+
+    assert list(map(around_christmas, CALENDARS)) == [(-1, 359), (5, 0), (5, 359)]
+
+
+def test_a_refresh_puts_the_candidate_in_service_only_if_it_is_better(spark, inputs, tmp_path):
+    """Reports restate all 200 days from 100 to 400, which the older forest has never seen."""
+    history, stores, models = history_of(spark, {1: [100] * 200}), inputs[2], f"{tmp_path}/models"
+    sent = {"report_id": 1, "received_at": datetime(2022, 1, 1)}
+    reports = frame(spark, [day | sent for day in series_records([400] * 200)], schemas.DAY_REPORTS)
+
+    def run():
+        current = registry.model_in_service(spark, models)
+        rows = refresh.refresh_model(current, history, reports, stores, str(tmp_path), SMALL)
+        return sorted(rows.collect()), registry.model_in_service(spark, models)
+
+    older = refresh.earlier_forest(history, reports, stores, 84, SMALL).save(models)
+    rows, serving = run()
+    assert rows == [("candidate", 158, 42, 0, 0, True), ("current", 116, 42, 300, 300, False)]
+    assert serving != older
+    tie = [("candidate", 158, 42, 0, 0, False), ("current", 158, 42, 0, 0, True)]
+    assert run() == (tie, serving) and len(list(Path(models).glob("model-*"))) == 3

@@ -20,6 +20,7 @@ ROWS_WITHOUT_DATA = {
     "feature_importance": 22,
     "rolling_backtest": 3,
     "model_comparison": 2,
+    "model_refresh_run": 2,
     "forest_fit_metrics": 1,
 }
 

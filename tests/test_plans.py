@@ -4,7 +4,14 @@ import re
 
 import pytest
 
+from storecast.models.encoding import Encoding
+from storecast.models.forest import ForestSettings
+from storecast.operators.features import FeatureSet
+from storecast.operators.joins import join_stores
+from storecast.plans.forecasting import run_forest_forecast
+from storecast.plans.reporting import write_reports
 from storecast.queries.catalog import all_queries
+from storecast.sources.tables import read_inputs
 
 
 @pytest.fixture
@@ -31,7 +38,8 @@ def plan_of(spark, untidy_dir, set_option, capsys):
         ("weekday_month_matrix", 1),
         ("monthly_by_promo", 1),
         ("store_promo_uplift", 1),
-        ("store_outlier_days", 1),
+        ("store_outlier_days", 2),
+        ("customers_sales_sample", 2),
         ("resample_sales", 2),
         ("growth_rate", 2),
         ("holiday_periods", 2),
@@ -80,3 +88,46 @@ def test_filters_and_column_choices_reach_the_scan(plan_of, name, pushed, column
     (scan,) = (line for line in plan_of(name).splitlines() if "store_history.parquet" in line)
     assert pushed in scan.partition("PushedFilters")[2]
     assert re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2]) == columns.split()
+
+
+def test_the_sample_is_filtered_before_its_rows_are_shuffled(plan_of):
+    below_shuffle = plan_of("customers_sales_sample").partition("Exchange hashpartitioning")[2]
+    above_scan = below_shuffle.partition("store_history.parquet")[0]
+    assert re.search(r"BroadcastHashJoin .*ticket.* <= 500", above_scan)
+    assert "Exchange" not in above_scan and "Aggregate" not in above_scan
+
+
+@pytest.fixture
+def metered(spark, untidy, untidy_dir):
+    """The three inputs, and a function that tells how many times the history has been read."""
+    history, horizon, stores = read_inputs(spark, untidy_dir)
+    rows = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    counted = history.mapInArrow(count, history.schema)
+    return counted, horizon, stores, lambda: rows.value / len(untidy["store_history"])
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_forecast_job_reads_the_history_twice(metered, set_option, tmp_path, threshold):
+    set_option("spark.sql.autoBroadcastJoinThreshold", threshold)
+    *inputs, scans = metered
+    run_forest_forecast(*inputs, str(tmp_path), ForestSettings(trees=2))
+    assert scans() == 2
+
+
+def test_the_training_matrix_reads_the_history_three_times(metered):
+    *inputs, scans = metered
+    history = FeatureSet.of_inputs(*inputs).only("history")
+    Encoding.fit(history).matrix(history.rows, ["sales"]).collect()
+    assert scans() == 3
+
+
+def test_the_reporting_job_reads_the_history_twice(metered, tmp_path):
+    history, horizon, stores, scans = metered
+    write_reports(join_stores(history, stores), horizon, str(tmp_path))
+    assert scans() == 2
