@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storecast import schemas
 from storecast.models import registry
-from storecast.models.forest import DEFAULT_SETTINGS, ForestSettings
+from storecast.models.forest import CALENDARS, DEFAULT_SETTINGS, ForestSettings
 from storecast.models.sequence import FAMILIES
 from storecast.operators.series import WINDOW_LENGTH
-from storecast.plans import forecasting, full_run, preparation, reporting
+from storecast.plans import forecasting, full_run, preparation, refresh, reporting
 from storecast.queries.catalog import all_queries
 from storecast.session import build_session, size_tasks
 from storecast.sources import files
+from storecast.sources.csv_headers import check_headers, load_inferred
 from storecast.sources.csv_lines import load_lines, read_lines
 from storecast.sources.tables import read_checked, write_table
 
@@ -28,29 +29,45 @@ _PATH_HELP = {
     "horizon": "the days to forecast",
     "stores": "the store list",
     "prepared": "the output folder of the prepare command",
-    "models": "a folder of saved forests, of which the newest is used",
+    "models": "a folder of saved forests, of which the one in service or else the newest is used",
+    "reports": "the late and restated daily reports",
+    "files": "a CSV file or a folder of them",
     "data": "a folder that holds each table as <name>.parquet",
     "output": "the folder to write to",
 }
 
 
+def _csv_lines(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
+    """The lines of an input's files, whose headers must list its columns in order."""
+    lines = read_lines(spark, getattr(options, name))
+    check_headers(lines, _INPUT_SCHEMAS[name])
+    return lines
+
+
 def _read(spark: SparkSession, options: Namespace, *names: str) -> list[DataFrame]:
     """The named inputs. CSV files are first loaded into the output folder, with a quarantine."""
     tables = []
     for name in names:
         path, schema = getattr(options, name), _INPUT_SCHEMAS[name]
         if options.csv:
-            load = load_lines(read_lines(spark, path), schema, f"{options.output}/loaded/{name}")
+            lines = _csv_lines(spark, options, name)
+            load = load_lines(lines, schema, f"{options.output}/loaded/{name}")
             tables.append(load.rows.select(schema.names))
         else:
             tables.append(read_checked(spark, path, schema))
     return tables
 
 
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load any headed CSV files as a typed table, matching columns by name and inferring types."""
+    columns = load_inferred(read_lines(spark, options.files), options.output).columns
+    columns.show(columns.count(), truncate=False)
+
+
 def _prepare(spark: SparkSession, options: Namespace) -> None:
     """Clean the three inputs and publish the merged history and horizon as CSV."""
     if options.csv:
-        lines = (read_lines(spark, getattr(options, name)) for name in _INPUT_SCHEMAS)
+        lines = (_csv_lines(spark, options, name) for name in _INPUT_SCHEMAS)
         preparation.prepare_files(*lines, options.output)
     else:
         preparation.prepare_tables(*_read(spark, options, *_INPUT_SCHEMAS), options.output)
@@ -68,13 +85,30 @@ def _forecast(spark: SparkSession, options: Namespace) -> None:
     forecasting.run_forest_forecast(*tables, options.output, settings)
 
 
+def _model_in_service(spark: SparkSession, models_dir: str) -> str:
+    model_path = registry.model_in_service(spark, models_dir)
+    if model_path is None:
+        raise SystemExit(f"There is no saved model in {models_dir}")
+    return model_path
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> None:
+    """Retrain the forest in a forecast's output folder on corrected sales; serve the better one."""
+    refresh.refresh_model(
+        _model_in_service(spark, f"{options.output}/{forecasting.MODELS}"),
+        read_checked(spark, options.history, schemas.HISTORY),
+        read_checked(spark, options.reports, schemas.DAY_REPORTS),
+        read_checked(spark, options.stores, schemas.STORES),
+        options.output,
+        ForestSettings(options.trees, options.max_depth, options.seed),
+    ).show()
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Forecast a horizon with a saved forest, without training."""
-    model_path = registry.latest_model_path(spark, options.models)
-    if model_path is None:
-        raise SystemExit(f"There is no saved model in {options.models}")
+    model_path = _model_in_service(spark, options.models)
     tables = _read(spark, options, "horizon", "stores")
-    forecast = forecasting.score_saved_forest(model_path, *tables)
+    forecast = forecasting.score_saved_forest(model_path, *tables, options.holidays)
     write_table(forecast, f"{options.output}/{forecasting.FORECAST}")
 
 
@@ -115,13 +149,21 @@ def _parser() -> ArgumentParser:
             added.add_argument(f"--{path}", required=True, help=_PATH_HELP[path])
         return added
 
+    command("load", _load, "files", "output")
     prepare = command("prepare", _prepare, *_INPUT_SCHEMAS, "output")
     command("report", _report, "prepared", "output")
     forecast = command("forecast", _forecast, *_INPUT_SCHEMAS, "output")
-    forecast.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees)
-    forecast.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth)
-    forecast.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
+    for trains in (forecast, command("refresh", _refresh, "history", "reports", "stores", "output")):
+        trains.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees)
+        trains.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth)
+        trains.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
     score = command("score", _score, "models", "horizon", "stores", "output")
+    score.add_argument(
+        "--holidays",
+        choices=CALENDARS,
+        default="saved",
+        help="use the holidays saved with the model, those marked in the horizon, or both",
+    )
     sequence = command("sequence", _sequence, "history", "output")
     sequence.add_argument("--family", choices=FAMILIES, default="linear")
     sequence.add_argument("--window", type=int, default=WINDOW_LENGTH)

@@ -10,8 +10,9 @@ from storecast import schemas
 from storecast.operators.frames import stack
 from storecast.operators.joins import join_stores
 from storecast.queries import shared_sql as sql
-from storecast.runtime import job_folder, run_together, use_all_cores
+from storecast.runtime import job_folder, run_together
 from storecast.sources.csv_files import read_csv, write_csv
+from storecast.sources.csv_headers import load_inferred
 from storecast.sources.csv_lines import Load, load_lines
 from storecast.sources.tables import read_history, read_stores, read_table
 
@@ -97,13 +98,60 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stack(rejected, "table_name")
 
 
+def load_csv_inferred(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load all three raw inputs by their headers, without a schema, and describe every column."""
+    folder = job_folder(spark, output_dir, "load")
+
+    def load(name: str) -> DataFrame:
+        return load_inferred(read_table(spark, data_dir, name), f"{folder}/{name}").columns
+
+    described = run_together(spark, *(partial(load, name) for name in CSV_INPUTS))
+    return stack(dict(zip(CSV_INPUTS, described, strict=True)), "table_name")
+
+
+_FIELD_SQL = '("(?:[^"]|"")*"|[^",]*)'
+
+LOAD_CSV_INFERRED_SQL = f"""
+WITH lines AS (
+    {sql.union_all(f"SELECT '{name}' AS table_name, * FROM {name}" for name in CSV_INPUTS)}),
+split AS (
+    SELECT table_name, file_name, line_no,
+           if(line <> '' AND regexp_full_match(line, '{_FIELD_SQL}(,{_FIELD_SQL})*'),
+              [if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
+               FOR f IN regexp_extract_all(line || ',', '{_FIELD_SQL},', 1)], NULL) AS fields
+    FROM (SELECT *, if(line_no = 1, regexp_replace(line_text, '^\ufeff', ''), line_text) AS line
+          FROM lines)),
+headers AS (
+    SELECT table_name, file_name, max(fields) AS titles FROM split WHERE line_no = 1 GROUP BY ALL
+    HAVING count(*) = 1
+       AND len(titles) = len(list_distinct([t FOR t IN titles IF t NOT IN {_MISSING_SQL}]))),
+accepted AS (
+    FROM split JOIN headers USING (table_name, file_name)
+    WHERE len(fields) = len(titles) AND fields <> titles),
+cells AS (
+    SELECT table_name, column_name, if(field IN {_MISSING_SQL}, NULL, field) AS cell,
+           if(regexp_full_match(cell, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
+              AND isfinite(try_cast(cell AS DOUBLE)), try_cast(cell AS DOUBLE), NULL) AS number,
+           if(regexp_full_match(cell, '[+-]?[0-9]+'), try_cast(cell AS BIGINT), NULL) AS whole
+    FROM (SELECT table_name, unnest(titles) AS column_name, unnest(fields) AS field FROM accepted
+          UNION ALL SELECT table_name, unnest(titles), NULL FROM headers))
+SELECT table_name, column_name,
+       CASE WHEN count(number) < count(cell) THEN 'string'
+            WHEN count(cell) > 0 AND count(whole) = count(cell) THEN 'bigint'
+            ELSE 'double' END AS data_type,
+       (SELECT count(*) FROM accepted a WHERE a.table_name = cells.table_name) AS row_count,
+       count(cell) AS non_null_count, count(number) AS number_count, avg(number) AS number_mean
+FROM cells GROUP BY table_name, column_name"""
+
+
 def merged_csv_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the merged, uncleaned history as headed CSV and return what reading it back gives."""
     path = f"{job_folder(spark, output_dir, 'handover')}/merged_history"
-    history = use_all_cores(read_history(spark, data_dir), *schemas.STORE_DAY)
-    write_csv(join_stores(history, read_stores(spark, data_dir)), path)
+    write_csv(join_stores(read_history(spark, data_dir), read_stores(spark, data_dir)), path)
     return read_csv(spark, path, schemas.merged_schema(schemas.HISTORY))
 
 

@@ -1,4 +1,4 @@
-"""How jobs use the cluster: the shared folder, checkpoints, caching and concurrent actions."""
+"""How jobs use the cluster: the shared folder, checkpoints and concurrent actions."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
-_ENOUGH_SPLITS = 8
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _folder_lock = threading.Lock()
 
@@ -56,28 +54,6 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-@contextmanager
-def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``table`` for the actions of a block. Lost blocks are rebuilt from their lineage."""
-    table.persist()
-    try:
-        yield table
-    finally:
-        table.unpersist()
-
-
-def use_all_cores(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan of very few splits by ``keys``, ahead of work that is costly per row.
-
-    Such an input is small enough that even a hot key cannot overload a task. Larger ones pass
-    through without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= min(cores, _ENOUGH_SPLITS):
-        return scan
-    return scan.repartition(cores, *keys)
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from storecast.sources import files
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,10 +29,18 @@ INPUT_BYTES_PER_TASK = 16 * 1024**2
 MAX_SHUFFLE_PARTITIONS = 100_000
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and shared folder come from ``spark-submit``."""
+def build_session(
+    settings: Mapping[str, str] | None = None, inputs: Sequence[str] = ()
+) -> SparkSession:
+    """Start or reuse a session. Master, memory and shared folder come from ``spark-submit``.
+
+    Name the files or folders that it will read as ``inputs``, and tasks are sized for them.
+    """
     builder = SparkSession.builder.appName("storecast")
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if inputs:
+        size_tasks(spark, sum(files.fingerprint(spark, path)["bytes"] for path in inputs))
+    return spark
 
 
 def size_tasks(spark: SparkSession, input_bytes: int) -> None:

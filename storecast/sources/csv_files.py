@@ -18,8 +18,8 @@ from storecast.operators.frames import nan_to_null
 # The texts that stand for a missing value.
 MISSING_TEXTS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 
-# A file cannot be split for reading, so none is allowed to grow much beyond 100 MB.
-MAX_ROWS_PER_FILE = 1_000_000
+# A file cannot be split for reading, so each is kept to about what one task should start from.
+MAX_ROWS_PER_FILE = 150_000
 
 # RFC 4180 quoting, with nothing trimmed.
 _DIALECT = {

@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType, DateType, DoubleType, IntegralType, Stri
 
 from storecast.functions.dates import parse_date
 from storecast.operators.joins import join_lookup
-from storecast.runtime import checkpoint, use_all_cores
+from storecast.runtime import checkpoint
 from storecast.sources import files
 from storecast.sources.csv_files import MISSING_TEXTS
 
@@ -60,6 +60,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def split_fields(line: Column) -> Column:
+    """The fields of a well-quoted line without their outer quotes. Inner ones are still doubled."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA))
+
+
+def line_fault(line: Column, fields: Column, expected: Column) -> Column:
+    """Why a line is not ``expected`` fields, or null. More cases can be chained with ``when``."""
+    miscount = F.format_string("%d fields instead of %d", F.size(fields), expected)
+    return (
+        F.when(line.isNull() | (line == ""), "empty line")
+        .when(~line.rlike(_WELL_QUOTED_LINE), "misplaced quote")
+        .when(F.size(fields) != expected, miscount)
+    )
+
+
 def _typed(text: Column, is_missing: Column, kind: DataType) -> Column:
     """The value that the text spells, or null if it spells none of that type."""
     if isinstance(kind, StringType):
@@ -81,12 +96,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Only rejected lines keep their text.
     """
     line, fields, missing = F.col("line_text"), F.col("fields"), F.lit(list(MISSING_TEXTS))
-    miscount = F.format_string(f"%d fields instead of {len(schema)}", F.size(fields))
-    fault = (
-        F.when(line.isNull() | (line == ""), "empty line")
-        .when(~line.rlike(_WELL_QUOTED_LINE), "misplaced quote")
-        .when(F.size(fields) != len(schema), miscount)
-    )
+    fault = line_fault(line, fields, F.lit(len(schema)))
     values = {}
     for position, field in enumerate(schema):
         text = F.get(fields, position)
@@ -96,11 +106,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         if not field.nullable:
             fault = fault.when(F.isnull(field.name), f"missing {field.name}")
 
-    texts = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_BEFORE_COMMA))
     is_header, is_faulty = F.col("line_no") == 1, F.isnotnull("reason")
     outcome = F.when(is_header, SKIPPED).when(is_faulty, REJECTED).otherwise(ACCEPTED)
     return (
-        lines.withColumn("fields", texts)
+        lines.withColumn("fields", split_fields(line))
         .withColumns(values)
         .withColumn("reason", F.when(~is_header, fault))
         .withColumns({"line_text": F.when(is_faulty, line), "outcome": outcome})
@@ -125,7 +134,7 @@ def load_lines(lines: DataFrame, schema: StructType, path: str) -> Load:
     ``_counts.json``.
     """
     spark = lines.sparkSession
-    parsed = parse_lines(use_all_cores(lines, "line_id"), schema)
+    parsed = parse_lines(lines, schema)
     writer = parsed.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("outcome").parquet(path)
 
