@@ -42,8 +42,15 @@ def set_option(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture(scope="session")
-def supplied_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def supplied_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
