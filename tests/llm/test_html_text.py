@@ -106,8 +106,9 @@ def test_no_word_is_lost_or_doubled_in_any_tag_soup(tags):
 
 def test_odd_pages_get_defined_results(spark):
     long_page = "<p>word " * 50_000
-    rows = [(1, None, "x"), (2, "", "x"), (None, "<title> A  b </title>c", None), (4, long_page, "")]
-    pages = literal_table(spark, [*rows, rows[2]], "page_id bigint, html string, text string")
+    titled = (None, "<title> A  b </title>c", None)
+    rows = [(1, None, "x"), (2, "", "x"), titled, (4, long_page, ""), titled]
+    pages = literal_table(spark, rows, "page_id bigint, html string, text string")
     assert extract_text(pages).select("title", "text").collect() == [
         (None, None),
         (None, ""),

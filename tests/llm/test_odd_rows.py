@@ -145,5 +145,6 @@ def test_the_mixing_stage_draws_only_texts_with_words(spark, odd, empty, unlabel
     rows = corpus_pipeline.mix_sources(spark, odd, unlabelled_dir).drop("text").collect()
     uses = Counter(row.doc_id for row in rows)
     assert (uses[1], uses[2], uses[3], uses[6], uses[7], uses[None]) == (0, 0, 0, 4, 4, 2)
-    assert {(row.epoch, row.taken, row.row) for row in rows} == {(n, "mine", "mine") for n in (0, 1)}
+    assert {row.epoch for row in rows} == {0, 1}
+    assert all(row.taken == row.row == "mine" for row in rows)
     assert corpus_pipeline.mix_sources(spark, empty, unlabelled_dir).collect() == []

@@ -35,7 +35,8 @@ def test_overlaps_are_the_points_that_enough_intervals_cover(intervals, times):
     starts, sizes = np.array(intervals, dtype=int).reshape(-1, 2).T
     depth = Counter(point for start, size in intervals for point in range(start, start + size))
     found = compact_windows.overlaps(starts, starts + sizes, times)
-    assert [p for span in found for p in range(*span)] == sorted(p for p in depth if depth[p] >= times)
+    deep_enough = sorted(point for point in depth if depth[point] >= times)
+    assert [point for span in found for point in range(*span)] == deep_enough
 
 
 def repeated_words(texts, run):

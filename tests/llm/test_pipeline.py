@@ -28,7 +28,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
 
     mix = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
     polite, trimmed, single, unseen = (
-        by_id(spark.read.parquet(f"{tmp_path}/out/{name}")) for name, _ in corpus_pipeline.STAGES[:-1]
+        by_id(spark.read.parquet(f"{tmp_path}/out/{name}"))
+        for name, _ in corpus_pipeline.STAGES[:-1]
     )
     assert texts.keys() - polite.keys() == toxic
     assert [n for n in polite if polite[n] != trimmed[n]] == [202]

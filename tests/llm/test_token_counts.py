@@ -65,5 +65,5 @@ def test_an_endless_word_is_cut_between_characters_and_loses_none():
 def test_supplied_documents_count_as_in_sentencepiece(spark, supplied_dir, unigram_file):
     docs = by_id(queries.read(spark, supplied_dir, "documents"))
     encoder = SentencePieceProcessor(model_file=unigram_file)
-    counted = {n: row.n_tokens for n, row in by_id(queries.token_counts(spark, supplied_dir)).items()}
+    counted = dict(queries.token_counts(spark, supplied_dir).select("doc_id", "n_tokens").collect())
     assert counted == {n: len(encoder.encode(doc.text)) for n, doc in docs.items()}
