@@ -153,7 +153,8 @@ def _parser() -> ArgumentParser:
     prepare = command("prepare", _prepare, *_INPUT_SCHEMAS, "output")
     command("report", _report, "prepared", "output")
     forecast = command("forecast", _forecast, *_INPUT_SCHEMAS, "output")
-    for trains in (forecast, command("refresh", _refresh, "history", "reports", "stores", "output")):
+    retrain = command("refresh", _refresh, "history", "reports", "stores", "output")
+    for trains in (forecast, retrain):
         trains.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees)
         trains.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth)
         trains.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)

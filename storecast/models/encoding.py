@@ -155,7 +155,7 @@ class Moments:
         """The same with null taken as the maximum. Without training values, it is always 0.
 
         The last digits of a sum depend on the order of its terms, and could tip a value that lies
-        right on a tree's threshold. So a model's inputs take mean and deviation in single precision.
+        right on a tree's threshold. So mean and deviation are taken in single precision here.
         """
         if not self.value_count:
             return "0D"

@@ -44,9 +44,9 @@ def subtotal(days: DataFrame, *keys: Column | str) -> DataFrame:
 def subtotal_sets(days: DataFrame, *key_sets: Mapping[str, Column]) -> list[DataFrame]:
     """A ``subtotal`` for each set of named keys, all computed and stored in one scan."""
     names = [{f"{name}_{number}": name for name in keys} for number, keys in enumerate(key_sets)]
-    keys = {alias: own[name] for own, named in zip(key_sets, names) for alias, name in named.items()}
+    keys = {alias: own[named[alias]] for own, named in zip(key_sets, names) for alias in named}
     grouped = with_counts(days).withColumns(keys).groupingSets(list(map(list, names)), *keys)
-    is_set = [(F.grouping(min(named)) == 0) for named in names]
+    is_set = [F.grouping(min(named)) == 0 for named in names]
     stored = checkpoint(grouped.agg(F.array(*is_set).alias("is_set"), *_sums(days)))
     return [
         stored.where(F.col("is_set")[number]).withColumnsRenamed(named).drop("is_set", *keys)

@@ -53,7 +53,8 @@ def earlier_forest(
     days = checkpoint(usable.select("sale_date", "state_holiday").distinct())
     last_day = days.agg(F.date_sub(F.max("sale_date"), age_in_days)).first()[0]
     calendar, booked = holiday_dates(days), history.where(F.col("sale_date") <= F.lit(last_day))
-    return SalesForest.fit(training_features(booked, stores, calendar, settings), calendar, settings)
+    training = training_features(booked, stores, calendar, settings)
+    return SalesForest.fit(training, calendar, settings)
 
 
 def refresh_model(
@@ -85,10 +86,10 @@ def refresh_model(
         return model_path, measure_forest(current, holdout.test).first()
 
     trials = dict(zip(("current", "candidate"), run_together(spark, try_current, try_candidate)))
-    errors = {name: figures.rmse for name, (_, figures) in trials.items() if figures.rmse is not None}
+    errors = {name: row.rmse for name, (_, row) in trials.items() if row.rmse is not None}
     winner = min(errors, key=errors.get, default=None)
     log.info("Test errors in sales units: %s. Winner: %s", errors, winner)
     if winner is not None:
         registry.put_in_service(spark, models, trials[winner][0])
-    rows = [(name, *figures[:4], name == winner) for name, (_, figures) in trials.items()]
+    rows = [(name, *row[:4], name == winner) for name, (_, row) in trials.items()]
     return write_table(literal_table(spark, rows, _COMPARISON), f"{output_dir}/comparison")

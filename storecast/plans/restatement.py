@@ -56,7 +56,8 @@ class RestatedHistory:
         origin: Any = None,
         partition_days: int = DEFAULT_PARTITION_DAYS,
     ) -> None:
-        self._table = table_by_date(history.sparkSession, folder, schemas.DAY_REPORTS, partition_days)
+        spark = history.sparkSession
+        self._table = table_by_date(spark, folder, schemas.DAY_REPORTS, partition_days)
         origin, stored_origin = origin or _digest(history), self._table.origin
         if stored_origin is None:
             no_reports = self._table.read()
@@ -127,9 +128,10 @@ class MonthlyTotals:
         if not months:
             return totals
         dates = F.explode(F.sequence("month_start", F.last_day("month_start"))).alias("sale_date")
-        partitions = self._ledger.partitions_of(touched.select("month_start").distinct().select(dates))
+        calendar = touched.select("month_start").distinct().select(dates)
+        winners = self._ledger.read(self._ledger.partitions_of(calendar))
         days = (
-            self._history.unionByName(self._ledger.read(partitions), allowMissingColumns=True)
+            self._history.unionByName(winners, allowMissingColumns=True)
             .where(_in_months(months))
             .withColumn("month_start", month_start("sale_date"))
         )

@@ -85,7 +85,8 @@ def later_horizon_scoring(
     forest, _ = forecasting.train_forest(read_history(spark, data_dir), None, stores)
     path = forest.save(f"{job_folder(spark, output_dir, 'forest')}/{forecasting.MODELS}")
 
-    scored = SalesForest.load(spark, path).forecast(read_horizon(spark, data_dir), stores, "horizon")
+    horizon = read_horizon(spark, data_dir)
+    scored = SalesForest.load(spark, path).forecast(horizon, stores, holidays="horizon")
     distances = (f"days_{side}_{code}" for side in ("to", "after") for code in HOLIDAY_CODES)
     return scored.select("row_id", *STORE_DAY, *distances, "predicted_sales")
 
@@ -93,9 +94,10 @@ def later_horizon_scoring(
 def model_refresh_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """A twelve-week-old forest against one retrained on the corrected history; the better serves."""
+    """A twelve-week-old forest against one retrained on corrected sales; the better one serves."""
     folder = job_folder(spark, output_dir, "refresh")
-    inputs = [read_table(spark, data_dir, name) for name in ("store_history", "day_reports", "stores")]
+    names = ("store_history", "day_reports", "stores")
+    inputs = [read_table(spark, data_dir, name) for name in names]
     current = refresh.earlier_forest(*inputs, age_in_days=2 * HORIZON_DAYS)
     return refresh.refresh_model(current.save(f"{folder}/{forecasting.MODELS}"), *inputs, folder)
 

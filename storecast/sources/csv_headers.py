@@ -35,15 +35,15 @@ def _without_mark(line: Column | str) -> Column:
 def read_headers(lines: DataFrame) -> DataFrame:
     """The column ``names`` of every file with one readable header of distinct, present names."""
     header, names = F.col("header"), F.col("names")
-    firsts = lines.where(F.col("line_no") == 1).groupBy("file_name")
-    firsts = firsts.agg(F.when(F.count("*") == 1, F.max(_without_mark("line_text"))).alias("header"))
+    only = F.when(F.count("*") == 1, F.max(_without_mark("line_text")))
+    firsts = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(only.alias("header"))
     usable = F.size(F.array_except(names, F.lit(list(MISSING_TEXTS))))
     named = firsts.withColumn("names", split_fields(header))
     return named.where(line_fault(header, names, usable).isNull()).drop("header")
 
 
 def check_headers(lines: DataFrame, schema: StructType) -> None:
-    """Raise ``SchemaMismatchError`` unless every file's header has the schema's columns in order."""
+    """Raise ``SchemaMismatchError`` unless every header has the schema's columns in order."""
     spellings = (
         name.replace("_", "_?") + (f"|{_EXPORT_NAMES[name]}" if name in _EXPORT_NAMES else "")
         for name in schema.names
@@ -72,7 +72,8 @@ def _split_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .where((F.col("line_no") != 1) | names.isNull())
         .withColumn("fields", split_fields(line))
         .withColumn("reason", reason)
-        .withColumns({"fields": F.when(is_accepted, fields), "line_text": F.when(~is_accepted, line)})
+        .withColumn("fields", F.when(is_accepted, fields))
+        .withColumn("line_text", F.when(~is_accepted, line))
     )
 
 

@@ -138,7 +138,8 @@ def table_by_date(spark: SparkSession, folder: str, schema: StructType, days: in
     The first run's number stays. A partition is named after its first date, as ``from=yyyyMMdd``.
     """
     fixed = files.remembered(spark, f"{folder}/days.json", lambda: days)
-    first = F.date_sub("sale_date", F.pmod(F.datediff("sale_date", F.lit(ANY_MONDAY)), F.lit(fixed)))
+    day_number = F.datediff("sale_date", F.lit(ANY_MONDAY))
+    first = F.date_sub("sale_date", F.pmod(day_number, F.lit(fixed)))
     return MergedTable(spark, folder, schema, "from", month_number(first) * 100 + F.day(first))
 
 

@@ -82,7 +82,7 @@ class GrowthRates(StreamJob):
 
     @staticmethod
     def _concerned(stores: DataFrame) -> DataFrame:
-        """Rows (store, ``part``): changed and next ones are ``revised``, previous ones only read."""
+        """Rows (store, ``part``): changed and next ones are ``revised``, previous ones read."""
         own = F.col("part")
         before = F.array_max(F.filter("parts", lambda other: other < own))
         after = F.array_min(F.filter("parts", lambda other: other > own))

@@ -42,7 +42,10 @@ def test_columns_match_by_name_and_every_other_line_is_explained(spark, tmp_path
         (2, None, None, None, None, 7),
     ]
     assert [row.reason for row in sorted(load.quarantine.collect())] == [
-        *("repeated header", "empty line", "empty line", "1 fields instead of 2", "misplaced quote"),
+        "repeated header",
+        *["empty line"] * 2,
+        "1 fields instead of 2",
+        "misplaced quote",
         *["file without a readable header"] * 6,
     ]
 
@@ -57,7 +60,8 @@ def test_one_value_decides_a_columns_type(spark, tmp_path):
 
 def test_a_declared_schema_accepts_our_names_and_those_of_exports(spark):
     exported = '\ufeff"Store",DayOfWeek,Date,Sales,Customers,Open,Promo,StateHoliday,SchoolHoliday'
-    check_headers(lines_of(spark, a=[exported], b=[",".join(schemas.HISTORY.names)]), schemas.HISTORY)
+    lines = lines_of(spark, theirs=[exported], ours=[",".join(schemas.HISTORY.names)])
+    check_headers(lines, schemas.HISTORY)
 
 
 def test_the_command_line_refuses_swapped_columns_but_loads_them_by_name(spark, tmp_path):

@@ -232,7 +232,7 @@ def test_the_same_rows_give_the_same_forest_from_one_file_or_twelve(
         forest, training = train_forest(history, horizon, stores, replace(SMALL, max_depth=4))
         sizes = [row[1] for row in training.groupBy(F.spark_partition_id()).count().collect()]
         assert len(sizes) == SMALL.partitions and max(sizes) < 0.35 * sum(sizes)
-        return sorted(forest.forecast(horizon, stores).select("row_id", "predicted_sales").collect())
+        return dict(forest.forecast(horizon, stores).select("row_id", "predicted_sales").collect())
 
     rows = untidy["store_history"] + series_records([4000]) * 20_000
     first = forecasts(1, rows)
@@ -242,8 +242,10 @@ def test_the_same_rows_give_the_same_forest_from_one_file_or_twelve(
 
 
 def test_a_later_horizon_can_bring_its_own_holidays(spark, inputs, trained):
-    days = [(2, date(2022, 12, 20), "0"), (2, date(2022, 12, 25), "c"), (99, date(2022, 12, 21), "c")]
-    records = [dict(zip(("store_id", "sale_date", "state_holiday"), day)) for day in days]
+    records = [
+        {"store_id": store, "sale_date": date(2022, 12, day), "state_holiday": code}
+        for store, day, code in [(2, 20, "0"), (2, 25, "c"), (99, 21, "c")]
+    ]
     horizon = frame(spark, records, schemas.HORIZON)
 
     def around_christmas(holidays):

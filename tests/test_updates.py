@@ -78,7 +78,9 @@ def test_only_the_reported_partitions_are_rewritten(
     assert LAST_WEEK in changed and changed <= {LAST_WEEK, f"month={LAST_DAY:%Y%m}"}
 
 
-@pytest.mark.parametrize(("job", "table"), [(DailyTotals, "winning_reports"), (GrowthRates, "growth")])
+@pytest.mark.parametrize(
+    ("job", "table"), [(DailyTotals, "winning_reports"), (GrowthRates, "growth")]
+)
 def test_a_days_reports_write_their_week_once_and_leave_the_other_files(
     spark, untidy, last_days_reports, tmp_path, job, table
 ):
@@ -89,7 +91,8 @@ def test_a_days_reports_write_their_week_once_and_leave_the_other_files(
     running.apply(frame(spark, last_days_reports, schemas.DAY_REPORTS), 1)
     written = set((tmp_path / table).glob("**/*.parquet")) ^ before
     assert partitions_of(written) == {LAST_WEEK} and len(partitions_of(before)) > 8
-    week = {(r["store_id"], r["sale_date"]) for r in reports if (LAST_DAY - r["sale_date"]).days < 7}
+    store_days = {(report["store_id"], report["sale_date"]) for report in reports}
+    week = [day for _, day in store_days if (LAST_DAY - day).days < 7]
     assert sum(pq.read_metadata(path).num_rows for path in written) == len(week)
 
 
@@ -103,7 +106,7 @@ def test_growth_is_revised_across_any_gap_between_partitions(spark, tmp_path):
             for store, month, sales in figures
         ]
         job.apply(frame(spark, records, schemas.DAY_REPORTS), 0)
-        return {(row.store_id, row.sale_date.month): row.growth_rate for row in job.read().collect()}
+        return {(store, day.month): growth for store, day, *_, growth in job.read().collect()}
 
     other = {(2, 3): None, (2, 9): 1}
     first = report((1, 1, 100), (1, 9, 400), (2, 3, 10), (2, 9, 20))
