@@ -132,7 +132,7 @@ def _rows(group: Element, strays: list[Element | str]) -> Iterator[list[Element]
         tag = None if isinstance(node, str) else node.tag
         if tag in html_tree.CELLS:
             cells.append(node)
-        elif tag in ("tr", "form") or tag in html_tree.ROW_GROUPS:
+        elif tag == "tr" or tag in html_tree.ROW_GROUPS:
             yield from _rows(node, strays)
         else:
             strays.append(node)

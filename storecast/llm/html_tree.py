@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements nested deeper become siblings, as in browsers. Their text stays, in order.
 MAX_DEPTH = 200
@@ -36,7 +36,7 @@ _NEVER_SHOWN = _tags(
 )
 _TABLE_PARTS = CELLS | ROW_GROUPS | _tags("tr caption colgroup")
 _TABLE_SCOPE = _tags("table template")
-_SCOPE = _TABLE_SCOPE | CELLS | _tags("caption button object noscript")
+_SCOPE = _TABLE_SCOPE | CELLS | _tags("caption button object")
 _FOREIGN = _tags("svg math")
 
 # For a start tag: the open elements that it ends, unless one of the second set lies between.
@@ -52,7 +52,24 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(CELLS, (_TABLE_PARTS - ROW_GROUPS - {"tr"}, _TABLE_SCOPE)),
     **dict.fromkeys(ROW_GROUPS | {"caption", "colgroup"}, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([a-z-]+)")
+
+# Elements whose content is text up to their end tag, whatever it looks like.
+_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE | re.ASCII)
+    for tag in _tags("iframe noembed noframes noscript plaintext script style textarea title xmp")
+}
+# A tag, a comment or a declaration. One that is left open runs to the end, as in a browser. That
+# keeps the scan linear, where the standard library's parser is quadratic or raises.
+_MARKUP = re.compile(
+    r"""<(?P<slash>/?) (?P<tag>[a-zA-Z][^\s/>]*+)
+         (?P<attributes>(?: [^>=]++ | =\s*+(?:"[^"]*+"?|'[^']*+'?)? )*+) >?
+      | <!-- (?: -?> | .*?(?:--!?>|\Z) )
+      | <[!?/] [^>]*+ >?""",
+    re.VERBOSE | re.DOTALL | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))["']?)?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,}")
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 
 
 @dataclass
@@ -60,7 +77,7 @@ class Element:
     """A tag with its visible children: elements and texts."""
 
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
     display: str | None = None
     removed: bool = False
@@ -73,7 +90,7 @@ class Element:
         """Whether only a ``summary`` child is shown."""
         return self.tag == "details" and "open" not in self.attributes
 
-    def child(self, tag: str, attributes: dict[str, str | None]) -> Element:
+    def child(self, tag: str, attributes: dict[str, str]) -> Element:
         """A new element that inherits this one's visibility and white-space handling."""
         declared = attributes.get("style")
         style = dict(_DECLARATION.findall(declared.lower())) if declared else {}
@@ -96,18 +113,13 @@ class Element:
         return child
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.root = Element("")
         self.title: str | None = None
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
-    def updatepos(self, i: int, j: int) -> int:
-        """Skip the parser's counting of lines, which nothing here reads."""
-        return j
-
     def _innermost(self, tags: frozenset[str] | set[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if there is none."""
         return max((self._depths[tag][-1] for tag in tags.intersection(self._depths)), default=0)
@@ -126,7 +138,7 @@ class _TreeBuilder(HTMLParser):
         self._pop_to(depth)
         return True
 
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = self._open[-1].child(tag, attributes)
         if not element.removed:
             self._open[min(len(self._open) - 1, MAX_DEPTH)].children.append(element)
@@ -134,23 +146,22 @@ class _TreeBuilder(HTMLParser):
             self._depths[tag].append(len(self._open))
             self._open.append(element)
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str], self_closing: bool) -> None:
         if tag == "head" or (tag in _TABLE_PARTS and "table" not in self._depths):
             return
         while tag in _IMPLIED_ENDS and self._end(*_IMPLIED_ENDS[tag]):
             pass
         if tag in BLOCKS:
             self._end({"p"}, _SCOPE)
+        if tag in _TABLE_PARTS:
+            self._pop_to(self._innermost(_TABLE_PARTS | _TABLE_SCOPE) + 1)
         if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
             self._push("tr", {})
-        self._push(tag, dict(reversed(attrs)))
+        self._push(tag, attributes)
+        if self_closing and tag not in _VOID and (tag in _NEVER_SHOWN or self._innermost(_FOREIGN)):
+            self.end_tag(tag)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID and (tag in _NEVER_SHOWN or self._innermost(_FOREIGN)):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in ("html", "body"):
             return
         if tag == self._open[-1].tag:
@@ -170,11 +181,11 @@ class _TreeBuilder(HTMLParser):
             # An inline tag that ends inside a block must not split it. It closes with the block.
             self._open[self._innermost({tag})].ended = True
 
-    def handle_data(self, data: str) -> None:
+    def text(self, data: str) -> None:
         parent = self._open[-1]
         if parent.tag == "title" and self.title is None and not self._innermost(_FOREIGN):
             self.title = " ".join(data.split())
-        if parent.removed or parent.invisible or parent.folded:
+        if not data or parent.removed or parent.invisible or parent.folded:
             return
         holder = self._open[min(len(self._open) - 1, MAX_DEPTH)]
         if holder.tag in PREFORMATTED and not holder.children:
@@ -182,10 +193,26 @@ class _TreeBuilder(HTMLParser):
         holder.children.append(data)
 
 
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
+
+
 def parse_page(html: str) -> tuple[str | None, Element]:
     """The page's title, if it has one, and the tree of its visible content."""
-    builder = _TreeBuilder()
-    cleaned = html.removeprefix("\ufeff").replace("\0", "")
-    builder.feed(cleaned.replace("\r\n", "\n").replace("\r", "\n"))
-    builder.close()
+    html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
+    builder, at = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        builder.text(_decoded(html[at : markup.start()]))
+        at, tag, written = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+        if tag and markup["slash"]:
+            builder.end_tag(tag)
+        elif tag:
+            pairs = reversed(_ATTRIBUTE.findall(written))
+            attributes = {name.lower(): "".join(value) for name, *value in pairs}
+            builder.start_tag(tag, attributes, self_closing=written.endswith("/"))
+            if tag in _TEXT_ENDS and not written.endswith("/"):
+                start, at = at, _TEXT_ENDS[tag].search(html, at).start()
+                content = html[start:at]
+                builder.text(_decoded(content) if tag in ("title", "textarea") else content)
+    builder.text(_decoded(html[at:]))
     return builder.title, builder.root

@@ -46,6 +46,8 @@ def test_blocks_and_lists_keep_their_layout(html, text):
         ("<td>no</td> <tr>table", "no table"),
         ("<table><td hidden>gone<td>a<tr><td>b</table>after", "a\nb\n\nafter"),
         ("<table>stray<caption>cap<tr><td>a</table>", "stray\ncap\na"),
+        ("<table><form><div><tr><td>a<td>b<tr><td>ccc<td>d</table>", "a    b\nccc  d"),
+        ("<textarea>x  <b>&amp;</textarea>end<a href='never closed>gone", "x  <b>&\n\nend"),
     ],
 )
 def test_tags_that_are_left_out_are_implied(html, text):
@@ -56,6 +58,7 @@ def test_tags_that_are_left_out_are_implied(html, text):
     "hidden",
     [
         "<script>var t = '</p>x';</script>",
+        "<![odd]><![CDATA[x]]><?x y?></ x><!--><i title='>' x = \"<p>\"hidden>x</I>",
         "<style>p { margin: 0 }</style><!-- x -->",
         "<template><p>x</template><noscript><div>x</noscript>",
         "<span STYLE='color: red; Display : NONE !important'>x<b>x</b></span>",
@@ -93,6 +96,17 @@ def test_very_deep_nesting_keeps_every_word_and_hides_the_hidden(opening):
     assert text_of(html).replace("-", "").split() == [f"w{number}" for number in range(3000)]
 
 
+@pytest.mark.parametrize("piece", ['<p b="', "<!--", "<![", "<a ", "<script>"])
+def test_markup_that_never_ends_is_passed_over_in_one_scan(piece):
+    assert text_of(f"kept&#{'9' * 5000};" + piece * 200_000) == "kept\N{REPLACEMENT CHARACTER}"
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"<>/!-[]&#;='\" \n", "</", "p", "table", "td", "svg", "title"])))
+def test_any_text_can_be_rendered(pieces):
+    assert isinstance(text_of("".join(pieces)), str)
+
+
 TAGS = "p div b a h1 h2 ul li dl dd table tbody tr td th caption pre br form select option".split()
 
 
