@@ -55,7 +55,9 @@ def group_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 def true_stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and exclusive ends of the maximal stretches of true values."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    padded = np.zeros(len(flags) + 2, dtype=bool)
+    padded[1:-1] = flags
+    (edges,) = (padded[1:] != padded[:-1]).nonzero()
     return edges[::2], edges[1::2]
 
 
@@ -157,17 +159,22 @@ class Words:
         return spans - np.searchsorted(continuation_bytes, spans)
 
 
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Whole rows that begin within the same ``limit`` of summed sizes. A larger one ends it."""
+    cuts = (np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // limit)) + 1).tolist()
+    return map(slice, [0, *cuts], [*cuts, len(sizes)])
+
+
 def _slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Whole rows that begin within the same ``max_bytes``; a longer text ends its slice."""
-    begins = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = (np.flatnonzero(np.diff(begins // max_bytes)) + 1).tolist()
-    return map(slice, [0, *cuts], [*cuts, len(texts)])
+    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches to about ``SLICE_BYTES`` of ``text``, which bounds a task's working memory."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches to about ``slice_bytes`` of ``text``, which bounds a task's working memory."""
     for batch in batches:
-        yield from (batch[rows] for rows in _slices(batch["text"], SLICE_BYTES))
+        yield from (batch[rows] for rows in _slices(batch["text"], slice_bytes))
 
 
 def text_function(
