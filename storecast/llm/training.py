@@ -45,20 +45,15 @@ def labelled_sample(
     texts = identified_texts(docs)
     known = labels.select("doc_id", (F.col(label).cast("int") != 0).alias("label")).dropna()
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    size = F.max(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")
-    drawn = (
-        texts.groupBy("doc_id")
-        .agg(size)
-        .where(F.col("size") <= settings.max_text_bytes)
-        .join(known, "doc_id")
-        .orderBy(F.xxhash64(F.lit(settings.seed), "doc_id"), "doc_id")
-        .limit(settings.max_documents)
-        .toArrow()
-    )
-    fitting = int((np.cumsum(drawn["size"].to_numpy()) <= settings.max_text_bytes).sum())
-    chosen = docs.sparkSession.createDataFrame(drawn.slice(0, fitting).select(["doc_id", "label"]))
-    sample = texts.join(F.broadcast(chosen), "doc_id")
-    return settle(sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+    ticket = F.xxhash64(F.lit(settings.seed), F.col("doc_id").cast("bigint"))
+    drawn = known.join(texts, "doc_id", "left_semi").orderBy(ticket).limit(settings.max_documents)
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    sample = texts.where(size <= settings.max_text_bytes).join(F.broadcast(settle(drawn)), "doc_id")
+    sample = settle(sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
+
+    sizes = sample.select(ticket.alias("ticket"), size.alias("size")).toArrow().sort_by("ticket")
+    beyond = sizes["ticket"].filter(np.cumsum(sizes["size"].to_numpy()) > settings.max_text_bytes)
+    return sample.where(ticket < beyond[0].as_py()) if len(beyond) else sample
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
