@@ -180,11 +180,15 @@ def small_batches(
 def text_function(
     compute: Callable[..., pa.Array], return_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
-    """A column function that calls ``compute(texts, *other_columns)`` on bounded Arrow slices."""
+    """A column function that calls ``compute(texts, *other_columns)`` on bounded Arrow slices.
+
+    Bytes that are not valid UTF-8 reach it as replacement characters.
+    """
 
     def sliced(*columns: pa.Array) -> pa.Array:
         parts = _slices(columns[0], slice_bytes)
         return pa.concat_arrays([compute(*(column[rows] for column in columns)) for rows in parts])
 
     # The mark keeps Catalyst from copying the call into a pushed-down filter and running it twice.
-    return F.arrow_udf(sliced, return_type).asNondeterministic()
+    function = F.arrow_udf(sliced, return_type).asNondeterministic()
+    return lambda text, *others: function(F.make_valid_utf8(text), *others)

@@ -142,6 +142,6 @@ def find_benchmark_text(
         matcher = docs.sparkSession.sparkContext.broadcast(WindowMatcher(own.collect()))
         scan = text_function(partial(_scan, matcher), _HITS)
         scanned = settle(scanned) if shard else scanned
-        scanned = scanned.withColumn(name, scan(F.col("text").cast("string"), name))
+        scanned = scanned.withColumn(name, scan("text", name))
     marked = with_fields(scanned, F.col(name)).drop(name)
     return marked.withColumn("contaminated", F.col("n_hit") > 0)

@@ -10,7 +10,6 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storecast.llm import html_tree
 from storecast.llm.arrays import text_function
@@ -198,4 +197,4 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
         lambda markup: pa.array(map(render_page, markup.to_pylist()), page_type),
         "title string, text string",
     )
-    return with_fields(pages, render(F.col(html_column).cast("string")))
+    return with_fields(pages, render(html_column))

@@ -105,7 +105,7 @@ def remove_repeated_chunks(docs: DataFrame, min_copies: int = 2, window: int = 2
     )
     repeated = settle(counted.where(F.col("copies") >= max(min_copies, 2)))
     later = chunks(place).join(repeated, "digest").where(here != F.col("first"))
-    findings = later.groupBy("doc_id").agg(F.collect_set(F.struct("line", "chunk")).alias("repeats"))
+    repeats = F.collect_set(F.struct("line", "chunk")).alias("repeats")
+    findings = later.groupBy("doc_id").agg(repeats)
     clean = text_function(_clean, _CLEANED)
-    text = F.col("text").cast("string")
-    return with_findings(docs, findings, lambda found: clean(text, found["repeats"]))
+    return with_findings(docs, findings, lambda found: clean("text", found["repeats"]))

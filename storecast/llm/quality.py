@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from storecast.llm import arrays, training
 from storecast.llm.frames import with_fields
@@ -167,7 +166,7 @@ class QualityModel:
         shuffle, so null ids and repeated rows stay. Columns of these two names are replaced.
         """
         assess = arrays.text_function(self.assess, "score double, attention array<float>")
-        return with_fields(docs, assess(F.col("text").cast("string")))
+        return with_fields(docs, assess("text"))
 
 
 def _flat_features(texts: pa.Array) -> pa.Array:

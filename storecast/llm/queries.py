@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.llm import mixing
+from storecast.llm import mixing, simhash
 from storecast.llm.decontamination import find_benchmark_text
 from storecast.llm.frames import settle
 from storecast.llm.html_text import extract_text
@@ -87,6 +87,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash, and how many others are within three bits of it."""
+    prints = simhash.fingerprints(read(spark, data_dir, "documents"))
+    return simhash.with_neighbours(settle(prints))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that an earlier one has."""
     cleaned = remove_repeated_passages(read(spark, data_dir, "documents").select("doc_id", "text"))

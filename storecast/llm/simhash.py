@@ -87,8 +87,8 @@ def _probe(prints: DataFrame, radius: int, key_blocks: int) -> tuple[DataFrame,
     entries = classes.select("*", F.posexplode(masks).alias("table", "key"))
     entries = entries.withColumn("key", own.bitwiseAND(F.col("key")))
 
-    shared = entries.groupBy("table", "key").count().where(F.col("count") > 1)
-    shared = settle(shared.select("table", "key", F.ceil(F.col("count") / CELL_SIZE).alias("cells")))
+    cell_count = F.when(F.count("*") > 1, F.ceil(F.count("*") / CELL_SIZE))
+    shared = settle(entries.groupBy("table", "key").agg(cell_count.alias("cells")).dropna())
     entries = settle(entries.join(shared, ["table", "key"]))
     cells = entries.groupBy("table", "key", F.pmod(F.xxhash64(own), "cells").alias("cell")).agg(
         F.collect_list(F.struct("fingerprint", "doc_id", "copies")).alias("members")

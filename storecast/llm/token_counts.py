@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from storecast.llm import arrays
@@ -174,4 +173,4 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     count = arrays.text_function(
         vocabulary.count, "n_tokens bigint, log_likelihood double", TEXT_BYTES_PER_TRIE
     )
-    return with_fields(docs, count(F.col("text").cast("string")))
+    return with_fields(docs, count("text"))

@@ -102,6 +102,14 @@ def test_every_row_gets_a_token_count(odd, empty, vocabulary):
     assert counts[3] > 230_000 and count_tokens(empty, vocabulary).collect() == []
 
 
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, vocabulary):
+    """The first text is corrupted on purpose."""
+    rows = [(1, b"a\xff b"), (2, "a\N{REPLACEMENT CHARACTER} b".encode())]
+    docs = literal_table(spark, rows, "doc_id bigint, text binary").selectExpr("string(text)")
+    broken, mended = count_tokens(docs, vocabulary).drop("text").collect()
+    assert broken == mended
+
+
 def test_rows_that_share_an_id_get_one_fingerprint(odd, empty):
     rows = simhash.with_neighbours(simhash.fingerprints(odd)).collect()
     expected = {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (0, 4), 5: (2, 5), 6: (2, 5), 7: (0, 7)}

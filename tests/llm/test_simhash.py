@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -6,6 +7,7 @@ import regex
 from xxhash import xxh64_intdigest
 
 from storecast.llm import simhash
+from storecast.llm.__main__ import main
 from storecast.operators.frames import literal_table
 from tests.llm.corpus import by_id, documents, edited, invented_words, prose
 
@@ -75,3 +77,11 @@ def test_fingerprints_take_one_shuffle_and_no_python(spark, supplied_dir, capsys
     simhash.fingerprints(spark.read.parquet(f"{supplied_dir}/documents.parquet")).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
+
+
+def test_the_command_line_stores_a_fingerprint_for_every_document(spark, supplied_dir, tmp_path):
+    main(["document_fingerprints", "--data", supplied_dir, "--output", str(tmp_path)])
+    docs = by_id(spark.read.parquet(f"{supplied_dir}/documents.parquet"))
+    rows = by_id(spark.read.parquet(f"{tmp_path}/document_fingerprints"))
+    copies = Counter(doc.text for doc in docs.values())
+    assert all(rows[n].n_near >= copies[doc.text] - 1 for n, doc in docs.items())
