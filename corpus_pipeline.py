@@ -31,7 +31,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _unwrapped(wrapped: DataFrame) -> DataFrame:
     """The rows in their own columns again, with the text as it is now."""
-    return wrapped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    return wrapped.withColumn("row", F.col("row").withField("text", F.col("text"))).select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -118,4 +118,4 @@ if __name__ == "__main__":
     parser.add_argument("data_dir")
     parser.add_argument("output_dir")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.output_dir)
+    run(build_session(inputs=[arguments.data_dir]), arguments.data_dir, arguments.output_dir)
