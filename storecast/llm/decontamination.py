@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,19 +52,20 @@ def benchmark_windows(
 
 
 class WindowMatcher:
-    """One Aho-Corasick automaton over benchmark windows."""
+    """One Aho-Corasick automaton over benchmark windows, which each worker loads only once."""
 
-    def __init__(self, windows: Iterable[tuple[str, str | None]]) -> None:
+    def __init__(self, windows: DataFrame) -> None:
         holders: dict[str, set[str | None]] = defaultdict(set)
-        for window, item in windows:
+        for window, item in windows.collect():
             holders[window].add(item)
         self._items = [tuple(items - {None}) for items in holders.values()]
         self._lengths = np.array([window.count(" ") + 1 for window in holders], dtype=np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, window in enumerate(holders):
             # One symbol per UTF-8 byte. The outer spaces make only whole words match.
-            self._automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-        self._automaton.make_automaton()
+            automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
+        automaton.make_automaton()
+        self._automaton = windows.sparkSession.sparkContext.broadcast(automaton)
 
     def _occurrences(self, words: Words) -> np.ndarray:
         """Rows (text, first word, end word, window) of all occurrences, in the order of texts."""
@@ -78,7 +77,7 @@ class WindowMatcher:
         normalised = np.full(len(is_letter), ord(" "), dtype=np.uint8)
         normalised[is_letter] = words.data[_WORD_BYTES[words.data]]
 
-        matches = self._automaton.iter(str(normalised, "latin-1"))
+        matches = self._automaton.value.iter(str(normalised, "latin-1"))
         position, window = np.fromiter(matches, np.dtype((np.int64, 2))).T
         end = np.searchsorted(closing_spaces, position) + 1
         text = np.searchsorted(words.bounds, end) - 1
@@ -107,10 +106,6 @@ class WindowMatcher:
         return pa.array(hits, _ARROW_HITS)
 
 
-def _scan(matcher: Broadcast, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-    return matcher.value.scan(texts, earlier)
-
-
 def find_benchmark_text(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -139,8 +134,7 @@ def find_benchmark_text(
     scanned = docs.withColumn(name, F.lit(None).cast(_HITS))
     for shard in range(shards):
         own = windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(shards)) == shard)
-        matcher = docs.sparkSession.sparkContext.broadcast(WindowMatcher(own.collect()))
-        scan = text_function(partial(_scan, matcher), _HITS)
+        scan = text_function(WindowMatcher(own).scan, _HITS)
         scanned = settle(scanned) if shard else scanned
         scanned = scanned.withColumn(name, scan("text", name))
     marked = with_fields(scanned, F.col(name)).drop(name)
