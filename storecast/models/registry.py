@@ -44,17 +44,22 @@ def latest_model_path(spark: SparkSession, models_dir: str) -> str | None:
     return None
 
 
+def _last_record(spark: SparkSession, models_dir: str) -> str | None:
+    records = f"{models_dir}/{_SERVICE_RECORDS}"
+    for name in reversed(files.list_names(spark, records)):
+        if record := files.read_marker(spark, f"{records}/{name}"):
+            return record["model"]
+    return None
+
+
 def put_in_service(spark: SparkSession, models_dir: str, path: str) -> None:
     """Record the saved model that scoring is to use. Earlier records stay, as its history."""
-    records = f"{models_dir}/{_SERVICE_RECORDS}"
-    number = len(files.list_names(spark, records)) + 1
-    files.write_json(spark, f"{records}/{number:06}.json", {"model": path})
+    if _last_record(spark, models_dir) != path:
+        records = f"{models_dir}/{_SERVICE_RECORDS}"
+        number = len(files.list_names(spark, records)) + 1
+        files.write_json(spark, f"{records}/{number:06}.json", {"model": path})
 
 
 def model_in_service(spark: SparkSession, models_dir: str) -> str | None:
     """The model that was last put in service or, if none ever was, the newest one."""
-    records = f"{models_dir}/{_SERVICE_RECORDS}"
-    for name in reversed(files.list_names(spark, records)):
-        if record := files.read_marker(spark, f"{records}/{name}"):
-            return record["model"]
-    return latest_model_path(spark, models_dir)
+    return _last_record(spark, models_dir) or latest_model_path(spark, models_dir)
