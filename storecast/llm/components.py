@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storecast.llm.frames import settle
+from storecast.llm.frames import counted_lookup, settle
 
 
 def _downward(links: DataFrame) -> DataFrame:
     """Links of any two columns as distinct rows (``node``, a smaller ``parent``)."""
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    return ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
+    return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "parent").distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,19 +23,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     joined, so a component may be of any size.
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
-    links = settle(_downward(links))
+    as_parent = F.struct(parent.alias("node"), F.lit(None).alias("parent"))
+    is_unfinished = (F.min(parent) != F.max(parent)) | F.bool_or(parent.isNull())
     while True:
-        as_parent = links.select(parent.alias("node"), F.lit(None).alias("parent"))
-        is_unfinished = (F.min(parent) != F.max(parent)) | F.bool_or(parent.isNull())
-        nodes = links.union(as_parent).groupBy(node)
-        nodes = nodes.agg(F.min(parent).alias("lowest"), is_unfinished.alias("unfinished"))
-        nodes = settle(nodes.where(lowest.isNotNull()))
-        if not nodes.agg(F.bool_or("unfinished")).first()[0]:
-            return nodes.select(node, lowest.alias("root"))
-
-        upward = nodes.select(node.alias("parent"), lowest.alias("grandparent"))
-        stepped = links.join(nodes, "node").join(upward, "parent", "left")
-        stepped = stepped.select(
-            F.when(parent == lowest, node).otherwise(lowest), F.coalesce("grandparent", parent)
+        links = settle(_downward(links))
+        ends = links.select(F.inline(F.array(F.struct(node, parent), as_parent)))
+        nodes = ends.groupBy(node).agg(F.when(is_unfinished, F.min(parent)).alias("lowest"))
+        unfinished, count = counted_lookup(nodes.dropna())
+        if not count:
+            return links.toDF("node", "root")
+
+        upward = unfinished.toDF("parent", "grandparent")
+        stepped = links.join(unfinished, "node", "left").join(upward, "parent", "left")
+        links = stepped.select(
+            F.when(parent != lowest, lowest).otherwise(node), F.coalesce("grandparent", parent)
         )
-        links = settle(_downward(stepped).distinct())

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from storecast.operators.joins import broadcast_limit
 from storecast.runtime import checkpoint
 
 _DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,3 +68,20 @@ def settle(table: DataFrame) -> DataFrame:
         return checkpoint(table.select("*"))
     finally:
         settings.set(_DROP_FINISHED_SHUFFLES, before)
+
+
+def counted_lookup(totals: DataFrame) -> tuple[DataFrame, int]:
+    """Settle a table of numbers for a join, and count its rows while they are written.
+
+    It is marked for broadcast if that size is within the session's threshold.
+    """
+    size = Observation()
+    stored = settle(totals.observe(size, F.count("*").alias("rows")))
+    rows = size.get["rows"]
+    fits = 8 * (len(totals.columns) + 1) * rows <= broadcast_limit(totals.sparkSession)
+    return F.broadcast(stored) if fits else stored, rows
+
+
+def lookup(totals: DataFrame) -> DataFrame:
+    """``counted_lookup`` without the count."""
+    return counted_lookup(totals)[0]

@@ -7,13 +7,14 @@ returns one link per document at most.
 
 The first round looks within blocks. It connects a group of near copies at a cost in proportion to
 its size. The second takes all candidates that are still apart and have not met, so none is lost.
+Before it, an exact bound clears documents that share a passage but have too much text of their
+own. Only one that is nearly part of a large group, yet not quite, visits each of its blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from storecast.llm import arrays, superminhash
 from storecast.llm.components import connected_components
-from storecast.llm.frames import identified_texts, settle
+from storecast.llm.frames import counted_lookup, identified_texts, lookup, settle
 
 # A pool's blocks form a tree of this width. One document in twice as many also visits the parent.
 _BLOCKS_PER_PARENT = 8
@@ -48,6 +49,10 @@ class NearDuplicateSettings:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be above 0 and up to 1")
 
+    def is_enough[T: (np.ndarray, Column)](self, shared: T, both_sizes: T) -> T:
+        """Whether two sets reach the threshold, in whole millionths so that a tie does."""
+        return 10**6 * shared >= round(10**6 * self.threshold) * (both_sizes - shared)
+
 
 def _sketch(
     settings: NearDuplicateSettings, batches: Iterable[pa.RecordBatch]
@@ -74,13 +79,14 @@ def _link_tile(settings: NearDuplicateSettings, tile: pa.Table) -> pa.Table:
     """Unite the components of a tile's similar documents; name each one's new root."""
     texts = tile["text"].combine_chunks()
     elements, bounds = superminhash.shingle_sets(texts, settings.shingle_words)
-    vocabulary, elements = np.unique(elements, return_inverse=True)
-    sizes, in_own = np.diff(bounds), np.zeros(len(vocabulary), dtype=np.int64)
-    needed, out_of = Fraction(settings.threshold).limit_denominator(10**6).as_integer_ratio()
+    _, elements, holders = np.unique(elements, return_inverse=True, return_counts=True)
+    sizes, in_own = np.diff(bounds), np.zeros(len(holders), dtype=np.int64)
+    shareable = arrays.group_sums((holders[elements] > 1).astype(np.int64), bounds)
     nodes = tile["component"].to_numpy()
     roots = nodes.copy()
     for own, size in enumerate(sizes):
-        could_link = out_of * np.minimum(sizes[:own], size) >= needed * np.maximum(sizes[:own], size)
+        most = np.minimum(shareable[:own], shareable[own])
+        could_link = settings.is_enough(most, size + sizes[:own])
         others = np.flatnonzero(could_link & (roots[:own] != roots[own]))
         # The latest candidate is tried alone first: among near copies, one link settles the rest.
         in_own[elements[bounds[own] : bounds[own + 1]]] = 1
@@ -89,7 +95,7 @@ def _link_tile(settings: NearDuplicateSettings, tile: pa.Table) -> pa.Table:
             if len(tried):
                 theirs = elements[arrays.ranges(bounds[tried], sizes[tried])]
                 shared = arrays.group_sums(in_own[theirs], arrays.bounds_of(sizes[tried]))
-                linked = tried[out_of * shared >= needed * (size + sizes[tried] - shared)]
+                linked = tried[settings.is_enough(shared, size + sizes[tried])]
                 united = np.append(roots[linked], roots[own])
                 roots[np.isin(roots, united)] = united.min()
         in_own[elements[bounds[own] : bounds[own + 1]]] = 0
@@ -105,17 +111,27 @@ def _links(tiled: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
 def _in_blocks(pooled: DataFrame) -> DataFrame:
     """Add the number of ``blocks`` that each document's pool needs, and its own ``block``."""
     blocks = pooled.groupBy("pool").agg(F.ceil(F.sum("load")).alias("blocks"))
-    large = settle(blocks.where(F.col("blocks") > 1))
+    large = lookup(blocks.where(F.col("blocks") > 1))
     placed = pooled.join(large, "pool", "left").fillna({"blocks": 1})
     return placed.withColumn("block", F.pmod(F.xxhash64("doc_id", "pool"), "blocks"))
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """Rows (bucket, doc_id, anchor) of buckets with several documents, one of them the anchor."""
+    """Rows (bucket, doc_id, size, anchor) of buckets with several documents, one the anchor."""
     entries = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     anchor = F.min(F.xxhash64("doc_id")).alias("anchor")
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), anchor)
-    return settle(entries.join(settle(buckets.where("size > 1").drop("size")), "bucket"))
+    return settle(entries.join(lookup(buckets.where("size > 1")), "bucket"))
+
+
+def _pools(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Each candidate's ``pool``: the least anchor of its buckets, which its near copies share.
+
+    If most of its buckets are small, the large ones come from a common passage and are passed over.
+    """
+    in_small = F.when(F.col("size") <= settings.block_documents, F.col("anchor"))
+    pool = F.when(2 * F.count(in_small) > F.count("*"), F.min(in_small)).otherwise(F.min("anchor"))
+    return members.groupBy("doc_id").agg(pool.alias("pool"))
 
 
 def _first_tiles(candidates: DataFrame) -> DataFrame:
@@ -128,27 +144,50 @@ def _first_tiles(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _unsettled(members: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The members of buckets that span several components and also several first-round blocks."""
-    members = members.select("bucket", "doc_id").join(labelled, "doc_id")
+def _open_buckets(members: DataFrame, labelled: DataFrame) -> DataFrame:
+    """The buckets that span several components and first-round blocks, with their smallest set."""
 
     def varies(value: Column) -> Column:
         return F.min(value) != F.max(value)
 
     is_open = varies(F.col("component")) & varies(F.xxhash64("pool", "block"))
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open")
-    return settle(buckets.select("bucket"))
+    buckets = members.join(labelled, "doc_id").groupBy("bucket")
+    return buckets.agg(F.when(is_open, F.min("n_shingles")).alias("smallest")).dropna()
+
+
+def _component_shingles(
+    settings: NearDuplicateSettings, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.small_batches(batches):
+        shingles, bounds = arrays.Words.of(batch["text"]).shingles(settings.shingle_words)
+        components = np.repeat(batch["component"].to_numpy(), np.diff(bounds))
+        rows = pa.table({"shingle": shingles.view(np.int64), "component": components})
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
+def _hopeful(involved: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """The documents whose component shares enough shingles with all others together for a link."""
+    held = involved.select("component", "text")
+    held = held.mapInArrow(partial(_component_shingles, settings), "shingle long, component long")
+    held = held.distinct()
+    private = held.groupBy("shingle").agg(F.when(F.count("*") == 1, F.max("component")).alias("of"))
+    counts = held.select("component", F.lit(1).alias("count"))
+    counts = counts.union(private.dropna().select("of", F.lit(-1)))
+    shareable = lookup(counts.groupBy("component").agg(F.sum("count").alias("shareable")))
+    most = F.least("shareable", "n_shingles")
+    can_link = settings.is_enough(most, F.col("n_shingles") + F.greatest("smallest", most))
+    return involved.join(shareable, "component").where(can_link)
 
 
-def _second_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Tiles in which any two ``members`` of a bucket meet, unless they are in one component.
+def _second_tiles(members: DataFrame, involved: DataFrame) -> DataFrame:
+    """Tiles in which any two ``involved`` members of a bucket meet, unless in one component.
 
     A large component gets a pool of its own, whose blocks need not meet each other.
     """
-    involved = labelled.join(members.select("doc_id"), "doc_id", "left_semi").drop("block")
+    involved = involved.select("doc_id", "component", "pool", "load")
     loads = involved.groupBy("component").agg(F.sum("load").alias("total"))
     own_pool = F.xxhash64("component", F.lit("component")).alias("own_pool")
-    large = settle(loads.where(F.col("total") > 0.5).select("component", own_pool))
+    large = lookup(loads.where(F.col("total") > 0.5).select("component", own_pool))
     pooled = involved.join(large, "component", "left")
     pooled = pooled.withColumn("pool", F.coalesce("own_pool", "pool")).drop("own_pool")
     placed = settle(members.select("bucket", "doc_id").join(_in_blocks(pooled), "doc_id"))
@@ -158,12 +197,12 @@ def _second_tiles(members: DataFrame, labelled: DataFrame) -> DataFrame:
         F.max("blocks").alias("other_blocks"),
         F.when(F.min(component) == F.max(component), F.min(component)).alias("only"),
     )
-    visits = placed.join(settle(present), "bucket").where(~F.col("only").eqNullSafe(component))
-    visits = visits.select("doc_id", component, "pool", "block", "other_pool", "other_blocks")
+    visits = placed.join(lookup(present), "bucket").where(~F.col("only").eqNullSafe(component))
+    visits = visits.drop("bucket", "load", "blocks", "only").distinct()
     other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
     own, other = F.xxhash64("pool", "block"), F.xxhash64("other_pool", "other_block")
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile")
-    return visits.distinct().withColumn("other_block", other_block).select("doc_id", component, tile)
+    return visits.withColumn("other_block", other_block).select("doc_id", tile)
 
 
 def _similar_links(
@@ -171,18 +210,23 @@ def _similar_links(
 ) -> DataFrame:
     """Verified links that connect the same documents as all similar candidates would."""
     members = _shared_buckets(sketches)
-    pooled = members.groupBy("doc_id").agg(F.min("anchor").alias("pool"))
-    pooled = settle(pooled.join(sketches.select("doc_id", "load"), "doc_id"))
+    sizes = sketches.select("doc_id", "n_shingles", "load")
+    pooled = settle(_pools(members, settings).join(sizes, "doc_id"))
     candidates = settle(_in_blocks(pooled).drop("blocks").join(texts, "doc_id").distinct())
     first = connected_components(_links(_first_tiles(candidates), settings))
 
     labelled = candidates.drop("text").join(first.toDF("doc_id", "component"), "doc_id", "left")
     labelled = settle(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-    buckets = _unsettled(members, labelled)
-    if not buckets.count():
+    buckets, count = counted_lookup(_open_buckets(members, labelled))
+    if not count:
         return first
-    tiles = _second_tiles(settle(members.join(buckets, "bucket")), labelled)
-    return first.union(_links(tiles.join(candidates.select("doc_id", "text"), "doc_id"), settings))
+    members = members.join(buckets, "bucket")
+    involved = members.groupBy("doc_id").agg(F.min("smallest").alias("smallest"))
+    involved = involved.join(labelled, "doc_id").join(candidates["doc_id", "text"], "doc_id")
+    involved = settle(involved)
+    tiled = _second_tiles(members, _hopeful(involved, settings)).join(involved, "doc_id")
+    # These tiles hold from two documents to two full blocks, which ranges even out and hashes not.
+    return first.union(settle(_links(tiled.repartitionByRange("tile"), settings)))
 
 
 def duplicate_groups(
@@ -199,7 +243,7 @@ def duplicate_groups(
     its texts and the size of the largest set. No other column is read.
     """
     texts = identified_texts(docs)
-    digest = ["digest_1", "digest_2"]
+    digest = ["digest_1", "digest_2", "n_shingles"]
     schema = "doc_id long, n_shingles long, digest_1 long, digest_2 long, load double, "
     sketches = settle(texts.mapInArrow(partial(_sketch, settings), schema + "buckets array<long>"))
     filled = sketches.where(F.col("n_shingles") > 0)

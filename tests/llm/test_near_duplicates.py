@@ -4,7 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from storecast.llm import arrays, queries, superminhash
+from storecast.llm import arrays, near_duplicates, queries, superminhash
 from storecast.llm.components import connected_components
 from storecast.llm.near_duplicates import (
     NearDuplicateSettings,
@@ -89,6 +89,23 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, block_documents):
     assert sorted(found.collect()) == groups_from_all_pairs(texts, 3, 85)
 
 
+def test_documents_that_only_share_a_long_passage_need_no_second_round(spark, monkeypatch):
+    chance, sent_on = random.Random(5), []
+    passage, second_tiles = prose(chance, 100), near_duplicates._second_tiles
+    texts = [f"{passage} {prose(chance, 30)}" for _ in range(1000)]
+
+    def counting(members, involved):
+        sent_on.append(involved.count())
+        return second_tiles(members, involved)
+
+    monkeypatch.setattr(near_duplicates, "_second_tiles", counting)
+    groups = duplicate_groups(documents(spark, texts + [f"{text} more" for text in texts[:20]]))
+    assert sent_on[0] <= 40
+    assert sorted(groups.where("NOT kept")["doc_id", "component_id"].collect()) == [
+        (1000 + number, number) for number in range(20)
+    ]
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_row_of_it_stays(spark):
     first, second = ([f"{letter}{n}" for n in range(104)] for letter in "ab")
     texts = list(map(" ".join, [first, first[:84], second, second[:83]]))
