@@ -26,6 +26,9 @@ LEARNING_RATE = 0.05
 # More n-grams than this per document of the rarer class would be chosen by chance.
 FEATURES_PER_EXAMPLE = 8
 
+# Counting takes some 200 bytes of memory per character.
+_SLICE_BYTES = 128 * 1024
+
 
 def ngram_counts(
     texts: pa.Array, wanted: np.ndarray | None = None
@@ -54,7 +57,7 @@ def ngram_counts(
             at = at[owners[at] == owners[at + length - 1]]
             keys.append(owners[at] << HASH_BITS | buckets[at])
     found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return found >> HASH_BITS, found & (2**HASH_BITS - 1), np.frexp(counts)[1].astype(np.int64)
+    return found >> HASH_BITS, found & (2**HASH_BITS - 1), np.frexp(counts)[1]
 
 
 @dataclass(frozen=True)
@@ -89,25 +92,27 @@ class ToxicityModel:
         Only ``text`` is read, and null counts as empty. Each row is scored alone, without a
         shuffle, so null ids, repeated rows and all other columns stay.
         """
-        probability = arrays.text_function(self.probabilities, "double")
-        return docs.withColumn("score", probability(F.col("text").cast("string")))
+        probability = arrays.text_function(self.probabilities, "double", _SLICE_BYTES)
+        return docs.withColumn("score", probability("text"))
 
 
 def _class_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(2 * 2**HASH_BITS, dtype=np.int64)
-    for batch in arrays.small_batches(batches):
+    totals = np.zeros((2**HASH_BITS, 2), dtype=np.int32)
+    for batch in arrays.small_batches(batches, _SLICE_BYTES):
         row, bucket, count = ngram_counts(batch["text"])
-        np.add.at(totals, 2 * bucket + batch["label"].to_numpy(zero_copy_only=False)[row], count)
-    clean, toxic = totals[::2], totals[1::2]
-    seen = np.flatnonzero(np.logical_or(clean, toxic))
-    yield pa.record_batch({"bucket": seen, "toxic": toxic[seen], "clean": clean[seen]})
+        is_toxic = batch["label"].to_numpy(zero_copy_only=False)[row]
+        np.add.at(totals.ravel(), 2 * bucket + is_toxic, count)
+    for seen in np.array_split(np.flatnonzero(totals.any(axis=1)), 64):
+        yield pa.record_batch({"bucket": seen, "toxic": totals[seen, 1], "clean": totals[seen, 0]})
 
 
 def _telling_ngrams(sample: DataFrame, max_features: int) -> ToxicityModel:
     """An untrained model on the n-grams whose rates differ most between the classes (G-test)."""
-    counts = sample.mapInArrow(_class_counts, "bucket bigint, toxic bigint, clean bigint")
+    counts = sample.mapInArrow(_class_counts, "bucket bigint, toxic int, clean int")
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    counts = settle(counts.groupBy("bucket").agg(*sums))
+    # A task has each bucket once, so there is nothing to combine before the shuffle. The result has
+    # a row per bucket at most, which a few tasks can rank.
+    counts = settle(counts.repartition("bucket").groupBy("bucket").agg(*sums)).coalesce(8)
     all_toxic, all_clean = (total or 1 for total in counts.agg(*sums).first())
     toxic, clean = F.col("toxic"), F.col("clean")
     rate = (toxic + clean) / (all_toxic + all_clean)
@@ -133,7 +138,8 @@ def _feature_table(sample: DataFrame, model: ToxicityModel) -> pa.Table:
         lists = [pa.ListArray.from_arrays(bounds, part) for part in parts]
         return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
-    encode = arrays.text_function(sparse_rows, "columns array<int>, values array<float>")
+    row_type = "columns array<int>, values array<float>"
+    encode = arrays.text_function(sparse_rows, row_type, _SLICE_BYTES)
     rows = sample.select("doc_id", "label", encode("text").alias("row"))
     return rows.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
 
