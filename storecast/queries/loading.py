@@ -129,7 +129,8 @@ headers AS (
        AND len(titles) = len(list_distinct([t FOR t IN titles IF t NOT IN {_MISSING_SQL}]))),
 accepted AS (
     FROM split JOIN headers USING (table_name, file_name)
-    WHERE len(fields) = len(titles) AND fields <> titles),
+    WHERE len(fields) = len(titles) AND fields <> titles
+      AND fields <> list_prepend('\ufeff' || titles[1], titles[2:])),
 cells AS (
     SELECT table_name, column_name, if(field IN {_MISSING_SQL}, NULL, field) AS cell,
            if(regexp_full_match(cell, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
