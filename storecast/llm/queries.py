@@ -21,7 +21,7 @@ from storecast.llm.line_dedup import remove_repeated_chunks
 from storecast.llm.near_duplicates import NearDuplicateSettings, duplicate_groups
 from storecast.llm.passage_dedup import remove_repeated_passages
 from storecast.llm.quality import train_quality
-from storecast.llm.token_counts import UnigramVocabulary, count_tokens
+from storecast.llm.token_counts import Vocabulary, count_tokens
 from storecast.llm.toxicity import train_toxicity
 from storecast.llm.training import is_held_out
 from storecast.sources.tables import table_path
@@ -171,7 +171,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
-    """Every document's unigram token count. The vocabulary defaults to one in ``TOKENIZER_DIR``."""
+    """Every document's token counts. The vocabulary defaults to one in ``TOKENIZER_DIR``."""
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    counted = count_tokens(read(spark, data_dir, "documents"), UnigramVocabulary(model_file))
-    return counted.select("doc_id", "n_tokens", "log_likelihood")
+    counted = count_tokens(read(spark, data_dir, "documents"), Vocabulary(model_file))
+    return counted.select("doc_id", "n_tokens", "n_unigram_tokens", "log_likelihood")

@@ -1,4 +1,4 @@
-"""Counting the tokens of a unigram tokenizer without tokenizing word by word.
+"""Counting tokens by unigram forward scores, without tokenizing word by word.
 
 A few megabytes of text are cut into pre-tokens, and the distinct ones go into a trie. The best
 segmentation of a prefix does not depend on what follows it, so each node is scored once for all
@@ -8,6 +8,8 @@ words that begin with it, and a word's count is read off its terminal node.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from sentencepiece import SentencePieceProcessor
 
 from storecast.llm import arrays
 from storecast.llm.frames import with_fields
+from storecast.llm.merge_order import NO_PIECE, MergeOrder
 
 # A longer stretch without a space is cut into pre-tokens of this size, which bounds a trie's depth.
 MAX_PRE_TOKEN_BYTES = 16 * 1024
@@ -82,12 +85,20 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, np.searchsorted(cuts, byte_bounds)
 
 
-class UnigramVocabulary:
-    """The pieces, scores and text normalisation of a SentencePiece model file.
+class _Endings(NamedTuple):
+    """The pieces that end at trie nodes, each with the ancestor ``before`` its first character."""
 
-    A unigram model's scores are used as they are. A BPE model holds merge ranks instead, which are
-    turned into log-probabilities by Zipf's law; counts are then those of the likeliest segmentation
-    into its pieces, which is usually a little shorter than the one that its merges reach.
+    node: np.ndarray
+    before: np.ndarray
+    piece: np.ndarray
+    tokens: np.ndarray
+
+
+class Vocabulary:
+    """The pieces, unigram scores and text normalisation of a SentencePiece model file.
+
+    A BPE model holds merge ranks where a unigram model holds log-probabilities. Its pieces get
+    their unigram scores from those ranks, by Zipf's law.
     """
 
     def __init__(self, model_file: str) -> None:
@@ -95,82 +106,96 @@ class UnigramVocabulary:
         ids = range(model.get_piece_size())
         special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
         ordinary = [i for i in ids if not any(test(i) for test in special)]
-        scores = np.array(model.get_score(ordinary))
-        if np.array_equal(scores, scores.round()):
-            frequencies = 1 / np.arange(1, len(ordinary) + 1)
-            scores = np.log(frequencies / frequencies.sum())
         self.pieces: list[str] = model.id_to_piece(ordinary)
-        self.scores = scores
-        self.byte_fallback = any(map(model.is_byte, ids))
+        self.scores, self._merges = np.array(model.get_score(ordinary)), None
+        if np.array_equal(self.scores, self.scores.round()):
+            self._merges = MergeOrder(self.pieces, self.scores.tolist())
+            frequencies = 1 / np.arange(1, len(ordinary) + 1)
+            self.scores = np.log(frequencies / frequencies.sum())
+        self._has_byte_pieces = any(map(model.is_byte, ids))
         backwards = [piece.replace(_SPACE_MARK, " ")[::-1] for piece in self.pieces]
-        self._endings = Trie.of(pa.array(backwards))
-        self._ending_scores = np.full(len(self._endings.keys), -np.inf)
-        self._ending_scores[self._endings.terminals] = scores
+        self._suffixes = Trie.of(pa.array(backwards))
+        self._piece_at = np.full(len(self._suffixes.keys), NO_PIECE)
+        self._piece_at[self._suffixes.terminals] = np.arange(len(ordinary))
 
-    def _last_pieces(self, trie: Trie) -> list[np.ndarray]:
-        """For every piece that ends at a node: the node, the ancestor before it, score, tokens.
+    def _endings(self, trie: Trie) -> _Endings:
+        """All last pieces of all prefixes, sorted by node and then longest first.
 
-        They are sorted by node, longest piece first. A character without a piece of its own is one
-        unknown token or, with byte fallback, one token per byte.
+        A character without a piece takes a token per byte or, if the model has no byte pieces, one
+        token together with the unknown characters around it.
         """
         parents, characters = np.divmod(trie.keys, 1 << _CHARACTER_BITS)
-        node = np.arange(1, len(trie.keys))
-        ending, before = self._endings.children(np.zeros_like(node), characters[1:]), parents[1:]
-        score = self._ending_scores[ending]
-        unknown = np.isinf(score)
-        score[unknown] = self.scores.min() - UNKNOWN_PENALTY
-        utf8_extra = np.searchsorted([0x80, 0x800, 0x10000], characters[1:], side="right")
-        found = [(node, before, score, 1 + utf8_extra * (unknown & self.byte_fallback))]
-        while (alive := (ending > 0) & (before > 0)).any():
+        suffix = self._suffixes.children(np.zeros_like(parents), characters)
+        is_known = self._piece_at[suffix] != NO_PIECE
+        utf8_size = 1 + np.searchsorted([0x80, 0x800, 0x10000], characters, side="right")
+        if_unknown = utf8_size if self._has_byte_pieces else is_known[parents] | (parents == 0)
+        node, before, suffix = np.arange(1, len(parents)), parents[1:], suffix[1:]
+        found = [(node, before, self._piece_at[suffix], np.where(is_known, 1, if_unknown)[1:])]
+        while (alive := (suffix > 0) & (before > 0)).any():
             node, before = node[alive], before[alive]
-            ending = self._endings.children(ending[alive], characters[before])
-            before, score = parents[before], self._ending_scores[ending]
-            whole = np.flatnonzero(np.isfinite(score))
-            found.append((node[whole], before[whole], score[whole], np.ones_like(whole)))
+            suffix = self._suffixes.children(suffix[alive], characters[before])
+            before, piece = parents[before], self._piece_at[suffix]
+            whole = np.flatnonzero(piece != NO_PIECE)
+            found.append((node[whole], before[whole], piece[whole], np.ones_like(whole)))
         columns = [np.concatenate(column) for column in zip(*reversed(found))]
         order = np.argsort(columns[0], kind="stable")
-        return [column[order] for column in columns]
-
-    def forward(self, trie: Trie) -> tuple[np.ndarray, np.ndarray]:
-        """Per node, the tokens of its best segmentation and the log-probability of all of them."""
-        node, before, score, tokens = self._last_pieces(trie)
-        bounds = arrays.bounds_of(np.bincount(node, minlength=len(trie.keys)))
-        best, total = np.zeros((2, len(trie.keys)))
-        counts = np.zeros(len(trie.keys), dtype=np.int64)
-        for first, end in zip(trie.levels, trie.levels[1:]):
-            own = slice(bounds[first], bounds[end])
+        return _Endings(*(column[order] for column in columns))
+
+    def forward(self, trie: Trie) -> dict[str, np.ndarray]:
+        """The results of ``count_tokens`` for the prefix at every node, one depth at a time."""
+        endings, nodes = self._endings(trie), len(trie.keys)
+        scores = np.append(self.scores, self.scores.min() - UNKNOWN_PENALTY)
+        bounds = arrays.bounds_of(np.bincount(endings.node, minlength=nodes))
+        best, total = np.zeros((2, nodes))
+        counts, merged_counts = np.zeros((2, nodes), dtype=np.int64)
+        last_merged = np.full(nodes, NO_PIECE)
+        for first, end in pairwise(trie.levels):
+            node, before, piece, tokens = (each[bounds[first] : bounds[end]] for each in endings)
             starts = bounds[first:end] - bounds[first]
-            paths = best[before[own]] + score[own]
+            paths = best[before] + scores[piece]
             best[first:end] = np.maximum.reduceat(paths, starts)
-            winners = np.flatnonzero(paths == best[node[own]])
-            winners = own.start + winners[np.searchsorted(winners, starts)]
-            counts[first:end] = counts[before[winners]] + tokens[winners]
-            total[first:end] = np.logaddexp.reduceat(total[before[own]] + score[own], starts)
-        return counts, total
+            total[first:end] = np.logaddexp.reduceat(total[before] + scores[piece], starts)
+            chosen = _first_true(paths == best[node], starts)
+            counts[first:end] = counts[before[chosen]] + tokens[chosen]
+            if self._merges:
+                chosen = _first_true(self._merges.allows(last_merged[before], piece), starts)
+                last_merged[first:end] = piece[chosen]
+                merged_counts[first:end] = merged_counts[before[chosen]] + tokens[chosen]
+        own_counts = merged_counts if self._merges else counts
+        return {"n_tokens": own_counts, "n_unigram_tokens": counts, "log_likelihood": total}
 
     def count(self, texts: pa.Array) -> pa.StructArray:
-        """``n_tokens`` and ``log_likelihood`` of each text."""
+        """The results of ``count_tokens`` for some texts."""
         normalised = pa.array(self._model.normalize(texts.fill_null("").to_pylist()), pa.string())
         words, bounds = pre_tokens(pc.replace_substring(normalised, _SPACE_MARK, " "))
         distinct = words.dictionary_encode()
         trie = Trie.of(distinct.dictionary)
-        counts, likelihoods = self.forward(trie)
-        terminals = trie.terminals[distinct.indices.to_numpy()]
-        sums = np.bincount(arrays.owners_of(bounds), likelihoods[terminals], minlength=len(texts))
-        columns = [arrays.group_sums(counts[terminals], bounds), sums.astype(float)]
-        return pa.StructArray.from_arrays(columns, ["n_tokens", "log_likelihood"])
+        text, terminal = arrays.owners_of(bounds), trie.terminals[distinct.indices.to_numpy()]
+        sums = {
+            name: np.bincount(text, values[terminal], minlength=len(texts)).astype(values.dtype)
+            for name, values in self.forward(trie).items()
+        }
+        return pa.record_batch(sums).to_struct_array()
+
+
+def _first_true(flags: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The first true place from each start on."""
+    places = np.flatnonzero(flags)
+    return places[np.searchsorted(places, starts)]
+
 
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the token counts of each whole text, without start or end tokens.
 
-def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
-    """Add ``n_tokens`` and ``log_likelihood`` of each whole text, without start or end tokens.
+    ``n_unigram_tokens`` is the length of the likeliest segmentation, where a tie goes to the longer
+    last piece, and ``log_likelihood`` sums over all segmentations. ``n_tokens`` is what the model's
+    own encoder gives: the same for a unigram model, and for a BPE model the length of the one
+    segmentation that its merges allow.
 
-    The likelihood sums over all segmentations. A null or empty text gets 0 for both. Of equally
-    likely segmentations, the one with the longer last piece counts. No token spans the start of a
-    word, or the cut that is made every 16 KiB in a stretch without spaces. Each row is counted
-    alone and nothing is shuffled: null ids and repeated rows stay, and so do other columns, except
-    those named like the new ones.
+    A null or empty text gets zeros. No token spans the start of a word, or the cut that is made
+    every 16 KiB in a stretch without spaces. Each row is counted alone and nothing is shuffled:
+    null ids and repeated rows stay, and so do other columns, except those named like the new ones.
     """
-    count = arrays.text_function(
-        vocabulary.count, "n_tokens bigint, log_likelihood double", TEXT_BYTES_PER_TRIE
-    )
+    fields = "n_tokens bigint, n_unigram_tokens bigint, log_likelihood double"
+    count = arrays.text_function(vocabulary.count, fields, TEXT_BYTES_PER_TRIE)
     return with_fields(docs, count("text"))

@@ -1,4 +1,5 @@
 import math
+import random
 import struct
 from functools import cache
 
@@ -7,14 +8,13 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from storecast.llm import queries, token_counts
-from storecast.llm.token_counts import Trie, UnigramVocabulary
+from storecast.llm.token_counts import Trie, Vocabulary
 from tests.llm.corpus import by_id
 
 TEXTS = [None, "", " ", "the there therefore  the\ttheme\n", "naïve 東京 𝄞\0 a▁b", "ab" * 900]
 
 
-@pytest.fixture(scope="module")
-def unigram_file(vocabulary, tmp_path_factory):
+def unigram_file(vocabulary, folder, with_bytes=True):
     """The same pieces and scores, written out as a unigram model for SentencePiece itself."""
 
     def nested(number, content):
@@ -24,10 +24,11 @@ def unigram_file(vocabulary, tmp_path_factory):
         return nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
 
     normal, unknown, byte = 1, 2, 6
-    pieces = [piece("<unk>", 0, unknown), *(piece(f"<0x{n:02X}>", 0, byte) for n in range(256))]
+    pieces = [piece("<unk>", 0, unknown)]
+    pieces += [piece(f"<0x{n:02X}>", 0, byte) for n in range(256 * with_bytes)]
     pieces += [piece(*pair, normal) for pair in zip(vocabulary.pieces, vocabulary.scores)]
-    byte_fallback, keep_spaces = nested(2, b"\x98\x02\x01"), nested(3, b"\x20\x00")
-    path = tmp_path_factory.mktemp("vocabulary") / "unigram.model"
+    byte_fallback, keep_spaces = nested(2, bytes([0x98, 2, with_bytes])), nested(3, b"\x20\x00")
+    path = folder / "unigram.model"
     path.write_bytes(b"".join([*pieces, byte_fallback, keep_spaces]))
     return str(path)
 
@@ -38,10 +39,24 @@ def test_words_share_the_nodes_of_their_prefixes():
     assert trie.terminals.tolist() == [4, 6, 5, 4, 2]
 
 
-def test_counts_equal_those_of_sentencepiece(unigram_file):
-    counted = UnigramVocabulary(unigram_file).count(pa.array(TEXTS)).field("n_tokens")
-    encoder = SentencePieceProcessor(model_file=unigram_file)
-    assert counted.to_pylist() == [len(encoder.encode(text or "")) for text in TEXTS]
+def encoded_lengths(model_file, texts):
+    encoder = SentencePieceProcessor(model_file=model_file)
+    return [len(encoder.encode(text or "")) for text in texts]
+
+
+@pytest.mark.parametrize("with_bytes", [True, False])
+def test_unigram_counts_equal_those_of_sentencepiece(vocabulary, tmp_path, with_bytes):
+    model_file = unigram_file(vocabulary, tmp_path, with_bytes)
+    counted = Vocabulary(model_file).count(pa.array(TEXTS)).field("n_tokens")
+    assert counted.to_pylist() == encoded_lengths(model_file, TEXTS)
+
+
+def test_bpe_counts_equal_those_of_sentencepiece_on_glued_pieces_and_runs(vocabulary, bpe_file):
+    chance = random.Random(1)
+    texts = TEXTS + ["".join(chance.choices(vocabulary.pieces, k=8)) for _ in range(8000)]
+    texts += [f"x{symbol * count}y" for symbol in " -=a.\r" for count in range(70)]
+    counted = vocabulary.count(pa.array(texts)).field("n_tokens")
+    assert counted.to_pylist() == encoded_lengths(bpe_file, texts)
 
 
 def test_the_likelihood_sums_over_all_segmentations(vocabulary):
@@ -62,8 +77,11 @@ def test_an_endless_word_is_cut_between_characters_and_loses_none():
     assert "".join(words.to_pylist()[: bounds[1]]) == text and bounds.tolist() == [0, 5, 5, 6]
 
 
-def test_supplied_documents_count_as_in_sentencepiece(spark, supplied_dir, unigram_file):
+def test_supplied_documents_count_as_in_sentencepiece(
+    spark, supplied_dir, vocabulary, bpe_file, tmp_path
+):
     docs = by_id(queries.read(spark, supplied_dir, "documents"))
-    encoder = SentencePieceProcessor(model_file=unigram_file)
-    counted = dict(queries.token_counts(spark, supplied_dir).select("doc_id", "n_tokens").collect())
-    assert counted == {n: len(encoder.encode(doc.text)) for n, doc in docs.items()}
+    rows = by_id(queries.token_counts(spark, supplied_dir))
+    texts, unigram = [doc.text for doc in docs.values()], unigram_file(vocabulary, tmp_path)
+    assert [rows[n].n_tokens for n in docs] == encoded_lengths(bpe_file, texts)
+    assert [rows[n].n_unigram_tokens for n in docs] == encoded_lengths(unigram, texts)
