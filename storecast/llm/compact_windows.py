@@ -55,13 +55,14 @@ def agreed_alignments(matches: np.ndarray, min_votes: int, length: int) -> np.nd
     """
     agreed = overlaps(matches[:, 0], matches[:, 1], min_votes)
     ended_before = np.searchsorted(agreed[:, 1], matches[:, 0], side="right")
-    matches = matches[np.searchsorted(agreed[:, 0], matches[:, 1]) > ended_before]
-    found = [np.empty((0, 3), dtype=np.int64)]
-    for shift in set(matches[:, 2].tolist()):
-        own = matches[matches[:, 2] == shift]
-        spans = arrays.merge_intervals(own[:, 0], own[:, 1] + length - 1)
-        found.append(np.column_stack([spans, np.full(len(spans), shift)]))
-    return np.concatenate(found)
+    starts, ends, shifts = matches[np.searchsorted(agreed[:, 0], matches[:, 1]) > ended_before].T
+
+    # Overlapping windows with the same shift are merged.
+    starts, ends = (side[np.lexsort((side, shifts))] for side in (starts, ends + length - 1))
+    shifts = np.sort(shifts)
+    is_first = np.ones(len(shifts), dtype=bool)
+    is_first[1:] = (shifts[1:] != shifts[:-1]) | (starts[1:] > ends[:-1])
+    return np.column_stack([starts[is_first], ends[np.roll(is_first, -1)], shifts[is_first]])
 
 
 def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
@@ -73,7 +74,7 @@ def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
 def similar_passages(
     tokens: np.ndarray, other: np.ndarray, alignments: np.ndarray, length: int, threshold: float
 ) -> Iterator[tuple[int, int]]:
-    """Spans of ``length`` tokens or more that reach the Jaccard ``threshold`` with part of ``other``.
+    """Spans of ``length`` tokens or more with a Jaccard of ``threshold`` to a part of ``other``.
 
     Stretches of equal tokens are chained. A chain that is not similar enough, or that bridges half
     a passage of new text, is cut at its widest gap and tried again. A passage therefore begins and
@@ -82,9 +83,11 @@ def similar_passages(
     stretches = []
     for start, end, shift in alignments.tolist():
         own = tokens[start:end]
-        equal = arrays.true_stretches(own == other[start + shift : start + shift + len(own)])
-        stretches += [(start + a, start + b, shift) for a, b in np.transpose(equal).tolist()]
-    chains = [np.array(sorted(stretches))] if stretches else []
+        equal = own == other[start + shift : start + shift + len(own)]
+        stretches += [(start + a, start + b, shift) for a, b in zip(*arrays.true_stretches(equal))]
+    if sum(end - start for start, end, _ in stretches) < threshold * length:
+        return
+    chains = [np.array(sorted(stretches))]
     while chains:
         chain = chains.pop()
         starts, ends, shifts = chain.T

@@ -49,8 +49,10 @@ def with_findings(
     """
     name = unused_name(docs, "found")
     found = findings.select("doc_id", F.struct(*findings.drop("doc_id").columns).alias(name))
-    order = [f"`{column.replace('`', '``')}`" for column in docs.columns]
-    joined = docs.join(found, "doc_id", "left").select(*order, name)
+    # Rows without an id stay out of the join, where they would all land in one partition.
+    has_id = F.col("doc_id").isNotNull()
+    unnamed = docs.where(~has_id).withColumn(name, F.lit(None))
+    joined = unnamed.unionByName(docs.where(has_id).join(found, "doc_id", "left"))
     return with_fields(joined, fields(F.col(name))).drop(name)
 
 

@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 from storecast.llm import arrays, compact_windows
 from storecast.llm.frames import identified_texts, settle, shuffle_width, with_findings
 
+# More than any text has tokens.
+_APART = 2**32
+_MATCHES_AT_ONCE = 20_000
+
 _WINDOWS = "doc_id long, key array<long>, centre array<int>, first array<int>, end array<int>"
 _EXCERPTS = "doc_id long, source_id long, tokens binary, alignments binary"
 _CLEANED = (
     "text string, n_words long, n_removed_words long, "
     "removed_spans array<struct<start:int, end:int>>, source_ids array<long>"
 )
-_ARROW_EXCERPT = pa.struct(
-    {"doc_id": pa.int64(), "source_id": pa.int64(), "tokens": pa.binary(), "alignments": pa.binary()}
-)
 _ARROW_CLEANED = pa.struct(
     {
         "text": pa.string(),
@@ -82,16 +83,18 @@ def _windows(settings: PassageSettings, batches: Batches) -> Iterator[pa.RecordB
         windows = np.concatenate(found)
         start, centre, end, key = windows[np.argsort(windows[:, 1], kind="stable")].T
         offsets = np.searchsorted(centre, bounds).astype(np.int32)
-        places = centre, np.maximum(start, centre - length + 1), np.minimum(centre, end - length) + 1
+        first, last = np.maximum(start, centre - length + 1), np.minimum(centre, end - length)
         origin = bounds[arrays.owners_of(offsets)]
-        columns = [key, *((place - origin).astype(np.int32) for place in places)]
+        columns = [key, *(np.int32(place - origin) for place in (centre, first, last + 1))]
         lists = [pa.ListArray.from_arrays(offsets, pa.array(column)) for column in columns]
-        yield pa.record_batch([batch["doc_id"], *lists], ["doc_id", "key", "centre", "first", "end"])
+        names = ["doc_id", "key", "centre", "first", "end"]
+        yield pa.record_batch([batch["doc_id"], *lists], names)
 
 
 def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     """The windows whose min-hash several documents have, each with its earliest holder."""
-    packed = settle(texts.mapInArrow(partial(_windows, settings), _WINDOWS))
+    # Stored, the windows would take as much room as the texts, so they are computed twice instead.
+    packed = texts.mapInArrow(partial(_windows, settings), _WINDOWS)
     windows = packed.select("*", F.posexplode("key").alias("at", "min_hash"))
     places = (F.get(name, "at").alias(name) for name in ("centre", "first", "end"))
     windows = windows.select("min_hash", "doc_id", *places)
@@ -112,24 +115,52 @@ def _tokens(words: arrays.Words, settings: PassageSettings) -> list[np.ndarray]:
     return np.split(tokens, bounds[1:-1])
 
 
+def _packed(numbers: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive groups of 64-bit numbers as one binary value each."""
+    buffers = [None, pa.py_buffer(8 * arrays.bounds_of(sizes)), pa.py_buffer(numbers.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def _answer(
+    matches: pa.ListArray, tokens: np.ndarray, spans: np.ndarray, settings: PassageSettings
+) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Per excerpt: its request's number, its tokens and its alignments.
+
+    ``spans`` has the start and end of each request's source in ``tokens``. The requests are set far
+    apart on one axis, so that their intervals are all joined at once and yet never meet.
+    """
+    windows = matches.flatten().to_numpy().astype(np.int64).reshape(-1, 3)
+    counts = matches.value_lengths().to_numpy() // 3
+    windows[:, :2] += np.repeat(np.arange(len(matches)) * _APART, counts)[:, np.newaxis]
+    agreed = compact_windows.agreed_alignments(windows, settings.min_votes, settings.length)
+    request, shift = agreed[:, 0] // _APART, agreed[:, 2]
+    origin, size = request * _APART, (spans[:, 1] - spans[:, 0])[request]
+    start, end = np.clip(agreed[:, :2].T + shift, origin, origin + size)
+
+    low, high = arrays.merge_intervals(start, end, settings.length).T
+    excerpt = np.searchsorted(low, start, side="right") - 1
+    moved = origin + shift
+    alignments = np.column_stack([start - moved, end - moved, moved - low[excerpt]])
+    asked_by, offset = np.divmod(low, _APART)
+    return (
+        asked_by,
+        _packed(tokens[arrays.ranges(spans[asked_by, 0] + offset, high - low)], high - low),
+        _packed(alignments[np.argsort(excerpt)], 3 * np.bincount(excerpt)),
+    )
+
+
 def _cut_excerpts(settings: PassageSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
     """From source texts, the tokens that later documents have to be compared with."""
     for batch in arrays.small_batches(batches):
-        rows = []
-        sources = zip(batch["doc_id"].to_pylist(), _tokens(arrays.Words.of(batch["text"]), settings))
-        for (source_id, tokens), requests in zip(sources, batch["requests"]):
-            for request in requests.values:
-                matches = request["matches"].values.to_numpy().reshape(-1, 3)
-                start, end, shift = compact_windows.agreed_alignments(
-                    matches, settings.min_votes, settings.length
-                ).T
-                start, end = np.clip([start + shift, end + shift], 0, len(tokens))
-                for low, high in arrays.merge_intervals(start, end, settings.length).tolist():
-                    own = np.column_stack([start - shift, end - shift, shift - low])
-                    own = own[(start >= low) & (end <= high)].tobytes()
-                    excerpt = tokens[low:high].tobytes()
-                    rows.append((request["doc_id"].as_py(), source_id, excerpt, own))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_EXCERPT))
+        tokens, bounds = arrays.Words.of(batch["text"]).shingles(settings.shingle_words)
+        doc_ids, matches = batch["requests"].flatten().flatten()
+        source = np.repeat(np.arange(len(batch)), batch["requests"].value_lengths())
+        spans = np.column_stack([bounds[source], bounds[source + 1]])
+        for some in arrays.bounded_slices(matches.value_lengths().to_numpy(), 3 * _MATCHES_AT_ONCE):
+            request, *excerpts = _answer(matches[some], tokens, spans[some], settings)
+            ids = doc_ids[some].take(request), batch["doc_id"].take(source[some][request])
+            names = ["doc_id", "source_id", "tokens", "alignments"]
+            yield pa.record_batch([*ids, *excerpts], names)
 
 
 def _excerpts(texts: DataFrame, shared: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -143,7 +174,8 @@ def _excerpts(texts: DataFrame, shared: DataFrame, settings: PassageSettings) ->
         F.collect_list(F.struct("doc_id", "matches")).alias("requests")
     )
     requests = settle(requests.withColumnRenamed("source_id", "doc_id"))
-    excerpts = texts.join(requests, "doc_id").mapInArrow(partial(_cut_excerpts, settings), _EXCERPTS)
+    sources = texts.join(requests, "doc_id")
+    excerpts = sources.mapInArrow(partial(_cut_excerpts, settings), _EXCERPTS)
     excerpt = F.struct("source_id", "tokens", "alignments")
     return excerpts.groupBy("doc_id").agg(F.collect_list(excerpt).alias("excerpts"))
 
@@ -171,7 +203,7 @@ def _run_rows(settings: PassageSettings, batches: Batches) -> Iterator[pa.Record
 
 
 def _crowded(texts: DataFrame, shared: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document, its ``crowded`` windows and the ``first_runs`` in them that none has earlier."""
+    """Per document, its ``crowded`` windows and the ``first_runs``: those none has earlier."""
     windows = F.flatten(F.collect_list(F.array("first", "end"))).alias("crowded")
     crowded = shared.where("crowded").groupBy("doc_id").agg(windows)
     crowded = crowded.where(F.array_size("crowded") > 2 * (settings.hashes - settings.min_votes))
@@ -242,4 +274,4 @@ def remove_repeated_passages(
     )
     clean = arrays.text_function(partial(_clean, settings), _CLEANED)
     text = F.col("text").cast("string")
-    return with_findings(docs, settle(findings), lambda found: clean(text, found))
+    return with_findings(docs, findings, lambda found: clean(text, found))
