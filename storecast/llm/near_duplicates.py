@@ -145,14 +145,19 @@ def _first_tiles(candidates: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The buckets that span several components and first-round blocks, with their smallest set."""
+    """The buckets that span several components and also several first-round blocks.
+
+    Each has the size of its ``smallest`` set, and the least ``pool`` of its members. Documents move
+    on to that pool, which gathers the strays around a large group in a few full blocks.
+    """
 
     def varies(value: Column) -> Column:
         return F.min(value) != F.max(value)
 
     is_open = varies(F.col("component")) & varies(F.xxhash64("pool", "block"))
     buckets = members.join(labelled, "doc_id").groupBy("bucket")
-    return buckets.agg(F.when(is_open, F.min("n_shingles")).alias("smallest")).dropna()
+    smallest = F.when(is_open, F.min("n_shingles")).alias("smallest")
+    return buckets.agg(smallest, F.min("pool").alias("pool")).dropna()
 
 
 def _component_shingles(
@@ -221,9 +226,9 @@ def _similar_links(
     if not count:
         return first
     members = members.join(buckets, "bucket")
-    involved = members.groupBy("doc_id").agg(F.min("smallest").alias("smallest"))
-    involved = involved.join(labelled, "doc_id").join(candidates["doc_id", "text"], "doc_id")
-    involved = settle(involved)
+    involved = members.groupBy("doc_id").min("smallest", "pool").toDF("doc_id", "smallest", "pool")
+    involved = involved.join(labelled.drop("pool"), "doc_id")
+    involved = settle(involved.join(candidates.select("doc_id", "text"), "doc_id"))
     tiled = _second_tiles(members, _hopeful(involved, settings)).join(involved, "doc_id")
     # These tiles hold from two documents to two full blocks, which ranges even out and hashes not.
     return first.union(settle(_links(tiled.repartitionByRange("tile"), settings)))
