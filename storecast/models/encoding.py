@@ -34,6 +34,7 @@ LABEL = "sales"
 # The category of a missing value. It has an indicator of its own, after all others.
 MISSING_CATEGORY = "nan"
 
+_COMPARED_LEVELS = 64
 _ALL_FEATURES = frozenset((*NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
 
 
@@ -212,30 +213,34 @@ class Encoding:
         """The feature and category of each model input. Numbers come first and have no category."""
         return [*((name, "") for name in NUMERIC_FEATURES), *self.levels]
 
-    def indicators(self, kind: str = "int", used: Collection[str] = _ALL_FEATURES) -> Column:
-        """An array with a 0 or 1 per level. A category that training never saw sets none.
+    def indicators(self, *leading: Column, used: Collection[str] = _ALL_FEATURES) -> Column:
+        """An array of the ``leading`` values and a 0 or 1 per level. An unseen category sets none.
 
-        A feature's indicators are cut from a strip of zeros around a single one, at a place that
-        its level number gives. The plan is therefore as small for 10,000 levels as for two.
+        A feature's first levels are compared one by one, which is fastest. The rest are cut from a
+        strip of zeros around a single one, so the plan is no larger for 10,000 levels than for 100.
         """
-        parts = []
+        parts, listed = [], list(leading)
         for feature, levels in self.categories.items():
-            size = len(levels)
-            number = F.array_position(_literal_array(levels, "string"), _category(feature))
-            start = size + 2 - number.cast("int") if feature in used else 1
-            parts.append(F.slice(_literal_array([0] * size + [1] + [0] * size, kind), start, size))
-        return F.concat(*parts)
+            value = _category(feature) if feature in used else F.lit(MISSING_CATEGORY)
+            listed += [(value == level).cast("int") for level in levels[:_COMPARED_LEVELS]]
+            if rest := levels[_COMPARED_LEVELS:]:
+                number = F.array_position(_literal_array(rest, "string"), value).cast("int")
+                strip = _literal_array([0] * len(rest) + [1] + [0] * len(rest), "int")
+                parts += [F.array(*listed), F.slice(strip, len(rest) + 2 - number, len(rest))]
+                listed = []
+        last = F.array(*listed) if listed else F.array().cast("array<int>")
+        return F.concat(*parts, last) if parts else last
 
     def model_inputs(self, used: Collection[str] = _ALL_FEATURES) -> Column:
         """An array of all ``inputs``, filled and scaled.
 
-        Features that are not ``used`` are 0, so that their columns need not be read.
+        Features that are not ``used`` are constant, so that their columns need not be read.
         """
         numbers = (
             F.expr(self.numbers[name].filled_score_sql(name) if name in used else "0D")
             for name in NUMERIC_FEATURES
         )
-        return F.concat(F.array(*numbers), self.indicators("double", used))
+        return self.indicators(*numbers, used=used)
 
     def matrix(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, a ``z_`` column per number and the ``indicators`` as one array.

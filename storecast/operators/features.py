@@ -117,6 +117,10 @@ def _count_days(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), summary.alias("sales"))
 
 
+def _stored(*tables: DataFrame) -> list[DataFrame]:
+    return run_together(tables[0].sparkSession, *(partial(checkpoint, table) for table in tables))
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """Feature ``rows``, and two small tables that tell how every input is distributed in them.
@@ -133,8 +137,7 @@ class FeatureSet:
     def of_rows(cls, features: DataFrame) -> FeatureSet:
         """Count finished feature rows. Checkpoint them first: they are read twice."""
         counts = _count_rows(features, *STORE_FEATURES), _count_days(features, *DAY_FEATURES)
-        stored = run_together(features.sparkSession, *(partial(checkpoint, c) for c in counts))
-        return cls(features, *stored)
+        return cls(features, *_stored(*counts))
 
     @classmethod
     def of_inputs(cls, history: DataFrame, horizon: DataFrame, stores: DataFrame) -> FeatureSet:
@@ -145,15 +148,13 @@ class FeatureSet:
         """
         days = all_days(history, horizon).drop("customers")
         merged = join_stores(days, stores)
-        per_day = checkpoint(_count_days(merged, "dataset", "sale_date", *_DAY_FLAGS))
-        dates = date_features(per_day, holiday_dates(per_day))
+        per_day = _count_days(merged, "dataset", "sale_date", *_DAY_FLAGS)
         per_store = _count_rows(days, "dataset", "store_id").join(stores, "store_id")
+        per_day, per_store = _stored(per_day, per_store)
+        dates = date_features(per_day, holiday_dates(per_day))
         return cls(with_date_features(merged, dates), per_store, with_date_features(per_day, dates))
 
     def only(self, dataset: str) -> FeatureSet:
         """The ``history`` or ``horizon`` part of a set that has both."""
-        rows, per_store, per_day = (
-            table.where(F.col("dataset") == dataset)
-            for table in (self.rows, self.per_store, self.per_day)
-        )
-        return FeatureSet(rows, checkpoint(per_store), per_day)
+        tables = (self.rows, self.per_store, self.per_day)
+        return FeatureSet(*(table.where(F.col("dataset") == dataset) for table in tables))
