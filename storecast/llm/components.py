@@ -17,9 +17,9 @@ def _downward(links: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest id it is connected to, for every node but the roots.
 
-    ``links`` has two columns of ids. In each round a node keeps its smallest parent and hands its
+    ``links`` has two columns of ids. In each step a node keeps its smallest parent and hands its
     other parents over to it (union), and every pointer moves on to its target's parent (path
-    halving). Rounds grow with the logarithm of the longest chain. Links are only aggregated and
+    halving). Steps grow with the logarithm of the longest chain. Links are only aggregated and
     joined, so a component may be of any size.
     """
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")

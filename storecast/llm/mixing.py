@@ -8,7 +8,7 @@ the documents.
 from __future__ import annotations
 
 from collections import Counter, defaultdict, deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -52,10 +52,10 @@ def pattern_sizes(
     The result is held in memory, so more than ``max_patterns`` raise ``ValueError``.
     """
     totals = docs.select(*_pattern_and_size(sources, size)).groupBy("pattern").sum("size")
-    rows = totals.orderBy("pattern").limit(max_patterns + 1).collect()
+    rows = totals.take(max_patterns + 1)
     if len(rows) > max_patterns:
         raise ValueError(f"Over {max_patterns} sets of sources; group them or raise max_patterns")
-    return {tuple(pattern): total for pattern, total in rows}
+    return {tuple(pattern): total for pattern, total in sorted(rows, key=repr)}
 
 
 def source_sizes(patterns: Mapping[Pattern, int]) -> dict[Source, int]:
@@ -91,21 +91,23 @@ class _Network:
         self.supplied: dict[Source, Counter[Pattern]] = defaultdict(Counter)
         self._dead_ends: set[Source] = set()
 
-    def _path(self, start: Pattern) -> list[tuple[Pattern, Source]]:
-        """Steps to a source with open quota, in which each pattern relieves the next one."""
-        paths = deque([(start, source)] for source in start if source not in self._dead_ends)
-        seen = set(start)
+    def _paths(self, start: Pattern) -> Iterator[list[tuple[Pattern, Source]]]:
+        """A path to each reachable source, shortest first. Each pattern relieves the next one."""
+        paths, seen = deque([[]]), set()
         while paths:
             path = paths.popleft()
-            source = path[-1][1]
-            if self.wanted[source] > 0:
-                return path
-            for pattern in +self.supplied[source]:
-                fresh = [s for s in pattern if s not in seen and s not in self._dead_ends]
-                seen.update(fresh)
-                paths.extend([*path, (pattern, other)] for other in fresh)
+            suppliers = self.supplied[path[-1][1]] if path else {start: 1}
+            for pattern in filter(suppliers.get, suppliers):
+                for source in pattern:
+                    if source not in seen and source not in self._dead_ends:
+                        seen.add(source)
+                        paths.append([*path, (pattern, source)])
+                        yield paths[-1]
+        # None of them had open quota, and none ever will.
         self._dead_ends |= seen
-        return []
+
+    def _path(self, start: Pattern) -> list[tuple[Pattern, Source]]:
+        return next((path for path in self._paths(start) if self.wanted[path[-1][1]] > 0), [])
 
     def push(self, start: Pattern, tokens: int) -> None:
         """Route as many of a pattern's tokens as any source can still use."""

@@ -5,7 +5,7 @@ Documents that share a band are candidates, but no row is made per pair. Candida
 of one or two blocks. It compares full shingle sets, skips pairs that are already connected, and
 returns one link per document at most.
 
-The first round looks within blocks. It connects a group of near copies at a cost in proportion to
+The first pass looks within blocks. It connects a group of near copies at a cost in proportion to
 its size. The second takes all candidates that are still apart and have not met, so none is lost.
 Before it, an exact bound clears documents that share a passage but have too much text of their
 own. Only one that is nearly part of a large group, yet not quite, visits each of its blocks.
@@ -145,7 +145,7 @@ def _first_tiles(candidates: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, labelled: DataFrame) -> DataFrame:
-    """The buckets that span several components and also several first-round blocks.
+    """The buckets that span several components and also several first-pass blocks.
 
     Each has the size of its ``smallest`` set, and the least ``pool`` of its members. Documents move
     on to that pool, which gathers the strays around a large group in a few full blocks.

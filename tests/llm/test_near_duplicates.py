@@ -89,7 +89,7 @@ def test_groups_equal_those_from_comparing_all_pairs(spark, block_documents):
     assert sorted(found.collect()) == groups_from_all_pairs(texts, 3, 85)
 
 
-def test_documents_that_only_share_a_long_passage_need_no_second_round(spark, monkeypatch):
+def test_documents_that_only_share_a_long_passage_need_no_second_pass(spark, monkeypatch):
     chance, sent_on = random.Random(5), []
     passage, second_tiles = prose(chance, 100), near_duplicates._second_tiles
     texts = [f"{passage} {prose(chance, 30)}" for _ in range(1000)]
