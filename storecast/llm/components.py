@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.llm.frames import counted_lookup, settle
+from storecast.runtime import job_folder
+from storecast.sources.tables import write_table
+
+_STEPS_PER_TABLE = 8
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -14,6 +20,17 @@ def _downward(links: DataFrame) -> DataFrame:
     return ends.select(F.greatest("a", "b"), F.least("a", "b")).toDF("node", "parent").distinct()
 
 
+def _stored(links: DataFrame, step: int) -> DataFrame:
+    """A checkpoint, or now and then a written table.
+
+    A checkpoint inherits Spark's size estimate, which each join multiplies until its digits alone
+    stall the planner. A written table starts again from its true size.
+    """
+    if step % _STEPS_PER_TABLE:
+        return settle(links)
+    return write_table(links, job_folder(links.sparkSession, None, "links"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest id it is connected to, for every node but the roots.
 
@@ -25,8 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, parent, lowest = F.col("node"), F.col("parent"), F.col("lowest")
     as_parent = F.struct(parent.alias("node"), F.lit(None).alias("parent"))
     is_unfinished = (F.min(parent) != F.max(parent)) | F.bool_or(parent.isNull())
-    while True:
-        links = settle(_downward(links))
+    for step in itertools.count(1):
+        links = _stored(_downward(links), step)
         ends = links.select(F.inline(F.array(F.struct(node, parent), as_parent)))
         nodes = ends.groupBy(node).agg(F.when(is_unfinished, F.min(parent)).alias("lowest"))
         unfinished, count = counted_lookup(nodes.dropna())

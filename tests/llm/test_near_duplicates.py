@@ -66,7 +66,7 @@ def test_estimates_are_unbiased_and_vary_less_than_those_of_plain_minhash():
 
 
 def test_components_of_a_chain_a_star_and_odd_links(spark):
-    chain = random.Random(3).sample(range(-20, 40), 60)
+    chain = random.Random(3).sample(range(-960, 40), 1000)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 200)), (7, 7), (900, 900)]
     table = literal_table(spark, [*links, *links[:9], (None, 3)], "a bigint, b bigint")
     roots = smallest_connected({node for link in links for node in link}, links)
