@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from storecast.llm import mixing, simhash
+from storecast.llm.__main__ import QUERIES
 from storecast.llm.decontamination import find_benchmark_text
 from storecast.llm.line_dedup import remove_repeated_chunks
 from storecast.llm.near_duplicates import duplicate_groups
@@ -156,3 +157,24 @@ def test_the_mixing_stage_draws_only_texts_with_words(spark, odd, empty, unlabel
     assert {row.epoch for row in rows} == {0, 1}
     assert all(row.taken == row.row == "mine" for row in rows)
     assert corpus_pipeline.mix_sources(spark, empty, unlabelled_dir).collect() == []
+
+
+@pytest.fixture(scope="module", params=[0, 2], ids=["no rows", "only ids"])
+def bare(spark, tmp_path_factory, request):
+    """A data folder whose tables have this many rows, and nothing in them but an id."""
+    folder = tmp_path_factory.mktemp("bare")
+    for name, schema in {
+        "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+        "labels": "doc_id bigint, quality int, toxic int",
+        "benchmark": "item_id bigint, text string",
+        "pages": "page_id bigint, url string, html string",
+    }.items():
+        rows = [(number, *[None] * schema.count(",")) for number in range(request.param)]
+        literal_table(spark, rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder), request.param
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_every_query_gives_a_row_per_input_row_of_bare_tables(spark, bare, name):
+    folder, count = bare
+    assert len(QUERIES[name](spark, folder).collect()) == count
