@@ -187,7 +187,7 @@ class SalesForest:
 
     def _leaf_values(self) -> np.ndarray:
         """A row per tree, with its predictions from left to right as MLlib numbers the leaves."""
-        leaves = (_leaf_predictions(tree._java_obj.rootNode()) for tree in self.trees.trees)
+        leaves = (_leaf_predictions(tree.rootNode()) for tree in self.trees._java_obj.trees())
         values = np.array(list(zip_longest(*leaves, fillvalue=np.nan))).T
         # A bootstrap sample of a handful of rows can be empty, and its tree then predicts 0.
         sales = self.encoding.numbers[LABEL]

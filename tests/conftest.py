@@ -17,7 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A task may fail once and be run again, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            # Tables this small never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from storecast.operators import cleaning, outliers, profiling
+from storecast.operators import cleaning, joins, outliers, profiling
 from storecast.operators.frames import literal_table
 from storecast.queries import quality
 from tests.samples import history_of
@@ -57,8 +57,12 @@ def test_clipping_a_neighbour_of_a_quartile_moves_that_quartile(spark):
 
 
 @pytest.mark.parametrize("large_stores", [[], [1], [1, 2, 3]])
-def test_fences_are_the_same_whichever_stores_count_as_large(spark, monkeypatch, large_stores):
-    monkeypatch.setattr(outliers, "hot_keys", lambda *_: large_stores)
+def test_fences_are_the_same_whichever_stores_count_as_large(
+    spark, set_option, monkeypatch, large_stores
+):
+    large = literal_table(spark, zip(large_stores), "store_id bigint")
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "hot_keys", lambda _, key: [k for (k,) in large.select(key).take(3)])
     history = history_of(spark, {1: [1, 2, 3, 4, 5, 100, None], 2: [7] * 5, 3: [0, 50, 51, 52, 53]})
     found = outliers.store_outlier_days(history).drop("sale_date").collect()
     assert sorted(found) == [(1, 100, -1.5, 8.5, "high"), (3, 0, 47, 55, "low")]
