@@ -164,10 +164,11 @@ def _cut_excerpts(settings: PassageSettings, batches: Batches) -> Iterator[pa.Re
 
 
 def _excerpts(texts: DataFrame, shared: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document, the ``excerpts`` of earlier ones that enough min-hashes point to."""
+    """Rows (``doc_id``, an ``excerpt`` of an earlier document that enough min-hashes point to)."""
     matches = F.flatten(F.collect_list(F.array("first", "end", "shift"))).alias("matches")
-    pairs = shared.where(F.col("doc_id") != F.col("source_id")).groupBy("doc_id", "source_id")
-    pairs = pairs.agg(matches).where(F.array_size("matches") >= 3 * settings.min_votes)
+    later = shared.where(F.col("doc_id") != F.col("source_id")).repartition("doc_id")
+    pairs = later.groupBy("doc_id", "source_id").agg(matches)
+    pairs = pairs.where(F.array_size("matches") >= 3 * settings.min_votes)
     # The salt spreads the requests to a much-copied source over all partitions.
     salt = F.pmod(F.hash("doc_id"), F.lit(shuffle_width(texts))).alias("salt")
     requests = pairs.groupBy("source_id", salt).agg(
@@ -176,8 +177,7 @@ def _excerpts(texts: DataFrame, shared: DataFrame, settings: PassageSettings) ->
     requests = settle(requests.withColumnRenamed("source_id", "doc_id"))
     sources = texts.join(requests, "doc_id")
     excerpts = sources.mapInArrow(partial(_cut_excerpts, settings), _EXCERPTS)
-    excerpt = F.struct("source_id", "tokens", "alignments")
-    return excerpts.groupBy("doc_id").agg(F.collect_list(excerpt).alias("excerpts"))
+    return excerpts.select("doc_id", F.struct("source_id", "tokens", "alignments").alias("excerpt"))
 
 
 def _crowded_runs(
@@ -202,16 +202,27 @@ def _run_rows(settings: PassageSettings, batches: Batches) -> Iterator[pa.Record
         yield pa.record_batch({"doc_id": holders, "run": np.concatenate(runs)})
 
 
-def _crowded(texts: DataFrame, shared: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document, its ``crowded`` windows and the ``first_runs``: those none has earlier."""
-    windows = F.flatten(F.collect_list(F.array("first", "end"))).alias("crowded")
-    crowded = shared.where("crowded").groupBy("doc_id").agg(windows)
-    crowded = crowded.where(F.array_size("crowded") > 2 * (settings.hashes - settings.min_votes))
+def _findings(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Per document: ``excerpts``, ``crowded`` windows, and ``first_runs`` that none has earlier."""
+    shared = _shared_windows(texts, settings)
+    windows = F.flatten(F.collect_list(F.array("first", "end")))
+    windows = F.when(F.count("*") > settings.hashes - settings.min_votes, windows)
+    crowded = shared.where("crowded").repartition("doc_id").groupBy("doc_id")
+    crowded = settle(crowded.agg(windows.alias("crowded")).dropna())
     runs = texts.join(crowded, "doc_id")
     runs = runs.mapInArrow(partial(_run_rows, settings), "doc_id long, run long")
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("doc_id"))
-    firsts = firsts.groupBy("doc_id").agg(F.collect_list("run").alias("first_runs"))
-    return crowded.join(firsts, "doc_id", "left")
+
+    parts = _excerpts(texts, shared, settings).unionByName(crowded, True).unionByName(firsts, True)
+    return (
+        parts.repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(
+            F.collect_list("excerpt").alias("excerpts"),
+            F.first("crowded", ignorenulls=True).alias("crowded"),
+            F.collect_list("run").alias("first_runs"),
+        )
+    )
 
 
 def _repeats(
@@ -219,7 +230,7 @@ def _repeats(
 ) -> tuple[np.ndarray, list[int]]:
     """One text's repeated word spans, and the documents that they were compared with."""
     spans, sources = [np.empty((0, 2), dtype=np.int64)], set()
-    for excerpt in found["excerpts"].as_py() or ():
+    for excerpt in found["excerpts"].as_py():
         other = np.frombuffer(excerpt["tokens"], np.uint64)
         alignments = np.frombuffer(excerpt["alignments"], np.int64).reshape(-1, 3)
         for span in compact_windows.similar_passages(
@@ -229,8 +240,7 @@ def _repeats(
             sources.add(excerpt["source_id"])
     if found["crowded"].is_valid:
         starts, runs = _crowded_runs(tokens, found["crowded"], settings)
-        if found["first_runs"].is_valid:
-            starts = starts[~np.isin(runs, found["first_runs"].values.to_numpy())]
+        starts = starts[~np.isin(runs, found["first_runs"].values.to_numpy())]
         spans.append(np.column_stack([starts, starts + settings.length]))
     starts, ends = np.concatenate(spans).T
     return arrays.merge_intervals(starts, ends + settings.shingle_words - 1), sorted(sources)
@@ -267,11 +277,6 @@ def remove_repeated_passages(
     Every row and other column stays. Null, empty and short texts are unchanged, and so are rows
     with a null id, which take no part. Rows that share an id are never compared with each other.
     """
-    texts = identified_texts(docs)
-    shared = _shared_windows(texts, settings)
-    findings = _excerpts(texts, shared, settings).join(
-        _crowded(texts, shared, settings), "doc_id", "full"
-    )
+    findings = _findings(identified_texts(docs), settings)
     clean = arrays.text_function(partial(_clean, settings), _CLEANED)
-    text = F.col("text").cast("string")
-    return with_findings(docs, findings, lambda found: clean(text, found))
+    return with_findings(docs, findings, lambda found: clean("text", found))
