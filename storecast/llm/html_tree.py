@@ -1,15 +1,19 @@
 """A tree of what a browser would show of a page, from markup that may leave tags out.
 
-Visibility follows tag names, attributes and inline styles. Style sheets and scripts are not run.
+Visibility follows tag names, attributes and the styles within the page. Linked style sheets are not
+fetched, and scripts are not run.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from storecast.llm.html_styles import StyleSheet, Traits, traits_of
+
 # Elements nested deeper become siblings, as in browsers. Their text stays, in order.
 MAX_DEPTH = 200
 
@@ -38,6 +42,7 @@ _TABLE_PARTS = CELLS | ROW_GROUPS | _tags("tr caption colgroup")
 _TABLE_SCOPE = _tags("table template")
 _SCOPE = _TABLE_SCOPE | CELLS | _tags("caption button object")
 _FOREIGN = _tags("svg math")
+_WHOLE_PAGE = _tags("html body")
 
 # For a start tag: the open elements that it ends, unless one of the second set lies between.
 _IMPLIED_ENDS = {
@@ -69,7 +74,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)|'([^']*+)|(\S*+))["']?)?""")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{99,}")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 
 
 @dataclass
@@ -79,6 +83,7 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    traits: Traits = frozenset()
     display: str | None = None
     removed: bool = False
     invisible: bool = False
@@ -90,10 +95,8 @@ class Element:
         """Whether only a ``summary`` child is shown."""
         return self.tag == "details" and "open" not in self.attributes
 
-    def child(self, tag: str, attributes: dict[str, str]) -> Element:
+    def child(self, tag: str, attributes: dict[str, str], style: dict[str, str]) -> Element:
         """A new element that inherits this one's visibility and white-space handling."""
-        declared = attributes.get("style")
-        style = dict(_DECLARATION.findall(declared.lower())) if declared else {}
         child = Element(tag, attributes, display=style.get("display"))
         child.removed = (
             self.removed
@@ -114,8 +117,10 @@ class Element:
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
-        self.root = Element("")
+    def __init__(self, sheet: StyleSheet) -> None:
+        self._sheet = sheet
+        # To selectors, the root stands for the html and body elements, whose tags are optional.
+        self.root = Element("", traits=_WHOLE_PAGE)
         self.title: str | None = None
         self._open = [self.root]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -138,8 +143,22 @@ class _TreeBuilder:
         self._pop_to(depth)
         return True
 
+    def _styled(self, tag: str, attributes: dict[str, str]) -> Element:
+        inline = attributes.get("style", "")
+        if not (inline or self._sheet):
+            return self._open[-1].child(tag, attributes, {})
+        traits = traits_of(tag, attributes)
+        path = [*(ancestor.traits for ancestor in self._open[-MAX_DEPTH:]), traits]
+        style = self._sheet.style(path, inline)
+        if tag in _WHOLE_PAGE:
+            # A page that hides all of itself is waiting for a script to show it.
+            style = {name: value for name, value in style.items() if name == "white-space"}
+        element = self._open[-1].child(tag, attributes, style)
+        element.traits = traits
+        return element
+
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
-        element = self._open[-1].child(tag, attributes)
+        element = self._styled(tag, attributes)
         if not element.removed:
             self._open[min(len(self._open) - 1, MAX_DEPTH)].children.append(element)
         if tag not in _VOID:
@@ -162,7 +181,7 @@ class _TreeBuilder:
             self.end_tag(tag)
 
     def end_tag(self, tag: str) -> None:
-        if tag in ("html", "body"):
+        if tag in _WHOLE_PAGE:
             return
         if tag == self._open[-1].tag:
             self._pop_to(len(self._open) - 1)
@@ -197,22 +216,44 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
 
 
+def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
+    """Each text with the tag after it, if any, and its attributes as written: None if it ends."""
+    at, literal = 0, ""
+    while markup := _MARKUP.search(html, at):
+        text, literal = literal or _decoded(html[at : markup.start()]), ""
+        at, tag = markup.end(), (markup["tag"] or "").lower()
+        written = None if markup["slash"] else markup["attributes"]
+        yield text, tag, written
+        if tag in _TEXT_ENDS and written is not None and not written.endswith("/"):
+            start, at = at, _TEXT_ENDS[tag].search(html, at).start()
+            literal = _decoded(html[start:at]) if tag in ("title", "textarea") else html[start:at]
+    yield literal or _decoded(html[at:]), "", None
+
+
+def _attributes(written: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(written))}
+
+
+def _style_sheet(tokens: list[tuple[str, str, str | None]]) -> StyleSheet:
+    """The rules of all ``style`` elements outside templates. They also reach what precedes them."""
+    sheet, templates = StyleSheet(), 0
+    for number, (_, tag, written) in enumerate(tokens):
+        if tag == "template":
+            templates = max(templates - 1, 0) if written is None else templates + 1
+        elif tag == "style" and written is not None and not templates:
+            sheet.add(tokens[number + 1][0], _attributes(written).get("media", ""))
+    return sheet
+
+
 def parse_page(html: str) -> tuple[str | None, Element]:
     """The page's title, if it has one, and the tree of its visible content."""
     html = html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n").replace("\r", "\n")
-    builder, at = _TreeBuilder(), 0
-    while markup := _MARKUP.search(html, at):
-        builder.text(_decoded(html[at : markup.start()]))
-        at, tag, written = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
-        if tag and markup["slash"]:
-            builder.end_tag(tag)
+    tokens = list(_tokens(html))
+    builder = _TreeBuilder(_style_sheet(tokens))
+    for text, tag, written in tokens:
+        builder.text(text)
+        if written is not None:
+            builder.start_tag(tag, _attributes(written), self_closing=written.endswith("/"))
         elif tag:
-            pairs = reversed(_ATTRIBUTE.findall(written))
-            attributes = {name.lower(): "".join(value) for name, *value in pairs}
-            builder.start_tag(tag, attributes, self_closing=written.endswith("/"))
-            if tag in _TEXT_ENDS and not written.endswith("/"):
-                start, at = at, _TEXT_ENDS[tag].search(html, at).start()
-                content = html[start:at]
-                builder.text(_decoded(content) if tag in ("title", "textarea") else content)
-    builder.text(_decoded(html[at:]))
+            builder.end_tag(tag)
     return builder.title, builder.root
