@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,10 +20,10 @@ _CLEANED = "text string, n_removed_chunks bigint, n_removed_lines bigint"
 def chunk_lines(lines: list[bytes], window: int = 2) -> list[tuple[int, int]]:
     """The (first, end) line numbers of each chunk.
 
-    A hash rolls over the hashes of the last ``window`` lines, and a chunk ends where it is lower
-    than on both neighbouring lines. Boundaries thus depend on nearby lines only, and do not move
-    when text is added elsewhere. Blank lines are skipped. A chunk has at least two other lines,
-    three on average, and so a text with a single line has none.
+    A hash rolls over the hashes of the last ``window`` lines, and a chunk ends where it is lower on
+    neither neighbouring line. Boundaries thus depend on nearby lines only, and do not move when
+    text is added elsewhere. Blank lines are skipped. A chunk has at least two other lines, three on
+    average, and so a text with a single line has none. A run of one line falls into equal pairs.
     """
     filled = [number for number, line in enumerate(lines) if line.strip()]
     if len(filled) < 2:
@@ -31,9 +32,11 @@ def chunk_lines(lines: list[bytes], window: int = 2) -> list[tuple[int, int]]:
     for number in filled:
         state = ((state << shift) + xxh3_64_intdigest(lines[number])) % 2**64
         rolling.append(state)
-    inner = range(1, len(filled) - 2)
-    cuts = [at + 1 for at in inner if rolling[at - 1] > rolling[at] < rolling[at + 1]]
-    return [(filled[a], filled[b - 1] + 1) for a, b in zip([0, *cuts], [*cuts, len(filled)])]
+    cuts = [0]
+    for at in range(1, len(filled) - 2):
+        if at > cuts[-1] and rolling[at - 1] >= rolling[at] <= rolling[at + 1]:
+            cuts.append(at + 1)
+    return [(filled[a], filled[b - 1] + 1) for a, b in pairwise([*cuts, len(filled)])]
 
 
 def _encoded(texts: pa.Array) -> list[bytes | None]:

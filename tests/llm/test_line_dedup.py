@@ -60,3 +60,12 @@ def test_a_shifted_block_goes_but_own_lines_and_a_common_line_stay(spark):
 def test_an_equal_digest_removes_nothing_if_the_bytes_differ():
     suspects = [{"line": 0, "chunk": b"a\nB"}, {"line": 2, "chunk": b"c\nd"}]
     assert line_dedup._without(b"a\nb\nc\nd\n\ne", suspects) == (b"a\nb\ne", 1, 3)
+
+
+def test_a_long_run_of_one_line_shrinks_to_a_few_whatever_its_length(spark):
+    runs = {number: ["BUY NOW"] * length for number, length in enumerate((500, 31, 64))}
+    texts = ["\n".join([f"top {number}", *run, f"end {number}"]) for number, run in runs.items()]
+    for number, row in by_id(remove_repeated_chunks(documents(spark, texts))).items():
+        top, *left, end = row.text.split("\n")
+        assert (top, end) == (f"top {number}", f"end {number}")
+        assert set(left) == {"BUY NOW"} and len(left) <= 8
