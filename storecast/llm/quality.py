@@ -13,11 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from storecast.llm import arrays, training
 from storecast.llm.frames import with_fields
-from storecast.llm.training import TrainingSettings, Weights, sigmoid
+from storecast.llm.training import TrainingSettings, Weights, load_arrays, save_arrays, sigmoid
 
 PASSAGE_WORDS = 64
 ENCODING_SIZE = 32
@@ -168,6 +168,17 @@ class QualityModel:
         assess = arrays.text_function(self.assess, "score double, attention array<float>")
         return with_fields(docs, assess("text"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a file, so that later jobs score without labels or training."""
+        save_arrays(spark, path, "quality", {**self.weights, "centre": self.centre})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """A saved model. It gives the same scores as the one that was saved."""
+        weights = load_arrays(spark, path, "quality")
+        centre = weights.pop("centre")
+        return cls(weights, centre)
+
 
 def _flat_features(texts: pa.Array) -> pa.Array:
     features, bounds = passage_features(texts)

@@ -13,12 +13,12 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.llm import arrays, training
 from storecast.llm.frames import settle
-from storecast.llm.training import TrainingSettings, Weights, sigmoid
+from storecast.llm.training import TrainingSettings, Weights, load_arrays, save_arrays, sigmoid
 
 NGRAM_LENGTHS = range(4, 8)
 HASH_BITS = 22
@@ -95,6 +95,17 @@ class ToxicityModel:
         probability = arrays.text_function(self.probabilities, "double", _SLICE_BYTES)
         return docs.withColumn("score", probability("text"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a file, so that later jobs score without labels or training."""
+        named = {name: np.asarray(value) for name, value in vars(self).items()}
+        save_arrays(spark, path, "toxicity", named)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """A saved model. It gives the same scores as the one that was saved."""
+        named = load_arrays(spark, path, "toxicity")
+        return cls(named["buckets"], named["ratios"], named["weights"], float(named["bias"]))
+
 
 def _class_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros((2**HASH_BITS, 2), dtype=np.int32)

@@ -1,4 +1,4 @@
-"""What the text classifiers share: the held-out split, the training sample and the optimiser."""
+"""What the text classifiers share: held-out split, training sample, optimiser and model files."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.llm.frames import identified_texts, settle
+from storecast.sources.files import read_json, write_json
 
 Weights = dict[str, np.ndarray]
 
@@ -85,3 +86,17 @@ def minimise(
             square[name] = 0.999 * square[name] + 0.001 * gradient**2
             weights[name] -= size * mean[name] / (np.sqrt(square[name]) + 1e-8)
     return weights
+
+
+def save_arrays(spark: SparkSession, path: str, kind: str, named: Weights) -> None:
+    """Write a model's arrays as one JSON file, on any file system that Spark can reach."""
+    stored = {name: {"type": own.dtype.name, "values": own.tolist()} for name, own in named.items()}
+    write_json(spark, path, {"kind": kind, "arrays": stored})
+
+
+def load_arrays(spark: SparkSession, path: str, kind: str) -> Weights:
+    """The arrays exactly as they were saved. Another ``kind`` of model raises ``ValueError``."""
+    saved = read_json(spark, path)
+    if saved.get("kind") != kind:
+        raise ValueError(f"{path} holds no {kind} model")
+    return {name: np.array(own["values"], own["type"]) for name, own in saved["arrays"].items()}
