@@ -3,12 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import zip_longest
 
 import numpy as np
-import pyarrow as pa
-from py4j.java_gateway import JavaObject
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +13,7 @@ from pyspark.sql import functions as F
 from storecast.functions.numeric import double
 from storecast.models import registry
 from storecast.models.encoding import LABEL, Encoding
+from storecast.models.tree_votes import TreeNodes, vote_columns
 from storecast.operators.features import (
     NUMERIC_FEATURES,
     FeatureSet,
@@ -39,7 +37,6 @@ _COPIES_PER_RUN = 1000
 CALENDARS = ("saved", "horizon", "both")
 
 _CALENDAR_SCHEMA = "holiday_type string, holiday_date date"
-_MLLIB_COLUMNS = ("features", "prediction", "leaves")
 
 
 @dataclass(frozen=True)
@@ -102,45 +99,6 @@ def _training_vector(encoding: Encoding) -> Column:
     return vector.alias("features", metadata={"ml_attr": attributes})
 
 
-def _leaf_predictions(node: JavaObject) -> list[float]:
-    """From left to right. MLlib's nodes are public on the JVM but have no Python class."""
-    if node.getClass().getSimpleName() == "LeafNode":
-        return [node.prediction()]
-    return _leaf_predictions(node.leftChild()) + _leaf_predictions(node.rightChild())
-
-
-def _votes(leaves: pa.ListArray, leaf_values: np.ndarray) -> np.ndarray:
-    """Each tree's prediction for each row, from the number of the leaf that the row reached."""
-    trees = len(leaf_values)
-    reached = leaves.flatten().to_numpy().astype(np.intp).reshape(-1, trees)
-    return leaf_values[np.arange(trees), reached]
-
-
-def _vote_columns(leaves: Column, leaf_values: np.ndarray) -> dict[str, Column]:
-    """The trees' predictions, their mean and their population deviation.
-
-    Spark interprets lambdas over arrays element by element, which takes ten times as long as
-    these Arrow batches. The list has a function of its own so that it is only built if kept.
-    """
-
-    @F.arrow_udf("array<double>")
-    def listed(reached: pa.Array) -> pa.Array:
-        votes = _votes(reached, leaf_values)
-        return pa.ListArray.from_arrays(np.arange(0, votes.size + 1, votes.shape[1]), votes.ravel())
-
-    @F.arrow_udf("mean double, deviation double")
-    def summarized(reached: pa.Array) -> pa.Array:
-        votes = _votes(reached, leaf_values)
-        return pa.StructArray.from_arrays([votes.mean(1), votes.std(1)], ["mean", "deviation"])
-
-    summary = summarized(leaves)
-    return {
-        "tree_predictions": listed(leaves),
-        "predicted_sales": summary["mean"],
-        "tree_std": summary["deviation"],
-    }
-
-
 @dataclass(frozen=True)
 class SalesForest:
     """A fitted forest with all that scoring needs: its encoding and its holiday calendar.
@@ -166,7 +124,6 @@ class SalesForest:
             return cls(encoding, calendar, None)
         regressor = RandomForestRegressor(
             labelCol=LABEL,
-            leafCol="leaves",
             numTrees=settings.trees,
             maxDepth=settings.max_depth,
             featureSubsetStrategy="all",
@@ -185,20 +142,11 @@ class SalesForest:
         """The mean training sales: the prediction that any model has to beat."""
         return double(self.encoding.numbers[LABEL].mean_value)
 
-    def _leaf_values(self) -> np.ndarray:
-        """A row per tree, with its predictions from left to right as MLlib numbers the leaves."""
-        leaves = (_leaf_predictions(tree.rootNode()) for tree in self.trees._java_obj.trees())
-        values = np.array(list(zip_longest(*leaves, fillvalue=np.nan))).T
-        # A bootstrap sample of a handful of rows can be empty, and its tree then predicts 0.
-        sales = self.encoding.numbers[LABEL]
-        return values.clip(sales.min_value, sales.max_value)
-
-    def _apply_trees(self, features: DataFrame) -> DataFrame:
-        """Add MLlib's ``prediction`` and ``leaves``, reading only the features that trees use."""
+    def _model_inputs(self) -> Column:
+        """The array of all inputs, reading only the features that trees use."""
         inputs = self.encoding.inputs
         used = {inputs[index][0] for index in self.trees.featureImportances.toArray().nonzero()[0]}
-        vector = array_to_vector(self.encoding.model_inputs(used))
-        return self.trees.transform(features.withColumn("features", vector))
+        return self.encoding.model_inputs(used)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_sales``: the mean of the trees, within the range of training sales."""
@@ -207,8 +155,9 @@ class SalesForest:
         sales = self.encoding.numbers[LABEL]
         lowest, highest = F.lit(sales.min_value), F.lit(sales.max_value)
         predicted = F.least(F.greatest("prediction", lowest), highest)
-        scored = self._apply_trees(features).withColumn("predicted_sales", predicted)
-        return scored.drop(*_MLLIB_COLUMNS)
+        vectors = features.withColumn("features", array_to_vector(self._model_inputs()))
+        scored = self.trees.transform(vectors).withColumn("predicted_sales", predicted)
+        return scored.drop("features", "prediction")
 
     def predict_with_bounds(self, features: DataFrame) -> DataFrame:
         """Add ``tree_predictions``, their mean ``predicted_sales``, ``tree_std`` and the bounds.
@@ -219,8 +168,10 @@ class SalesForest:
             nothing = {"tree_predictions": F.array(double(None)), "tree_std": double(None)}
             voted = self.predict(features).withColumns(nothing)
         else:
-            votes = _vote_columns(vector_to_array(F.col("leaves"), "float32"), self._leaf_values())
-            voted = self._apply_trees(features).withColumns(votes).drop(*_MLLIB_COLUMNS)
+            sales = self.encoding.numbers[LABEL]
+            roots = (tree.rootNode() for tree in self.trees._java_obj.trees())
+            nodes = TreeNodes.read(roots, sales.min_value, sales.max_value)
+            voted = features.withColumns(vote_columns(nodes, self._model_inputs()))
         predicted, reach = F.col("predicted_sales"), BAND_DEVIATIONS * F.col("tree_std")
         bounds = {"lower_bound": predicted - reach, "upper_bound": predicted + reach}
         return voted.withColumns(bounds)

@@ -1,0 +1,94 @@
+"""What each tree of a forest predicts for a row. MLlib itself gives only their mean."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def _question(node: JavaObject) -> tuple[int, float, list[JavaObject]]:
+    """A split's input and threshold, and the children for values up to it and above it."""
+    split, children = node.split(), [node.leftChild(), node.rightChild()]
+    if split.getClass().getSimpleName() == "ContinuousSplit":
+        return split.featureIndex(), split.threshold(), children
+    # The only categorical inputs are indicators, and either of their values may go left.
+    return split.featureIndex(), 0.5, children[::-1] if split.leftCategories()[0] else children
+
+
+@dataclass(frozen=True)
+class TreeNodes:
+    """The nodes of all trees as arrays, level by level, with the roots first.
+
+    A row moves from a node to its ``child``, or to the node after that one if its value in
+    ``column`` is above the ``threshold``. A leaf is its own child. ``inputs`` has the model input
+    behind each column.
+    """
+
+    trees: int
+    depth: int
+    inputs: list[int]
+    column: np.ndarray
+    threshold: np.ndarray
+    child: np.ndarray
+    prediction: np.ndarray
+
+    @classmethod
+    def read(cls, roots: Iterable[JavaObject], lowest: float, highest: float) -> TreeNodes:
+        """From MLlib's nodes, which are public on the JVM but have no Python class.
+
+        A tree whose bootstrap sample was empty predicts 0, so predictions are clipped to a range.
+        """
+        queue, rows = [(root, 0) for root in roots], []
+        trees = len(queue)
+        for number, (node, depth) in enumerate(queue):
+            if node.getClass().getSimpleName() == "LeafNode":
+                rows.append((0, np.inf, number, node.prediction()))
+            else:
+                index, threshold, children = _question(node)
+                rows.append((index, threshold, len(queue), np.nan))
+                queue += [(child, depth + 1) for child in children]
+        indexes, thresholds, firsts, values = map(np.array, zip(*rows))
+        inputs, columns = np.unique(indexes, return_inverse=True)
+        values = values.clip(lowest, highest)
+        return cls(trees, queue[-1][1], inputs.tolist(), columns, thresholds, firsts, values)
+
+    def votes(self, rows: pa.ListArray) -> np.ndarray:
+        """A prediction per row and tree. All of them descend together, one level at a time."""
+        values = rows.flatten().to_numpy()
+        starts = np.arange(0, len(values), len(self.inputs))[:, np.newaxis]
+        node = np.tile(np.arange(self.trees), (len(rows), 1))
+        for _ in range(self.depth):
+            node = self.child[node] + (values[starts + self.column[node]] > self.threshold[node])
+        return self.prediction[node]
+
+
+def vote_columns(nodes: TreeNodes, model_inputs: Column) -> dict[str, Column]:
+    """The trees' predictions, their mean and their population deviation.
+
+    Only the inputs that some tree splits on leave the JVM. The list has a function of its own so
+    that it is only built if kept.
+    """
+
+    @F.arrow_udf("array<double>")
+    def listed(rows: pa.Array) -> pa.Array:
+        votes = nodes.votes(rows)
+        return pa.ListArray.from_arrays(np.arange(0, votes.size + 1, nodes.trees), votes.ravel())
+
+    @F.arrow_udf("mean double, deviation double")
+    def summarized(rows: pa.Array) -> pa.Array:
+        votes = nodes.votes(rows)
+        return pa.StructArray.from_arrays([votes.mean(1), votes.std(1)], ["mean", "deviation"])
+
+    asked = F.array(*(model_inputs[index] for index in nodes.inputs))
+    summary = summarized(asked)
+    return {
+        "tree_predictions": listed(asked),
+        "predicted_sales": summary["mean"],
+        "tree_std": summary["deviation"],
+    }

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from storecast import schemas
@@ -69,10 +70,6 @@ def test_bounds_come_from_the_predictions_of_the_single_trees(inputs, trained):
     plain = [row.predicted_sales for row in forest.predict(upcoming).collect()]
     assert [row.predicted_sales for row in rows] == pytest.approx(plain)
 
-    vectors = [row.features for row in forest._apply_trees(upcoming).collect()]
-    trees = forest.trees.trees
-    for row, vector in list(zip(rows, vectors, strict=True))[::40]:
-        assert row.tree_predictions == [tree.predict(vector) for tree in trees]
     for row in rows:
         mean, reach = np.mean(row.tree_predictions), 1.9 * np.std(row.tree_predictions)
         assert (row.lower_bound, row.upper_bound) == pytest.approx((mean - reach, mean + reach))
@@ -81,6 +78,18 @@ def test_bounds_come_from_the_predictions_of_the_single_trees(inputs, trained):
     assert votes.std(axis=1).max() > 0
 
 
+@pytest.mark.parametrize("depth", [0, 7])
+def test_votes_equal_those_of_mllibs_own_trees(trained, depth):
+    shallow, training = trained
+    settings = ForestSettings(trees=3, max_depth=depth)
+    forest = SalesForest.fit(training, shallow.calendar, settings, shallow.encoding)
+    vector = array_to_vector(forest.encoding.model_inputs())
+    rows = forest.predict_with_bounds(training).select("tree_predictions", vector).collect()
+    trees = forest.trees.trees
+    for votes, inputs in rows[:: len(rows) // 150 + 1]:
+        assert votes == [tree.predict(inputs) for tree in trees]
+
+
 def test_leaving_unused_features_unread_changes_no_prediction(monkeypatch, trained):
     forest, training = trained
     lean = sorted(forest.predict(training).select("sale_date", "predicted_sales").collect())
