@@ -7,12 +7,15 @@ value as min-hash, so a few windows stand for all long subsequences of a text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
 import numpy as np
 
 from storecast.llm import arrays
 
+# Keeps rounding from deciding a tie with the threshold.
+_SLACK = 1e-6
+
 
 def compact_windows(values: np.ndarray, bounds: np.ndarray, min_length: int) -> np.ndarray:
     """Rows (start, centre, end) of the tree nodes that span ``min_length`` values or more.
@@ -71,36 +74,99 @@ def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
     return shared / (len(one) + len(other) - shared)
 
 
+def fewest_shared(length: int, threshold: float) -> int:
+    """How many of ``length`` tokens a similar passage has at least."""
+    return math.ceil(threshold * length - _SLACK)
+
+
+def dense_spans(flags: np.ndarray, length: int, share: float, gap: int) -> np.ndarray:
+    """Rows (start, end) of the union of all spans of ``length`` or more with a ``share`` flagged.
+
+    A span begins and ends with a flag, and never lacks more than ``gap`` in a row.
+    """
+    found = [np.empty((0, 2), dtype=np.int64)]
+    for low, high in arrays.merge_intervals(*arrays.true_stretches(flags), gap).tolist():
+        if high - low >= length:
+            at = low + np.flatnonzero(flags[low:high])
+            surplus = np.arange(len(at)) - share * at
+            best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - share + _SLACK
+            ends = at[np.searchsorted(-best_ahead, -surplus, side="right") - 1] + 1
+            is_long = ends - at >= length
+            found.append(arrays.merge_intervals(at[is_long], ends[is_long]))
+    return np.concatenate(found)
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
+    """Where each value last stood before; -1 for its first place."""
+    order = np.argsort(values, kind="stable")
+    again = values[order[1:]] == values[order[:-1]]
+    previous = np.full(len(values), -1)
+    previous[order[1:][again]] = order[:-1][again]
+    return previous
+
+
+def _occurrences(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    among = np.sort(among)
+    return among.searchsorted(values, side="right") - among.searchsorted(values)
+
+
+def _longest_similar(
+    own: np.ndarray, other: np.ndarray, shortest: int, fewest: int, threshold: float
+) -> int:
+    """The size of the longest prefix, of ``shortest`` or more, that is like a part of ``other``."""
+    is_new, previous, best = _previous(own) < 0, _previous(other), shortest - 1
+    sizes, is_wanted = is_new.cumsum(), _occurrences(other, own) > 0
+
+    def places_from(low: int) -> np.ndarray:
+        values, first = np.unique(other[low:], return_index=True)
+        at = values.searchsorted(own) % len(values)
+        return np.where(values[at] == own, first[at], -1)
+
+    # The counterpart begins with the same token or, if parts were moved, with a later one.
+    anywhere = places_from(0)
+    moved = np.minimum.accumulate(anywhere[anywhere >= 0])
+    for low in sorted({*np.flatnonzero(other == own[0]).tolist(), *moved.tolist()}):
+        if best == len(own) or len(other) - low < fewest:
+            break
+        places, is_first = places_from(low) if low else anywhere, previous[low:] < low
+        held, offered = (is_new & (places >= 0)).cumsum(), (is_first & is_wanted[low:]).cumsum()
+        for lasts in (places, np.maximum.accumulate(places)):
+            lasts = np.maximum(lasts, fewest - 1)
+            most = np.minimum(held, offered[lasts])
+            could = most + _SLACK >= threshold * (sizes + is_first.cumsum()[lasts] - most)
+            for last in best + np.flatnonzero((could & (places >= 0))[best:])[::-1]:
+                if _jaccard(own[: last + 1], other[low : low + lasts[last] + 1]) >= threshold:
+                    best = last + 1
+                    break
+    return best if best >= shortest else 0
+
+
 def similar_passages(
-    tokens: np.ndarray, other: np.ndarray, alignments: np.ndarray, length: int, threshold: float
-) -> Iterator[tuple[int, int]]:
-    """Spans of ``length`` tokens or more with a Jaccard of ``threshold`` to a part of ``other``.
+    tokens: np.ndarray, other: np.ndarray, length: int, threshold: float, known: np.ndarray
+) -> np.ndarray:
+    """Flag, beside those ``known``, the tokens in passages that are like some part of ``other``.
 
-    Stretches of equal tokens are chained. A chain that is not similar enough, or that bridges half
-    a passage of new text, is cut at its widest gap and tried again. A passage therefore begins and
-    ends with tokens that both texts have.
+    A passage has ``length`` tokens or more, begins and ends with tokens that both texts have, and
+    never bridges half a passage of new text. Its set of tokens has a Jaccard of ``threshold`` to
+    that of its counterpart, so it does not matter how far insertions and deletions shift them.
     """
-    stretches = []
-    for start, end, shift in alignments.tolist():
-        own = tokens[start:end]
-        equal = own == other[start + shift : start + shift + len(own)]
-        stretches += [(start + a, start + b, shift) for a, b in zip(*arrays.true_stretches(equal))]
-    if sum(end - start for start, end, _ in stretches) < threshold * length:
-        return
-    chains = [np.array(sorted(stretches))]
-    while chains:
-        chain = chains.pop()
-        starts, ends, shifts = chain.T
-        start, end = int(starts[0]), int(ends.max())
-        if end - start < length:
+    holders, found = _occurrences(tokens, other), known.copy()
+    is_held, fewest = holders > 0, fewest_shared(length, threshold)
+    for low, high in dense_spans(is_held, length, threshold, (length - 1) // 2).tolist():
+        own, held, flags = tokens[low:high], is_held[low:high], found[low:high]
+        if flags.all() or own.tobytes() in other.tobytes():
+            flags[:] = True
             continue
-        gaps = starts[1:] - np.maximum.accumulate(ends)[:-1]
-        counterpart = other[(starts + shifts).min() : (ends + shifts).max()]
-        if len(chain) == 1 or (
-            2 * gaps.max() < length and _jaccard(tokens[start:end], counterpart) >= threshold
-        ):
-            yield start, end
-        else:
-            jumps = np.maximum(gaps, np.abs(gaps + np.diff(shifts)))
-            widest = np.flatnonzero(jumps == jumps.max())
-            chains += np.split(chain, [widest[len(widest) // 2] + 1])
+        # Where both texts have the same token before, a passage may as well begin there.
+        continued = _occurrences(arrays.run_hashes(own, 2), arrays.run_hashes(other, 2))
+        previous = _previous(own)
+        for start in np.flatnonzero(holders[low:high] > np.append(0, continued)).tolist():
+            if len(own) - start < length or flags[start:].all():
+                break
+            shortest, is_new = max(length, flags[start:].argmin() + 1), previous[start:] < start
+            could = (is_new & held[start:]).cumsum() + _SLACK >= threshold * is_new.cumsum()
+            longest = np.flatnonzero(could & held[start:])[-1] + 1
+            if longest >= shortest:
+                size = _longest_similar(own[start:][:longest], other, shortest, fewest, threshold)
+                flags[start : start + size] = True
+    return found

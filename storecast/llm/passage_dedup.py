@@ -56,7 +56,7 @@ class PassageSettings:
     min_words: int = 50
     shingle_words: int = 5
     threshold: float = 0.8
-    hashes: int = 4
+    hashes: int = 10
     min_votes: int = 2
 
     def __post_init__(self) -> None:
@@ -135,7 +135,8 @@ def _answer(
     agreed = compact_windows.agreed_alignments(windows, settings.min_votes, settings.length)
     request, shift = agreed[:, 0] // _APART, agreed[:, 2]
     origin, size = request * _APART, (spans[:, 1] - spans[:, 0])[request]
-    start, end = np.clip(agreed[:, :2].T + shift, origin, origin + size)
+    around = agreed[:, :2] + [-settings.length, settings.length]
+    start, end = np.clip(around.T + shift, origin, origin + size)
 
     low, high = arrays.merge_intervals(start, end, settings.length).T
     excerpt = np.searchsorted(low, start, side="right") - 1
@@ -232,11 +233,11 @@ def _repeats(
     spans, sources = [np.empty((0, 2), dtype=np.int64)], set()
     for excerpt in found["excerpts"].as_py():
         other = np.frombuffer(excerpt["tokens"], np.uint64)
-        alignments = np.frombuffer(excerpt["alignments"], np.int64).reshape(-1, 3)
-        for span in compact_windows.similar_passages(
-            tokens, other, alignments, settings.length, settings.threshold
-        ):
-            spans.append([span])
+        flags = compact_windows.similar_passages(
+            tokens, other, settings.length, settings.threshold, np.zeros(len(tokens), dtype=bool)
+        )
+        if flags.any():
+            spans.append(np.column_stack(arrays.true_stretches(flags)))
             sources.add(excerpt["source_id"])
     if found["crowded"].is_valid:
         starts, runs = _crowded_runs(tokens, found["crowded"], settings)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -67,6 +68,44 @@ def assert_every_exact_repeat_is_cut(texts, result, min_words, shingle_words):
         assert len(removed - suspects[doc_id]) <= 0.2 * len(removed)
 
 
+def similar_words(text, earlier):
+    """The words in passages like one of an earlier text, by trying every two shared shingles."""
+
+    def shingles(text):
+        words = split_words(text)
+        return [" ".join(words[at : at + 5]) for at in range(len(words) - 4)]
+
+    own, found = shingles(text), set()
+    for other in map(shingles, earlier):
+        equal = [(a, c) for a, one in enumerate(own) for c, two in enumerate(other) if one == two]
+        for (a, c), (b, d) in combinations(equal, 2):
+            if b - a >= 45:
+                one, two = set(own[a : b + 1]), set(other[c : d + 1])
+                if 5 * len(one & two) >= 4 * len(one | two):
+                    found.update(range(a, b + 5))
+    return found
+
+
+def assert_cuts_equal_brute_force(spark, families):
+    """Only the texts of one family have words in common. Returns how many texts were cut."""
+    texts = sum(families, [])
+    expected = [similar_words(text, each[:n]) for each in families for n, text in enumerate(each)]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    wrong = sum(removed_words(text, rows[n]) != expected[n] for n, text in enumerate(texts))
+    repeats = sum(map(bool, expected))
+    assert not wrong, f"{wrong} texts are cut wrongly; {repeats} have repeats"
+    return repeats
+
+
+def test_short_passages_with_an_inserted_or_deleted_word_are_all_cut(spark):
+    chance, families = random.Random(3), []
+    for size, order in product([50, 55, 60, 70] * 50, [1, -1]):
+        words, at = invented_words(chance, size), chance.randint(21, size - 21)
+        pair = [words, [*words[:at], "added", *words[at:]]][::order]
+        families.append([" ".join([prose(chance, 30), *w, prose(chance, 30)]) for w in pair])
+    assert assert_cuts_equal_brute_force(spark, families) == 400
+
+
 def test_a_repeat_of_fifty_words_is_cut_and_one_of_forty_nine_is_not(spark):
     chance = random.Random(1)
     passage = invented_words(chance, 50)
