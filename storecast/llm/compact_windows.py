@@ -49,29 +49,9 @@ def overlaps(starts: np.ndarray, ends: np.ndarray, times: int) -> np.ndarray:
     return arrays.merge_intervals(starts[starts < ends], ends[starts < ends])
 
 
-def agreed_alignments(matches: np.ndarray, min_votes: int, length: int) -> np.ndarray:
-    """Rows (start, end, shift): where to compare a text with another, ``shift`` tokens further on.
-
-    ``matches`` has a row (first start, end of starts, shift) for each window that the two texts
-    share, with the starts of its subsequences of ``length``. Windows of one hash function never
-    overlap there, so those of ``min_votes`` functions must meet for a window to count.
-    """
-    agreed = overlaps(matches[:, 0], matches[:, 1], min_votes)
-    ended_before = np.searchsorted(agreed[:, 1], matches[:, 0], side="right")
-    starts, ends, shifts = matches[np.searchsorted(agreed[:, 0], matches[:, 1]) > ended_before].T
-
-    # Overlapping windows with the same shift are merged.
-    starts, ends = (side[np.lexsort((side, shifts))] for side in (starts, ends + length - 1))
-    shifts = np.sort(shifts)
-    is_first = np.ones(len(shifts), dtype=bool)
-    is_first[1:] = (shifts[1:] != shifts[:-1]) | (starts[1:] > ends[:-1])
-    return np.column_stack([starts[is_first], ends[np.roll(is_first, -1)], shifts[is_first]])
-
-
-def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
-    one, other = set(first.tolist()), set(second.tolist())
-    shared = len(one & other)
-    return shared / (len(one) + len(other) - shared)
+def _all_differ(values: np.ndarray) -> bool:
+    values = np.sort(values)
+    return bool((values[1:] != values[:-1]).all())
 
 
 def fewest_shared(length: int, threshold: float) -> int:
@@ -105,40 +85,107 @@ def _previous(values: np.ndarray) -> np.ndarray:
     return previous
 
 
-def _occurrences(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+def occurrences(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """How often each value stands ``among`` the others."""
     among = np.sort(among)
     return among.searchsorted(values, side="right") - among.searchsorted(values)
 
 
-def _longest_similar(
-    own: np.ndarray, other: np.ndarray, shortest: int, fewest: int, threshold: float
-) -> int:
-    """The size of the longest prefix, of ``shortest`` or more, that is like a part of ``other``."""
-    is_new, previous, best = _previous(own) < 0, _previous(other), shortest - 1
-    sizes, is_wanted = is_new.cumsum(), _occurrences(other, own) > 0
-
-    def places_from(low: int) -> np.ndarray:
-        values, first = np.unique(other[low:], return_index=True)
-        at = values.searchsorted(own) % len(values)
-        return np.where(values[at] == own, first[at], -1)
-
-    # The counterpart begins with the same token or, if parts were moved, with a later one.
-    anywhere = places_from(0)
-    moved = np.minimum.accumulate(anywhere[anywhere >= 0])
-    for low in sorted({*np.flatnonzero(other == own[0]).tolist(), *moved.tolist()}):
-        if best == len(own) or len(other) - low < fewest:
+def _heads(previous: np.ndarray, length: int) -> np.ndarray:
+    """How far each start of ``length`` values or more can move back without changing their set."""
+    heads = np.arange(len(previous))
+    heads[previous[(previous >= 0) & (heads - previous <= length)] + 1] = 0
+    return np.maximum.accumulate(heads)
+
+
+class _Source:
+    """A token sequence, indexed for the search for counterparts of ``fewest`` tokens or more."""
+
+    def __init__(self, tokens: np.ndarray, fewest: int) -> None:
+        self.tokens, self.fewest, self.previous = tokens, fewest, _previous(tokens)
+        self.heads = _heads(self.previous, fewest)
+        self.values, self.ids = np.unique(tokens, return_inverse=True)
+        at = np.arange(len(tokens))
+        counted_from = np.maximum(self.previous, at - fewest) + 1
+        self.least_sizes = np.bincount(counted_from, minlength=len(at)).cumsum() - at
+
+    def longest_similar(
+        self, own: np.ndarray, is_new: np.ndarray, openers: int, shortest: int, threshold: float
+    ) -> int:
+        """The size of the longest prefix, of ``shortest`` or more, that has a counterpart here.
+
+        ``own`` has numbers in ``values``, and -1 for other tokens. The counterpart begins with one
+        of its first ``openers`` tokens or, if parts were moved, with a later one.
+        """
+        fewest, best, sizes = self.fewest, shortest - 1, is_new.cumsum()
+        is_wanted, opens = np.zeros((2, len(self.values) + 1), dtype=bool)
+        is_wanted[own], opens[own[:openers]] = True, True
+        anywhere = self._places(own, 0)
+        moved = np.minimum.accumulate(anywhere[anywhere >= 0])
+        is_low = np.zeros(len(self.ids), dtype=bool)
+        is_low[self.heads[moved]] = is_low[self.heads[opens[self.ids]]] = True
+        is_low &= threshold * self.least_sizes <= is_wanted[:-1].sum() + _SLACK
+        for low in np.flatnonzero(is_low).tolist():
+            if best == len(own) or len(self.ids) - low < fewest:
+                break
+            places, is_first = self._places(own, low), self.previous[low:] < low
+            held, other_sizes = (is_new & (places >= 0)).cumsum(), is_first.cumsum()
+            offered = (is_first & is_wanted[self.ids[low:]]).cumsum()
+            for lasts in (np.maximum.accumulate(places), places):
+                lasts = np.maximum(lasts, fewest - 1)
+                needed = threshold * (sizes + other_sizes[lasts]) / (1 + threshold) - _SLACK
+                could = (np.minimum(held, offered[lasts]) >= needed) & (places >= 0)
+                for last in best + np.flatnonzero(could[best:])[::-1]:
+                    met = places[: last + 1][is_new[: last + 1]]
+                    if np.count_nonzero((met >= 0) & (met <= lasts[last])) >= needed[last]:
+                        best = last + 1
+                        break
+        return best if best >= shortest else 0
+
+    def _places(self, own: np.ndarray, low: int) -> np.ndarray:
+        """How far after ``low`` each token first stands; -1 if nowhere."""
+        firsts, places = np.flatnonzero(self.previous[low:] < low), np.full(len(self.ids) + 1, -1)
+        places[self.ids[low + firsts]] = firsts
+        return places[own]
+
+
+def _flag_by_sets(
+    own: np.ndarray, source: _Source, length: int, threshold: float, flags: np.ndarray
+) -> None:
+    """Flag the similar passages of texts whose tokens may repeat or come in another order."""
+    holders, previous = occurrences(own, source.tokens), _previous(own)
+    held, heads = holders > 0, _heads(previous, length)
+    ids = np.where(held, source.values.searchsorted(own), -1)
+    # Where both texts have the same token before, a passage may as well begin there.
+    continued = occurrences(arrays.run_hashes(own, 2), arrays.run_hashes(source.tokens, 2))
+    (at,) = held.nonzero()
+    for start in np.unique(at[at.searchsorted(heads[holders > np.append(0, continued)])]).tolist():
+        if len(own) - start < length or flags[start:].all():
             break
-        places, is_first = places_from(low) if low else anywhere, previous[low:] < low
-        held, offered = (is_new & (places >= 0)).cumsum(), (is_first & is_wanted[low:]).cumsum()
-        for lasts in (places, np.maximum.accumulate(places)):
-            lasts = np.maximum(lasts, fewest - 1)
-            most = np.minimum(held, offered[lasts])
-            could = most + _SLACK >= threshold * (sizes + is_first.cumsum()[lasts] - most)
-            for last in best + np.flatnonzero((could & (places >= 0))[best:])[::-1]:
-                if _jaccard(own[: last + 1], other[low : low + lasts[last] + 1]) >= threshold:
-                    best = last + 1
-                    break
-    return best if best >= shortest else 0
+        shortest, is_new = max(length, flags[start:].argmin() + 1), previous[start:] < start
+        could = (is_new & held[start:]).cumsum() + _SLACK >= threshold * is_new.cumsum()
+        longest = np.flatnonzero(could & held[start:])[-1] + 1
+        if longest >= shortest:
+            openers = heads.searchsorted(heads[start], side="right") - start
+            size = source.longest_similar(
+                ids[start : start + longest], is_new[:longest], openers, shortest, threshold
+            )
+            flags[start : start + size] = True
+
+
+def _flag_by_counts(
+    at: np.ndarray, places: np.ndarray, length: int, threshold: float, flags: np.ndarray
+) -> None:
+    """The same for texts without repeats, whose tokens ``at`` stand at ascending ``places``."""
+    (breaks,) = ((at[1:] - at[:-1] > 1) | (places[1:] - places[:-1] > 1)).nonzero()
+    firsts = np.append(0, breaks + 1)
+    # From the first to the last token of a similar passage, this falls by 1 - threshold at most.
+    surplus = (1 + threshold) * np.arange(len(at)) - threshold * (at + places)
+    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - threshold + _SLACK
+    ends = at[np.searchsorted(-best_ahead, -surplus[firsts], side="right") - 1] + 1
+    for start, end in zip(at[firsts].tolist(), ends.tolist()):
+        if end - start >= length:
+            flags[start:end] = True
 
 
 def similar_passages(
@@ -150,23 +197,24 @@ def similar_passages(
     never bridges half a passage of new text. Its set of tokens has a Jaccard of ``threshold`` to
     that of its counterpart, so it does not matter how far insertions and deletions shift them.
     """
-    holders, found = _occurrences(tokens, other), known.copy()
-    is_held, fewest = holders > 0, fewest_shared(length, threshold)
+    order, found, source = other.argsort(), known.copy(), None
+    ranked = other[order]
+    ranks = ranked.searchsorted(tokens) % len(other)
+    is_held, is_twice = ranked[ranks] == tokens, ranked[(ranks + 1) % len(other)] == tokens
     for low, high in dense_spans(is_held, length, threshold, (length - 1) // 2).tolist():
-        own, held, flags = tokens[low:high], is_held[low:high], found[low:high]
-        if flags.all() or own.tobytes() in other.tobytes():
-            flags[:] = True
+        own, flags, at = tokens[low:high], found[low:high], np.flatnonzero(is_held[low:high])
+        if flags.all():
             continue
-        # Where both texts have the same token before, a passage may as well begin there.
-        continued = _occurrences(arrays.run_hashes(own, 2), arrays.run_hashes(other, 2))
-        previous = _previous(own)
-        for start in np.flatnonzero(holders[low:high] > np.append(0, continued)).tolist():
-            if len(own) - start < length or flags[start:].all():
-                break
-            shortest, is_new = max(length, flags[start:].argmin() + 1), previous[start:] < start
-            could = (is_new & held[start:]).cumsum() + _SLACK >= threshold * is_new.cumsum()
-            longest = np.flatnonzero(could & held[start:])[-1] + 1
-            if longest >= shortest:
-                size = _longest_similar(own[start:][:longest], other, shortest, fewest, threshold)
-                flags[start : start + size] = True
+        places = order[ranks[low + at]]
+        in_order = not is_twice[low:high].any() and (places[1:] > places[:-1]).all()
+        if in_order and _all_differ(own) and _all_differ(other[places[0] : places[-1]]):
+            _flag_by_counts(at, places, length, threshold, flags)
+        elif own.tobytes() in other.tobytes():
+            flags[:] = True
+        else:
+            runs = occurrences(arrays.run_hashes(own, length), arrays.run_hashes(other, length))
+            for start, end in zip(*arrays.true_stretches(runs > 0)):
+                flags[start : end + length - 1] = True
+            source = source or _Source(other, fewest_shared(length, threshold))
+            _flag_by_sets(own, source, length, threshold, flags)
     return found

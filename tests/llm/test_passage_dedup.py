@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storecast.llm import compact_windows, queries
+from storecast.llm import compact_windows, passage_dedup, queries
 from storecast.llm.passage_dedup import PassageSettings, remove_repeated_passages
 from tests.llm.corpus import by_id, documents, edited, invented_words, prose, split_words
 
@@ -40,6 +40,26 @@ def test_overlaps_are_the_points_that_enough_intervals_cover(intervals, times):
     assert [point for span in found for point in range(*span)] == deep_enough
 
 
+def test_passages_with_repeated_and_moved_tokens_are_held_to_their_sets():
+    chance = random.Random(5)
+    for stock in [3, 6, 12, 200] * 150:
+        other = chance.choices(range(stock), k=18)
+        own = list(other)
+        for at in chance.sample(range(14), 3):
+            own[at : at + chance.randrange(2)] = chance.choices(range(stock + 3), k=at % 2)
+        required, allowed = set(), set()
+        for a, b in combinations(range(len(own)), 2):
+            for c, d in combinations(range(len(other)), 2) if b - a >= 7 else ():
+                one, two = set(own[a : b + 1]), set(other[c : d + 1])
+                if d - c >= 6 and 5 * len(one & two) >= 4 * len(one | two):
+                    allowed.update(range(a, b + 1))
+                    if (own[a], own[b]) == (other[c], other[d]):
+                        required.update(range(a, b + 1))
+        tokens, known = (np.uint64(own), np.uint64(other)), np.zeros(len(own), dtype=bool)
+        found = compact_windows.similar_passages(*tokens, 8, 0.8, known)
+        assert required <= set(np.flatnonzero(found)) <= allowed, (own, other)
+
+
 def repeated_words(texts, run):
     """Per document, the words inside a run that a document with a smaller id has too."""
     first_holder, repeated = {}, {}
@@ -106,6 +126,18 @@ def test_short_passages_with_an_inserted_or_deleted_word_are_all_cut(spark):
     assert assert_cuts_equal_brute_force(spark, families) == 400
 
 
+def test_each_version_in_a_chain_of_edits_is_cut_as_by_brute_force(spark, monkeypatch):
+    """A version is close to the one before it, but mostly not to the first."""
+    monkeypatch.setattr(passage_dedup, "_BLOCK_VARIANTS", 2)
+    chance, families = random.Random(4), []
+    for places in [(15, 40), (15, 40, 25, 33), (45, 12, 30, 20, 38, 12)] * 20:
+        versions = [invented_words(chance, 60)]
+        for number, at in enumerate(places):
+            versions.append([*versions[-1][:at], f"edit{number}", *versions[-1][at + 1 :]])
+        families.append([" ".join([prose(chance, 9), *w, prose(chance, 9)]) for w in versions])
+    assert assert_cuts_equal_brute_force(spark, families) == 240
+
+
 def test_a_repeat_of_fifty_words_is_cut_and_one_of_forty_nine_is_not(spark):
     chance = random.Random(1)
     passage = invented_words(chance, 50)
