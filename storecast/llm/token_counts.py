@@ -7,6 +7,7 @@ words that begin with it, and a word's count is read off its terminal node.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,7 +22,8 @@ from storecast.llm import arrays
 from storecast.llm.frames import with_fields
 from storecast.llm.merge_order import NO_PIECE, MergeOrder
 
-# A longer stretch without a space is cut into pre-tokens of this size, which bounds a trie's depth.
+# A longer stretch without a space is cut about this often, where no token can span the cut. That
+# keeps tries shallow.
 MAX_PRE_TOKEN_BYTES = 16 * 1024
 TEXT_BYTES_PER_TRIE = 4 * 1024**2
 # As in SentencePiece, an unknown character scores this much less than the rarest piece.
@@ -67,8 +69,14 @@ class Trie:
         return np.where(self.keys[found] == wanted, found, 0)
 
 
-def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Every word with the spaces before it, and the bounds of each text's words."""
+def pre_tokens(
+    texts: pa.Array, first_break: Callable[[str, str], int | None] = lambda before, after: 0
+) -> tuple[pa.Array, np.ndarray]:
+    """Every word with the spaces before it, and the bounds of each text's words.
+
+    ``first_break`` gets the parts around a cut in a long word. It says by how many characters the
+    cut has to move on, or None if there can be none in that part.
+    """
     data, byte_bounds = arrays.utf8_bytes(texts)
     is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, dtype=bool)
@@ -80,7 +88,12 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         inner = np.repeat(cuts[:-1], extra) + MAX_PRE_TOKEN_BYTES * arrays.ranges(1, extra)
         while (inside_character := data[inner] & 0xC0 == 0x80).any():
             inner -= inside_character
-        cuts = np.union1d(cuts, inner)
+        edges, breaks = np.union1d(cuts, inner), []
+        for at in np.searchsorted(edges, inner):
+            before, after = (str(data[a:b], "utf-8") for a, b in pairwise(edges[at - 1 : at + 2]))
+            if (moved := first_break(before, after)) is not None:
+                breaks.append(edges[at] + len(after[:moved].encode()))
+        cuts = np.union1d(cuts, np.array(breaks, dtype=np.int64))
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return words, np.searchsorted(cuts, byte_bounds)
 
@@ -117,6 +130,16 @@ class Vocabulary:
         self._suffixes = Trie.of(pa.array(backwards))
         self._piece_at = np.full(len(self._suffixes.keys), NO_PIECE)
         self._piece_at[self._suffixes.terminals] = np.arange(len(ordinary))
+        self._neighbours = {pair for piece in backwards for pair in pairwise(piece[::-1])}
+        self._characters = {piece for piece in backwards if len(piece) == 1}
+
+    def _first_break(self, before: str, after: str) -> int | None:
+        """The first place in ``after`` between two characters that no token holds both of."""
+        for at, pair in enumerate(pairwise(before[-1] + after)):
+            one_unknown = not self._has_byte_pieces and self._characters.isdisjoint(pair)
+            if pair not in self._neighbours and not one_unknown:
+                return at
+        return None
 
     def _endings(self, trie: Trie) -> _Endings:
         """All last pieces of all prefixes, sorted by node and then longest first.
@@ -167,7 +190,8 @@ class Vocabulary:
     def count(self, texts: pa.Array) -> pa.StructArray:
         """The results of ``count_tokens`` for some texts."""
         normalised = pa.array(self._model.normalize(texts.fill_null("").to_pylist()), pa.string())
-        words, bounds = pre_tokens(pc.replace_substring(normalised, _SPACE_MARK, " "))
+        spaced = pc.replace_substring(normalised, _SPACE_MARK, " ")
+        words, bounds = pre_tokens(spaced, self._first_break)
         distinct = words.dictionary_encode()
         trie = Trie.of(distinct.dictionary)
         text, terminal = arrays.owners_of(bounds), trie.terminals[distinct.indices.to_numpy()]
@@ -192,8 +216,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     own encoder gives: the same for a unigram model, and for a BPE model the length of the one
     segmentation that its merges allow.
 
-    A null or empty text gets zeros. No token spans the start of a word, or the cut that is made
-    every 16 KiB in a stretch without spaces. Each row is counted alone and nothing is shuffled:
+    A null or empty text gets zeros. No token spans the start of a word, and a stretch without
+    spaces counts as a whole, however long. Each row is counted alone and nothing is shuffled:
     null ids and repeated rows stay, and so do other columns, except those named like the new ones.
     """
     fields = "n_tokens bigint, n_unigram_tokens bigint, log_likelihood double"

@@ -77,6 +77,14 @@ def test_an_endless_word_is_cut_between_characters_and_loses_none():
     assert "".join(words.to_pylist()[: bounds[1]]) == text and bounds.tolist() == [0, 5, 5, 6]
 
 
+def test_long_stretches_without_spaces_count_as_in_sentencepiece(vocabulary, bpe_file, tmp_path):
+    texts = ["x" * shift + "information" * 1600 for shift in range(4)]
+    texts += ["x" * shift + "information7" * 1500 for shift in range(4)] + ["𝄞" * 9000]
+    for model_file in (bpe_file, unigram_file(vocabulary, tmp_path, with_bytes=False)):
+        counted = Vocabulary(model_file).count(pa.array(texts)).field("n_tokens")
+        assert counted.to_pylist() == encoded_lengths(model_file, texts)
+
+
 def test_supplied_documents_count_as_in_sentencepiece(
     spark, supplied_dir, vocabulary, bpe_file, tmp_path
 ):
