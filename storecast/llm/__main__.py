@@ -13,6 +13,8 @@ QUERIES = {
     query.__name__: query
     for query in (
         queries.page_texts,
+        queries.collapsed_runs,
+        queries.rule_verdicts,
         queries.quality_scores,
         queries.toxicity_scores,
         queries.repeated_line_chunks,
@@ -20,6 +22,7 @@ QUERIES = {
         queries.near_duplicate_groups,
         queries.document_fingerprints,
         queries.benchmark_overlap,
+        queries.benchmark_search,
         queries.token_counts,
         queries.source_mix,
     )

@@ -13,14 +13,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storecast.llm import mixing, simhash
+from storecast.llm import mixing, simhash, text_measures
 from storecast.llm.decontamination import find_benchmark_text
 from storecast.llm.frames import settle
 from storecast.llm.html_text import extract_text
+from storecast.llm.lexical_search import search
 from storecast.llm.line_dedup import remove_repeated_chunks
 from storecast.llm.near_duplicates import NearDuplicateSettings, duplicate_groups
 from storecast.llm.passage_dedup import remove_repeated_passages
+from storecast.llm.periodic_runs import collapse_runs
 from storecast.llm.quality import train_quality
+from storecast.llm.quality_rules import Cascade
 from storecast.llm.token_counts import Vocabulary, count_tokens
 from storecast.llm.toxicity import train_toxicity
 from storecast.llm.training import is_held_out
@@ -172,6 +175,103 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Every document's token counts. The vocabulary defaults to one in ``TOKENIZER_DIR``."""
+    if not (model_file or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Give a model_file, or a TOKENIZER_DIR that holds {VOCABULARY_FILE}")
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     counted = count_tokens(read(spark, data_dir, "documents"), Vocabulary(model_file))
     return counted.select("doc_id", "n_tokens", "n_unigram_tokens", "log_likelihood")
+
+
+def collapsed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its periodic runs of 12 words or more, each cut down to one period."""
+    return collapse_runs(read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+RULE_VERDICTS_SQL = rf"""
+WITH split AS (
+  SELECT doc_id, body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+    [line FOR line IN string_split(body, chr(10))
+     IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+  FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
+), placed AS (
+  SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+  SELECT doc_id, place, word || ' ' || lead(word) OVER own || ' ' || lead(word, 2) OVER own AS three
+  FROM placed WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+), repeats AS (
+  SELECT doc_id, count(DISTINCT covered) AS repeated
+  FROM (SELECT doc_id, unnest(range(place, place + 3)) AS covered
+        FROM (FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1))
+  GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words,
+  length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+  len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+  len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+  coalesce(repeated, 0) AS n_repeat_words,
+  n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed,
+  NOT base_failed AND n_words <= 100000
+    AND word_chars BETWEEN 3 * n_words AND 10 * n_words
+    AND 10 * n_symbols <= n_words
+    AND 10 * len([1 FOR word IN words IF regexp_matches(word, '[A-Za-z]|[^\x00-\x7F]')])
+        >= 8 * n_words
+    AND 10 * len([1 FOR line IN lines IF regexp_matches(line, '{text_measures.BULLET_LINE}')])
+        <= 9 * len(lines)
+    AND 10 * len([1 FOR line IN lines IF regexp_matches(line, '{text_measures.ELLIPSIS_LINE}')])
+        <= 3 * len(lines)
+    AND 10 * n_dup_lines <= 3 * len(lines) AS kept
+FROM split LEFT JOIN repeats USING (doc_id)
+"""
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the standard quality rules, beside its main counts.
+
+    ``base_failed`` marks those that are too short or mostly repeat their own phrases.
+    """
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    counts = (
+        text_measures.n_words,
+        text_measures.word_chars,
+        text_measures.n_symbols,
+        text_measures.n_dup_lines,
+        text_measures.n_repeat_words,
+    )
+    judged = Cascade.plan(docs, reported=counts).apply(docs)
+    base_failed = F.expr("n_words < 50 OR 2 * n_repeat_words > n_words").alias("base_failed")
+    return judged.select("doc_id", *(count.name for count in counts), base_failed, "kept")
+
+
+BENCHMARK_SEARCH_SQL = r"""
+WITH terms AS (
+  SELECT is_item, id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark)
+), postings AS (
+  SELECT id AS doc_id, term, count(*) AS tf, sum(count(*)) OVER (PARTITION BY id) AS n,
+    count(*) OVER (PARTITION BY term) AS df
+  FROM terms WHERE NOT is_item GROUP BY id, term
+), corpus AS (
+  SELECT count(DISTINCT doc_id) AS all_documents, sum(tf) AS all_terms FROM postings
+), gains AS MATERIALIZED (
+  SELECT doc_id, term, CAST(floor(1000 * ln((2 * all_documents + 2) / (2 * df + 1))) AS BIGINT)
+    * CAST(1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * all_documents // all_terms))
+           AS BIGINT) AS gain
+  FROM postings, corpus
+), scores AS (
+  SELECT item_id, doc_id, CAST(sum(gain) AS BIGINT) AS score
+  FROM gains JOIN (SELECT DISTINCT id AS item_id, term FROM terms WHERE is_item) USING (term)
+  GROUP BY item_id, doc_id HAVING score > 0
+)
+SELECT item_id,
+  CAST(row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id) AS INTEGER) AS rank,
+  doc_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25."""
+    return search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

@@ -49,3 +49,23 @@ def by_id(result: DataFrame) -> dict:
     rows = result.collect()
     assert len({row.doc_id for row in rows}) == len(rows)
     return {row.doc_id: row for row in rows}
+
+
+def runs_by_definition(words: Sequence, min_words: int = 12) -> list[tuple[int, int, int]]:
+    """Start, length and period of every run, from trying each period at each word."""
+    smallest: dict[tuple[int, int], int] = {}
+    for period in range(1, len(words) // 2 + 1):
+        start = 0
+        for at in range(len(words) - period + 1):
+            if at + period == len(words) or words[at] != words[at + period]:
+                if (length := at + period - start) >= max(min_words, 2 * period):
+                    smallest.setdefault((start, length), period)
+                start = at + 1
+    runs = ((*stretch, period) for stretch, period in smallest.items())
+    return sorted(runs, key=lambda run: (run[0], run[2]))
+
+
+def without_repeats(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> list[str]:
+    """The words that no run holds after its first period."""
+    dropped = {at for start, length, period in runs for at in range(start + period, start + length)}
+    return [word for at, word in enumerate(words) if at not in dropped]
