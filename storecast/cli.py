@@ -6,12 +6,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storecast import schemas
 from storecast.models import registry
-from storecast.models.forest import CALENDARS, DEFAULT_SETTINGS, ForestSettings
+from storecast.models.forest import CALENDARS, ForestSettings
+from storecast.models.lstm import LstmSettings
 from storecast.models.sequence import FAMILIES
 from storecast.operators.series import WINDOW_LENGTH
 from storecast.plans import forecasting, full_run, preparation, refresh, reporting
@@ -29,7 +31,7 @@ _PATH_HELP = {
     "horizon": "the days to forecast",
     "stores": "the store list",
     "prepared": "the output folder of the prepare command",
-    "models": "a folder of saved forests, of which the one in service or else the newest is used",
+    "models": "a folder of saved models, of which the one in service or else the newest is used",
     "reports": "the late and restated daily reports",
     "files": "a CSV file or a folder of them",
     "data": "a folder that holds each table as <name>.parquet",
@@ -37,6 +39,21 @@ _PATH_HELP = {
 }
 
 
+def _add_settings(parser: ArgumentParser, kind: type) -> None:
+    """An option for each field of a class of settings."""
+    group = parser.add_argument_group(kind.__name__, kind.__doc__.replace("``", ""))
+    for field in fields(kind):
+        option, default = f"--{field.name.replace('_', '-')}", field.default
+        group.add_argument(option, type=type(default), default=default, help=f"default: {default}")
+
+
+def _settings[T](options: Namespace, kind: type[T]) -> T:
+    try:
+        return kind(**{field.name: getattr(options, field.name) for field in fields(kind)})
+    except ValueError as error:
+        raise SystemExit(error) from error
+
+
 def _csv_lines(spark: SparkSession, options: Namespace, name: str) -> DataFrame:
     """The lines of an input's files, whose headers must list its columns in order."""
     lines = read_lines(spark, getattr(options, name))
@@ -80,7 +97,7 @@ def _report(spark: SparkSession, options: Namespace) -> None:
 
 def _forecast(spark: SparkSession, options: Namespace) -> None:
     """Train and save a forest, and forecast the horizon with it."""
-    settings = ForestSettings(options.trees, options.max_depth, options.seed)
+    settings = _settings(options, ForestSettings)
     tables = _read(spark, options, *_INPUT_SCHEMAS)
     forecasting.run_forest_forecast(*tables, options.output, settings)
 
@@ -100,7 +117,7 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
         read_checked(spark, options.reports, schemas.DAY_REPORTS),
         read_checked(spark, options.stores, schemas.STORES),
         options.output,
-        ForestSettings(options.trees, options.max_depth, options.seed),
+        _settings(options, ForestSettings),
     ).show()
 
 
@@ -114,9 +131,20 @@ def _score(spark: SparkSession, options: Namespace) -> None:
 
 def _sequence(spark: SparkSession, options: Namespace) -> None:
     """Train and save a sequence model, and predict each day from the days before it."""
+    settings = _settings(options, LstmSettings)
     (history,) = _read(spark, options, "history")
     forecasting.run_sequence_forecast(
-        history, options.output, options.family, options.window, options.days_ahead
+        history, options.output, options.family, options.window, options.days_ahead, settings
+    )
+
+
+def _next_day(spark: SparkSession, options: Namespace) -> None:
+    """Forecast each store's next day from corrected sales, with a saved sequence model."""
+    forecasting.run_next_day_forecast(
+        _model_in_service(spark, options.models),
+        read_checked(spark, options.history, schemas.HISTORY),
+        read_checked(spark, options.reports, schemas.DAY_REPORTS),
+        options.output,
     )
 
 
@@ -155,9 +183,7 @@ def _parser() -> ArgumentParser:
     forecast = command("forecast", _forecast, *_INPUT_SCHEMAS, "output")
     retrain = command("refresh", _refresh, "history", "reports", "stores", "output")
     for trains in (forecast, retrain):
-        trains.add_argument("--trees", type=int, default=DEFAULT_SETTINGS.trees)
-        trains.add_argument("--max-depth", type=int, default=DEFAULT_SETTINGS.max_depth)
-        trains.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
+        _add_settings(trains, ForestSettings)
     score = command("score", _score, "models", "horizon", "stores", "output")
     score.add_argument(
         "--holidays",
@@ -169,6 +195,8 @@ def _parser() -> ArgumentParser:
     sequence.add_argument("--family", choices=FAMILIES, default="linear")
     sequence.add_argument("--window", type=int, default=WINDOW_LENGTH)
     sequence.add_argument("--days-ahead", type=int, default=0, help="also forecast this many days")
+    _add_settings(sequence, LstmSettings)
+    command("next-day", _next_day, "models", "history", "reports", "output")
     for reads_inputs in (prepare, forecast, score, sequence):
         reads_inputs.add_argument("--csv", action="store_true", help="inputs are CSV, not Parquet")
     command("run-all", _run_all, *_INPUT_SCHEMAS, "output")

@@ -152,6 +152,12 @@ def lstm_network_fit(
     return forecasting.run_sequence_forecast(read_history(spark, data_dir), folder, family="lstm")
 
 
+def lstm_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the network's training goes, step by step: its rate, its loss and how much is clipped."""
+    series = checkpoint(store_series(read_history(spark, data_dir)))
+    return SequenceModel.fit(series, "lstm").learning_curve(spark)
+
+
 def sequence_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constant and the 60 weights of the linear autoregression over all stores."""
     series = checkpoint(store_series(read_history(spark, data_dir)))
@@ -162,3 +168,14 @@ def recursive_six_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     """The autoregression rolled 42 days forward for every store, on its own predictions."""
     series = checkpoint(store_series(read_history(spark, data_dir)))
     return SequenceModel.fit(series).roll_forward(series)
+
+
+def next_day_forecast_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The nightly job: each store's next day, from corrected sales and a model saved beforehand."""
+    folder, history = job_folder(spark, output_dir, "nightly"), read_history(spark, data_dir)
+    model = SequenceModel.fit(checkpoint(store_series(history)))
+    path = model.save(spark, f"{folder}/{forecasting.MODELS}")
+    reports = read_table(spark, data_dir, "day_reports")
+    return forecasting.run_next_day_forecast(path, history, reports, folder)

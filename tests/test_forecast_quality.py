@@ -2,8 +2,10 @@
 
 import pytest
 
+from storecast.models.lstm import LstmSettings
+from storecast.plans.forecasting import run_sequence_forecast
 from storecast.queries.catalog import all_queries
-from storecast.sources.tables import read_inputs
+from storecast.sources.tables import read_history, read_inputs
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +92,14 @@ def test_sequence_models_explain_half_the_variance(result_of, name):
     assert rows.rmse[0] < 0.7 * rows.actual_sales.std(ddof=0)
 
 
+@pytest.mark.parametrize("seed", range(1, 6))
+def test_the_network_explains_half_the_variance_from_any_seed(spark, supplied_dir, tmp_path, seed):
+    history, settings = read_history(spark, supplied_dir), LstmSettings(seed=seed)
+    rows = run_sequence_forecast(history, str(tmp_path), "lstm", settings=settings)
+    rows = rows.toArrow().to_pandas()
+    assert rows.rmse[0] < 0.7 * rows.actual_sales.std(ddof=0)
+
+
 def test_weekly_totals_are_at_the_level_of_past_sales(result_of, tables):
     history, _, stores = tables
     weeks = result_of("weekly_forecast_totals")

@@ -1,7 +1,7 @@
 import re
 import subprocess
 import sys
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import numpy as np
@@ -9,6 +9,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from storecast import cli
 from storecast.models import lstm, lstm_layers, per_store
 from storecast.models.forest import SalesForest
 from storecast.models.sequence import SequenceModel
@@ -18,7 +19,7 @@ from storecast.queries import forecasts
 from storecast.runtime import checkpoint
 from storecast.sources.tables import read_history, read_horizon
 from tests.compare import assert_same_rows
-from tests.samples import FIRST_DAY, history_of
+from tests.samples import FIRST_DAY, history_of, series_records, write_tables
 
 WINDOW = 14
 
@@ -102,6 +103,48 @@ def test_the_job_saves_a_model_that_reproduces_its_predictions(spark, sales, pac
         SalesForest.load(spark, str(saved))
 
 
+def test_the_next_day_comes_from_corrected_sales_and_the_model_as_saved(spark, sales, tmp_path):
+    """Reports restate a day far beyond the scale, add a day, void one, and name a new store."""
+    figures = [(1, 399, 1), (1, 399, 90_000), (11, WINDOW - 1, 700), (10, WINDOW - 1, None)]
+    reports = [
+        {"report_id": number, "received_at": datetime(2022, 1, 1), "store_id": store}
+        | {"sale_date": FIRST_DAY + timedelta(days=day), "sales": value}
+        for number, (store, day, value) in enumerate([*figures, (50, 3, 5), (51, 3, None)])
+    ]
+    history = [row for store, own in sales.items() for row in series_records(own, store)]
+    data = write_tables(tmp_path / "data", {"store_history": history, "day_reports": reports * 2})
+    common = ["--history", f"{data}/store_history.parquet", "--output", str(tmp_path)]
+    cli.main(["sequence", "--window", str(WINDOW), *common])
+    for _ in range(2):
+        inputs = ["--models", f"{tmp_path}/models", "--reports", f"{data}/day_reports.parquet"]
+        cli.main(["next-day", *inputs, *common])
+
+    weights, _ = least_squares(sales.values())
+    corrected = sales | {1: [*sales[1][:-1], 90_000], 10: sales[10][:-1], 11: [*sales[11], 700]}
+    *rows, newcomer = sorted(spark.read.parquet(f"{tmp_path}/next_day_forecast").collect())
+    assert newcomer == (50, FIRST_DAY + timedelta(days=4), 1, None)
+    for row, (store, values) in zip(rows, corrected.items(), strict=True):
+        assert row[:3] == (store, FIRST_DAY + timedelta(days=len(values)), len(values))
+        expected = weights @ [1, *values[: -WINDOW - 1 : -1]] if len(values) >= WINDOW else None
+        assert row.predicted_sales == pytest.approx(expected, abs=1e-4)
+
+
+def test_without_anything_to_fit_every_next_day_is_null(spark, packed):
+    model = SequenceModel.fit(packed.where("store_id = 11"), window=WINDOW)
+    assert [row.predicted_sales for row in model.next_day(packed).collect()] == [None] * 12
+
+
+def test_the_command_line_passes_the_training_settings_on(spark, untidy_dir, tmp_path):
+    command = f"sequence --family lstm --window 7 --output {tmp_path} --steps-per-epoch 1 --history"
+    command = [*command.split(), f"{untidy_dir}/store_history.parquet"]
+    plain_adam = "--learning-rate 0.001 --warmup-share 0 --final-rate-share 1 --shards 3"
+    cli.main([*command, *plain_adam.split(), "--max-gradient-norm", "inf"])
+    curve = spark.read.parquet(f"{tmp_path}/learning_curve").drop("window_count", "loss").collect()
+    assert [tuple(row) for row in curve] == [(n, n, 3, pytest.approx(0.001), 0) for n in (1, 2)]
+    with pytest.raises(SystemExit, match="must be positive"):
+        cli.main([*command, "--epochs", "0"])
+
+
 def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
     network = lstm.LstmNetwork(lstm_layers.initial_weights(seed=1))
     task = partial(network.predict, np.ones((1, 5)))
@@ -140,12 +183,12 @@ def test_a_change_of_units_can_be_folded_into_the_network():
 
 
 def test_an_epoch_visits_every_window_once_and_a_step_reads_only_its_share(sales, packed, capsys):
-    settings = lstm.LstmSettings(batch_size=50)
-    runs = lstm._stored_shares(packed.where(F.size("values") > WINDOW), WINDOW, 3, settings)
+    settings = lstm.LstmSettings(batch_size=50, steps_per_epoch=3)
+    runs = lstm._stored_shares(packed.where(F.size("values") > WINDOW), WINDOW, settings)
     seen = []
     for share in range(3):
         own = {row.ticket: np.array(row["values"]) for row in runs[runs.share == share].collect()}
-        batches = list(lstm._mini_batches(own, lstm._Step(1, 190, None), WINDOW, settings))
+        batches = lstm._mini_batches(own, lstm._Step(1, 190, None), WINDOW, settings)
         assert len(batches) > 10 and max(map(len, batches)) <= 50
         seen += map(tuple, np.concatenate(batches))
     expected = [v[at : at + WINDOW + 1] for v in sales.values() for at in range(v.size - WINDOW)]
@@ -155,17 +198,17 @@ def test_an_epoch_visits_every_window_once_and_a_step_reads_only_its_share(sales
 
 
 def test_a_step_averages_the_shards_by_their_windows(packed):
-    settings = lstm.LstmSettings(epochs=1, shards=3)
+    settings = lstm.LstmSettings(epochs=1, steps_per_epoch=1, shards=1, windows_per_shard=300)
     series = packed.where("store_id < 3").withColumn("values", F.transform("values", F.tanh))
-    runs = lstm._stored_shares(series, WINDOW, 1, settings).collect()
+    runs = lstm._stored_shares(series, WINDOW, settings).collect()
     start = lstm_layers.initial_weights(settings.seed)
-    step = lstm._Step(1, 0.0, np.stack([start, 0 * start, 0 * start]))
+    step = lstm._Step(0, 0.0, np.stack([start, 0 * start, 0 * start]))
     results = []
     for shard in range(3):
         own = {row.ticket: np.float32(row["values"]) for row in runs if row.ticket % 3 == shard}
         results.append(lstm._train_shard(iter([own]), step, WINDOW, settings))
     windows = np.array(results)[:, 0]
-    alone = np.array(results)[:, 3 : 3 + start.size] / windows[:, np.newaxis]
+    alone = np.array(results)[:, 5 : 5 + start.size] / windows[:, np.newaxis]
     assert len(set(windows)) == 3 and windows.sum() == 2 * (400 - WINDOW)
 
     together = lstm.train(series, WINDOW, int(windows.sum()), settings).weights
@@ -173,12 +216,49 @@ def test_a_step_averages_the_shards_by_their_windows(packed):
     assert together != pytest.approx(alone.mean(axis=0), abs=1e-5)
 
 
+def test_one_schedule_warms_up_and_decays_and_can_be_made_constant():
+    usual = lstm.LstmSettings(learning_rate=0.02)
+    rates = [usual.rate_at(progress) for progress in (0, 0.05, 0.1, 0.55, 1)]
+    assert rates == pytest.approx([0, 0.01, 0.02, 0.01, 0])
+    plain = lstm.LstmSettings(learning_rate=0.001, warmup_share=0, final_rate_share=1)
+    assert {plain.rate_at(progress) for progress in (0, 0.5, 1)} == {0.001}
+    for wrong in ({"epochs": 0}, {"warmup_share": 1}):
+        with pytest.raises(ValueError):
+            lstm.LstmSettings(**wrong)
+
+
+@pytest.mark.parametrize(("limit", "clipped"), [(0.5, True), (np.inf, False)])
+def test_the_gradient_of_a_spike_is_clipped(limit, clipped):
+    start = lstm_layers.initial_weights(seed=1)
+    step = lstm._Step(0, 0.0, np.stack([start, 0 * start, 0 * start]))
+    spike = {7: np.float32([0.1] * WINDOW + [5000])}
+    totals = lstm._train_shard([spike], step, WINDOW, lstm.LstmSettings(max_gradient_norm=limit))
+    norm = 10 * np.linalg.norm(totals[5:].reshape(3, -1)[1])
+    assert totals[3] == clipped
+    assert norm == pytest.approx(limit, rel=1e-4) if clipped else norm > 5000
+
+
+def test_more_windows_get_more_shards_but_the_same_steps_and_rates(spark, packed):
+    settings = lstm.LstmSettings(steps_per_epoch=2, batch_size=16, shards=2, windows_per_shard=700)
+
+    def curve(series):
+        model = SequenceModel.fit(series, "lstm", WINDOW, settings=settings)
+        rows = model.learning_curve(spark).toArrow().to_pandas()
+        assert list(rows.groupby("epoch").window_count.sum()) == [model.examples] * 2
+        assert list(rows.step_no) == [1, 2, 3, 4] and rows.loss[3] < rows.loss[0] / 2
+        return rows
+
+    few, many = curve(packed.where("store_id < 3")), curve(packed)
+    assert (set(few.shard_count), set(many.shard_count)) == ({3}, {6})
+    assert list(few.learning_rate) == pytest.approx(list(many.learning_rate), rel=0.02)
+
+
 def test_the_network_does_not_depend_on_how_the_work_is_split(packed, set_option):
     def weights(partitions):
         set_option("spark.sql.shuffle.partitions", str(partitions))
         set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
         series = checkpoint(packed.repartition(partitions))
-        settings = lstm.LstmSettings(epochs=1, local_batches=4)
+        settings = lstm.LstmSettings(epochs=1, steps_per_epoch=2)
         return SequenceModel.fit(series, "lstm", WINDOW, settings=settings).network.weights
 
     assert weights(1) == pytest.approx(weights(13), abs=1e-7)
