@@ -79,7 +79,7 @@ def with_calendar_columns(days: DataFrame) -> DataFrame:
 def all_days(history: DataFrame, horizon: DataFrame) -> DataFrame:
     """History and horizon rows in one table, told apart by ``dataset``."""
     days = stack({"history": history, "horizon": horizon}, "dataset")
-    return days.select("dataset", "row_id", *schemas.HISTORY.names)
+    return days.select("dataset", "row_id", *history.columns)
 
 
 def date_features(days: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -147,7 +147,9 @@ class FeatureSet:
         give the calendar and the dates, so the rows themselves take just one more scan.
         """
         days = all_days(history, horizon).drop("customers")
-        merged = join_stores(days, stores)
+        # Each is joined on its own, so that the rows of one can be read without the other's.
+        joins = (partial(join_stores, own, stores) for own in (history.drop("customers"), horizon))
+        merged = all_days(*run_together(history.sparkSession, *joins))
         per_day = _count_days(merged, "dataset", "sale_date", *_DAY_FLAGS)
         per_store = _count_rows(days, "dataset", "store_id").join(stores, "store_id")
         per_day, per_store = _stored(per_day, per_store)

@@ -6,12 +6,13 @@ Reports do not need these: they total the rows per store first, which leaves no
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_HOT_PARTNER_BYTES = 16 * 1024**2
+from storecast.operators.frames import literal_table
 
 _BYTES_PER_FIELD = 8
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
@@ -41,32 +42,53 @@ def measured_size(table: DataFrame) -> int:
     return table.agg(F.sum(width)).first()[0] or 0
 
 
-def hot_keys(table: DataFrame, key: Column) -> list:
-    """The keys that would fill over half of an average shuffle partition on their own.
+def hot_keys(counts: DataFrame, partitions: int) -> DataFrame:
+    """The rows of ``counts`` whose key would fill over half of an average partition on its own.
 
-    They are counted exactly, in one scan, and cannot number twice the partitions.
+    ``counts`` has a ``row_count`` per key. Each hot key gets the number of ``parts`` that bring it
+    down to that size. There cannot be twice as many hot keys as partitions.
     """
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = table.groupBy(key.alias("key")).count()
-    all_rows = counts.agg(F.sum("count")).scalar()
-    frequent = counts.where(F.col("count") > all_rows / (2 * partitions)).collect()
-    return [row.key for row in frequent if row.key is not None]
+    share = F.col("row_count") / counts.agg(F.sum("row_count")).scalar()
+    parts = F.least(F.ceil(share * (2 * partitions)), F.lit(partitions)).cast("int")
+    return counts.withColumn("parts", parts).where(F.col("parts") > 1)
 
 
-def _split_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join that leaves the rows of hot keys in place and sends them their partners.
+@dataclass(frozen=True)
+class SaltedJoin:
+    """A shuffle join into so many ``partitions``, of which a hot key takes several in a row.
 
-    Should even those partners be too many to broadcast, the key is hot on both sides. Then it is
-    left to adaptive execution, which splits both sides of an oversized partition.
+    ``parts`` tells how many, by the key's hash. A row goes to one of its key's partitions, and its
+    partners are copied to all of them. So the rows are read once and shuffled once, hot or not.
     """
-    # Equal keys must hash equally on both sides, also if one side holds them in a narrower type.
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
-    is_hot = key.isin(hot_keys(rows, key))
-    partners = lookup.where(is_hot)
-    if measured_size(partners) > MAX_HOT_PARTNER_BYTES:
-        return rows.join(lookup.hint("merge"), keys, how)
-    ordinary = rows.where(~is_hot).join(lookup.hint("merge"), keys, how)
-    return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(partners), keys, how))
+
+    keys: Sequence[str]
+    key_hash: Column
+    partitions: int
+    parts: Mapping[int, int]
+
+    @classmethod
+    def plan(cls, counts: DataFrame, keys: Sequence[str], partitions: int) -> SaltedJoin:
+        """Plan the join of rows that have this exact ``row_count`` per key."""
+        # Equal keys must hash equally on both sides, also if one holds them in a narrower type.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(counts.schema[key].dataType) for key in keys))
+        parts = hot_keys(counts, partitions).select(key_hash, "parts").collect()
+        return cls(keys, key_hash, partitions, dict(parts))
+
+    def _place(self, table: DataFrame, salt: Column) -> DataFrame:
+        hot = literal_table(table.sparkSession, self.parts.items(), "_hot bigint, _parts int")
+        marked = table.join(F.broadcast(hot), self.key_hash == F.col("_hot"), "left")
+        salted = marked.fillna({"_parts": 1}).withColumn("_salt", salt)
+        slot = (F.pmod(self.key_hash, F.lit(self.partitions)) + F.col("_salt")) % self.partitions
+        placed = salted.withColumn("_slot", slot.cast("int")).drop("_hot", "_parts", "_salt")
+        return placed.repartitionById(self.partitions, "_slot")
+
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread: Column, how: str = "inner"
+    ) -> DataFrame:
+        """The join. The integer ``spread`` of a row picks among the partitions of its key."""
+        own = self._place(rows, F.pmod(spread, F.col("_parts")))
+        partners = self._place(lookup, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+        return own.join(partners.hint("merge"), [*self.keys, "_slot"], how).drop("_slot")
 
 
 def join_lookup(
@@ -75,7 +97,8 @@ def join_lookup(
     """Join many ``rows`` to a smaller ``lookup``.
 
     The lookup is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Beyond that, both sides are shuffled, except for the rows of hot keys.
+    Beyond that, one scan counts the keys of the rows, and a second feeds a ``SaltedJoin``. Filter
+    the rows beforehand: Spark moves no later filter past the salt.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing. The
     columns of ``rows`` keep their order and come first. The lookup is read more than once, so
@@ -86,7 +109,11 @@ def join_lookup(
     if measured_size(lookup) <= broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
-        joined = _split_join(rows, lookup, list(keys), how)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
+        # The task that reads a row also tells equal rows apart, and a retry gives the same salt.
+        spread = F.spark_partition_id()
+        joined = SaltedJoin.plan(counts, keys, partitions).join(rows, lookup, spread, how)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*rows.columns, *added)
 

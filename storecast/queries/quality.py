@@ -241,6 +241,18 @@ def join_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 JOIN_STORES_SQL = f"SELECT * FROM store_history JOIN {sql.STORES} USING (store_id)"
 
 
+def hot_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stores that a merge in 64 tasks has to split, with their rows and number of parts."""
+    counts = read_history(spark, data_dir).groupBy("store_id").agg(F.count("*").alias("row_count"))
+    return joins.hot_keys(counts, partitions=64)
+
+
+HOT_STORES_SQL = """
+SELECT store_id, count(*) AS row_count,
+       least(ceil(128 * count(*) / sum(count(*)) OVER ()), 64)::INT AS parts
+FROM store_history GROUP BY store_id QUALIFY parts > 1"""
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per column: what was missing, what is left, what was clipped and how the mean moved."""
     steps = {

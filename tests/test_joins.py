@@ -3,9 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from storecast.operators import joins
 from storecast.operators.frames import literal_table
-from storecast.operators.joins import hot_keys, join_lookup, measured_size
+from storecast.operators.joins import SaltedJoin, hot_keys, join_lookup, measured_size
 
 
 @pytest.fixture
@@ -22,12 +21,17 @@ def lookup(spark):
     return literal_table(spark, entries, "k int, v string")
 
 
-@pytest.mark.parametrize(("threshold", "hot_bytes"), [("10m", 0), ("1KB", 10_000), ("-1", 0)])
+def key_counts(table):
+    return table.groupBy("k").agg(F.count("*").alias("row_count"))
+
+
+def partition_sizes(table):
+    return [row["count"] for row in table.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("threshold", ["10m", "1KB", "-1"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_every_strategy_gives_what_a_plain_join_gives(
-    set_option, monkeypatch, rows, lookup, threshold, hot_bytes, how
-):
-    monkeypatch.setattr(joins, "MAX_HOT_PARTNER_BYTES", hot_bytes)
+def test_every_strategy_gives_what_a_plain_join_gives(set_option, rows, lookup, threshold, how):
     set_option("spark.sql.autoBroadcastJoinThreshold", threshold)
     joined = join_lookup(rows, lookup, ["k"], how)
     assert joined.columns[:2] == rows.columns
@@ -38,17 +42,29 @@ def test_every_strategy_gives_what_a_plain_join_gives(
 def test_a_hot_key_is_spread_over_the_partitions(set_option, rows, lookup):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_option("spark.sql.adaptive.enabled", "false")
-    assert hot_keys(rows, F.col("k")) == [1]
-    joined = join_lookup(rows, lookup, ["k"])
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert hot_keys(key_counts(rows), 8).collect() == [(1, 4010, 8)]
+    sizes = partition_sizes(join_lookup(rows, lookup, ["k"]))
+    assert max(sizes) < 0.2 * sum(sizes)
+
+
+def test_rows_without_a_key_are_spread_too(set_option, rows, lookup):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mostly_null = rows.withColumn("k", F.when(F.col("odd"), F.col("k")))
+    sizes = partition_sizes(join_lookup(mostly_null, lookup, ["k"], "left"))
     assert max(sizes) < 0.2 * sum(sizes)
 
 
-def test_the_wider_the_shuffle_the_smaller_a_share_makes_a_key_hot(spark, set_option):
-    table, key = spark.range(200_000), F.greatest("id", F.lit(9))
-    assert hot_keys(table, key) == []
-    set_option("spark.sql.shuffle.partitions", "20000")
-    assert hot_keys(table, key) == [9]
+def test_only_the_partners_of_hot_keys_are_copied(rows, lookup):
+    salted = SaltedJoin.plan(key_counts(rows), ["k"], partitions=8)
+    joined = salted.join(rows, lookup, F.spark_partition_id())
+    places = joined.withColumn("task", F.spark_partition_id()).select("v", "task").distinct()
+    assert dict(places.groupBy("v").count().where("count > 1").collect()) == {"v1": 8, "again": 8}
+
+
+def test_the_wider_the_shuffle_the_smaller_a_share_makes_a_key_hot(spark):
+    counts = key_counts(spark.range(200_000).select(F.greatest("id", F.lit(9)).alias("k")))
+    assert hot_keys(counts, 8).collect() == []
+    assert hot_keys(counts, 20_000).collect() == [(9, 10, 2)]
 
 
 def test_the_size_check_counts_text_and_arrays_unpacked(spark):

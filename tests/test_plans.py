@@ -38,6 +38,7 @@ def plan_of(spark, untidy_dir, set_option, capsys):
         ("weekday_month_matrix", 1),
         ("monthly_by_promo", 1),
         ("store_promo_uplift", 1),
+        ("join_stores", 2),
         ("store_outlier_days", 2),
         ("customers_sales_sample", 2),
         ("resample_sales", 2),
@@ -120,6 +121,18 @@ def test_the_forecast_job_reads_the_history_twice(metered, set_option, tmp_path,
     assert scans() == 2
 
 
+@pytest.mark.parametrize(("threshold", "expected"), [("10m", 1), ("-1", 2)])
+def test_a_merge_reads_the_history_again_only_to_count(metered, set_option, threshold, expected):
+    set_option("spark.sql.autoBroadcastJoinThreshold", threshold)
+    history, _, stores, scans = metered
+    join_stores(history, stores).collect()
+    assert scans() == expected
+
+
+def test_the_scoring_matrix_leaves_the_historys_rows_unread(plan_of):
+    assert "store_history.parquet" not in plan_of("scoring_matrix")
+
+
 def test_the_training_matrix_reads_the_history_three_times(metered):
     *inputs, scans = metered
     history = FeatureSet.of_inputs(*inputs).only("history")
