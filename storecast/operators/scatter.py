@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import random
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.dates import month_start
 from storecast.functions.numeric import floor_to_multiple
+from storecast.operators.frames import literal_table
+from storecast.runtime import checkpoint
 
 _POINT = ("store_id", "sale_date", "customers", "sales")
 
+# Each counting pass splits a range of tickets by this many more of their leading bits, until the
+# ranges that hold a drawn row have no more than so many rows.
+_TICKET_BITS, _BITS_PER_PASS = 60, 10
+_MAX_RANGE_ROWS = 2**14
+_RANGE = ["month_start", "prefix"]
+
 
 def points(history: DataFrame) -> DataFrame:
     """Store, date, customers and sales of every row that has both figures."""
@@ -32,34 +43,68 @@ def density(history: DataFrame, customers_step: int = 100, sales_step: int = 100
     return points(history).withColumns(cell).groupBy(*cell).agg(F.count("*").alias("row_count"))
 
 
-def place_in_file() -> Column:
-    """The file name and row number of a row that comes straight from Parquet."""
-    return F.struct("_metadata.file_name", "_metadata.row_index")
+def _draw_ranks(months: DataFrame, size: int, seed: int) -> DataFrame:
+    """Per month, distinct random ranks among its rows. The calendar bounds what is collected."""
+
+    def draws() -> Iterator[tuple]:
+        for month, rows in months.collect():
+            ranks = random.Random(f"{seed} {month}").sample(range(rows), min(size, rows))
+            yield from ((month, number, rows, 0, rank) for number, rank in enumerate(ranks, 1))
+
+    schema = "month_start date, sample_no int, month_rows bigint, prefix bigint, rank bigint"
+    return literal_table(months.sparkSession, draws(), schema)
+
 
+def _split_ranges(candidates: DataFrame, longer: Column) -> DataFrame:
+    """Count the rows of each ``longer`` prefix. Such a part is ``wide`` if it needs splitting."""
+    rows = F.count("*")
+    is_wide = (rows > _MAX_RANGE_ROWS) & (F.min("ticket") < F.max("ticket"))
+    part = F.struct("longer", rows.alias("rows"), is_wide.alias("wide")).alias("part")
+    by_part = candidates.withColumn("longer", longer).groupBy(*_RANGE, "longer")
+    return by_part.agg(part).drop("longer")
 
-def monthly_sample(
-    history: DataFrame, identity: Column, size: int = 200, seed: int = 42
-) -> DataFrame:
+
+def _locate(draws: DataFrame, parts: DataFrame) -> DataFrame:
+    """Give each draw the ``part`` of its range that holds its rank, and its rank within that."""
+    same_range = Window.partitionBy(_RANGE).rowsBetween(Window.unboundedPreceding, 0)
+    first_rank = F.sum("part.rows").over(same_range.orderBy("part")) - F.col("part.rows")
+    merged = parts.withColumn("rank", first_rank).unionByName(draws, allowMissingColumns=True)
+    # A part has no sample number, and so comes before a draw of its own first rank.
+    by_rank = same_range.orderBy("rank", "sample_no")
+    start = F.max(F.when(F.col("sample_no").isNull(), F.col("rank"))).over(by_rank)
+    located = {"part": F.last("part", True).over(by_rank), "rank": F.col("rank") - start}
+    return merged.withColumns(located).where(F.col("sample_no").isNotNull())
+
+
+def monthly_sample(history: DataFrame, size: int = 200, seed: int = 42) -> DataFrame:
     """A uniform sample without replacement of ``size`` points from every month.
 
-    Each row gets a ticket and the smallest tickets win. A ticket is a hash of the row's values and
-    its ``identity``, which tells copies apart: a key, or ``place_in_file``. The sample thus does
-    not depend on how the scan is split, and only likely winners are shuffled.
+    Think of a month's rows in the order of a ticket, which is a hash of their values. The sample is
+    the rows at random ranks of that order. Copies of a row stand side by side, each at a rank of
+    its own, so every copy has the same chance and nothing but the values matters: not the names,
+    number or order of files, nor how they are split.
+
+    Nothing is sorted to find those rows. A counting pass tells which range of tickets holds each
+    rank; a second is needed from some 16 million rows a month on, and a third from 16 billion. Only
+    the rows of the final ranges are then shuffled, with their copies combined beforehand.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_POINT, identity), 11)
-    eligible = history.withColumn("ticket", bits / 2.0**53).dropna(subset=["customers", "sales"])
-    eligible = eligible.select(month_start("sale_date").alias("month_start"), *_POINT, "ticket")
-    months = eligible.groupBy("month_start").agg(F.count("*").alias("month_rows"))
-
-    # About 2 * size + 100 tickets per month are this small. The chance that there are fewer than
-    # size of them is below 1e-35.
-    can_win = F.col("ticket") * F.col("month_rows") <= 2 * size + 100
-    by_ticket = Window.partitionBy("month_start").orderBy("ticket", *_POINT)
-    return (
-        # One row per calendar month, which bounds the broadcast.
-        eligible.join(F.broadcast(months), "month_start")
-        .where(can_win)
-        .withColumn("sample_no", F.row_number().over(by_ticket))
-        .where(F.col("sample_no") <= size)
-        .select("month_start", "sample_no", "month_rows", *_POINT)
-    )
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_POINT), 64 - _TICKET_BITS)
+    placed = {"month_start": month_start("sale_date"), "ticket": ticket, "prefix": F.lit(0)}
+    candidates = eligible = points(history).withColumns(placed)
+    draws = None
+    for hidden_bits in reversed(range(0, _TICKET_BITS, _BITS_PER_PASS)):
+        longer = F.shiftright("ticket", hidden_bits)
+        parts = checkpoint(_split_ranges(candidates, longer))
+        if draws is None:
+            draws = _draw_ranks(parts.groupBy("month_start").agg(F.sum("part.rows")), size, seed)
+        located = checkpoint(_locate(draws, parts))
+        draws = located.withColumn("prefix", F.col("part.longer")).drop("part")
+        # There are at most size draws per calendar month, which bounds the broadcast.
+        candidates = eligible.withColumn("prefix", longer).join(F.broadcast(draws), _RANGE, "semi")
+        if located.where("part.wide").isEmpty():
+            break
+
+    distinct = candidates.groupBy(*_RANGE, "ticket", *_POINT).agg(F.count("*").alias("rows"))
+    parts = distinct.select(*_RANGE, F.struct("ticket", *_POINT, "rows").alias("part"))
+    drawn = (f"part.{name}" for name in _POINT)
+    return _locate(draws, parts).select("month_start", "sample_no", "month_rows", *drawn)

@@ -92,10 +92,9 @@ def test_filters_and_column_choices_reach_the_scan(plan_of, name, pushed, column
 
 
 def test_the_sample_is_filtered_before_its_rows_are_shuffled(plan_of):
-    below_shuffle = plan_of("customers_sales_sample").partition("Exchange hashpartitioning")[2]
-    above_scan = below_shuffle.partition("store_history.parquet")[0]
-    assert re.search(r"BroadcastHashJoin .*ticket.* <= 500", above_scan)
-    assert "Exchange" not in above_scan and "Aggregate" not in above_scan
+    above_scan = plan_of("customers_sales_sample").partition("store_history.parquet")[0]
+    before_any_shuffle = above_scan.rpartition("Exchange hashpartitioning")[2]
+    assert re.search(r"BroadcastHashJoin .*prefix.* LeftSemi", before_any_shuffle)
 
 
 @pytest.fixture

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from datetime import date
 
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from storecast import schemas
 from storecast.operators import holidays, periods, scatter, store_analysis
 from storecast.operators.frames import literal_table
+from storecast.queries.reports import customers_sales_sample
 from storecast.sources.tables import read_history
-from tests.samples import days, frame
+from tests.samples import days, frame, write_tables
 
 MONDAY = date(2024, 1, 1)
 
@@ -82,9 +84,8 @@ def test_a_constant_figure_gives_no_slope_or_no_correlation(spark):
 
 def test_the_sample_draws_real_rows_and_ignores_how_they_are_split(spark, untidy_dir):
     table = read_history(spark, untidy_dir)
-    place = scatter.place_in_file()
-    sample = sorted(scatter.monthly_sample(table, place, size=150).collect())
-    assert sample == sorted(scatter.monthly_sample(table.repartition(5), place, size=150).collect())
+    sample = sorted(scatter.monthly_sample(table, size=150).collect())
+    assert sample == sorted(scatter.monthly_sample(table.repartition(5), size=150).collect())
 
     eligible = Counter(scatter.points(table).collect())
     assert Counter(row[3:] for row in sample) <= eligible
@@ -97,18 +98,44 @@ def test_the_sample_draws_real_rows_and_ignores_how_they_are_split(spark, untidy
     ]
 
 
+def test_the_sample_is_the_same_from_renamed_and_rewritten_files(spark, untidy, tmp_path):
+    def sample(folder):
+        return sorted(customers_sales_sample(spark, folder).collect())
+
+    rows = untidy["store_history"] + untidy["store_history"][:1] * 700
+    folder = write_tables(tmp_path / "first", {"store_history": rows})
+    first = sample(folder)
+    (path,) = (tmp_path / "first" / "store_history.parquet").iterdir()
+    path.rename(path.with_name("another-name.parquet"))
+    assert sample(folder) == first
+    assert sample(write_tables(tmp_path / "second", {"store_history": rows[::-1]}, 7)) == first
+
+
+@pytest.mark.parametrize("range_rows", [2, 10_000])
+def test_the_sample_is_the_rows_at_the_drawn_ranks_however_many_passes_it_takes(
+    spark, monkeypatch, range_rows
+):
+    monkeypatch.setattr(scatter, "_MAX_RANGE_ROWS", range_rows)
+    rows = [(MONDAY, 1, max(number // 2, 1000)) for number in range(6000)]
+    table = scatter.points(history(spark, "sale_date customers sales", rows))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(7), *table.columns), 4)
+    in_order = table.orderBy(ticket).collect()
+    ranks = random.Random(f"7 {MONDAY}").sample(range(6000), 200)
+    sample = sorted(scatter.monthly_sample(table, seed=7).collect())
+    assert [row[3:] for row in sample] == [in_order[rank] for rank in ranks]
+
+
 def test_each_copy_of_a_repeated_row_has_the_same_chance(spark):
     """In every month, 400 of 1,200 rows are one row. Its draws must be hypergeometric."""
     months, size = 150, 60
     place = F.floor(F.col("id") / months)
     table = spark.range(months * 1200).select(
-        "id",
         F.lit(1).alias("store_id"),
         F.add_months(F.lit(MONDAY), (F.col("id") % months).cast("int")).alias("sale_date"),
         F.lit(1).alias("customers"),
         F.when(place < 400, 0).otherwise(place).alias("sales"),
     )
-    drawn = scatter.monthly_sample(table, F.col("id"), size).groupBy("month_start")
+    drawn = scatter.monthly_sample(table, size).groupBy("month_start")
     copies = np.array([row[1] for row in drawn.agg(F.count_if(F.col("sales") == 0)).collect()])
     assert copies.mean() == pytest.approx(size / 3, abs=1)
     assert copies.var() == pytest.approx(size * 2 / 9 * (1200 - size) / 1199, rel=0.35)
