@@ -12,7 +12,7 @@ from storecast.operators.joins import join_stores
 from storecast.queries import shared_sql as sql
 from storecast.runtime import job_folder, run_together
 from storecast.sources.csv_files import read_csv, write_csv
-from storecast.sources.csv_headers import load_inferred
+from storecast.sources.csv_headers import InferredLoad, load_inferred
 from storecast.sources.csv_lines import Load, load_lines
 from storecast.sources.tables import read_history, read_stores, read_table
 
@@ -98,22 +98,28 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     return stack(rejected, "table_name")
 
 
+def _load_by_headers(
+    spark: SparkSession, data_dir: str, output_dir: str | None
+) -> dict[str, InferredLoad]:
+    folder = job_folder(spark, output_dir, "load")
+    steps = (
+        partial(load_inferred, read_table(spark, data_dir, name), f"{folder}/{name}")
+        for name in CSV_INPUTS
+    )
+    return dict(zip(CSV_INPUTS, run_together(spark, *steps), strict=True))
+
+
 def load_csv_inferred(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load all three raw inputs by their headers, without a schema, and describe every column."""
-    folder = job_folder(spark, output_dir, "load")
-
-    def load(name: str) -> DataFrame:
-        return load_inferred(read_table(spark, data_dir, name), f"{folder}/{name}").columns
-
-    described = run_together(spark, *(partial(load, name) for name in CSV_INPUTS))
-    return stack(dict(zip(CSV_INPUTS, described, strict=True)), "table_name")
+    loads = _load_by_headers(spark, data_dir, output_dir)
+    return stack({name: load.columns for name, load in loads.items()}, "table_name")
 
 
 _FIELD_SQL = '("(?:[^"]|"")*"|[^",]*)'
 
-LOAD_CSV_INFERRED_SQL = f"""
+_LINES_BY_HEADER_SQL = f"""
 WITH lines AS (
     {sql.union_all(f"SELECT '{name}' AS table_name, * FROM {name}" for name in CSV_INPUTS)}),
 split AS (
@@ -130,7 +136,9 @@ headers AS (
 accepted AS (
     FROM split JOIN headers USING (table_name, file_name)
     WHERE len(fields) = len(titles) AND fields <> titles
-      AND fields <> list_prepend('\ufeff' || titles[1], titles[2:])),
+      AND fields <> list_prepend('\ufeff' || titles[1], titles[2:]))"""
+
+LOAD_CSV_INFERRED_SQL = f"""{_LINES_BY_HEADER_SQL},
 cells AS (
     SELECT table_name, column_name, if(field IN {_MISSING_SQL}, NULL, field) AS cell,
            if(regexp_full_match(cell, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
@@ -147,6 +155,23 @@ SELECT table_name, column_name,
 FROM cells GROUP BY table_name, column_name"""
 
 
+def csv_layouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each distinct header of the raw inputs, with its files and accepted and rejected lines."""
+    loads = _load_by_headers(spark, data_dir, output_dir)
+    return stack({name: load.layouts for name, load in loads.items()}, "table_name")
+
+
+CSV_LAYOUTS_SQL = f"""{_LINES_BY_HEADER_SQL},
+good AS (SELECT table_name, file_name, count(*) AS good_lines FROM accepted GROUP BY ALL),
+sent AS (SELECT table_name, file_name, count(*) - 1 AS sent_lines FROM lines GROUP BY ALL)
+SELECT table_name,
+       array_to_string(['"' || replace(t, '"', '""') || '"' FOR t IN titles], ',') AS header,
+       count(*) AS file_count, coalesce(sum(good_lines), 0)::BIGINT AS accepted_lines,
+       sum(sent_lines)::BIGINT - accepted_lines AS rejected_lines
+FROM headers JOIN sent USING (table_name, file_name) LEFT JOIN good USING (table_name, file_name)
+GROUP BY table_name, titles"""
+
+
 def merged_csv_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

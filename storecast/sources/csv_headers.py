@@ -1,15 +1,19 @@
-"""Raw CSV lines read by their files' headers: checking them, and loading without a schema."""
+"""Raw CSV lines read by their files' headers: checking them, and loading without a schema.
+
+Files whose headers list the same names in the same order share a *layout*. A line carries only its
+layout's id, by which it learns where each column of the table stands among its fields.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storecast.operators.frames import literal_table
+from storecast.operators.frames import literal_table, summarize_columns
 from storecast.operators.joins import join_lookup
 from storecast.runtime import checkpoint, run_together
 from storecast.schemas import SchemaMismatchError
@@ -32,14 +36,19 @@ def _without_mark(line: Column | str) -> Column:
     return F.regexp_replace(line, "^\ufeff", "")
 
 
+def _layout_id(names: Column) -> Column:
+    return F.xxhash64(names)
+
+
 def read_headers(lines: DataFrame) -> DataFrame:
-    """The column ``names`` of every file with one readable header of distinct, present names."""
+    """``names`` and ``layout_id`` of every file with one readable header of distinct names."""
     header, names = F.col("header"), F.col("names")
     only = F.when(F.count("*") == 1, F.max(_without_mark("line_text")))
     firsts = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(only.alias("header"))
     usable = F.size(F.array_except(names, F.lit(list(MISSING_TEXTS))))
     named = firsts.withColumn("names", split_fields(header))
-    return named.where(line_fault(header, names, usable).isNull()).drop("header")
+    readable = named.where(line_fault(header, names, usable).isNull())
+    return readable.select("file_name", "names", _layout_id(names).alias("layout_id"))
 
 
 def check_headers(lines: DataFrame, schema: StructType) -> None:
@@ -57,48 +66,83 @@ def check_headers(lines: DataFrame, schema: StructType) -> None:
         )
 
 
-def _split_by_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """All lines but accepted headers: with ``names`` and ``fields``, or else a ``reason``."""
-    line, names, fields = F.col("line_text"), F.col("names"), F.col("fields")
-    is_marked_header = line.startswith("\ufeff") & (split_fields(_without_mark(line)) == names)
+def _table_columns(layouts: DataFrame) -> list[str]:
+    """The names of all layouts, by the earliest place that any of them gives a name."""
+    places = layouts.select(F.posexplode("names").alias("place", "name"))
+    earliest = places.groupBy("name").agg(F.min("place")).collect()
+    return [name for name, _ in sorted(earliest, key=lambda row: row[::-1])]
+
+
+def _aligned(
+    lines: DataFrame, headers: DataFrame, layouts: DataFrame, cells: Mapping[str, str]
+) -> DataFrame:
+    """All lines but accepted headers, with a ``reason`` or else with their values.
+
+    ``cells`` names a column of text for each column of the table.
+    """
+    places = (
+        (F.array_position("names", name) - 1).cast("int").alias(cell)
+        for cell, name in cells.items()
+    )
+    placed = layouts.select("layout_id", F.size("names").alias("width"), *places)
+    of_files = join_lookup(lines, headers.drop("names"), ["file_name"], "left")
+
+    line, layout, fields = F.col("line_text"), F.col("layout_id"), F.col("fields")
+    unmarked = F.when(line.startswith("\ufeff"), _layout_id(split_fields(_without_mark(line))))
+    fault = line_fault(line, fields, F.col("width"))
     reason = (
-        F.when(names.isNull(), "file without a readable header")
-        .when(is_marked_header, "repeated header")
-        .otherwise(line_fault(line, fields, F.size(names)).when(fields == names, "repeated header"))
+        F.when(layout.isNull(), "file without a readable header")
+        .when(unmarked == layout, "repeated header")
+        .otherwise(fault.when(_layout_id(fields) == layout, "repeated header"))
     )
     is_accepted = F.col("reason").isNull()
     return (
-        join_lookup(lines, headers, ["file_name"], "left")
-        .where((F.col("line_no") != 1) | names.isNull())
+        join_lookup(of_files, placed, ["layout_id"], "left")
+        .where((F.col("line_no") != 1) | layout.isNull())
         .withColumn("fields", split_fields(line))
         .withColumn("reason", reason)
-        .withColumn("fields", F.when(is_accepted, fields))
+        .withColumns({cell: F.when(is_accepted, _value(F.get(fields, cell))) for cell in cells})
         .withColumn("line_text", F.when(~is_accepted, line))
+        .drop("fields", "width")
     )
 
 
-def _describe_columns(accepted: DataFrame, headers: DataFrame) -> DataFrame:
-    cells = accepted.select(F.inline(F.arrays_zip("names", "fields")))
-    cells = cells.union(headers.select(F.explode("names"), F.lit(None)))
-    value = F.col("value")
-    double = value.try_cast("double")
-    numbers = {
-        "whole": F.when(value.rlike(_WHOLE_NUMBER), value.try_cast("bigint")),
-        "number": F.when(value.rlike(_NUMBER) & (F.abs(double) < float("inf")), double),
-    }
-    values = F.count(value)
-    kind = F.when(F.count("number") < values, "string")
-    kind = kind.when((values > 0) & (F.count("whole") == values), "bigint").otherwise("double")
-    return (
-        cells.withColumn("value", _value(F.col("fields")))
-        .withColumns(numbers)
-        .groupBy(F.col("names").alias("column_name"))
-        .agg(
+def _describe_cells(accepted: DataFrame, cells: Collection[str]) -> list[Row]:
+    """The type, counts and mean of each column of text, all from one aggregate."""
+    if not cells:
+        return []
+    numbers = {}
+    for cell in cells:
+        double = F.col(cell).try_cast("double")
+        is_number = F.col(cell).rlike(_NUMBER) & (F.abs(double) < float("inf"))
+        numbers[f"{cell}_number"] = F.when(is_number, double)
+
+    def described(cell: str) -> list[Column]:
+        value, number = F.col(cell), F.col(f"{cell}_number")
+        values = F.count(value)
+        wholes = F.count(F.when(value.rlike(_WHOLE_NUMBER), value.try_cast("bigint")))
+        kind = F.when(F.count(number) < values, "string")
+        kind = kind.when((values > 0) & (wholes == values), "bigint").otherwise("double")
+        return [
             kind.alias("data_type"),
+            F.count("*").alias("row_count"),
             values.alias("non_null_count"),
-            F.count("number").alias("number_count"),
-            F.avg("number").alias("number_mean"),
-        )
+            F.count(number).alias("number_count"),
+            F.avg(number).alias("number_mean"),
+        ]
+
+    return summarize_columns(accepted.withColumns(numbers), cells, described).collect()
+
+
+def _describe_layouts(aligned: DataFrame, layouts: DataFrame) -> DataFrame:
+    counts = aligned.groupBy("layout_id").agg(
+        F.count_if(F.col("reason").isNull()).alias("accepted_lines"),
+        F.count("reason").alias("rejected_lines"),
+    )
+    return layouts.join(counts, "layout_id", "left").select(
+        F.concat(F.lit('"'), F.array_join("names", '","'), F.lit('"')).alias("header"),
+        "file_count",
+        *(F.zeroifnull(name).alias(name) for name in counts.columns[1:]),
     )
 
 
@@ -114,45 +158,46 @@ def _storable(names: Iterable[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class InferredLoad:
-    """The typed ``rows``, the ``quarantine`` and a description of each of the ``columns``."""
+    """The typed ``rows``, the ``quarantine``, and a description of ``columns`` and ``layouts``."""
 
     rows: DataFrame
     quarantine: DataFrame
     columns: DataFrame
+    layouts: DataFrame
 
 
 def load_inferred(lines: DataFrame, path: str) -> InferredLoad:
-    """Load files by their own headers into ``<path>/rows`` and ``<path>/quarantine``.
+    """Load files by their own headers into ``rows``, ``quarantine`` and ``layouts`` under a path.
 
     Columns match by name, and are null for files that lack them. One is ``bigint`` if all its
     values are written as whole numbers that fit, ``double`` if all are numbers or there are none,
-    and ``string`` otherwise. Rows end with the ``line_id`` that they came from. Lines are split
-    once, and only one description per column is collected.
+    and ``string`` otherwise. Rows end with the ``line_id`` that they came from. ``layouts`` has
+    each distinct header with its files and lines, which shows when an export changed its format.
+
+    Lines are split once, and only one description per column is collected.
     """
     spark, headers = lines.sparkSession, checkpoint(read_headers(lines))
-    split = checkpoint(_split_by_header(lines, headers))
-    accepted, rejected = split.where("reason IS NULL"), split.where("reason IS NOT NULL")
+    file_count = F.count("*").alias("file_count")
+    layouts = checkpoint(headers.groupBy("layout_id", "names").agg(file_count))
+    cells = {f"cell_{number}": name for number, name in enumerate(_table_columns(layouts))}
+    aligned = checkpoint(_aligned(lines, headers, layouts, cells))
+    accepted, rejected = aligned.where("reason IS NULL"), aligned.where("reason IS NOT NULL")
     rejected = rejected.select("line_id", "file_name", "line_no", "reason", "line_text")
-    places = headers.select(F.posexplode("names").alias("place", "column_name"))
-    places = places.groupBy("column_name").agg(F.min("place").alias("place"))
-    described = _describe_columns(accepted, headers)
-    columns, row_count, quarantine = run_together(
+    columns, quarantine, described_layouts = run_together(
         spark,
-        described.join(places, "column_name").orderBy("place", "column_name").drop("place").collect,
-        accepted.count,
+        lambda: _describe_cells(accepted, cells),
         lambda: write_table(rejected, f"{path}/quarantine"),
+        lambda: write_table(_describe_layouts(aligned, layouts), f"{path}/layouts"),
     )
 
-    typed = [
-        _value(F.get("fields", F.array_position("names", name).cast("int") - 1)).cast(kind)
-        for name, kind, *_ in columns
-    ]
-    names = [column.column_name.replace('""', '"') for column in columns]
+    names = [name.replace('""', '"') for name in cells.values()]
+    typed = (F.col(cell).cast(kind) for cell, kind, *_ in columns)
     rows = accepted.select(*typed, "line_id").toDF(*_storable([*names, "line_id"]))
     description = literal_table(
         spark,
-        [(name, kind, row_count, *rest) for name, (_, kind, *rest) in zip(names, columns)],
+        [(name, *column[1:]) for name, column in zip(names, columns, strict=True)],
         "column_name string, data_type string, row_count bigint, non_null_count bigint, "
         "number_count bigint, number_mean double",
     )
-    return InferredLoad(write_table(rows, f"{path}/rows"), quarantine, description)
+    stored = write_table(rows, f"{path}/rows")
+    return InferredLoad(stored, quarantine, description, described_layouts)

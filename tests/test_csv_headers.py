@@ -1,8 +1,11 @@
 """The files here are made up, and several of their lines and headers are broken on purpose."""
 
+from itertools import permutations
+
 import pytest
 
 from storecast import cli, schemas
+from storecast.sources import csv_headers
 from storecast.sources.csv_headers import check_headers, load_inferred
 from tests.samples import frame
 
@@ -50,6 +53,35 @@ def test_columns_match_by_name_and_every_other_line_is_explained(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_files_with_the_same_names_share_a_layout(spark, tmp_path, set_option, threshold):
+    set_option("spark.sql.autoBroadcastJoinThreshold", threshold)
+    orders = list(permutations("abcd", 3))
+    exports = {
+        f"file{number}": [",".join(order), ",".join(str(ord(name)) for name in order)]
+        for number, order in enumerate(orders * 5)
+    }
+    load = load_inferred(lines_of(spark, **exports, other=['\ufeffa,"b",c', "1"]), str(tmp_path))
+    layouts = {row.header: row[1:] for row in load.layouts.collect()}
+    assert layouts.pop('"a","b","c"') == (6, 5, 1)
+    assert list(layouts.values()) == [(5, 5, 0)] * (len(orders) - 1)
+    assert load.columns.collect() == [(name, "bigint", 120, 90, 90, ord(name)) for name in "abcd"]
+
+
+def test_lines_carry_no_header_and_cells_get_no_rows(spark, tmp_path, monkeypatch, capsys):
+    stored, summarize = [], csv_headers.summarize_columns
+
+    def watch(table, *arguments):
+        stored.extend(kind for _, kind in table.dtypes)
+        table.explain()
+        return summarize(table, *arguments)
+
+    monkeypatch.setattr(csv_headers, "summarize_columns", watch)
+    load_inferred(lines_of(spark, file=["a,b", "1,2"]), str(tmp_path))
+    assert set(stored) == {"bigint", "string", "double"}
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_one_value_decides_a_columns_type(spark, tmp_path):
     kinds = {str(2**63 - 1): "bigint", str(2**63): "double", "1.0": "double", "1E+2": "double"}
     kinds |= dict.fromkeys(["1e999", " 1", "1d", "٣", "Infinity", "2024-01-01"], "string")
