@@ -77,8 +77,9 @@ def _read(spark: SparkSession, options: Namespace, *names: str) -> list[DataFram
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Load any headed CSV files as a typed table, matching columns by name and inferring types."""
-    columns = load_inferred(read_lines(spark, options.files), options.output).columns
-    columns.show(columns.count(), truncate=False)
+    load = load_inferred(read_lines(spark, options.files), options.output)
+    load.layouts.show(truncate=False)
+    load.columns.show(load.columns.count(), truncate=False)
 
 
 def _prepare(spark: SparkSession, options: Namespace) -> None:
@@ -109,6 +110,12 @@ def _model_in_service(spark: SparkSession, models_dir: str) -> str:
     return model_path
 
 
+def _models(spark: SparkSession, options: Namespace) -> None:
+    """List the saved models of a folder: their kind, if they are complete, and which one serves."""
+    models = registry.saved_models(spark, options.models)
+    models.show(models.count(), truncate=False)
+
+
 def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Retrain the forest in a forecast's output folder on corrected sales; serve the better one."""
     refresh.refresh_model(
@@ -184,6 +191,7 @@ def _parser() -> ArgumentParser:
     retrain = command("refresh", _refresh, "history", "reports", "stores", "output")
     for trains in (forecast, retrain):
         _add_settings(trains, ForestSettings)
+    command("models", _models, "models")
     score = command("score", _score, "models", "horizon", "stores", "output")
     score.add_argument(
         "--holidays",

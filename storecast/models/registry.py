@@ -5,21 +5,28 @@ from __future__ import annotations
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from storecast.operators.frames import literal_table
 from storecast.sources import files
 
 _FOLDER_NAME = "model-%Y-%m-%d-%H-%M-%S"
+_CLAIM = "_claimed"
 _DESCRIPTION = "model.json"
 _SERVICE_RECORDS = "in_service"
 
 
 def new_model_path(spark: SparkSession, models_dir: str) -> str:
-    """An unused ``model-yyyy-MM-dd-HH-mm-ss`` path: the time in UTC, or the next free second."""
+    """Claim a ``model-yyyy-MM-dd-HH-mm-ss`` folder: of the time in UTC, or the next free second.
+
+    Jobs that save at the same moment get different folders, even from different machines.
+    """
     moment = datetime.now(UTC)
-    while files.exists(spark, path := f"{models_dir}/{moment:{_FOLDER_NAME}}"):
+    while True:
+        path = f"{models_dir}/{moment:{_FOLDER_NAME}}"
+        if not files.exists(spark, path) and files.claim(spark, f"{path}/{_CLAIM}"):
+            return path
         moment += timedelta(seconds=1)
-    return path
 
 
 def write_description(spark: SparkSession, path: str, kind: str, details: dict[str, Any]) -> None:
@@ -57,9 +64,22 @@ def put_in_service(spark: SparkSession, models_dir: str, path: str) -> None:
     if _last_record(spark, models_dir) != path:
         records = f"{models_dir}/{_SERVICE_RECORDS}"
         number = len(files.list_names(spark, records)) + 1
-        files.write_json(spark, f"{records}/{number:06}.json", {"model": path})
+        while not files.claim(spark, record := f"{records}/{number:06}.json"):
+            number += 1
+        files.write_json(spark, record, {"model": path})
 
 
 def model_in_service(spark: SparkSession, models_dir: str) -> str | None:
     """The model that was last put in service or, if none ever was, the newest one."""
     return _last_record(spark, models_dir) or latest_model_path(spark, models_dir)
+
+
+def saved_models(spark: SparkSession, models_dir: str) -> DataFrame:
+    """A row per claimed name. ``kind`` is null while a save is running, and if it was stopped."""
+    serving = (model_in_service(spark, models_dir) or "").rpartition("/")[2]
+    rows = []
+    for name in files.list_names(spark, models_dir):
+        if name.startswith("model-"):
+            description = files.read_marker(spark, f"{models_dir}/{name}/{_DESCRIPTION}") or {}
+            rows.append((name, description.get("kind"), name == serving))
+    return literal_table(spark, rows, "model_name string, kind string, in_service boolean")

@@ -49,6 +49,25 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, Any]:
     return {"bytes": size or 0, "digest": digest}
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file unless there is one. Of several callers at once, just one gets True.
+
+    That holds wherever the file system can create exclusively, as HDFS and local ones do.
+    """
+    system, location = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        # Hadoop's local file system looks first and creates afterwards; Java's does both in one.
+        system.mkdirs(location.getParent())
+        return system.pathToFile(location).createNewFile()
+    try:
+        system.create(location, False).close()
+    except Py4JJavaError:
+        if system.exists(location):
+            return False
+        raise
+    return True
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON document, replacing an earlier one."""
     content = json.dumps(document, indent=2).encode()
