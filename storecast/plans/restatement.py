@@ -10,7 +10,8 @@ Opened on another history, the table is rebuilt from it and keeps the reports ap
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +27,7 @@ from storecast.operators.corrections import (
     winning_reports,
 )
 from storecast.operators.joins import join_lookup
-from storecast.runtime import checkpoint
+from storecast.runtime import checkpoint, run_together
 from storecast.sources.stored_tables import DEFAULT_PARTITION_DAYS, MergedTable, table_by_date
 
 _STORE_MONTH = ["store_id", "month_start"]
@@ -87,6 +88,16 @@ class ReportLedger:
         """Merge reports in, and return the partitions that they concern."""
         return self._table.merge(reports, lambda old, new: winning_reports(old.unionByName(new)))
 
+    def apply_and_publish(self, reports: DataFrame, publish: Callable[[DataFrame], None]) -> None:
+        """Merge reports in, and meanwhile ``publish`` all winners of the partitions they concern.
+
+        After a stop in between, the same reports give the same winners again.
+        """
+        if touched := self._table.partitions_of(reports):
+            winners = checkpoint(winning_reports(self._table.read(touched).unionByName(reports)))
+            store = partial(self._table.replace, touched, winners)
+            run_together(self._table.spark, store, partial(publish, winners))
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The winners, of all partitions or of the given ones."""
         return self._table.read(partitions)

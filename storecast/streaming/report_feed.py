@@ -40,8 +40,10 @@ class DailyTotals(StreamJob):
         self._totals = table_by_year(spark, f"{folder}/totals", self._SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        winners = self._ledger.read(self._ledger.apply(batch))
-        replace_dates(self._totals, checkpoint(daily_totals(winners)))
+        def publish(winners: DataFrame) -> None:
+            replace_dates(self._totals, daily_totals(winners))
+
+        self._ledger.apply_and_publish(batch, publish)
 
     def read(self) -> DataFrame:
         return self._totals.read()
