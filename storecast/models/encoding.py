@@ -6,52 +6,32 @@ and scoring therefore share one layout, and no later row can influence a model.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.functions.dates import month_period
 from storecast.functions.numeric import total
+from storecast.models.levels import LEVELS_SCHEMA, LevelIndex, each_category, indicator_name
 from storecast.operators.features import (
     CATEGORICAL_FEATURES,
-    DAY_FEATURES,
     NUMERIC_FEATURES,
-    STORE_FEATURES,
     FeatureSet,
     all_days,
 )
 from storecast.operators.frames import labelled_copies, literal_table, stack
 from storecast.operators.subtotals import subtotal_with_stores
-from storecast.runtime import run_together
+from storecast.runtime import checkpoint, run_together
+from storecast.sources import files
 
 LABEL = "sales"
 
-# The category of a missing value. It has an indicator of its own, after all others.
-MISSING_CATEGORY = "nan"
-
-_COMPARED_LEVELS = 64
 _ALL_FEATURES = frozenset((*NUMERIC_FEATURES, *CATEGORICAL_FEATURES))
 
 
-def _category(feature: str) -> Column:
-    return F.coalesce(feature, F.lit(MISSING_CATEGORY))
-
-
-def _each_category(features: Collection[str] = _ALL_FEATURES) -> Column:
-    categories = {name: _category(name) for name in CATEGORICAL_FEATURES if name in features}
-    return labelled_copies(categories, "feature", "category")
-
-
-def _literal_array(values: Sequence, kind: str) -> Column:
-    """A constant array of any length, as a single expression."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")
-
-
 def _moments(features: FeatureSet) -> DataFrame:
     """The fields of ``Moments`` for the label and each numeric ``feature``, merged from subtotals.
 
@@ -115,24 +95,16 @@ def indicator_layout(history: DataFrame, horizon: DataFrame, stores: DataFrame)
         rows = F.when(F.col("dataset") == dataset, F.col("row_count"))
         return total(rows).alias(f"{dataset}_rows")
 
-    feature, category, learned = F.col("feature"), F.col("category"), F.col("history_rows") > 0
-    in_layout_order = Window.partitionBy(learned).orderBy(
-        F.array_position(F.lit(list(CATEGORICAL_FEATURES)), feature),
-        category == MISSING_CATEGORY,
-        category,
-    )
-    return (
-        counts.select("dataset", "row_count", _each_category())
-        .groupBy(feature, category)
-        .agg(rows_in("history"), rows_in("horizon"))
-        .select(
-            feature,
-            category,
-            F.translate(F.concat_ws("_", feature, category), ",", "_").alias("indicator_name"),
-            F.when(learned, F.row_number().over(in_layout_order)).alias("indicator_position"),
-            "history_rows",
-            "horizon_rows",
-        )
+    level = ["feature", "category"]
+    seen = counts.select("dataset", "row_count", each_category()).groupBy(level)
+    seen = checkpoint(seen.agg(rows_in("history"), rows_in("horizon")))
+    learned = LevelIndex.of(seen.where(F.col("history_rows") > 0).select(level))
+    return seen.join(learned.table, level, "left").select(
+        *level,
+        indicator_name(),
+        (F.col("position") + 1).alias("indicator_position"),
+        "history_rows",
+        "horizon_rows",
     )
 
 
@@ -169,87 +141,65 @@ def _fit_numbers(features: FeatureSet) -> dict[str, Moments]:
     return {name: found.get(name, Moments()) for name in (LABEL, *NUMERIC_FEATURES)}
 
 
-def _fit_categories(features: FeatureSet) -> dict[str, list[str]]:
-    of_stores = features.per_store.select(_each_category(STORE_FEATURES))
-    of_days = features.per_day.select(_each_category(DAY_FEATURES))
-    found = of_stores.union(of_days).distinct().collect()
-    found.sort(key=lambda row: (row.category == MISSING_CATEGORY, row.category))
-    return {
-        feature: [row.category for row in found if row.feature == feature]
-        for feature in CATEGORICAL_FEATURES
-    }
-
-
 @dataclass(frozen=True)
 class Encoding:
     """The fill values, scaling and category levels learned from training rows."""
 
     numbers: Mapping[str, Moments]
-    categories: Mapping[str, Sequence[str]]
+    levels: LevelIndex
 
     @classmethod
     def fit(cls, features: FeatureSet) -> Encoding:
-        """Learn from the subtotals of training rows. Only statistics and levels are collected."""
-        return cls(
-            *run_together(
-                features.rows.sparkSession,
-                lambda: _fit_numbers(features),
-                lambda: _fit_categories(features),
-            )
-        )
-
-    @property
-    def levels(self) -> list[tuple[str, str]]:
-        """The feature and category of each indicator, in layout order."""
-        return [(name, level) for name, levels in self.categories.items() for level in levels]
-
-    @property
-    def indicator_names(self) -> list[str]:
-        """The name of each indicator, in layout order."""
-        return [f"{feature}_{category}".replace(",", "_") for feature, category in self.levels]
+        """Learn from the subtotals of training rows. Only statistics and counts are collected."""
+        fits = lambda: _fit_numbers(features), lambda: LevelIndex.fit(features)
+        return cls(*run_together(features.rows.sparkSession, *fits))
 
     @property
-    def inputs(self) -> list[tuple[str, str]]:
-        """The feature and category of each model input. Numbers come first and have no category."""
-        return [*((name, "") for name in NUMERIC_FEATURES), *self.levels]
+    def input_features(self) -> list[str]:
+        """The feature behind each model input: first the numbers, then one per level."""
+        categorical = (name for name, count in self.levels.counts.items() for _ in range(count))
+        return [*NUMERIC_FEATURES, *categorical]
+
+    def inputs(self) -> DataFrame:
+        """The ``feature`` and ``category`` of each ``input_no``. A number's category is empty."""
+        numeric = literal_table(
+            self.levels.table.sparkSession,
+            [(number, name, "") for number, name in enumerate(NUMERIC_FEATURES)],
+            "input_no int, feature string, category string",
+        )
+        input_no = F.col("position") + len(NUMERIC_FEATURES)
+        return numeric.union(self.levels.table.select(input_no, "feature", "category"))
 
-    def indicators(self, *leading: Column, used: Collection[str] = _ALL_FEATURES) -> Column:
-        """An array of the ``leading`` values and a 0 or 1 per level. An unseen category sets none.
+    def with_vector(self, rows: DataFrame, used: Collection[str] = _ALL_FEATURES) -> DataFrame:
+        """Add all ``inputs``, filled and scaled, as the MLlib vector ``features``.
 
-        A feature's first levels are compared one by one, which is fastest. The rest are cut from a
-        strip of zeros around a single one, so the plan is no larger for 10,000 levels than for 100.
-        """
-        parts, listed = [], list(leading)
-        for feature, levels in self.categories.items():
-            value = _category(feature) if feature in used else F.lit(MISSING_CATEGORY)
-            listed += [(value == level).cast("int") for level in levels[:_COMPARED_LEVELS]]
-            if rest := levels[_COMPARED_LEVELS:]:
-                number = F.array_position(_literal_array(rest, "string"), value).cast("int")
-                strip = _literal_array([0] * len(rest) + [1] + [0] * len(rest), "int")
-                parts += [F.array(*listed), F.slice(strip, len(rest) + 2 - number, len(rest))]
-                listed = []
-        last = F.array(*listed) if listed else F.array().cast("array<int>")
-        return F.concat(*parts, last) if parts else last
-
-    def model_inputs(self, used: Collection[str] = _ALL_FEATURES) -> Column:
-        """An array of all ``inputs``, filled and scaled.
-
-        Features that are not ``used`` are constant, so that their columns need not be read.
+        It is sparse where levels are many, so its size does not grow with them. Features that are
+        not ``used`` are constant, so that their columns need not be read.
         """
-        numbers = (
-            F.expr(self.numbers[name].filled_score_sql(name) if name in used else "0D")
+        scores = [
+            self.numbers[name].filled_score_sql(name) if name in used else "0D"
             for name in NUMERIC_FEATURES
-        )
-        return self.indicators(*numbers, used=used)
+        ]
+        return self.levels.with_vector(self.levels.attach(rows, used), scores)
 
-    def matrix(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
+    def matrix(self, features: DataFrame, keep: Sequence[str], sparse: bool = False) -> DataFrame:
         """The ``keep`` columns, a ``z_`` column per number and the ``indicators`` as one array.
 
-        Nulls stay. If the label is among the kept columns, it gets a standard score too.
+        Nulls stay. If the label is among the kept columns, it gets a standard score too. A
+        ``sparse`` matrix lists only the zero-based ``indicator_positions`` of the ones.
         """
         scaled = (LABEL, *NUMERIC_FEATURES) if LABEL in keep else NUMERIC_FEATURES
         scores = (F.expr(f"{self.numbers[name].score_sql(name)} AS z_{name}") for name in scaled)
-        return features.select(*keep, *scores, self.indicators().alias("indicators"))
+        if sparse:
+            categories = self.levels.positions().alias("indicator_positions")
+        else:
+            categories = self.levels.indicators().alias("indicators")
+        return self.levels.attach(features).select(*keep, *scores, categories)
+
+    def indicator_names(self) -> list[str]:
+        """The name of each indicator, in layout order. This collects them all."""
+        named = self.levels.table.select("position", indicator_name()).collect()
+        return [name for _, name in sorted(named)]
 
     def one_hot(self, features: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and each indicator as a column of its own, for use outside Spark.
@@ -258,23 +208,30 @@ class Encoding:
         even if their case differs, the later one ends in its position.
         """
         columns, taken = [], set()
-        for position, text in enumerate(self.indicator_names, start=1):
+        for position, text in enumerate(self.indicator_names(), start=1):
             name = re.sub(r"\W", "_", text, flags=re.ASCII)
             while name.lower() in taken:
                 name += f"_{position}"
             taken.add(name.lower())
             columns.append(f"element_at(indicators, {position}) AS {name}")
-        return features.withColumn("indicators", self.indicators()).selectExpr(*keep, *columns)
+        encoded = self.levels.attach(features).withColumn("indicators", self.levels.indicators())
+        return encoded.selectExpr(*keep, *columns)
 
-    def describe(self) -> dict[str, Any]:
-        """The encoding as plain data for JSON."""
-        return asdict(self) | {"indicator_names": self.indicator_names}
+    def save(self, folder: str) -> None:
+        """Write the table ``levels`` and ``encoding.json`` to a folder, replacing earlier ones."""
+        levels = self.levels
+        levels.table.select("*", indicator_name()).write.parquet(f"{folder}/levels", "overwrite")
+        numbers = {name: asdict(moments) for name, moments in self.numbers.items()}
+        saved = {"numbers": numbers, "level_counts": levels.counts, "level_bytes": levels.sizes}
+        files.write_json(levels.table.sparkSession, f"{folder}/encoding.json", saved)
 
     @classmethod
-    def from_description(cls, description: Mapping[str, Any]) -> Encoding:
-        """The encoding that ``describe`` wrote down."""
-        numbers = {name: Moments(**moments) for name, moments in description["numbers"].items()}
-        return cls(numbers, description["categories"])
+    def load(cls, spark: SparkSession, folder: str) -> Encoding:
+        """The encoding that was saved in a folder."""
+        saved = files.read_json(spark, f"{folder}/encoding.json")
+        numbers = {name: Moments(**moments) for name, moments in saved["numbers"].items()}
+        table = spark.read.schema(LEVELS_SCHEMA).parquet(f"{folder}/levels")
+        return cls(numbers, LevelIndex(table, saved["level_counts"], saved["level_bytes"]))
 
 
 def check_same_layout(training: DataFrame, scoring: DataFrame) -> None:

@@ -2,38 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.numeric import double
-from storecast.models import registry
+from storecast.models import leaves, registry
 from storecast.models.encoding import LABEL, Encoding
-from storecast.models.tree_votes import TreeNodes, vote_columns
-from storecast.operators.features import (
-    NUMERIC_FEATURES,
-    FeatureSet,
-    build_features,
-    date_features,
-    with_date_features,
-)
+from storecast.models.training_rows import Layout, TrainingSet
+from storecast.operators.features import build_features
 from storecast.operators.frames import literal_table
 from storecast.operators.holidays import holiday_dates
-from storecast.operators.joins import join_stores
-from storecast.runtime import checkpoint, run_together
-from storecast.schemas import HISTORY
+from storecast.runtime import job_folder, run_together
 
 # A band reaches this many deviations of the trees' predictions to either side. It shows how far
 # the trees disagree and promises no coverage.
 BAND_DEVIATIONS = 1.9
 
-# Equal rows are dealt to the partitions in runs of this many, so that no row is a hot key.
-_COPIES_PER_RUN = 1000
-
 CALENDARS = ("saved", "horizon", "both")
 
 _CALENDAR_SCHEMA = "holiday_type string, holiday_date date"
@@ -49,79 +39,48 @@ class ForestSettings:
     trees: int = 50
     max_depth: int = 2
     seed: int = 42
-    partitions: int = 8
-    rows_per_partition: int = 2_000_000
-
-
-DEFAULT_SETTINGS = ForestSettings()
+    partitions: int = Layout.partitions
+    rows_per_partition: int = Layout.rows_per_partition
 
+    @property
+    def layout(self) -> Layout:
+        """How the training rows are spread."""
+        return Layout(self.partitions, self.rows_per_partition)
 
-def training_features(
-    history: DataFrame,
-    stores: DataFrame,
-    calendar: DataFrame,
-    settings: ForestSettings = DEFAULT_SETTINGS,
-) -> DataFrame:
-    """The feature rows that a forest can learn from: those of known stores that have sales.
 
-    The history is scanned once and the rows are stored, for every fit, fold and score to read.
-    MLlib draws its samples by a row's partition and place, so both follow from the rows' values
-    alone: the same rows give the same forest, whatever their files and whatever the cluster.
-    """
-    columns = [name for name in HISTORY.names if name != "customers"]
-    distinct = checkpoint(history.where(F.col(LABEL).isNotNull()).groupBy(columns).count())
-    merged, dates, rows = run_together(
-        history.sparkSession,
-        lambda: join_stores(distinct, stores),
-        lambda: date_features(distinct, calendar),
-        lambda: distinct.agg(F.sum("count")).first()[0] or 0,
-    )
-    count, done = F.col("count"), F.col("copies_before")
-    runs = F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_RUN)))
-    laid_out = (
-        merged.withColumn("copies_before", runs)
-        .repartition(settings.partitions + rows // settings.rows_per_partition, *columns, done)
-        # Similar rows end up next to each other, where they update the same nodes' statistics.
-        .sortWithinPartitions("store_id", "is_open", "promo", "sale_date", *merged.columns, done)
-        .withColumn("copy", F.explode(F.sequence(done + 1, F.least(count, done + _COPIES_PER_RUN))))
-    )
-    return with_date_features(checkpoint(laid_out.drop("count", "copies_before", "copy")), dates)
-
-
-def _training_vector(encoding: Encoding) -> Column:
-    size = len(encoding.inputs)
-    attributes = {"num_attrs": size}
-    # MLlib looks for the thresholds of numeric inputs in a sample, which would miss rare
-    # categories. Declared as binary, every indicator can be split on. That takes two rows.
-    if encoding.numbers[LABEL].value_count > 1:
-        attributes["attrs"] = {"binary": [{"idx": i} for i in range(len(NUMERIC_FEATURES), size)]}
-    vector = array_to_vector(encoding.model_inputs())
-    return vector.alias("features", metadata={"ml_attr": attributes})
+DEFAULT_SETTINGS = ForestSettings()
 
 
 @dataclass(frozen=True)
 class SalesForest:
     """A fitted forest with all that scoring needs: its encoding and its holiday calendar.
 
-    ``trees`` is None if there were no training rows. Such a forest predicts no rows.
+    ``trees`` is None if there were no training rows. Such a forest predicts no rows. ``path`` is
+    where it was loaded from or saved, if anywhere.
     """
 
     encoding: Encoding
     calendar: DataFrame
     trees: RandomForestRegressionModel | None
+    path: str | None = None
 
     @classmethod
     def fit(
         cls,
-        features: DataFrame,
-        calendar: DataFrame,
+        training: TrainingSet,
         settings: ForestSettings = DEFAULT_SETTINGS,
         encoding: Encoding | None = None,
     ) -> SalesForest:
-        """Fit to ``training_features``, reusing their ``encoding`` if it is already known."""
-        encoding = encoding or Encoding.fit(FeatureSet.of_rows(features))
-        if not encoding.numbers[LABEL].value_count:
-            return cls(encoding, calendar, None)
+        """Fit to a training set, reusing its ``encoding`` if that is already known."""
+        encoding = encoding or Encoding.fit(training.features)
+        rows = encoding.numbers[LABEL].value_count
+        if not rows:
+            return cls(encoding, training.calendar, None)
+        # The vector's metadata marks indicators as binary, so that even the rarest category can be
+        # split on. MLlib accepts that only from two rows on.
+        vectors = encoding.with_vector(training.rows).select(LABEL, "features")
+        if rows == 1:
+            vectors = vectors.withMetadata("features", {})
         regressor = RandomForestRegressor(
             labelCol=LABEL,
             numTrees=settings.trees,
@@ -129,8 +88,7 @@ class SalesForest:
             featureSubsetStrategy="all",
             seed=settings.seed,
         )
-        trees = regressor.fit(features.select(LABEL, _training_vector(encoding)))
-        return cls(encoding, calendar, trees)
+        return cls(encoding, training.calendar, regressor.fit(vectors))
 
     @property
     def training_rows(self) -> int:
@@ -142,11 +100,24 @@ class SalesForest:
         """The mean training sales: the prediction that any model has to beat."""
         return double(self.encoding.numbers[LABEL].mean_value)
 
-    def _model_inputs(self) -> Column:
-        """The array of all inputs, reading only the features that trees use."""
-        inputs = self.encoding.inputs
-        used = {inputs[index][0] for index in self.trees.featureImportances.toArray().nonzero()[0]}
-        return self.encoding.model_inputs(used)
+    @cached_property
+    def _nodes(self) -> DataFrame:
+        """The saved nodes. The trees of an unsaved forest are first put in the shared folder."""
+        spark, sales = self.calendar.sparkSession, self.encoding.numbers[LABEL]
+        folder = job_folder(spark, self.path, "forest")
+        if self.path is None:
+            self._save_trees(folder)
+        return leaves.read_nodes(spark, f"{folder}/trees", sales.min_value, sales.max_value)
+
+    def _save_trees(self, folder: str) -> None:
+        if self.trees is not None:
+            self.trees.write().session(self.calendar.sparkSession).save(f"{folder}/trees")
+
+    def _with_vector(self, features: DataFrame) -> DataFrame:
+        """Add the vector of all inputs, reading only the features that trees use."""
+        names = self.encoding.input_features
+        used = {names[number] for number in self.trees.featureImportances.toArray().nonzero()[0]}
+        return self.encoding.with_vector(features, used)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_sales``: the mean of the trees, within the range of training sales."""
@@ -155,26 +126,32 @@ class SalesForest:
         sales = self.encoding.numbers[LABEL]
         lowest, highest = F.lit(sales.min_value), F.lit(sales.max_value)
         predicted = F.least(F.greatest("prediction", lowest), highest)
-        vectors = features.withColumn("features", array_to_vector(self._model_inputs()))
-        scored = self.trees.transform(vectors).withColumn("predicted_sales", predicted)
-        return scored.drop("features", "prediction")
+        scored = self.trees.transform(self._with_vector(features))
+        return scored.withColumn("predicted_sales", predicted).drop("features", "prediction")
 
     def predict_with_bounds(self, features: DataFrame) -> DataFrame:
         """Add ``tree_predictions``, their mean ``predicted_sales``, ``tree_std`` and the bounds.
 
-        One pass finds each row's leaf in every tree, so the plan does not grow with the forest.
+        MLlib finds each row's leaf in every tree, and the leaf table tells what those predict. All
+        of it runs in the JVM, in a plan that does not grow with the forest.
         """
         if self.trees is None:
-            nothing = {"tree_predictions": F.array(double(None)), "tree_std": double(None)}
-            voted = self.predict(features).withColumns(nothing)
+            voted = features.limit(0).withColumn("tree_predictions", F.array(double(None)))
         else:
-            sales = self.encoding.numbers[LABEL]
-            roots = (tree.rootNode() for tree in self.trees._java_obj.trees())
-            nodes = TreeNodes.read(roots, sales.min_value, sales.max_value)
-            voted = features.withColumns(vote_columns(nodes, self._model_inputs()))
+            only_leaves = {self.trees.leafCol: "leaves", self.trees.predictionCol: ""}
+            placed = self.trees.transform(self._with_vector(features), only_leaves)
+            voted = leaves.with_tree_predictions(placed.drop("features"), self._nodes)
+
+        def mean_of(term: Callable[[Column], Column]) -> Column:
+            total = F.aggregate("tree_predictions", F.lit(0.0), lambda acc, own: acc + term(own))
+            return total / F.size("tree_predictions")
+
         predicted, reach = F.col("predicted_sales"), BAND_DEVIATIONS * F.col("tree_std")
-        bounds = {"lower_bound": predicted - reach, "upper_bound": predicted + reach}
-        return voted.withColumns(bounds)
+        return (
+            voted.withColumn("predicted_sales", mean_of(lambda vote: vote))
+            .withColumn("tree_std", F.sqrt(mean_of(lambda vote: (vote - predicted) ** 2)))
+            .withColumns({"lower_bound": predicted - reach, "upper_bound": predicted + reach})
+        )
 
     def forecast(self, horizon: DataFrame, stores: DataFrame, holidays: str = "saved") -> DataFrame:
         """Build the features of raw days and predict them. Rows of unknown stores drop.
@@ -188,33 +165,39 @@ class SalesForest:
 
     def importances(self) -> DataFrame:
         """Each input's share of the error that the trees' splits remove, ranked largest first."""
-        inputs = self.encoding.inputs
-        shares = np.zeros(len(inputs)) if self.trees is None else self.trees.featureImportances
-        rows = [(*name, float(shares[index])) for index, name in enumerate(inputs)]
-        rows.sort(key=lambda row: (-row[2], row[0], row[1]))
-        return literal_table(
-            self.calendar.sparkSession,
-            [(*row, rank) for rank, row in enumerate(rows, start=1)],
-            "feature string, category string, importance double, importance_rank int",
+        count = len(self.encoding.input_features)
+        shares = np.zeros(count) if self.trees is None else self.trees.featureImportances.toArray()
+        per_input = literal_table(
+            self.calendar.sparkSession, enumerate(shares), "input_no int, importance double"
         )
+        # One row per input of a model that itself fits into a single task.
+        rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature", "category"))
+        named = self.encoding.inputs().join(per_input, "input_no").drop("input_no")
+        return named.withColumn("importance_rank", rank)
+
+    def leaf_rules(self) -> DataFrame:
+        """Every leaf with the condition that leads to it; see ``leaves.leaf_rules``."""
+        if self.trees is None:
+            return literal_table(self.calendar.sparkSession, [], leaves.RULES_SCHEMA)
+        return leaves.leaf_rules(self._nodes, self.encoding, self.trees.getMaxDepth())
 
     def save(self, models_dir: str) -> str:
         """Save under a new timestamped name beside earlier models, and return the path."""
         spark = self.calendar.sparkSession
         path = registry.new_model_path(spark, models_dir)
-        writes = [lambda: self.calendar.write.parquet(f"{path}/holidays")]
-        if self.trees is not None:
-            writes.append(lambda: self.trees.write().session(spark).save(f"{path}/trees"))
-        run_together(spark, *writes)
-        registry.write_description(spark, path, "forest", {"encoding": self.encoding.describe()})
+        run_together(
+            spark,
+            lambda: self._save_trees(path),
+            lambda: self.encoding.save(path),
+            lambda: self.calendar.write.parquet(f"{path}/holidays"),
+        )
+        registry.write_description(spark, path, "forest", {"training_rows": self.training_rows})
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SalesForest:
         """Load a saved forest. It scores without the history."""
-        saved = registry.read_description(spark, path, "forest")
-        encoding = Encoding.from_description(saved["encoding"])
+        has_trees = registry.read_description(spark, path, "forest")["training_rows"] > 0
         calendar = spark.read.schema(_CALENDAR_SCHEMA).parquet(f"{path}/holidays")
-        if not encoding.numbers[LABEL].value_count:
-            return cls(encoding, calendar, None)
-        return cls(encoding, calendar, RandomForestRegressionModel.load(f"{path}/trees"))
+        trees = RandomForestRegressionModel.load(f"{path}/trees") if has_trees else None
+        return cls(Encoding.load(spark, path), calendar, trees, path)

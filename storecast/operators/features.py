@@ -139,6 +139,12 @@ class FeatureSet:
         counts = _count_rows(features, *STORE_FEATURES), _count_days(features, *DAY_FEATURES)
         return cls(features, *_stored(*counts))
 
+    @classmethod
+    def of_merged(cls, merged: DataFrame) -> FeatureSet:
+        """Count daily rows with their stores' attributes, which ``dated`` then completes."""
+        counts = _count_rows(merged, *STORE_FEATURES), _count_days(merged, "sale_date", *_DAY_FLAGS)
+        return cls(merged, *_stored(*counts))
+
     @classmethod
     def of_inputs(cls, history: DataFrame, horizon: DataFrame, stores: DataFrame) -> FeatureSet:
         """The inputs of history and horizon in one layout, from one holiday calendar.
@@ -153,8 +159,13 @@ class FeatureSet:
         per_day = _count_days(merged, "dataset", "sale_date", *_DAY_FLAGS)
         per_store = _count_rows(days, "dataset", "store_id").join(stores, "store_id")
         per_day, per_store = _stored(per_day, per_store)
-        dates = date_features(per_day, holiday_dates(per_day))
-        return cls(with_date_features(merged, dates), per_store, with_date_features(per_day, dates))
+        return cls(merged, per_store, per_day).dated(holiday_dates(per_day))
+
+    def dated(self, calendar: DataFrame) -> FeatureSet:
+        """Add the inputs that follow from the dates and the holidays of a calendar."""
+        dates = date_features(self.per_day, calendar)
+        rows, per_day = (with_date_features(table, dates) for table in (self.rows, self.per_day))
+        return FeatureSet(rows, self.per_store, per_day)
 
     def only(self, dataset: str) -> FeatureSet:
         """The ``history`` or ``horizon`` part of a set that has both."""

@@ -45,12 +45,12 @@ def measured_size(table: DataFrame) -> int:
 def hot_keys(counts: DataFrame, partitions: int) -> DataFrame:
     """The rows of ``counts`` whose key would fill over half of an average partition on its own.
 
-    ``counts`` has a ``row_count`` per key. Each hot key gets the number of ``parts`` that bring it
-    down to that size. There cannot be twice as many hot keys as partitions.
+    ``counts`` has a ``row_count`` per key. A hot key gets as many ``parts`` as make each an eighth
+    of a partition, and one per partition at most. Hot keys cannot number twice the partitions.
     """
-    share = F.col("row_count") / counts.agg(F.sum("row_count")).scalar()
-    parts = F.least(F.ceil(share * (2 * partitions)), F.lit(partitions)).cast("int")
-    return counts.withColumn("parts", parts).where(F.col("parts") > 1)
+    filled = F.col("row_count") / counts.agg(F.sum("row_count") / partitions).scalar()
+    parts = F.least(F.ceil(8 * filled), F.lit(partitions)).cast("int")
+    return counts.where(filled > 0.5).withColumn("parts", parts)
 
 
 @dataclass(frozen=True)

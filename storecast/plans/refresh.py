@@ -11,12 +11,8 @@ from storecast import schemas
 from storecast.models import registry
 from storecast.models.encoding import LABEL
 from storecast.models.evaluation import Holdout, measure_forest
-from storecast.models.forest import (
-    DEFAULT_SETTINGS,
-    ForestSettings,
-    SalesForest,
-    training_features,
-)
+from storecast.models.forest import DEFAULT_SETTINGS, ForestSettings, SalesForest
+from storecast.models.training_rows import TrainingSet, lay_out
 from storecast.operators.corrections import apply_reports
 from storecast.operators.frames import literal_table
 from storecast.operators.holidays import holiday_dates
@@ -53,8 +49,8 @@ def earlier_forest(
     days = checkpoint(usable.select("sale_date", "state_holiday").distinct())
     last_day = days.agg(F.date_sub(F.max("sale_date"), age_in_days)).first()[0]
     calendar, booked = holiday_dates(days), history.where(F.col("sale_date") <= F.lit(last_day))
-    training = training_features(booked, stores, calendar, settings)
-    return SalesForest.fit(training, calendar, settings)
+    stored = checkpoint(lay_out(booked, stores, settings.layout))
+    return SalesForest.fit(TrainingSet.with_calendar(stored, calendar), settings)
 
 
 def refresh_model(

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storecast.models import encoding
+from storecast.models.training_rows import Layout, TrainingSet
 from storecast.operators import features
+from storecast.operators.holidays import holiday_dates
 from storecast.operators.scaling import MinMaxScale
 from storecast.queries import shared_sql as sql
 from storecast.queries.holidays import distances_sql
 from storecast.runtime import job_folder
 from storecast.schemas import STORE_DAY
-from storecast.sources import files
 from storecast.sources.tables import read_history, read_inputs
 
 _TRAINING_KEYS = (*STORE_DAY, encoding.LABEL)
@@ -57,6 +58,16 @@ SELECT days.* EXCLUDE (customers), {_DATE_PARTS_SQL}, if(day_of_week >= 5, 1, 0)
 FROM days JOIN ({distances_sql("days")}) distances USING (sale_date)"""
 
 
+def forest_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a forest learns from, stored in the balanced layout that it reads them in."""
+    history, horizon, stores = read_inputs(spark, data_dir)
+    return TrainingSet.of(history, stores, Layout(), holiday_dates(horizon, stores)).rows
+
+
+FOREST_TRAINING_ROWS_SQL = f"""
+SELECT * EXCLUDE (dataset, row_id) FROM ({FEATURE_TABLE_SQL}) WHERE sales IS NOT NULL"""
+
+
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of every numeric model input, for history and horizon."""
     return encoding.scaler_statistics(_feature_set(spark, data_dir))
@@ -123,16 +134,27 @@ FROM laid_out f"""
 
 
 def training_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The history, standardized and one-hot encoded. The fit is kept as ``encoding.json``."""
+    """The history, standardized and one-hot encoded. The fitted encoding is saved for scoring."""
     fitted, history, _ = _encode(spark, data_dir)
-    path = f"{job_folder(spark, output_dir, 'encoding')}/encoding.json"
-    files.write_json(spark, path, fitted.describe())
+    fitted.save(job_folder(spark, output_dir, "encoding"))
     return fitted.matrix(history, _TRAINING_KEYS)
 
 
 TRAINING_MATRIX_SQL = _matrix_sql("history", _TRAINING_KEYS, ("sales", *features.NUMERIC_FEATURES))
 
 
+def sparse_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training matrix for chains with many categories: five positions in place of all 0s."""
+    fitted, history, _ = _encode(spark, data_dir)
+    return fitted.matrix(history, _TRAINING_KEYS, sparse=True)
+
+
+SPARSE_TRAINING_MATRIX_SQL = f"""
+SELECT * EXCLUDE (indicators),
+       [n::INT FOR n IN range(len(indicators)) IF indicators[n + 1] = 1] AS indicator_positions
+FROM ({TRAINING_MATRIX_SQL})"""
+
+
 def scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The horizon, scaled and encoded with the history's values, in exactly the training layout."""
     fitted, history, horizon = _encode(spark, data_dir)

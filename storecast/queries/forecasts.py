@@ -53,6 +53,12 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forest.importances()
 
 
+def forest_leaves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest written out: each leaf's rule as a SQL condition, and the sales it predicts."""
+    forest, _ = _train_forest(spark, data_dir)
+    return forest.leaf_rules()
+
+
 def forecast_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-week forecasts with each tree's prediction, and bounds from the trees' spread."""
     history, horizon, stores = read_inputs(spark, data_dir)

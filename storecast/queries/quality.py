@@ -248,9 +248,10 @@ def hot_stores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HOT_STORES_SQL = """
-SELECT store_id, count(*) AS row_count,
-       least(ceil(128 * count(*) / sum(count(*)) OVER ()), 64)::INT AS parts
-FROM store_history GROUP BY store_id QUALIFY parts > 1"""
+SELECT store_id, row_count, least(ceil(8 * filled), 64)::INT AS parts
+FROM (SELECT store_id, count(*) AS row_count, count(*) / (sum(count(*)) OVER () / 64) AS filled
+      FROM store_history GROUP BY store_id)
+WHERE filled > 0.5"""
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One job generates several hundred classes, more than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM compiles no longer method, so Spark had better split the code of a wide projection.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Without a class loader per session, each of them is compiled once and not twice.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column triples the time to build a wide plan.

@@ -1,13 +1,19 @@
-import json
-
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from storecast.models import levels
 from storecast.models.encoding import Encoding, check_same_layout
+from storecast.models.forest import ForestSettings
 from storecast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, FeatureSet
 from storecast.operators.frames import literal_table
+from storecast.plans.forecasting import train_forest
 from storecast.queries import features
+from storecast.sources.tables import read_inputs
 from tests import samples
+from tests.compare import assert_matches_sql
+
+MANY = 10_500
 
 
 def feature_rows(spark, rows):
@@ -39,34 +45,70 @@ def test_scores_use_the_population_deviation_and_a_constant_gives_zero(fitted, t
 def test_later_rows_get_the_training_layout(spark, fitted):
     later = feature_rows(spark, [(None, 2.1, "z"), (2, 0.1, None), (2, 0.1, "unseen")])
     rows = fitted.matrix(later, []).collect()
-    assert fitted.indicator_names[2:5] == [f"state_holiday_{code}" for code in ("0", "z", "nan")]
+    assert fitted.indicator_names()[2:5] == [f"state_holiday_{c}" for c in ("0", "z", "nan")]
     assert [row.indicators[2:5] for row in rows] == [[0, 1, 0], [0, 0, 1], [0, 0, 0]]
     assert (rows[0].z_store_id, rows[0].z_competition_distance) == (None, pytest.approx(2))
 
 
 def test_model_inputs_take_the_training_maximum_for_a_gap(spark, fitted):
     later = feature_rows(spark, [(None, None, "0"), (3, 0.1, "0")])
-    with_gaps, at_maximum = later.select(fitted.model_inputs()).collect()
-    assert with_gaps == at_maximum and None not in with_gaps[0]
+    with_gaps, at_maximum = fitted.with_vector(later).select("features").collect()
+    assert with_gaps == at_maximum and np.isfinite(with_gaps[0].toArray()).all()
+
+
+def test_vectors_and_positions_agree_with_the_indicators(spark, fitted):
+    later = feature_rows(spark, [(1, 2.1, "z"), (2, 0.1, None), (3, 0.1, "unseen")])
+    dense, sparse = (fitted.matrix(later, [], sparse=flag).collect() for flag in (False, True))
+    vectors = fitted.with_vector(later).collect()
+    for full, listed, row in zip(dense, sparse, vectors, strict=True):
+        assert list(row.features.toArray()[len(NUMERIC_FEATURES) :]) == full.indicators
+        assert listed.indicator_positions == list(np.flatnonzero(full.indicators))
+
+
+def test_levels_too_large_to_broadcast_give_the_same_matrix(
+    spark, untidy_dir, monkeypatch, set_option
+):
+    monkeypatch.setattr(levels, "MAX_BROADCAST_BYTES", 150)
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    matrix = features.scoring_matrix(spark, untidy_dir)
+    assert_matches_sql(matrix, features.SCORING_MATRIX_SQL, untidy_dir)
 
 
-def test_every_one_of_very_many_categories_gets_its_indicator(spark, tmp_path):
-    count = 10_500
+@pytest.fixture(scope="module")
+def many_types(tmp_path_factory):
+    """Every store has a type of its own. One of them has many days, and sells far more."""
+    history = [row for n in range(MANY) for row in samples.series_records([n % 2], n)]
     tables = {
-        "stores": [{"store_id": n, "store_type": f"type {n:05}"} for n in range(count)],
-        "store_history": [row for n in range(count) for row in samples.series_records([n], n)],
+        "stores": [{"store_id": n, "store_type": f"type {n:05}"} for n in range(MANY)],
+        "store_history": history + samples.series_records([10**6], 7777) * 20,
     }
-    matrix = features.training_matrix(spark, samples.write_tables(tmp_path, tables))
-    for row in matrix.where(F.col("store_id").isin(0, 7777, count - 1)).collect():
+    return samples.write_tables(tmp_path_factory.mktemp("many_types"), tables)
+
+
+def test_every_one_of_very_many_categories_gets_its_indicator(spark, many_types, set_option):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    matrix = features.training_matrix(spark, many_types)
+    for row in matrix.where(F.col("store_id").isin(0, 7777, MANY - 1)).collect():
         ones = [place for place, value in enumerate(row.indicators) if value]
-        assert ones == [row.store_id, *range(count, count + 4)] and len(row.indicators) == count + 4
+        assert ones == [row.store_id, *range(MANY, MANY + 4)] and len(row.indicators) == MANY + 4
+
+
+def test_neither_a_forests_rows_nor_its_plan_hold_all_levels(spark, many_types, capsys):
+    forest, rows = train_forest(*read_inputs(spark, many_types), ForestSettings(1, 1))
+    vectors = forest.encoding.with_vector(rows).select("features")
+    vectors.explain(extended=True)
+    assert "type 0" not in capsys.readouterr().out
+    stored = vectors.select(F.unwrap_udt("features").alias("vector")).select("vector.*")
+    inputs, values = stored.agg(F.max("size"), F.max(F.size("values"))).first()
+    assert inputs == 22 + MANY + 4 and values <= 22 + 5
+    assert forest.importances().first()[:3] == ("store_type", "type 07777", 1)
 
 
 def test_the_kept_encoding_reproduces_the_scoring_matrix(spark, untidy_dir, tmp_path):
     features.training_matrix(spark, untidy_dir, str(tmp_path))
-    kept = Encoding.from_description(json.loads((tmp_path / "encoding.json").read_text()))
+    kept = Encoding.load(spark, str(tmp_path))
     layout = features.indicator_layout(spark, untidy_dir).dropna().orderBy("indicator_position")
-    assert kept.indicator_names == [row.indicator_name for row in layout.collect()]
+    assert kept.indicator_names() == [row.indicator_name for row in layout.collect()]
 
     horizon = features.feature_table(spark, untidy_dir).where("dataset = 'horizon'")
     rebuilt = sorted(kept.matrix(horizon, ["row_id"]).collect())

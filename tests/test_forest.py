@@ -6,17 +6,18 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from storecast import schemas
 from storecast.models import evaluation, registry
 from storecast.models.forest import CALENDARS, ForestSettings, SalesForest
+from storecast.models.training_rows import TrainingSet
 from storecast.operators import finance
 from storecast.operators.features import build_features
 from storecast.plans import refresh
 from storecast.plans.forecasting import train_forest
 from storecast.sources.tables import read_inputs
+from tests.compare import assert_same_rows
 from tests.samples import LAST_DAY, frame, history_of, series_records, write_tables
 
 SMALL = ForestSettings(trees=8)
@@ -78,23 +79,61 @@ def test_bounds_come_from_the_predictions_of_the_single_trees(inputs, trained):
     assert votes.std(axis=1).max() > 0
 
 
+@pytest.fixture(scope="module")
+def training_set(inputs):
+    return TrainingSet.of(inputs[0], inputs[2], SMALL.layout)
+
+
 @pytest.mark.parametrize("depth", [0, 7])
-def test_votes_equal_those_of_mllibs_own_trees(trained, depth):
-    shallow, training = trained
-    settings = ForestSettings(trees=3, max_depth=depth)
-    forest = SalesForest.fit(training, shallow.calendar, settings, shallow.encoding)
-    vector = array_to_vector(forest.encoding.model_inputs())
-    rows = forest.predict_with_bounds(training).select("tree_predictions", vector).collect()
-    trees = forest.trees.trees
+def test_votes_equal_those_of_mllibs_own_trees(training_set, depth):
+    forest = SalesForest.fit(training_set, ForestSettings(trees=3, max_depth=depth))
+    voted = forest.encoding.with_vector(forest.predict_with_bounds(training_set.rows))
+    rows, trees = voted.select("tree_predictions", "features").collect(), forest.trees.trees
     for votes, inputs in rows[:: len(rows) // 150 + 1]:
         assert votes == [tree.predict(inputs) for tree in trees]
 
 
+def test_a_loaded_forest_gives_the_same_bounds_without_python(spark, trained, tmp_path, capsys):
+    forest, training = trained
+    loaded = SalesForest.load(spark, forest.save(str(tmp_path)))
+    before, after = (model.predict_with_bounds(training) for model in (forest, loaded))
+    after.explain()
+    assert not re.search("Python|Arrow|NestedLoop", capsys.readouterr().out)
+    assert_same_rows(after.toArrow(), before.toArrow())
+
+
+def assert_rules_give_the_votes(forest, rows):
+    leaves = forest.leaf_rules().collect()
+    met = F.array(*(F.expr(leaf.rule) for leaf in leaves))
+    voted = forest.predict_with_bounds(rows).select("tree_predictions", met).distinct()
+    for votes, flags in voted.collect():
+        reached = sorted(leaf for leaf, is_met in zip(leaves, flags) if is_met)
+        assert [leaf.predicted_sales for leaf in reached] == votes
+    return leaves
+
+
+@pytest.mark.parametrize("depth", [0, 4])
+def test_each_row_meets_the_rule_of_just_the_leaf_that_votes_for_it(training_set, usable, depth):
+    forest = SalesForest.fit(training_set, ForestSettings(trees=3, max_depth=depth))
+    leaves = assert_rules_give_the_votes(forest, training_set.rows)
+    assert sum(leaf.sample_rows for leaf in leaves) == pytest.approx(3 * len(usable), rel=0.05)
+
+
+def test_a_rule_quotes_any_category(spark):
+    odd = "it's a \\ type"
+    types = [{"store_id": n, "store_type": ["a", odd, None][n % 3]} for n in range(9)]
+    history = history_of(spark, {n: [900 if n % 3 == 1 else 100] * 20 for n in range(9)})
+    forest, rows = train_forest(history, None, frame(spark, types, schemas.STORES), SMALL)
+    leaves = assert_rules_give_the_votes(forest, rows)
+    test = r"coalesce(store_type, 'nan') {} 'it\'s a \\ type'"
+    expected = {(test.format("="), 900, 0), (test.format("<>"), 100, 0)}
+    assert {leaf[2:5] for leaf in leaves} == expected
+
+
 def test_leaving_unused_features_unread_changes_no_prediction(monkeypatch, trained):
     forest, training = trained
     lean = sorted(forest.predict(training).select("sale_date", "predicted_sales").collect())
-    all_inputs = forest.encoding.model_inputs()
-    monkeypatch.setattr(type(forest.encoding), "model_inputs", lambda *_: all_inputs)
+    monkeypatch.setattr(SalesForest, "_with_vector", forest.encoding.with_vector)
     assert lean == sorted(forest.predict(training).select("sale_date", "predicted_sales").collect())
 
 

@@ -64,7 +64,7 @@ def test_only_the_partners_of_hot_keys_are_copied(rows, lookup):
 def test_the_wider_the_shuffle_the_smaller_a_share_makes_a_key_hot(spark):
     counts = key_counts(spark.range(200_000).select(F.greatest("id", F.lit(9)).alias("k")))
     assert hot_keys(counts, 8).collect() == []
-    assert hot_keys(counts, 20_000).collect() == [(9, 10, 2)]
+    assert hot_keys(counts, 20_000).collect() == [(9, 10, 8)]
 
 
 def test_the_size_check_counts_text_and_arrays_unpacked(spark):
