@@ -6,7 +6,7 @@ import re
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,16 +17,27 @@ from storecast.llm.frames import with_fields
 from storecast.llm.html_tree import Element
 
 CELL_GAP = 2
-# These limit padding, never text: a wider cell pushes the rest of its own line to the right.
-MAX_PADDED_COLUMN = 80
-MAX_PADDED_ROW = 400
-MAX_COLUMN_SPAN = 100
+# The HTML standard reads any larger colspan as this one.
+_WIDEST_SPAN = 1000
 
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _BLOCK_DISPLAYS = ("block", "flex", "grid", "list-item", "table", "table-row", "flow-root")
 _OWN_LINE = html_tree.BLOCKS | html_tree.CELLS | {"tr", "caption", "option"}
 
+# A piece of layout work. It yields the work on its children, which is done before it goes on.
+type _Work = Iterator[_Work]
+
+
+def _carry_out(work: _Work) -> None:
+    """Do nested work on a stack of its own, so that no page is too deep."""
+    stack = [work]
+    while stack:
+        if inner := next(stack[-1], None):
+            stack.append(inner)
+        else:
+            stack.pop()
+
 
 def _number(element: Element, name: str, default: int) -> int:
     found = _NUMBER.match(element.attributes.get(name) or "")
@@ -44,13 +55,12 @@ def _width(text: str) -> int:
 class _Flow:
     """Lays out nodes from top to bottom. Breaks wait for the next text, so margins collapse."""
 
-    def __init__(self, parent: Element, nodes: Iterable[Element | str]) -> None:
+    def __init__(self) -> None:
         self._lines: list[list[str]] = []
         self._breaks = 1
         self._space = False
         self._margins: list[str] = []
         self._next_numbers: list[int | None] = []
-        self._nodes(parent, nodes)
 
     def lines(self) -> list[str]:
         lines = ["".join(parts).rstrip() for parts in self._lines]
@@ -79,10 +89,10 @@ class _Flow:
             self._write(words)
             self._space = text.endswith(" ")
 
-    def _nodes(self, parent: Element, nodes: Iterable[Element | str]) -> None:
+    def add(self, parent: Element, nodes: Iterable[Element | str]) -> _Work:
         for node in nodes:
             if not isinstance(node, str):
-                self._element(node)
+                yield self._element(node)
             elif parent.keeps_spaces:
                 self._write_lines(node.split("\n"))
             else:
@@ -104,25 +114,38 @@ class _Flow:
         self._next_numbers[-1] = number + 1
         return f"{number}. "
 
-    def _element(self, element: Element) -> None:
+    def _element(self, element: Element) -> _Work:
         tag, spacing = element.tag, self._spacing(element)
         self._breaks = max(self._breaks, spacing)
         if tag == "br":
             self._breaks += 1
         elif tag == "table":
-            self._write_lines(_table_lines(element))
+            yield self._table(element)
         elif tag in html_tree.LISTS:
             self._next_numbers.append(_number(element, "start", 1) if tag == "ol" else None)
-            self._nodes(element, element.children)
+            yield self.add(element, element.children)
             self._next_numbers.pop()
         elif spacing and tag in ("li", "dd", "blockquote"):
             self._margins.append(self._marker(element) if tag == "li" else "  ")
-            self._nodes(element, element.children)
+            yield self.add(element, element.children)
             self._margins.pop()
         else:
-            self._nodes(element, element.children)
+            yield self.add(element, element.children)
         self._breaks = max(self._breaks, spacing)
 
+    def _table(self, table: Element) -> _Work:
+        strays: list[Element | str] = []
+        rows = list(_rows(table, strays))
+        if all(len(cells) == 1 and "rowspan" not in cells[0].attributes for cells in rows):
+            # A single column has nothing to line up with, and is a stack of blocks.
+            yield self.add(table, table.children)
+            return
+        above, filled = _Flow(), [[(cell, _Flow()) for cell in cells] for cells in rows]
+        yield above.add(table, strays)
+        for cell, flow in chain.from_iterable(filled):
+            yield flow.add(cell, cell.children)
+        self._write_lines(above.lines() + _grid_lines(filled))
+
 
 def _rows(group: Element, strays: list[Element | str]) -> Iterator[list[Element]]:
     """The cells of each row. Captions, and whatever else is in no cell, go to ``strays``."""
@@ -139,20 +162,20 @@ def _rows(group: Element, strays: list[Element | str]) -> Iterator[list[Element]
         yield cells
 
 
-def _table_lines(table: Element) -> list[str]:
-    strays: list[Element | str] = []
+def _grid_lines(rows: list[list[tuple[Element, _Flow]]]) -> list[str]:
+    """The lines of laid-out cells side by side. A column is as wide as its widest line."""
     widths: dict[int, int] = defaultdict(int)
     free_from_row: dict[int, int] = defaultdict(int)
     grid = []
-    for row, cells in enumerate(_rows(table, strays)):
+    for row, cells in enumerate(rows):
         column, placed = 0, []
-        for cell in cells:
+        for cell, flow in cells:
             while free_from_row[column] > row:
                 column += 1
-            lines = _Flow(cell, cell.children).lines()
+            lines = flow.lines()
             placed.append((column, lines))
-            span = min(max(_number(cell, "colspan", 1), 1), MAX_COLUMN_SPAN)
-            width = min(max(map(_width, lines), default=0), MAX_PADDED_COLUMN) + CELL_GAP
+            span = min(max(_number(cell, "colspan", 1), 1), _WIDEST_SPAN)
+            width = max(map(_width, lines), default=0) + CELL_GAP
             for covered in range(column, column + span):
                 widths[covered] = max(widths[covered], -(-width // span))
                 free_from_row[covered] = row + _number(cell, "rowspan", 1)
@@ -160,16 +183,14 @@ def _table_lines(table: Element) -> list[str]:
         grid.append(placed)
 
     offsets = list(accumulate((widths[column] for column in range(len(widths))), initial=0))
-    result = _Flow(table, strays).lines()
+    result = []
     for placed in grid:
         height = max(len(lines) for _, lines in placed)
         parts, used = [[] for _ in range(height)], [0] * height
         for column, lines in placed:
             for number, line in enumerate(lines):
-                least = CELL_GAP if parts[number] else 0
-                padding = max(min(offsets[column], MAX_PADDED_ROW) - used[number], least)
-                parts[number] += [" " * padding, line]
-                used[number] += padding + _width(line)
+                parts[number] += [" " * (offsets[column] - used[number]), line]
+                used[number] = offsets[column] + _width(line)
         result += map("".join, parts)
     return result
 
@@ -179,7 +200,9 @@ def render_page(html: str | None) -> dict[str, str | None]:
     if html is None:
         return {"title": None, "text": None}
     title, root = html_tree.parse_page(html)
-    return {"title": title, "text": "\n".join(_Flow(root, root.children).lines())}
+    flow = _Flow()
+    _carry_out(flow.add(root, root.children))
+    return {"title": title, "text": "\n".join(flow.lines())}
 
 
 def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -189,8 +212,9 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
     line. List items get a dash or number and a hanging indent; table cells line up in columns.
 
     Null markup gives nulls, and markup that shows nothing an empty text. Broken markup is repaired
-    much as a browser would. Every row is rendered whole and alone, so repeated rows stay, and
-    nothing is shuffled. Columns named ``title`` or ``text`` are replaced; all others stay.
+    much as a browser would. Every row is rendered whole and alone, however long, wide or deep, so
+    repeated rows stay and nothing is shuffled. Columns named ``title`` or ``text`` are replaced;
+    all others stay.
     """
     page_type = pa.struct({"title": pa.string(), "text": pa.string()})
     render = text_function(

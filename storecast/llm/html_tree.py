@@ -14,9 +14,6 @@ from html import unescape
 
 from storecast.llm.html_styles import StyleSheet, Traits, traits_of
 
-# Elements nested deeper become siblings, as in browsers. Their text stays, in order.
-MAX_DEPTH = 200
-
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -123,6 +120,7 @@ class _TreeBuilder:
         self.root = Element("", traits=_WHOLE_PAGE)
         self.title: str | None = None
         self._open = [self.root]
+        self._open_traits = [self.root.traits]
         self._depths: dict[str, list[int]] = defaultdict(list)
 
     def _innermost(self, tags: frozenset[str] | set[str]) -> int:
@@ -132,6 +130,7 @@ class _TreeBuilder:
     def _pop_to(self, depth: int) -> None:
         while len(self._open) > depth or self._open[-1].ended:
             tag = self._open.pop().tag
+            self._open_traits.pop()
             self._depths[tag].pop()
             if not self._depths[tag]:
                 del self._depths[tag]
@@ -147,25 +146,25 @@ class _TreeBuilder:
         inline = attributes.get("style", "")
         if not (inline or self._sheet):
             return self._open[-1].child(tag, attributes, {})
-        traits = traits_of(tag, attributes)
-        path = [*(ancestor.traits for ancestor in self._open[-MAX_DEPTH:]), traits]
-        style = self._sheet.style(path, inline)
+        self._open_traits.append(traits_of(tag, attributes))
+        style = self._sheet.style(self._open_traits, inline)
         if tag in _WHOLE_PAGE:
             # A page that hides all of itself is waiting for a script to show it.
             style = {name: value for name, value in style.items() if name == "white-space"}
         element = self._open[-1].child(tag, attributes, style)
-        element.traits = traits
+        element.traits = self._open_traits.pop()
         return element
 
     def _push(self, tag: str, attributes: dict[str, str]) -> None:
         element = self._styled(tag, attributes)
         if not element.removed:
-            self._open[min(len(self._open) - 1, MAX_DEPTH)].children.append(element)
+            self._open[-1].children.append(element)
         if tag not in _VOID:
             self._depths[tag].append(len(self._open))
             self._open.append(element)
+            self._open_traits.append(element.traits)
 
-    def start_tag(self, tag: str, attributes: dict[str, str], self_closing: bool) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag == "head" or (tag in _TABLE_PARTS and "table" not in self._depths):
             return
         while tag in _IMPLIED_ENDS and self._end(*_IMPLIED_ENDS[tag]):
@@ -177,8 +176,6 @@ class _TreeBuilder:
         if tag in CELLS and self._innermost({"tr"}) < self._innermost({"table"}):
             self._push("tr", {})
         self._push(tag, attributes)
-        if self_closing and tag not in _VOID and (tag in _NEVER_SHOWN or self._innermost(_FOREIGN)):
-            self.end_tag(tag)
 
     def end_tag(self, tag: str) -> None:
         if tag in _WHOLE_PAGE:
@@ -206,25 +203,51 @@ class _TreeBuilder:
             self.title = " ".join(data.split())
         if not data or parent.removed or parent.invisible or parent.folded:
             return
-        holder = self._open[min(len(self._open) - 1, MAX_DEPTH)]
-        if holder.tag in PREFORMATTED and not holder.children:
+        if parent.tag in PREFORMATTED and not parent.children:
             data = data.removeprefix("\n")
-        holder.children.append(data)
+        parent.children.append(data)
 
 
 def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("&#0", text)) if "&" in text else text
 
 
+class _Namespace:
+    """Follows the tags to tell SVG and MathML, the only places where ``/>`` ends an element."""
+
+    def __init__(self) -> None:
+        self._entered = [""]
+
+    @property
+    def is_foreign(self) -> bool:
+        return self._entered[-1] in _FOREIGN
+
+    def ends_at_once(self, tag: str, written: str | None) -> bool:
+        """Take in a tag, and tell whether it is a start tag that also ends its element."""
+        if written is None:
+            if tag and tag == self._entered[-1]:
+                self._entered.pop()
+            return False
+        while self.is_foreign and tag in BLOCKS:
+            self._entered.pop()
+        if (self.is_foreign or tag in _FOREIGN) and _ATTRIBUTE.sub(" ", written).endswith("/"):
+            return tag not in _VOID
+        if tag in _FOREIGN or (self.is_foreign and tag == "foreignobject"):
+            self._entered.append(tag)
+        return False
+
+
 def _tokens(html: str) -> Iterator[tuple[str, str, str | None]]:
     """Each text with the tag after it, if any, and its attributes as written: None if it ends."""
-    at, literal = 0, ""
+    at, literal, namespace = 0, "", _Namespace()
     while markup := _MARKUP.search(html, at):
         text, literal = literal or _decoded(html[at : markup.start()]), ""
         at, tag = markup.end(), (markup["tag"] or "").lower()
         written = None if markup["slash"] else markup["attributes"]
         yield text, tag, written
-        if tag in _TEXT_ENDS and written is not None and not written.endswith("/"):
+        if namespace.ends_at_once(tag, written):
+            yield "", tag, None
+        elif tag in _TEXT_ENDS and written is not None:
             start, at = at, _TEXT_ENDS[tag].search(html, at).start()
             literal = _decoded(html[start:at]) if tag in ("title", "textarea") else html[start:at]
     yield literal or _decoded(html[at:]), "", None
@@ -253,7 +276,7 @@ def parse_page(html: str) -> tuple[str | None, Element]:
     for text, tag, written in tokens:
         builder.text(text)
         if written is not None:
-            builder.start_tag(tag, _attributes(written), self_closing=written.endswith("/"))
+            builder.start_tag(tag, _attributes(written))
         elif tag:
             builder.end_tag(tag)
     return builder.title, builder.root

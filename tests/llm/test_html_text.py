@@ -1,5 +1,8 @@
 """All markup here is made up, and much of it is broken on purpose."""
 
+import random
+from itertools import zip_longest
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -7,6 +10,7 @@ from hypothesis import strategies as st
 from storecast.llm import queries
 from storecast.llm.html_text import extract_text, render_page
 from storecast.operators.frames import literal_table
+from tests.llm.corpus import prose
 
 
 def text_of(html):
@@ -59,6 +63,9 @@ def test_tags_that_are_left_out_are_implied(html, text):
     [
         "<script>var t = '</p>x';</script>",
         "<![odd]><![CDATA[x]]><?x y?></ x><!--><i title='>' x = \"<p>\"hidden>x</I>",
+        '<script src="a.js"/>var secret = 1;</script>',
+        "<svg></svg><script src=/js/>var secret = '<p>';</script><style/>p { margin: 0 }</style>",
+        "<svg><script/><style/><foreignObject><script/>secret</script></foreignObject></svg>",
         "<style>p { margin: 0 }</style><!-- x -->",
         "<template><p>x</template><noscript><div>x</noscript>",
         "<span STYLE='color: red; Display : NONE !important'>x<b>x</b></span>",
@@ -90,6 +97,51 @@ def test_table_cells_line_up():
     ]
 
 
+@pytest.mark.parametrize("width", [90, 5000])
+def test_columns_stay_aligned_beside_a_very_wide_cell(width):
+    html = f"<table><tr><td>{'x' * width}<td>one<td>!<tr><td>y<td>two<td>!</table>"
+    assert [line.index("!") for line in text_of(html).split("\n")] == [width + 7] * 2
+
+
+@pytest.mark.parametrize("wrapper", ["<div>", "<b>", "<table><tr><td>"])
+def test_a_deep_page_renders_like_a_shallow_one(wrapper):
+    top = "<style>.top .ad {display: none}</style><section class=top>"
+    body = "<div>one</div>two<pre>a\n  b</pre><table><tr><td>c<td>d</table><i class=ad>x</i><li>e"
+    assert text_of(top + wrapper * 5000 + body) == "one\ntwo\n\na\n  b\n\nc  d\n\n- e"
+
+
+def random_block(chance, depth, in_list=False):
+    """Markup, the lines that it must give, and whether it stands between empty lines."""
+    kind = chance.choice(["p", "div", "ol", "blockquote", "table"] if depth else ["p", "div"])
+    if kind in ("p", "div"):
+        first, second = prose(chance, 2), prose(chance, 1)
+        html = f"<{kind}>\n{first} <b hidden>x</b> <i>{second}</i></{kind}>"
+        return html, [f"{first} {second}"], kind == "p"
+    if kind == "table":
+        rows = [[random_block(chance, depth - 1) for _ in range(2)] for _ in range(2)]
+        width = 2 + max(len(line) for left, _ in rows for line in left[1])
+        pairs = (pair for a, b in rows for pair in zip_longest(a[1], b[1], fillvalue=""))
+        html = "".join(f"<tr><td>{left[0]}<td>{right[0]}" for left, right in rows)
+        return f"<table>{html}</table>", [(a.ljust(width) + b).rstrip() for a, b in pairs], True
+    html, lines, is_spaced = random_block(chance, depth - 1, in_list or kind == "ol")
+    lines = [*[""] * is_spaced, *lines, *[""] * is_spaced, "end"]
+    if kind == "ol":
+        indented = [line and f"   {line}" for line in lines]
+        return f"<ol><li>top{html}end<li>last</ol>", ["1. top", *indented, "2. last"], not in_list
+    indented = [line and f"  {line}" for line in ["top", *lines]]
+    return f"<blockquote>top{html}end</blockquote>", indented, True
+
+
+def test_the_query_gives_the_layout_that_pages_were_built_from(spark, tmp_path):
+    chance = random.Random(1)
+    blocks = [random_block(chance, depth=4) for _ in range(300)]
+    rows = [(number, None, html) for number, (html, *_) in enumerate(blocks)]
+    pages = literal_table(spark, rows, "page_id bigint, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    texts = [row.text for row in sorted(queries.page_texts(spark, str(tmp_path)).collect())]
+    assert texts == ["\n".join(lines) for _, lines, _ in blocks]
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<b>", "<ul><li>", "<table><tr><td>"])
 def test_very_deep_nesting_keeps_every_word_and_hides_the_hidden(opening):
     html = "".join(f"{opening} w{number} <s hidden>x</s>" for number in range(3000))
