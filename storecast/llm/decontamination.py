@@ -1,22 +1,27 @@
-"""Finding benchmark questions and answers in training documents."""
+"""Finding benchmark questions and answers in training documents.
+
+All benchmark texts go into one Aho-Corasick automaton, with one symbol per word. Each text is
+entered in pieces of half a window, end to end, since any window holds one of those whole. That
+takes a state per benchmark word, where entering every window would take one per word of each. Where
+the scan reports a piece, the windows around it are checked against those of the benchmark.
+"""
 
 from __future__ import annotations
 
-import string
-from collections import defaultdict
 from collections.abc import Sequence
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storecast.llm.arrays import Words, merge_intervals, text_function
-from storecast.llm.frames import settle, unused_name, with_fields
+from storecast.llm import arrays
+from storecast.llm.arrays import Words
+from storecast.llm.frames import with_fields
 
 # A word is a stretch of digits, a to z and characters beyond ASCII, once A to Z are lower-cased.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_BYTES = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 _SPAN_FIELDS = ("first_word", "end_word", "start", "end")
@@ -34,75 +39,84 @@ _ARROW_HITS = pa.struct(
 )
 
 
-def benchmark_windows(
-    benchmark: DataFrame, window_words: int = 10, columns: Sequence[str] = ("text",)
-) -> DataFrame:
-    """The distinct rows (``window``, ``item``): normalised words with single spaces between.
+def _symbols(hashes: np.ndarray) -> str:
+    """One of a million characters for each word. Words that share one are told apart later."""
+    return str(((hashes >> 44) + 2**16).astype("<u4").data, "utf-32-le")
 
-    Each of ``columns``, such as a question and its answer, is cut on its own. A text with fewer
-    words than a window, but not none, is one window.
-    """
-    texts = F.explode(F.array(*(F.col(column).cast("string") for column in columns)))
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), texts.alias("text"))
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    items = items.select("item", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.array_size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda at: F.array_join(F.slice("words", at, window_words), " "))
-    return items.select(F.explode(windows).alias("window"), "item").where("window != ''").distinct()
+
+def _phrase_hashes(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of so many words from each first one on."""
+    combined = np.zeros(len(firsts), dtype=np.uint64)
+    for offset in range(lengths.max(initial=0)):
+        longer = np.flatnonzero(lengths > offset)
+        combined[longer] = arrays.mix(combined[longer] + hashes[firsts[longer] + offset])
+    return combined
 
 
 class WindowMatcher:
-    """One Aho-Corasick automaton over benchmark windows, which each worker loads only once."""
-
-    def __init__(self, windows: DataFrame) -> None:
-        holders: dict[str, set[str | None]] = defaultdict(set)
-        for window, item in windows.collect():
-            holders[window].add(item)
-        self._items = [tuple(items - {None}) for items in holders.values()]
-        self._lengths = np.array([window.count(" ") + 1 for window in holders], dtype=np.int64)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(holders):
-            # One symbol per UTF-8 byte. The outer spaces make only whole words match.
-            automaton.add_word(f" {window} ".encode().decode("latin-1"), number)
-        automaton.make_automaton()
-        self._automaton = windows.sparkSession.sparkContext.broadcast(automaton)
+    """The automaton over all benchmark texts, and each window's hash with its items."""
+
+    def __init__(self, benchmark: pa.Table, window_words: int) -> None:
+        """``benchmark`` has an ``item`` and a ``text`` per row."""
+        self._window, self._piece = window_words, (window_words + 1) // 2
+        self._names = benchmark["item"].unique().sort()
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        windows, items = [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
+        for batch in arrays.small_batches(benchmark.to_batches()):
+            words = Words.of(batch["text"], _WORD_BYTES)
+            hashes, sizes = words.hashes(), words.counts
+            self._enter(_symbols(hashes), words.bounds.tolist())
+            counts = np.maximum(sizes - window_words + 1, sizes > 0)
+            firsts = arrays.ranges(words.bounds[:-1], counts)
+            lengths = np.minimum(sizes, window_words).repeat(counts)
+            windows.append(_phrase_hashes(hashes, firsts, lengths))
+            items.append(pc.index_in(batch["item"], self._names).to_numpy().repeat(counts))
+        self._automaton.make_automaton()
+        windows = np.concatenate(windows)
+        self._windows, self._items = np.sort(windows), np.concatenate(items)[np.argsort(windows)]
+
+    def _enter(self, symbols: str, bounds: list[int]) -> None:
+        """Add the pieces of each text. One that is shorter than a window is a single piece."""
+        for start, end in zip(bounds, bounds[1:]):
+            size = self._piece if end - start >= self._window else end - start
+            for first in range(start, end - size + 1, size) if size else ():
+                self._automaton.add_word(symbols[first : first + size], size)
 
     def _occurrences(self, words: Words) -> np.ndarray:
         """Rows (text, first word, end word, window) of all occurrences, in the order of texts."""
-        if not self._items or not len(words.starts):
+        if not len(self._windows):
             return np.empty((0, 4), dtype=np.int64)
-        closing_spaces = np.cumsum(words.ends - words.starts + 1)
-        is_letter = np.ones(closing_spaces[-1] + 1, dtype=bool)
-        is_letter[0] = is_letter[closing_spaces] = False
-        normalised = np.full(len(is_letter), ord(" "), dtype=np.uint8)
-        normalised[is_letter] = words.data[_WORD_BYTES[words.data]]
-
-        matches = self._automaton.value.iter(str(normalised, "latin-1"))
-        position, window = np.fromiter(matches, np.dtype((np.int64, 2))).T
-        end = np.searchsorted(closing_spaces, position) + 1
-        text = np.searchsorted(words.bounds, end) - 1
-        end -= words.bounds[text]
-        first = end - self._lengths[window]
-        return np.column_stack([text, first, end, window])[first >= 0]
-
-    def scan(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        """Each text's hits, together with those that an earlier automaton found in it."""
+        hashes = words.hashes()
+        matches = self._automaton.iter(_symbols(hashes))
+        lasts, sizes = np.fromiter(matches, np.dtype((np.int64, 2))).T
+        around = lasts[sizes == self._piece, np.newaxis] - np.arange(self._piece - 1, self._window)
+        firsts = np.concatenate([lasts - sizes + 1, np.unique(around[around >= 0])])
+        ends = firsts + np.pad(sizes, (0, len(firsts) - len(sizes)), constant_values=self._window)
+
+        texts = words.bounds.searchsorted(firsts, side="right") - 1
+        found = np.column_stack([texts, firsts, ends])[ends <= words.bounds[texts + 1]]
+        phrases = _phrase_hashes(hashes, found[:, 1], found[:, 2] - found[:, 1])
+        numbers = self._windows.searchsorted(phrases) % len(self._windows)
+        found[:, 1:] -= words.bounds[found[:, :1]]
+        found = np.column_stack([found, numbers])[self._windows[numbers] == phrases]
+        return found[np.argsort(found[:, 0])]
+
+    def _items_of(self, numbers: np.ndarray) -> list[str]:
+        holders = self._windows.searchsorted(self._windows[numbers], side="right") - numbers
+        items = np.unique(self._items[arrays.ranges(numbers, holders)])
+        return self._names.take(items).drop_null().to_pylist()
+
+    def scan(self, texts: pa.Array) -> pa.Array:
+        """Each text's hits."""
         words = Words.of(texts, _WORD_BYTES)
-        hits = [
-            known or {"n_words": count, "n_hit": 0, "hit_items": [], "hit_spans": []}
-            for count, known in zip(words.counts.tolist(), earlier.to_pylist())
-        ]
+        hits = [(count, 0, [], []) for count in words.counts.tolist()]
         found = self._occurrences(words)
         hit_texts, starts = np.unique(found[:, 0], return_index=True)
         for text, own in zip(hit_texts, np.split(found, starts[1:])):
-            hit = hits[text]
-            known = [(span["first_word"], span["end_word"]) for span in hit["hit_spans"]]
-            spans = merge_intervals(*np.vstack([own[:, 1:3], *known]).T)
-            located = np.hstack([spans, words.character_spans(text, spans)])
-            items = (self._items[window] for window in np.unique(own[:, 3]))
-            hit["n_hit"] = int(np.diff(spans).sum())
-            hit["hit_items"] = sorted(set(hit["hit_items"]).union(*items))
-            hit["hit_spans"] = [dict(zip(_SPAN_FIELDS, span)) for span in located.tolist()]
+            spans = arrays.merge_intervals(own[:, 1], own[:, 2])
+            located = np.hstack([spans, words.character_spans(text, spans)]).tolist()
+            items = self._items_of(np.unique(own[:, 3]))
+            hits[text] = hits[text][0], np.diff(spans).sum(), items, list(map(tuple, located))
         return pa.array(hits, _ARROW_HITS)
 
 
@@ -111,31 +125,30 @@ def find_benchmark_text(
     benchmark: DataFrame,
     window_words: int = 10,
     benchmark_columns: Sequence[str] = ("text",),
-    max_automaton_bytes: int = 4 * 1024**2,
+    max_benchmark_bytes: int = 64 * 1024**2,
 ) -> DataFrame:
     """Mark every word of a document that lies in an occurrence of a benchmark window.
 
+    Each of ``benchmark_columns``, such as a question and its answer, has windows of its own. A text
+    with fewer words than a window, but not none, is one window.
+
     Adds ``n_words``, ``n_hit``, ``hit_items`` (the ``item_id`` values, sorted as strings),
     ``contaminated`` and ``hit_spans``. A span has zero-based, half-open ranges of words
     (``first_word``, ``end_word``) and of characters in the original text (``start``, ``end``).
 
-    The corpus is scanned once and never shuffled. An automaton takes some 50 bytes of memory per
-    byte of windows, so these are measured first; beyond ``max_automaton_bytes`` they are dealt to
-    several automata, with one scan each and the same result.
+    The corpus is scanned once, whole texts however long, and is neither shuffled nor stored. Each
+    worker holds the automaton, in about 15 times the bytes of the benchmark. So these are measured
+    first, and over ``max_benchmark_bytes`` raise ``ValueError``.
 
     Null and empty texts have no words, in either table, and an empty benchmark hits nothing. An
     item with a null id hits words but is not listed. Each row is judged alone, so null ids and
     repeated rows stay. Columns named like the new ones are replaced.
     """
-    windows = settle(benchmark_windows(benchmark, window_words, benchmark_columns))
-    size = windows.agg(F.sum(F.octet_length(F.concat_ws("", "window", "item")))).first()[0] or 1
-    shards = -(-size // max_automaton_bytes)
-    name = unused_name(docs, "hits")
-    scanned = docs.withColumn(name, F.lit(None).cast(_HITS))
-    for shard in range(shards):
-        own = windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(shards)) == shard)
-        scan = text_function(WindowMatcher(own).scan, _HITS)
-        scanned = settle(scanned) if shard else scanned
-        scanned = scanned.withColumn(name, scan("text", name))
-    marked = with_fields(scanned, F.col(name)).drop(name)
-    return marked.withColumn("contaminated", F.col("n_hit") > 0)
+    texts = F.array(*(F.make_valid_utf8(F.col(name).cast("string")) for name in benchmark_columns))
+    rows = benchmark.select(F.col("item_id").cast("string"), F.explode(texts)).toDF("item", "text")
+    size = rows.agg(F.sum(F.octet_length(F.concat_ws("", "item", "text")) + 1)).first()[0] or 0
+    if size > max_benchmark_bytes:
+        raise ValueError(f"The benchmark has {size} bytes; split it or raise max_benchmark_bytes")
+    matcher = docs.sparkSession.sparkContext.broadcast(WindowMatcher(rows.toArrow(), window_words))
+    scan = arrays.text_function(lambda batch: matcher.value.scan(batch), _HITS)
+    return with_fields(docs, scan("text")).withColumn("contaminated", F.col("n_hit") > 0)

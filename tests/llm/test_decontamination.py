@@ -8,7 +8,7 @@ from storecast.llm import queries
 from storecast.llm.decontamination import find_benchmark_text
 from storecast.operators.frames import literal_table
 from tests.compare import assert_matches_sql
-from tests.llm.corpus import by_id, documents, split_words
+from tests.llm.corpus import by_id, documents, invented_words, split_words
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -17,8 +17,8 @@ def items(spark, rows):
     return literal_table(spark, rows, "item_id bigint, text string")
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [10**6, 250])
-def test_hits_equal_those_of_trying_every_window_at_every_word(spark, max_automaton_bytes):
+@pytest.mark.parametrize("width", [1, 3, 4, 5])
+def test_hits_equal_those_of_trying_every_window_at_every_word(spark, width):
     chance = random.Random(1)
 
     def text(count):
@@ -28,12 +28,13 @@ def test_hits_equal_those_of_trying_every_window_at_every_word(spark, max_automa
     benchmark = [(n, text(chance.randint(2, 8))) for n in range(25)] + [(30, None), (31, "?!")]
     texts = [text(chance.randrange(25)) for _ in range(200)]
     docs, table = documents(spark, texts), items(spark, benchmark + benchmark[:3])
-    rows = by_id(find_benchmark_text(docs, table, 4, max_automaton_bytes=max_automaton_bytes))
+    rows = by_id(find_benchmark_text(docs, table, width))
     for number, words in enumerate(split_words(text, WORD) for text in texts):
         hit, found = set(), set()
         for item_id, item in benchmark:
             item = split_words(item, WORD)
-            for window in filter(None, (item[at : at + 4] for at in range(max(len(item) - 3, 1)))):
+            starts = range(max(len(item) - width + 1, 1))
+            for window in filter(None, (item[at : at + width] for at in starts)):
                 for at in range(len(words)):
                     if words[at : at + len(window)] == window:
                         hit.update(range(at, at + len(window)))
@@ -42,7 +43,25 @@ def test_hits_equal_those_of_trying_every_window_at_every_word(spark, max_automa
         assert (row.n_words, row.n_hit, row.hit_items) == (len(words), len(hit), sorted(found))
         quoted = " ".join(texts[number][span.start : span.end] for span in row.hit_spans)
         assert split_words(quoted, WORD) == [words[at] for at in sorted(hit)]
-    assert 20 < sum(row.contaminated for row in rows.values()) < 190
+    assert 20 < sum(row.contaminated for row in rows.values()) < 190 or width == 1
+
+
+def test_a_benchmark_of_ten_megabytes_takes_one_scan_and_stores_no_text(spark, capsys):
+    chance = random.Random(2)
+    stock = invented_words(chance, 50_000)
+    questions = [chance.choices(stock, k=60) for _ in range(31_000)]
+    table = items(spark, [(n, " ".join(words)) for n, words in enumerate(questions)])
+    quotes = [questions[600 * at][at : at + 10 - at % 2] for at in range(51)]
+    docs = documents(spark, [f"As 1 put it: {' '.join(words)} 2" for words in quotes])
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_benchmark_text(docs, table, max_benchmark_bytes=10**7)
+
+    marked = find_benchmark_text(docs, table)
+    marked.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "ExistingRDD" not in plan
+    for at, row in by_id(marked).items():
+        assert (row.n_hit, row.hit_items) == ((0, []) if at % 2 else (10, [str(600 * at)]))
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
