@@ -3,12 +3,15 @@
 A document is a bag of passages. Each passage is encoded, gated attention (Ilse, Tomczak and
 Welling, 2018) weighs the encodings, and their weighted mean is scored. A stretch of junk can thus
 decide a long document's score, where an average over the document would hide it.
+
+The encoder sees a passage's shape, such as its symbols and repeats, and its content: the mean of
+learned embeddings of its hashed words and of their beginnings, which also cover unseen words.
 """
 
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,12 @@ from storecast.llm.training import TrainingSettings, Weights, load_arrays, save_
 PASSAGE_WORDS = 64
 ENCODING_SIZE = 32
 ATTENTION_SIZE = 16
+EMBEDDING_BITS = 15
+EMBEDDING_SIZE = 4
 LEARNING_RATE = 0.02
 
 _LONGEST_WORD = 16
+_PREFIX_BYTES = 3
 # Bytes are counted in these classes. Control characters, which are in none, make one more.
 _BYTE_CLASSES = (
     b"aeiouy",
@@ -50,12 +56,33 @@ def _is_repeat(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return counts[kind] > 1
 
 
-def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features per passage, and the bounds of each text's passages.
+@dataclass(frozen=True)
+class Bags:
+    """The passages of some texts: a row of ``features`` each, and a stretch of ``tokens``.
 
-    A text is cut evenly into passages of at most ``PASSAGE_WORDS``; one without words is a single
-    empty passage. Features are square roots of shares: of byte classes, of word lengths, and of
-    words repeated at once, within the passage or, as three-word phrases, within the text.
+    ``bounds`` tells each text's passages, and ``token_bounds`` each passage's tokens.
+    """
+
+    features: np.ndarray
+    tokens: np.ndarray
+    token_bounds: np.ndarray
+    bounds: np.ndarray
+
+    def take(self, texts: np.ndarray) -> Bags:
+        """The bags of some of the texts, in the given order."""
+        counts = self.bounds[texts + 1] - self.bounds[texts]
+        passages = arrays.ranges(self.bounds[texts], counts)
+        sizes = self.token_bounds[passages + 1] - self.token_bounds[passages]
+        tokens = self.tokens[arrays.ranges(self.token_bounds[passages], sizes)]
+        return Bags(self.features[passages], tokens, *map(arrays.bounds_of, (sizes, counts)))
+
+
+def passages_of(texts: pa.Array) -> Bags:
+    """Cut each text evenly into passages of at most ``PASSAGE_WORDS``, and describe them.
+
+    A text without words is a single empty passage. Features are square roots of shares, in 255ths:
+    of byte classes, of word lengths, and of words repeated at once, within the passage or, as
+    three-word phrases, within the text. Each word gives two tokens: for itself and its beginning.
     """
     words = arrays.Words.of(texts, fold=False)
     per_text = np.maximum(-(-words.counts // PASSAGE_WORDS), 1)
@@ -64,7 +91,8 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first_word = words.bounds[text] + words.counts[text] * number // per_text[text]
     first_byte = words.byte_bounds[text]
     first_byte[number > 0] = words.starts[first_word[number > 0]]
-    passage = arrays.owners_of(np.append(first_word, words.bounds[-1]))
+    word_bounds = np.append(first_word, words.bounds[-1])
+    passage = arrays.owners_of(word_bounds)
     passage_of_byte = arrays.owners_of(np.append(first_byte, len(words.data)))
 
     def shares(owners: np.ndarray, kinds: np.ndarray, width: int) -> np.ndarray:
@@ -82,16 +110,25 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         shares(passage[2:][is_phrase], _is_repeat(phrases, owner[2:][is_phrase]), 2)[:, 1],
         np.bincount(passage, minlength=count) / PASSAGE_WORDS,
     ]
-    return np.sqrt(np.column_stack(features), dtype=np.float32), bounds
+    prefixes = replace(words, ends=np.minimum(words.ends, words.starts + _PREFIX_BYTES)).hashes()
+    tokens = np.column_stack([hashes, prefixes]).ravel() >> (64 - EMBEDDING_BITS)
+    rounded = np.rint(255 * np.sqrt(np.column_stack(features))).astype(np.uint8)
+    return Bags(rounded, tokens.astype(np.uint16), 2 * word_bounds, bounds)
 
 
 class AttentionPass:
     """The network applied to bags of passages, with what its gradients need."""
 
-    def __init__(self, weights: Weights, features: np.ndarray, bounds: np.ndarray) -> None:
-        self._weights, self._features = weights, features
-        self._bag, starts = arrays.owners_of(bounds), bounds[:-1]
-        self._encoded = np.tanh(features @ weights["encoder"] + weights["encoder_bias"])
+    def __init__(self, weights: Weights, bags: Bags, centre: np.ndarray) -> None:
+        self._weights, self._tokens = weights, bags.tokens.astype(np.int64)
+        self._sizes = np.diff(bags.token_bounds)
+        filled, embedded = self._sizes > 0, np.zeros((EMBEDDING_SIZE, len(self._sizes)))
+        for mean, table in zip(embedded, weights["embeddings"]):
+            sums = np.add.reduceat(table[self._tokens], bags.token_bounds[:-1][filled])
+            mean[filled] = sums / self._sizes[filled]
+        self._inputs = np.hstack([(bags.features - centre) / 255, embedded.T])
+        self._bag, starts = arrays.owners_of(bags.bounds), bags.bounds[:-1]
+        self._encoded = np.tanh(self._inputs @ weights["encoder"] + weights["encoder_bias"])
         self._content = np.tanh(self._encoded @ weights["content"])
         self._gate = sigmoid(self._encoded @ weights["gate"])
         relevance = (self._content * self._gate) @ weights["attention"]
@@ -114,8 +151,12 @@ class AttentionPass:
             + by_content @ weights["content"].T
             + by_gate @ weights["gate"].T
         )
+        by_embedded = weights["encoder"][FEATURE_COUNT:] @ by_encoder.T / np.maximum(self._sizes, 1)
+        by_token = (slopes.repeat(self._sizes) for slopes in by_embedded)
+        embeddings = [np.bincount(self._tokens, own, 2**EMBEDDING_BITS) for own in by_token]
         return {
-            "encoder": self._features.T @ by_encoder,
+            "embeddings": np.stack(embeddings),
+            "encoder": self._inputs.T @ by_encoder,
             "encoder_bias": by_encoder.sum(axis=0),
             "content": self._encoded.T @ by_content,
             "gate": self._encoded.T @ by_gate,
@@ -126,14 +167,18 @@ class AttentionPass:
 
 
 def initial_weights(seed: int, log_odds: float) -> Weights:
-    """Random layers behind a zero output, so that every bag starts at the given odds."""
+    """Random layers behind a zero output, so that every bag starts at the given odds.
+
+    Embeddings start at zero, where those of tokens that no labelled text has then stay.
+    """
     random = np.random.default_rng(seed)
 
     def layer(inputs: int, *outputs: int) -> np.ndarray:
         return random.normal(0, inputs**-0.5, (inputs, *outputs))
 
     return {
-        "encoder": layer(FEATURE_COUNT, ENCODING_SIZE),
+        "embeddings": np.zeros((EMBEDDING_SIZE, 2**EMBEDDING_BITS)),
+        "encoder": layer(FEATURE_COUNT + EMBEDDING_SIZE, ENCODING_SIZE),
         "encoder_bias": np.zeros(ENCODING_SIZE),
         "content": layer(ENCODING_SIZE, ATTENTION_SIZE),
         "gate": layer(ENCODING_SIZE, ATTENTION_SIZE),
@@ -152,9 +197,9 @@ class QualityModel:
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         """``score`` and ``attention`` of each text."""
-        features, bounds = passage_features(texts)
-        result = AttentionPass(self.weights, features - self.centre, bounds)
-        attention = pa.ListArray.from_arrays(bounds.astype("i4"), result.attention.astype("f4"))
+        bags = passages_of(texts)
+        result = AttentionPass(self.weights, bags, self.centre)
+        attention = pa.ListArray.from_arrays(np.int32(bags.bounds), np.float32(result.attention))
         # Matrix products round differently with a text's place in its batch; scores must not.
         scores = result.scores.round(9)
         return pa.StructArray.from_arrays([pa.array(scores), attention], ["score", "attention"])
@@ -180,9 +225,28 @@ class QualityModel:
         return cls(weights, centre)
 
 
-def _flat_features(texts: pa.Array) -> pa.Array:
-    features, bounds = passage_features(texts)
-    return pa.ListArray.from_arrays((bounds * FEATURE_COUNT).astype(np.int32), features.ravel())
+def _packed(texts: pa.Array) -> pa.StructArray:
+    bags = passages_of(texts)
+    columns = {
+        "features": (bags.bounds * FEATURE_COUNT, bags.features.ravel().view(np.int8)),
+        "tokens": (bags.token_bounds[bags.bounds], bags.tokens.view(np.int16)),
+        "sizes": (bags.bounds, np.int16(np.diff(bags.token_bounds))),
+    }
+    lists = [pa.ListArray.from_arrays(np.int32(at), values) for at, values in columns.values()]
+    return pa.StructArray.from_arrays(lists, list(columns))
+
+
+def _collected_bags(sample: DataFrame) -> tuple[pa.Table, Bags]:
+    """The sample's ids and labels, and its passages, which are described on the cluster."""
+    pack = arrays.text_function(
+        _packed, "features array<tinyint>, tokens array<smallint>, sizes array<smallint>"
+    )
+    table = with_fields(sample, pack("text")).drop("text").toArrow()
+    features, tokens, sizes = (pc.list_flatten(column).to_numpy() for column in table.columns[2:])
+    features = features.view(np.uint8).reshape(-1, FEATURE_COUNT)
+    counts = pc.list_value_length(table["sizes"]).to_numpy()
+    bags = Bags(features, tokens.view(np.uint16), *map(arrays.bounds_of, (sizes, counts)))
+    return table.select(["doc_id", "label"]), bags
 
 
 def train_quality(
@@ -198,21 +262,13 @@ def train_quality(
     and repeats are treated as in ``labelled_sample``. Without any labels, every text scores just
     under 0.5.
     """
-    describe = arrays.text_function(_flat_features, "array<float>")
-    sample = training.labelled_sample(docs, labels, label, settings)
-    table = sample.select("doc_id", "label", describe("text").alias("features")).toArrow()
-    by_id = np.argsort(table["doc_id"].to_numpy())
-    targets = table["label"].to_numpy().astype(float)[by_id]
-    bags = table["features"].take(by_id)
-    sizes = pc.list_value_length(bags).to_numpy() // FEATURE_COUNT
-    starts = arrays.bounds_of(sizes)
-    features = pc.list_flatten(bags).to_numpy().reshape(-1, FEATURE_COUNT)
-    centre = features.sum(axis=0, dtype=float) / max(len(features), 1)
+    table, bags = _collected_bags(training.labelled_sample(docs, labels, label, settings))
+    by_id, targets = np.argsort(table["doc_id"].to_numpy()), table["label"].to_numpy().astype(float)
+    centre = bags.features.sum(axis=0, dtype=np.int64) / max(len(bags.features), 1)
 
     def gradients(weights: Weights, batch: np.ndarray) -> Weights:
-        passages = features[arrays.ranges(starts[batch], sizes[batch])] - centre
-        result = AttentionPass(weights, passages, arrays.bounds_of(sizes[batch]))
-        slopes = result.gradients(targets[batch])
+        result = AttentionPass(weights, bags.take(by_id[batch]), centre)
+        slopes = result.gradients(targets[by_id[batch]])
         return {name: slopes[name] + penalty / len(targets) * weights[name] for name in weights}
 
     start = initial_weights(settings.seed, training.prior_log_odds(targets))

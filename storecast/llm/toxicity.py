@@ -3,31 +3,63 @@
 Scaling each n-gram by its log-count ratio (Wang and Manning, 2012) lets a penalised linear model
 trust the n-grams that naive Bayes finds telling. Characters, unlike words, also catch inflected,
 joined and decorated insults.
+
+The model is trained on all hashed n-grams under an elastic net, which leaves nearly all weights at
+zero. So it is fitted on a working set. The cluster then computes the gradient for every n-gram, and
+those that it would move off zero join the set, until there are none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from storecast.llm import arrays, training
-from storecast.llm.frames import settle
 from storecast.llm.training import TrainingSettings, Weights, load_arrays, save_arrays, sigmoid
 
 NGRAM_LENGTHS = range(4, 8)
 HASH_BITS = 22
 LEARNING_RATE = 0.05
-# More n-grams than this per document of the rarer class would be chosen by chance.
-FEATURES_PER_EXAMPLE = 8
+PENALTY = 1.0
+# The L2 penalty is this many times the L1 one. Under L1 alone, an insult would get no weight if
+# others happened to accompany it in the labelled texts.
+RIDGE_RATIO = 40
+
+_BUCKETS, _BLOCKS = 2**HASH_BITS, 256
+# The working set starts with this many n-grams, and can double in each pass.
+_FIRST_WORKING_SET = 2048
+# Counting takes some 200 bytes of memory per character, so this many are counted at a time.
+_SLICE = 128 * 1024
+# Gradients are summed in whole multiples of this, so that the order of the terms does not matter.
+_GRADIENT_UNIT = 2.0**-20
+
+
+def _ngram_buckets(characters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length, the bucket of the n-gram that starts at each character."""
+    characters = np.maximum(characters, ord(" "))
+    hashes = np.zeros(len(characters) + 1, dtype=np.uint64)
+    for length in range(1, NGRAM_LENGTHS.stop):
+        hashes = hashes[:-1]
+        hashes += characters[length - 1 :]
+        hashes *= arrays.GOLDEN
+        if length in NGRAM_LENGTHS:
+            yield length, (hashes >> (64 - HASH_BITS)).view(np.int64)
+
 
-# Counting takes some 200 bytes of memory per character.
-_SLICE_BYTES = 128 * 1024
+def _count_long_text(characters: np.ndarray) -> np.ndarray:
+    """The n-grams per bucket, from slices that overlap by just enough to lose none."""
+    counts = np.zeros(_BUCKETS, dtype=np.int64)
+    for start in range(0, len(characters), _SLICE):
+        end = start + _SLICE + NGRAM_LENGTHS[-1] - 1
+        for _, buckets in _ngram_buckets(characters[start:end]):
+            np.add.at(counts, buckets[:_SLICE], 1)
+    return counts
 
 
 def ngram_counts(
@@ -39,30 +71,40 @@ def ngram_counts(
     ``c`` is damped to ``1 + floor(log2(c))``. ``wanted`` limits the result to these buckets.
     """
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
-    characters, bounds = arrays.code_points(pc.binary_join_element_wise("", lowered, "", " "))
-    characters = np.maximum(characters, ord(" "))
-    owners = arrays.owners_of(bounds)
-    is_wanted = np.full(2**HASH_BITS, wanted is None)
+    padded = pc.binary_join_element_wise("", lowered, "", " ")
+    is_long = pc.greater(pc.binary_length(padded), _SLICE)
+    is_wanted = np.full(_BUCKETS, wanted is None)
     if wanted is not None:
         is_wanted[wanted] = True
 
-    hashes, keys = np.zeros(len(characters) + 1, dtype=np.uint64), []
-    for length in range(1, NGRAM_LENGTHS.stop):
-        hashes = hashes[:-1]
-        hashes += characters[length - 1 :]
-        hashes *= arrays.GOLDEN
-        if length in NGRAM_LENGTHS:
-            buckets = (hashes >> (64 - HASH_BITS)).view(np.int64)
-            at = np.flatnonzero(is_wanted[buckets])
-            at = at[owners[at] == owners[at + length - 1]]
-            keys.append(owners[at] << HASH_BITS | buckets[at])
+    characters, bounds = arrays.code_points(pc.if_else(is_long, "", padded))
+    owners, keys = arrays.owners_of(bounds), []
+    for length, buckets in _ngram_buckets(characters):
+        at = np.flatnonzero(is_wanted[buckets])
+        at = at[owners[at] == owners[at + length - 1]]
+        keys.append(owners[at] << HASH_BITS | buckets[at])
     found, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return found >> HASH_BITS, found & (2**HASH_BITS - 1), np.frexp(counts)[1]
+
+    for text in pc.indices_nonzero(is_long).to_pylist():
+        own = _count_long_text(arrays.code_points(padded[text : text + 1])[0])
+        buckets, place = np.flatnonzero(own * is_wanted), found.searchsorted(text << HASH_BITS)
+        found = np.insert(found, place, text << HASH_BITS | buckets)
+        counts = np.insert(counts, place, own[buckets])
+    return found >> HASH_BITS, found & (_BUCKETS - 1), np.frexp(counts)[1]
+
+
+def _length_factors(texts: pa.Array) -> np.ndarray:
+    """What each text's counts are multiplied by.
+
+    Chance matches add up in a long text, so values shrink with its length, but slowly enough that
+    one abusive paragraph in it still counts.
+    """
+    return np.sqrt(1000 / (pc.utf8_length(texts).fill_null(0).to_numpy() + 200))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The chosen n-gram ``buckets`` in ascending order, their log-count ratios and weights."""
+    """The ``buckets`` whose weights are not zero, ascending, with their log-count ratios."""
 
     buckets: np.ndarray
     ratios: np.ndarray
@@ -70,15 +112,10 @@ class ToxicityModel:
     bias: float = 0.0
 
     def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, column and value of the texts' sparse feature matrix.
-
-        Chance matches add up in a long text, so values shrink with its length, but slowly enough
-        that one abusive paragraph in it still counts.
-        """
+        """Row, column and value of the texts' sparse feature matrix."""
         row, bucket, count = ngram_counts(texts, self.buckets)
         column = np.searchsorted(self.buckets, bucket)
-        pages = (pc.utf8_length(texts).fill_null(0).to_numpy() + 200) / 1000
-        return row, column, count * self.ratios[column] / np.sqrt(pages)[row]
+        return row, column, count * self.ratios[column] * _length_factors(texts)[row]
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         """How likely each text is toxic."""
@@ -89,10 +126,10 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``score``: from 0 to 1, how likely the whole text is toxic.
 
-        Only ``text`` is read, and null counts as empty. Each row is scored alone, without a
-        shuffle, so null ids, repeated rows and all other columns stay.
+        Only ``text`` is read, a very long one slice by slice, and null counts as empty. Each row is
+        scored alone, without a shuffle, so null ids, repeated rows and all other columns stay.
         """
-        probability = arrays.text_function(self.probabilities, "double", _SLICE_BYTES)
+        probability = arrays.text_function(self.probabilities, "double", _SLICE)
         return docs.withColumn("score", probability("text"))
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -107,38 +144,64 @@ class ToxicityModel:
         return cls(named["buckets"], named["ratios"], named["weights"], float(named["bias"]))
 
 
-def _class_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((2**HASH_BITS, 2), dtype=np.int32)
-    for batch in arrays.small_batches(batches, _SLICE_BYTES):
-        row, bucket, count = ngram_counts(batch["text"])
-        is_toxic = batch["label"].to_numpy(zero_copy_only=False)[row]
-        np.add.at(totals.ravel(), 2 * bucket + is_toxic, count)
-    for seen in np.array_split(np.flatnonzero(totals.any(axis=1)), 64):
-        yield pa.record_batch({"bucket": seen, "toxic": totals[seen, 1], "clean": totals[seen, 0]})
+def _bucket_sums(
+    sample: DataFrame, factors: Callable[[pa.RecordBatch], np.ndarray], width: int
+) -> np.ndarray:
+    """Per bucket, the texts' damped counts times each of their ``width`` whole ``factors``, summed.
 
+    Every task keeps one vector of a fixed size. Its blocks are added up on the cluster.
+    """
 
-def _telling_ngrams(sample: DataFrame, max_features: int) -> ToxicityModel:
-    """An untrained model on the n-grams whose rates differ most between the classes (G-test)."""
-    counts = sample.mapInArrow(_class_counts, "bucket bigint, toxic int, clean int")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    # A task has each bucket once, so there is nothing to combine before the shuffle. The result has
-    # a row per bucket at most, which a few tasks can rank.
-    counts = settle(counts.repartition("bucket").groupBy("bucket").agg(*sums)).coalesce(8)
-    all_toxic, all_clean = (total or 1 for total in counts.agg(*sums).first())
-    toxic, clean = F.col("toxic"), F.col("clean")
-    rate = (toxic + clean) / (all_toxic + all_clean)
+    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((width, _BUCKETS), dtype=np.int64)
+        for batch in arrays.small_batches(batches, _SLICE):
+            row, bucket, count = ngram_counts(batch["text"])
+            for total, factor in zip(totals, factors(batch).astype(np.int64), strict=True):
+                np.add.at(total, bucket, count * factor[row])
+        for number, block in enumerate(totals.reshape(_BLOCKS, -1)):
+            if block.any():
+                yield pa.record_batch({"block": [number], "sums": [block.tobytes()]})
+
+    def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for batch in batches:
+            for number, block in zip(batch["block"].to_pylist(), batch["sums"]):
+                totals[number] += np.frombuffer(block.as_py(), np.int64)
+        for number, block in totals.items():
+            yield pa.record_batch({"block": [number], "sums": [block.tobytes()]})
+
+    schema, sums = "block bigint, sums binary", np.zeros((width, _BUCKETS), dtype=np.int64)
+    blocks = sample.mapInArrow(of_task, schema).repartition("block").mapInArrow(added, schema)
+    for number, block in blocks.collect():
+        sums.reshape(_BLOCKS, -1)[number] = np.frombuffer(block, np.int64)
+    return sums
+
+
+def _ratios_and_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every bucket's log-count ratio, and how sharply its rate differs between the classes."""
+
+    def classes(batch: pa.RecordBatch) -> np.ndarray:
+        is_toxic = batch["label"].to_numpy(zero_copy_only=False)
+        return np.stack([is_toxic, ~is_toxic])
+
+    counts = _bucket_sums(sample, classes, width=2)
+    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    toxic, clean = np.divide(counts, totals, dtype=np.float32)
+    # Two imagined occurrences, shared as the classes share the text, keep rare n-grams near 0.
+    imagined = 2 / int(totals.sum())
+    ratios = np.log((toxic + imagined) / (clean + imagined))
+    return ratios, (toxic - clean) * ratios
 
-    def surprise(count: Column, total: int) -> Column:
-        return count * F.log(F.greatest(count, F.lit(1)) / (rate * total))
 
-    # Two imagined occurrences, shared as the classes share the text, keep rare n-grams near 0.
-    imagined = 2 / (all_toxic + all_clean)
-    ratio = F.log((toxic / all_toxic + imagined) / (clean / all_clean + imagined))
-    evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
-    best = counts.orderBy(evidence.desc(), "bucket").limit(max_features)
-    chosen = best.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
-    buckets, ratios = chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy()
-    return ToxicityModel(buckets, ratios, np.zeros(len(buckets)))
+def _slopes(sample: DataFrame, model: ToxicityModel, ratios: np.ndarray) -> np.ndarray:
+    """How steeply the summed loss changes with the weight of each bucket."""
+
+    def errors(batch: pa.RecordBatch) -> np.ndarray:
+        texts, is_toxic = batch["text"], batch["label"].to_numpy(zero_copy_only=False)
+        error = model.probabilities(texts).to_numpy() - is_toxic
+        return np.rint(error * _length_factors(texts) / _GRADIENT_UNIT)[np.newaxis]
+
+    return np.abs(_bucket_sums(sample, errors, width=1)[0] * _GRADIENT_UNIT * ratios)
 
 
 def _feature_table(sample: DataFrame, model: ToxicityModel) -> pa.Table:
@@ -150,28 +213,15 @@ def _feature_table(sample: DataFrame, model: ToxicityModel) -> pa.Table:
         return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
     row_type = "columns array<int>, values array<float>"
-    encode = arrays.text_function(sparse_rows, row_type, _SLICE_BYTES)
+    encode = arrays.text_function(sparse_rows, row_type, _SLICE)
     rows = sample.select("doc_id", "label", encode("text").alias("row"))
     return rows.select("doc_id", "label", "row.*").toArrow().sort_by("doc_id")
 
 
-def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "toxic",
-    settings: TrainingSettings = TrainingSettings(),
-    max_features: int = 2048,
-    penalty: float = 3.0,
+def _fit(
+    sample: DataFrame, model: ToxicityModel, penalty: float, settings: TrainingSettings
 ) -> ToxicityModel:
-    """Learn from the documents that ``labels`` (``doc_id`` and a 0/1 column) covers.
-
-    The n-grams are counted and chosen on the cluster; ``penalty`` is the L2 penalty on the summed
-    loss. Nulls and repeats are treated as in ``labelled_sample``, and ties between n-grams go to
-    the lower bucket. Without any labels, every text scores just under 0.5.
-    """
-    sample = training.labelled_sample(docs, labels, label, settings)
-    rarer = min(sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first())
-    model = _telling_ngrams(sample, min(max_features, FEATURES_PER_EXAMPLE * rarer))
+    """Fit the weights of a model's buckets, and keep those that are not zero."""
     table = _feature_table(sample, model)
     targets = table["label"].to_numpy().astype(float)
     sizes = pc.list_value_length(table["columns"]).to_numpy()
@@ -184,8 +234,40 @@ def train_toxicity(
         margins = np.bincount(row, value * weights["ngrams"][column], minlength=len(batch))
         errors = (sigmoid(margins + weights["bias"]) - targets[batch]) / len(batch)
         slopes = np.bincount(column, value * errors[row], minlength=len(model.buckets))
-        return {"ngrams": slopes + penalty / len(targets) * weights["ngrams"], "bias": errors.sum()}
+        return {"ngrams": slopes + RIDGE_RATIO * strength * weights["ngrams"], "bias": errors.sum()}
 
+    strength = penalty / max(len(targets), 1)
     start = {"ngrams": model.weights, "bias": np.array(training.prior_log_odds(targets))}
-    fitted = training.minimise(start, gradients, len(targets), LEARNING_RATE, settings)
-    return replace(model, weights=fitted["ngrams"], bias=float(fitted["bias"]))
+    fitted = training.minimise(
+        start, gradients, len(targets), LEARNING_RATE, settings, l1={"ngrams": strength}
+    )
+    kept, bias = fitted["ngrams"] != 0, float(fitted["bias"])
+    return ToxicityModel(model.buckets[kept], model.ratios[kept], fitted["ngrams"][kept], bias)
+
+
+def train_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    settings: TrainingSettings = TrainingSettings(),
+    penalty: float = PENALTY,
+) -> ToxicityModel:
+    """Learn from the documents that ``labels`` (``doc_id`` and a 0/1 column) covers.
+
+    ``penalty`` is the L1 penalty on the summed loss, and alone decides how many n-grams count. Tied
+    ones, which always occur together, get equal weights. Nulls and repeats are treated as in
+    ``labelled_sample``. Without any labels, every text scores just under 0.5.
+    """
+    sample = training.labelled_sample(docs, labels, label, settings)
+    ratios, merit = _ratios_and_evidence(sample)
+    working = np.empty(0, dtype=np.int64)
+    while True:
+        # All that tie with the last newcomer come in too.
+        ranked = np.sort(merit[merit > 0])[-max(len(working), _FIRST_WORKING_SET) :]
+        working = np.union1d(working, np.flatnonzero(merit >= ranked.min(initial=np.inf)))
+        untrained = ToxicityModel(working, ratios[working].astype(float), np.zeros(len(working)))
+        model = _fit(sample, untrained, penalty, settings)
+        merit = _slopes(sample, model, ratios) - penalty
+        merit[working] = 0
+        if merit.max() <= 0:
+            return model

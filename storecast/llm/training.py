@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,8 +73,12 @@ def minimise(
     examples: int,
     rate: float,
     settings: TrainingSettings,
+    l1: Mapping[str, float] | None = None,
 ) -> Weights:
-    """Adam on seeded mini-batches of example numbers, at a rate that falls linearly to zero."""
+    """Adam on seeded mini-batches of example numbers, at a rate that falls linearly to zero.
+
+    ``l1`` gives some of the weights an L1 penalty, which shrinks them after each step.
+    """
     random = np.random.default_rng(settings.seed)
     weights = {name: value.copy() for name, value in weights.items()}
     mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
@@ -84,7 +88,10 @@ def minimise(
         for name, gradient in gradients(weights, batch).items():
             mean[name] = 0.9 * mean[name] + 0.1 * gradient
             square[name] = 0.999 * square[name] + 0.001 * gradient**2
-            weights[name] -= size * mean[name] / (np.sqrt(square[name]) + 1e-8)
+            pace = size / (np.sqrt(square[name]) + 1e-8)
+            weights[name] -= pace * mean[name]
+            if l1 and name in l1:
+                weights[name] -= np.clip(weights[name], -pace * l1[name], pace * l1[name])
     return weights
 
 
