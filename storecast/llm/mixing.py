@@ -12,16 +12,19 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from storecast.llm.frames import shuffle_width, unused_name, with_fields
+from storecast.llm.frames import settle, shuffle_width, unused_name, with_fields
+from storecast.operators.joins import join_lookup
 
 Source = str | None
 Pattern = tuple[Source, ...]
 
 # The cost of a pattern's next token rises this many times in each pass over it.
 COST_STEPS_PER_EPOCH = 16
+# So many neighbouring documents, or up to twice as many, may trade places where a claim ends.
+_NEIGHBOURS = 32
 
 
 @dataclass(frozen=True)
@@ -175,6 +178,91 @@ def _claims(spark: SparkSession, plan: MixPlan) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, pa.schema(schema)))
 
 
+def _nearest_subset(sizes: Sequence[int], target: int) -> set[int]:
+    """The places of the sizes whose sum is nearest to a target. Earlier ones are preferred."""
+    # Sums are kept as the bits of an integer, in steps that leave a million of them at most.
+    step = sum(sizes) // 2**20 + 1
+    steps, sums = [round(size / step) for size in sizes], [1]
+    for own in steps:
+        sums.append(sums[-1] | sums[-1] << own)
+    wanted = max(round(target / step), 0)
+    above, below = divmod(sums[-1], 2 ** (wanted + 1))
+    options = [below.bit_length() - 1] + [wanted + (above & -above).bit_length()] * (above > 0)
+    left, chosen = min(options, key=lambda option: abs(option - wanted)), set()
+    for place in reversed(range(len(sizes))):
+        if not sums[place] >> left & 1:
+            chosen.add(place)
+            left -= steps[place]
+    return chosen
+
+
+def _rearranged(starts: list[int], sizes: list[int], edges: list[int]) -> list[int]:
+    """New starts for neighbours on the tape, such that one ends as near to each edge as can be."""
+    waiting, moved, position = list(range(len(sizes))), list(starts), starts[0]
+    for edge in [*sorted(edges), None]:
+        chosen = range(len(waiting))
+        if edge is not None:
+            chosen = _nearest_subset([sizes[own] for own in waiting], edge - position)
+        for own in (waiting[place] for place in sorted(chosen)):
+            moved[own], position = position, position + sizes[own]
+        waiting = [own for place, own in enumerate(waiting) if place not in chosen]
+    return moved
+
+
+def _before(window: WindowSpec, column: str) -> Column:
+    return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+
+
+def _hash_ranges(placed: DataFrame, plan: MixPlan) -> DataFrame:
+    """Per pattern and range of tickets: the tokens and documents before it, and the claims."""
+    in_order = Window.partitionBy("pattern").orderBy("range")
+    totals = placed.groupBy("pattern", "range").agg(
+        F.sum("size").alias("tokens"), F.sum("is_filled").alias("documents")
+    )
+    return totals.select(
+        "pattern",
+        "range",
+        _before(in_order, "tokens").alias("start"),
+        _before(in_order, "documents").alias("number"),
+        F.sum("documents").over(Window.partitionBy("pattern")).alias("documents"),
+    ).join(_claims(placed.sparkSession, plan), "pattern", "left")
+
+
+def _on_tape(placed: DataFrame, hash_ranges: DataFrame) -> DataFrame:
+    """Add each document's ``start`` and ``number`` on its pattern's tape, and the tape's claims."""
+    in_range = Window.partitionBy("pattern", "range").orderBy("ticket", "size")
+    return placed.join(hash_ranges, ["pattern", "range"]).withColumns(
+        {
+            "start": F.col("start") + _before(in_range, "size"),
+            "number": F.col("number") + _before(in_range, "is_filled"),
+        }
+    )
+
+
+def _moves(tape: DataFrame) -> DataFrame:
+    """Rows (``pattern``, ``start``, ``moved``) for the documents around the end of every claim."""
+    group = F.expr(f"least(number div {_NEIGHBOURS}, documents div {_NEIGHBOURS} - 1)")
+    inside = F.filter(
+        F.transform("claims", lambda claim: claim["end"] % F.col("lap")),
+        lambda edge: (F.col("start") <= edge) & (edge < F.col("start") + F.col("size")),
+    )
+    tape = tape.where("size > 0 AND lap > 0").withColumns({"group": group, "edges": inside})
+    tape = settle(tape.select("pattern", "group", "start", "size", "edges"))
+    near_edge = tape.join(tape.where(F.array_max("edges") > 0), ["pattern", "group"], "left_semi")
+    groups = near_edge.groupBy("pattern", "group").agg(
+        F.sort_array(F.collect_list(F.struct("start", "size"))).alias("members"),
+        F.flatten(F.collect_list("edges")).alias("edges"),
+    )
+
+    @F.arrow_udf("array<bigint>")
+    def rearranged(*columns: pa.Array) -> pa.Array:
+        rows = map(_rearranged, *(column.to_pylist() for column in columns))
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    moved = F.arrays_zip("members.start", rearranged("members.start", "members.size", "edges"))
+    return settle(groups.select("pattern", F.inline(moved).alias("start", "moved")))
+
+
 def select_documents(
     docs: DataFrame,
     plan: MixPlan,
@@ -187,8 +275,9 @@ def select_documents(
 
     A pattern's documents lie on a circular tape, ordered by a seeded hash of ``keys``. Each source
     takes its stretch of the tape, and with it every document whose middle is inside. Documents
-    stay whole, so a flow is met to within one document, and the uses of a pattern's documents
-    differ by one at most. Positions are summed per hash range, which splits a large source.
+    stay whole, but those around the end of a stretch trade places so as to fill it as exactly as
+    they can. The uses of a pattern's documents differ by one at most. Positions are summed per hash
+    range, which splits a large source.
 
     A null name is a source like any other. Rows without sources, or with a null, zero or negative
     size, are never drawn. Repeated rows count separately; rows that agree in ``keys`` (nulls too)
@@ -198,19 +287,13 @@ def select_documents(
     bits = (4 * shuffle_width(docs)).bit_length()
     placed = docs.select(
         F.struct("*").alias("row"), *_pattern_and_size(sources, size), ticket.alias("ticket")
-    ).withColumn("range", F.shiftright("ticket", 64 - bits))
-
-    def before(window: Window, column: str) -> Column:
-        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
-
-    hash_ranges = (
-        placed.groupBy("pattern", "range")
-        .agg(F.sum("size").alias("tokens"))
-        .withColumn("offset", before(Window.partitionBy("pattern").orderBy("range"), "tokens"))
-        .join(_claims(docs.sparkSession, plan), "pattern", "left")
+    ).withColumns(
+        {"range": F.shiftright("ticket", 64 - bits), "is_filled": (F.col("size") > 0).cast("int")}
     )
-    in_range = Window.partitionBy("pattern", "range").orderBy("ticket", "size")
-    middle = F.col("offset") + before(in_range, "size") + F.shiftright("size", 1)
+    sizes = settle(placed.drop("row"))
+    hash_ranges = settle(_hash_ranges(sizes, plan))
+    moves = _moves(_on_tape(sizes, hash_ranges))
+    middle = F.coalesce("moved", "start") + F.shiftright("size", 1)
 
     def passes_until(position: Column) -> Column:
         return F.call_function("div", position - F.col("middle") + F.col("lap") - 1, F.col("lap"))
@@ -223,7 +306,8 @@ def select_documents(
     draws = F.when(on_tape, F.flatten(F.transform("claims", uses))).otherwise(F.array())
     outcome = F.struct(draws.alias("draws"), (F.array_size(draws) * F.col("size")).alias("taken"))
     name = unused_name(docs, "outcome")
-    drawn = placed.join(hash_ranges, ["pattern", "range"]).withColumn("middle", middle)
+    drawn = join_lookup(_on_tape(placed, hash_ranges), moves, ["pattern", "start"], "left")
+    drawn = drawn.withColumn("middle", middle)
     return with_fields(drawn.select("row.*", outcome.alias(name)), F.col(name)).drop(name)
 
 
