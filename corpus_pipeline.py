@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storecast.llm import mixing, queries
 from storecast.llm.decontamination import find_benchmark_text
+from storecast.llm.frames import identified_texts, settle
 from storecast.llm.line_dedup import remove_repeated_chunks
 from storecast.llm.near_duplicates import drop_near_duplicates
 from storecast.llm.toxicity import train_toxicity
@@ -37,7 +38,8 @@ def _unwrapped(wrapped: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's labelled ones, finds toxic.
 
-    Each row is judged by its own text, and null counts as empty. Without labels, all rows stay.
+    Each row is judged by its own whole text, a very long one slice by slice, and null counts as
+    empty. A score right on the threshold is toxic. Without labels, all rows stay.
     """
     labelled = queries.read(spark, sf_dir, "documents")
     model = train_toxicity(labelled, queries.training_labels(spark, sf_dir))
@@ -49,7 +51,7 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Cut the later copies of repeated chunks of lines, and renew ``n_chars`` where text went.
 
     A document goes if nothing is left of it. One that was null or empty before stays, as do rows
-    with a null id. Repeated rows get equal results.
+    with a null id. Very long texts are chunked whole, and repeated rows get equal results.
     """
     cleaned = remove_repeated_chunks(_wrapped(docs))
     was_cut = F.col("n_removed_chunks") > 0
@@ -60,18 +62,33 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return _unwrapped(left)
 
 
+def _uncut_versions(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The original text of each document that has lost some of its lines, and has words left."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = identified_texts(docs).where(F.col("text").rlike(r"\S"))
+    left = left.select("doc_id", F.octet_length("text").alias("size"), lines.alias("lines"))
+    longer = identified_texts(originals).join(left, "doc_id").where("size < octet_length(text)")
+    has_every_line = F.size(F.array_except("lines", lines)) == 0
+    return settle(longer.where(has_every_line).select("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of near copies: 5-word shingles, a Jaccard of 0.8 or more.
 
-    Texts without words and rows with a null id are in no group and stay. A repeated id stays once.
+    Cutting repeated lines leaves of a near copy just the lines that differ. So documents that were
+    cut are compared both as they are now and as the folder has them, very long ones whole too.
+
+    Texts without words and rows with a null id are in no group and stay. A repeated id stays once:
+    its row with the greatest text, and of those the one that is greatest when written as JSON.
     """
-    return drop_near_duplicates(docs)
+    versions = _uncut_versions(docs, queries.read(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, versions=versions)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item, or a shorter item.
 
-    Each row is judged by its own text. Null and empty texts stay.
+    Each row is judged by its own text, whole however long it is. Null and empty texts stay.
     """
     marked = find_benchmark_text(_wrapped(docs), queries.read(spark, sf_dir, "benchmark"))
     return _unwrapped(marked.where(~F.col("contaminated")))
@@ -81,7 +98,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The standard mix: a row for each use of a document, with its ``epoch`` and ``drawn_for``.
 
     These two replace columns of the same name. Null is a source of its own, texts without words
-    are never drawn, and repeated rows count separately.
+    are never drawn, very long ones are drawn whole or not at all, and repeated rows count apart.
     """
     rows = docs.drop("epoch", "drawn_for").select("source", F.struct("*").alias("row"))
     size = mixing.word_count("row.text")

@@ -179,8 +179,9 @@ def _hopeful(involved: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     counts = held.select("component", F.lit(1).alias("count"))
     counts = counts.union(private.dropna().select("of", F.lit(-1)))
     shareable = lookup(counts.groupBy("component").agg(F.sum("count").alias("shareable")))
-    most = F.least("shareable", "n_shingles")
-    can_link = settings.is_enough(most, F.col("n_shingles") + F.greatest("smallest", most))
+    most = F.least("shareable", "largest")
+    sizes = F.greatest("n_shingles", most) + F.greatest("smallest", most)
+    can_link = settings.is_enough(most, sizes)
     return involved.join(shareable, "component").where(can_link)
 
 
@@ -215,7 +216,12 @@ def _similar_links(
 ) -> DataFrame:
     """Verified links that connect the same documents as all similar candidates would."""
     members = _shared_buckets(sketches)
-    sizes = sketches.select("doc_id", "n_shingles", "load")
+    # A document can have several texts, with sets from n_shingles up to the largest size.
+    sizes = sketches.groupBy("doc_id").agg(
+        F.min("n_shingles").alias("n_shingles"),
+        F.max("n_shingles").alias("largest"),
+        F.sum("load").alias("load"),
+    )
     pooled = settle(_pools(members, settings).join(sizes, "doc_id"))
     candidates = settle(_in_blocks(pooled).drop("blocks").join(texts, "doc_id").distinct())
     first = connected_components(_links(_first_tiles(candidates), settings))
@@ -273,15 +279,23 @@ def duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()
+    docs: DataFrame,
+    settings: NearDuplicateSettings = NearDuplicateSettings(),
+    versions: DataFrame | None = None,
 ) -> DataFrame:
     """Keep one row of each group, that with the smallest id, with all its columns unchanged.
 
-    Of rows that share an id, the one with the greatest text stays. Rows with a null id all stay.
+    ``versions`` can give further texts of these documents, such as those before an earlier cut,
+    which then link them too. Rows with a null id all stay. Of rows that share an id, the one with
+    the greatest text stays, and of those the one that is greatest when written as JSON.
     """
-    dropped = duplicate_groups(docs, settings).where(~F.col("kept")).select("doc_id")
+    texts = identified_texts(docs)
+    if versions is not None:
+        texts = texts.union(identified_texts(versions))
+    dropped = duplicate_groups(texts, settings).where(~F.col("kept")).select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     named = rows.where(F.col("doc_id").isNotNull()).join(dropped, "doc_id", "left_anti")
-    by_text = Window.partitionBy("doc_id").orderBy(F.col("row.text").desc())
+    other_columns = F.to_json(F.col("row").dropFields("text"))
+    by_text = Window.partitionBy("doc_id").orderBy(F.col("row.text").desc(), other_columns.desc())
     single = named.withColumn("place", F.row_number().over(by_text)).where("place = 1")
     return single.select("row.*").union(docs.where(F.col("doc_id").isNull()))

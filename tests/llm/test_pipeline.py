@@ -3,8 +3,10 @@
 import random
 
 import corpus_pipeline
+from storecast.llm.near_duplicates import drop_near_duplicates
 from storecast.operators.frames import literal_table
-from tests.llm.corpus import by_id, edited, prose
+from storecast.sources.tables import write_table
+from tests.llm.corpus import by_id, documents, edited, invented_words, prose
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -42,3 +44,25 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
 
     assert all(row[:5] == unseen[row.doc_id] and row.epoch < 2 for row in mix)
     assert abs(words(mix) - 1.5 * words(unseen.values())) < 300
+
+
+def test_near_copies_go_although_their_unchanged_lines_were_cut_first(spark, tmp_path):
+    """One word in a hundred is edited, so most chunks of a copy's lines repeat the original's."""
+    chance, texts = random.Random(6), {}
+    for number in range(200):
+        words = invented_words(chance, 400)
+        for doc_id, own in ((number, words), (1000 + number, edited(chance, words, 4))):
+            texts[doc_id] = "\n".join(" ".join(own[at : at + 20]) for at in range(0, 400, 20))
+    docs, folder = documents(spark, texts), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    cut = write_table(corpus_pipeline.cut_repeated_lines(spark, docs, folder), f"{folder}/cut")
+    unrelated = documents(spark, {1007: "another text under the id of a copy"})
+    given = cut.where("doc_id != 1007").union(unrelated)
+    kept = by_id(corpus_pipeline.keep_one_of_each_group(spark, given, folder))
+    assert kept.keys() == {*range(200), 1007}
+
+
+def test_of_rows_with_the_same_id_and_text_the_same_one_always_stays(spark):
+    rows = [(1, "same", lang, "web", 4) for lang in ("de", "fr", "en")]
+    for order in (rows, rows[::-1]):
+        assert drop_near_duplicates(literal_table(spark, order, DOCUMENTS)).collect() == [rows[1]]
