@@ -1,7 +1,11 @@
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from xxhash import xxh3_64_intdigest
 
 from storecast.llm import line_dedup
 from storecast.llm.line_dedup import chunk_lines, remove_repeated_chunks
@@ -9,7 +13,25 @@ from tests.llm.corpus import by_id, documents, prose
 
 
 def chunks_of(lines):
-    return [tuple(lines[a:b]) for a, b in chunk_lines([line.encode() for line in lines])]
+    """The chunks by their definition, with every window hashed afresh. The library must agree."""
+    filled = [number for number, line in enumerate(lines) if line.strip()]
+    hashes = [0, *(xxh3_64_intdigest(lines[number].encode()) for number in filled)]
+    heights = [(before * 2**32 + own) % 2**64 for before, own in pairwise(hashes)]
+    spans = [[]] if len(filled) > 1 else []
+    for place, number in enumerate(filled if spans else ()):
+        spans[-1].append(number)
+        has_room = len(spans[-1]) >= 2 and len(filled) - place > 2
+        if has_room and heights[place] == min(heights[place - 1 : place + 2]):
+            spans.append([])
+    spans = [(span[0], span[-1] + 1) for span in spans]
+    assert chunk_lines([line.encode() for line in lines]) == spans
+    return [tuple(lines[first:end]) for first, end in spans]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.sampled_from(["", " ", "a", "b", "c", "d e"]), max_size=40))
+def test_boundaries_follow_their_definition_through_ties_and_blank_lines(lines):
+    assert all(sum(bool(line.strip()) for line in chunk) >= 2 for chunk in chunks_of(lines))
 
 
 def test_chunks_cover_all_lines_and_an_insertion_moves_only_nearby_boundaries():

@@ -13,7 +13,9 @@ from storecast.llm.decontamination import find_benchmark_text
 from storecast.llm.line_dedup import remove_repeated_chunks
 from storecast.llm.near_duplicates import duplicate_groups
 from storecast.llm.passage_dedup import remove_repeated_passages
+from storecast.llm.periodic_runs import collapse_runs
 from storecast.llm.quality import train_quality
+from storecast.llm.quality_rules import Cascade
 from storecast.llm.token_counts import count_tokens
 from storecast.llm.toxicity import train_toxicity
 from storecast.llm.training import TrainingSettings
@@ -38,7 +40,7 @@ ROWS = [
 ]
 CLASHING = (
     "fields found row hits outcome label size count pattern ticket range key_0 digest pool root "
-    "score n_words n_tokens n_hit n_removed_chunks draws taken kept contaminated epoch"
+    "score n_words n_tokens n_hit n_removed_chunks draws taken kept contaminated epoch runs"
 ).split() + ["dotted.name"]
 
 
@@ -53,6 +55,10 @@ def mixed(docs):
     return mixing.select_documents(docs, plan, *columns)
 
 
+def ruled(docs):
+    return Cascade.plan(docs).apply(docs)
+
+
 def decontaminated(docs):
     benchmark = literal_table(docs.sparkSession, [(1, SHORT)], "item_id bigint, text string")
     return find_benchmark_text(docs, benchmark)
@@ -77,6 +83,8 @@ def empty(odd, tmp_path_factory):
         (remove_repeated_chunks, "n_removed_chunks", [0, 0, 0, 0, 0, 1, 1, 0, 0, 0, 0]),
         (remove_repeated_passages, "n_removed_words", [0, 0, 0, 0, 0, 60, 60, 0, 0, 0, 0]),
         (decontaminated, "n_hit", [0, 0, 0, 0, 60, 60, 60, 0, 0, 60, 0]),
+        (collapse_runs, "n_dropped_words", [0, 0, 0, 29_999, 0, 0, 0, 0, 0, 0, 0]),
+        (ruled, "kept", [0, 0, 0, 0, 1, 1, 1, 0, 0, 1, 0]),
         (mixed, "taken", [0, 0, 0, 0, 0, 120, 120, 4, 8, 120, 0]),
     ],
 )
