@@ -10,12 +10,18 @@ import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.dates import month_period
 from storecast.functions.numeric import total
-from storecast.models.levels import LEVELS_SCHEMA, LevelIndex, each_category, indicator_name
+from storecast.models.levels import (
+    LEVELS_SCHEMA,
+    MISSING_CATEGORY,
+    LevelIndex,
+    each_category,
+    indicator_name,
+)
 from storecast.operators.features import (
     CATEGORICAL_FEATURES,
     NUMERIC_FEATURES,
@@ -24,7 +30,7 @@ from storecast.operators.features import (
 )
 from storecast.operators.frames import labelled_copies, literal_table, stack
 from storecast.operators.subtotals import subtotal_with_stores
-from storecast.runtime import checkpoint, run_together
+from storecast.runtime import run_together
 from storecast.sources import files
 
 LABEL = "sales"
@@ -95,16 +101,24 @@ def indicator_layout(history: DataFrame, horizon: DataFrame, stores: DataFrame)
         rows = F.when(F.col("dataset") == dataset, F.col("row_count"))
         return total(rows).alias(f"{dataset}_rows")
 
-    level = ["feature", "category"]
-    seen = counts.select("dataset", "row_count", each_category()).groupBy(level)
-    seen = checkpoint(seen.agg(rows_in("history"), rows_in("horizon")))
-    learned = LevelIndex.of(seen.where(F.col("history_rows") > 0).select(level))
-    return seen.join(learned.table, level, "left").select(
-        *level,
-        indicator_name(),
-        (F.col("position") + 1).alias("indicator_position"),
-        "history_rows",
-        "horizon_rows",
+    feature, category, learned = F.col("feature"), F.col("category"), F.col("history_rows") > 0
+    in_layout_order = Window.partitionBy(learned).orderBy(
+        F.array_position(F.lit(list(CATEGORICAL_FEATURES)), feature),
+        category == MISSING_CATEGORY,
+        category,
+    )
+    return (
+        counts.select("dataset", "row_count", each_category())
+        .groupBy(feature, category)
+        .agg(rows_in("history"), rows_in("horizon"))
+        .select(
+            feature,
+            category,
+            indicator_name(),
+            F.when(learned, F.row_number().over(in_layout_order)).alias("indicator_position"),
+            "history_rows",
+            "horizon_rows",
+        )
     )
 
 

@@ -67,13 +67,9 @@ class LevelIndex:
 
     @classmethod
     def fit(cls, features: FeatureSet) -> LevelIndex:
-        """Index the categories that occur in the subtotals of training rows."""
+        """Number the categories in the subtotals of training rows, a sorted range per task."""
         of_stores = features.per_store.select(each_category(STORE_FEATURES))
-        return cls.of(of_stores.union(features.per_day.select(each_category(DAY_FEATURES))))
-
-    @classmethod
-    def of(cls, levels: DataFrame) -> LevelIndex:
-        """Number rows (``feature``, ``category``). Each task numbers one range of them."""
+        levels = of_stores.union(features.per_day.select(each_category(DAY_FEATURES)))
         feature_no = F.array_position(F.lit(list(CATEGORICAL_FEATURES)), F.col("feature"))
         ordered = levels.distinct().orderBy(
             feature_no, F.col("category") == MISSING_CATEGORY, "category"

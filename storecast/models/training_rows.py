@@ -29,6 +29,8 @@ _COLUMNS = [name for name in HISTORY.names if name != "customers"]
 _BUCKETS = 4096
 # Copies that would fill more than one such part of a partition are dealt in runs of that size.
 _RUNS_PER_PARTITION = 4
+# Fewer copies than this burden no task, and are not worth another scan.
+_SHORTEST_RUN = 1000
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ def lay_out(history: DataFrame, stores: DataFrame, layout: Layout) -> DataFrame:
     census = _Census.of(history)
     rows = sum(census.per_bucket)
     partitions = layout.partitions + rows // layout.rows_per_partition
-    run_length = rows // (_RUNS_PER_PARTITION * partitions) + 1
+    run_length = max(rows // (_RUNS_PER_PARTITION * partitions), _SHORTEST_RUN)
     counted = _with_copies(history, census.crowded(run_length), run_length)
     salted = SaltedJoin.plan(census.per_store, ["store_id"], partitions)
     merged = salted.join(counted, stores, spread=_row_hash() + F.col("run")).drop("run")

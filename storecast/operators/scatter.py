@@ -68,7 +68,8 @@ def _locate(draws: DataFrame, parts: DataFrame) -> DataFrame:
     """Give each draw the ``part`` of its range that holds its rank, and its rank within that."""
     same_range = Window.partitionBy(_RANGE).rowsBetween(Window.unboundedPreceding, 0)
     first_rank = F.sum("part.rows").over(same_range.orderBy("part")) - F.col("part.rows")
-    merged = parts.withColumn("rank", first_rank).unionByName(draws, allowMissingColumns=True)
+    merged = parts.unionByName(draws, allowMissingColumns=True)
+    merged = merged.withColumn("rank", F.coalesce("rank", first_rank))
     # A part has no sample number, and so comes before a draw of its own first rank.
     by_rank = same_range.orderBy("rank", "sample_no")
     start = F.max(F.when(F.col("sample_no").isNull(), F.col("rank"))).over(by_rank)

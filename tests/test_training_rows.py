@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from storecast import schemas
 from storecast.models import training_rows
 from storecast.models.training_rows import Layout, lay_out
+from storecast.runtime import checkpoint
 from tests.samples import frame, series_records
 
 ORDINARY = [row for store in range(60) for row in series_records(range(100), store)]
@@ -14,12 +15,13 @@ REPEATED = series_records([7], 3) * 4001 + series_records([None], 4) * 1500
 
 
 @pytest.fixture
-def laid_out(spark):
+def laid_out(spark, monkeypatch):
+    monkeypatch.setattr(training_rows, "_SHORTEST_RUN", 10)
     stores = frame(spark, [{"store_id": store} for store in range(1, 60)], schemas.STORES)
 
     def run(records, tasks=3, layout=Layout()):
         history = frame(spark, records, schemas.HISTORY).repartition(tasks)
-        return lay_out(training_rows.checkpoint(history), stores, layout)
+        return lay_out(checkpoint(history), stores, layout)
 
     return run
 
