@@ -1,45 +1,56 @@
-"""Compact windows of a token sequence, and the comparison of passages that share them.
+"""Compact windows of token sequences, and the interval join that finds where several agree.
 
 A compact window (Peng, Wang and Deng, 2023) is a node of the Cartesian tree over the tokens' hash
 values. Every subsequence that lies in the node's span and contains its centre has the centre's
-value as min-hash, so a few windows stand for all long subsequences of a text.
+value as min-hash, so a few windows stand for all long subsequences of a text. Each hash function
+gives a tree of its own. Where windows of several trees overlap, and another text has all of their
+min-hashes, a subsequence shares that much of its signature with the other text.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 
 from storecast.llm import arrays
 
-# Keeps rounding from deciding a tie with the threshold.
-_SLACK = 1e-6
+_PLACE_BITS = 32
+
+# A window: its min-hash, the number of its hash function, and its span in the text's tokens.
+WINDOW = np.dtype([("key", "i8"), ("function", "i8"), ("start", "i8"), ("end", "i8")])
+
+
+def _nearest_lower(ranks: np.ndarray, step: int) -> np.ndarray:
+    """For each rank, the place of the next lower one in a direction, by doubling jumps."""
+    nearest = np.clip(np.arange(len(ranks)) + step, 0, len(ranks) - 1)
+    moving = np.arange(len(ranks))
+    while len(moving := moving[ranks[nearest[moving]] > ranks[moving]]):
+        nearest[moving] = nearest[nearest[moving]]
+    return nearest
 
 
 def compact_windows(values: np.ndarray, bounds: np.ndarray, min_length: int) -> np.ndarray:
-    """Rows (start, centre, end) of the tree nodes that span ``min_length`` values or more.
+    """Rows (start, centre, end) of the tree nodes that span ``min_length`` 32-bit values or more.
 
-    The trees of all texts grow together, one level at a time. Of equal values, the leftmost is the
-    ancestor; they are split off in one step, which keeps the trees of repetitive texts shallow.
+    Of equal values, the leftmost is the ancestor. A wide node's centre is the least of some
+    ``min_length`` values, and its span ends at its ancestors, which are wide as well. So the top of
+    all texts' trees is built from such minima alone. Rows come in the order of their centres.
     """
-    found = [np.empty((0, 3), dtype=np.int64)]
-    starts, ends = bounds[:-1], bounds[1:]
-    while (is_wide := ends - starts >= min_length).any():
-        starts, ends = starts[is_wide], ends[is_wide]
-        sizes = ends - starts
-        positions, offsets = arrays.ranges(starts, sizes), arrays.bounds_of(sizes)
-        inside = values[positions]
-        minima = np.minimum.reduceat(inside, offsets[:-1])
-        lowest = np.flatnonzero(inside == np.repeat(minima, sizes))
-        node, centres = np.searchsorted(offsets, lowest, side="right") - 1, positions[lowest]
-        is_first = np.diff(node, prepend=-1) > 0
-        lefts = np.where(is_first, starts[node], np.roll(centres, 1) + 1)
-        found.append(np.column_stack([lefts, centres, ends[node]]))
-        rights = centres[np.roll(is_first, -1)] + 1
-        starts, ends = np.concatenate([lefts, rights]), np.concatenate([centres, ends])
-    windows = np.concatenate(found)
-    return windows[windows[:, 2] - windows[:, 0] >= min_length]
+    least, covered = values.astype(np.int64) << _PLACE_BITS | np.arange(len(values)), 1
+    while step := min(covered, min_length - covered):
+        least, covered = np.minimum(least[step:], least[:-step]), covered + step
+    least = least[arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - min_length + 1, 0))]
+    ranks = least[np.diff(least, prepend=~least[:1]) != 0]
+    centres = ranks & (2**_PLACE_BITS - 1)
+
+    # The edges of the texts act as ancestors of everything.
+    edges = centres.searchsorted(bounds)
+    ranks = np.insert(ranks, edges, np.iinfo(np.int64).min)
+    is_centre = np.insert(np.ones(len(centres), dtype=bool), edges, False)
+    starts = np.insert(centres + 1, edges, bounds)[_nearest_lower(ranks, -1)[is_centre]]
+    ends = np.insert(centres, edges, bounds)[_nearest_lower(ranks, 1)[is_centre]]
+    return np.column_stack([starts, centres, ends])
 
 
 def overlaps(starts: np.ndarray, ends: np.ndarray, times: int) -> np.ndarray:
@@ -49,172 +60,48 @@ def overlaps(starts: np.ndarray, ends: np.ndarray, times: int) -> np.ndarray:
     return arrays.merge_intervals(starts[starts < ends], ends[starts < ends])
 
 
-def _all_differ(values: np.ndarray) -> bool:
-    values = np.sort(values)
-    return bool((values[1:] != values[:-1]).all())
-
-
-def fewest_shared(length: int, threshold: float) -> int:
-    """How many of ``length`` tokens a similar passage has at least."""
-    return math.ceil(threshold * length - _SLACK)
+@dataclass(frozen=True)
+class Signatures:
+    """Min-hashes, under so many ``functions``, of subsequences from ``shortest`` to ``longest``.
 
-
-def dense_spans(flags: np.ndarray, length: int, share: float, gap: int) -> np.ndarray:
-    """Rows (start, end) of the union of all spans of ``length`` or more with a ``share`` flagged.
-
-    A span begins and ends with a flag, and never lacks more than ``gap`` in a row.
+    ``phrase`` tokens are hashed together, so that a few common words link no texts.
     """
-    found = [np.empty((0, 2), dtype=np.int64)]
-    for low, high in arrays.merge_intervals(*arrays.true_stretches(flags), gap).tolist():
-        if high - low >= length:
-            at = low + np.flatnonzero(flags[low:high])
-            surplus = np.arange(len(at)) - share * at
-            best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - share + _SLACK
-            ends = at[np.searchsorted(-best_ahead, -surplus, side="right") - 1] + 1
-            is_long = ends - at >= length
-            found.append(arrays.merge_intervals(at[is_long], ends[is_long]))
-    return np.concatenate(found)
-
-
-def _previous(values: np.ndarray) -> np.ndarray:
-    """Where each value last stood before; -1 for its first place."""
-    order = np.argsort(values, kind="stable")
-    again = values[order[1:]] == values[order[:-1]]
-    previous = np.full(len(values), -1)
-    previous[order[1:][again]] = order[:-1][again]
-    return previous
-
-
-def occurrences(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """How often each value stands ``among`` the others."""
-    among = np.sort(among)
-    return among.searchsorted(values, side="right") - among.searchsorted(values)
-
-
-def _heads(previous: np.ndarray, length: int) -> np.ndarray:
-    """How far each start of ``length`` values or more can move back without changing their set."""
-    heads = np.arange(len(previous))
-    heads[previous[(previous >= 0) & (heads - previous <= length)] + 1] = 0
-    return np.maximum.accumulate(heads)
-
-
-class _Source:
-    """A token sequence, indexed for the search for counterparts of ``fewest`` tokens or more."""
-
-    def __init__(self, tokens: np.ndarray, fewest: int) -> None:
-        self.tokens, self.fewest, self.previous = tokens, fewest, _previous(tokens)
-        self.heads = _heads(self.previous, fewest)
-        self.values, self.ids = np.unique(tokens, return_inverse=True)
-        at = np.arange(len(tokens))
-        counted_from = np.maximum(self.previous, at - fewest) + 1
-        self.least_sizes = np.bincount(counted_from, minlength=len(at)).cumsum() - at
-
-    def longest_similar(
-        self, own: np.ndarray, is_new: np.ndarray, openers: int, shortest: int, threshold: float
-    ) -> int:
-        """The size of the longest prefix, of ``shortest`` or more, that has a counterpart here.
-
-        ``own`` has numbers in ``values``, and -1 for other tokens. The counterpart begins with one
-        of its first ``openers`` tokens or, if parts were moved, with a later one.
+
+    functions: int
+    phrase: int
+    shortest: int
+    longest: int
+
+    def windows(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows of each text under all functions, and the bounds of each text's windows."""
+        sizes = np.maximum(np.diff(bounds) - self.phrase + 1, 0)
+        phrases = arrays.run_hashes(tokens.astype(np.uint64), self.phrase)
+        phrases, bounds = phrases[arrays.ranges(bounds[:-1], sizes)], arrays.bounds_of(sizes)
+        found, owners = [], []
+        for function, seed in enumerate(arrays.mix(np.arange(self.functions, dtype=np.uint64))):
+            hashes = arrays.mix(phrases ^ seed).view(np.int64)
+            nodes = compact_windows(hashes >> _PLACE_BITS, bounds, self.shortest - self.phrase + 1)
+            starts, centres, ends = nodes.T
+            owners.append(arrays.owners_of(centres.searchsorted(bounds)))
+            own, origins = np.empty(len(nodes), WINDOW), bounds[owners[-1]]
+            own["key"], own["function"] = arrays.mix(hashes[centres].view(np.uint64)), function
+            own["start"] = np.maximum(starts, centres + self.phrase - self.longest) - origins
+            own["end"] = np.minimum(ends + self.phrase - 1, centres + self.longest) - origins
+            found.append(own)
+        owners = np.concatenate(owners)
+        by_text = np.concatenate(found).take(np.argsort(owners, kind="stable"))
+        return by_text, arrays.bounds_of(np.bincount(owners, minlength=len(sizes)))
+
+    def agreeing(self, windows: np.ndarray, groups: np.ndarray, votes: int) -> np.ndarray:
+        """Rows (group, start, end): where a group's windows of ``votes`` functions overlap.
+
+        Groups are laid end to end on one axis, so that a single sweep joins the intervals of all.
         """
-        fewest, best, sizes = self.fewest, shortest - 1, is_new.cumsum()
-        is_wanted, opens = np.zeros((2, len(self.values) + 1), dtype=bool)
-        is_wanted[own], opens[own[:openers]] = True, True
-        anywhere = self._places(own, 0)
-        moved = np.minimum.accumulate(anywhere[anywhere >= 0])
-        is_low = np.zeros(len(self.ids), dtype=bool)
-        is_low[self.heads[moved]] = is_low[self.heads[opens[self.ids]]] = True
-        is_low &= threshold * self.least_sizes <= is_wanted[:-1].sum() + _SLACK
-        for low in np.flatnonzero(is_low).tolist():
-            if best == len(own) or len(self.ids) - low < fewest:
-                break
-            places, is_first = self._places(own, low), self.previous[low:] < low
-            held, other_sizes = (is_new & (places >= 0)).cumsum(), is_first.cumsum()
-            offered = (is_first & is_wanted[self.ids[low:]]).cumsum()
-            for lasts in (np.maximum.accumulate(places), places):
-                lasts = np.maximum(lasts, fewest - 1)
-                needed = threshold * (sizes + other_sizes[lasts]) / (1 + threshold) - _SLACK
-                could = (np.minimum(held, offered[lasts]) >= needed) & (places >= 0)
-                for last in best + np.flatnonzero(could[best:])[::-1]:
-                    met = places[: last + 1][is_new[: last + 1]]
-                    if np.count_nonzero((met >= 0) & (met <= lasts[last])) >= needed[last]:
-                        best = last + 1
-                        break
-        return best if best >= shortest else 0
-
-    def _places(self, own: np.ndarray, low: int) -> np.ndarray:
-        """How far after ``low`` each token first stands; -1 if nowhere."""
-        firsts, places = np.flatnonzero(self.previous[low:] < low), np.full(len(self.ids) + 1, -1)
-        places[self.ids[low + firsts]] = firsts
-        return places[own]
-
-
-def _flag_by_sets(
-    own: np.ndarray, source: _Source, length: int, threshold: float, flags: np.ndarray
-) -> None:
-    """Flag the similar passages of texts whose tokens may repeat or come in another order."""
-    holders, previous = occurrences(own, source.tokens), _previous(own)
-    held, heads = holders > 0, _heads(previous, length)
-    ids = np.where(held, source.values.searchsorted(own), -1)
-    # Where both texts have the same token before, a passage may as well begin there.
-    continued = occurrences(arrays.run_hashes(own, 2), arrays.run_hashes(source.tokens, 2))
-    (at,) = held.nonzero()
-    for start in np.unique(at[at.searchsorted(heads[holders > np.append(0, continued)])]).tolist():
-        if len(own) - start < length or flags[start:].all():
-            break
-        shortest, is_new = max(length, flags[start:].argmin() + 1), previous[start:] < start
-        could = (is_new & held[start:]).cumsum() + _SLACK >= threshold * is_new.cumsum()
-        longest = np.flatnonzero(could & held[start:])[-1] + 1
-        if longest >= shortest:
-            openers = heads.searchsorted(heads[start], side="right") - start
-            size = source.longest_similar(
-                ids[start : start + longest], is_new[:longest], openers, shortest, threshold
-            )
-            flags[start : start + size] = True
-
-
-def _flag_by_counts(
-    at: np.ndarray, places: np.ndarray, length: int, threshold: float, flags: np.ndarray
-) -> None:
-    """The same for texts without repeats, whose tokens ``at`` stand at ascending ``places``."""
-    (breaks,) = ((at[1:] - at[:-1] > 1) | (places[1:] - places[:-1] > 1)).nonzero()
-    firsts = np.append(0, breaks + 1)
-    # From the first to the last token of a similar passage, this falls by 1 - threshold at most.
-    surplus = (1 + threshold) * np.arange(len(at)) - threshold * (at + places)
-    best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - threshold + _SLACK
-    ends = at[np.searchsorted(-best_ahead, -surplus[firsts], side="right") - 1] + 1
-    for start, end in zip(at[firsts].tolist(), ends.tolist()):
-        if end - start >= length:
-            flags[start:end] = True
-
-
-def similar_passages(
-    tokens: np.ndarray, other: np.ndarray, length: int, threshold: float, known: np.ndarray
-) -> np.ndarray:
-    """Flag, beside those ``known``, the tokens in passages that are like some part of ``other``.
-
-    A passage has ``length`` tokens or more, begins and ends with tokens that both texts have, and
-    never bridges half a passage of new text. Its set of tokens has a Jaccard of ``threshold`` to
-    that of its counterpart, so it does not matter how far insertions and deletions shift them.
-    """
-    order, found, source = other.argsort(), known.copy(), None
-    ranked = other[order]
-    ranks = ranked.searchsorted(tokens) % len(other)
-    is_held, is_twice = ranked[ranks] == tokens, ranked[(ranks + 1) % len(other)] == tokens
-    for low, high in dense_spans(is_held, length, threshold, (length - 1) // 2).tolist():
-        own, flags, at = tokens[low:high], found[low:high], np.flatnonzero(is_held[low:high])
-        if flags.all():
-            continue
-        places = order[ranks[low + at]]
-        in_order = not is_twice[low:high].any() and (places[1:] > places[:-1]).all()
-        if in_order and _all_differ(own) and _all_differ(other[places[0] : places[-1]]):
-            _flag_by_counts(at, places, length, threshold, flags)
-        elif own.tobytes() in other.tobytes():
-            flags[:] = True
-        else:
-            runs = occurrences(arrays.run_hashes(own, length), arrays.run_hashes(other, length))
-            for start, end in zip(*arrays.true_stretches(runs > 0)):
-                flags[start : end + length - 1] = True
-            source = source or _Source(other, fewest_shared(length, threshold))
-            _flag_by_sets(own, source, length, threshold, flags)
-    return found
+        width = windows["end"].max(initial=0) + 1
+        lanes = (groups * self.functions + windows["function"]) * width
+        # A function has one vote, however many of its windows are nested at a place.
+        spans = arrays.merge_intervals(lanes + windows["start"], lanes + windows["end"])
+        spans = spans % width + spans // (width * self.functions) * width
+        met = overlaps(*spans.T, votes)
+        met = met[met[:, 1] - met[:, 0] >= self.shortest]
+        return np.column_stack([met[:, 0] // width, met % width])

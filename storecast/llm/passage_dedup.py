@@ -1,41 +1,28 @@
 """Cutting passages that an earlier document already has, word for word or nearly.
 
-1. Two similar passages have a run of shingles in common, and so the min-hash of a compact window.
-   Only the *regions* around min-hashes that several documents have go on.
-2. Their shingles are counted. A *suspect* is a stretch with enough shingles that earlier documents
-   have, a *source* one with enough that occur twice. Equal ones collapse into one *variant*.
-3. A suspect is compared with the earliest source of each of its min-hashes, which settles copies.
-4. One that is not wholly cut by then meets all earlier sources with which it shares a min-hash, in
-   tiles of bounded size. Only this step can cost the square of the number of variants.
+Equal texts are settled by their digests. The others are narrowed down by their compact windows
+(``passage_stretches``), and what is left is matched with its earlier sources (``passage_search``).
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.llm import arrays, compact_windows
-from storecast.llm.frames import identified_texts, lookup, settle, shuffle_width, with_findings
+from storecast.llm import arrays
+from storecast.llm.frames import identified_texts, lookup, settle, with_findings
+from storecast.llm.passage_search import find_cuts
+from storecast.llm.passage_settings import PassageSettings
+from storecast.llm.passage_stretches import find_stretches
 
-# Each side of a tile has about this many variants or bytes of tokens, at most.
-_BLOCK_VARIANTS = 256
-_BLOCK_BYTES = 1024**2
+# The end of a cut that takes a whole text.
+_BEYOND_ANY_TEXT = 2**31
 
-_WINDOWS = "doc_id long, key array<long>, centre array<int>"
-_REGIONS = "doc_id long, text_hash long, spans array<long>, tokens array<long>"
-_STRETCHES = (
-    "doc_id long, text_hash long, offset long, is_source boolean, tokens binary, keys array<long>"
-)
-_CUTS = "variant long, source_id long, start long, end long"
 _CLEANED = (
     "text string, n_words long, n_removed_words long, "
     "removed_spans array<struct<start:int, end:int>>, source_ids array<long>"
@@ -49,269 +36,38 @@ _ARROW_CLEANED = pa.struct(
         "source_ids": pa.list_(pa.int64()),
     }
 )
-Batches = Iterable[pa.RecordBatch]
-
-
-@dataclass(frozen=True)
-class PassageSettings:
-    """Passages of ``min_words`` or more repeat if their shingles have a Jaccard of ``threshold``.
-
-    The size of the windows follows from these, so that no such pair is left to chance.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    threshold: float = 0.8
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.min_words and 0 < self.threshold <= 1):
-            raise ValueError("A shingle must fit in a passage, and the threshold lie in (0, 1]")
-
-    @property
-    def length(self) -> int:
-        """The shingles in the shortest passage."""
-        return self.min_words - self.shingle_words + 1
-
-    @property
-    def fewest(self) -> int:
-        """The shingles in its shortest counterpart."""
-        return compact_windows.fewest_shared(self.length, self.threshold)
-
-    @property
-    def edit_cost(self) -> int:
-        """The shared shingles that make up for those across one edit, in both passages."""
-        return int(2 * (self.shingle_words - 1) * self.threshold / max(1 - self.threshold, 1e-9))
-
-    @cached_property
-    def run(self) -> int:
-        """The shingles in a row that similar passages share, however many parts edits leave."""
-        parts = range(1, self.length + 1)
-        return min(math.ceil(max(self.fewest, self.edit_cost * (n - 1)) / n) for n in parts)
 
-    @property
-    def run_share(self) -> float:
-        """The least share of a similar passage that lies in such runs."""
-        return max(self.edit_cost - self.run + 1, 0) / (self.edit_cost + self.shingle_words)
 
-    @property
-    def phrase(self) -> int:
-        """The shingles that are hashed together, so that a common few words link no texts."""
-        return (self.run + 1) // 2
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
 
 
-def _min_hashes(
-    tokens: np.ndarray, bounds: np.ndarray, settings: PassageSettings
-) -> tuple[pa.ListArray, pa.ListArray]:
-    """Per text, the min-hashes of the phrases of all its runs, and where those phrases start."""
-    sizes = np.maximum(np.diff(bounds) - settings.phrase + 1, 0)
-    values = arrays.run_hashes(tokens, settings.phrase)[arrays.ranges(bounds[:-1], sizes)]
-    values, bounds = values.view(np.int64), arrays.bounds_of(sizes)
-    windows = compact_windows.compact_windows(values, bounds, settings.run - settings.phrase + 1)
-    centres = np.sort(windows[:, 1])
-    offsets = np.searchsorted(centres, bounds).astype(np.int32)
-    columns = values[centres], np.int32(centres - bounds[arrays.owners_of(offsets)])
-    return tuple(pa.ListArray.from_arrays(offsets, pa.array(column)) for column in columns)
-
-
-def _windows(settings: PassageSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.small_batches(batches):
-        tokens, bounds = arrays.Words.of(batch["text"]).shingles(settings.shingle_words)
-        columns = [batch["doc_id"], *_min_hashes(tokens, bounds, settings)]
-        yield pa.record_batch(columns, ["doc_id", "key", "centre"])
-
-
-def _shared_windows(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Per document, the ``centres`` of the windows whose min-hash another document has too."""
-    # Stored, the windows would take as much room as the texts, so they are computed twice instead.
-    packed = texts.mapInArrow(partial(_windows, settings), _WINDOWS)
-    windows = packed.select("*", F.posexplode("key").alias("at", "min_hash"))
-    windows = windows.select("min_hash", "doc_id", F.get("centre", "at").alias("centre"))
-    holders = windows.groupBy("min_hash").agg((F.min("doc_id") < F.max("doc_id")).alias("several"))
-    keys = settle(holders.where("several").drop("several"))
-    shared = windows.join(keys.hint("shuffle_hash"), "min_hash").repartition("doc_id")
-    return settle(shared.groupBy("doc_id").agg(F.collect_list("centre").alias("centres")))
-
-
-def _regions(settings: PassageSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Per text, the spans with enough shared windows for a similar passage, and their tokens."""
-    for batch in arrays.small_batches(batches):
-        tokens, bounds = arrays.Words.of(batch["text"]).shingles(settings.shingle_words)
-        spans, kept = [], []
-        for own, centres in zip(np.split(tokens.view(np.int64), bounds[1:-1]), batch["centres"]):
-            at, run = centres.values.to_numpy(), settings.run
-            runs = compact_windows.overlaps(at + settings.phrase - run, at + run, 1)
-            gains = np.full(len(own), -settings.run_share)
-            for start, end in runs.tolist():
-                gains[max(start, 0) : end] += 1
-            sums = np.append(0, gains.cumsum())
-            inside = np.maximum.accumulate(sums[:0:-1])[::-1] >= np.minimum.accumulate(sums[:-1])
-            spans.append(np.column_stack(arrays.true_stretches(inside)).ravel())
-            kept.append(own[inside])
-        lists = [pa.array(column, pa.list_(pa.int64())) for column in (spans, kept)]
-        names = ["doc_id", "text_hash", "spans", "tokens"]
-        yield pa.record_batch([batch["doc_id"], batch["text_hash"], *lists], names)
-
-
-def _stretches_of(text: pa.StructScalar, settings: PassageSettings) -> Iterator[tuple]:
-    """One text's suspects and sources, each with its place in the text."""
-    spans, tokens, private, firsts = (
-        text[name].values.to_numpy() for name in ("spans", "tokens", "private", "firsts")
+def _copies(texts: DataFrame) -> DataFrame:
+    """Rows (``doc_id``, ``text_hash``, ``source_id``) of texts that an earlier document has."""
+    digest = ["text_hash", "second_hash"]
+    digests = settle(texts.withColumn("second_hash", F.xxhash64("text_hash", "text")).drop("text"))
+    firsts = digests.groupBy(digest).agg(
+        F.when(F.min("doc_id") < F.max("doc_id"), F.min("doc_id")).alias("source_id")
     )
-    is_shared = compact_windows.occurrences(tokens, private) == 0
-    if is_shared.sum() < settings.fewest:
-        return
-    is_old = is_shared & (compact_windows.occurrences(tokens, firsts) == 0)
-    places = arrays.ranges(spans[::2], spans[1::2] - spans[::2])
-    ids, gap = (text["doc_id"].as_py(), text["text_hash"].as_py()), (settings.length - 1) // 2
-    roles = (False, is_old, settings.length), (True, is_shared, settings.fewest)
-    for is_source, counts, length in roles:
-        flags = np.zeros(spans[-1], dtype=bool)
-        flags[places] = counts
-        for low, high in spans.reshape(-1, 2).tolist():
-            widest = high if is_source else gap
-            dense = compact_windows.dense_spans(flags[low:high], length, settings.threshold, widest)
-            for start, end in (dense + places.searchsorted(low)).tolist():
-                # A shingle that occurs once matches nothing, so any number of its own will do.
-                blanks = 2 * np.arange(end - start) + is_source
-                stretch = np.where(is_shared[start:end], tokens[start:end], blanks)
-                yield *ids, int(places[start]), is_source, stretch.tobytes()
-
+    later = digests.join(lookup(firsts.dropna()), digest).where("source_id < doc_id")
+    return lookup(later.drop("second_hash"))
 
-def _stretch_rows(settings: PassageSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
-    names = ["doc_id", "text_hash", "offset", "is_source", "tokens", "keys"]
-    for batch in batches:
-        sizes = batch["tokens"].value_lengths().to_numpy()
-        for some in arrays.bounded_slices(sizes, arrays.SLICE_BYTES // 8):
-            texts = batch[some].to_struct_array()
-            if rows := [row for text in texts for row in _stretches_of(text, settings)]:
-                tokens = np.frombuffer(b"".join(row[-1] for row in rows), np.uint64)
-                bounds = arrays.bounds_of([len(row[-1]) // 8 for row in rows])
-                keys, _ = _min_hashes(tokens, bounds, settings)
-                yield pa.record_batch([*map(pa.array, zip(*rows)), keys], names)
 
-
-def _stretches(texts: DataFrame, settings: PassageSettings) -> DataFrame:
-    """All suspects and sources, with the hash of their tokens as ``variant``."""
-    sharing = texts.join(_shared_windows(texts, settings).hint("shuffle_hash"), "doc_id")
-    sharing = sharing.withColumn("text_hash", F.xxhash64("text"))
-    regions = settle(sharing.mapInArrow(partial(_regions, settings), _REGIONS))
-    shingles = regions.select("doc_id", F.explode("tokens").alias("token"))
-    firsts = shingles.groupBy("token").agg(
-        F.min("doc_id").alias("doc_id"), (F.count("*") == 1).alias("once")
-    )
-    firsts = firsts.repartition("doc_id").groupBy("doc_id")
-    firsts = firsts.agg(
-        F.collect_list(F.when(F.col("once"), F.col("token"))).alias("private"),
-        F.collect_list(F.when(~F.col("once"), F.col("token"))).alias("firsts"),
-    )
-    none = F.array().cast("array<long>")
-    marked = regions.join(settle(firsts), "doc_id", "left")
-    marked = marked.withColumns({name: F.coalesce(name, none) for name in ("private", "firsts")})
-    stretches = marked.mapInArrow(partial(_stretch_rows, settings), _STRETCHES)
-    return settle(stretches.withColumn("variant", F.xxhash64("tokens")))
-
-
-def _tile_cuts(suspects: list, sources: list, settings: PassageSettings) -> Iterator[tuple]:
-    """What each source, from the earliest on, adds to the part of a suspect that is ``settled``."""
-    sources = sorted(sources, key=lambda source: (source["first_id"], source["tokens"]))
-    holders = defaultdict(list)
-    for number, source in enumerate(sources):
-        for key in source["keys"]:
-            holders[key].append(number)
-    for suspect in suspects:
-        tokens = np.frombuffer(suspect["tokens"], np.uint64)
-        known = np.zeros(len(tokens), dtype=bool)
-        for start, end in suspect.get("settled") or []:
-            known[start:end] = True
-        for number in sorted(set().union(*(holders.get(key, ()) for key in suspect["keys"]))):
-            source_id = sources[number]["first_id"]
-            if source_id >= suspect["last_id"] or known.all():
-                break
-            other = np.frombuffer(sources[number]["tokens"], np.uint64)
-            found = compact_windows.similar_passages(
-                tokens, other, settings.length, settings.threshold, known
-            )
-            for start, end in zip(*arrays.true_stretches(found & ~known)):
-                yield suspect["variant"], source_id, start, end
-            known = found
-
-
-def _cut_rows(settings: PassageSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tiles = zip(batch["suspects"], batch["sources"])
-        if rows := [row for a, b in tiles for row in _tile_cuts(a.as_py(), b.as_py(), settings)]:
-            columns = [pa.array(column, pa.int64()) for column in zip(*rows)]
-            yield pa.record_batch(columns, ["variant", "source_id", "start", "end"])
-
-
-def _salted(variants: DataFrame, group: str) -> DataFrame:
-    """Add the ``salt`` that splits each group of variants into parts of bounded size."""
-    parts = variants.groupBy(group).agg(F.ceil(F.sum("load")).alias("parts"))
-    placed = variants.join(lookup(parts.where("parts > 1")), group, "left").fillna({"parts": 1})
-    return placed.withColumn("salt", F.pmod("variant", "parts")).drop("parts")
-
-
-def _compare(
-    visits: DataFrame, suspects: DataFrame, sources: DataFrame, settings: PassageSettings
-) -> DataFrame:
-    """The cuts in the suspects by the sources of each ``block`` that they visit."""
-    visits = _salted(settle(visits.select("variant", "load", "block").distinct()), "block")
-    asked = visits.drop("load").join(suspects, "variant").groupBy("block", "salt")
-    asked = asked.agg(F.collect_list(F.struct(*suspects.columns)).alias("suspects"))
-    held = F.collect_list(F.struct("first_id", "tokens", "keys")).alias("sources")
-    tiles = settle(asked).join(settle(sources.groupBy("block").agg(held)), "block")
-    # A tile is much work for its bytes, so the number of tasks must not follow from those.
-    tiles = tiles.repartition(shuffle_width(tiles), "block", "salt")
-    return settle(tiles.mapInArrow(partial(_cut_rows, settings), _CUTS))
-
-
-def _by_key(variants: DataFrame) -> DataFrame:
-    return variants.withColumn("key", F.explode("keys")).drop("keys", "tokens", "settled")
-
-
-def _cuts(stretches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Spans of each suspect ``variant`` that go from its documents after ``source_id``."""
-    variants = stretches.groupBy("is_source", "variant").agg(
-        F.min("doc_id").alias("first_id"),
-        F.max("doc_id").alias("last_id"),
-        F.first("tokens").alias("tokens"),
-        F.array_distinct(F.first("keys")).alias("keys"),
-    )
-    load = F.greatest(F.length("tokens") / _BLOCK_BYTES, F.lit(1 / _BLOCK_VARIANTS))
-    variants = settle(variants.withColumn("load", load))
-    sources, suspects = variants.where("is_source"), variants.where("not is_source")
-    earliest = _by_key(sources).groupBy("key")
-    earliest = earliest.agg(
-        F.min(F.struct("first_id", "variant"))["variant"].alias("block"),
-        F.count("*").alias("holders"),
-    )
-    earliest = settle(earliest)
-    alone = sources.withColumn("block", F.col("variant"))
-    first = _compare(_by_key(suspects).join(earliest, "key"), suspects, alone, settings)
-
-    for_all = first.join(suspects.select("variant", "first_id"), "variant")
-    for_all = for_all.where("source_id < first_id").groupBy("variant")
-    for_all = for_all.agg(F.collect_set(F.array("start", "end")).alias("settled"))
-    is_whole = F.array_contains("settled", F.expr("array(0L, length(tokens) div 8)"))
-    rest = settle(suspects.join(for_all, "variant", "left").where(~is_whole.eqNullSafe(True)))
-    # Sources are pooled by their commonest min-hash, which keeps related ones in few blocks.
-    pool = F.max(F.struct("holders", "block"))["block"].alias("pool")
-    pools = _by_key(sources).join(earliest, "key").groupBy("variant").agg(pool)
-    pooled = _salted(settle(sources.join(pools, "variant")), "pool")
-    pooled = pooled.withColumn("block", F.xxhash64("pool", "salt"))
-    blocks = _by_key(pooled).groupBy("key", "block").agg(F.min("first_id").alias("source_id"))
-    visits = _by_key(rest).join(settle(blocks), "key").where("source_id < last_id")
-    return first.union(_compare(visits, rest, pooled, settings))
-
-
-def _findings(texts: DataFrame, settings: PassageSettings) -> DataFrame:
+def _findings(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     """Per document, its ``repeats``: rows (hash of the text, source, first shingle, end)."""
-    stretches = _stretches(texts, settings)
+    texts = identified_texts(docs).withColumn("text_hash", _text_hash())
+    copies = _copies(texts)
+    distinct = texts.join(copies, ["doc_id", "text_hash"], "left_anti").drop("text_hash")
+    stretches = find_stretches(texts, distinct, settings)
     places = stretches.where("not is_source").select("doc_id", "text_hash", "offset", "variant")
-    cuts = places.join(_cuts(stretches, settings), "variant").where("source_id < doc_id")
-    start, end = (F.col("offset") + F.col(name) for name in ("start", "end"))
-    repeats = F.flatten(F.collect_set(F.array("text_hash", "source_id", start, end)))
-    return settle(cuts.groupBy("doc_id").agg(repeats.alias("repeats")))
+    cuts = places.join(find_cuts(stretches, settings), "variant").where("source_id < doc_id")
+
+    def spans(table: DataFrame, start_and_end: str) -> DataFrame:
+        return table.selectExpr("doc_id", f"array(text_hash, source_id, {start_and_end}) AS cut")
+
+    whole = spans(copies, f"0, {_BEYOND_ANY_TEXT}")
+    found = spans(cuts, "offset + start, offset + end").union(whole)
+    return settle(found.groupBy("doc_id").agg(F.flatten(F.collect_set("cut")).alias("repeats")))
 
 
 def _clean(
@@ -324,7 +80,7 @@ def _clean(
         found = repeats[number].values.to_numpy().reshape(-1, 4)
         # Rows that share an id get the repeats of all its texts.
         _, sources, starts, ends = found[found[:, 0] == hashes[number].as_py()].T
-        spans = arrays.merge_intervals(starts, ends + settings.shingle_words - 1)
+        spans = arrays.merge_intervals(starts, np.minimum(ends + settings.shingle_words - 1, count))
         sources = np.unique(sources).tolist()
         if len(spans) and count >= settings.min_words:
             removed = words.character_spans(number, spans)
@@ -339,19 +95,19 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from ``text`` the passages that a document with a smaller ``doc_id`` has too.
 
-    Words are split at ASCII white space, with A to Z lower-cased. Every word-for-word repeat of
-    ``min_words`` is cut. So is an edited one, whichever earlier version it is close to; if it
-    repeats its own phrases, it needs ``settings.run`` shingles in a row unchanged, as all others
-    have anyway. Repeats within one document stay.
+    Words are split at ASCII white space, with A to Z lower-cased. Every word of a word-for-word
+    repeat of ``min_words`` is cut. So is an edited repeat, whichever earlier version it is close
+    to, until what is left holds no such passage. Where it has many versions, words at the rim of a
+    cut can stay that yet another of them would have taken. Repeats within one document stay.
 
     Adds, or replaces, ``n_words`` (before the cut), ``n_removed_words``, ``removed_spans``
     (zero-based, half-open character ranges of the original) and ``source_ids``, the documents
     that passages were verified against.
 
     Every row and other column stays. Null, empty and short texts are unchanged, and so are rows
-    with a null id, which take no part. Rows that share an id are never compared with each other.
+    with a null id, which take no part. Very long texts are searched whole. Rows that share an id
+    are never compared with each other.
     """
-    findings = _findings(identified_texts(docs), settings)
     clean = arrays.text_function(partial(_clean, settings), _CLEANED)
-    text_hash = F.xxhash64(F.col("text").cast("string"))
+    findings, text_hash = _findings(docs, settings), _text_hash()
     return with_findings(docs, findings, lambda found: clean("text", text_hash, found["repeats"]))

@@ -7,8 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from storecast.llm import compact_windows, passage_dedup, queries
-from storecast.llm.passage_dedup import PassageSettings, remove_repeated_passages
+from storecast.llm import arrays, compact_windows, passage_matching, passage_search, queries
+from storecast.llm.passage_dedup import remove_repeated_passages
+from storecast.llm.passage_settings import PassageSettings
 from tests.llm.corpus import by_id, documents, edited, invented_words, prose, split_words
 
 
@@ -40,6 +41,29 @@ def test_overlaps_are_the_points_that_enough_intervals_cover(intervals, times):
     assert [point for span in found for point in range(*span)] == deep_enough
 
 
+def test_the_interval_join_finds_every_subsequence_that_shares_enough_min_hashes():
+    chance, signatures = np.random.default_rng(1), compact_windows.Signatures(5, 1, 6, 12)
+    seeds = arrays.mix(np.arange(5, dtype=np.uint64))
+
+    def signature(tokens):
+        return set(enumerate(arrays.mix(tokens ^ seeds[:, None]).view(np.int64).min(axis=1)))
+
+    spans = [(at, at + size) for size in range(6, 13) for at in range(41 - size)]
+    joined = 0
+    for stock in [60, 150, 2000] * 10:
+        own, other = chance.integers(stock, size=(2, 40), dtype=np.uint64)
+        windows, (_, middle, _) = signatures.windows(np.append(own, other), np.array([0, 40, 80]))
+        matched = windows[:middle][np.isin(windows["key"][:middle], windows["key"][middle:])]
+        found = signatures.agreeing(matched, np.full(len(matched), 7), votes=3).tolist()
+        own, other = arrays.mix(own), arrays.mix(other)
+        theirs = set().union(*(signature(other[start:end]) for start, end in spans))
+        for start, end in spans:
+            if len(signature(own[start:end]) & theirs) >= 3:
+                assert any(n == 7 and low <= start and end <= high for n, low, high in found)
+        joined += bool(found)
+    assert 10 <= joined <= 22
+
+
 def test_passages_with_repeated_and_moved_tokens_are_held_to_their_sets():
     chance = random.Random(5)
     for stock in [3, 6, 12, 200] * 150:
@@ -55,8 +79,7 @@ def test_passages_with_repeated_and_moved_tokens_are_held_to_their_sets():
                     allowed.update(range(a, b + 1))
                     if (own[a], own[b]) == (other[c], other[d]):
                         required.update(range(a, b + 1))
-        tokens, known = (np.uint64(own), np.uint64(other)), np.zeros(len(own), dtype=bool)
-        found = compact_windows.similar_passages(*tokens, 8, 0.8, known)
+        found = passage_matching.similar_passages(np.uint64(own), np.uint64(other), 8, 0.8)
         assert required <= set(np.flatnonzero(found)) <= allowed, (own, other)
 
 
@@ -128,7 +151,7 @@ def test_short_passages_with_an_inserted_or_deleted_word_are_all_cut(spark):
 
 def test_each_version_in_a_chain_of_edits_is_cut_as_by_brute_force(spark, monkeypatch):
     """A version is close to the one before it, but mostly not to the first."""
-    monkeypatch.setattr(passage_dedup, "_BLOCK_VARIANTS", 2)
+    monkeypatch.setattr(passage_search, "_BLOCK_VARIANTS", 2)
     chance, families = random.Random(4), []
     for places in [(15, 40), (15, 40, 25, 33), (45, 12, 30, 20, 38, 12)] * 20:
         versions = [invented_words(chance, 60)]
@@ -138,6 +161,71 @@ def test_each_version_in_a_chain_of_edits_is_cut_as_by_brute_force(spark, monkey
     assert assert_cuts_equal_brute_force(spark, families) == 240
 
 
+def recall(spark, families):
+    """The shares of the texts and of the words that are cut, of those that brute force cuts."""
+    texts = sum(families, [])
+    expected = [similar_words(text, each[:n]) for each in families for n, text in enumerate(each)]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    found = [removed_words(text, rows[n]) & expected[n] for n, text in enumerate(texts)]
+    assert sum(map(bool, expected)) > 40
+    return [sum(map(count, found)) / sum(map(count, expected)) for count in (bool, len)]
+
+
+def test_texts_of_the_same_few_phrases_in_another_order_are_found(spark, record_property):
+    """Their shingle sets are alike although most have no long run in common."""
+    chance, families = random.Random(6), []
+    while len(families) < 150:
+        stock, size = chance.choice([(2, 6), (3, 4), (3, 6), (3, 8), (2, 9), (3, 12), (4, 2)])
+        phrases = [invented_words(chance, size) for _ in range(stock)]
+        pair = [sum(chance.choices(phrases, k=72 // size), []) for _ in range(2)]
+        one, two = ({tuple(words[at : at + 5]) for at in range(68)} for words in pair)
+        if 5 * len(one & two) >= 4 * len(one | two):
+            families.append(list(map(" ".join, pair)))
+    texts, words = recall(spark, families)
+    record_property("recall", (texts, words))
+    assert texts >= 0.97 and words >= 0.95
+
+
+def versions(chance, count, edits):
+    template = invented_words(chance, 120)
+    return [" ".join(edited(chance, template, chance.choice(edits))) for _ in range(count)]
+
+
+def test_versions_of_a_template_are_found(spark, monkeypatch, record_property):
+    monkeypatch.setattr(passage_search, "_BLOCK_VARIANTS", 4)
+    chance = random.Random(7)
+    texts, words = recall(spark, [versions(chance, 14, edits=[1, 2, 3, 5]) for _ in range(6)])
+    record_property("recall", (texts, words))
+    assert texts == 1 and words >= 0.9
+
+
+def test_twice_the_versions_of_a_template_are_about_twice_the_work(spark, monkeypatch):
+    """Work is counted as visits of a suspect to a block, plus comparisons of two passages."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def count_calls(name):
+        function = getattr(passage_search, name)
+        monkeypatch.setattr(passage_search, name, lambda *given: calls.add(1) or function(*given))
+
+    def work(count):
+        before, texts = calls.value, versions(random.Random(8), count, edits=[2, 3, 5])
+        remove_repeated_passages(documents(spark, texts))
+        return calls.value - before
+
+    count_calls("promising")
+    count_calls("similar_passages")
+    assert 4000 < work(4000) < 2.4 * work(2000)
+
+
+def test_copies_go_whole_and_their_original_is_still_searched(spark):
+    chance = random.Random(9)
+    passage, own = prose(chance, 60), prose(chance, 20)
+    texts = [passage, *[f" {own} {passage}\n"] * 300, own, own]
+    rows = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [rows[n].text for n in (0, 1, 301, 302)] == [passage, f" {own} \n", own, own]
+    assert all((rows[n].text, rows[n].source_ids) == (" \n", [1]) for n in range(2, 301))
+
+
 def test_a_repeat_of_fifty_words_is_cut_and_one_of_forty_nine_is_not(spark):
     chance = random.Random(1)
     passage = invented_words(chance, 50)
