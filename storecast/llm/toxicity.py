@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from storecast.llm import arrays, training
+from storecast.llm.frames import settle
 from storecast.llm.training import TrainingSettings, Weights, load_arrays, save_arrays, sigmoid
 
 NGRAM_LENGTHS = range(4, 8)
@@ -31,7 +32,7 @@ PENALTY = 1.0
 # others happened to accompany it in the labelled texts.
 RIDGE_RATIO = 40
 
-_BUCKETS, _BLOCKS = 2**HASH_BITS, 256
+_BUCKETS, _BLOCKS, _ADDING_TASKS = 2**HASH_BITS, 256, 4
 # The working set starts with this many n-grams, and can double in each pass.
 _FIRST_WORKING_SET = 2048
 # Counting takes some 200 bytes of memory per character, so this many are counted at a time.
@@ -149,7 +150,8 @@ def _bucket_sums(
 ) -> np.ndarray:
     """Per bucket, the texts' damped counts times each of their ``width`` whole ``factors``, summed.
 
-    Every task keeps one vector of a fixed size. Its blocks are added up on the cluster.
+    Every task keeps one vector of a fixed size. Its blocks are added up exactly on the cluster, and
+    fetched a few at a time in single precision.
     """
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,12 +170,12 @@ def _bucket_sums(
             for number, block in zip(batch["block"].to_pylist(), batch["sums"]):
                 totals[number] += np.frombuffer(block.as_py(), np.int64)
         for number, block in totals.items():
-            yield pa.record_batch({"block": [number], "sums": [block.tobytes()]})
+            yield pa.record_batch({"block": [number], "sums": [np.float32(block).tobytes()]})
 
-    schema, sums = "block bigint, sums binary", np.zeros((width, _BUCKETS), dtype=np.int64)
-    blocks = sample.mapInArrow(of_task, schema).repartition("block").mapInArrow(added, schema)
-    for number, block in blocks.collect():
-        sums.reshape(_BLOCKS, -1)[number] = np.frombuffer(block, np.int64)
+    schema, sums = "block bigint, sums binary", np.zeros((width, _BUCKETS), dtype=np.float32)
+    blocks = sample.mapInArrow(of_task, schema).repartition(_ADDING_TASKS, "block")
+    for number, block in settle(blocks.mapInArrow(added, schema)).toLocalIterator():
+        sums.reshape(_BLOCKS, -1)[number] = np.frombuffer(block, np.float32)
     return sums
 
 
@@ -184,12 +186,13 @@ def _ratios_and_evidence(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         is_toxic = batch["label"].to_numpy(zero_copy_only=False)
         return np.stack([is_toxic, ~is_toxic])
 
-    counts = _bucket_sums(sample, classes, width=2)
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    toxic, clean = np.divide(counts, totals, dtype=np.float32)
+    rates = _bucket_sums(sample, classes, width=2)
+    totals = np.maximum(rates.sum(axis=1, keepdims=True, dtype=float), 1)
+    rates /= totals
     # Two imagined occurrences, shared as the classes share the text, keep rare n-grams near 0.
-    imagined = 2 / int(totals.sum())
-    ratios = np.log((toxic + imagined) / (clean + imagined))
+    rates += 2 / totals.sum()
+    toxic, clean = rates
+    ratios = np.log(toxic / clean)
     return ratios, (toxic - clean) * ratios
 
 
@@ -201,7 +204,10 @@ def _slopes(sample: DataFrame, model: ToxicityModel, ratios: np.ndarray) -> np.n
         error = model.probabilities(texts).to_numpy() - is_toxic
         return np.rint(error * _length_factors(texts) / _GRADIENT_UNIT)[np.newaxis]
 
-    return np.abs(_bucket_sums(sample, errors, width=1)[0] * _GRADIENT_UNIT * ratios)
+    (slopes,) = _bucket_sums(sample, errors, width=1)
+    slopes *= ratios
+    slopes *= _GRADIENT_UNIT
+    return np.abs(slopes, out=slopes)
 
 
 def _feature_table(sample: DataFrame, model: ToxicityModel) -> pa.Table:
