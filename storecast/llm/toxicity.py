@@ -30,9 +30,9 @@ LEARNING_RATE = 0.05
 PENALTY = 1.0
 # The L2 penalty is this many times the L1 one. Under L1 alone, an insult would get no weight if
 # others happened to accompany it in the labelled texts.
-RIDGE_RATIO = 40
+RIDGE_RATIO = 10
 
-_BUCKETS, _BLOCKS, _ADDING_TASKS = 2**HASH_BITS, 256, 4
+_BUCKETS, _BLOCKS, _FETCHES = 2**HASH_BITS, 256, 4
 # The working set starts with this many n-grams, and can double in each pass.
 _FIRST_WORKING_SET = 2048
 # Counting takes some 200 bytes of memory per character, so this many are counted at a time.
@@ -145,13 +145,17 @@ class ToxicityModel:
         return cls(named["buckets"], named["ratios"], named["weights"], float(named["bias"]))
 
 
+def _block_row(number: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"block": [number], "values": [values.tobytes()]})
+
+
 def _bucket_sums(
     sample: DataFrame, factors: Callable[[pa.RecordBatch], np.ndarray], width: int
 ) -> np.ndarray:
     """Per bucket, the texts' damped counts times each of their ``width`` whole ``factors``, summed.
 
-    Every task keeps one vector of a fixed size. Its blocks are added up exactly on the cluster, and
-    fetched a few at a time in single precision.
+    Every task keeps one vector of a fixed size. The filled places of its blocks are added up
+    exactly on the cluster, and the sums are fetched a part at a time in single precision.
     """
 
     def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,20 +165,20 @@ def _bucket_sums(
             for total, factor in zip(totals, factors(batch).astype(np.int64), strict=True):
                 np.add.at(total, bucket, count * factor[row])
         for number, block in enumerate(totals.reshape(_BLOCKS, -1)):
-            if block.any():
-                yield pa.record_batch({"block": [number], "sums": [block.tobytes()]})
+            if len(places := np.flatnonzero(block)):
+                yield _block_row(number, np.stack([places, block[places]]))
 
     def added(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(int)
+        totals = defaultdict(lambda: np.zeros(width * _BUCKETS // _BLOCKS, dtype=np.int64))
         for batch in batches:
-            for number, block in zip(batch["block"].to_pylist(), batch["sums"]):
-                totals[number] += np.frombuffer(block.as_py(), np.int64)
-        for number, block in totals.items():
-            yield pa.record_batch({"block": [number], "sums": [np.float32(block).tobytes()]})
-
-    schema, sums = "block bigint, sums binary", np.zeros((width, _BUCKETS), dtype=np.float32)
-    blocks = sample.mapInArrow(of_task, schema).repartition(_ADDING_TASKS, "block")
-    for number, block in settle(blocks.mapInArrow(added, schema)).toLocalIterator():
+            for number, sparse in zip(batch["block"].to_pylist(), batch["values"]):
+                places, amounts = np.frombuffer(sparse.as_py(), np.int64).reshape(2, -1)
+                totals[number][places] += amounts
+        return (_block_row(number, np.float32(block)) for number, block in totals.items())
+
+    schema, sums = "block bigint, values binary", np.zeros((width, _BUCKETS), dtype=np.float32)
+    blocks = sample.mapInArrow(of_task, schema).repartition("block").mapInArrow(added, schema)
+    for number, block in settle(blocks).coalesce(_FETCHES).toLocalIterator():
         sums.reshape(_BLOCKS, -1)[number] = np.frombuffer(block, np.float32)
     return sums
 

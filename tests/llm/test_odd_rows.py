@@ -184,5 +184,6 @@ def bare(spark, tmp_path_factory, request):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_every_query_gives_a_row_per_input_row_of_bare_tables(spark, bare, name):
+    """The search is the exception: it lists matches, and texts without terms have none."""
     folder, count = bare
-    assert len(QUERIES[name](spark, folder).collect()) == count
+    assert len(QUERIES[name](spark, folder).collect()) == count * (name != "benchmark_search")
