@@ -60,9 +60,9 @@ def test_clipping_a_neighbour_of_a_quartile_moves_that_quartile(spark):
 def test_fences_are_the_same_whichever_stores_count_as_large(
     spark, set_option, monkeypatch, large_stores
 ):
-    large = literal_table(spark, zip(large_stores), "store_id bigint")
+    large = literal_table(spark, [(n, 3) for n in large_stores], "store_id bigint, parts int")
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
-    monkeypatch.setattr(joins, "hot_keys", lambda _, key: [k for (k,) in large.select(key).take(3)])
+    monkeypatch.setattr(joins, "hot_keys", lambda *_: large)
     history = history_of(spark, {1: [1, 2, 3, 4, 5, 100, None], 2: [7] * 5, 3: [0, 50, 51, 52, 53]})
     found = outliers.store_outlier_days(history).drop("sale_date").collect()
     assert sorted(found) == [(1, 100, -1.5, 8.5, "high"), (3, 0, 47, 55, "low")]
