@@ -9,6 +9,7 @@ min-hashes, a subsequence shares that much of its signature with the other text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ import numpy as np
 from storecast.llm import arrays
 
 _PLACE_BITS = 32
+_PLACE = 2**_PLACE_BITS - 1
 
 # A window: its min-hash, the number of its hash function, and its span in the text's tokens.
 WINDOW = np.dtype([("key", "i8"), ("function", "i8"), ("start", "i8"), ("end", "i8")])
@@ -23,13 +25,30 @@ WINDOW = np.dtype([("key", "i8"), ("function", "i8"), ("start", "i8"), ("end", "
 
 def _nearest_lower(ranks: np.ndarray, step: int) -> np.ndarray:
     """For each rank, the place of the next lower one in a direction, by doubling jumps."""
-    nearest = np.clip(np.arange(len(ranks)) + step, 0, len(ranks) - 1)
-    moving = np.arange(len(ranks))
+    moving = places = np.arange(len(ranks))
+    nearest = np.clip(places + step, 0, len(ranks) - 1)
+    if step < 0:
+        # Equal values rank in order, and a long row of them is better passed in one jump.
+        places = np.maximum.accumulate(places * (np.diff(ranks >> _PLACE_BITS, prepend=0) != 0))
     while len(moving := moving[ranks[nearest[moving]] > ranks[moving]]):
-        nearest[moving] = nearest[nearest[moving]]
+        nearest[moving] = nearest[places[nearest[moving]]]
     return nearest
 
 
+def _wide_nodes(values: np.ndarray, starts: np.ndarray, min_length: int) -> np.ndarray:
+    """The least of ``min_length`` values from each start on, once each, packed with its place."""
+    least, covered = values.astype(np.int64) << _PLACE_BITS | np.arange(len(values)), 1
+    while step := min(covered, min_length - covered):
+        least, covered = np.minimum(least[step:], least[:-step]), covered + step
+    least = least[starts]
+    return least[np.diff(least, prepend=~least[:1]) != 0]
+
+
+def _starts(bounds: np.ndarray, length: int) -> np.ndarray:
+    """The places from which ``length`` tokens lie within one text."""
+    return arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+
+
 def compact_windows(values: np.ndarray, bounds: np.ndarray, min_length: int) -> np.ndarray:
     """Rows (start, centre, end) of the tree nodes that span ``min_length`` 32-bit values or more.
 
@@ -37,12 +56,8 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, min_length: int) ->
     ``min_length`` values, and its span ends at its ancestors, which are wide as well. So the top of
     all texts' trees is built from such minima alone. Rows come in the order of their centres.
     """
-    least, covered = values.astype(np.int64) << _PLACE_BITS | np.arange(len(values)), 1
-    while step := min(covered, min_length - covered):
-        least, covered = np.minimum(least[step:], least[:-step]), covered + step
-    least = least[arrays.ranges(bounds[:-1], np.maximum(np.diff(bounds) - min_length + 1, 0))]
-    ranks = least[np.diff(least, prepend=~least[:1]) != 0]
-    centres = ranks & (2**_PLACE_BITS - 1)
+    ranks = _wide_nodes(values, _starts(bounds, min_length), min_length)
+    centres = ranks & _PLACE
 
     # The edges of the texts act as ancestors of everything.
     edges = centres.searchsorted(bounds)
@@ -72,19 +87,30 @@ class Signatures:
     shortest: int
     longest: int
 
+    def _hashes(self, phrases: np.ndarray) -> Iterator[np.ndarray]:
+        for seed in arrays.mix(np.arange(self.functions, dtype=np.uint64)):
+            yield arrays.mix(phrases ^ seed).view(np.int64)
+
+    def keys(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per function, just the keys of all windows, and how many each text has."""
+        starts = _starts(bounds, self.shortest)
+        for hashes in self._hashes(arrays.run_hashes(tokens, self.phrase)):
+            ranks = _wide_nodes(hashes >> _PLACE_BITS, starts, self.shortest - self.phrase + 1)
+            centres = ranks & _PLACE
+            yield hashes[centres], np.diff(centres.searchsorted(bounds))
+
     def windows(self, tokens: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows of each text under all functions, and the bounds of each text's windows."""
         sizes = np.maximum(np.diff(bounds) - self.phrase + 1, 0)
-        phrases = arrays.run_hashes(tokens.astype(np.uint64), self.phrase)
-        phrases, bounds = phrases[arrays.ranges(bounds[:-1], sizes)], arrays.bounds_of(sizes)
+        phrases = arrays.run_hashes(tokens, self.phrase)
+        phrases, bounds = phrases[_starts(bounds, self.phrase)], arrays.bounds_of(sizes)
         found, owners = [], []
-        for function, seed in enumerate(arrays.mix(np.arange(self.functions, dtype=np.uint64))):
-            hashes = arrays.mix(phrases ^ seed).view(np.int64)
+        for function, hashes in enumerate(self._hashes(phrases)):
             nodes = compact_windows(hashes >> _PLACE_BITS, bounds, self.shortest - self.phrase + 1)
             starts, centres, ends = nodes.T
             owners.append(arrays.owners_of(centres.searchsorted(bounds)))
             own, origins = np.empty(len(nodes), WINDOW), bounds[owners[-1]]
-            own["key"], own["function"] = arrays.mix(hashes[centres].view(np.uint64)), function
+            own["key"], own["function"] = hashes[centres], function
             own["start"] = np.maximum(starts, centres + self.phrase - self.longest) - origins
             own["end"] = np.minimum(ends + self.phrase - 1, centres + self.longest) - origins
             found.append(own)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
 import numpy as np
 
@@ -27,16 +28,21 @@ def dense_spans(flags: np.ndarray, length: int, share: float, gap: int) -> np.nd
 
     A span begins and ends with a flag, and never lacks more than ``gap`` in a row.
     """
-    found = [np.empty((0, 2), dtype=np.int64)]
-    for low, high in arrays.merge_intervals(*arrays.true_stretches(flags), gap).tolist():
-        if high - low >= length:
-            at = low + np.flatnonzero(flags[low:high])
-            surplus = np.arange(len(at)) - share * at
-            best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - share + _SLACK
-            ends = at[np.searchsorted(-best_ahead, -surplus, side="right") - 1] + 1
-            is_long = ends - at >= length
-            found.append(arrays.merge_intervals(at[is_long], ends[is_long]))
-    return np.concatenate(found)
+    (flagged,), found = flags.nonzero(), []
+    (breaks,) = (flagged[1:] - flagged[:-1] > gap + 1).nonzero()
+    for first, end in pairwise([0, *(breaks + 1).tolist(), len(flagged)]):
+        at = flagged[first:end]
+        if not len(at) or (extent := at[-1] + 1 - at[0]) < length:
+            continue
+        if len(at) + _SLACK >= share * extent:
+            found.append((at[0], at[-1] + 1))
+            continue
+        surplus = np.arange(len(at)) - share * at
+        best_ahead = np.maximum.accumulate(surplus[::-1])[::-1] + 1 - share + _SLACK
+        ends = at[np.searchsorted(-best_ahead, -surplus, side="right") - 1] + 1
+        is_long = ends - at >= length
+        found += arrays.merge_intervals(at[is_long], ends[is_long]).tolist()
+    return np.array(found, dtype=np.int64).reshape(-1, 2)
 
 
 def _previous(values: np.ndarray) -> np.ndarray:
@@ -220,9 +226,12 @@ class Lookup:
         self._owners = np.repeat(np.arange(len(texts)), list(map(len, texts)))
         owners = self._owners[self._places]
         is_again = (np.diff(self._values) == 0) & (np.diff(owners) == 0)
-        self.has_repeats = np.bincount(owners[1:][is_again], minlength=len(texts)) > 0
         repeats = np.bincount(self._places[1:][is_again], minlength=len(values))
-        self.repeats_before = arrays.bounds_of(repeats)
+        self.texts, self.repeats_before = len(texts), arrays.bounds_of(repeats)
+
+    def has(self, wanted: np.ndarray) -> np.ndarray:
+        """Whether any of the texts has each value."""
+        return self._values.take(self._values.searchsorted(wanted), mode="clip") == wanted
 
     def matches(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each occurrence of a wanted value: its index, the text, and the place among all."""
@@ -241,22 +250,26 @@ def _recovers(surplus: np.ndarray, axis: np.ndarray, length: int, threshold: flo
 def promising(tokens: np.ndarray, others: Lookup, length: int, threshold: float) -> np.ndarray:
     """Flag, all at once, the other texts that a passage of the tokens may be like.
 
-    A text that has the tokens once and in order is judged by counting on both sides. Any other
-    needs just a long enough stretch that is dense with them.
+    A text that has the tokens in order, with no repeats among or between them, is judged by
+    counting on both sides. Any other needs just a long enough stretch that is dense with them.
     """
-    values, firsts = np.unique(tokens, return_index=True)
+    values, firsts, counts = np.unique(tokens, return_index=True, return_counts=True)
     own, owners, places = others.matches(values)
-    order = np.argsort(places)
-    is_irregular = others.has_repeats | (len(values) < len(tokens))
+    fewest = fewest_shared(length, threshold)
+    is_first = np.diff(own * others.texts + owners, prepend=-1) > 0
+    holds_enough = np.bincount(owners, is_first * counts[own]) >= fewest
+    order = np.flatnonzero(holds_enough[owners])
+    order = order[np.argsort(places[order])]
     at, owners, places = firsts[own[order]], owners[order], places[order]
-    is_irregular[owners[1:][(np.diff(owners) == 0) & (np.diff(at) <= 0)]] = True
-
     # A token of its own that a text only says again does not enlarge its set.
     passed = others.repeats_before[places[1:]] - others.repeats_before[places[:-1] + 1]
     free = arrays.bounds_of(passed)[: len(places)]
+    is_irregular = np.full(others.texts, len(values) < len(tokens))
+    is_irregular[owners[1:][(np.diff(owners) == 0) & ((np.diff(at) <= 0) | (passed > 0))]] = True
+
     # The texts are moved so far apart that no passage pays for reaching into the next.
     places += owners * math.ceil((len(tokens) + 2 * len(places) + length) / threshold)
-    shared, fewest = np.arange(len(places)), fewest_shared(length, threshold)
+    shared = np.arange(len(places))
     is_dense = _recovers(shared - threshold * (places - free), places, fewest, threshold)
     surplus = (1 + threshold) * shared - threshold * (at + places)
     axis = np.maximum.accumulate(at + owners * (len(tokens) + length))

@@ -14,7 +14,7 @@ unless a part of it comes very close to a repeat without being one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 from itertools import batched, chain, groupby
 
@@ -63,16 +63,14 @@ def _with_load(variants: DataFrame) -> DataFrame:
     return variants.withColumn("load", load)
 
 
-def _with_windows(
-    settings: PassageSettings, batches: Batches
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Small batches of variants, each with their windows and the bounds of every variant's."""
+def _with_tokens(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Small batches of variants, each with all their tokens and the bounds of every variant's."""
     for batch in batches:
         packed = batch["tokens"].to_pylist()
         sizes = np.array([len(tokens) // 4 for tokens in packed], dtype=np.int64)
         for rows in arrays.bounded_slices(sizes, arrays.SLICE_BYTES // 8):
             tokens = np.frombuffer(b"".join(packed[rows]), np.uint32)
-            yield batch[rows], *settings.signatures.windows(tokens, arrays.bounds_of(sizes[rows]))
+            yield batch[rows], tokens.astype(np.uint64), arrays.bounds_of(sizes[rows])
 
 
 def _by_key(variants: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -80,9 +78,10 @@ def _by_key(variants: DataFrame, settings: PassageSettings) -> DataFrame:
     carried = ["variant", "first_id", "load"]
 
     def listed(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch, windows, bounds in _with_windows(settings, batches):
-            keys = pa.ListArray.from_arrays(np.int32(bounds), windows["key"].copy())
-            yield batch.select(carried).append_column("keys", keys)
+        for batch, tokens, bounds in _with_tokens(batches):
+            for keys, counts in settings.signatures.keys(tokens, bounds):
+                lists = pa.ListArray.from_arrays(np.int32(arrays.bounds_of(counts)), keys)
+                yield batch.select(carried).append_column("keys", lists)
 
     schema = "variant long, first_id long, load double, keys array<long>"
     keyed = variants.select(*carried, "tokens").mapInArrow(listed, schema)
@@ -96,34 +95,48 @@ class _Block:
         self._settings = settings
         self._sources = sorted(sources, key=lambda own: (own.first_id, own.variant))
         self._first_ids = np.array([source.first_id for source in self._sources])
-        self._keys = Lookup([np.unique(source.windows["key"]) for source in self._sources])
+
+    @cached_property
+    def _keys(self) -> Lookup:
+        return Lookup([np.unique(source.windows["key"]) for source in self._sources])
 
     @cached_property
     def _tokens(self) -> Lookup:
         return Lookup([source.part.tokens for source in self._sources])
 
+    def _could_cut(self, part: Part) -> np.ndarray:
+        """Flag the sources that bounds do not rule out. A single one is as quickly verified."""
+        if len(self._sources) == 1:
+            return np.ones(1, dtype=bool)
+        # Often a part needs a rare edit, which none of the sources has.
+        is_held, is_old = self._tokens.has(part.tokens), part.tokens % 2 == 1
+        if (is_old & ~is_held).any() and not part.reach(is_held, self._settings).any():
+            return np.zeros(len(self._sources), dtype=bool)
+        return promising(part.tokens, self._tokens, self._settings.length, part.threshold)
+
     def _candidates(self, suspect: _Variant) -> np.ndarray:
         """Earlier sources that agree in enough min-hashes somewhere, the most agreeing first."""
+        eligible = (self._first_ids < suspect.first_id) & self._could_cut(suspect.part)
+        if not eligible.any():
+            return np.empty(0, dtype=np.int64)
         own, partners, _ = self._keys.matches(suspect.windows["key"])
+        own, partners = own[eligible[partners]], partners[eligible[partners]]
         signatures, votes = self._settings.signatures, self._settings.min_votes
         met = np.unique(signatures.agreeing(suspect.windows.take(own), partners, votes)[:, 0])
-        met = met[self._first_ids[met] < suspect.first_id]
         return met[np.argsort(-np.bincount(partners)[met], kind="stable")]
 
     def cuts(self, suspect: _Variant) -> Iterator[tuple]:
         """The suspect's cuts. After each, the remaining candidates try what it has left open."""
         length, work = self._settings.length, [(suspect.part, self._candidates(suspect))]
         for part, waiting in work:
-            if len(waiting) > 1:
-                may_match = promising(part.tokens, self._tokens, length, part.threshold)
-                waiting = waiting[may_match[waiting]]
-            for tried, source in enumerate((self._sources[number] for number in waiting), 1):
+            while len(waiting):
+                source, waiting = self._sources[waiting[0]], waiting[1:]
                 is_cut = similar_passages(part.tokens, source.part.tokens, length, part.threshold)
                 for span in part.offset + np.column_stack(arrays.true_stretches(is_cut)):
                     yield suspect.variant, suspect.whole, source.first_id, *span
-                if is_cut.any() and tried < len(waiting):
+                if is_cut.any() and len(waiting):
                     rests = part.left_open(is_cut, self._settings)
-                    work += [(rest, waiting[tried:]) for rest in rests]
+                    work += [(rest, waiting[self._could_cut(rest)[waiting]]) for rest in rests]
                     break
 
 
@@ -134,7 +147,8 @@ def _tile_cuts(tile: list[_Variant], settings: PassageSettings) -> Iterator[tupl
 
 def _cut_rows(settings: PassageSettings, batches: Batches) -> Iterator[pa.RecordBatch]:
     def variants() -> Iterator[_Variant]:
-        for batch, windows, bounds in _with_windows(settings, batches):
+        for batch, *tokens in _with_tokens(batches):
+            windows, bounds = settings.signatures.windows(*tokens)
             for row, own in zip(batch.to_pylist(), np.split(windows, bounds[1:-1])):
                 part = _part(*map(row.pop, Part._fields))
                 yield _Variant(**row, part=part, windows=own)
@@ -208,8 +222,10 @@ def _waves(
     suspects: DataFrame, sources: DataFrame, settings: PassageSettings
 ) -> Iterator[DataFrame]:
     """The cuts of each wave."""
-    earliest = _by_key(sources, settings).groupBy("key").agg(F.min("first_id").alias("block"))
-    visits = _by_key(suspects, settings).join(settle(earliest), "key").where("block < first_id")
+    # One hash function is enough to guess a good first source. Later waves go by all of them.
+    single = replace(settings, hashes=1, min_votes=1)
+    earliest = _by_key(sources, single).groupBy("key").agg(F.min("first_id").alias("block"))
+    visits = _by_key(suspects, single).join(settle(earliest), "key").where("block < first_id")
     votes = visits.groupBy("variant", "load", "block").count()
     best = votes.groupBy("variant", "load").agg(F.expr("min_by(block, (-count, block)) AS block"))
     by_document = sources.withColumn("block", F.col("first_id"))

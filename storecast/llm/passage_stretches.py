@@ -39,20 +39,26 @@ class Part(NamedTuple):
     tokens: np.ndarray
     threshold: float
 
+    def reach(self, is_held: np.ndarray, settings: PassageSettings) -> np.ndarray:
+        """Flag the most that any source with the held tokens could cut."""
+        # Even an insertion spoils so many shingles of the source.
+        seam = settings.shingle_words - 1
+        return could_be_similar(self.tokens, is_held, settings.length, self.threshold, seam)
+
     def left_open(self, is_cut: np.ndarray, settings: PassageSettings) -> list[Part]:
         """Where it can hold a similar passage that is uncut, or an equal one that is partly so."""
-        is_old, length = self.tokens % 2 == 1, settings.length
-        # Even an insertion spoils so many shingles of the source.
-        seam, is_left = settings.shingle_words - 1, is_old & ~is_cut
-        if not is_left.any():
-            return []
-        similar = could_be_similar(self.tokens, is_left, length, self.threshold, seam)
-        is_near = np.convolve(is_left, np.ones(2 * length - 1, dtype=bool))
-        equal = is_old & is_near[length - 1 : length - 1 + len(is_old)]
-        spans = [(*span, self.threshold) for span in zip(*arrays.true_stretches(similar))]
-        for start, end in zip(*arrays.true_stretches(equal)):
-            if end - start >= length and is_cut[start:end].any():
-                spans.append((start, end, 1.0))
+        is_old, length, spans = self.tokens % 2 == 1, settings.length, []
+        is_left = is_old & ~is_cut
+        if is_left.all():
+            return [self]
+        if np.count_nonzero(is_left) >= settings.fewest:
+            similar = arrays.true_stretches(self.reach(is_left, settings))
+            spans += [(*span, self.threshold) for span in zip(*similar)]
+        if is_left.any() and is_cut.any():
+            is_near = np.convolve(is_left, np.ones(2 * length - 1))[length - 1 :][: len(is_old)] > 0
+            for start, end in zip(*arrays.true_stretches(is_old & is_near)):
+                if end - start >= length and is_cut[start:end].any():
+                    spans.append((start, end, 1.0))
         return [Part(self.offset + start, self.tokens[start:end], own) for start, end, own in spans]
 
 
@@ -62,9 +68,9 @@ def _min_hashes(settings: PassageSettings, batches: Batches) -> Iterator[pa.Reco
         keys, ids = [], []
         for part in arrays.small_batches([batch]):
             shingles = arrays.Words.of(part["text"]).shingles(settings.shingle_words)
-            windows, bounds = settings.signatures.windows(*shingles)
-            keys.append(windows["key"].copy())
-            ids.append(part["doc_id"].to_numpy().repeat(np.diff(bounds)))
+            for own, counts in settings.signatures.keys(*shingles):
+                keys.append(own)
+                ids.append(part["doc_id"].to_numpy().repeat(counts))
         keys = np.concatenate(keys)
         order = np.argsort(keys)
         keys, ids = keys[order], np.concatenate(ids)[order]
