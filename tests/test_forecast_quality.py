@@ -1,10 +1,13 @@
 """What the ready-made model queries have to achieve, with their own settings, on realistic data."""
 
+from functools import partial
+
 import pytest
 
 from storecast.models.lstm import LstmSettings
 from storecast.plans.forecasting import run_sequence_forecast
 from storecast.queries.catalog import all_queries
+from storecast.runtime import run_together
 from storecast.sources.tables import read_history, read_inputs
 
 
@@ -92,12 +95,13 @@ def test_sequence_models_explain_half_the_variance(result_of, name):
     assert rows.rmse[0] < 0.7 * rows.actual_sales.std(ddof=0)
 
 
-@pytest.mark.parametrize("seed", range(1, 6))
-def test_the_network_explains_half_the_variance_from_any_seed(spark, supplied_dir, tmp_path, seed):
-    history, settings = read_history(spark, supplied_dir), LstmSettings(seed=seed)
-    rows = run_sequence_forecast(history, str(tmp_path), "lstm", settings=settings)
-    rows = rows.toArrow().to_pandas()
-    assert rows.rmse[0] < 0.7 * rows.actual_sales.std(ddof=0)
+def test_the_network_explains_half_the_variance_from_any_seed(spark, supplied_dir, tmp_path):
+    def error_share(seed):
+        history, settings = read_history(spark, supplied_dir), LstmSettings(seed=seed)
+        rows = run_sequence_forecast(history, f"{tmp_path}/{seed}", "lstm", settings=settings)
+        return rows.selectExpr("max(rmse) / stddev_pop(actual_sales)").first()[0]
+
+    assert max(run_together(spark, *(partial(error_share, seed) for seed in range(1, 6)))) < 0.7
 
 
 def test_weekly_totals_are_at_the_level_of_past_sales(result_of, tables):
