@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -12,13 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storecast.functions.numeric import double
-from storecast.models import leaves, registry
+from storecast.models import leaves, registry, tree_export, tree_growth
 from storecast.models.encoding import LABEL, Encoding
-from storecast.models.training_rows import Layout, TrainingSet
-from storecast.operators.features import build_features
+from storecast.models.levels import MAX_BROADCAST_BYTES, category_of
+from storecast.models.training_rows import Layout, LongTrainingSet, TrainingSet
+from storecast.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, build_features
 from storecast.operators.frames import literal_table
 from storecast.operators.holidays import holiday_dates
-from storecast.runtime import job_folder, run_together
+from storecast.operators.joins import measured_size
+from storecast.runtime import checkpoint, job_folder, run_together
 
 # A band reaches this many deviations of the trees' predictions to either side. It shows how far
 # the trees disagree and promises no coverage.
@@ -27,6 +29,8 @@ BAND_DEVIATIONS = 1.9
 CALENDARS = ("saved", "horizon", "both")
 
 _CALENDAR_SCHEMA = "holiday_type string, holiday_date date"
+# A forest with more distinct splits tells too many rows apart for scoring them in groups to pay.
+_MAX_GROUPING_SPLITS = 150
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,8 @@ class ForestSettings:
     """The size of a forest. Each tree sees a bootstrap sample and may split on any input.
 
     Training runs in ``partitions`` tasks, and in one more for every ``rows_per_partition``.
+    MLlib grows the trees of a history of up to ``long_history_rows``, and ``tree_growth`` those of
+    a longer one. The method is the same, but the random samples and the edges of bins are not.
     """
 
     trees: int = 50
@@ -41,11 +47,12 @@ class ForestSettings:
     seed: int = 42
     partitions: int = Layout.partitions
     rows_per_partition: int = Layout.rows_per_partition
+    long_history_rows: int = Layout.long_history_rows
 
     @property
     def layout(self) -> Layout:
         """How the training rows are spread."""
-        return Layout(self.partitions, self.rows_per_partition)
+        return Layout(self.partitions, self.rows_per_partition, self.long_history_rows)
 
 
 DEFAULT_SETTINGS = ForestSettings()
@@ -76,6 +83,8 @@ class SalesForest:
         rows = encoding.numbers[LABEL].value_count
         if not rows:
             return cls(encoding, training.calendar, None)
+        if isinstance(training, LongTrainingSet):
+            return cls.fit_depths(training, settings, encoding, [settings.max_depth])[0]
         # The vector's metadata marks indicators as binary, so that even the rarest category can be
         # split on. MLlib accepts that only from two rows on.
         vectors = encoding.with_vector(training.rows).select(LABEL, "features")
@@ -90,6 +99,30 @@ class SalesForest:
         )
         return cls(encoding, training.calendar, regressor.fit(vectors))
 
+    @classmethod
+    def fit_depths(
+        cls,
+        training: TrainingSet,
+        settings: ForestSettings,
+        encoding: Encoding,
+        depths: Sequence[int],
+    ) -> list[SalesForest]:
+        """What ``fit`` gives for each depth. On a long history, shared levels are grown once."""
+        spark, rows = training.calendar.sparkSession, encoding.numbers[LABEL].value_count
+        if not (isinstance(training, LongTrainingSet) and rows and depths):
+            each = (replace(settings, max_depth=depth) for depth in depths)
+            return run_together(spark, *(partial(cls.fit, training, own, encoding) for own in each))
+        edges, deepest = tree_growth.find_thresholds(training.features, encoding), max(depths)
+        blocks = tree_growth.stored_blocks(training, encoding, edges)
+        roots = tree_growth.grow(blocks, encoding, edges, settings.trees, deepest, settings.seed)
+
+        def down_to(depth: int) -> SalesForest:
+            tops = [root.down_to(depth) for root in roots]
+            trees = tree_export.as_mllib_model(spark, tops, encoding, edges, depth)
+            return cls(encoding, training.calendar, trees)
+
+        return [down_to(depth) for depth in depths]
+
     @property
     def training_rows(self) -> int:
         """How many rows the forest learned from."""
@@ -119,10 +152,55 @@ class SalesForest:
         used = {names[number] for number in self.trees.featureImportances.toArray().nonzero()[0]}
         return self.encoding.with_vector(features, used)
 
+    @cached_property
+    def _group_keys(self) -> dict[str, Column]:
+        """Per feature that trees use, a key that is equal where no split tells two rows apart.
+
+        There are none for a forest with very many splits.
+        """
+        splits = self._nodes.where("input_no >= 0").select("input_no", "goes_left")
+        splits, names = sorted(set(splits.collect())), self.encoding.input_features
+        if len(splits) > _MAX_GROUPING_SPLITS:
+            return {}
+
+        def key(name: str) -> Column:
+            if name in CATEGORICAL_FEATURES:
+                return category_of(name)
+            edges = [edge for number, edge in splits if names[number] == name]
+            cases = (f"WHEN _{name} <= double('{at}') THEN {n}" for n, at in enumerate(edges))
+            return F.expr(f"CASE {' '.join(cases)} ELSE -1 END")
+
+        return {name: key(name) for name in dict.fromkeys(names[number] for number, _ in splits)}
+
+    def _once_per_group(
+        self, features: DataFrame, score: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """``score(features)``, computed for one row of each group that all trees treat alike."""
+        if self.trees is None or features.isStreaming or not self._group_keys:
+            return score(features)
+        keys = {f"_{name}": key for name, key in self._group_keys.items()}
+        numbers = [name for name in NUMERIC_FEATURES if name in self._group_keys]
+        scaled = {f"_{n}": F.expr(self.encoding.numbers[n].filled_score_sql(n)) for n in numbers}
+        keyed = features.withColumns(scaled).withColumns(keys)
+        examples = keyed.groupBy(*keys).agg(F.count("*"), *(F.first(n).alias(n) for n in numbers))
+        inputs = {n: F.col(n) if n in numbers else double(None) for n in NUMERIC_FEATURES} | {
+            name: F.col(f"_{name}") if name in self._group_keys else F.lit(None).cast("string")
+            for name in CATEGORICAL_FEATURES
+        }
+        examples = examples.select(*keys, *(own.alias(name) for name, own in inputs.items()))
+        scored = checkpoint(score(examples).drop(*inputs))
+        if measured_size(scored) > MAX_BROADCAST_BYTES:
+            return score(features)
+        results = [name for name in scored.columns if name not in keys]
+        return keyed.drop(*results).join(F.broadcast(scored), list(keys), "left").drop(*keys)
+
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_sales``: the mean of the trees, within the range of training sales."""
         if self.trees is None:
             return features.limit(0).withColumn("predicted_sales", double(None))
+        return self._once_per_group(features, self._predict_each)
+
+    def _predict_each(self, features: DataFrame) -> DataFrame:
         sales = self.encoding.numbers[LABEL]
         lowest, highest = F.lit(sales.min_value), F.lit(sales.max_value)
         predicted = F.least(F.greatest("prediction", lowest), highest)
@@ -133,8 +211,11 @@ class SalesForest:
         """Add ``tree_predictions``, their mean ``predicted_sales``, ``tree_std`` and the bounds.
 
         MLlib finds each row's leaf in every tree, and the leaf table tells what those predict. All
-        of it runs in the JVM, in a plan that does not grow with the forest.
+        of it runs in the JVM, in a plan whose size is bounded whatever the forest's.
         """
+        return self._once_per_group(features, self._bound_each)
+
+    def _bound_each(self, features: DataFrame) -> DataFrame:
         if self.trees is None:
             voted = features.limit(0).withColumn("tree_predictions", F.array(double(None)))
         else:

@@ -8,20 +8,23 @@ are spread by their hashes.
 That leaves a row with very many copies. A first scan finds those without grouping the history: it
 counts the rows in a fixed number of hash buckets, among which such a row's stands out. Only the
 rows of these buckets are grouped, in a scan of their own, and their copies are dealt out in runs.
+
+Stored like that, a row takes some 200 bytes. A long history therefore stays where it is. Its rows
+are spread in the same way for each fit, but with no more than the fit needs of their stores.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import median
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.operators.features import FeatureSet
+from storecast.operators.features import FeatureSet, build_features, of_known_stores
 from storecast.operators.holidays import holiday_dates
-from storecast.operators.joins import SaltedJoin
+from storecast.operators.joins import SaltedJoin, measured_size
 from storecast.runtime import checkpoint, run_together
 from storecast.schemas import HISTORY
 
@@ -35,10 +38,14 @@ _SHORTEST_RUN = 1000
 
 @dataclass(frozen=True)
 class Layout:
-    """Rows lie in ``partitions`` tasks, and in one more for every ``rows_per_partition``."""
+    """Rows lie in ``partitions`` tasks, and in one more for every ``rows_per_partition``.
+
+    A history is long if it has more than ``long_history_rows``.
+    """
 
     partitions: int = 8
     rows_per_partition: int = 2_000_000
+    long_history_rows: int = 1_000_000
 
 
 def _row_hash() -> Column:
@@ -88,20 +95,28 @@ def _with_copies(history: DataFrame, crowded: list[int], run_length: int) -> Dat
     return single.where(~is_crowded).unionByName(runs.drop("count"))
 
 
-def lay_out(history: DataFrame, stores: DataFrame, layout: Layout) -> DataFrame:
-    """The rows of known stores with their attributes, evenly spread and in a fixed order."""
-    history = history.select(_COLUMNS)
-    census = _Census.of(history)
+def _spread(history: DataFrame, stores: DataFrame, layout: Layout, census: _Census) -> DataFrame:
+    """``_with_copies`` joined to the stores, in even partitions."""
     rows = sum(census.per_bucket)
     partitions = layout.partitions + rows // layout.rows_per_partition
     run_length = max(rows // (_RUNS_PER_PARTITION * partitions), _SHORTEST_RUN)
-    counted = _with_copies(history, census.crowded(run_length), run_length)
+    counted = _with_copies(history.select(_COLUMNS), census.crowded(run_length), run_length)
     salted = SaltedJoin.plan(census.per_store, ["store_id"], partitions)
-    merged = salted.join(counted, stores, spread=_row_hash() + F.col("run")).drop("run")
+    spread = _row_hash() + F.col("run")
+    return salted.join(counted, stores, spread, lookup_bytes=measured_size(stores))
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.explode(F.array_repeat(F.lit(0), "copies"))).drop("copies")
+
+
+def lay_out(
+    history: DataFrame, stores: DataFrame, layout: Layout, census: _Census | None = None
+) -> DataFrame:
+    """The rows of known stores with their attributes, evenly spread and in a fixed order."""
+    merged = _spread(history, stores, layout, census or _Census.of(history)).drop("run")
     # Similar rows end up next to each other, where they update the same nodes' statistics.
-    ordered = merged.sortWithinPartitions("store_id", "is_open", "promo", *merged.columns)
-    each_copy = F.explode(F.array_repeat(F.lit(0), "copies"))
-    return ordered.withColumn("copies", each_copy).drop("copies")
+    return _each_copy(merged.sortWithinPartitions("store_id", "is_open", "promo", *merged.columns))
 
 
 @dataclass(frozen=True)
@@ -118,13 +133,26 @@ class TrainingSet:
         stores: DataFrame,
         layout: Layout,
         later_holidays: DataFrame | None = None,
+        calendar: DataFrame | None = None,
     ) -> TrainingSet:
-        """Take the calendar from the known stores' rows, with sales or not, and any later dates."""
-        stored = checkpoint(lay_out(history, stores, layout))
-        calendar = holiday_dates(stored)
-        if later_holidays is not None:
-            calendar = calendar.unionByName(later_holidays).distinct()
-        return cls.with_calendar(stored, calendar)
+        """Take the calendar from the known stores' rows, with sales or not, and any later dates.
+
+        A given ``calendar`` replaces the rows' own. A long history is read several times, so store
+        one that is costly to compute.
+        """
+
+        def completed(own: DataFrame) -> DataFrame:
+            dates = own if calendar is None else calendar
+            return dates if later_holidays is None else dates.unionByName(later_holidays).distinct()
+
+        census = _Census.of(history)
+        if sum(census.per_bucket) <= layout.long_history_rows:
+            stored = checkpoint(lay_out(history, stores, layout, census))
+            return cls.with_calendar(stored, completed(holiday_dates(stored)))
+        known = of_known_stores(history.select(_COLUMNS), census.per_store, stores)
+        days, holidays = known.dropna(subset="sales"), checkpoint(completed(holiday_dates(known)))
+        features = FeatureSet.of_days(days, stores).dated(holidays)
+        return LongTrainingSet(features, holidays, days, stores, layout, census)
 
     @classmethod
     def with_calendar(cls, stored: DataFrame, calendar: DataFrame) -> TrainingSet:
@@ -138,9 +166,40 @@ class TrainingSet:
 
     @property
     def rows(self) -> DataFrame:
-        """The feature rows, which every fit, fold and score reads from the one stored copy."""
+        """The feature rows. Those of a short history come from its one stored copy."""
         return self.features.rows
 
+    def rows_where(self, condition: Column) -> DataFrame:
+        """The feature rows that meet a condition on the history's columns."""
+        return self.rows.where(condition)
+
     def where(self, condition: Column) -> TrainingSet:
-        """The rows that meet a condition, with subtotals of their own."""
-        return TrainingSet(FeatureSet.of_rows(self.rows.where(condition)), self.calendar)
+        """The rows that meet a condition on the history's columns, with subtotals of their own."""
+        return TrainingSet(FeatureSet.of_rows(self.rows_where(condition)), self.calendar)
+
+
+@dataclass(frozen=True)
+class LongTrainingSet(TrainingSet):
+    """A training set that is not stored. Its ``days`` are filtered and counted before any join."""
+
+    days: DataFrame
+    stores: DataFrame
+    layout: Layout
+    census: _Census
+
+    def rows_where(self, condition: Column) -> DataFrame:
+        return build_features(self.days.where(condition), self.stores, self.calendar)
+
+    def where(self, condition: Column) -> LongTrainingSet:
+        days = self.days.where(condition)
+        features = FeatureSet.of_days(days, self.stores).dated(self.calendar)
+        return replace(self, features=features, days=days)
+
+    def spread_with(self, per_store: DataFrame) -> DataFrame:
+        """The days in even partitions, with their store's columns and a hash as ``ticket``.
+
+        Copies of a row that lie in different partitions have different tickets.
+        """
+        merged = _spread(self.days, per_store, self.layout, self.census)
+        ticket = F.xxhash64(*_COLUMNS, F.col("run").cast("bigint"))
+        return _each_copy(merged.withColumn("ticket", ticket).drop("run"))

@@ -13,7 +13,7 @@ from storecast.functions.dates import date_parts, month_period, month_start, sea
 from storecast.functions.labels import holiday_name
 from storecast.operators.frames import stack
 from storecast.operators.holidays import holiday_dates, holiday_distances
-from storecast.operators.joins import join_stores
+from storecast.operators.joins import join_lookup, join_stores
 from storecast.runtime import checkpoint, run_together
 
 # The model inputs, in the order of the feature matrix. Customers are no input, because they are
@@ -55,6 +55,8 @@ DAY_FEATURES = tuple(
 )
 
 _DAY_FLAGS = ("day_of_week", "is_open", "promo", "state_holiday", "school_holiday")
+# Rows that are equal in these columns are equal in all ``DAY_FEATURES``.
+DAY_KEY = ("sale_date", *_DAY_FLAGS)
 _DERIVED_COLUMNS = (
     *("sale_year", "sale_month", "sale_day", "week_of_year", "is_weekend", "month_period"),
     *("days_to_a", "days_to_b", "days_to_c", "days_after_a", "days_after_b", "days_after_c"),
@@ -101,6 +103,16 @@ def build_features(days: DataFrame, stores: DataFrame, calendar: DataFrame) -> D
     return with_date_features(join_stores(days, stores), date_features(days, calendar))
 
 
+def of_known_stores(days: DataFrame, per_store: DataFrame, stores: DataFrame) -> DataFrame:
+    """The daily rows of known stores, with nothing attached. ``per_store`` names all their stores.
+
+    Unknown stores are usually few enough to broadcast, even where the known ones are not.
+    """
+    unknown = per_store.select("store_id").distinct().join(stores, "store_id", "left_anti")
+    named = days.dropna(subset="store_id")
+    return join_lookup(named, checkpoint(unknown), ["store_id"], "left_anti")
+
+
 def _count_rows(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
@@ -145,6 +157,12 @@ class FeatureSet:
         counts = _count_rows(merged, *STORE_FEATURES), _count_days(merged, "sale_date", *_DAY_FLAGS)
         return cls(merged, *_stored(*counts))
 
+    @classmethod
+    def of_days(cls, days: DataFrame, stores: DataFrame) -> FeatureSet:
+        """Like ``of_merged``, but the rows of known stores are counted before they are joined."""
+        per_store = _count_rows(days, "store_id").join(stores, "store_id")
+        return cls(join_stores(days, stores), *_stored(per_store, _count_days(days, *DAY_KEY)))
+
     @classmethod
     def of_inputs(cls, history: DataFrame, horizon: DataFrame, stores: DataFrame) -> FeatureSet:
         """The inputs of history and horizon in one layout, from one holiday calendar.

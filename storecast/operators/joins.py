@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from storecast.operators.frames import literal_table
 
 _BYTES_PER_FIELD = 8
+# A task holds its share of a lookup as a hash table up to this size. Such a table cannot spill.
+_MAX_HASHED_BYTES = 32 * 1024**2
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -83,12 +85,23 @@ class SaltedJoin:
         return placed.repartitionById(self.partitions, "_slot")
 
     def join(
-        self, rows: DataFrame, lookup: DataFrame, spread: Column, how: str = "inner"
+        self,
+        rows: DataFrame,
+        lookup: DataFrame,
+        spread: Column,
+        how: str = "inner",
+        lookup_bytes: int | None = None,
     ) -> DataFrame:
-        """The join. The integer ``spread`` of a row picks among the partitions of its key."""
+        """The join. The integer ``spread`` of a row picks among the partitions of its key.
+
+        If a task's share of ``lookup_bytes`` fits into memory, the rows stream past it, neither
+        sorted nor spilled.
+        """
+        fits = lookup_bytes is not None and lookup_bytes <= _MAX_HASHED_BYTES * self.partitions
         own = self._place(rows, F.pmod(spread, F.col("_parts")))
         partners = self._place(lookup, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        return own.join(partners.hint("merge"), [*self.keys, "_slot"], how).drop("_slot")
+        partners = partners.hint("shuffle_hash" if fits else "merge")
+        return own.join(partners, [*self.keys, "_slot"], how).drop("_slot")
 
 
 def join_lookup(
@@ -106,14 +119,15 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
-    if measured_size(lookup) <= broadcast_limit(rows.sparkSession):
+    size = measured_size(lookup)
+    if size <= broadcast_limit(rows.sparkSession):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         counts = rows.groupBy(*keys).agg(F.count("*").alias("row_count"))
         # The task that reads a row also tells equal rows apart, and a retry gives the same salt.
         spread = F.spark_partition_id()
-        joined = SaltedJoin.plan(counts, keys, partitions).join(rows, lookup, spread, how)
+        joined = SaltedJoin.plan(counts, keys, partitions).join(rows, lookup, spread, how, size)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*rows.columns, *added)
 

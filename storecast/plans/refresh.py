@@ -12,13 +12,13 @@ from storecast.models import registry
 from storecast.models.encoding import LABEL
 from storecast.models.evaluation import Holdout, measure_forest
 from storecast.models.forest import DEFAULT_SETTINGS, ForestSettings, SalesForest
-from storecast.models.training_rows import TrainingSet, lay_out
+from storecast.models.training_rows import TrainingSet
 from storecast.operators.corrections import apply_reports
 from storecast.operators.frames import literal_table
 from storecast.operators.holidays import holiday_dates
 from storecast.operators.joins import join_stores
 from storecast.plans.forecasting import MODELS
-from storecast.runtime import checkpoint, run_together
+from storecast.runtime import checkpoint, job_folder, run_together
 from storecast.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,8 @@ def earlier_forest(
     days = checkpoint(usable.select("sale_date", "state_holiday").distinct())
     last_day = days.agg(F.date_sub(F.max("sale_date"), age_in_days)).first()[0]
     calendar, booked = holiday_dates(days), history.where(F.col("sale_date") <= F.lit(last_day))
-    stored = checkpoint(lay_out(booked, stores, settings.layout))
-    return SalesForest.fit(TrainingSet.with_calendar(stored, calendar), settings)
+    training = TrainingSet.of(booked, stores, settings.layout, calendar=calendar)
+    return SalesForest.fit(training, settings)
 
 
 def refresh_model(
@@ -69,7 +69,8 @@ def refresh_model(
     """
     spark, models = history.sparkSession, f"{output_dir}/{MODELS}"
     current = SalesForest.load(spark, model_path)
-    holdout = Holdout.of_last_weeks(_corrected(history, reports), stores, settings)
+    corrected = write_table(_corrected(history, reports), job_folder(spark, None, "corrected"))
+    holdout = Holdout.of_last_weeks(corrected, stores, settings)
 
     def try_candidate() -> tuple[str, Row]:
         candidate = holdout.fit_forest(settings)

@@ -77,3 +77,13 @@ def test_the_size_check_counts_text_and_arrays_unpacked(spark):
 def test_joins_that_salting_would_falsify_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         join_lookup(rows, lookup, ["k"], "full")
+
+
+@pytest.mark.parametrize(("room", "is_sorted"), [(2**20, False), (10, True)])
+def test_rows_are_sorted_only_if_a_task_cannot_hold_its_share_of_the_lookup(
+    set_option, monkeypatch, capsys, rows, lookup, room, is_sorted
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("storecast.operators.joins._MAX_HASHED_BYTES", room)
+    join_lookup(rows, lookup, ["k"]).explain()
+    assert ("Sort" in capsys.readouterr().out) == is_sorted
