@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.functions.dates import ANY_MONDAY
 from storecast.operators import holidays, periods, reports, scatter, series, store_analysis
 from storecast.operators.subtotals import subtotal_sets
-from storecast.runtime import checkpoint, run_together
+from storecast.runtime import run_together
 from storecast.schemas import STORE_DAY
 from storecast.sources.tables import write_table
 
@@ -40,16 +42,24 @@ _FROM_CUBE = {
 }
 
 
-def _reports_by_store_day(history: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The reports that follow a store from day to day. They share their shuffles and their sort."""
+@contextmanager
+def _reports_by_store_day(history: DataFrame) -> Iterator[dict[str, Callable[[], DataFrame]]]:
+    """The reports that follow a store from day to day. They share their shuffles and their sort.
+
+    Meanwhile the store-days lie on disk as compressed columns, a fraction of a checkpoint's size.
+    """
     days = holidays.holiday_periods(history, *holidays.day_subtotals())
     days = days.withColumn("day_sales", F.try_divide("sales", "sales_count"))
-    days = checkpoint(series.with_growth(days, "day_sales"))
+    days = series.with_growth(days, "day_sales").persist(StorageLevel.DISK_ONLY)
     growth = (*STORE_DAY, "day_sales", "previous_date", "sales_change", "growth_rate")
-    return {
-        "growth_rate": lambda: days.where(F.col("day_sales").isNotNull()).select(*growth),
-        "holiday_period_sales": partial(holidays.period_sales, days),
-    }
+    try:
+        days.count()
+        yield {
+            "growth_rate": lambda: days.where(F.col("day_sales").isNotNull()).select(*growth),
+            "holiday_period_sales": partial(holidays.period_sales, days),
+        }
+    finally:
+        days.unpersist()
 
 
 def _reports_from_subtotals(
@@ -78,7 +88,7 @@ def write_reports(
 ) -> dict[str, DataFrame]:
     """Write each report to ``<output_dir>/<name>``, replacing an earlier one; return them by name.
 
-    The history is scanned twice for all twenty-one reports, and nothing is cached.
+    The history is scanned twice for all twenty-one reports, and nothing stays cached.
     """
     spark = merged_history.sparkSession
     stored: dict[str, DataFrame] = {}
@@ -89,10 +99,14 @@ def write_reports(
     def write_all(builders: dict[str, Callable[[], DataFrame]]) -> None:
         run_together(spark, *(partial(write, *builder) for builder in builders.items()))
 
+    def write_by_store_day() -> None:
+        with _reports_by_store_day(merged_history) as builders:
+            write_all(builders)
+
     run_together(
         spark,
         lambda: write_all(_reports_from_subtotals(merged_history, merged_horizon)),
-        lambda: write_all(_reports_by_store_day(merged_history)),
+        write_by_store_day,
     )
     log.info("Wrote %d reports to %s", len(stored), output_dir)
     return stored
