@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storecast.functions.numeric import double
+from storecast.functions.numeric import double, rmse
 from storecast.models import leaves, registry, tree_export, tree_growth
 from storecast.models.encoding import LABEL, Encoding
 from storecast.models.levels import MAX_BROADCAST_BYTES, category_of
@@ -63,13 +63,15 @@ class SalesForest:
     """A fitted forest with all that scoring needs: its encoding and its holiday calendar.
 
     ``trees`` is None if there were no training rows. Such a forest predicts no rows. ``path`` is
-    where it was loaded from or saved, if anywhere.
+    where it was loaded from or saved, if anywhere. ``fit_error`` gives the RMSE on the binned rows
+    of a long history that the forest was just fitted to.
     """
 
     encoding: Encoding
     calendar: DataFrame
     trees: RandomForestRegressionModel | None
     path: str | None = None
+    fit_error: Callable[[], float] | None = None
 
     @classmethod
     def fit(
@@ -119,7 +121,8 @@ class SalesForest:
         def down_to(depth: int) -> SalesForest:
             tops = [root.down_to(depth) for root in roots]
             trees = tree_export.as_mllib_model(spark, tops, encoding, edges, depth)
-            return cls(encoding, training.calendar, trees)
+            error = partial(tree_growth.fit_error, blocks, tops, encoding.numbers[LABEL])
+            return cls(encoding, training.calendar, trees, fit_error=error)
 
         return [down_to(depth) for depth in depths]
 
@@ -234,6 +237,13 @@ class SalesForest:
             .withColumns({"lower_bound": predicted - reach, "upper_bound": predicted + reach})
         )
 
+    def training_rmse(self, training: TrainingSet) -> float | None:
+        """The RMSE of ``predict`` on the set that the forest was fitted to."""
+        if self.fit_error is not None:
+            return self.fit_error()
+        error = rmse(F.col(LABEL), F.col("predicted_sales"))
+        return self.predict(training.rows).agg(error).first()[0]
+
     def forecast(self, horizon: DataFrame, stores: DataFrame, holidays: str = "saved") -> DataFrame:
         """Build the features of raw days and predict them. Rows of unknown stores drop.
 

@@ -135,3 +135,9 @@ def test_rows_that_the_trees_treat_alike_are_scored_once(spark, training, forest
     assert_same_rows(grouped.toArrow(), forest._bound_each(training.rows).toArrow())
     assert sum(scored) < forest.training_rows / 2
     assert loaded.importances().first().feature == "is_open"
+
+
+def test_the_error_on_the_binned_rows_is_that_of_scoring_every_row(training, forest):
+    errors = forest._predict_each(training.rows).selectExpr("pow(sales - predicted_sales, 2) AS e")
+    assert forest.fit_error is not None
+    assert forest.training_rmse(training) ** 2 == pytest.approx(errors.agg(F.avg("e")).first()[0])
