@@ -13,7 +13,7 @@ from storecast import cli
 from storecast.models import lstm, lstm_layers, per_store
 from storecast.models.forest import SalesForest
 from storecast.models.sequence import SequenceModel
-from storecast.operators.series import series_before, store_series
+from storecast.operators.series import series_before, store_series, stored_series
 from storecast.plans.forecasting import run_sequence_forecast
 from storecast.queries import forecasts
 from storecast.runtime import checkpoint
@@ -304,3 +304,11 @@ def test_no_store_influences_the_model_of_another(spark, untidy_dir):
         for rows in (history, history.where("store_id = 2"))
     )
     assert_same_rows(together, alone)
+
+
+def test_a_longer_history_gets_more_tasks_and_not_more_series_in_each(spark, monkeypatch):
+    monkeypatch.setattr("storecast.operators.series._VALUES_PER_TASK", 200)
+    history = history_of(spark, dict.fromkeys(range(400), range(10)))
+    stored = stored_series(history)
+    assert max(row[1] for row in stored.groupBy(F.spark_partition_id()).count().collect()) < 40
+    assert sorted(stored.collect()) == sorted(store_series(history).collect())
