@@ -26,7 +26,7 @@ from storecast.operators.cleaning import (
 from storecast.operators.joins import join_stores
 from storecast.runtime import run_together
 from storecast.sources import files
-from storecast.sources.csv_files import read_csv, write_csv
+from storecast.sources.csv_files import compression_for, read_csv, write_csv
 from storecast.sources.csv_lines import load_lines
 from storecast.sources.tables import write_table
 
@@ -65,7 +65,8 @@ def _learn_cleaning(name: str, table: DataFrame, output_dir: str) -> Cleaning:
 
 def _publish(days: DataFrame, stores: DataFrame, output_dir: str, name: str) -> DataFrame:
     merged = join_stores(days, stores)
-    write_csv(merged.select(MERGED_SCHEMAS[name].names), f"{output_dir}/{name}")
+    compression = compression_for(days.count())
+    write_csv(merged.select(MERGED_SCHEMAS[name].names), f"{output_dir}/{name}", compression)
     return merged
 
 

@@ -21,6 +21,9 @@ MISSING_TEXTS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 # A file cannot be split for reading, so each is kept to about what one task should start from.
 MAX_ROWS_PER_FILE = 150_000
 
+# A longer table is far beyond any spreadsheet, and as plain text some fifteen times its Parquet.
+MAX_PLAIN_ROWS = 5_000_000
+
 # RFC 4180 quoting, with nothing trimmed.
 _DIALECT = {
     "header": True,
@@ -32,10 +35,15 @@ _DIALECT = {
 }
 
 
-def write_csv(table: DataFrame, path: str) -> None:
+def compression_for(rows: int) -> str:
+    """How to write a table of about so many rows: as plain files, or a long one as ``.csv.gz``."""
+    return "gzip" if rows > MAX_PLAIN_ROWS else "none"
+
+
+def write_csv(table: DataFrame, path: str, compression: str = "none") -> None:
     """Write a folder of headed files, replacing an earlier output."""
     writer = nan_to_null(table).write.options(**_DIALECT, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-    writer.mode("overwrite").csv(path)
+    writer.mode("overwrite").csv(path, compression=compression)
 
 
 def _missing_to_null(table: DataFrame, missing: Sequence[str]) -> DataFrame:

@@ -198,3 +198,15 @@ def test_work_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(RuntimeError, match=runtime.SHARED_FOLDER_SETTING):
             runtime._temporary_folder(master)
+
+
+def test_long_merged_tables_are_compressed_and_read_back_unchanged(
+    spark, untidy_dir, tmp_path, monkeypatch
+):
+    history, horizon, stores = read_inputs(spark, untidy_dir)
+    monkeypatch.setattr("storecast.sources.csv_files.MAX_PLAIN_ROWS", horizon.count())
+    returned = preparation.prepare_tables(history, horizon, stores, str(tmp_path))
+    suffixes = {(part.parent.name, part.suffix) for part in tmp_path.glob("merged_*/part-*")}
+    assert suffixes == {("merged_history", ".gz"), ("merged_horizon", ".csv")}
+    for read_back, merged in zip(preparation.read_merged(spark, str(tmp_path)), returned):
+        assert_same_rows(read_back.toArrow(), merged.toArrow())
