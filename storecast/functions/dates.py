@@ -72,3 +72,14 @@ def week_end(date: Column | str) -> Column:
 def year_end(date: Column | str) -> Column:
     """31 December of the date's year."""
     return F.make_date(F.year(date), F.lit(12), F.lit(31))
+
+
+def date_block(date: Column | str) -> Column:
+    """The number of a date's block of 64 days. Any set of a block's dates fits into one bigint."""
+    return F.shiftright(F.unix_date(date), 6)
+
+
+def date_bit(date: Column | str) -> Column:
+    """The bit that stands for a date within its ``date_block``; the first day's is the lowest."""
+    place = F.unix_date(date).bitwiseAND(63)
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storecast.functions.dates import date_bit, date_block
 from storecast.functions.labels import HOLIDAY_NAMES
 from storecast.operators.frames import literal_table
 from storecast.operators.subtotals import grouped_mean
@@ -105,12 +106,50 @@ def holiday_distances(days: DataFrame, calendar: DataFrame, by: Sequence[str] =
     )
 
 
+def _flags_from_date_sets(history: DataFrame) -> DataFrame:
+    """``holiday_flags`` alone. A store's dates are grouped and sorted as bits, 64 days to a row."""
+    day, bit = F.col("sale_date"), date_bit("sale_date")
+
+    def holds(dates: str, date: Column | str) -> Column:
+        return F.col(dates).bitwiseAND(date_bit(date)) != 0
+
+    def dates_with(code: str) -> Column:
+        return F.bit_or(F.when(F.col("state_holiday") == code, bit).otherwise(0)).alias(code)
+
+    blocks = history.groupBy("store_id", date_block(day).alias("block")).agg(
+        F.min(day).alias("first"),
+        F.max(day).alias("last"),
+        F.bit_or(bit).alias("recorded"),
+        *map(dates_with, HOLIDAY_CODES),
+    )
+    by_block = Window.partitionBy("store_id").orderBy("block")
+    beyond, flags = {}, {}
+    for code in HOLIDAY_CODES:
+        beyond[f"next_{code}"] = F.lead(holds(code, "first")).over(by_block)
+        beyond[f"previous_{code}"] = F.lag(holds(code, "last")).over(by_block)
+        flags[f"before_{code}"] = F.coalesce(holds(code, "next"), f"next_{code}")
+        flags[f"during_{code}"] = holds(code, day)
+        flags[f"after_{code}"] = F.coalesce(holds(code, "previous"), f"previous_{code}")
+    numbers = F.sequence(F.unix_date("first"), F.unix_date("last"))
+    span = F.transform(numbers, lambda number: F.date_from_unix_date(number))
+    dates, place = F.filter(span, lambda date: holds("recorded", date)), F.col("place")
+    return (
+        blocks.withColumns(beyond)
+        .withColumn("dates", dates)
+        .select("*", F.posexplode_outer("dates").alias("place", "sale_date"))
+        .withColumns({"previous": F.get("dates", place - 1), "next": F.get("dates", place + 1)})
+        .select(*STORE_DAY, *(flag.eqNullSafe(True).alias(name) for name, flag in flags.items()))
+    )
+
+
 def holiday_flags(history: DataFrame, *day_aggregates: Column) -> DataFrame:
     """Per store-day and holiday code X, the flags ``before_X``, ``during_X`` and ``after_X``.
 
     A day has a holiday if any of its rows has. Its neighbours are the store's adjacent recorded
     dates, however far away. ``day_aggregates`` are computed per store-day along the way.
     """
+    if not day_aggregates:
+        return _flags_from_date_sets(history)
     by_date = Window.partitionBy("store_id").orderBy("sale_date")
     observed, flags = [], {}
     for code in HOLIDAY_CODES:
