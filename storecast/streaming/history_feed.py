@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storecast.functions.dates import week_end
+from storecast.functions.dates import date_bit, date_block, week_end
 from storecast.functions.numeric import total
+from storecast.operators.joins import join_lookup
 from storecast.operators.series import WINDOW_LENGTH
 from storecast.operators.subtotals import with_counts
+from storecast.runtime import checkpoint
 from storecast.schemas import STORE_DAY
 from storecast.sources.stored_tables import MergedTable
 from storecast.streaming.job import DEFAULT_BUCKETS, StreamJob, table_by_store
@@ -52,6 +54,26 @@ class WeeklySalesByStoreType(StreamJob):
         return self._weeks.read().drop("sales_count")
 
 
+def _within_reach(days: DataFrame) -> DataFrame:
+    """Leave out the blocks of dates after which their store still has a full window of dates.
+
+    Dates are counted as bits, so no task holds an entry for each day of a long backlog.
+    """
+    block = date_block("sale_date")
+    dates = F.bit_count(F.bit_or(date_bit("sale_date"))).alias("dates")
+    latest_first = Window.partitionBy("store_id").orderBy(F.desc("block"))
+    reach = (
+        days.groupBy("store_id", block.alias("block"))
+        .agg(dates)
+        .withColumn("later_dates", F.sum("dates").over(latest_first) - F.col("dates"))
+        .where(F.col("later_dates") >= WINDOW_LENGTH)
+        .groupBy("store_id")
+        .agg(F.max("block").alias("outdated"))
+    )
+    marked = join_lookup(days, checkpoint(reach), ["store_id"], "left")
+    return marked.where(F.coalesce(block > F.col("outdated"), F.lit(True))).drop("outdated")
+
+
 class LatestWindows(StreamJob):
     """Each store's latest daily sales, as the window that a sequence model takes.
 
@@ -69,7 +91,7 @@ class LatestWindows(StreamJob):
         self._windows = table_by_store(spark, f"{folder}/windows", self._SCHEMA, buckets)
 
     def _combine(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        held = stored.select("store_id", F.inline("days"))
+        held, arrived = stored.select("store_id", F.inline("days")), _within_reach(arrived)
         age = F.row_number().over(Window.partitionBy("store_id").orderBy(F.desc("sale_date")))
         day = F.struct("sale_date", "sales", "sales_count")
         return (
