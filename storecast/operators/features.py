@@ -174,9 +174,9 @@ class FeatureSet:
         # Each is joined on its own, so that the rows of one can be read without the other's.
         joins = (partial(join_stores, own, stores) for own in (history.drop("customers"), horizon))
         merged = all_days(*run_together(history.sparkSession, *joins))
-        per_day = _count_days(merged, "dataset", "sale_date", *_DAY_FLAGS)
-        per_store = _count_rows(days, "dataset", "store_id").join(stores, "store_id")
-        per_day, per_store = _stored(per_day, per_store)
+        counts = checkpoint(_count_rows(days, "dataset", "store_id"))
+        per_day = _count_days(of_known_stores(days, counts, stores), "dataset", *DAY_KEY)
+        per_day, per_store = _stored(per_day, counts.join(stores, "store_id"))
         return cls(merged, per_store, per_day).dated(holiday_dates(per_day))
 
     def dated(self, calendar: DataFrame) -> FeatureSet:

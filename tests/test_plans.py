@@ -6,6 +6,7 @@ import pytest
 
 from storecast.models.encoding import Encoding
 from storecast.models.forest import ForestSettings
+from storecast.operators import features
 from storecast.operators.features import FeatureSet
 from storecast.operators.joins import join_stores
 from storecast.plans.forecasting import run_forest_forecast
@@ -143,3 +144,19 @@ def test_the_reporting_job_reads_the_history_twice(metered, tmp_path):
     history, horizon, stores, scans = metered
     write_reports(join_stores(history, stores), horizon, str(tmp_path))
     assert scans() == 2
+
+
+def test_the_feature_table_counts_its_days_without_a_shuffle_join(
+    spark, untidy_dir, set_option, monkeypatch, capsys
+):
+    count_days = features._count_days
+
+    def explaining(rows, *keys):
+        rows.explain()
+        return count_days(rows, *keys)
+
+    set_option("spark.sql.autoBroadcastJoinThreshold", "200")
+    monkeypatch.setattr(features, "_count_days", explaining)
+    FeatureSet.of_inputs(*read_inputs(spark, untidy_dir))
+    plan = capsys.readouterr().out
+    assert "FileScan" in plan and not re.search(r"\bExchange ", plan)
