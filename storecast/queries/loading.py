@@ -11,7 +11,7 @@ from storecast.operators.frames import stack
 from storecast.operators.joins import join_stores
 from storecast.queries import shared_sql as sql
 from storecast.runtime import job_folder, run_together
-from storecast.sources.csv_files import read_csv, write_csv
+from storecast.sources.csv_files import compression_for, read_csv, write_csv
 from storecast.sources.csv_headers import InferredLoad, load_inferred
 from storecast.sources.csv_lines import Load, load_lines
 from storecast.sources.tables import read_history, read_stores, read_table
@@ -177,7 +177,8 @@ def merged_csv_roundtrip(
 ) -> DataFrame:
     """Write the merged, uncleaned history as headed CSV and return what reading it back gives."""
     path = f"{job_folder(spark, output_dir, 'handover')}/merged_history"
-    write_csv(join_stores(read_history(spark, data_dir), read_stores(spark, data_dir)), path)
+    history, stores = read_history(spark, data_dir), read_stores(spark, data_dir)
+    write_csv(join_stores(history, stores), path, compression_for(history.count()))
     return read_csv(spark, path, schemas.merged_schema(schemas.HISTORY))
 
 

@@ -140,3 +140,12 @@ def test_a_value_of_the_wrong_type_fails_the_read(spark, tmp_path):
     (tmp_path / "f.csv").write_text("n\n1\ntwo\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv(spark, str(tmp_path / "f.csv"), StructType.fromDDL("n int")).collect()
+
+
+def test_a_long_history_is_handed_over_compressed(spark, untidy_dir, tmp_path, monkeypatch):
+    plain = loading.merged_csv_roundtrip(spark, untidy_dir, str(tmp_path)).collect()
+    monkeypatch.setattr("storecast.sources.csv_files.MAX_PLAIN_ROWS", 10)
+    packed = loading.merged_csv_roundtrip(spark, untidy_dir, str(tmp_path)).collect()
+    assert sorted(map(repr, packed)) == sorted(map(repr, plain))
+    starts = {gzip.decompress(part.read_bytes())[:9] for part in tmp_path.glob("*/part-*")}
+    assert starts == {b"store_id,"}
