@@ -185,6 +185,21 @@ def _hopeful(involved: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     return involved.join(shareable, "component").where(can_link)
 
 
+def _visits(placed: DataFrame) -> DataFrame:
+    """For each bucket, the pools that a component's documents in one block have to visit.
+
+    They travel together, so a large group of near copies takes a row per block, not per document.
+    """
+    component = F.col("component")
+    parties = settle(placed.select("bucket", "pool", "blocks", "block", "component").distinct())
+    present = parties.groupBy("bucket", F.col("pool").alias("other_pool")).agg(
+        F.max("blocks").alias("other_blocks"),
+        F.when(F.min(component) == F.max(component), F.min(component)).alias("only"),
+    )
+    visits = parties.join(lookup(present), "bucket")
+    return visits.where(~F.col("only").eqNullSafe(component)).drop("blocks", "only")
+
+
 def _second_tiles(members: DataFrame, involved: DataFrame) -> DataFrame:
     """Tiles in which any two ``involved`` members of a bucket meet, unless in one component.
 
@@ -196,15 +211,10 @@ def _second_tiles(members: DataFrame, involved: DataFrame) -> DataFrame:
     large = lookup(loads.where(F.col("total") > 0.5).select("component", own_pool))
     pooled = involved.join(large, "component", "left")
     pooled = pooled.withColumn("pool", F.coalesce("own_pool", "pool")).drop("own_pool")
-    placed = settle(members.select("bucket", "doc_id").join(_in_blocks(pooled), "doc_id"))
+    placed = settle(_in_blocks(pooled))
 
-    component = F.col("component")
-    present = placed.groupBy("bucket", F.col("pool").alias("other_pool")).agg(
-        F.max("blocks").alias("other_blocks"),
-        F.when(F.min(component) == F.max(component), F.min(component)).alias("only"),
-    )
-    visits = placed.join(lookup(present), "bucket").where(~F.col("only").eqNullSafe(component))
-    visits = visits.drop("bucket", "load", "blocks", "only").distinct()
+    visits = _visits(members.select("bucket", "doc_id").join(placed, "doc_id"))
+    visits = visits.drop("bucket").distinct().join(placed, ["pool", "block", "component"])
     other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
     own, other = F.xxhash64("pool", "block"), F.xxhash64("other_pool", "other_block")
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile")

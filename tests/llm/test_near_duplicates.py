@@ -118,3 +118,13 @@ def test_supplied_documents_are_grouped_as_by_comparing_all_pairs(spark, supplie
     texts = dict(queries.read(spark, supplied_dir, "documents").select("doc_id", "text").collect())
     found = sorted(queries.near_duplicate_groups(spark, supplied_dir).collect())
     assert found == groups_from_all_pairs(texts, 3, 85) and not all(row.kept for row in found)
+
+
+def test_a_large_group_visits_the_strays_of_its_bucket_block_by_block(spark):
+    group = [(doc_id, 0, 0, 8, doc_id % 8, 0) for doc_id in range(1000)]
+    strays = [(doc_id, 0, doc_id, 1, 0, doc_id) for doc_id in range(1000, 1005)]
+    columns = "doc_id long, bucket long, pool long, blocks long, block long, component long"
+    visits = near_duplicates._visits(literal_table(spark, group + strays, columns))
+    assert sorted(visits.where("component = 0").select("block", "other_pool").collect()) == [
+        (block, pool) for block in range(8) for pool in range(1000, 1005)
+    ]
