@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storecast.operators.joins import broadcast_limit
-from storecast.runtime import checkpoint
-
-_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from storecast.runtime import settle
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -56,22 +54,6 @@ def with_findings(
     return with_fields(joined, fields(F.col(name))).drop(name)
 
 
-def settle(table: DataFrame) -> DataFrame:
-    """Checkpoint a step, and have Spark drop the shuffle files behind it at once.
-
-    Nothing reads them after a reliable checkpoint. Totals that are joined back to their rows are
-    settled for another reason too: adaptive execution splits a hot key's partition only if both
-    sides of the join come straight from a shuffle, and not from an aggregate.
-    """
-    settings = table.sparkSession.conf
-    before = settings.get(_DROP_FINISHED_SHUFFLES)
-    settings.set(_DROP_FINISHED_SHUFFLES, "true")
-    try:
-        return checkpoint(table.select("*"))
-    finally:
-        settings.set(_DROP_FINISHED_SHUFFLES, before)
-
-
 def counted_lookup(totals: DataFrame) -> tuple[DataFrame, int]:
     """Settle a table of numbers for a join, and count its rows while they are written.
 

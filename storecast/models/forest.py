@@ -37,9 +37,9 @@ _MAX_GROUPING_SPLITS = 150
 class ForestSettings:
     """The size of a forest. Each tree sees a bootstrap sample and may split on any input.
 
-    Training runs in ``partitions`` tasks, and in one more for every ``rows_per_partition``.
-    MLlib grows the trees of a history of up to ``long_history_rows``, and ``tree_growth`` those of
-    a longer one. The method is the same, but the random samples and the edges of bins are not.
+    MLlib grows the trees of a history of up to ``long_history_rows``, in ``partitions`` tasks and
+    one more for every ``rows_per_partition``. ``tree_growth`` grows those of a longer one. The
+    method is the same, but the random samples and the edges of bins are not.
     """
 
     trees: int = 50

@@ -9,8 +9,8 @@ That leaves a row with very many copies. A first scan finds those without groupi
 counts the rows in a fixed number of hash buckets, among which such a row's stands out. Only the
 rows of these buckets are grouped, in a scan of their own, and their copies are dealt out in runs.
 
-Stored like that, a row takes some 200 bytes. A long history therefore stays where it is. Its rows
-are spread in the same way for each fit, but with no more than the fit needs of their stores.
+Stored like that, a row takes some 200 bytes. A long history therefore stays where it is, and each
+fit reads it for no more than it needs: a ticket that fixes the row's weights, its sales and bins.
 """
 
 from __future__ import annotations
@@ -47,6 +47,10 @@ class Layout:
     rows_per_partition: int = 2_000_000
     long_history_rows: int = 1_000_000
 
+    def partitions_for(self, rows: int) -> int:
+        """The number of tasks for so many rows."""
+        return self.partitions + rows // self.rows_per_partition
+
 
 def _row_hash() -> Column:
     # Half the range, so that a run's number can be added.
@@ -79,8 +83,12 @@ class _Census:
         return [bucket for bucket, rows in enumerate(self.per_bucket) if rows > limit]
 
 
-def _with_copies(history: DataFrame, crowded: list[int], run_length: int) -> DataFrame:
+def _with_copies(history: DataFrame, layout: Layout, census: _Census) -> DataFrame:
     """All rows, each standing for so many ``copies`` as its ``run`` has."""
+    rows = sum(census.per_bucket)
+    partitions = layout.partitions_for(rows)
+    run_length = max(rows // (_RUNS_PER_PARTITION * partitions), _SHORTEST_RUN)
+    crowded = census.crowded(run_length)
     single = history.withColumns({"run": F.lit(0), "copies": F.lit(1)})
     if not crowded:
         return single
@@ -91,16 +99,15 @@ def _with_copies(history: DataFrame, crowded: list[int], run_length: int) -> Dat
         .count()
         .withColumn("run", F.explode(F.sequence(F.lit(0), F.ceil(count / run_length) - 1)))
         .withColumn("copies", F.least(count - run * run_length, F.lit(run_length)).cast("int"))
+        .repartition(partitions, _row_hash() + run)
     )
     return single.where(~is_crowded).unionByName(runs.drop("count"))
 
 
 def _spread(history: DataFrame, stores: DataFrame, layout: Layout, census: _Census) -> DataFrame:
     """``_with_copies`` joined to the stores, in even partitions."""
-    rows = sum(census.per_bucket)
-    partitions = layout.partitions + rows // layout.rows_per_partition
-    run_length = max(rows // (_RUNS_PER_PARTITION * partitions), _SHORTEST_RUN)
-    counted = _with_copies(history.select(_COLUMNS), census.crowded(run_length), run_length)
+    partitions = layout.partitions_for(sum(census.per_bucket))
+    counted = _with_copies(history.select(_COLUMNS), layout, census)
     salted = SaltedJoin.plan(census.per_store, ["store_id"], partitions)
     spread = _row_hash() + F.col("run")
     return salted.join(counted, stores, spread, lookup_bytes=measured_size(stores))
@@ -195,11 +202,8 @@ class LongTrainingSet(TrainingSet):
         features = FeatureSet.of_days(days, self.stores).dated(self.calendar)
         return replace(self, features=features, days=days)
 
-    def spread_with(self, per_store: DataFrame) -> DataFrame:
-        """The days in even partitions, with their store's columns and a hash as ``ticket``.
-
-        Copies of a row that lie in different partitions have different tickets.
-        """
-        merged = _spread(self.days, per_store, self.layout, self.census)
+    def with_tickets(self) -> DataFrame:
+        """The days with a hash as ``ticket``. Copies of a row have the same one within a run."""
+        counted = _with_copies(self.days, self.layout, self.census)
         ticket = F.xxhash64(*_COLUMNS, F.col("run").cast("bigint"))
-        return _each_copy(merged.withColumn("ticket", ticket).drop("run"))
+        return _each_copy(counted.withColumn("ticket", ticket).drop("run"))

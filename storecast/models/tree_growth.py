@@ -5,6 +5,8 @@ the split that removes the most squared error. MLlib stores 50 weights with ever
 row to a histogram per tree and input. But an input depends on the store alone or on the day alone,
 so here a task first totals its rows per store and per day, and only those totals are binned.
 Weights follow from a row's values and are never stored. Only the chosen splits are collected.
+
+Rows are binned where they are read, and cross the network once, compressed, to meet their copies.
 """
 
 from __future__ import annotations
@@ -17,7 +19,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,20 +34,34 @@ from storecast.operators.features import (
     FeatureSet,
 )
 from storecast.operators.frames import labelled_copies
-from storecast.operators.joins import measured_size
-from storecast.runtime import checkpoint
+from storecast.operators.joins import join_stores, measured_size
+from storecast.runtime import checkpoint, run_together, session_setting, settle
 
 MAX_BINS = 32
 
 _SIDES = {"store_bins": STORE_FEATURES, "day_bins": DAY_FEATURES}
-_ROWS_PER_BLOCK = 120_000
+_ROWS_PER_BLOCK = 1_000_000
 _ROWS_PER_TASK = 10_000_000
+_ROWS_PER_PACK = 500_000
+# The weights of this many rows in all trees stay in the processor's cache.
+_ROWS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 16_384
 # Trees are grown in groups whose histograms take about this much of a task's memory, at most.
 _HISTOGRAM_BYTES = 96 * 1024**2
 _SPLITS = "tree long, leaf long, feature string, bin long, total array<double>, left array<double>"
+_PACKED = "slot int, size long, block binary"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# The Poisson count, with a mean of 1, that each 16-bit draw stands for.
+_COUNTS = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]),
+    (np.arange(2**16) + 0.5) / 2**16,
+).astype(np.uint8)
 
 # The way to a leaf: each split's feature and bin, and whether it is left there.
 Path = tuple[tuple[str, int, bool], ...]
+# Where each feature's bin is kept: in which bigint column, from which bit on and in how many.
+BitFields = Mapping[str, tuple[str, int, int]]
 
 
 @dataclass
@@ -103,38 +118,101 @@ def find_thresholds(features: FeatureSet, encoding: Encoding) -> dict[str, list[
     return {name: sorted(at for own, at in edges if own == name) for name in NUMERIC_FEATURES}
 
 
-def _side(column: pa.DictionaryArray, names: tuple[str, ...]) -> tuple[np.ndarray, dict]:
+def _bin_counts(encoding: Encoding, thresholds: Mapping[str, list[float]]) -> dict[str, int]:
+    return {name: len(edges) + 1 for name, edges in thresholds.items()} | encoding.levels.counts
+
+
+def _bit_fields(side: str, sizes: Mapping[str, int]) -> BitFields:
+    fields, column, shift = {}, 0, 0
+    for name in _SIDES[side]:
+        bits = (sizes[name] - 1).bit_length()
+        if shift + bits > 63:
+            column, shift = column + 1, 0
+        fields[name] = f"{side}_{column}", shift, bits
+        shift += bits
+    return fields
+
+
+def _side(rows: Mapping[str, np.ndarray], fields: BitFields) -> tuple[np.ndarray, dict]:
     """Each row's group of equal bins, and per feature the bin of each group."""
-    groups = column.indices.dictionary_encode()
-    texts = column.dictionary.take(groups.dictionary)
-    bins = pc.split_pattern(texts, ",").flatten().cast(pa.int32()).to_numpy()
-    return groups.indices.to_numpy(), dict(zip(names, bins.reshape(-1, len(names)).T))
+
+    def numbered(values: np.ndarray) -> np.ndarray:
+        return pa.array(values).dictionary_encode().indices.to_numpy()
+
+    groups, *further = (numbered(rows[name]) for name in {own[0] for own in fields.values()})
+    for numbers in further:
+        groups = numbered(groups.astype(np.int64) << 32 | numbers)
+    examples = np.empty(groups.max() + 1, np.intp)
+    examples[groups] = np.arange(len(groups))
+    bins = {
+        name: rows[column][examples] >> shift & (2**bits - 1)
+        for name, (column, shift, bits) in fields.items()
+    }
+    return _narrow(groups), bins
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from 0 on in their smallest type, in which they also sort fastest."""
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _compressed(by_slot: Mapping[int, object]) -> pa.RecordBatch:
+    plain = [pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL) for arrays in by_slot.values()]
+    return pa.record_batch(
+        {
+            "slot": pa.array(list(by_slot), pa.int32()),
+            "size": [len(own) for own in plain],
+            "block": [pa.compress(own, "zstd", asbytes=True) for own in plain],
+        }
+    )
+
+
+def _decompressed(packed: pa.RecordBatch | pa.Table) -> Iterator:
+    for size, block in zip(packed["size"], packed["block"]):
+        yield pickle.loads(pa.decompress(block.as_buffer(), size.as_py(), "zstd"))
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's rows as compressed blocks of few stores. Each copy gets its own ticket."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.Table.from_batches(batches)
-    tickets, sales = rows["ticket"].to_numpy().copy(), rows[LABEL].to_numpy()
-    order, place = np.argsort(tickets), np.arange(len(rows))
-    is_first = np.append(True, np.diff(tickets[order]) != 0)
-    tickets[order] += place - np.maximum.accumulate(place * is_first)
-    coded = {side: rows[side].dictionary_encode().combine_chunks() for side in _SIDES}
-    by_store = np.argsort(coded["store_bins"].indices.to_numpy(), kind="stable")
-    for part in np.array_split(by_store, math.ceil(len(rows) / _ROWS_PER_BLOCK)):
-        # Additions to one total wait for each other, so a store's rows had better lie apart.
-        own = part[np.argsort(tickets[part])]
-        sides = [_side(coded[side].take(own), names) for side, names in _SIDES.items()]
-        block = pickle.dumps((tickets[own], sales[own], sides))
-        packed = pa.compress(block, "zstd", asbytes=True)
-        yield pa.record_batch({"size": [len(block)], "block": [packed]})
+    """A task's rows as compressed pieces, each bound for the block of one ``slot``."""
+
+    def pieces(rows: pa.Table) -> pa.RecordBatch:
+        columns = {name: rows[name].to_numpy() for name in rows.column_names}
+        slots = columns.pop("slot")
+        places = np.split(np.argsort(_narrow(slots), kind="stable"), np.bincount(slots).cumsum())
+        return _compressed(
+            {
+                slot: {name: column.take(own) for name, column in columns.items()}
+                for slot, own in enumerate(places)
+                if len(own)
+            }
+        )
+
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (count := count + len(batch)) >= _ROWS_PER_PACK:
+            yield pieces(pa.Table.from_batches(held))
+            held, count = [], 0
+    if count:
+        yield pieces(pa.Table.from_batches(held))
+
+
+def _merge(fields: Mapping[str, BitFields], packed: pa.Table) -> pa.Table:
+    """The pieces of a slot as one block. Each copy of a row gets its own ticket."""
+    pieces = list(_decompressed(packed))
+    rows = {name: np.concatenate([own.pop(name) for own in pieces]) for name in list(pieces[0])}
+    tickets = rows["ticket"]
+    order = np.argsort(tickets)
+    ordered = tickets[order]
+    copies = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+    tickets[order[copies]] += copies - np.searchsorted(ordered, ordered[copies])
+    block = tickets, rows[LABEL], [_side(rows, own) for own in fields.values()]
+    return pa.table(_compressed({packed["slot"][0].as_py(): block}))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
     """Each block's tickets, sales and two sides."""
-    for size, block in (row for batch in batches for row in zip(*batch.columns)):
-        tickets, sales, sides = pickle.loads(pa.decompress(block.as_py(), size.as_py(), "zstd"))
+    for tickets, sales, sides in (block for batch in batches for block in _decompressed(batch)):
         sides = [(groups.astype(np.intp), bins) for groups, bins in sides]
         yield tickets, sales.astype(np.float64), sides
 
@@ -148,18 +226,37 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def bootstrap_weights(tickets: np.ndarray, seed: int, trees: Iterable[int]) -> Iterator[np.ndarray]:
+def bootstrap_weights(tickets: np.ndarray, seed: int, trees: range) -> np.ndarray:
     """For each tree, how often its sample holds each row: Poisson counts with a mean of 1."""
-    shares = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
-    counts = np.searchsorted(shares, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
-    rows, drawn_for = _scramble(tickets.astype(np.uint64)), None
-    for tree in trees:
-        # One hash serves four trees.
-        if drawn_for != tree // 4:
-            drawn_for = tree // 4
-            salt = _scramble(_scramble(np.array([seed % 2**64], np.uint64)) + drawn_for)
-            draws = _scramble(rows ^ salt).view(np.uint16).reshape(-1, 4)
-        yield counts.take(draws[:, tree % 4]).astype(np.float64)
+    # One hash serves four trees.
+    hashes = np.arange(trees[0] // 4, trees[-1] // 4 + 1, dtype=np.uint64)
+    salts = _scramble(_scramble(np.array([seed % 2**64], np.uint64)) + hashes)
+    draws = _scramble(_scramble(tickets.astype(np.uint64))[:, np.newaxis] ^ salts)
+    return _COUNTS.take(draws.view(np.uint16), mode="wrap").T[trees[0] % 4 :][: len(trees)]
+
+
+def _block_weights(tickets: np.ndarray, seed: int, trees: range, order: str) -> np.ndarray:
+    """``bootstrap_weights`` of many rows, in this ``order`` in memory."""
+    weights = np.empty((len(trees), len(tickets)), np.uint8, order)
+    for first in range(0, len(tickets), _ROWS_AT_ONCE):
+        some = slice(first, first + _ROWS_AT_ONCE)
+        weights[:, some] = bootstrap_weights(tickets[some], seed, trees)
+    return weights
+
+
+def _kinds(bins: Mapping[str, np.ndarray], splits: Iterable[tuple[str, int]]) -> np.ndarray:
+    """A number for each of a side's groups, equal where no split tells two of them apart."""
+    cuts = {name: [at for own, at in splits if own == name] for name in bins}
+    kinds = np.zeros(max(map(len, bins.values())), np.intp)
+    for name, own in bins.items():
+        if not cuts[name]:
+            continue
+        if name in CATEGORICAL_FEATURES:
+            part = np.where(np.isin(own, cuts[name]), own + 1, 0)
+        else:
+            part = np.searchsorted(sorted(cuts[name]), own)
+        kinds = np.unique_inverse(kinds * (part.max() + 1) + part).inverse_indices
+    return kinds
 
 
 def _leaf_of_rows(paths: list[Path], sides: list[tuple]) -> np.ndarray | int:
@@ -184,6 +281,40 @@ def _leaf_of_rows(paths: list[Path], sides: list[tuple]) -> np.ndarray | int:
     return leaf
 
 
+def _cell_sums(
+    cells: np.ndarray, terms: np.ndarray, weights: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some cells at a time: a row of each, and by tree, term and cell the rows' weighted sums.
+
+    ``terms`` and ``weights`` have a line per row. A large cell comes in several parts.
+    """
+    order = np.argsort(_narrow(cells), kind="stable")
+    ends = np.union1d(np.bincount(cells).cumsum(), np.arange(0, len(cells), _ROWS_AT_ONCE))
+    terms = terms.take(order, axis=0)
+    for first in range(0, len(ends) - 1, _CELLS_AT_ONCE):
+        bounds = ends[first : first + _CELLS_AT_ONCE + 1].tolist()
+        sums = np.empty((len(bounds) - 1, terms.shape[1], weights.shape[1]))
+        for own, start, end in zip(sums, bounds, bounds[1:]):
+            np.dot(terms[start:end].T, weights.take(order[start:end], axis=0), out=own)
+        yield order[bounds[:-1]], sums.T
+
+
+def _add_to_bins(
+    total: np.ndarray, places: np.ndarray, groups: np.ndarray, leaf: np.ndarray | int, terms: list
+) -> None:
+    """Add terms to a tree's ``total`` by term, leaf and bin, at all ``places`` of their groups."""
+    _, leaves, width = total.shape
+    keys = groups * leaves
+    keys += leaf
+    subtotals = [np.bincount(keys, term) for term in terms]
+    filled = np.flatnonzero(subtotals[0] > 0)
+    group, own_leaf = np.divmod(filled, leaves)
+    targets = (places[group] + width * own_leaf[:, np.newaxis]).ravel()
+    for own, subtotal in zip(total, subtotals):
+        spread = subtotal[filled].repeat(places.shape[1])
+        own += np.bincount(targets, spread, own.size).reshape(own.shape)
+
+
 def _histograms(
     leaves: Mapping[int, list[Path]],
     sizes: Mapping[str, int],
@@ -191,25 +322,35 @@ def _histograms(
     with_squares: bool,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Per tree, a task's three sums for every leaf and bin. Choosing splits needs no squares."""
+    """Per tree, a task's three sums for every leaf and bin. Choosing splits needs no squares.
+
+    Near the roots, few splits tell rows apart. A store's rows on days of one kind then form a cell,
+    as do a day's rows in stores of one kind, and one matrix product totals a cell for all trees.
+    Further down there would be more cells than rows, and each tree totals the rows itself.
+    """
     starts, width = dict(zip(sizes, np.cumsum([0, *sizes.values()]))), sum(sizes.values())
-    totals = {tree: np.zeros((3, len(paths) * width)) for tree, paths in leaves.items()}
+    totals = {tree: np.zeros((3, len(paths), width)) for tree, paths in leaves.items()}
+    trees, powers = range(min(leaves), max(leaves) + 1), range(3 if with_squares else 2)
+    splits = {step[:2] for paths in leaves.values() for path in paths for step in path}
     for tickets, sales, sides in _unpack(batches):
-        side_cells = [np.stack([bins[n] + starts[n] for n in bins], axis=1) for _, bins in sides]
-        weights = bootstrap_weights(tickets, seed, leaves)
-        for (tree, paths), weight in zip(leaves.items(), weights):
-            leaf, amount = _leaf_of_rows(paths, sides), weight * sales
-            terms = (weight, amount, amount * sales) if with_squares else (weight, amount)
-            for (groups, _), cells in zip(sides, side_cells):
-                keys = groups * len(paths)
-                keys += leaf
-                subtotals = [np.bincount(keys, term) for term in terms]
-                filled = np.flatnonzero(subtotals[0] > 0)
-                group, own_leaf = np.divmod(filled, len(paths))
-                places = (cells[group] + width * own_leaf[:, np.newaxis]).ravel()
-                for total, subtotal in zip(totals[tree], subtotals):
-                    spread = subtotal[filled].repeat(cells.shape[1])
-                    total += np.bincount(places, spread, len(total))
+        places = [np.stack([bins[n] + starts[n] for n in bins], axis=1) for _, bins in sides]
+        groups, kinds = [own for own, _ in sides], [_kinds(bins, splits) for _, bins in sides]
+        counts, terms = [own.max() + 1 for own in kinds], [sales**power for power in powers]
+        if len(kinds[0]) * counts[1] + len(kinds[1]) * counts[0] > len(sales):
+            for tree, weight in zip(trees, _block_weights(tickets, seed, trees, "C")):
+                leaf, weight = _leaf_of_rows(leaves[tree], sides), weight.astype(np.float64)
+                weighted = [weight, *(weight * term for term in terms[1:])]
+                for side in (0, 1):
+                    _add_to_bins(totals[tree], places[side], groups[side], leaf, weighted)
+            continue
+        terms, weights = np.stack(terms, axis=1), _block_weights(tickets, seed, trees, "F").T
+        for side, other in ((0, 1), (1, 0)):
+            cells = groups[side] * counts[other] + kinds[other].take(groups[other])
+            for rows, sums in _cell_sums(cells, terms, weights):
+                examples = [(own[rows], bins) for own, bins in sides]
+                for tree, weighted in zip(trees, sums):
+                    leaf = _leaf_of_rows(leaves[tree], examples)
+                    _add_to_bins(totals[tree], places[side], examples[side][0], leaf, weighted)
     for tree, total in totals.items():
         yield pa.record_batch({"tree": [tree], "sums": [total.tobytes()]})
 
@@ -246,7 +387,15 @@ def _best_splits(sizes: Mapping[str, int], parts: pa.Table) -> pa.Table:
 def stored_blocks(
     training: LongTrainingSet, encoding: Encoding, thresholds: Mapping[str, list[float]]
 ) -> DataFrame:
-    """All rows in blocks. Inputs are binned once per store or day, and reach a row as two texts."""
+    """All rows in blocks of few stores. Inputs are binned once per store or day, and sent as bits.
+
+    A block is a ``slot``. A hot store takes several, among which its rows choose by their tickets.
+    """
+    spark, count = training.days.sparkSession, encoding.numbers[LABEL].value_count
+    fields = {side: _bit_fields(side, _bin_counts(encoding, thresholds)) for side in _SIDES}
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(count / (cores * _ROWS_PER_TASK))
+    slots = tasks * math.ceil(count / (tasks * _ROWS_PER_BLOCK))
 
     def bin_of(name: str) -> Column:
         if name in CATEGORICAL_FEATURES:
@@ -255,23 +404,35 @@ def stored_blocks(
         edges = ", ".join(f"double('{edge}')" for edge in thresholds[name])
         return F.expr(f"size(filter(array({edges}), edge -> {name} IS NULL OR edge < {name}))")
 
-    def binned(counts: DataFrame, side: str, *keys: str) -> DataFrame:
-        bins = F.concat_ws(",", *(bin_of(name).cast("string") for name in _SIDES[side]))
+    def binned(counts: DataFrame, side: str, *kept: Column) -> DataFrame:
+        columns = {}
+        for name, (column, shift, _) in fields[side].items():
+            columns[column] = F.shiftleft(bin_of(name).cast("long"), shift) + columns.get(column, 0)
         attached = encoding.levels.attach(counts, _SIDES[side])
-        return checkpoint(attached.select(*keys, bins.alias(side)))
-
-    rows = training.spread_with(binned(training.features.per_store, "store_bins", "store_id"))
-    days = binned(training.features.per_day, "day_bins", *DAY_KEY)
-    days = days.withColumnsRenamed({key: f"_{key}" for key in DAY_KEY})
+        return checkpoint(attached.select(*kept, *(own.alias(n) for n, own in columns.items())))
+
+    parts = F.ceil(F.col("row_count") * (8 * slots / count)).alias("parts")
+    as_text = F.concat_ws(",", *(bin_of(name).cast("string") for name in DAY_FEATURES))
+    of_day = as_text.alias("day_bins"), *(F.col(key).alias(f"_{key}") for key in DAY_KEY)
+    stores, days = run_together(
+        spark,
+        partial(binned, training.features.per_store, "store_bins", F.col("store_id"), parts),
+        partial(binned, training.features.per_day, "day_bins", *of_day),
+    )
     if measured_size(days) <= MAX_BROADCAST_BYTES:
         days = F.broadcast(days)
+    rows = join_stores(training.with_tickets(), stores, is_long=True)
     rows = rows.join(days, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in DAY_KEY])
     # A hash skips nulls, so on its own it can be equal for rows with different inputs.
-    rows = rows.select(F.xxhash64("ticket", "day_bins").alias("ticket"), LABEL, *_SIDES)
-    blocks = rows.mapInArrow(_pack, "size long, block binary")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(encoding.numbers[LABEL].value_count / (cores * _ROWS_PER_TASK))
-    return checkpoint(blocks.repartition(cores * waves))
+    rows = rows.withColumn("ticket", F.xxhash64("ticket", "day_bins"))
+    slot = F.pmod(F.hash("store_id") + F.pmod("ticket", "parts"), F.lit(slots)).cast("int")
+    bits = sorted({column for own in fields.values() for column, _, _ in own.values()})
+    pieces = rows.select("ticket", LABEL, slot.alias("slot"), *bits).mapInArrow(_pack, _PACKED)
+    by_slot = pieces.repartitionById(tasks, "slot").groupBy("slot")
+    # Under a byte limit, Spark measures its Arrow batch after every row, which costs more than all
+    # else here. These rows are a few numbers wide, so the limit on their count bounds a batch.
+    with session_setting(spark, _ARROW_BATCH_BYTES, str(2**31 - 1)):
+        return settle(by_slot.applyInArrow(lambda own: _merge(fields, own), _PACKED))
 
 
 def grow(
@@ -283,7 +444,7 @@ def grow(
     seed: int,
 ) -> list[Node]:
     """The roots of a forest over ``stored_blocks``. They depend on neither files nor cores."""
-    sizes = {name: len(edges) + 1 for name, edges in thresholds.items()} | encoding.levels.counts
+    sizes = _bin_counts(encoding, thresholds)
     roots = [Node() for _ in range(trees)]
 
     def best_splits(leaves: Mapping[int, list[Node]], with_squares: bool) -> list[tuple]:

@@ -161,7 +161,8 @@ class FeatureSet:
     def of_days(cls, days: DataFrame, stores: DataFrame) -> FeatureSet:
         """Like ``of_merged``, but the rows of known stores are counted before they are joined."""
         per_store = _count_rows(days, "store_id").join(stores, "store_id")
-        return cls(join_stores(days, stores), *_stored(per_store, _count_days(days, *DAY_KEY)))
+        merged = join_stores(days, stores, is_long=True)
+        return cls(merged, *_stored(per_store, _count_days(days, *DAY_KEY)))
 
     @classmethod
     def of_inputs(cls, history: DataFrame, horizon: DataFrame, stores: DataFrame) -> FeatureSet:

@@ -17,6 +17,8 @@ from storecast.operators.frames import literal_table
 _BYTES_PER_FIELD = 8
 # A task holds its share of a lookup as a hash table up to this size. Such a table cannot spill.
 _MAX_HASHED_BYTES = 32 * 1024**2
+# Sparing a long table its shuffle is worth a broadcast of this many times the session's limit.
+_LONG_TABLE_FACTOR = 10
 _BYTE_SIZE = re.compile(r"(-?\d+)([kmgtp]?)b?")
 _UNITS = ("", "k", "m", "g", "t", "p")
 
@@ -105,13 +107,18 @@ class SaltedJoin:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    is_long: bool = False,
 ) -> DataFrame:
     """Join many ``rows`` to a smaller ``lookup``.
 
     The lookup is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``.
     Beyond that, one scan counts the keys of the rows, and a second feeds a ``SaltedJoin``. Filter
-    the rows beforehand: Spark moves no later filter past the salt.
+    the rows beforehand: Spark moves no later filter past the salt. For a table that ``is_long``,
+    with many rows to each of the lookup's, the limit is ten times as high.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Null keys match nothing. The
     columns of ``rows`` keep their order and come first. The lookup is read more than once, so
@@ -120,7 +127,7 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot be {how!r}")
     size = measured_size(lookup)
-    if size <= broadcast_limit(rows.sparkSession):
+    if size <= broadcast_limit(rows.sparkSession) * (_LONG_TABLE_FACTOR if is_long else 1):
         joined = rows.join(F.broadcast(lookup), list(keys), how)
     else:
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -132,6 +139,6 @@ def join_lookup(
     return joined.select(*rows.columns, *added)
 
 
-def join_stores(days: DataFrame, stores: DataFrame) -> DataFrame:
+def join_stores(days: DataFrame, stores: DataFrame, is_long: bool = False) -> DataFrame:
     """Attach the store attributes to each daily row. Rows of unknown stores drop."""
-    return join_lookup(days, stores, ["store_id"])
+    return join_lookup(days, stores, ["store_id"], is_long=is_long)

@@ -7,8 +7,9 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
+_DROP_FINISHED_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SINGLE_MACHINE_MASTER = re.compile(r"local(\[.*\])?")
 _folder_lock = threading.Lock()
+_settings_lock = threading.Lock()
+# Per session and changed setting, the value that each open ``session_setting`` block found.
+_earlier_values: dict[tuple[SparkSession, str], list[str]] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,6 +59,33 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. If blocks of several threads overlap, the last restores it."""
+    with _settings_lock:
+        found = _earlier_values.setdefault((spark, name), [])
+        found.append(spark.conf.get(name))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(name, found.pop())
+            if not found:
+                del _earlier_values[spark, name]
+
+
+def settle(table: DataFrame) -> DataFrame:
+    """Checkpoint a step, and have Spark drop the shuffle files behind it at once.
+
+    Nothing reads them after a reliable checkpoint. Totals that are joined back to their rows are
+    settled for another reason too: adaptive execution splits a hot key's partition only if both
+    sides of the join come straight from a shuffle, and not from an aggregate.
+    """
+    with session_setting(table.sparkSession, _DROP_FINISHED_SHUFFLES, "true"):
+        return checkpoint(table.select("*"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -141,3 +141,40 @@ def test_the_error_on_the_binned_rows_is_that_of_scoring_every_row(training, for
     errors = forest._predict_each(training.rows).selectExpr("pow(sales - predicted_sales, 2) AS e")
     assert forest.fit_error is not None
     assert forest.training_rmse(training) ** 2 == pytest.approx(errors.agg(F.avg("e")).first()[0])
+
+
+def test_rows_cross_the_network_only_as_packed_pieces(training, forest, monkeypatch, capsys):
+    monkeypatch.setattr(tree_growth, "settle", lambda blocks: blocks.explain())
+    edges = tree_growth.find_thresholds(training.features, forest.encoding)
+    tree_growth.stored_blocks(training, forest.encoding, edges)
+    _, below_the_shuffle = capsys.readouterr().out.split(" Exchange ")
+    assert "MapInArrow" in below_the_shuffle
+
+
+@pytest.mark.parametrize("groups", [3, 200, 4000])
+def test_histograms_are_exact_for_large_cells_small_cells_and_single_rows(groups, monkeypatch):
+    monkeypatch.setattr(tree_growth, "_CELLS_AT_ONCE", 100)
+    chance, count = np.random.default_rng(groups), 15_000
+    sizes = {"store_id": 4, "store_type": 3, "is_open": 2}
+    bins = {name: chance.permutation(groups) % size for name, size in sizes.items()}
+    sides = [
+        (chance.integers(groups, size=count), {name: bins[name] for name in names})
+        for names in (["store_id", "store_type"], ["is_open"])
+    ]
+    tickets, sales = np.arange(count), chance.integers(-9, 900, count)
+    splits = {3: ("store_id", 1), 4: ("store_type", 1), 5: ("is_open", 0)}
+    leaves = {tree: [((*own, True),), ((*own, False),)] for tree, own in splits.items()}
+    block = tree_growth._compressed({0: (tickets, sales, sides)})
+    found = tree_growth._histograms(leaves, sizes, 7, True, [block])
+
+    of_rows = {name: own[name][group] for group, own in sides for name in own}
+    lefts = of_rows["store_id"] <= 1, of_rows["store_type"] != 1, of_rows["is_open"] <= 0
+    weights = tree_growth.bootstrap_weights(tickets, 7, range(6))[3:]
+    for sums, left, weight in zip(found, lefts, weights, strict=True):
+        expected = [
+            np.bincount(of_rows[name], in_leaf * weight * sales**power, size)
+            for power in range(3)
+            for in_leaf in (left, ~left)
+            for name, size in sizes.items()
+        ]
+        assert np.array_equal(np.frombuffer(sums["sums"][0].as_py()), np.concatenate(expected))
