@@ -252,7 +252,8 @@ class SalesForest:
         """
         own = holiday_dates(horizon, stores)
         calendars = dict(zip(CALENDARS, (self.calendar, own, self.calendar.unionByName(own))))
-        return self.predict(build_features(horizon, stores, calendars[holidays]))
+        # Of the stores' columns, Spark broadcasts only those that the trees or the caller read.
+        return self.predict(build_features(horizon, stores, calendars[holidays], is_long=True))
 
     def importances(self) -> DataFrame:
         """Each input's share of the error that the trees' splits remove, ranked largest first."""

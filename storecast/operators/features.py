@@ -98,9 +98,11 @@ def with_date_features(days: DataFrame, dates: DataFrame) -> DataFrame:
     return flagged.select(*days.columns, *_DERIVED_COLUMNS)
 
 
-def build_features(days: DataFrame, stores: DataFrame, calendar: DataFrame) -> DataFrame:
+def build_features(
+    days: DataFrame, stores: DataFrame, calendar: DataFrame, is_long: bool = False
+) -> DataFrame:
     """Add all model inputs, unfilled and unscaled, to the daily rows of known stores."""
-    return with_date_features(join_stores(days, stores), date_features(days, calendar))
+    return with_date_features(join_stores(days, stores, is_long), date_features(days, calendar))
 
 
 def of_known_stores(days: DataFrame, per_store: DataFrame, stores: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from storecast.operators.joins import measured_size
 from storecast.session import build_session
+from storecast.sources.tables import read_stores
 from tests import samples
 
 
@@ -69,3 +71,10 @@ def untidy_dir(tmp_path_factory: pytest.TempPathFactory, untidy: dict) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def many_stores(spark: SparkSession, untidy_dir: str, set_option: Callable) -> None:
+    """Makes the untidy store list twice as large as the session would broadcast."""
+    size = measured_size(read_stores(spark, untidy_dir))
+    set_option("spark.sql.autoBroadcastJoinThreshold", str(size // 2))

@@ -178,3 +178,10 @@ def test_histograms_are_exact_for_large_cells_small_cells_and_single_rows(groups
             for name, size in sizes.items()
         ]
         assert np.array_equal(np.frombuffer(sums["sums"][0].as_py()), np.concatenate(expected))
+
+
+@pytest.mark.usefixtures("many_stores")
+def test_the_horizon_of_many_stores_is_scored_without_a_shuffle(spark, untidy_dir, forest, capsys):
+    _, horizon, stores = read_inputs(spark, untidy_dir)
+    forest.forecast(horizon, stores, holidays="horizon").explain()
+    assert " Exchange " not in capsys.readouterr().out
