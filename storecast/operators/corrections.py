@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storecast.functions.dates import month_start
+from storecast.functions.dates import date_bit, date_block, month_start
 from storecast.functions.numeric import total
 from storecast.operators.joins import join_lookup
 from storecast.runtime import checkpoint
@@ -23,6 +23,16 @@ def winning_reports(reports: DataFrame) -> DataFrame:
     return ranked.where(F.col("place") == 1).drop("place")
 
 
+def _on_unreported_days(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """The rows whose store and date have no report. Dates are looked up as bits, 64 to a row."""
+    keys, block, bit = ["store_id", "_block"], date_block("sale_date"), date_bit("sale_date")
+    reported = reports.withColumn("_block", block).groupBy(keys).agg(F.bit_or(bit).alias("_dates"))
+    keyed = rows.withColumn("_block", block)
+    marked = join_lookup(keyed, checkpoint(reported), keys, "left", is_long=True)
+    is_reported = F.zeroifnull(F.col("_dates").bitwiseAND(bit)) != 0
+    return marked.where(~is_reported).drop("_block", "_dates")
+
+
 def apply_reports(rows: DataFrame, reports: DataFrame) -> DataFrame:
     """Replace all rows of each reported store and date by its winning report, or add the report.
 
@@ -31,8 +41,7 @@ def apply_reports(rows: DataFrame, reports: DataFrame) -> DataFrame:
     """
     everything = rows.unionByName(reports, allowMissingColumns=True)
     is_report = F.col("report_id").isNotNull()
-    reported_days = checkpoint(reports.select(*STORE_DAY).distinct())
-    untouched = join_lookup(everything.where(~is_report), reported_days, STORE_DAY, "left_anti")
+    untouched = _on_unreported_days(everything.where(~is_report), reports)
     return untouched.unionByName(winning_reports(everything.where(is_report)))
 
 

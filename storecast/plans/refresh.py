@@ -45,7 +45,8 @@ def earlier_forest(
     It learns from the booked rows up to then, uncorrected. Holidays are known ahead, so it gets
     those of the whole corrected history.
     """
-    usable = join_stores(_corrected(history, reports).where(F.col(LABEL).isNotNull()), stores)
+    with_sales = _corrected(history, reports).where(F.col(LABEL).isNotNull())
+    usable = join_stores(with_sales, stores.select("store_id"), is_long=True)
     days = checkpoint(usable.select("sale_date", "state_holiday").distinct())
     last_day = days.agg(F.date_sub(F.max("sale_date"), age_in_days)).first()[0]
     calendar, booked = holiday_dates(days), history.where(F.col("sale_date") <= F.lit(last_day))
