@@ -10,7 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from storecast import schemas
-from storecast.models import tree_growth
+from storecast.models import evaluation, tree_growth
 from storecast.models.encoding import Encoding
 from storecast.models.forest import ForestSettings, SalesForest
 from storecast.models.training_rows import Layout, TrainingSet
@@ -185,3 +185,18 @@ def test_the_horizon_of_many_stores_is_scored_without_a_shuffle(spark, untidy_di
     _, horizon, stores = read_inputs(spark, untidy_dir)
     forest.forecast(horizon, stores, holidays="horizon").explain()
     assert " Exchange " not in capsys.readouterr().out
+
+
+def test_folds_are_fitted_one_after_the_other(spark, untidy_dir, forest, monkeypatch):
+    steps = []
+
+    def fit_forest(holdout, settings):
+        steps.append(holdout.periods_back)
+        holdout.training.rows.count()
+        steps.append(holdout.periods_back)
+        return forest
+
+    monkeypatch.setattr(evaluation.Holdout, "fit_forest", fit_forest)
+    history, _, stores = read_inputs(spark, untidy_dir)
+    assert evaluation.rolling_backtest(history, stores, 2, LONG).count() == 2
+    assert steps == [0, 0, 1, 1]
