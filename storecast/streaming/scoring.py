@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -27,8 +28,12 @@ class ForecastScoring(StreamJob):
         self._forecasts = AppendedTable(spark, f"{folder}/forecast", schema, "row_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._forecasts.unseen(batch, batch_id)
-        self._forecasts.append(self._forest.forecast(days, self._stores), batch_id)
+        # Scoring reads the days several times, and each would search them for copies again.
+        days = self._forecasts.unseen(batch, batch_id).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._forecasts.append(self._forest.forecast(days, self._stores), batch_id)
+        finally:
+            days.unpersist()
 
     def read(self) -> DataFrame:
         return self._forecasts.read()

@@ -17,6 +17,7 @@ from storecast.models.training_rows import Layout, TrainingSet
 from storecast.operators.features import CATEGORICAL_FEATURES
 from storecast.plans.forecasting import train_forest
 from storecast.sources.tables import read_inputs
+from storecast.streaming.scoring import ForecastScoring
 from tests.compare import assert_same_rows
 from tests.samples import LAST_DAY, frame, history_of, series_records
 
@@ -200,3 +201,19 @@ def test_folds_are_fitted_one_after_the_other(spark, untidy_dir, forest, monkeyp
     history, _, stores = read_inputs(spark, untidy_dir)
     assert evaluation.rolling_backtest(history, stores, 2, LONG).count() == 2
     assert steps == [0, 0, 1, 1]
+
+
+def test_a_batch_to_score_is_read_once(spark, untidy_dir, forest, tmp_path):
+    _, horizon, stores = read_inputs(spark, untidy_dir)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    job = ForecastScoring(forest.save(f"{tmp_path}/models"), stores, str(tmp_path))
+    job.apply(horizon.mapInArrow(count, horizon.schema), 0)
+    assert rows_read.value == horizon.count()
+    expected = forest.forecast(horizon.dropDuplicates(["row_id"]), stores)
+    assert_same_rows(job.read().toArrow(), expected.select(job.read().columns).toArrow())
