@@ -195,7 +195,7 @@ class LongTrainingSet(TrainingSet):
     census: _Census
 
     def rows_where(self, condition: Column) -> DataFrame:
-        return build_features(self.days.where(condition), self.stores, self.calendar)
+        return build_features(self.days.where(condition), self.stores, self.calendar, is_long=True)
 
     def where(self, condition: Column) -> LongTrainingSet:
         days = self.days.where(condition)

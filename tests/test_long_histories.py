@@ -217,3 +217,11 @@ def test_a_batch_to_score_is_read_once(spark, untidy_dir, forest, tmp_path):
     assert rows_read.value == horizon.count()
     expected = forest.forecast(horizon.dropDuplicates(["row_id"]), stores)
     assert_same_rows(job.read().toArrow(), expected.select(job.read().columns).toArrow())
+
+
+@pytest.mark.usefixtures("many_stores")
+def test_neither_training_nor_test_rows_of_many_stores_are_shuffled(spark, untidy_dir, capsys):
+    history, _, stores = read_inputs(spark, untidy_dir)
+    holdout = evaluation.Holdout.of_last_weeks(history, stores, LONG)
+    holdout.training.rows.union(holdout.test).explain()
+    assert " Exchange " not in capsys.readouterr().out
