@@ -63,7 +63,8 @@ def forecast_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-week forecasts with each tree's prediction, and bounds from the trees' spread."""
     history, horizon, stores = read_inputs(spark, data_dir)
     forest, _ = forecasting.train_forest(history, horizon, stores)
-    return forest.predict_with_bounds(build_features(horizon, stores, forest.calendar)).select(
+    upcoming = build_features(horizon, stores, forest.calendar, is_long=True)
+    return forest.predict_with_bounds(upcoming).select(
         "row_id", *STORE_DAY, "tree_predictions", "predicted_sales", "lower_bound", "upper_bound"
     )
 

@@ -160,3 +160,9 @@ def test_the_feature_table_counts_its_days_without_a_shuffle_join(
     FeatureSet.of_inputs(*read_inputs(spark, untidy_dir))
     plan = capsys.readouterr().out
     assert "FileScan" in plan and not re.search(r"\bExchange ", plan)
+
+
+@pytest.mark.usefixtures("many_stores")
+def test_bounds_for_many_stores_take_no_shuffle_of_the_horizon(spark, untidy_dir, capsys):
+    all_queries()["forecast_interval"](spark, untidy_dir).explain()
+    assert "_slot" not in capsys.readouterr().out
