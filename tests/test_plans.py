@@ -166,3 +166,9 @@ def test_the_feature_table_counts_its_days_without_a_shuffle_join(
 def test_bounds_for_many_stores_take_no_shuffle_of_the_horizon(spark, untidy_dir, capsys):
     all_queries()["forecast_interval"](spark, untidy_dir).explain()
     assert "_slot" not in capsys.readouterr().out
+
+
+@pytest.mark.usefixtures("many_stores")
+def test_the_history_of_many_stores_is_published_without_a_shuffle(spark, untidy_dir, capsys):
+    all_queries()["clean_merge_history"](spark, untidy_dir).explain()
+    assert not re.search(r"\bExchange ", capsys.readouterr().out)
