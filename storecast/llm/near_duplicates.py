@@ -29,6 +29,7 @@ from storecast.llm.frames import counted_lookup, identified_texts, lookup, settl
 
 # A pool's blocks form a tree of this width. One document in twice as many also visits the parent.
 _BLOCKS_PER_PARENT = 8
+_LINKS = "node bigint, root bigint"
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,16 @@ def _link_tile(settings: NearDuplicateSettings, tile: pa.Table) -> pa.Table:
 
 def _links(tiled: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     tiles = tiled.select("tile", "component", "text").groupBy("tile")
-    return tiles.applyInArrow(lambda tile: _link_tile(settings, tile), "node bigint, root bigint")
+    return tiles.applyInArrow(lambda tile: _link_tile(settings, tile), _LINKS)
+
+
+def _links_of_parties(tiled: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """``_links`` for tiles whose documents come in lists, a ``party`` from each block."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        return _link_tile(settings, pa.Table.from_struct_array(pc.list_flatten(tile["party"])))
+
+    return tiled.groupBy("tile").applyInArrow(link, _LINKS)
 
 
 def _in_blocks(pooled: DataFrame) -> DataFrame:
@@ -203,9 +213,12 @@ def _visits(placed: DataFrame) -> DataFrame:
 def _second_tiles(members: DataFrame, involved: DataFrame) -> DataFrame:
     """Tiles in which any two ``involved`` members of a bucket meet, unless in one component.
 
-    A large component gets a pool of its own, whose blocks need not meet each other.
+    A large component gets a pool of its own, whose blocks need not meet each other. A tile has one
+    row from each of its blocks: the ``party`` of texts that have to meet the other block.
     """
-    involved = involved.select("doc_id", "component", "pool", "load")
+    texts = settle(involved.select("doc_id", "component", "pool", "load", "text"))
+    # A document's load already covers all its texts.
+    involved = texts.drop("text").distinct()
     loads = involved.groupBy("component").agg(F.sum("load").alias("total"))
     own_pool = F.xxhash64("component", F.lit("component")).alias("own_pool")
     large = lookup(loads.where(F.col("total") > 0.5).select("component", own_pool))
@@ -214,11 +227,17 @@ def _second_tiles(members: DataFrame, involved: DataFrame) -> DataFrame:
     placed = settle(_in_blocks(pooled))
 
     visits = _visits(members.select("bucket", "doc_id").join(placed, "doc_id"))
-    visits = visits.drop("bucket").distinct().join(placed, ["pool", "block", "component"])
+    visits = visits.groupBy("pool", "block", "other_pool", "other_blocks").agg(
+        F.collect_set("component").alias("visitors")
+    )
+    blocks = texts.select("doc_id", "text").join(placed, "doc_id").groupBy("pool", "block")
+    blocks = blocks.agg(F.collect_list(F.struct("component", "text")).alias("texts"))
+    party = F.filter("texts", lambda own: F.array_contains("visitors", own["component"]))
+    parties = visits.join(blocks, ["pool", "block"]).withColumn("party", party)
     other_block = F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))
     own, other = F.xxhash64("pool", "block"), F.xxhash64("other_pool", "other_block")
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile")
-    return visits.withColumn("other_block", other_block).select("doc_id", tile)
+    return parties.withColumn("other_block", other_block).select(tile, "party")
 
 
 def _similar_links(
@@ -236,7 +255,8 @@ def _similar_links(
     candidates = settle(_in_blocks(pooled).drop("blocks").join(texts, "doc_id").distinct())
     first = connected_components(_links(_first_tiles(candidates), settings))
 
-    labelled = candidates.drop("text").join(first.toDF("doc_id", "component"), "doc_id", "left")
+    labelled = candidates.drop("text").distinct()
+    labelled = labelled.join(first.toDF("doc_id", "component"), "doc_id", "left")
     labelled = settle(labelled.withColumn("component", F.coalesce("component", "doc_id")))
     buckets, count = counted_lookup(_open_buckets(members, labelled))
     if not count:
@@ -245,9 +265,8 @@ def _similar_links(
     involved = members.groupBy("doc_id").min("smallest", "pool").toDF("doc_id", "smallest", "pool")
     involved = involved.join(labelled.drop("pool"), "doc_id")
     involved = settle(involved.join(candidates.select("doc_id", "text"), "doc_id"))
-    tiled = _second_tiles(members, _hopeful(involved, settings)).join(involved, "doc_id")
-    # These tiles hold from two documents to two full blocks, which ranges even out and hashes not.
-    return first.union(settle(_links(tiled.repartitionByRange("tile"), settings)))
+    tiled = _second_tiles(members, _hopeful(involved, settings))
+    return first.union(settle(_links_of_parties(tiled, settings)))
 
 
 def duplicate_groups(

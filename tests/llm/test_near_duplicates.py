@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -128,3 +129,26 @@ def test_a_large_group_visits_the_strays_of_its_bucket_block_by_block(spark):
     assert sorted(visits.where("component = 0").select("block", "other_pool").collect()) == [
         (block, pool) for block in range(8) for pool in range(1000, 1005)
     ]
+
+
+def test_documents_with_several_texts_reach_a_tile_once_and_in_one_row_per_block(
+    spark, monkeypatch
+):
+    chance, parties, second_tiles = random.Random(8), [], near_duplicates._second_tiles
+    template = invented_words(chance, 100)
+    texts = [" ".join(edited(chance, template, chance.randint(1, 3))) for _ in range(120)]
+
+    def recording(members, involved):
+        tiled = second_tiles(members, involved)
+        parties.extend(tiled.collect())
+        return tiled
+
+    monkeypatch.setattr(near_duplicates, "_second_tiles", recording)
+    docs = documents(spark, texts[:60]).union(documents(spark, texts[60:]))
+    found = duplicate_groups(docs, NearDuplicateSettings(3, 0.85, block_documents=16))
+    assert max(Counter(row.tile for row in parties).values()) == 2
+    assert max(Counter((row.tile, *own) for row in parties for own in row.party).values()) == 1
+
+    of_texts = groups_from_all_pairs(dict(enumerate(texts)), 3, 85)
+    expected = smallest_connected(range(60), [(row[0] % 60, row[2] % 60) for row in of_texts])
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
