@@ -312,3 +312,16 @@ def test_a_longer_history_gets_more_tasks_and_not_more_series_in_each(spark, mon
     stored = stored_series(history)
     assert max(row[1] for row in stored.groupBy(F.spark_partition_id()).count().collect()) < 40
     assert sorted(stored.collect()) == sorted(store_series(history).collect())
+
+
+def test_the_backward_pass_computes_no_tanh_again(monkeypatch):
+    sizes, tanh, windows = [], np.tanh, np.ones((3, 5))
+
+    def counting(values, **options):
+        sizes.append(values.size)
+        return tanh(values, **options)
+
+    monkeypatch.setattr(np, "tanh", counting)
+    lstm_layers.loss_gradient(lstm_layers.initial_weights(seed=1), windows, np.zeros(3))
+    # Four gates and a cell for each unit of both layers.
+    assert sum(sizes) == 5 * 2 * lstm_layers.UNITS * windows.size
