@@ -1,6 +1,7 @@
 import re
 import subprocess
 import sys
+import tracemalloc
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -325,3 +326,20 @@ def test_the_backward_pass_computes_no_tanh_again(monkeypatch):
     lstm_layers.loss_gradient(lstm_layers.initial_weights(seed=1), windows, np.zeros(3))
     # Four gates and a cell for each unit of both layers.
     assert sum(sizes) == 5 * 2 * lstm_layers.UNITS * windows.size
+
+
+def test_predicting_takes_no_more_memory_for_longer_windows():
+    weights = lstm_layers.initial_weights(seed=1)
+
+    def peak_bytes(windows):
+        tracemalloc.start()
+        try:
+            lstm_layers.predict(weights, windows)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    windows = np.random.default_rng(1).normal(size=(128, 60))
+    assert peak_bytes(windows) < 1.1 * peak_bytes(windows[:, :6])
+    predicted = lstm_layers.predict(weights, windows)
+    assert lstm_layers.loss_gradient(weights, windows, predicted)[0] == pytest.approx(0, abs=1e-20)
