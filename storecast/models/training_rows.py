@@ -22,7 +22,7 @@ from statistics import median
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storecast.operators.features import FeatureSet, build_features, of_known_stores
+from storecast.operators.features import FeatureSet, build_features, count_days_with_sales
 from storecast.operators.holidays import holiday_dates
 from storecast.operators.joins import SaltedJoin, measured_size
 from storecast.runtime import checkpoint, run_together
@@ -51,6 +51,10 @@ class Layout:
         """The number of tasks for so many rows."""
         return self.partitions + rows // self.rows_per_partition
 
+    def run_length(self, rows: int) -> int:
+        """How many copies of a row stay together, among so many rows."""
+        return max(rows // (_RUNS_PER_PARTITION * self.partitions_for(rows)), _SHORTEST_RUN)
+
 
 def _row_hash() -> Column:
     # Half the range, so that a run's number can be added.
@@ -83,12 +87,9 @@ class _Census:
         return [bucket for bucket, rows in enumerate(self.per_bucket) if rows > limit]
 
 
-def _with_copies(history: DataFrame, layout: Layout, census: _Census) -> DataFrame:
-    """All rows, each standing for so many ``copies`` as its ``run`` has."""
-    rows = sum(census.per_bucket)
-    partitions = layout.partitions_for(rows)
-    run_length = max(rows // (_RUNS_PER_PARTITION * partitions), _SHORTEST_RUN)
-    crowded = census.crowded(run_length)
+def _with_copies(history: DataFrame, layout: Layout, rows: int, crowded: list[int]) -> DataFrame:
+    """All ``rows``, each standing for so many ``copies`` as its ``run`` has."""
+    partitions, run_length = layout.partitions_for(rows), layout.run_length(rows)
     single = history.withColumns({"run": F.lit(0), "copies": F.lit(1)})
     if not crowded:
         return single
@@ -106,9 +107,10 @@ def _with_copies(history: DataFrame, layout: Layout, census: _Census) -> DataFra
 
 def _spread(history: DataFrame, stores: DataFrame, layout: Layout, census: _Census) -> DataFrame:
     """``_with_copies`` joined to the stores, in even partitions."""
-    partitions = layout.partitions_for(sum(census.per_bucket))
-    counted = _with_copies(history.select(_COLUMNS), layout, census)
-    salted = SaltedJoin.plan(census.per_store, ["store_id"], partitions)
+    rows = sum(census.per_bucket)
+    crowded = census.crowded(layout.run_length(rows))
+    counted = _with_copies(history.select(_COLUMNS), layout, rows, crowded)
+    salted = SaltedJoin.plan(census.per_store, ["store_id"], layout.partitions_for(rows))
     spread = _row_hash() + F.col("run")
     return salted.join(counted, stores, spread, lookup_bytes=measured_size(stores))
 
@@ -153,13 +155,15 @@ class TrainingSet:
             return dates if later_holidays is None else dates.unionByName(later_holidays).distinct()
 
         census = _Census.of(history)
-        if sum(census.per_bucket) <= layout.long_history_rows:
+        rows = sum(census.per_bucket)
+        if rows <= layout.long_history_rows:
             stored = checkpoint(lay_out(history, stores, layout, census))
             return cls.with_calendar(stored, completed(holiday_dates(stored)))
-        known = of_known_stores(history.select(_COLUMNS), census.per_store, stores)
-        days, holidays = known.dropna(subset="sales"), checkpoint(completed(holiday_dates(known)))
-        features = FeatureSet.of_days(days, stores).dated(holidays)
-        return LongTrainingSet(features, holidays, days, stores, layout, census)
+        days, counted, own_holidays = count_days_with_sales(history.select(_COLUMNS), stores)
+        holidays = checkpoint(completed(own_holidays))
+        crowded = census.crowded(layout.run_length(rows))
+        features = counted.dated(holidays)
+        return LongTrainingSet(features, holidays, days, stores, layout, rows, crowded)
 
     @classmethod
     def with_calendar(cls, stored: DataFrame, calendar: DataFrame) -> TrainingSet:
@@ -192,7 +196,8 @@ class LongTrainingSet(TrainingSet):
     days: DataFrame
     stores: DataFrame
     layout: Layout
-    census: _Census
+    history_rows: int
+    crowded_buckets: list[int]
 
     def rows_where(self, condition: Column) -> DataFrame:
         return build_features(self.days.where(condition), self.stores, self.calendar, is_long=True)
@@ -204,6 +209,6 @@ class LongTrainingSet(TrainingSet):
 
     def with_tickets(self) -> DataFrame:
         """The days with a hash as ``ticket``. Copies of a row have the same one within a run."""
-        counted = _with_copies(self.days, self.layout, self.census)
+        counted = _with_copies(self.days, self.layout, self.history_rows, self.crowded_buckets)
         ticket = F.xxhash64(*_COLUMNS, F.col("run").cast("bigint"))
         return _each_copy(counted.withColumn("ticket", ticket).drop("run"))

@@ -192,3 +192,21 @@ class FeatureSet:
         """The ``history`` or ``horizon`` part of a set that has both."""
         tables = (self.rows, self.per_store, self.per_day)
         return FeatureSet(*(table.where(F.col("dataset") == dataset) for table in tables))
+
+
+def count_days_with_sales(
+    history: DataFrame, stores: DataFrame
+) -> tuple[DataFrame, FeatureSet, DataFrame]:
+    """The known stores' rows with sales, their ``FeatureSet.of_days`` and the holiday calendar.
+
+    Two scans give all of it. Rows without sales count for the calendar only.
+    """
+    has_sales = F.col("row_count") > 0
+    counts = checkpoint(history.groupBy("store_id").agg(F.count("sales").alias("row_count")))
+    known = of_known_stores(history, counts, stores)
+    per_store = counts.where(has_sales).join(stores, "store_id")
+    per_store, per_day = _stored(per_store, _count_days(known, *DAY_KEY))
+    days = known.dropna(subset="sales")
+    with_sales = per_day.withColumn("row_count", F.col("sales.count")).where(has_sales)
+    counted = FeatureSet(join_stores(days, stores, is_long=True), per_store, with_sales)
+    return days, counted, holiday_dates(per_day)

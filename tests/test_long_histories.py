@@ -35,6 +35,18 @@ def forest(training):
     return SalesForest.fit(training, LONG)
 
 
+def metered(table):
+    """The same table, and a counter of the rows that are read from it."""
+    rows_read = table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), rows_read
+
+
 def test_each_tree_is_the_greedy_tree_of_its_weighted_rows(training, monkeypatch):
     def weights_of(tickets, seed, trees):
         return [(tickets >> (20 + 3 * tree)) % 3.0 for tree in trees]
@@ -225,3 +237,26 @@ def test_neither_training_nor_test_rows_of_many_stores_are_shuffled(spark, untid
     holdout = evaluation.Holdout.of_last_weeks(history, stores, LONG)
     holdout.training.rows.union(holdout.test).explain()
     assert " Exchange " not in capsys.readouterr().out
+
+
+def test_two_scans_give_the_subtotals_and_the_holidays_of_rows_without_sales_too(spark):
+    def holiday(store_id, code):
+        return series_records([None], store_id)[0] | {"state_holiday": code}
+
+    records = [*series_records([5, None, 7], 1), holiday(2, "a"), holiday(3, "b")]
+    history, rows_read = metered(frame(spark, records, schemas.HISTORY))
+    stores = frame(spark, [{"store_id": 1}, {"store_id": 2}], schemas.STORES)
+    training = TrainingSet.of(history, stores, LONG.layout)
+    # One more scan comes first, and tells that the history is long.
+    assert rows_read.value == 3 * len(records)
+    assert [row.holiday_type for row in training.calendar.collect()] == ["a"]
+    assert training.features.per_store.select("store_id", "row_count").collect() == [(1, 2)]
+    assert [row.row_count for row in training.features.per_day.collect()] == [1, 1]
+
+
+def test_the_copies_in_a_large_store_are_dealt_in_runs(spark):
+    records = series_records([700], 1) * 3500 + series_records(range(100), 2)
+    stores = frame(spark, [{"store_id": 1}, {"store_id": 2}], schemas.STORES)
+    training = TrainingSet.of(frame(spark, records, schemas.HISTORY), stores, LONG.layout)
+    runs = training.with_tickets().groupBy("ticket").count().collect()
+    assert sorted(run["count"] for run in runs) == [1] * 100 + [500, 1000, 1000, 1000]
