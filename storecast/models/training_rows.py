@@ -188,6 +188,10 @@ class TrainingSet:
         """The rows that meet a condition on the history's columns, with subtotals of their own."""
         return TrainingSet(FeatureSet.of_rows(self.rows_where(condition)), self.calendar)
 
+    def before(self, date: Column) -> TrainingSet:
+        """``where``, for the days before a fixed date."""
+        return self.where(F.col("sale_date") < date)
+
 
 @dataclass(frozen=True)
 class LongTrainingSet(TrainingSet):
@@ -207,6 +211,20 @@ class LongTrainingSet(TrainingSet):
         features = FeatureSet.of_days(days, self.stores).dated(self.calendar)
         return replace(self, features=features, days=days)
 
+    def before(self, date: Column) -> LongTrainingSet:
+        """Only the later rows are counted, and taken off the subtotals that are known."""
+        day = F.col("sale_date")
+        later = self.days.where((day >= date) | day.isNull() | date.isNull())
+        per_store = (
+            self.features.per_store.join(later.groupBy("store_id").count(), "store_id", "left")
+            .withColumn("row_count", F.col("row_count") - F.zeroifnull("count"))
+            .where(F.col("row_count") > 0)
+            .drop("count")
+        )
+        dated = self.features.rows, self.features.per_day, self.days
+        rows, per_day, days = (table.where(day < date) for table in dated)
+        return replace(self, features=FeatureSet(rows, checkpoint(per_store), per_day), days=days)
+
     def with_tickets(self) -> DataFrame:
         """The days with a hash as ``ticket``. Copies of a row have the same one within a run."""
         counted = _with_copies(self.days, self.layout, self.history_rows, self.crowded_buckets)

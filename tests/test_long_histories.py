@@ -260,3 +260,15 @@ def test_the_copies_in_a_large_store_are_dealt_in_runs(spark):
     training = TrainingSet.of(frame(spark, records, schemas.HISTORY), stores, LONG.layout)
     runs = training.with_tickets().groupBy("ticket").count().collect()
     assert sorted(run["count"] for run in runs) == [1] * 100 + [500, 1000, 1000, 1000]
+
+
+@pytest.mark.parametrize("periods_back", [0, 1000])
+def test_the_days_before_a_holdout_are_not_counted_again(training, periods_back, monkeypatch):
+    holdout = evaluation.Holdout(training, LAST_DAY, periods_back)
+    expected = training.where(F.col("sale_date") < holdout.test_start).features
+    monkeypatch.setattr("storecast.operators.features._count_days", None)
+    found = holdout.training.features
+    assert_same_rows(found.rows.toArrow(), expected.rows.toArrow())
+    assert_same_rows(found.per_store.toArrow(), expected.per_store.toArrow())
+    per_day = (own.per_day.select("*", "sales.*").drop("sales") for own in (found, expected))
+    assert_same_rows(*(table.toArrow() for table in per_day))
