@@ -155,6 +155,17 @@ class Moments:
         mean, deviation = np.float32([self.mean_value, self.std_value or 1.0]).tolist()
         return (value - mean) / deviation
 
+    def values_around(self, edges: Sequence[float]) -> list[float]:
+        """A value for each range into which rising ``edges`` part the filled scores.
+
+        There are none if rounding would put one of them into another range.
+        """
+        bounds = np.array([edges[0] - 1, *edges, edges[-1] + 1])
+        mean, deviation = np.float32([self.mean_value, self.std_value or 1.0]).tolist()
+        values = (bounds[:-1] + bounds[1:]) / 2 * deviation + mean
+        scores = self.filled_score(values)
+        return values.tolist() if all((bounds[:-1] < scores) & (scores < bounds[1:])) else []
+
 
 def _fit_numbers(features: FeatureSet) -> dict[str, Moments]:
     found = {name: Moments(*moments) for name, *moments in _moments(features).collect()}

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from itertools import product
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -31,6 +33,13 @@ CALENDARS = ("saved", "horizon", "both")
 _CALENDAR_SCHEMA = "holiday_type string, holiday_date date"
 # A forest with more distinct splits tells too many rows apart for scoring them in groups to pay.
 _MAX_GROUPING_SPLITS = 150
+# Up to this many possible groups are all scored, without looking for those that have rows.
+_MAX_LISTED_GROUPS = 512
+
+
+def _other_than(categories: Sequence[str]) -> str:
+    """A text that stands for all categories but these. It is longer than each of them."""
+    return max(categories, key=len) + "+"
 
 
 @dataclass(frozen=True)
@@ -156,8 +165,8 @@ class SalesForest:
         return self.encoding.with_vector(features, used)
 
     @cached_property
-    def _group_keys(self) -> dict[str, Column]:
-        """Per feature that trees use, a key that is equal where no split tells two rows apart.
+    def _splits(self) -> dict[str, list]:
+        """Per feature that trees use, its rising thresholds or the categories that they single out.
 
         There are none for a forest with very many splits.
         """
@@ -165,15 +174,38 @@ class SalesForest:
         splits, names = sorted(set(splits.collect())), self.encoding.input_features
         if len(splits) > _MAX_GROUPING_SPLITS:
             return {}
+        categories, found = {}, {}
+        if indicators := [number for number, _ in splits if names[number] in CATEGORICAL_FEATURES]:
+            inputs = self.encoding.inputs().where(F.col("input_no").isin(indicators))
+            categories = dict(inputs.select("input_no", "category").collect())
+        for number, edge in splits:
+            found.setdefault(names[number], set()).add(categories.get(number, edge))
+        return {name: sorted(own) for name, own in found.items()}
 
-        def key(name: str) -> Column:
+    @cached_property
+    def _group_keys(self) -> dict[str, Column]:
+        """Per feature in ``_splits``, a key that is equal where no split tells two rows apart."""
+
+        def key(name: str, cuts: list) -> Column:
             if name in CATEGORICAL_FEATURES:
-                return category_of(name)
-            edges = [edge for number, edge in splits if names[number] == name]
-            cases = (f"WHEN _{name} <= double('{at}') THEN {n}" for n, at in enumerate(edges))
+                category = category_of(name)
+                return F.when(category.isin(cuts), category).otherwise(_other_than(cuts))
+            cases = (f"WHEN _{name} <= double('{at}') THEN {n}" for n, at in enumerate(cuts))
             return F.expr(f"CASE {' '.join(cases)} ELSE -1 END")
 
-        return {name: key(name) for name in dict.fromkeys(names[number] for number, _ in splits)}
+        return {name: key(name, cuts) for name, cuts in self._splits.items()}
+
+    def _covering_groups_of(self, features: DataFrame) -> DataFrame:
+        """Rows of all groups in ``features``. If few can exist, one for each saves a scan."""
+        values = {}
+        for name, cuts in self._splits.items():
+            if name in CATEGORICAL_FEATURES:
+                values[f"{name} string"] = [*cuts, _other_than(cuts)]
+            else:
+                values[f"{name} double"] = self.encoding.numbers[name].values_around(cuts)
+        if not 0 < math.prod(map(len, values.values())) <= _MAX_LISTED_GROUPS:
+            return features
+        return literal_table(features.sparkSession, product(*values.values()), ", ".join(values))
 
     def _once_per_group(
         self, features: DataFrame, score: Callable[[DataFrame], DataFrame]
@@ -184,8 +216,11 @@ class SalesForest:
         keys = {f"_{name}": key for name, key in self._group_keys.items()}
         numbers = [name for name in NUMERIC_FEATURES if name in self._group_keys]
         scaled = {f"_{n}": F.expr(self.encoding.numbers[n].filled_score_sql(n)) for n in numbers}
-        keyed = features.withColumns(scaled).withColumns(keys)
-        examples = keyed.groupBy(*keys).agg(F.count("*"), *(F.first(n).alias(n) for n in numbers))
+        keyed, cover = (
+            rows.withColumns(scaled).withColumns(keys)
+            for rows in (features, self._covering_groups_of(features))
+        )
+        examples = cover.groupBy(*keys).agg(F.count("*"), *(F.first(n).alias(n) for n in numbers))
         inputs = {n: F.col(n) if n in numbers else double(None) for n in NUMERIC_FEATURES} | {
             name: F.col(f"_{name}") if name in self._group_keys else F.lit(None).cast("string")
             for name in CATEGORICAL_FEATURES

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storecast import schemas
 from storecast.models import evaluation, tree_growth
-from storecast.models.encoding import Encoding
+from storecast.models.encoding import Encoding, Moments
 from storecast.models.forest import ForestSettings, SalesForest
 from storecast.models.training_rows import Layout, TrainingSet
 from storecast.operators.features import CATEGORICAL_FEATURES
@@ -272,3 +272,24 @@ def test_the_days_before_a_holdout_are_not_counted_again(training, periods_back,
     assert_same_rows(found.per_store.toArrow(), expected.per_store.toArrow())
     per_day = (own.per_day.select("*", "sales.*").drop("sales") for own in (found, expected))
     assert_same_rows(*(table.toArrow() for table in per_day))
+
+
+def test_a_forest_with_few_splits_reads_the_rows_to_score_once(spark):
+    kinds = [{"store_id": n, "store_type": ["a", "b", None][n % 3]} for n in range(12)]
+    sales = {n: [100 + 5000 * (n % 3 == 2) + 900 * (n > 5)] * 20 for n in range(12)}
+    settings = ForestSettings(trees=3, long_history_rows=0)
+    stores = frame(spark, kinds, schemas.STORES)
+    forest, rows = train_forest(history_of(spark, sales), None, stores, settings)
+    unseen = rows.withColumn("store_type", F.explode(F.lit(["z", "nan", "nan+", None])))
+    rows = rows.unionByName(unseen).unionByName(rows.withColumn("store_id", F.lit(None)))
+    counted, rows_read = metered(rows)
+    scored = forest.predict(counted).toArrow()
+    assert rows_read.value == len(scored)
+    assert set(scored["predicted_sales"].to_pylist()) == {100, 1000, 5100, 6000}
+    assert_same_rows(scored, forest._predict_each(rows).toArrow())
+
+
+def test_no_values_stand_for_ranges_that_rounding_would_miss():
+    moments = Moments(9, 10.0, 2.0, 0.0, 20.0)
+    assert moments.values_around([0.0, 2.0]) == [9, 12, 15]
+    assert moments.values_around([0.0, 1e-300]) == moments.values_around([np.nan]) == []
