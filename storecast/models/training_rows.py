@@ -229,4 +229,5 @@ class LongTrainingSet(TrainingSet):
         """The days with a hash as ``ticket``. Copies of a row have the same one within a run."""
         counted = _with_copies(self.days, self.layout, self.history_rows, self.crowded_buckets)
         ticket = F.xxhash64(*_COLUMNS, F.col("run").cast("bigint"))
-        return _each_copy(counted.withColumn("ticket", ticket).drop("run"))
+        ticketed = counted.withColumn("ticket", ticket).drop("run")
+        return _each_copy(ticketed) if self.crowded_buckets else ticketed.drop("copies")

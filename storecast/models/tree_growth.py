@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -384,6 +384,27 @@ def _best_splits(sizes: Mapping[str, int], parts: pa.Table) -> pa.Table:
     )
 
 
+def _day_hash(names: Sequence[str]) -> Column:
+    """A hash of the named columns that also tells which of them are null."""
+    nulls = sum(F.isnull(name).cast("int") * 2**place for place, name in enumerate(names))
+    return F.xxhash64(*names, nulls)
+
+
+def _join_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Add to each row its one of ``days``, whose ``DAY_KEY`` columns begin with an underscore.
+
+    One number is looked up much faster than six nullable columns. All rows' days are listed, so a
+    hash is as exact as the columns unless two of them share it.
+    """
+    own_hash = _day_hash([f"_{key}" for key in DAY_KEY])
+    same_day = [_day_hash(DAY_KEY) == own_hash]
+    if not days.groupBy(own_hash).count().where("count > 1").isEmpty():
+        same_day = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in DAY_KEY]
+    if measured_size(days) <= MAX_BROADCAST_BYTES:
+        days = F.broadcast(days)
+    return rows.join(days, same_day)
+
+
 def stored_blocks(
     training: LongTrainingSet, encoding: Encoding, thresholds: Mapping[str, list[float]]
 ) -> DataFrame:
@@ -419,10 +440,7 @@ def stored_blocks(
         partial(binned, training.features.per_store, "store_bins", F.col("store_id"), parts),
         partial(binned, training.features.per_day, "day_bins", *of_day),
     )
-    if measured_size(days) <= MAX_BROADCAST_BYTES:
-        days = F.broadcast(days)
-    rows = join_stores(training.with_tickets(), stores, is_long=True)
-    rows = rows.join(days, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in DAY_KEY])
+    rows = _join_days(join_stores(training.with_tickets(), stores, is_long=True), days)
     # A hash skips nulls, so on its own it can be equal for rows with different inputs.
     rows = rows.withColumn("ticket", F.xxhash64("ticket", "day_bins"))
     slot = F.pmod(F.hash("store_id") + F.pmod("ticket", "parts"), F.lit(slots)).cast("int")

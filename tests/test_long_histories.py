@@ -293,3 +293,17 @@ def test_no_values_stand_for_ranges_that_rounding_would_miss():
     moments = Moments(9, 10.0, 2.0, 0.0, 20.0)
     assert moments.values_around([0.0, 2.0]) == [9, 12, 15]
     assert moments.values_around([0.0, 1e-300]) == moments.values_around([np.nan]) == []
+
+
+def test_rows_are_binned_by_one_key_and_not_copied(training, forest, monkeypatch, capsys):
+    monkeypatch.setattr(tree_growth, "settle", lambda blocks: blocks.explain())
+    edges = tree_growth.find_thresholds(training.features, forest.encoding)
+    tree_growth.stored_blocks(training, forest.encoding, edges)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [xxhash64(" in plan and "Generate" not in plan
+
+
+def test_days_that_share_a_hash_are_still_told_apart(training, forest, monkeypatch):
+    monkeypatch.setattr(tree_growth, "_day_hash", lambda names: F.xxhash64(names[0]))
+    again = SalesForest.fit(training, LONG, forest.encoding)
+    assert sorted(again._nodes.collect()) == sorted(forest._nodes.collect())
