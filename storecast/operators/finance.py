@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storecast.functions.dates import week_end
@@ -14,9 +14,10 @@ DAYS_TO_LAST_YEAR = 364
 
 def latest_plan(horizon: DataFrame) -> DataFrame:
     """One horizon row per store and date: of several, the one with the highest ``row_id``."""
-    latest_first = Window.partitionBy(*STORE_DAY).orderBy(F.desc("row_id"))
-    ranked = horizon.withColumn("place", F.row_number().over(latest_first))
-    return ranked.where(F.col("place") == 1).drop("place")
+    others = [name for name in horizon.columns if name not in ("row_id", *STORE_DAY)]
+    # Unlike a ranking, an aggregate is dropped from the plan of a reader that needs only the dates.
+    latest = horizon.groupBy(*STORE_DAY).agg(F.max(F.struct("row_id", *others)).alias("latest"))
+    return latest.select(*STORE_DAY, "latest.*").select(horizon.columns)
 
 
 def weekly_totals(forecast: DataFrame, horizon: DataFrame, history: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from storecast.models.encoding import Encoding, Moments
 from storecast.models.forest import ForestSettings, SalesForest
 from storecast.models.training_rows import Layout, TrainingSet
 from storecast.operators.features import CATEGORICAL_FEATURES
+from storecast.operators.finance import latest_plan
 from storecast.plans.forecasting import train_forest
 from storecast.sources.tables import read_inputs
 from storecast.streaming.scoring import ForecastScoring
@@ -307,3 +308,13 @@ def test_days_that_share_a_hash_are_still_told_apart(training, forest, monkeypat
     monkeypatch.setattr(tree_growth, "_day_hash", lambda names: F.xxhash64(names[0]))
     again = SalesForest.fit(training, LONG, forest.encoding)
     assert sorted(again._nodes.collect()) == sorted(forest._nodes.collect())
+
+
+def test_the_dates_of_the_latest_plan_are_found_without_sorting_the_horizon(spark, capsys):
+    day = {"store_id": 1, "sale_date": LAST_DAY}
+    plans = [day | {"row_id": n, "promo": promo} for n, promo in ((1, 1), (3, None), (2, 1))]
+    horizon = frame(spark, plans, schemas.HORIZON)
+    assert latest_plan(horizon).collect() == horizon.where("row_id = 3").collect()
+    latest_plan(horizon).select("sale_date").distinct().explain()
+    plan = capsys.readouterr().out
+    assert "Sort" not in plan and "hashpartitioning(store_id" not in plan
