@@ -16,6 +16,7 @@ import pickle
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -173,17 +174,22 @@ def _decompressed(packed: pa.RecordBatch | pa.Table) -> Iterator:
 
 
 def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's rows as compressed pieces, each bound for the block of one ``slot``."""
+    """A task's rows as compressed pieces, each bound for the block of one ``slot``.
+
+    The longer the history, the more and the smaller the pieces. So a piece is only the bytes of
+    each column, by its name and type, which cost far less to pack and to join than arrays.
+    """
 
     def pieces(rows: pa.Table) -> pa.RecordBatch:
         columns = {name: rows[name].to_numpy() for name in rows.column_names}
         slots = columns.pop("slot")
-        places = np.split(np.argsort(_narrow(slots), kind="stable"), np.bincount(slots).cumsum())
+        order, ends = np.argsort(_narrow(slots), kind="stable"), np.bincount(slots).cumsum()
+        ordered = {(name, own.dtype.str): own.take(order) for name, own in columns.items()}
         return _compressed(
             {
-                slot: {name: column.take(own) for name, column in columns.items()}
-                for slot, own in enumerate(places)
-                if len(own)
+                slot: {column: own[start:end].tobytes() for column, own in ordered.items()}
+                for slot, (start, end) in enumerate(pairwise([0, *ends.tolist()]))
+                if start < end
             }
         )
 
@@ -200,7 +206,10 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _merge(fields: Mapping[str, BitFields], packed: pa.Table) -> pa.Table:
     """The pieces of a slot as one block. Each copy of a row gets its own ticket."""
     pieces = list(_decompressed(packed))
-    rows = {name: np.concatenate([own.pop(name) for own in pieces]) for name in list(pieces[0])}
+    rows = {
+        name: np.frombuffer(bytearray().join(own.pop((name, kind)) for own in pieces), kind)
+        for name, kind in list(pieces[0])
+    }
     tickets = rows["ticket"]
     order = np.argsort(tickets)
     ordered = tickets[order]

@@ -318,3 +318,16 @@ def test_the_dates_of_the_latest_plan_are_found_without_sorting_the_horizon(spar
     latest_plan(horizon).select("sale_date").distinct().explain()
     plan = capsys.readouterr().out
     assert "Sort" not in plan and "hashpartitioning(store_id" not in plan
+
+
+def test_a_small_piece_holds_little_but_its_rows():
+    numbers = np.arange(3000)
+    columns = {"ticket": numbers, "sales": -numbers, "slot": numbers % 1000, "bins": numbers % 7}
+    rows = pa.record_batch(columns)
+    pieces = pa.Table.from_batches([*tree_growth._pack([rows]), *tree_growth._pack([rows])])
+    assert max(pieces["size"].to_pylist()) < 3 * 3 * 8 + 120
+    merged = tree_growth._merge({"side": {"promo": ("bins", 0, 3)}}, pieces.take([5, 1005]))
+    ((tickets, sales, [(groups, bins)]),) = tree_growth._unpack([merged])
+    assert sorted(zip(tickets, sales, bins["promo"][groups])) == [
+        (number + copy, -number, number % 7) for number in (5, 1005, 2005) for copy in (0, 1)
+    ]
